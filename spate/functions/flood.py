@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spate.functions.numeric import column, next_up
-
-# The estimate of a water line is within two doubles of the answer. The search starts this far below
-# it, relatively (three to six doubles), and climbs at most this many doubles.
-_SEARCH_MARGIN = 3 * 2.0**-52
-_SEARCH_STEPS = 10
+from spate.functions.numeric import column, step_size
 
 Number = Column | str | float
 
@@ -31,29 +26,18 @@ def depth(elevation: Number, datum: Number, level: Number) -> Column:
     return F.when(height < level, level - height)
 
 
-def water_line(datum: Number, level: Number) -> Column:
+def water_line(datum: str = "min_elevation", level: str = "flood_level") -> Column:
     """The lowest elevation that stays dry: ground is wet exactly if it lies below this.
 
     It is ``datum + level`` corrected for rounding. With it, floods that have different datums can
     be sorted on one axis and answered together, without changing a single answer.
-    """
 
-    def search(flood: Column) -> Column:
-        datum, level = flood["datum"], flood["level"]
-        surface = datum + level
-        estimate = surface - (level + next_up(-level)) / 2
-        line = F.aggregate(
-            F.expr(f"sequence(1, {_SEARCH_STEPS})"),
-            estimate - F.abs(estimate) * _SEARCH_MARGIN,
-            lambda z, _: F.when(is_wet(z, datum, level), next_up(z)).otherwise(z),
-        )
-        return F.nanvl(line, surface)
-
-    # Passing the arguments through a one-entry array evaluates each once, however often it is used.
-    flood = F.struct(column(datum).alias("datum"), column(level).alias("level"))
-    return F.transform(F.array(flood), search)[0]
-
-
-def depth_line(datum: Number, level: Number, max_depth: Number) -> Column:
-    """The lowest elevation at which ``level - (z - datum)`` is at most ``max_depth``."""
-    return water_line(datum, water_line(level, -column(max_depth)))
+    ``z - datum`` rounds to less than the level up to half the gap below the level. That limit is
+    added to the datum without error (Knuth's two-sum); the double nearest to it, or else the next
+    one, is the answer.
+    """
+    surface = f"({datum} + {level})"
+    lost = f"(({datum} - ({surface} - ({surface} - {datum}))) + ({level} - ({surface} - {datum})))"
+    gap = f"({level} - ({level} - {step_size(level)}))"
+    nearest = f"({surface} + ({lost} - {gap} * 0.5D))"
+    return F.expr(f"nanvl({nearest} + if({nearest} - {datum} < {level}, {step_size(nearest)}, 0D), {surface})")

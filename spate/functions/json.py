@@ -1,4 +1,4 @@
-"""Strict access to JSON text through Spark's variant type.
+"""Strict access to JSON text through Spark's variant type. Functions take and return SQL expressions.
 
 Spark's casts are lenient: they read ``"1.5"`` and ``true`` as numbers. These functions check what
 the text really held, and give null for anything of the wrong kind.
@@ -6,50 +6,38 @@ the text really held, and give null for anything of the wrong kind.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from spate.functions.numeric import finite_or_null, is_finite
-
-_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 _END = "end of text"
+_NUMBERS_AND_LISTS = r"^[-+.0-9E,\[\]]+$"
 
 
-def parse(text: Column | str) -> Column:
+def parse(text: str) -> str:
     """The JSON value that is the whole of ``text``, or null."""
     # Spark stops reading after the first value; the marker is reached only if nothing follows it.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )[0]
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
+    whole = f"if(try_variant_get(pair, '$[1]', 'string') = '{_END}', try_variant_get(pair, '$[0]'), NULL)"
+    return f"transform(array({wrapped}), pair -> {whole})[0]"
 
 
-def member(value: Column | str, name: str) -> Column:
+def member(value: str, name: str) -> str:
     """A member of an object, by its case-sensitive name."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    return f"try_variant_get({value}, '$.{name}')"
 
 
-def is_object(value: Column | str) -> Column:
+def is_object(value: str) -> str:
     """Whether a value is an object."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+    return f"coalesce(startswith(to_json({value}), '{{'), false)"
 
 
-def number(value: Column) -> Column:
-    """A finite number."""
-    is_number = F.schema_of_variant(value).rlike(f"^({_NUMBER})$")
-    return F.when(is_number, finite_or_null(value.try_cast("double")))
+def only_numbers(value: str) -> str:
+    """The compact text of a value that is nothing but finite numbers and lists; otherwise empty or null."""
+    return f"regexp_extract(to_json({value}), r'{_NUMBERS_AND_LISTS}', 0)"
 
 
-def nested_numbers(value: Column, depth: int) -> Column:
-    """Numbers in lists nested ``depth`` deep. Empty lists and JSON nulls are left in."""
-    is_nested = F.schema_of_variant(value).rlike(f"^(ARRAY<){{{depth}}}({_NUMBER}|VOID)>")
-    return F.when(is_nested, value.try_cast("array<" * depth + "double" + ">" * depth))
+def number(value: str) -> str:
+    """A finite number."""
+    return f"try_cast({only_numbers(value)} AS double)"
 
 
-def number_list(value: Column) -> Column:
+def number_list(value: str) -> str:
     """A list, maybe empty, of finite numbers."""
-    numbers = nested_numbers(value, 1)
-    return F.when(F.forall(numbers, is_finite), numbers)
+    return f"from_json({only_numbers(value)}, 'array<double>')"

@@ -11,21 +11,12 @@ from pyspark.sql import functions as F
 
 from spate.grid import BLOCK
 
-_LINES = range(BLOCK)
-
 
 def full() -> Column:
     """The mask of a whole block."""
     return F.expr(f"array_repeat(-1, {BLOCK})")
 
 
-def of_valid(cells: str) -> Column:
-    """The mask of a block's valid cells."""
-    bit = f"if(abs({cells}[line * {BLOCK} + n]) < double('inf'), shiftleft(1, n), 0)"
-    numbers = f"sequence(0, {BLOCK - 1})"
-    return F.expr(f"transform({numbers}, line -> aggregate({numbers}, 0, (bits, n) -> bits | {bit}))")
-
-
 def cell_count(mask: str) -> Column:
     """The number of cells in a mask."""
     return F.expr(f"aggregate({mask}, 0L, (cells, bits) -> cells + bit_count(bits & {2**BLOCK - 1}L))")
@@ -40,13 +31,3 @@ def remainder(masks: str) -> Column:
     """The cells that are in none of an array of masks."""
     none_of = f"aggregate({masks}, array_repeat(-1, {BLOCK}), (rest, m) -> zip_with(rest, m, (a, b) -> a & ~b))"
     return F.coalesce(F.expr(none_of), full())
-
-
-def union_agg(mask: str) -> Column:
-    """Aggregate: the cells that are in any of a group's masks."""
-    return F.expr(f"array({', '.join(f'bit_or({mask}[{line}])' for line in _LINES)})")
-
-
-def lines_agg(line: str, bits: str) -> Column:
-    """Aggregate: the mask of rows that each give some ``bits`` of one ``line`` of the block."""
-    return F.expr(f"array({', '.join(f'bit_or(if({line} = {n}, {bits}, 0))' for n in _LINES)})")

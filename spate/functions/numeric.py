@@ -29,9 +29,14 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
-def next_up(value: Column) -> Column:
+def step_size(value: str) -> str:
+    """SQL for what to add to or take from a double to get its neighbour."""
+    return f"(abs({value}) * {_RELATIVE_STEP!r}D + {_SMALLEST!r}D)"
+
+
+def next_up(value: str) -> Column:
     """The next larger double, so that ``x <= value`` can be asked as ``x < next_up(value)``."""
-    return value + (F.abs(value) * _RELATIVE_STEP + _SMALLEST)
+    return F.expr(f"{value} + {step_size(value)}")
 
 
 def zero_if_below(value: Column | str, size: float) -> Column:

@@ -20,21 +20,30 @@ _SIDES = (
 )
 
 
-def open_sides(labels: Raster, tile_size: int) -> tuple[np.ndarray, ...]:
-    """The sides of labelled cells that have no labelled cell beyond them.
+def open_sides(labels: Raster, count: int, tile_size: int, with_inner: bool) -> tuple[list[tuple], list[tuple]]:
+    """The sides of labelled cells that have no labelled cell beyond them, as starts and stops per label.
 
-    Returns each side's label, start and stop, and whether it lies on a tile border.
+    Returns those on a tile border, and the inner ones, which are left out unless ``with_inner``.
     """
-    padded = np.pad(labels.values >= 0, 1)
-    rows, cols = np.nonzero(padded[1:-1, 1:-1])
+    height, width = labels.values.shape
+    edges = labels.col, labels.col + width, labels.row, labels.row + height
+    none = [(np.empty(0, np.int64),) * 2] * count
+    if not with_inner and all(edge % tile_size for edge in edges):
+        return none, none
+    padded = np.zeros((height + 2, width + 2), bool)
+    padded[1:-1, 1:-1] = is_labelled = labels.values >= 0
     found = []
     for (dc, dr), start, stop in _SIDES:
-        is_open = ~padded[rows + 1 + dr, cols + 1 + dc]
-        owners = labels.values[rows[is_open], cols[is_open]]
-        col, row = cols[is_open] + labels.col, rows[is_open] + labels.row
-        on_border = (col + start[0] if dc else row + start[1]) % tile_size == 0
-        found.append((owners, cell_id(col + start[0], row + start[1]), cell_id(col + stop[0], row + stop[1]), on_border))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+        rows, cols = np.nonzero(is_labelled & ~padded[1 + dr : 1 + dr + height, 1 + dc : 1 + dc + width])
+        owners, cols, rows = labels.values[rows, cols], cols + labels.col, rows + labels.row
+        is_inner = (cols + start[0] if dc else rows + start[1]) % tile_size != 0
+        corners = (cell_id(cols + corner[0], rows + corner[1]) for corner in (start, stop))
+        found.append((owners + count * is_inner, *corners))
+    groups, starts, stops = (np.concatenate(parts) for parts in zip(*found))
+    order = np.argsort(groups)
+    bounds = np.searchsorted(groups[order], np.arange(2 * count + 1)).tolist()
+    sides = [(starts[order[first:stop]], stops[order[first:stop]]) for first, stop in zip(bounds, bounds[1:])]
+    return sides[:count], sides[count:] if with_inner else none
 
 
 def trace_rings(starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:

@@ -29,6 +29,8 @@ SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 PLAIN, LZW, DEFLATE, OLD_DEFLATE = 1, 5, 8, 32946
 
 _LZW_CLEAR, _LZW_END = 256, 257
+# Neither Deflate nor LZW reaches this ratio, so a header that implies it is damaged.
+_BEST_COMPRESSION = 3000
 _WRITTEN_STRIP_HEIGHT = 64
 
 
@@ -97,6 +99,9 @@ class TiffReader:
             raise TiffError("strips or tiles do not match the image size")
         if (self._offsets + self._sizes).max() > self._size:
             raise TiffError("file is cut short")
+        most_bytes = int(self._sizes.sum()) * (1 if self._compression == PLAIN else _BEST_COMPRESSION)
+        if self.n_cols * self.n_rows * self.dtype.itemsize > most_bytes:
+            raise TiffError("data is too short for the image size")
 
     def _read_grid(self) -> Grid:
         scale, tie, directory = self._values(PIXEL_SCALE), self._values(TIE_POINT), self._integers(GEO_KEYS)

@@ -12,6 +12,8 @@ from spate.grid import BLOCK, BLOCK_CELLS, BLOCK_KEY, Extent, Grid
 from spate.runtime import broadcast_limit, materialize
 
 _KEY_BYTES = 32
+# Spark applies its broadcast limit to compressed files; an exact, uncompressed size may be this much larger.
+_COMPRESSION = 6
 
 
 class BlockBounds(NamedTuple):
@@ -81,11 +83,11 @@ class Layer:
 
     @property
     def is_small(self) -> bool:
-        """Whether the counted blocks, uncompressed, fit the session's broadcast limit."""
+        """Whether the counted blocks, uncompressed, are few enough to broadcast."""
         bands = [field.dataType for field in self.blocks.schema if isinstance(field.dataType, ArrayType)]
         cell_bytes = sum(4 if band.elementType == FloatType() else 8 for band in bands)
         size = sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes
-        return size <= broadcast_limit(self.blocks.sparkSession)
+        return size <= _COMPRESSION * broadcast_limit(self.blocks.sparkSession)
 
     def at_each_zoom(self, rows: DataFrame) -> DataFrame:
         """A copy of each row for every ``zoom`` that has blocks."""

@@ -9,8 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CURVES_AT_ONCE = 1024
-_REFINEMENTS = 40
+from spate.operators.skew import spread
+
+_CURVES_AT_ONCE = 256
+_STARTS = 8
+_REFINEMENTS = 30
 _SATURATED_LOGIT = 8.0
 _LOG_SLOPE_LIMIT = 14.0
 
@@ -25,14 +28,15 @@ def fit_logistic(curves: DataFrame, levels: Sequence[float]) -> DataFrame:
         fits = [least_squares(at, shares[i : i + _CURVES_AT_ONCE]) for i in range(0, len(shares), _CURVES_AT_ONCE)]
         return pd.DataFrame(np.vstack(fits), columns=["midpoint", "spread", "rmse"])
 
-    return curves.withColumn("fit", fit("curve")).select(*curves.columns, "fit.*")
+    return spread(curves).withColumn("fit", fit("curve")).select(*curves.columns, "fit.*")
 
 
 def least_squares(levels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Midpoint, spread and RMSE for each row of ``shares``.
 
-    Terraced ground gives the error several local minima, so each fit starts from the closest of a
-    few thousand curves, from steps to flat lines, and is then refined by Levenberg-Marquardt.
+    Terraced ground gives the error several local minima and plateaus. So each row is matched against
+    a few thousand curves, from flat lines to steps, and the closest in each range of steepness is
+    refined by Levenberg-Marquardt.
     """
     offsets = levels - levels.mean()
 
@@ -46,8 +50,9 @@ def least_squares(levels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     logits = np.outer(slopes * np.abs(offsets).max() + _SATURATED_LOGIT, np.linspace(-1, 1, 200))
     starts = logits.ravel(), np.log(slopes).repeat(logits.shape[1])
     candidates = predict(*starts)
-    closest = ((candidates**2).sum(axis=1) - 2 * shares @ candidates.T).argmin(axis=1)
-    logit, log_slope = starts[0][closest], starts[1][closest]
+    distances = ((candidates**2).sum(axis=1) - 2 * shares @ candidates.T).reshape(len(shares), _STARTS, -1)
+    closest = (distances.argmin(axis=2) + np.arange(_STARTS) * distances.shape[2]).ravel()
+    logit, log_slope, shares = starts[0][closest], starts[1][closest], shares.repeat(_STARTS, axis=0)
 
     error, damping = squared_error(logit, log_slope), np.full(len(shares), 1e-3)
     for _ in range(_REFINEMENTS):
@@ -62,5 +67,6 @@ def least_squares(levels: np.ndarray, shares: np.ndarray) -> np.ndarray:
         logit, log_slope, error = np.where(is_better, (*trial, trial_error), (logit, log_slope, error))
         damping = np.clip(damping * np.where(is_better, 0.25, 4), 1e-9, 1e9)
 
-    spread = np.exp(-log_slope)
-    return np.column_stack([levels.mean() - logit * spread, spread, np.sqrt(error / len(levels))])
+    best = error.reshape(-1, _STARTS).argmin(axis=1) + np.arange(0, len(error), _STARTS)
+    spread = np.exp(-log_slope[best])
+    return np.column_stack([levels.mean() - logit[best] * spread, spread, np.sqrt(error[best] / len(levels))])

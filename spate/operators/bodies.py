@@ -106,22 +106,15 @@ def _fragments(floods: DataFrame, cover: Cover, with_shore: bool = False) -> Dat
         order = np.argsort(labels[rows, cols], kind="stable")
         rows, cols = rows[order], cols[order]
         firsts = np.searchsorted(labels[rows, cols], np.arange(count))
-        owners, starts, stops, on_border = open_sides(depths._replace(values=labels), tile_size)
-
-        def sides_by_fragment(chosen: np.ndarray) -> Iterator[tuple]:
-            picked = np.flatnonzero(chosen)
-            picked = picked[np.argsort(owners[picked])]
-            bounds = np.searchsorted(owners[picked], np.arange(count + 1)).tolist()
-            return ((starts[picked[a:b]], stops[picked[a:b]]) for a, b in zip(bounds, bounds[1:]))
-
+        border, shore = open_sides(depths._replace(values=labels), count, tile_size, with_shore)
         return zip(
             cell_id(cols[firsts] + depths.col, rows[firsts] + depths.row).tolist(),
             np.diff(firsts, append=len(rows)).tolist(),
             np.maximum.reduceat(depths.values[rows, cols], firsts).tolist(),
             np.add.reduceat(depths.values[rows, cols], firsts).tolist(),
             np.minimum.reduceat(ground.values[rows, cols], firsts).tolist(),
-            sides_by_fragment(on_border),
-            sides_by_fragment(~on_border & with_shore),
+            border,
+            shore,
         )
 
     return materialize(map_flood_tiles(floods, cover, split, _FRAGMENT))

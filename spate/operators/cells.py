@@ -11,11 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions import masks
 from spate.functions.numeric import finite_or_null, is_finite
-from spate.grid import BLOCK, BLOCK_BITS, BLOCK_CELLS, BLOCK_KEY, TILE_KEY
+from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY, TILE_KEY
 from spate.layer import Layer
 from spate.operators.columns import aggregates
+from spate.operators.rasterize import unite
 
 _CELL_KEY = [
     f"block_col * {BLOCK} + (place & {BLOCK - 1}) AS cell_col",
@@ -60,19 +60,6 @@ def with_block_key(cells: DataFrame) -> DataFrame:
     )
 
 
-def to_blocks(cells: DataFrame, bands: dict[str, str]) -> DataFrame:
-    """Pack rows of block key and ``place`` into blocks; ``bands`` maps each array to its value column."""
-
-    def band(value: str) -> str:
-        gap = "entry.place - coalesce(get(entries, n - 1).place, -1) - 1"
-        filled = f"transform(entries, (entry, n) -> concat(array_repeat(NULL, {gap}), array(entry.{value})))"
-        return f"concat(flatten({filled}), array_repeat(NULL, {BLOCK_CELLS - 1} - element_at(entries, -1).place))"
-
-    entries = F.sort_array(F.collect_list(F.struct("place", *bands.values()))).alias("entries")
-    packed = cells.groupBy(*BLOCK_KEY).agg(entries)
-    return packed.selectExpr(*BLOCK_KEY, *[f"{band(value)} AS {name}" for name, value in bands.items()])
-
-
 def joined_squares(parts: str, side: int | str, across: int | str) -> str:
     """SQL for one square array made of ``across`` x ``across`` smaller ones of ``side`` x ``side``.
 
@@ -103,14 +90,10 @@ def overlay(top: str, bottom: str) -> Column:
 
 
 def clip(blocks: DataFrame, shape_masks: DataFrame) -> DataFrame:
-    """Blank the cells that are in none of the masks, and count the ``kept_cells`` of each block.
-
-    Masks are united within each task before the shuffle, so heaps of shapes on a block cost little.
-    """
-    united = shape_masks.groupBy(*BLOCK_KEY).agg(masks.union_agg("mask").alias("mask"))
+    """Blank the cells that are in none of the masks, and count the ``kept_cells`` of each block."""
     inside = f"(mask[place >> {BLOCK_BITS}] >> (place & {BLOCK - 1})) & 1 = 1 AND abs(z) < double('inf')"
     return (
-        blocks.join(united.hint("merge"), BLOCK_KEY, "left")
+        blocks.join(unite(shape_masks, []).hint("merge"), BLOCK_KEY, "left")
         .selectExpr(*BLOCK_KEY, f"transform(cells, (z, place) -> if({inside}, double(z), NULL)) AS cells")
         .selectExpr("*", "bigint(size(array_compact(cells))) AS kept_cells")
     )

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.flood import depth, is_wet, water_line
+from spate.functions.flood import depth, is_wet
 from spate.functions.numeric import finite_or_null
-from spate.grid import BLOCK_KEY
+from spate.grid import BLOCK_CELLS, BLOCK_KEY
+from spate.kernels.blocks import unpack_mask
 from spate.layer import Layer
-from spate.operators.cells import to_blocks
-from spate.operators.columns import aggregates, each
+from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
-from spate.operators.cuts import with_slot
-from spate.operators.skew import assign_packs
+from spate.operators.skew import pack_rows, spread
+from spate.operators.tasks import map_partitions
 
-# Floods go to lists by hash, about 256 to a list; the search can address twice as many.
-_SEARCH_STEPS = 9
-_FLOODS_PER_LIST = 2 ** (_SEARCH_STEPS - 1)
-# Rounding moves a depth by less than this share of the numbers it is computed from.
-_ROUNDING = 2.0**-48
+_FLOODS_PER_PACK = 256
+_HAZARD = "block_col bigint, block_row bigint, cells array<double>, wet_scenarios array<bigint>, scenario_ids array<bigint>"
 
 
 def wet_cells(floods: DataFrame, cover: Cover) -> DataFrame:
@@ -29,73 +31,70 @@ def wet_cells(floods: DataFrame, cover: Cover) -> DataFrame:
 
 
 def flooding_levels(scenarios: DataFrame, cover: Cover) -> DataFrame:
-    """Per scenario and cell that it floods: the ``level_idxs`` that do, and the lowest as ``first_level``."""
-    questions = scenarios.select(
-        "scenario_id", "zone_id", "min_elevation", F.transform("flood_levels", finite_or_null).alias("levels")
+    """Per scenario and cell that it floods: the ``level_idxs`` that do, and the lowest as ``first_level``.
+
+    All ground between two neighbouring levels has the same answer, so that is worked out once per band.
+    """
+    bands = """
+        transform(rising, (first_level, n) -> struct(
+            coalesce(get(rising, n - 1), double('-inf')) AS level_below,
+            first_level AS first_level,
+            array_compact(transform(levels, (level, idx) -> if(level >= first_level, idx, NULL))) AS level_idxs
+        )) AS bands
+    """
+    questions = (
+        scenarios.withColumn("levels", F.transform("flood_levels", finite_or_null))
+        .selectExpr("*", "sort_array(array_distinct(array_compact(levels))) AS rising")
+        .selectExpr("scenario_id", *cover.keys, "min_elevation", bands)
     )
-    floods = "elevation - min_elevation < level"
     return (
-        cover.cells_for_each(questions.withColumn("top_level", F.array_max("levels")))
-        .where(is_wet("elevation", "min_elevation", "top_level"))
-        .selectExpr(
-            "scenario_id",
-            "cell_col",
-            "cell_row",
-            f"array_compact(transform(levels, (level, idx) -> if({floods}, idx, NULL))) AS level_idxs",
-            f"array_min(filter(levels, level -> {floods})) AS first_level",
-        )
+        cover.cells_for_each(questions)
+        .selectExpr("scenario_id", "cell_col", "cell_row", "elevation - min_elevation AS height", "inline(bands)")
+        .where("level_below <= height AND height < first_level")
+        .select("scenario_id", "cell_col", "cell_row", "level_idxs", "first_level")
     )
 
 
 def hazard_layer(floods: DataFrame, cover: Cover) -> Layer:
     """The deepest water of any scenario at each cell, as a layer with two more bands.
 
-    ``wet_scenarios`` counts the scenarios that flood the cell, and ``scenario_ids`` names the one
-    that gives the depth, the smallest on ties. Cells are not joined to every scenario of their zone:
-    the scenarios are sorted by water line, a binary search counts those above the cell, and only
-    those within rounding error of the highest are evaluated.
+    At each wet cell, ``wet_scenarios`` counts the scenarios that flood it and ``scenario_ids`` names
+    the one that gives the depth, the smallest on ties. Equal scenarios are evaluated once, a pack of
+    them becomes a single block, and blocks are combined within each task before the shuffle.
     """
-    cells = with_slot(cover.cells(_sorted_floods(floods)), "elevation", "lines", _SEARCH_STEPS)
-    wet = cells.where("slot < size(lines)").selectExpr(
-        "* EXCEPT (slot)",
-        "slot AS first_wet",
-        f"element_at(lines, -1) - {_ROUNDING}D * (abs(elevation) + magnitude) AS rival_line",
+    distinct = floods.groupBy(*cover.keys, "min_elevation", "flood_level").agg(
+        *aggregates(scenario_id="min(scenario_id)", copies="count(*)")
     )
-    rivals = (
-        with_slot(wet, "nanvl(rival_line, double('-inf'))", "lines", _SEARCH_STEPS)
-        .withColumn("rival", each("least(greatest(slot, first_wet), size(lines) - 1)", "size(lines) - 1"))
-        .selectExpr(
-            *BLOCK_KEY,
-            "place",
-            "if(rival = size(lines) - 1, floods[first_wet].from_here, 0) AS wet_scenarios",
-            "floods[rival].flood_level - (elevation - floods[rival].min_elevation) AS depth",
-            "floods[rival].scenario_id AS scenario_id",
-        )
+    members = ["scenario_id", "min_elevation", "flood_level", "copies"]
+    packs = pack_rows(distinct.select(*cover.keys, *members), cover.keys, _FLOODS_PER_PACK)
+    pieces = cover.pieces(packs.withColumn("members", F.sort_array("members"))).select(
+        *BLOCK_KEY, "mask", "cells", *[f"members.{name}" for name in members]
     )
-    deepest = (
-        rivals.groupBy(*BLOCK_KEY, "place")
-        .agg(*aggregates(wet_scenarios="sum(wet_scenarios)", worst="min(struct(-depth AS rise, scenario_id))"))
-        .selectExpr("*", "-worst.rise AS depth", "worst.scenario_id")
+    combined = map_partitions(
+        pieces.sortWithinPartitions(*BLOCK_KEY), lambda rows: _worst_per_block(map(_worst_of_pack, rows)), _HAZARD
     )
-    bands = {"cells": "depth", "wet_scenarios": "wet_scenarios", "scenario_ids": "scenario_id"}
-    return Layer(cover.layer.grid, to_blocks(deepest, bands))
+    blocks = map_partitions(spread(combined, *BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY), _worst_per_block, _HAZARD)
+    return Layer(cover.layer.grid, blocks)
 
 
-def _sorted_floods(floods: DataFrame) -> DataFrame:
-    """Per zone and pack: its distinct floods by rising water line, each with the scenarios from there up."""
-    numbers = ["min_elevation", "flood_level"]
-    distinct = floods.groupBy("zone_id", *numbers).agg(*aggregates(copies="count(*)", scenario_id="min(scenario_id)"))
-    higher = Window.partitionBy("zone_id", "pack").orderBy(F.desc("line"))
-    return (
-        assign_packs(distinct, ["zone_id"], _FLOODS_PER_LIST, by=numbers)
-        .withColumn("line", water_line(*numbers))
-        .withColumn("from_here", F.sum("copies").over(higher))
-        .groupBy("zone_id", "pack")
-        .agg(
-            *aggregates(
-                floods="sort_array(collect_list(struct(line, min_elevation, flood_level, scenario_id, from_here)))",
-                magnitude="max(abs(min_elevation) + abs(flood_level))",
-            )
-        )
-        .selectExpr("*", "floods.line AS lines")
-    )
+def _worst_of_pack(piece: tuple) -> tuple:
+    block_col, block_row, mask, cells, ids, datums, levels, copies = piece
+    inside = unpack_mask(mask) & np.isfinite(cells)
+    heights = cells[inside, None] - datums
+    depths = np.where(heights < levels, levels - heights, 0)
+    bands = np.zeros(BLOCK_CELLS), np.zeros(BLOCK_CELLS, np.int64), np.zeros(BLOCK_CELLS, np.int64)
+    for band, values in zip(bands, (depths.max(axis=1), (depths > 0) @ copies, ids[depths.argmax(axis=1)])):
+        band[inside] = values
+    return block_col, block_row, *bands
+
+
+def _worst_per_block(blocks: Iterator[tuple]) -> Iterator[tuple]:
+    def worse(a: tuple, b: tuple) -> tuple:
+        (depth_a, count_a, id_a), (depth_b, count_b, id_b) = a, b
+        b_wins = (count_a == 0) | (depth_b > depth_a) | ((depth_b == depth_a) & (id_b < id_a))
+        return np.where(b_wins, depth_b, depth_a), count_a + count_b, np.where(b_wins, id_b, id_a)
+
+    for key, same in groupby(blocks, key=lambda block: block[:2]):
+        depths, counts, ids = reduce(worse, (block[2:] for block in same))
+        if counts.any():
+            yield *key, np.where(counts > 0, depths, np.nan), counts, np.where(counts > 0, ids, 0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.functions import legend
-from spate.functions.flood import depth, depth_line, water_line
+from spate.functions.flood import depth, water_line
 from spate.functions.numeric import finite_or_null, is_finite, next_up
 from spate.grid import TILE_KEY
 from spate.layer import Layer
@@ -34,7 +34,7 @@ def flood_counts(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
 
     NoData is in neither count, and cells are not weighted by area.
     """
-    cuts = Cuts(floods.withColumn("cut", water_line("min_elevation", "flood_level")), cover.keys, by=ids)
+    cuts = Cuts(floods.withColumn("cut", water_line()), cover.keys, by=ids)
     return cuts.tally(cover.cells(cuts.lists), cells="1").select(
         *floods.columns,
         F.col("cells_total").alias("valid_cells"),
@@ -92,13 +92,15 @@ def depth_classes(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
     The legend is that of ``min_elevation`` and ``max_elevation``; class 0 is water too deep for it.
     A class is a band of elevations, so each flood asks for its shore and for each class's floor.
     """
-    # Step 0 is the shore, where the depth is 0; the last step takes in all deeper water.
-    limits = F.concat(F.lit([0.0]), legend.breaks(), F.lit([float("inf")]))
+    # Step 0 is the shore, where the depth is 0; the last step takes in all deeper water. A depth is
+    # within a break from the height above the datum at which height - level reaches minus the break.
+    limits = F.concat(F.array(F.lit(0.0)), legend.breaks(), F.array(F.lit(float("inf"))))
     questions = (
         floods.withColumn("limits", limits)
-        .withColumn("step", F.expr(f"explode(sequence(0, {legend.CLASSES + 1}))"))
-        .withColumn("deepest", F.expr("array_max(slice(limits, 1, step + 1))"))
-        .withColumn("cut", depth_line("min_elevation", "flood_level", "deepest"))
+        .selectExpr("*", f"explode(sequence(0, {legend.CLASSES + 1})) AS step")
+        .selectExpr("*", "-array_max(slice(limits, 1, step + 1)) AS minus_break")
+        .withColumn("height", water_line("flood_level", "minus_break"))
+        .withColumn("cut", water_line("min_elevation", "height"))
         .select(*ids, *cover.keys, "min_elevation", "flood_level", "step", "cut")
     )
     cuts = Cuts(questions, cover.keys, by=[*ids, "step"])
@@ -124,13 +126,12 @@ def audit_ranges(scenarios: DataFrame, zones: DataFrame, layer: Layer) -> DataFr
     beyond the legend's range. The ``verdict`` judges the minimum, since that is the datum.
     """
     known = zones.select("zone_id", F.lit(True).alias("has_zone"))
+    above_maximum = F.when(is_finite("max_elevation"), next_up("max_elevation"))
     claims = lookup(scenarios, known, ["zone_id"], "left", by=["scenario_id"]).select(
         "scenario_id",
         "zone_id",
         "has_zone",
-        F.posexplode(F.array(finite_or_null("min_elevation"), next_up(finite_or_null("max_elevation")))).alias(
-            "side", "cut"
-        ),
+        F.posexplode(F.array(finite_or_null("min_elevation"), above_maximum)).alias("side", "cut"),
     )
     cuts = Cuts(claims, ["zone_id"], by=["scenario_id", "side"])
     cells = Cover.of_zones(zones, layer, scenarios).cells(cuts.lists)
@@ -179,7 +180,7 @@ def flood_changes(floods: DataFrame, zones: DataFrame, layer: Layer, patch: Data
     cell_type = layer.blocks.schema["cells"].dataType.elementType.simpleString()
     patches = patch.selectExpr(*layer.key, f"cast(cells AS array<{cell_type}>) AS patch")
     both = Layer(layer.grid, layer.blocks.select(*layer.key, "cells").join(patches, layer.key, "full"))
-    cuts = Cuts(floods.withColumn("cut", water_line("min_elevation", "flood_level")), ["zone_id"], by=ids)
+    cuts = Cuts(floods.withColumn("cut", water_line()), ["zone_id"], by=ids)
     # A patched cell is two samples, its old and its new height. It changes sides for the cuts
     # between them, so it adds 1 at the lower and takes it away again at the higher.
     samples = (

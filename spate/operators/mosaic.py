@@ -8,7 +8,6 @@ from itertools import groupby
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spate.functions import masks
 from spate.functions.numeric import zero_if_below
@@ -41,7 +40,7 @@ def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
     same result. That also lets each task stitch its own patches before the shuffle, after which a
     block has at most 1,024 patches from each task, however many sources lie on it.
     """
-    schema = StructType.fromDDL(stitched_schema(patches.schema["source"].dataType.simpleString()))
+    schema = stitched_schema(patches.schema["source"].dataType.simpleString())
 
     def flatten(rows: DataFrame) -> DataFrame:
         ordered = rows.sortWithinPartitions(*BLOCK_KEY, F.isnull("source"), *priority)

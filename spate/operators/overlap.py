@@ -18,6 +18,7 @@ from spate.operators.cells import masked_cells
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.graph import with_component
+from spate.operators.rasterize import unite
 from spate.operators.skew import lookup, many_to_many, pack_rows, spread
 from spate.runtime import materialize
 
@@ -124,11 +125,9 @@ def _star_pairs(summaries: DataFrame) -> DataFrame:
 
 def _pairs_across(clusters: DataFrame, footprints: _Footprints, percent: int) -> DataFrame:
     """All pairs of footprints from different clusters that could be linked."""
-    united = (
-        lookup(footprints.masks, clusters.select("footprint", "cluster"), ["footprint"], by=BLOCK_KEY)
-        .groupBy("cluster", *BLOCK_KEY)
-        .agg(masks.union_agg("mask").alias("mask"), F.min("size").alias("size"))
-    )
+    clustered = lookup(footprints.masks, clusters.select("footprint", "cluster"), ["footprint"], by=BLOCK_KEY)
+    smallest = clusters.groupBy("cluster").agg(F.min("size").alias("size"))
+    united = lookup(unite(clustered, ["cluster"]), smallest, ["cluster"], "left", by=BLOCK_KEY)
     possible = (
         _meeting_on_blocks(materialize(united), "cluster")
         .where("cluster_a < cluster_b")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.functions.flood import depth, is_wet, water_line
@@ -99,25 +99,30 @@ def layer_agreement(probes: DataFrame, base: Layer, pyramid: Layer) -> DataFrame
 def join_zones(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
     """One row per point and ``zone_id`` that has the point itself, not its cell's centre, inside.
 
-    Points and zones meet in an equi-join on small buckets of ``grid``. A zone brings only the edges
-    level with the bucket, so a test costs a few edges however detailed the outline is. Adaptive
-    execution splits buckets with very many points.
+    The rows of ``points`` must be distinct. They meet the zones' edges in an equi-join on small
+    buckets of ``grid``, so a point is tested against the few edges level with it, however detailed
+    an outline is. Adaptive execution splits buckets with very many points.
     """
     x, y = project("lng", "lat", grid.epsg)
     placed = points.withColumns({"x": x, "y": y}).withColumns(
-        {"bucket_col": _bucket_col(grid, "x"), "bucket_row": _bucket_row(grid, "y")}
+        {"bucket_col": _bucket_col(grid, F.col("x")), "bucket_row": _bucket_row(grid, F.col("y"))}
+    )
+    return (
+        placed.join(_bucketed_edges(zones, grid).hint("merge"), ["bucket_col", "bucket_row"])
+        .where(f"x <= east AND {passes_west_of('x', 'y')}")
+        .groupBy(*points.columns, "zone_id", "polygon")
+        .count()
+        .where("count & 1 = 1")
+        .select(*points.columns, "zone_id")
+        .distinct()
     )
-    is_odd = f"aggregate(outline, false, (odd, edge) -> odd != {passes_west_of('x', 'y', 'edge.')})"
-    candidates = placed.join(_bucketed_outlines(zones, grid).hint("merge"), ["bucket_col", "bucket_row"])
-    inside = candidates.where(f"x BETWEEN west AND east AND exists(outlines, outline -> {is_odd})")
-    return inside.select(*points.columns, "zone_id")
 
 
-def exposure(points: DataFrame, floods: DataFrame, zones: DataFrame, layer: Layer, ids: list[str]) -> DataFrame:
+def exposure(probes: DataFrame, floods: DataFrame, zones: DataFrame, layer: Layer, ids: list[str]) -> DataFrame:
     """Per flood: the ``points`` on valid ground in its zone, the ``wet_points`` and their ``max_depth``."""
-    grounded = sample(points.select("lng", "lat"), layer).where("elevation IS NOT NULL")
-    heights = join_zones(grounded, zones, layer.grid).groupBy("zone_id", "elevation").count()
-    cuts = Cuts(floods.withColumn("cut", water_line("min_elevation", "flood_level")), ["zone_id"], by=ids)
+    grounded = sample(probes.select("probe_id", "lng", "lat"), layer).where("elevation IS NOT NULL")
+    heights = join_zones(grounded.drop(*CELL_KEY), zones, layer.grid).groupBy("zone_id", "elevation").count()
+    cuts = Cuts(floods.withColumn("cut", water_line()), ["zone_id"], by=ids)
     return cuts.tally(lookup(heights, cuts.lists, ["zone_id"], by=["elevation"]), points="count").select(
         *ids,
         F.col("points_total").alias("points"),
@@ -126,34 +131,26 @@ def exposure(points: DataFrame, floods: DataFrame, zones: DataFrame, layer: Laye
     )
 
 
-def _bucketed_outlines(zones: DataFrame, grid: Grid) -> DataFrame:
-    """Per zone and bucket within its reach: for each of its polygons there, the edges level with it."""
+def _bucketed_edges(zones: DataFrame, grid: Grid) -> DataFrame:
+    """Each edge in every bucket from its own to the ``east`` end of its polygon in that row of buckets."""
     level_edges = (
         edges(zones, ["zone_id"], grid.epsg)
         .where("south_y < north_y")
-        .withColumns({"first": _bucket_row(grid, "north_y"), "last": _bucket_row(grid, "south_y")})
+        .withColumns({"first": _bucket_row(grid, F.col("north_y")), "last": _bucket_row(grid, F.col("south_y"))})
         .withColumn("bucket_row", each("first", "last"))
     )
+    east = F.max(F.greatest("south_x", "north_x")).over(Window.partitionBy("zone_id", "bucket_row", "polygon"))
     return (
         spread(level_edges.drop("first", "last"), "zone_id", "bucket_row")
-        .groupBy("zone_id", "bucket_row", "polygon")
-        .agg(
-            *aggregates(
-                outline="collect_list(struct(south_x, south_y, north_x, north_y))",
-                west="min(least(south_x, north_x))",
-                east="max(greatest(south_x, north_x))",
-            )
-        )
-        .withColumns({"first": _bucket_col(grid, "west"), "last": _bucket_col(grid, "east")})
+        .withColumn("east", east)
+        .withColumns({"first": _bucket_col(grid, F.least("south_x", "north_x")), "last": _bucket_col(grid, F.col("east"))})
         .withColumn("bucket_col", each("first", "last"))
-        .groupBy("zone_id", "bucket_row", "bucket_col")
-        .agg(*aggregates(outlines="collect_list(outline)", west="min(west)", east="max(east)"))
     )
 
 
-def _bucket_col(grid: Grid, x: str) -> Column:
-    return F.shiftright(grid.col_at(F.col(x)), _BUCKET_COL_BITS)
+def _bucket_col(grid: Grid, x: Column) -> Column:
+    return F.shiftright(grid.col_at(x), _BUCKET_COL_BITS)
 
 
-def _bucket_row(grid: Grid, y: str) -> Column:
-    return F.shiftright(grid.row_at(F.col(y)), _BUCKET_ROW_BITS)
+def _bucket_row(grid: Grid, y: Column) -> Column:
+    return F.shiftright(grid.row_at(y), _BUCKET_ROW_BITS)

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spate.functions.numeric import finite_or_null
 from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY
 from spate.layer import Layer
 from spate.operators.cells import joined_squares, overlay
 from spate.operators.skew import spread
+from spate.operators.tasks import map_rows
 from spate.runtime import materialize
 
 NEAREST = "nearest"
@@ -30,16 +33,22 @@ def parent_cells(blocks: DataFrame, method: str) -> DataFrame:
     its valid children.
     """
     half = BLOCK // 2
+    children = [f"cells[place * 4 - place % {half} * 2 + {offset}]" for offset in (0, 1, BLOCK, BLOCK + 1)]
+    names = ("north_west", "north_east", "south_west", "south_east")
+    count = " + ".join(f"int({name} IS NOT NULL)" for name in names)
+    total = " + ".join(f"coalesce({name}, 0D)" for name in names)
+    elevation = {NEAREST: "south_east", MEAN: f"try_divide({total}, {count})"}[_checked(method)]
     return (
         blocks.selectExpr("*", f"explode(sequence(0, {half * half - 1})) AS place")
+        .withColumns({name: finite_or_null(F.expr(child)) for name, child in zip(names, children)})
         .selectExpr(
             "zoom - 1 AS zoom",
             f"block_col * {half} + place % {half} AS cell_col",
             f"block_row * {half} + place DIV {half} AS cell_row",
-            f"{_valid_count(_children('cells', BLOCK))} AS children",
-            f"double({_parent(_children('cells', BLOCK), method)}) AS elevation",
+            f"{count} AS children",
+            f"{elevation} AS elevation",
         )
-        .where(_is_valid("elevation"))
+        .where("elevation IS NOT NULL")
     )
 
 
@@ -47,31 +56,22 @@ def coarsen(blocks: DataFrame, zoom: int, steps: int, method: str, bands: Sequen
     """The blocks of the ``steps`` zooms, five at most, that follow ``zoom``, with a ``zoom`` column."""
     if not 1 <= steps <= min(zoom, BLOCK_BITS):
         raise ValueError(f"Cannot make {steps} zooms from zoom {zoom} in one pass.")
-    halved = blocks.selectExpr(*BLOCK_KEY, *[f"{band} AS {band}_0" for band in bands])
-    for step in range(1, steps + 1):
-        side = BLOCK >> step
-        halved = halved.selectExpr(
-            "*",
-            *[
-                f"transform(sequence(0, {side * side - 1}),"
-                f" place -> {_parent(_children(f'{band}_{step - 1}', 2 * side), method)}) AS {band}_{step}"
-                for band in bands
-            ],
-        )
-    levels = [
-        F.struct(F.lit(step).alias("step"), *[F.col(f"{band}_{step}").alias(band) for band in bands])
-        for step in range(1, steps + 1)
-    ]
-    # Each block becomes one small square, or part, of a block at each coarser zoom.
-    parts = halved.select(*BLOCK_KEY, F.inline(F.array(*levels))).selectExpr(
-        "step",
-        "shiftright(block_col, step) AS block_col",
-        "shiftright(block_row, step) AS block_row",
-        "int(shiftleft(pmod(block_row, shiftleft(1, step)), step) + pmod(block_col, shiftleft(1, step))) AS part",
-        *bands,
-    )
+    keeps_type = _checked(method) == NEAREST
+    types = [blocks.schema[band].dataType.simpleString() if keeps_type else "array<double>" for band in bands]
+
+    def shrink(block_col: int, block_row: int, *arrays: np.ndarray) -> Iterator[tuple]:
+        """The block as one small square, or part, of a block at each coarser zoom."""
+        squares = np.stack(arrays).reshape(-1, BLOCK, BLOCK)
+        for step in range(1, steps + 1):
+            squares = _halve(squares, method)
+            if not np.isfinite(squares[0]).any():
+                return
+            (col, across), (row, down) = divmod(block_col, 2**step), divmod(block_row, 2**step)
+            yield step, col, row, down * 2**step + across, *squares.reshape(len(arrays), -1)
+
+    outputs = ["step int, block_col bigint, block_row bigint, part int", *map(" ".join, zip(bands, types))]
     gathered = (
-        spread(parts.where(f"exists({bands[0]}, z -> {_is_valid('z')})"), "step", *BLOCK_KEY)
+        spread(map_rows(blocks, shrink, [*BLOCK_KEY, *bands], ", ".join(outputs)), "step", *BLOCK_KEY)
         .groupBy("step", *BLOCK_KEY)
         .agg(*[F.map_from_entries(F.collect_list(F.struct("part", band))).alias(band) for band in bands])
         .selectExpr("*", f"shiftright({BLOCK}, step) AS side", "shiftleft(1, step) AS across")
@@ -96,11 +96,11 @@ def build_pyramid(blocks: DataFrame, zoom: int, sink: Callable[[DataFrame, int],
             sink(blocks, level)
 
 
-def refresh_pyramid(stored: Layer, patch: DataFrame, zoom: int) -> DataFrame:
-    """The blocks of a pyramid of means that change when the blocks ``patch`` are laid over ``zoom``.
+def refresh_pyramid(stored: Layer, patch: DataFrame, zoom: int, method: str) -> DataFrame:
+    """The blocks of a pyramid made by ``method`` that change when the blocks ``patch`` are laid over ``zoom``.
 
-    Each has its new ``cells``, its ``old_cells``, and ``changed``, which is null at every cell with no
-    patched descendant. Only those blocks are read, and they come out as a full rebuild makes them.
+    Each has its new ``cells``, its ``old_cells``, and ``changed``, which is null at every cell that the
+    patch does not reach. Only those blocks are read, and they come out as a full rebuild makes them.
     """
 
     def over_stored(patches: DataFrame) -> DataFrame:
@@ -115,29 +115,24 @@ def refresh_pyramid(stored: Layer, patch: DataFrame, zoom: int) -> DataFrame:
 
     changes = latest = over_stored(patch.selectExpr(f"{zoom} AS zoom", *BLOCK_KEY, "cells", "cells AS changed"))
     for start, steps in passes(zoom):
-        latest = over_stored(coarsen(latest.where(f"zoom = {start}"), start, steps, MEAN, ["cells", "changed"]))
+        latest = over_stored(coarsen(latest.where(f"zoom = {start}"), start, steps, method, ["cells", "changed"]))
         changes = changes.unionByName(latest)
     return changes
 
 
-def _children(cells: str, side: int) -> list[str]:
-    """SQL for the four children of the parent ``place`` in a square array; the south-east one is last."""
-    first = f"place * 4 - place % {side // 2} * 2"
-    return [f"{cells}[{first} + {offset}]" for offset in (0, 1, side, side + 1)]
-
-
-def _parent(children: list[str], method: str) -> str:
+def _halve(squares: np.ndarray, method: str) -> np.ndarray:
     if method == NEAREST:
-        return children[-1]
-    if method == MEAN:
-        total = " + ".join(f"if({_is_valid(child)}, double({child}), 0D)" for child in children)
-        return f"try_divide({total}, {_valid_count(children)})"
-    raise ValueError(f"Unknown resampling method {method!r}.")
+        return np.ascontiguousarray(squares[:, 1::2, 1::2])
 
+    def sum_of_children(values: np.ndarray) -> np.ndarray:
+        return values[:, ::2, ::2] + values[:, ::2, 1::2] + values[:, 1::2, ::2] + values[:, 1::2, 1::2]
 
-def _valid_count(children: list[str]) -> str:
-    return " + ".join(f"if({_is_valid(child)}, 1, 0)" for child in children)
+    is_valid = np.isfinite(squares)
+    total, count = sum_of_children(np.where(is_valid, squares.astype(float), 0)), sum_of_children(is_valid.astype(int))
+    return np.divide(total, count, out=np.full(total.shape, np.nan), where=count > 0)
 
 
-def _is_valid(value: str) -> str:
-    return f"abs({value}) < double('inf')"
+def _checked(method: str) -> str:
+    if method not in (NEAREST, MEAN):
+        raise ValueError(f"Unknown resampling method {method!r}.")
+    return method

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.functions import masks
-from spate.grid import BLOCK, BLOCK_BITS, Extent, Grid
-from spate.operators.columns import each
+from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY, Extent, Grid
+from spate.operators.columns import aggregates, compute_once, each
 from spate.operators.shapes import crossing_x, edges
 from spate.operators.skew import spread
 
@@ -58,20 +57,40 @@ def spans(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None
 
 def rasterize(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None = None) -> DataFrame:
     """One row of ``keys``, ``block_col``, ``block_row`` and ``mask`` per shape and block it has cells in."""
-    return (
+    lines = (
         spans(shapes, keys, grid, within)
         .withColumn("block_col", each(f"first_col >> {BLOCK_BITS}", f"last_col >> {BLOCK_BITS}"))
         .selectExpr(
             *keys,
             "block_col",
             "block_row",
-            f"cell_row & {BLOCK - 1} AS line",
+            f"int(cell_row & {BLOCK - 1}) AS line",
             f"shiftleft(-1, int(greatest(first_col - block_col * {BLOCK}, 0)))"
             f" & shiftrightunsigned(-1, int(greatest((block_col + 1) * {BLOCK} - 1 - last_col, 0))) AS bits",
         )
-        .groupBy(*keys, "block_col", "block_row")
-        .agg(masks.lines_agg("line", "bits").alias("mask"))
     )
+    return _to_masks(lines, keys)
+
+
+def unite(shape_masks: DataFrame, keys: list[str]) -> DataFrame:
+    """One mask per ``keys`` and block, with the cells of all masks there.
+
+    Masks are combined within each task before the shuffle, so heaps of them on a block cost little.
+    """
+    return _to_masks(shape_masks.selectExpr("*", "posexplode(mask) AS (line, bits)").where("bits != 0"), keys)
+
+
+def _to_masks(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Masks from rows that each give some ``bits`` of one ``line`` of a block."""
+    block = [*keys, *BLOCK_KEY]
+    by_line = (
+        lines.groupBy(*block, "line")
+        .agg(*aggregates(bits="bit_or(bits)"))
+        .groupBy(*block)
+        .agg(*aggregates(lines="map_from_entries(collect_list(struct(line, bits)))"))
+    )
+    mask = F.expr(f"transform(sequence(0, {BLOCK - 1}), line -> coalesce(lines[line], 0))")
+    return compute_once(by_line, {"mask": mask}).drop("lines")
 
 
 def _clamp(value: Column, limits: tuple | None) -> Column:

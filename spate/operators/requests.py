@@ -57,18 +57,14 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
     The status is the first that applies of ``unknown_route``, ``bad_tile``, ``bad_body``,
     ``bad_geometry`` and ``ok``. An argument is null unless the request is ok and its route needs it.
     """
-    requests = spread(routed(log, routes).dropDuplicates(["request_id"]), "request_id")
-    parsed = requests.withColumn("body", json.parse("body_json"))
+    requests = spread(routed(log, routes).dropDuplicates(["request_id"]))
+    parsed = requests.selectExpr("*", f"{json.parse('body_json')} AS body")
     polygon = json.member("body", MEMBERS["geom"])
-    fields = {
-        **{name: F.regexp_extract("url_path", _TILE_PATH, n).try_cast("int") for n, name in enumerate(MAP_KEY, 1)},
-        **{
-            name: (json.number_list if name == "flood_levels" else json.number)(json.member("body", member))
-            for name, member in MEMBERS.items()
-            if name != "geom"
-        },
-        "has_polygon": F.isnotnull("geom") | json.is_object(polygon),
-    }
+    fields = {name: f"try_cast(regexp_extract(url_path, '{_TILE_PATH}', {n}) AS int)" for n, name in enumerate(MAP_KEY, 1)}
+    for name in MEMBERS.keys() - {"geom"}:
+        read = json.number_list if name == "flood_levels" else json.number
+        fields[name] = read(json.member("body", MEMBERS[name]))
+    fields["has_polygon"] = f"geom IS NOT NULL OR {json.is_object(polygon)}"
     lacking = " OR ".join(
         f"({_needs(name)} AND {'NOT has_polygon' if name == 'geom' else f'{name} IS NULL'})" for name in MEMBERS
     )
@@ -80,7 +76,8 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
         .when(~has_geometry, "bad_geometry")
         .otherwise("ok")
     )
-    judged = compute_once(with_geometry(parsed, polygon), fields).withColumn("status", status)
+    typed = compute_once(with_geometry(parsed, polygon), {name: F.expr(fields[name]) for name in sorted(fields)})
+    judged = typed.withColumn("status", status)
     arguments = [f"if(status = 'ok' AND {_needs(name)}, {name}, NULL) AS {name}" for name in (*MAP_KEY, *MEMBERS)]
     return judged.selectExpr(*requests.columns, "status", *arguments)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions import json
@@ -10,46 +10,51 @@ from spate.functions.projection import MAX_LAT, MAX_LNG, project
 from spate.operators.columns import compute_once
 from spate.operators.skew import spread
 
-_WELL_FORMED = f"""
-    forall(_positions, polygon -> array_size(polygon) > 0 AND forall(polygon, ring ->
-        array_size(ring) > 0 AND forall(ring, p ->
-            abs(get(p, 0)) <= {MAX_LNG} AND abs(get(p, 1)) <= {MAX_LAT}
-            AND (array_size(p) = 2 OR forall(p, number -> number IS NOT NULL)))))
+# No coordinates at all, or an empty list or a position of one number among them.
+_TOO_SHORT = r"^$|\[[^,\[\]]*\]"
+
+_POSITIONS = f"""
+    from_json(
+        CASE WHEN _numbers RLIKE r'{_TOO_SHORT}' THEN NULL
+             WHEN _kind = 'MultiPolygon' THEN _numbers
+             WHEN _kind = 'Polygon' THEN concat('[', _numbers, ']')
+        END,
+        'array<array<array<array<double>>>>')
 """
 
-_CLOSED_RINGS = """
-    transform(_positions, polygon -> transform(
+_CLOSED_RINGS = f"""
+    transform({_POSITIONS}, polygon -> transform(
         transform(polygon, ring -> transform(ring, p -> named_struct('x', p[0], 'y', p[1]))),
         ring -> if(ring[0] = element_at(ring, -1), ring, concat(ring, slice(ring, 1, 1)))))
 """
 
-_PROBLEM = """
+_PROBLEM = f"""
     CASE WHEN _geojson IS NULL THEN 'not JSON'
          WHEN NOT coalesce(_kind IN ('MultiPolygon', 'Polygon'), false) THEN 'not a MultiPolygon or Polygon'
-         WHEN _positions IS NULL THEN 'coordinates are not numbers nested to match the type'
-         WHEN _closed IS NULL THEN 'empty list, incomplete position or point off the map'
+         WHEN _closed IS NULL THEN 'coordinates are not positions nested to match the type'
+         WHEN greatest(array_max(_points.x), -array_min(_points.x)) > {MAX_LNG}
+           OR greatest(array_max(_points.y), -array_min(_points.y)) > {MAX_LAT} THEN 'point off the map'
          WHEN exists(flatten(_closed), ring -> size(ring) < 4) THEN 'ring of fewer than four points'
     END
 """
 
 
-def with_geometry(rows: DataFrame, geojson: Column) -> DataFrame:
-    """Add ``geom`` from a parsed GeoJSON value, or else a ``problem`` that says what is wrong.
+def with_geometry(rows: DataFrame, geojson: str) -> DataFrame:
+    """Add ``geom`` from SQL for a parsed GeoJSON value, or else a ``problem`` that says what is wrong.
 
     A Polygon becomes a geometry of one polygon, open rings are closed and heights are dropped.
     Nothing else is repaired: the even-odd rule gives every winding and crossing a meaning.
     """
-    coordinates = json.member("_geojson", "coordinates")
-    kind = F.col("_kind")
-    positions = F.when(kind == "MultiPolygon", json.nested_numbers(coordinates, 4)).when(
-        kind == "Polygon", F.array(json.nested_numbers(coordinates, 3))
-    )
     checked = (
-        rows.withColumn("_geojson", geojson)
-        .withColumn("_kind", F.try_variant_get("_geojson", "$.type", "string"))
-        .withColumn("_positions", positions)
-        .withColumn("_closed", F.expr(f"if({_WELL_FORMED}, {_CLOSED_RINGS}, NULL)"))
-        .withColumn("_problem", F.expr(_PROBLEM))
+        rows.selectExpr("*", f"{geojson} AS _geojson")
+        .selectExpr(
+            "*",
+            "try_variant_get(_geojson, '$.type', 'string') AS _kind",
+            f"{json.only_numbers(json.member('_geojson', 'coordinates'))} AS _numbers",
+        )
+        .selectExpr("*", f"{_CLOSED_RINGS} AS _closed")
+        .selectExpr("*", "flatten(flatten(_closed)) AS _points")
+        .selectExpr("*", f"{_PROBLEM} AS _problem")
     )
     results = {"geom": F.expr("if(_problem IS NULL, _closed, NULL)"), "problem": F.col("_problem")}
     return compute_once(checked, results).select(*rows.columns, *results)
@@ -57,7 +62,7 @@ def with_geometry(rows: DataFrame, geojson: Column) -> DataFrame:
 
 def parse_zones(zones: DataFrame) -> DataFrame:
     """Add ``geom`` and ``problem`` to a table of ``zone_id`` and ``geojson`` text."""
-    return with_geometry(spread(zones, "zone_id"), json.parse("geojson"))
+    return with_geometry(spread(zones), json.parse("geojson"))
 
 
 def usable_zones(parsed: DataFrame) -> DataFrame:
@@ -96,18 +101,15 @@ def edges(shapes: DataFrame, keys: list[str], epsg: int) -> DataFrame:
     )
 
 
-def crossing_x(y: str, edge: str = "") -> str:
-    """SQL for the x at which an edge that is not horizontal reaches ``y``; ``edge`` prefixes its fields."""
-    return (
-        f"({edge}south_x + ({y} - {edge}south_y) * ({edge}north_x - {edge}south_x)"
-        f" / ({edge}north_y - {edge}south_y))"
-    )
+def crossing_x(y: str) -> str:
+    """SQL for the x at which an edge that is not horizontal reaches ``y``."""
+    return f"(south_x + ({y} - south_y) * (north_x - south_x) / (north_y - south_y))"
 
 
-def passes_west_of(x: str, y: str, edge: str = "") -> str:
+def passes_west_of(x: str, y: str) -> str:
     """SQL for whether an edge crosses a point's horizontal line at or west of the point.
 
     A point is inside a polygon if an odd number of its edges do. Left and top edges are thus in and
     right and bottom edges out, so shapes that only share an edge never share a point.
     """
-    return f"if({edge}south_y < {y} AND {y} <= {edge}north_y, {crossing_x(y, edge)} <= {x}, false)"
+    return f"if(south_y < {y} AND {y} <= north_y, {crossing_x(y)} <= {x}, false)"

@@ -11,7 +11,7 @@ _SALTS = 8
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows among all tasks ahead of work that is far larger than the rows themselves.
+    """Share rows among all tasks, evenly or by ``keys``, ahead of work far larger than the rows.
 
     Adaptive execution sizes tasks by bytes and would put such rows into too few.
     """
@@ -23,10 +23,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
 
     The rows of a key are salted by their columns ``by``. The salt also gives both sides a shuffle of
     their own, without which adaptive execution could not split a partition that is still too large.
+
+    An outer or semi join expects a narrow table, and leaves it to Spark to broadcast one that is
+    below its size limit. An inner join always shuffles: Spark could pick either side, and its size
+    estimates do not account for exploded rows or long arrays.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(_SALTS)))
     copies = table.withColumn("salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge") if how == "inner" else copies, [*keys, "salt"], how).drop("salt")
 
 
 def assign_packs(rows: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:

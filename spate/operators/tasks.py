@@ -39,13 +39,14 @@ def map_rows(
 
 
 def map_partitions(
-    rows: DataFrame, kernel: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType
+    rows: DataFrame, kernel: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType | str
 ) -> DataFrame:
     """Stream the rows of each partition, as tuples, through ``kernel``.
 
     Arrays of numbers arrive as NumPy arrays, with NaN for null, and leave the same way. Structs are
     tuples. Results go back in batches of bounded size, however many the kernel yields.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types)
 

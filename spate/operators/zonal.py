@@ -16,7 +16,6 @@ from spate.operators.cells import elevation_summary
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.rasterize import rasterize
-from spate.operators.skew import lookup
 
 # Exact selection first counts cells in slices of a sixteenth of a metre.
 _SLICE = "floor(elevation * 16)"
@@ -132,11 +131,11 @@ def elevation_profiles(cover: Cover) -> DataFrame:
     return _sketch(cover, [(point + 0.5) / _PROFILE_POINTS for point in range(_PROFILE_POINTS)])
 
 
-def fractions_from_profiles(floods: DataFrame, profiles: DataFrame, ids: list[str]) -> DataFrame:
-    """Add to each flood its ``fraction``, right within 0.01, without reading a single cell."""
+def fractions_from_profiles(floods: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each flood its ``fraction``, right within 0.01, from stored ``profiles`` alone."""
     wet = F.filter("profile", lambda elevation: is_wet(elevation, "min_elevation", "flood_level"))
     share = F.coalesce(F.array_size(wet) / F.array_size("profile"), F.lit(0.0))
-    return lookup(floods, profiles, ["zone_id"], "left", by=ids).select(*floods.columns, share.alias("fraction"))
+    return floods.join(profiles, "zone_id", "left").select(*floods.columns, share.alias("fraction"))
 
 
 def _sketch(cover: Cover, shares: list[float]) -> DataFrame:

@@ -19,7 +19,7 @@ from spate.operators.cells import tile_summaries
 from spate.operators.columns import aggregates, small_table
 from spate.operators.layout import layouts
 from spate.operators.mosaic import stitch
-from spate.operators.resample import resample
+from spate.operators.resample import resample, warp
 from spate.runtime import unique_name
 from spate.sources.catalog import Catalog
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
@@ -64,9 +64,14 @@ def ingest_zoomed(
     layer, zoom, refused = _stitch_folder(input_folder, MERCATOR, catalog, name)
     if layer is None:
         return IngestResult([], refused)
-    top = catalog.stage(name, {zoom: layer.grid}, layer.blocks.withColumn("zoom", F.lit(zoom)))
-    catalog.publish(name, top, keep_others=False)
-    return IngestResult([zoom, *extend_pyramid(catalog, name, zoom, method)], refused)
+    return IngestResult(_replace_pyramid(catalog, name, layer, zoom, method), refused)
+
+
+def warp_to_pyramid(base: Layer, catalog: Catalog, zoom: int, name: str = MAP_LAYER, method: str = pyramid.NEAREST) -> list[int]:
+    """Make the map pyramid from a measuring layer, where there are no Web Mercator files; returns its zooms."""
+    grid = Grid.map(zoom)
+    blocks = stitch(warp(base, grid).withColumn("source", F.lit(0)), priority=[]).drop("sources")
+    return _replace_pyramid(catalog, name, Layer(grid, blocks), zoom, method)
 
 
 def extend_pyramid(catalog: Catalog, name: str, zoom: int, method: str) -> list[int]:
@@ -100,6 +105,12 @@ def summarize_zooms(catalog: Catalog, name: str = MAP_LAYER) -> DataFrame:
     return zooms.join(counted, "zoom", "left").fillna(0, ["tiles", "valid_cells"])
 
 
+def _replace_pyramid(catalog: Catalog, name: str, top: Layer, zoom: int, method: str) -> list[int]:
+    staged = catalog.stage(name, {zoom: top.grid}, top.blocks.withColumn("zoom", F.lit(zoom)))
+    catalog.publish(name, staged, keep_others=False)
+    return [zoom, *extend_pyramid(catalog, name, zoom, method)]
+
+
 def _stitch_folder(input_folder: str, epsg: int, catalog: Catalog, name: str) -> tuple[Layer | None, int, str]:
     folder = Folder.at(catalog.spark, input_folder)
     delivery = read_delivery(list_files(catalog.spark, folder), folder, epsg)

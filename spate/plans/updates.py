@@ -37,8 +37,8 @@ def merge_sheets(catalog: Catalog, name: str, sheets: DataFrame, refused_folder:
     return merge_patches(catalog, name, patches, newest_first())
 
 
-def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_folder: str) -> DataFrame:
-    """Lay sheets over the finest zoom of a pyramid of means, and carry the change down to zoom 0.
+def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_folder: str, method: str) -> DataFrame:
+    """Lay sheets over the finest zoom of a pyramid made by ``method``, and carry the change down to zoom 0.
 
     Unusable sheets are written to ``refused_folder``. Returns the changed blocks, as described in
     :func:`spate.operators.pyramid.refresh_pyramid`.
@@ -47,6 +47,6 @@ def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_fold
     stored = catalog.pyramid(name)
     top = catalog.level(name, max(catalog.levels(name)))
     patch = stitch(sheet_patches(usable_sheets(sheets), top.grid), newest_first())
-    changes = pyramid.refresh_pyramid(stored, patch, top.zoom)
+    changes = pyramid.refresh_pyramid(stored, patch, top.zoom, method)
     catalog.merge(name, changes.select("zoom", *BLOCK_KEY, "cells"))
     return changes

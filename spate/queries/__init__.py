@@ -4,3 +4,20 @@ Every public function here takes ``(spark, folder)``, where ``folder`` holds the
 :mod:`spate.sources.dataset`, and returns a DataFrame. Those that run a job which writes files give
 it a new folder under the cluster's shared checkpoint folder and return what the job wrote.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from spate.queries import ingest, layers, maps, probes, scenarios, service, sheets, streams, studies, terrain, zones
+
+
+def analyses() -> dict[str, Callable]:
+    """All analyses by name."""
+    return {
+        name: function
+        for module in (ingest, layers, maps, probes, scenarios, service, sheets, streams, studies, terrain, zones)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -12,7 +12,7 @@ from spate.operators import cells
 from spate.operators.columns import small_table
 from spate.operators.cover import Cover
 from spate.plans import exports, ingest
-from spate.queries.inputs import Inputs
+from spate.queries.inputs import FINEST_ZOOM, Inputs
 from spate.sources import geotiff, schemas
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder, list_files
@@ -55,6 +55,14 @@ def ingest_then_measure(spark: SparkSession, folder: str) -> DataFrame:
     return data.zones.select("zone_id").join(summaries, "zone_id", "left").fillna(0, ["valid_cells"])
 
 
+def warp_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zoom of a map pyramid made straight from the measuring layer, without Web Mercator files."""
+    data = Inputs(spark, folder)
+    catalog = data.new_catalog()
+    ingest.warp_to_pyramid(data.base, catalog, FINEST_ZOOM)
+    return ingest.summarize_zooms(catalog)
+
+
 def dem_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the GeoTIFF tiles made by stitching the sheets and clipping them to the zones."""
     data = Inputs(spark, folder)

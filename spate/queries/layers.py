@@ -115,7 +115,8 @@ def pyramid_refresh(spark: SparkSession, folder: str) -> DataFrame:
     catalog = data.new_catalog()
     catalog.write_layer(MAP_LAYER, _finest_zoom(data), FINEST_ZOOM)
     extend_pyramid(catalog, MAP_LAYER, FINEST_ZOOM, pyramid.MEAN)
-    changes = updates.refresh_pyramid(catalog, MAP_LAYER, data.table("survey_sheets"), data.new_folder("refused"))
+    sheets = data.table("survey_sheets")
+    changes = updates.refresh_pyramid(catalog, MAP_LAYER, sheets, data.new_folder("refused"), pyramid.MEAN)
     return (
         cells.valid_cells(changes)
         .where("changed[place] IS NOT NULL")

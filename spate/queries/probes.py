@@ -27,7 +27,7 @@ def points_in_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone that each probe lies in, and the probe's height above that zone's lowest ground."""
     data = Inputs(spark, folder)
     probes = points.located(data.table("point_probes")).selectExpr("probe_id", "zone_id AS shown_zone", "lng", "lat")
-    inside = points.join_zones(points.sample(probes, data.base), data.zones, data.base.grid)
+    inside = points.join_zones(points.sample(probes, data.base).drop(*CELL_KEY), data.zones, data.base.grid)
     return lookup(inside, data.cover.lowest_ground(), ["zone_id"], "left", by=["probe_id"]).selectExpr(
         "probe_id", "zone_id", "zone_id <=> shown_zone AS on_screen", "datum", "elevation - datum AS above_datum"
     )

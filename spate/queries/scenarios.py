@@ -38,7 +38,7 @@ def approx_flood_fractions(spark: SparkSession, folder: str) -> DataFrame:
     data = Inputs(spark, folder)
     profiles = data.zones.select("zone_id").join(zonal.elevation_profiles(data.cover), "zone_id", "left")
     stored = write_table(profiles.fillna(0, ["valid_cells"]), data.new_folder("profiles"))
-    return zonal.fractions_from_profiles(data.level_floods, stored, LEVEL_ID).select(*LEVEL_ID, "flood_level", "fraction")
+    return zonal.fractions_from_profiles(data.level_floods, stored).select(*LEVEL_ID, "flood_level", "fraction")
 
 
 def tile_flood_counts(spark: SparkSession, folder: str) -> DataFrame:

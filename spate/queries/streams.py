@@ -13,7 +13,8 @@ from spate.operators.mosaic import unstitch
 from spate.queries.ingest import NATIVE_FILES
 from spate.queries.inputs import Inputs
 from spate.sources.dataset import BASE_LAYER
-from spate.sources.replay import REPLAY_BATCHES, Landing, land_rows
+from spate.sources.logs import Landing
+from spate.sources.replay import REPLAY_BATCHES, land_rows
 from spate.streaming import answers, layers
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spate.models.clusters import cluster_curves
 from spate.models.curves import fit_logistic
 from spate.operators import bodies, rising, zonal
-from spate.operators.skew import spread
 from spate.plans.study import run_study
 from spate.queries.inputs import Inputs
 
@@ -52,4 +51,4 @@ def zone_flood_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def flood_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A two-number flood curve for every zone, from which a client can preview any level."""
     curves = rising.flood_curves(Inputs(spark, folder).cover, HALF_METRES)
-    return fit_logistic(spread(curves, "zone_id"), HALF_METRES).drop("curve")
+    return fit_logistic(curves, HALF_METRES).drop("curve")

@@ -251,15 +251,21 @@ class Catalog:
     def _describe(self, path: str, schema: StructType) -> dict[int, list[Region]]:
         """Summarize what was just written, by zoom. One row per region comes back from the cluster."""
         written = self.spark.read.schema(f"{schema.toDDL()}, zoom int, region bigint").parquet((self.folder / path).uri)
-        corners = {"min_col": "min", "min_row": "min", "max_col": "max", "max_row": "max"}
-        per_block = valid_cells(written).groupBy("zoom", "region", "block_col", "block_row").agg(
-            *aggregates(valid_cells="count(*)", min_elevation="min(elevation)", max_elevation="max(elevation)"),
-            *aggregates(**{name: f"{pick}(cell_{name[4:]})" for name, pick in corners.items()}),
-        )
-        per_region = per_block.groupBy("zoom", "region").agg(
-            *aggregates(blocks="count(*)", valid_cells="sum(valid_cells)"),
-            *aggregates(**{name: f"{pick}({name})" for name, pick in corners.items()}),
-            *aggregates(min_elevation="min(min_elevation)", max_elevation="max(max_elevation)"),
+        per_region = (
+            valid_cells(written)
+            .groupBy("zoom", "region")
+            .agg(
+                *aggregates(
+                    blocks="count(DISTINCT block_col, block_row)",
+                    valid_cells="count(*)",
+                    min_col="min(cell_col)",
+                    min_row="min(cell_row)",
+                    max_col="max(cell_col)",
+                    max_row="max(cell_row)",
+                    min_elevation="min(elevation)",
+                    max_elevation="max(elevation)",
+                )
+            )
         )
         regions: dict[int, list[Region]] = {}
         for zoom, key, *summary in sorted(per_region.collect()):

@@ -1,13 +1,34 @@
-"""Request logs as folders of JSON lines."""
+"""Folders in which rows arrive: request logs as JSON lines, and the landing folders of streams."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spate.sources import schemas
 
 # Spark writes milliseconds unless told otherwise.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# By default a stream ignores files that are dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
+
+class Landing(NamedTuple):
+    """A folder in which files of one ``format`` arrive, and the most that a stream takes per batch."""
+
+    folder: str
+    format: str = "parquet"
+    files_per_batch: int = 1000
+
+    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of the files that arrive anywhere under the folder."""
+        return (
+            spark.readStream.format(self.format)
+            .schema(schema)
+            .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+            .load(self.folder)
+        )
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

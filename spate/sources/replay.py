@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -14,19 +13,11 @@ from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
 from spate.runtime import shuffle_partitions
 from spate.sources.files import Folder
-from spate.sources.logs import write_json_lines
+from spate.sources.logs import Landing, write_json_lines
 
 REPLAY_BATCHES = 3
 
 
-class Landing(NamedTuple):
-    """A folder in which files of one ``format`` arrive, and the most that a stream takes per batch."""
-
-    folder: str
-    format: str = "parquet"
-    files_per_batch: int = 1000
-
-
 def unpack_files(archive: DataFrame, folder: str) -> int:
     """Write a table of ``file_path``, ``modified_at`` and ``file_bytes`` as files; returns how many.
 

@@ -18,9 +18,8 @@ from spate.runtime import materialize
 from spate.sources import schemas
 from spate.sources.files import Folder
 from spate.sources.journal import Journal, KeyedTable
-from spate.sources.logs import write_json_lines
-from spate.sources.replay import Landing
-from spate.streaming.runner import read_stream, run_batches
+from spate.sources.logs import Landing, write_json_lines
+from spate.streaming.runner import run_batches
 
 LEVEL_FRACTIONS = "request_id bigint, level_idx int, received_at timestamp, flood_level double, fraction double"
 PROBE_DEPTHS = "probe_id bigint, asked_at timestamp, elevation double, depth double"
@@ -38,7 +37,7 @@ def answer_percentages(spark: SparkSession, landing: Landing, layer: Layer, fold
         fractions = answers.level_fractions(requests.accepted(decoded, "percentages"), layer)
         fractions.write.parquet((entry / "answers").uri)
 
-    asked = requests.routed(read_stream(spark, landing, schemas.REQUESTS), ["percentages"])
+    asked = requests.routed(landing.stream(spark, schemas.REQUESTS), ["percentages"])
     run_batches(asked.dropDuplicates(["request_id"]), journal, handle, every)
     return journal.read("answers", LEVEL_FRACTIONS)
 
@@ -52,7 +51,7 @@ def answer_probes(spark: SparkSession, landing: Landing, pyramid: Layer, folder:
         depths = points.with_depth(points.sample(probes.where(points.is_usable_probe()), pyramid))
         depths.select("probe_id", "asked_at", "elevation", "depth").write.parquet((entry / "answers").uri)
 
-    run_batches(read_stream(spark, landing, schemas.PROBES).dropDuplicates(["probe_id"]), journal, handle, every)
+    run_batches(landing.stream(spark, schemas.PROBES).dropDuplicates(["probe_id"]), journal, handle, every)
     return journal.read("answers", PROBE_DEPTHS)
 
 
@@ -90,7 +89,7 @@ def monitor_probes(spark: SparkSession, landing: Landing, pyramid: Layer, folder
         )
         table.upsert(hours, entry, number)
 
-    countable = read_stream(spark, landing, schemas.PROBES).where(points.is_usable_probe()).dropna(subset=["zone_id", "asked_at"])
+    countable = landing.stream(spark, schemas.PROBES).where(points.is_usable_probe()).dropna(subset=["zone_id", "asked_at"])
     run_batches(countable.dropDuplicates(["probe_id"]), table.journal, handle, every)
     return table.read()
 
@@ -133,6 +132,6 @@ def cache_tiles(
         changes = drawn.unionByName(asked.where("is_cached"), allowMissingColumns=True)
         cache.upsert(changes.drop("is_cached", "class_pixels"), entry, number)
 
-    complete = views.complete_views(read_stream(spark, landing, schemas.VIEWS))
+    complete = views.complete_views(landing.stream(spark, schemas.VIEWS))
     run_batches(complete.dropDuplicates(["view_id"]), cache.journal, handle, every)
     return cache.read()

@@ -28,8 +28,8 @@ from spate.sources.catalog import Catalog
 from spate.sources.files import LISTING, Folder, list_files
 from spate.sources.geotiff import read_delivery
 from spate.sources.journal import Journal, KeyedTable
-from spate.sources.replay import Landing
-from spate.streaming.runner import read_stream, run_batches
+from spate.sources.logs import Landing
+from spate.streaming.runner import run_batches
 
 REFUSED_FILES = "file_path string, problem string"
 
@@ -70,7 +70,7 @@ def ingest_files(landing: Landing, catalog: Catalog, name: str, grid: Grid, fold
         with sweeps.entry() as entry:
             unwatched.write.parquet((entry / "files").uri)
             merge(unwatched, entry)
-    arrivals = read_stream(spark, landing._replace(format="binaryFile"), _BINARY_FILES).select("path")
+    arrivals = landing._replace(format="binaryFile").stream(spark, _BINARY_FILES).select("path")
     run_batches(arrivals, Journal(spark, folder), handle, every)
     return catalog.layer(name)
 
@@ -114,7 +114,7 @@ def track_ranges(landing: Landing, zones: DataFrame, catalog: Catalog, name: str
     if not table.journal.entries():
         measured = zones.select("zone_id").join(_ranges(zone_masks, catalog.layer(name)), "zone_id", "left")
         record(measured.fillna(0, ["valid_cells", "patched_cells"]))
-    run_batches(read_stream(spark, landing, schemas.SHEETS), Journal(spark, folder), handle, every)
+    run_batches(landing.stream(spark, schemas.SHEETS), Journal(spark, folder), handle, every)
     return table.read()
 
 

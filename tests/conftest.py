@@ -15,6 +15,7 @@ from tests.support.world import World
 def pytest_addoption(parser):
     parser.addoption("--dataset", help="check the analyses on this folder of TEST_DATA_DIR, not on made-up rows")
     parser.addoption("--no-broadcast", action="store_true", help="take the plans meant for large layers")
+    parser.addoption("--slow", action="store_true", help="also run every analysis on empty tables")
 
 
 @pytest.fixture(scope="session")

@@ -210,6 +210,11 @@ def nearest_pyramid(cells: dict, zoom: int) -> dict[int, dict]:
     return zooms
 
 
+def zoom_summaries(zooms: dict[int, dict]) -> list[tuple]:
+    tiles = {zoom: {(col // 256, row // 256) for col, row in cells} for zoom, cells in zooms.items()}
+    return [(zoom, len(tiles[zoom]), *summary(cells.values())) for zoom, cells in zooms.items()]
+
+
 def grouped(pairs) -> dict:
     groups = {}
     for key, value in pairs:

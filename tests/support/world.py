@@ -43,6 +43,19 @@ class World:
         zooms = {("map", zoom): (rules.map_grid(zoom), self.map(zoom)) for zoom in range(10, 14)}
         return {("base", 0): (self.grid, self.base), **zooms}
 
+    @cached_property
+    def warped(self) -> dict:
+        """The base layer on the map grid of zoom 13."""
+        source, target, found = self.grid, rules.map_grid(13), {}
+        cols, rows = zip(*self.base)
+        left, top = target.holding(*source.corner(min(cols), min(rows)))
+        right, bottom = target.holding(*source.corner(max(cols) + 1, max(rows) + 1))
+        for cell in ((col, row) for col in range(left, right + 1) for row in range(top, bottom + 1)):
+            lng, lat = rules.move(*target.centre(*cell), 3857, 4269)
+            if source.holding(lng, lat) in self.base:
+                found[cell] = rules.bilinear(self.base.get, (lng - source.x) / source.w, (source.y - lat) / source.h)
+        return found
+
     @cached_property
     def zones(self) -> dict:
         parsed = {row["zone_id"]: rules.geometry(rules.load_json(row["geojson"])) for row in self.rows("zones")}
