@@ -55,7 +55,9 @@ def merge_sheets(spark: SparkSession, sheets: str, catalog: str, output: str, *,
     updates.merge_sheets(Catalog(spark, catalog), base_layer, _table(spark, sheets, schemas.SHEETS), output)
 
 
-def refresh_pyramid(spark: SparkSession, sheets: str, catalog: str, output: str, *, map_layer: str, method: str) -> None:
+def refresh_pyramid(
+    spark: SparkSession, sheets: str, catalog: str, output: str, *, map_layer: str, method: str
+) -> None:
     """Carry survey sheets through the map pyramid; unusable ones go to the output folder."""
     updates.refresh_pyramid(Catalog(spark, catalog), map_layer, _table(spark, sheets, schemas.SHEETS), output, method)
 
@@ -93,12 +95,18 @@ def stream_files(spark: SparkSession, files: str, catalog: str, output: str, *,
     layers.ingest_files(Landing(files), stored, base_layer, stored.level(base_layer).grid, output, every)
 
 
-def stream_sheets(spark: SparkSession, sheets: str, zones: str, catalog: str, output: str, *, base_layer: str, every: str) -> None:
+def stream_sheets(
+    spark: SparkSession, sheets: str, zones: str, catalog: str, output: str, *, base_layer: str, every: str
+) -> None:
     """Merge sheets into the measuring layer as they land, and keep the zones' ranges current."""
-    layers.track_ranges(Landing(sheets), _zones(spark, zones, output), Catalog(spark, catalog), base_layer, output, every)
+    layers.track_ranges(
+        Landing(sheets), _zones(spark, zones, output), Catalog(spark, catalog), base_layer, output, every
+    )
 
 
-def stream_percentages(spark: SparkSession, requests: str, catalog: str, output: str, *, base_layer: str, every: str) -> None:
+def stream_percentages(
+    spark: SparkSession, requests: str, catalog: str, output: str, *, base_layer: str, every: str
+) -> None:
     """Answer percentages requests as they land."""
     layer = open_layers(spark, catalog).layer(base_layer)
     answers.answer_percentages(spark, Landing(requests, "json"), layer, output, every)
@@ -114,7 +122,9 @@ def stream_hours(spark: SparkSession, probes: str, catalog: str, output: str, *,
     answers.monitor_probes(spark, Landing(probes), open_layers(spark, catalog).pyramid(map_layer), output, every)
 
 
-def stream_tiles(spark: SparkSession, views: str, zones: str, catalog: str, output: str, *, map_layer: str, every: str) -> None:
+def stream_tiles(
+    spark: SparkSession, views: str, zones: str, catalog: str, output: str, *, map_layer: str, every: str
+) -> None:
     """Keep a cache of the pictures that views ask for."""
     pyramid = open_layers(spark, catalog).pyramid(map_layer)
     answers.cache_tiles(spark, Landing(views), _zones(spark, zones, output), pyramid, output, every)

@@ -17,17 +17,16 @@ def full() -> Column:
     return F.expr(f"array_repeat(-1, {BLOCK})")
 
 
-def cell_count(mask: str) -> Column:
-    """The number of cells in a mask."""
-    return F.expr(f"aggregate({mask}, 0L, (cells, bits) -> cells + bit_count(bits & {2**BLOCK - 1}L))")
+def line_count(bits: str) -> str:
+    """SQL for the number of cells in one entry of a mask."""
+    return f"bit_count(bigint({bits}) & {2**BLOCK - 1})"
+
+
+def has_cells(mask: str) -> Column:
+    """Whether a mask has any cell."""
+    return F.expr(f"{mask} != array_repeat(0, {BLOCK})")
 
 
 def intersection(left: str, right: str) -> Column:
     """The cells that are in both masks."""
     return F.expr(f"zip_with({left}, {right}, (a, b) -> a & b)")
-
-
-def remainder(masks: str) -> Column:
-    """The cells that are in none of an array of masks."""
-    none_of = f"aggregate({masks}, array_repeat(-1, {BLOCK}), (rest, m) -> zip_with(rest, m, (a, b) -> a & ~b))"
-    return F.coalesce(F.expr(none_of), full())

@@ -51,7 +51,8 @@ def fit_sheet_bias(sheets: DataFrame, layer: Layer) -> DataFrame:
         "(col - first % n_cols) * (last DIV n_cols - first DIV n_cols)"
         " != (row - first DIV n_cols) * (last % n_cols - first % n_cols)"
     )
-    results = {name: f"first({name})" for name in ("bias", "tilt_col", "tilt_row")} | {"rmse": "sqrt(avg(residual * residual))"}
+    results = {name: f"first({name})" for name in ("bias", "tilt_col", "tilt_row")}
+    results["rmse"] = "sqrt(avg(residual * residual))"
     fits = (
         _differences(lookup(pieces, planes, ["sheet_id"], by=_WINDOW), layer.grid)
         .withColumn("residual", F.expr(residual))
@@ -74,7 +75,9 @@ def _windows_on_blocks(sheets: DataFrame, layer: Layer) -> DataFrame:
     }
     wanted = windows.withColumns(corners)
     for axis in ("col", "row"):
-        wanted = wanted.withColumn(f"block_{axis}", each(f"first_{axis} >> {BLOCK_BITS}", f"last_{axis} >> {BLOCK_BITS}"))
+        wanted = wanted.withColumn(
+            f"block_{axis}", each(f"first_{axis} >> {BLOCK_BITS}", f"last_{axis} >> {BLOCK_BITS}")
+        )
     return layer.near(wanted).attach(wanted.drop(*corners))
 
 

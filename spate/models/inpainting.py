@@ -25,8 +25,10 @@ from spate.operators.tasks import map_rows
 from spate.operators.voids import fill_voids
 from spate.runtime import materialize
 
+# How many cells a ray may cross, over how many a rim's slope is taken, and metres per cell that count as flat.
 _REACH = 88
 _SLOPE_RUN = 4
+_FLAT_SLOPE = 0.02
 _SQUARES = Squares(side=16, halo=math.ceil((_REACH + _SLOPE_RUN) / BLOCK))
 _AXES = ((0, 1), (1, 0), (1, 1), (1, -1))
 _SLOPE_DECAYS = (3.0, 10.0, 30.0)
@@ -133,7 +135,9 @@ def _cut_holes(folds: np.ndarray, is_valid: np.ndarray, square_col: int, square_
 
 def _features(heights: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which cells can be bridged, and for those: rim distance, first guess and each feature."""
-    steps = np.array([[_steps_to_ground(heights, sign * dr, sign * dc)[rows, cols] for sign in (1, -1)] for dr, dc in _AXES])
+    steps = np.array(
+        [[_steps_to_ground(heights, sign * dr, sign * dc)[rows, cols] for sign in (1, -1)] for dr, dc in _AXES]
+    )
     has_bridge = (steps <= _REACH).all(axis=1)
     is_bridged = has_bridge[:2].any(axis=0)
     steps, has_bridge = np.minimum(steps[..., is_bridged], _REACH), has_bridge[:, is_bridged]
@@ -150,7 +154,8 @@ def _features(heights: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[
     lengths = steps * np.hypot(down, across)
     nearness = 1 - steps / steps.sum(axis=1, keepdims=True)
     closeness = has_bridge / lengths.prod(axis=1)
-    evenness = closeness / (0.02 + np.abs(rim[:, 0] - rim[:, 1]) / lengths.sum(axis=1) + np.abs(slope).mean(axis=1)) ** 2
+    steepness = np.abs(rim[:, 0] - rim[:, 1]) / lengths.sum(axis=1) + np.abs(slope).mean(axis=1)
+    evenness = closeness / (_FLAT_SLOPE + steepness) ** 2
 
     def blend(at_rims: np.ndarray, axis_weights: np.ndarray = closeness) -> np.ndarray:
         return ((at_rims * nearness).sum(axis=1) * axis_weights).sum(axis=0) / axis_weights.sum(axis=0)
@@ -159,7 +164,8 @@ def _features(heights: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[
     departures = ((rim * nearness).sum(axis=1) - first_guess) * closeness / closeness.sum(axis=0)
     carried_on = [blend(slope * decay * -np.expm1(-steps / decay) * nearness) for decay in _SLOPE_DECAYS]
     distance = steps.min(axis=(0, 1)).astype(float)
-    return is_bridged, distance, first_guess, *departures[:2], blend(rim, evenness) - first_guess, blend(noise), *carried_on
+    grain = blend(rim, evenness) - first_guess
+    return is_bridged, distance, first_guess, *departures[:2], grain, blend(noise), *carried_on
 
 
 def _steps_to_ground(heights: np.ndarray, down: int, across: int) -> np.ndarray:

@@ -43,7 +43,9 @@ def water_bodies(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
         )
     )
     col, row = cell_position_sql("anchor")
-    return bodies.selectExpr(*ids, f"{col} AS anchor_col", f"{row} AS anchor_row", "wet_cells", "max_depth", "mean_depth")
+    return bodies.selectExpr(
+        *ids, f"{col} AS anchor_col", f"{row} AS anchor_row", "wet_cells", "max_depth", "mean_depth"
+    )
 
 
 def connected_flooding(cover: Cover, levels: Sequence[float]) -> DataFrame:

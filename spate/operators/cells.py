@@ -15,7 +15,7 @@ from spate.functions.numeric import finite_or_null, is_finite
 from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY, TILE_KEY
 from spate.layer import Layer
 from spate.operators.columns import aggregates
-from spate.operators.rasterize import unite
+from spate.operators.rasterize import rasterize, unite
 
 _CELL_KEY = [
     f"block_col * {BLOCK} + (place & {BLOCK - 1}) AS cell_col",
@@ -89,11 +89,12 @@ def overlay(top: str, bottom: str) -> Column:
     return F.zip_with(top, bottom, lambda upper, lower: F.coalesce(finite_or_null(upper), finite_or_null(lower)))
 
 
-def clip(blocks: DataFrame, shape_masks: DataFrame) -> DataFrame:
-    """Blank the cells that are in none of the masks, and count the ``kept_cells`` of each block."""
+def clip(layer: Layer, zones: DataFrame) -> DataFrame:
+    """Blank the cells that are in none of the zones, and count the ``kept_cells`` of each block."""
+    united = unite(rasterize(zones, ["zone_id"], layer.grid, layer.extent), [])
     inside = f"(mask[place >> {BLOCK_BITS}] >> (place & {BLOCK - 1})) & 1 = 1 AND abs(z) < double('inf')"
     return (
-        blocks.join(unite(shape_masks, []).hint("merge"), BLOCK_KEY, "left")
+        layer.blocks.join(united.hint("merge"), BLOCK_KEY, "left")
         .selectExpr(*BLOCK_KEY, f"transform(cells, (z, place) -> if({inside}, double(z), NULL)) AS cells")
         .selectExpr("*", "bigint(size(array_compact(cells))) AS kept_cells")
     )

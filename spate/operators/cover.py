@@ -35,7 +35,10 @@ class Cover:
     def of(cls, shapes: DataFrame, keys: list[str], layer: Layer, within: Extent | None = None) -> Cover:
         """Rasterize the ``geom`` of each distinct ``keys``, inside ``within`` or else the layer's extent."""
         cover = cls(rasterize(shapes, keys, layer.grid, within or layer.extent), keys, layer)
-        return cover.narrowed()
+        if layer.is_small:
+            return cover
+        stored = cover.stored()
+        return replace(stored, layer=layer.near(stored.masks))
 
     @classmethod
     def of_zones(cls, zones: DataFrame, layer: Layer, asked_by: DataFrame | None = None) -> Cover:
@@ -55,13 +58,6 @@ class Cover:
         """The same cover with its masks computed once, for plans that pass over the cells twice."""
         return self if self.is_stored else replace(self, masks=materialize(self.masks), is_stored=True)
 
-    def narrowed(self) -> Cover:
-        """The same cover, reading only the needed part of a layer that is too large to broadcast."""
-        if self.layer.is_small:
-            return self
-        stored = self.stored()
-        return replace(stored, layer=self.layer.near(stored.masks))
-
     def with_tiles(self) -> Cover:
         """The same cover, with ``tile_col`` and ``tile_row`` on every mask."""
         return replace(self, masks=self.masks.withColumns(self.layer.grid.block_tiles()))

@@ -21,7 +21,9 @@ from spate.operators.skew import pack_rows, spread
 from spate.operators.tasks import map_partitions
 
 _FLOODS_PER_PACK = 256
-_HAZARD = "block_col bigint, block_row bigint, cells array<double>, wet_scenarios array<bigint>, scenario_ids array<bigint>"
+_HAZARD = (
+    "block_col bigint, block_row bigint, cells array<double>, wet_scenarios array<bigint>, scenario_ids array<bigint>"
+)
 
 
 def wet_cells(floods: DataFrame, cover: Cover) -> DataFrame:

@@ -22,7 +22,9 @@ from spate.runtime import materialize
 TASK_EDGES = 1_000_000
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame, by: list[str], task_edges: int = TASK_EDGES) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, edges: DataFrame, by: list[str], task_edges: int = TASK_EDGES
+) -> DataFrame:
     """Add ``component``, which is equal for the nodes that ``edges`` connect within a group ``by``."""
 
     def solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
@@ -50,7 +52,9 @@ def lowest_passes(edges: DataFrame, sink: int, task_edges: int = TASK_EDGES) ->
     return heights.withColumnRenamed("value", "height")
 
 
-def _contract(edges: DataFrame, by: list[str], task_edges: int, fixed: int | None = None) -> tuple[DataFrame, list[DataFrame]]:
+def _contract(
+    edges: DataFrame, by: list[str], task_edges: int, fixed: int | None = None
+) -> tuple[DataFrame, list[DataFrame]]:
     """Merge nodes until no group has more than ``task_edges`` edges; returns those and each pass's merges."""
     edges, merges = materialize(edges), []
     while not edges.groupBy(*by).count().where(F.col("count") > task_edges).isEmpty():
@@ -58,7 +62,9 @@ def _contract(edges: DataFrame, by: list[str], task_edges: int, fixed: int | Non
         def has_heads(node: str) -> Column:
             return (F.xxhash64(F.lit(len(merges)), node) < 0) | F.col(node).eqNullSafe(fixed)
 
-        ends = edges.selectExpr(*by, "weight", "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))")
+        ends = edges.selectExpr(
+            *by, "weight", "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))"
+        )
         lightest = F.min(F.struct("weight", (~has_heads("target")).alias("is_refused"), "target"))
         merged = materialize(
             ends.where(~has_heads("node"))

@@ -52,7 +52,9 @@ def find_hollows(blocks: DataFrame, square_blocks: int = 16, task_edges: int = T
         yield cols + ground.col, rows + ground.row, ground.values[rows, cols], spill[rows, cols]
 
     gathered = squares.gather(blocks)
-    border_edges = map_rows(gathered, reduce_to_border, gathered.columns, "a array<bigint>, b array<bigint>, weight array<double>")
+    border_edges = map_rows(
+        gathered, reduce_to_border, gathered.columns, "a array<bigint>, b array<bigint>, weight array<double>"
+    )
     heights = lowest_passes(border_edges.selectExpr("inline(arrays_zip(a, b, weight))"), _OUTSIDE, task_edges)
     known = gathered.join(_by_square(heights, square_blocks * BLOCK).hint("merge"), SQUARE_KEY, "left")
     ponds = map_rows(

@@ -68,9 +68,9 @@ def assign_tiles(sources: DataFrame, keys: list[str]) -> DataFrame:
     covered = covered.where("first_col <= last_col AND first_row <= last_row")
     for axis in ("col", "row"):
         start = f"tile_{axis} * tile_size"
-        covered = covered.withColumn(
-            f"tile_{axis}", each(f"floor(first_{axis} / tile_size)", f"floor(last_{axis} / tile_size)")
-        ).selectExpr("*", f"least(last_{axis} + 1, {start} + tile_size) - greatest(first_{axis}, {start}) AS {axis}_count")
+        tiles = each(f"floor(first_{axis} / tile_size)", f"floor(last_{axis} / tile_size)")
+        count = F.expr(f"least(last_{axis} + 1, {start} + tile_size) - greatest(first_{axis}, {start})")
+        covered = covered.withColumn(f"tile_{axis}", tiles).withColumn(f"{axis}_count", count)
     return covered.selectExpr(
         *keys, "int(tile_col)", "int(tile_row)", "epsg", "zoom", "col_count * row_count AS covered_cells"
     )

@@ -25,10 +25,7 @@ _SMALLEST_GAP = 1e-6
 
 def stitched_schema(source_type: str) -> str:
     """The schema of stitched blocks whose sources are of a given SQL type."""
-    return (
-        "block_col bigint, block_row bigint, cells array<double>,"
-        f" sources array<struct<source: {source_type}, mask: array<int>>>"
-    )
+    return f"block_col bigint, block_row bigint, cells array<double>, sources {_sources_type(source_type)}"
 
 
 def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
@@ -49,13 +46,13 @@ def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
     return flatten(spread(unstitch(flatten(patches)), *BLOCK_KEY))
 
 
-def unstitch(blocks: DataFrame) -> DataFrame:
+def unstitch(blocks: DataFrame, source_type: str = "void") -> DataFrame:
     """The patches that blocks consist of, within their ``mask`` if they have one.
 
-    A block that was never stitched is one patch with a null ``source``.
+    A block that was never stitched is one patch with a null ``source`` of ``source_type``.
     """
     if "sources" not in blocks.columns:
-        blocks = blocks.selectExpr("*", "cast(NULL AS array<struct<source: void, mask: array<int>>>) AS sources")
+        blocks = blocks.withColumn("sources", F.lit(None).cast(_sources_type(source_type)))
     patches = blocks.selectExpr("* EXCEPT (sources)", "inline_outer(sources) AS (source, won)")
     patches = patches.withColumn("won", F.coalesce("won", masks.full()))
     mask = masks.intersection("won", "mask") if "mask" in blocks.columns else F.col("won")
@@ -95,6 +92,10 @@ def seams(patches: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _sources_type(source_type: str) -> str:
+    return f"array<struct<source: {source_type}, mask: array<int>>>"
+
+
 def _flatten(patches: Iterator[tuple]) -> Iterator[tuple]:
     for block, ranked in groupby(patches, key=lambda patch: patch[:2]):
         merged, sources = np.full(BLOCK_CELLS, np.nan), []

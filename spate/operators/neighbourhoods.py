@@ -35,6 +35,16 @@ class Squares:
             blocks = blocks.withColumn(f"square_{axis}", each(first, last))
         return blocks
 
+    def blocks_seen_by(self, rows: DataFrame) -> DataFrame:
+        """The keys of the blocks in and around the squares that ``rows`` name."""
+        keys = rows.select(*SQUARE_KEY).distinct()
+        for axis in ("col", "row"):
+            first = f"square_{axis} * {self.side}"
+            keys = keys.withColumn(
+                f"block_{axis}", each(f"{first} - {self.halo}", f"{first} + {self.side + self.halo - 1}")
+            )
+        return keys
+
     def is_within(self, distance: int) -> str:
         """SQL for whether a scattered block is at most ``distance`` blocks outside its square."""
         return " AND ".join(

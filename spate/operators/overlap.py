@@ -6,20 +6,23 @@ footprints are compared, so a zone saved a million times is measured against its
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions import masks
+from spate.functions.masks import line_count
 from spate.grid import BLOCK_KEY
+from spate.kernels.blocks import elevations, pack_mask
 from spate.layer import Layer
-from spate.operators.cells import masked_cells
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.graph import with_component
 from spate.operators.rasterize import unite
 from spate.operators.skew import lookup, many_to_many, pack_rows, spread
+from spate.operators.tasks import map_rows
 from spate.runtime import materialize
 
 _PER_PACK = 128
@@ -28,15 +31,23 @@ _MIN_HASHES = 4
 
 @dataclass(frozen=True)
 class _Footprints:
-    """``members`` maps zones to footprints; ``summaries`` and ``masks`` describe each footprint once."""
+    """``members`` maps zones to footprints; ``summaries`` and ``masks`` describe each footprint once.
+
+    A ``mask`` has only the valid cells and ``wet`` those that flood, so comparisons need no elevations.
+    """
 
     members: DataFrame
     summaries: DataFrame
     masks: DataFrame
-    layer: Layer
 
     @classmethod
-    def of(cls, zones: DataFrame, layer: Layer) -> _Footprints:
+    def of(cls, zones: DataFrame, layer: Layer, level: float = 0.0) -> _Footprints:
+        def valid_and_wet(mask: np.ndarray, cells: np.ndarray, datum: float) -> Iterator[tuple]:
+            heights = elevations(cells) - datum
+            valid = mask & pack_mask(~np.isnan(heights))
+            if valid.any():
+                yield valid, mask & pack_mask(heights < level)
+
         cover = Cover.of_zones(zones, layer).stored()
         hashes = [f"xxhash64({seed}, cell_col, cell_row)" for seed in range(_MIN_HASHES)]
         measures = {
@@ -51,14 +62,12 @@ class _Footprints:
         firsts = measured.groupBy(*same).agg(*aggregates(footprint="min(zone_id)", copies="count(*)"))
         members = materialize(lookup(measured, firsts, same, by=["zone_id"]))
         summaries = members.where("zone_id = footprint")
-        described = summaries.select("zone_id", "footprint", "size", "datum", "copies")
-        own_masks = materialize(lookup(cover.masks, described, ["zone_id"], by=BLOCK_KEY).drop("zone_id"))
-        return cls(members.select("zone_id", "footprint"), summaries.drop("zone_id"), own_masks, cover.layer)
-
-    def shared_cells(self, pairs: DataFrame) -> DataFrame:
-        """The valid cells that are in both ``mask_a`` and ``mask_b`` of each row."""
-        both = pairs.withColumn("mask", masks.intersection("mask_a", "mask_b")).drop("mask_a", "mask_b")
-        return masked_cells(self.layer.attach(both))
+        described = ["footprint", "size", "copies"]
+        pieces = cover.pieces(summaries.select("zone_id", "datum", *described))
+        masks = map_rows(
+            pieces, valid_and_wet, ["mask", "cells", "datum"], "mask array<int>, wet array<int>", described + BLOCK_KEY
+        )
+        return cls(members.select("zone_id", "footprint"), summaries.drop("zone_id"), materialize(masks))
 
 
 def overlaps(zones: DataFrame, layer: Layer, level: float = 5.0) -> DataFrame:
@@ -67,25 +76,27 @@ def overlaps(zones: DataFrame, layer: Layer, level: float = 5.0) -> DataFrame:
     A shared cell is wet if it floods for both zones at ``level`` above their own lowest ground. The
     result lists every overlapping pair; see :func:`redrawn_groups` for a linear summary of copies.
     """
-    footprints = _Footprints.of(zones, layer)
+    footprints = _Footprints.of(zones, layer, level)
     pairs = _meeting_on_blocks(footprints.masks, "footprint").where(
         "footprint_a < footprint_b OR (footprint_a = footprint_b AND copies_a > 1)"
     )
     shared = (
-        footprints.shared_cells(pairs)
+        _shared_lines(pairs)
         .groupBy("footprint_a", "footprint_b")
         .agg(
             *aggregates(
-                shared_cells="count(*)",
-                jaccard="count(*) / (first(size_a + size_b) - count(*))",
-                shared_wet_cells=f"count_if(elevation - least(datum_a, datum_b) < {level}D)",
+                shared_cells="sum(shared)",
+                jaccard="sum(shared) / (first(size_a + size_b) - sum(shared))",
+                shared_wet_cells=f"sum({line_count('wet_a[line] & wet_b[line]')})",
             )
         )
     )
     return (
         _member_pairs(shared, footprints.members, "footprint")
         .where("footprint_a < footprint_b OR zone_id_a < zone_id_b")
-        .selectExpr("least(zone_id_a, zone_id_b) AS zone_a", "greatest(zone_id_a, zone_id_b) AS zone_b", *shared.columns[2:])
+        .selectExpr(
+            "least(zone_id_a, zone_id_b) AS zone_a", "greatest(zone_id_a, zone_id_b) AS zone_b", *shared.columns[2:]
+        )
     )
 
 
@@ -128,12 +139,11 @@ def _pairs_across(clusters: DataFrame, footprints: _Footprints, percent: int) ->
     clustered = lookup(footprints.masks, clusters.select("footprint", "cluster"), ["footprint"], by=BLOCK_KEY)
     smallest = clusters.groupBy("cluster").agg(F.min("size").alias("size"))
     united = lookup(unite(clustered, ["cluster"]), smallest, ["cluster"], "left", by=BLOCK_KEY)
+    neighbours = _meeting_on_blocks(materialize(united), "cluster").where("cluster_a < cluster_b")
     possible = (
-        _meeting_on_blocks(materialize(united), "cluster")
-        .where("cluster_a < cluster_b")
-        .withColumn("mask", masks.intersection("mask_a", "mask_b"))
+        _shared_lines(neighbours)
         .groupBy("cluster_a", "cluster_b")
-        .agg(F.sum(masks.cell_count("mask")).alias("most_shared"), *aggregates(least_either="greatest(min(size_a), min(size_b))"))
+        .agg(*aggregates(most_shared="sum(shared)", least_either="greatest(first(size_a), first(size_b))"))
         .where(f"100 * most_shared >= {percent} * least_either")
     )
     pairs = _member_pairs(possible, clusters.select("cluster", "footprint", "size"), "cluster")
@@ -143,17 +153,23 @@ def _pairs_across(clusters: DataFrame, footprints: _Footprints, percent: int) ->
 
 def _links(pairs: DataFrame, footprints: _Footprints, percent: int) -> DataFrame:
     """Those distinct pairs of footprints that are linked, as edges."""
-    a, b = (_suffixed(footprints.masks.drop("datum", "copies"), side, BLOCK_KEY) for side in "ab")
+    a, b = (_suffixed(footprints.masks.drop("wet", "copies"), side, BLOCK_KEY) for side in "ab")
     blocks = pairs.join(b.hint("merge"), "footprint_b").join(a.hint("merge"), ["footprint_a", *BLOCK_KEY])
     return (
-        footprints.shared_cells(blocks)
+        _shared_lines(blocks)
         .groupBy("footprint_a", "footprint_b", "size_a", "size_b")
-        .count()
-        .where(f"100 * count >= {percent} * (size_a + size_b - count)")
+        .agg(*aggregates(shared="sum(shared)"))
+        .where(f"100 * shared >= {percent} * (size_a + size_b - shared)")
         .selectExpr("footprint_a AS a", "footprint_b AS b")
     )
 
 
+def _shared_lines(pairs: DataFrame) -> DataFrame:
+    """One row per ``line`` in which ``mask_a`` and ``mask_b`` have cells in common, with their number ``shared``."""
+    lines = pairs.selectExpr("*", "posexplode(mask_a) AS (line, bits)")
+    return lines.selectExpr("*", f"{line_count('bits & mask_b[line]')} AS shared").where("shared > 0")
+
+
 def _meeting_on_blocks(shape_masks: DataFrame, owner: str) -> DataFrame:
     """Masks joined to the masks on the same block; the two sides' columns end in ``_a`` and ``_b``."""
     a, b = (_suffixed(shape_masks, side, BLOCK_KEY) for side in "ab")

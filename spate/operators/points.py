@@ -1,24 +1,17 @@
-"""Points on the map: the cell under each, the water over it and the zones around it."""
+"""Points on the map: the cell under each, and the water over it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.flood import depth, is_wet, water_line
+from spate.functions.flood import depth, is_wet
 from spate.functions.numeric import finite_or_null, is_finite
 from spate.functions.projection import is_usable_point, project, to_mercator
 from spate.grid import CELL_KEY, MAP_TILE, TILE_KEY, Grid, has_map_zoom
 from spate.layer import Layer
 from spate.operators.cells import with_block_key
-from spate.operators.columns import aggregates, compute_once, each
-from spate.operators.cuts import Cuts
-from spate.operators.shapes import edges, passes_west_of
-from spate.operators.skew import lookup, spread
-
-# Zones are indexed in buckets of 32 x 8 cells. Low buckets leave few edges to test per point.
-_BUCKET_COL_BITS = 5
-_BUCKET_ROW_BITS = 3
+from spate.operators.columns import aggregates, compute_once
 
 
 def located(probes: DataFrame) -> DataFrame:
@@ -66,7 +59,8 @@ def sample(points: DataFrame, layer: Layer, name: str = "elevation") -> DataFram
     """Add the cell holding each point and its value, not interpolated; the value is null for NoData."""
     cells = with_cell(points, layer.grid)
     placed = with_block_key(cells)
-    return layer.near(placed).attach(placed, "left").select(*cells.columns, finite_or_null(F.expr("cells[place]")).alias(name))
+    value = finite_or_null(F.expr("cells[place]"))
+    return layer.near(placed).attach(placed, "left").select(*cells.columns, value.alias(name))
 
 
 def with_depth(sampled: DataFrame) -> DataFrame:
@@ -94,63 +88,3 @@ def layer_agreement(probes: DataFrame, base: Layer, pyramid: Layer) -> DataFrame
             )
         )
     )
-
-
-def join_zones(points: DataFrame, zones: DataFrame, grid: Grid) -> DataFrame:
-    """One row per point and ``zone_id`` that has the point itself, not its cell's centre, inside.
-
-    The rows of ``points`` must be distinct. They meet the zones' edges in an equi-join on small
-    buckets of ``grid``, so a point is tested against the few edges level with it, however detailed
-    an outline is. Adaptive execution splits buckets with very many points.
-    """
-    x, y = project("lng", "lat", grid.epsg)
-    placed = points.withColumns({"x": x, "y": y}).withColumns(
-        {"bucket_col": _bucket_col(grid, F.col("x")), "bucket_row": _bucket_row(grid, F.col("y"))}
-    )
-    return (
-        placed.join(_bucketed_edges(zones, grid).hint("merge"), ["bucket_col", "bucket_row"])
-        .where(f"x <= east AND {passes_west_of('x', 'y')}")
-        .groupBy(*points.columns, "zone_id", "polygon")
-        .count()
-        .where("count & 1 = 1")
-        .select(*points.columns, "zone_id")
-        .distinct()
-    )
-
-
-def exposure(probes: DataFrame, floods: DataFrame, zones: DataFrame, layer: Layer, ids: list[str]) -> DataFrame:
-    """Per flood: the ``points`` on valid ground in its zone, the ``wet_points`` and their ``max_depth``."""
-    grounded = sample(probes.select("probe_id", "lng", "lat"), layer).where("elevation IS NOT NULL")
-    heights = join_zones(grounded.drop(*CELL_KEY), zones, layer.grid).groupBy("zone_id", "elevation").count()
-    cuts = Cuts(floods.withColumn("cut", water_line()), ["zone_id"], by=ids)
-    return cuts.tally(lookup(heights, cuts.lists, ["zone_id"], by=["elevation"]), points="count").select(
-        *ids,
-        F.col("points_total").alias("points"),
-        F.col("points_below").alias("wet_points"),
-        depth("lowest", "min_elevation", "flood_level").alias("max_depth"),
-    )
-
-
-def _bucketed_edges(zones: DataFrame, grid: Grid) -> DataFrame:
-    """Each edge in every bucket from its own to the ``east`` end of its polygon in that row of buckets."""
-    level_edges = (
-        edges(zones, ["zone_id"], grid.epsg)
-        .where("south_y < north_y")
-        .withColumns({"first": _bucket_row(grid, F.col("north_y")), "last": _bucket_row(grid, F.col("south_y"))})
-        .withColumn("bucket_row", each("first", "last"))
-    )
-    east = F.max(F.greatest("south_x", "north_x")).over(Window.partitionBy("zone_id", "bucket_row", "polygon"))
-    return (
-        spread(level_edges.drop("first", "last"), "zone_id", "bucket_row")
-        .withColumn("east", east)
-        .withColumns({"first": _bucket_col(grid, F.least("south_x", "north_x")), "last": _bucket_col(grid, F.col("east"))})
-        .withColumn("bucket_col", each("first", "last"))
-    )
-
-
-def _bucket_col(grid: Grid, x: Column) -> Column:
-    return F.shiftright(grid.col_at(x), _BUCKET_COL_BITS)
-
-
-def _bucket_row(grid: Grid, y: Column) -> Column:
-    return F.shiftright(grid.row_at(y), _BUCKET_ROW_BITS)

@@ -55,6 +55,14 @@ def spans(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None
     )
 
 
+def disjoint_spans(shapes: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
+    """Like :func:`spans`, with every cell of a shape in just one run. For counting cells, not finding them."""
+    earlier = Window.partitionBy(*keys, "block_row", "cell_row").orderBy("first_col")
+    covered = F.max("last_col").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    trimmed = spans(shapes, keys, grid).withColumn("first_col", F.greatest("first_col", covered + 1))
+    return trimmed.where("first_col <= last_col")
+
+
 def rasterize(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None = None) -> DataFrame:
     """One row of ``keys``, ``block_col``, ``block_row`` and ``mask`` per shape and block it has cells in."""
     lines = (

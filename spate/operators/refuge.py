@@ -14,6 +14,7 @@ from spate.operators.neighbourhoods import SQUARE_KEY, Squares
 from spate.operators.points import with_cell
 from spate.operators.skew import pack_rows, spread
 from spate.operators.tasks import map_rows
+from spate.runtime import materialize
 
 _SQUARE_BLOCKS = 8
 _PROBES_PER_PACK = 8192
@@ -30,7 +31,9 @@ def nearest_dry_ground(probes: DataFrame, layer: Layer, reach: int = 20) -> Data
     """
     squares = Squares(side=_SQUARE_BLOCKS, halo=math.ceil(reach / BLOCK))
     span = range(-reach, reach + 1)
-    offsets = np.array(sorted((dc * dc + dr * dr, dr, dc) for dr in span for dc in span if dc * dc + dr * dr <= reach**2))
+    offsets = np.array(
+        sorted((dc * dc + dr * dr, dr, dc) for dr in span for dc in span if dc * dc + dr * dr <= reach**2)
+    )
 
     def search(square_col: int, square_row: int, blocks: list[tuple], *probe: np.ndarray) -> Iterator[tuple]:
         ground = squares.assemble(square_col, square_row, blocks)
@@ -48,10 +51,10 @@ def nearest_dry_ground(probes: DataFrame, layer: Layer, reach: int = 20) -> Data
             waiting = waiting[~is_done]
         yield ids[wet], cols[wet] + found[wet, 2], rows[wet] + found[wet, 1], found[wet, 0]
 
-    placed = with_cell(probes, layer.grid).selectExpr(
-        *_PROBE, *[f"floor(cell_{axis} / {_SQUARE_BLOCKS * BLOCK}) AS square_{axis}" for axis in ("col", "row")]
-    )
-    work = pack_rows(placed, SQUARE_KEY, _PROBES_PER_PACK).join(squares.gather(layer.blocks).hint("merge"), SQUARE_KEY)
+    square = [f"floor(cell_{axis} / {_SQUARE_BLOCKS * BLOCK}) AS square_{axis}" for axis in ("col", "row")]
+    placed = materialize(with_cell(probes, layer.grid).selectExpr(*_PROBE, *square))
+    ground = squares.gather(layer.near(squares.blocks_seen_by(placed)).blocks)
+    work = pack_rows(placed, SQUARE_KEY, _PROBES_PER_PACK).join(ground.hint("merge"), SQUARE_KEY)
     work = spread(work, *SQUARE_KEY, "pack").select(*SQUARE_KEY, "blocks", *[f"members.{name}" for name in _PROBE])
     outputs = ", ".join(f"{name} array<bigint>" for name in ("probe_id", "dry_col", "dry_row", "squared"))
     return (

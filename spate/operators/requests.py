@@ -60,7 +60,9 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
     requests = spread(routed(log, routes).dropDuplicates(["request_id"]))
     parsed = requests.selectExpr("*", f"{json.parse('body_json')} AS body")
     polygon = json.member("body", MEMBERS["geom"])
-    fields = {name: f"try_cast(regexp_extract(url_path, '{_TILE_PATH}', {n}) AS int)" for n, name in enumerate(MAP_KEY, 1)}
+    fields = {
+        name: f"try_cast(regexp_extract(url_path, '{_TILE_PATH}', {n}) AS int)" for n, name in enumerate(MAP_KEY, 1)
+    }
     for name in MEMBERS.keys() - {"geom"}:
         read = json.number_list if name == "flood_levels" else json.number
         fields[name] = read(json.member("body", MEMBERS[name]))

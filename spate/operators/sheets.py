@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spate.functions.projection import GEOGRAPHIC, MERCATOR
 from spate.grid import Grid
-from spate.operators.columns import each
 from spate.operators.resample import HEADER_COLUMNS, WINDOW_SIDE, resample
 
+SHEET_SOURCE = "struct<surveyed_micros: bigint, sheet_id: bigint>"
+
 _PROBLEM = f"""
     CASE WHEN (epsg IN ({GEOGRAPHIC}, {MERCATOR})) IS NOT TRUE THEN 'unsupported coordinate system'
          WHEN (abs(xmin) < double('inf') AND abs(ymax) < double('inf')) IS NOT TRUE THEN 'no finite corner'
@@ -49,23 +50,17 @@ def normalize(sheets: DataFrame) -> DataFrame:
 
 def sheet_windows(sheets: DataFrame, side: int = WINDOW_SIDE, overlap: int = 1) -> DataFrame:
     """Cut usable sheets into windows that start every ``side`` samples and share ``overlap`` more."""
-    lines = f"sequence(window_row, least(window_row + {side + overlap}, n_rows) - 1)"
-    cut = f"flatten(transform({lines}, line -> slice(cells, line * n_cols + window_col + 1, width)))"
-    return (
-        sheets.withColumn("across", each("0", f"int((n_cols - 1) DIV {side})"))
-        .withColumn("down", each("0", f"int((n_rows - 1) DIV {side})"))
-        .selectExpr("*", f"across * {side} AS window_col", f"down * {side} AS window_row")
-        .selectExpr("*", f"least({side + overlap}, n_cols - window_col) AS width")
-        .select(
-            "sheet_id",
-            "surveyed_at",
-            *HEADER_COLUMNS,
-            "window_col",
-            "window_row",
-            "width",
-            _without_nodata(f"if(greatest(n_cols, n_rows) <= {side}, cells, {cut})").alias("samples"),
-        )
-    )
+    width = f"least({side + overlap}, n_cols - left)"
+    lines = f"sequence(top, least(top + {side + overlap}, n_rows) - 1)"
+    samples = f"flatten(transform({lines}, line -> slice(cells, line * n_cols + left + 1, {width})))"
+    window = f"struct(left AS window_col, top AS window_row, {width} AS width, {samples} AS samples)"
+    # All windows are cut before they become rows, so that no row carries a copy of the whole sheet.
+    windows = f"""
+        flatten(transform(sequence(0, n_rows - 1, {side}), top ->
+            transform(sequence(0, n_cols - 1, {side}), left -> {window})))
+    """
+    cut = sheets.selectExpr("sheet_id", "surveyed_at", *HEADER_COLUMNS, "nodata", f"inline({windows})")
+    return cut.withColumn("samples", _without_nodata("samples")).drop("nodata")
 
 
 def sheet_patches(sheets: DataFrame, grid: Grid) -> DataFrame:

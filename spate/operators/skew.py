@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spate.runtime import shuffle_partitions
 
+RECTANGLE = ["left_pack", "right_pack"]
+
 _SALTS = 8
 
 
@@ -56,13 +58,13 @@ def many_to_many(
     """Inner join for keys that may be hot on both sides. Each side is read twice.
 
     The matches of a key are cut into rectangles of about ``size`` by ``size`` rows, and the
-    rectangles are shared among all tasks.
+    rectangles are shared among all tasks. Grouping by ``keys`` and :data:`RECTANGLE` needs no shuffle.
     """
     counts = _pack_counts(left, keys, size, "left_packs").join(
         _pack_counts(right, keys, size, "right_packs").hint("merge"), keys
     )
     crowded = counts.where("left_packs > 1 OR right_packs > 1")
-    rectangle = [*keys, "left_pack", "right_pack"]
+    rectangle = [*keys, *RECTANGLE]
 
     def placed(rows: DataFrame, own: str, other: str, by: list[str]) -> DataFrame:
         packed = (
@@ -73,10 +75,8 @@ def many_to_many(
         )
         return spread(packed.drop("left_packs", "right_packs"), *rectangle)
 
-    matches = placed(left, "left", "right", left_by).join(
-        placed(right, "right", "left", right_by).hint("merge"), rectangle
-    )
-    return matches.drop("left_pack", "right_pack")
+    left, right = placed(left, "left", "right", left_by), placed(right, "right", "left", right_by)
+    return left.join(right.hint("merge"), rectangle)
 
 
 def _pack_counts(rows: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:

@@ -19,7 +19,11 @@ _SCALAR_BYTES = 64
 
 
 def map_rows(
-    rows: DataFrame, kernel: Callable[..., Iterable[tuple]], inputs: Sequence[str], outputs: str, keep: Sequence[str] = ()
+    rows: DataFrame,
+    kernel: Callable[..., Iterable[tuple]],
+    inputs: Sequence[str],
+    outputs: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each row by the tuples that ``kernel(*inputs)`` yields, after the columns ``keep``.
 

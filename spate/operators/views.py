@@ -123,7 +123,7 @@ def _survey_history(shapes: DataFrame, sheets: DataFrame, zooms: Sequence[int])
     )
     affected = materialize(matches.withColumn("mask", masks.intersection("mask", "surveyed")).drop("surveyed"))
     pixels = masked_places(affected).groupBy(*ZONE_TILE, "cell_col", "cell_row").agg(F.max("time").alias("time"))
-    touching = affected.where(masks.cell_count("mask") > 0).select(*ZONE_TILE, "sheet_id", "time").distinct()
+    touching = affected.where(masks.has_cells("mask")).select(*ZONE_TILE, "sheet_id", "time").distinct()
     events = pixels.selectExpr(*ZONE_TILE, "time", "1 AS pixels", "0 AS sheets").union(
         touching.selectExpr(*ZONE_TILE, "time", "0 AS pixels", "1 AS sheets")
     )

@@ -8,14 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.functions import masks
 from spate.functions.flood import is_wet
 from spate.kernels.blocks import cell_id, cell_position_sql
 from spate.layer import Layer
 from spate.operators.cells import elevation_summary
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
-from spate.operators.rasterize import rasterize
+from spate.operators.rasterize import disjoint_spans
 
 # Exact selection first counts cells in slices of a sixteenth of a metre.
 _SLICE = "floor(elevation * 16)"
@@ -67,8 +66,9 @@ def metre_histogram() -> ZonalAggregate:
 
 def summarize_zones(zones: DataFrame, layer: Layer) -> DataFrame:
     """Per zone: its cells, stored or not; the number, extremes and mean of the valid ones; its lowest cell."""
-    cover = Cover(rasterize(zones, ["zone_id"], layer.grid), ["zone_id"], layer).stored().narrowed()
-    sizes = cover.masks.groupBy("zone_id").agg(F.sum(masks.cell_count("mask")).alias("zone_cells"))
+    cover = Cover.of_zones(zones, layer)
+    runs = disjoint_spans(zones, ["zone_id"], layer.grid)
+    sizes = runs.groupBy("zone_id").agg(*aggregates(zone_cells="sum(last_col - first_col + 1)"))
     lowest = F.min(F.when(F.expr("elevation = datum"), cell_id(F.col("cell_col"), F.col("cell_row"))))
     ground = cover.cells_with_datum().groupBy("zone_id").agg(*elevation_summary(), lowest.alias("lowest"))
     col, row = cell_position_sql("lowest")

@@ -13,7 +13,6 @@ from spate.operators.cells import clip
 from spate.operators.cover import Cover
 from spate.operators.flood_tiles import depth_geotiffs
 from spate.operators.mosaic import stitch
-from spate.operators.rasterize import rasterize
 from spate.operators.sheets import sheet_patches, unusable_sheets, usable_sheets
 from spate.plans.study import admit_zones
 from spate.runtime import materialize, write_table
@@ -30,7 +29,8 @@ def prepare_dem(sheets: DataFrame, zones: DataFrame, grid: Grid, output_folder:
     unusable_sheets(sheets).write.parquet(f"{output_folder}/refused_sheets")
     admitted = admit_zones(zones, f"{output_folder}/refused_zones")
     patches = sheet_patches(usable_sheets(sheets.where(F.col("epsg") == grid.epsg)), grid)
-    clipped = clip(stitch(patches, [F.asc("source.sheet_id")]), rasterize(admitted, ["zone_id"], grid))
+    stitched = Layer(grid, materialize(stitch(patches, [F.asc("source.sheet_id")]).drop("sources")))
+    clipped = clip(stitched, admitted)
     tiles = Folder.at(sheets.sparkSession, f"{output_folder}/tiles")
     write_files(geotiff.tile_files(Layer(grid, clipped.where("kept_cells > 0"))), tiles)
     return tiles.uri
@@ -50,7 +50,9 @@ def export_outlines(floods: DataFrame, cover: Cover, output_folder: str) -> Data
     floods = floods.select("scenario_id", *cover.keys, "min_elevation", "flood_level")
     outlines = materialize(bodies.outlines(floods, cover, ["scenario_id"]))
     properties = F.to_json(F.struct(*outlines.drop("geojson").columns))
-    feature = F.concat(F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'), "geojson", F.lit("}"))
+    feature = F.concat(
+        F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'), "geojson", F.lit("}")
+    )
     outlines.select(feature).write.text(output_folder)
     return outlines
 

@@ -67,7 +67,9 @@ def ingest_zoomed(
     return IngestResult(_replace_pyramid(catalog, name, layer, zoom, method), refused)
 
 
-def warp_to_pyramid(base: Layer, catalog: Catalog, zoom: int, name: str = MAP_LAYER, method: str = pyramid.NEAREST) -> list[int]:
+def warp_to_pyramid(
+    base: Layer, catalog: Catalog, zoom: int, name: str = MAP_LAYER, method: str = pyramid.NEAREST
+) -> list[int]:
     """Make the map pyramid from a measuring layer, where there are no Web Mercator files; returns its zooms."""
     grid = Grid.map(zoom)
     blocks = stitch(warp(base, grid).withColumn("source", F.lit(0)), priority=[]).drop("sources")

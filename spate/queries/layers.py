@@ -12,12 +12,14 @@ from spate.grid import BLOCK_KEY, CELL_KEY, MAP_KEY, TILE_KEY, Extent, Grid, has
 from spate.layer import Layer
 from spate.operators import cells, pyramid, resample, tiles
 from spate.operators.mosaic import unstitch
+from spate.operators.sheets import SHEET_SOURCE
 from spate.plans import updates
 from spate.plans.ingest import extend_pyramid
 from spate.queries.inputs import FINEST_ZOOM, Inputs
-from spate.sources import schemas
+from spate.sources import attributes, schemas
 from spate.sources.catalog import Catalog
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
+from spate.sources.files import Folder
 
 METRES_PER_FOOT = 0.3048
 
@@ -38,11 +40,15 @@ def layer_write_zorder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """What a catalog records of each layer and zoom: its tile bounds, extent and value range."""
+    """The tile bounds, extent and value range of each layer and zoom, written as JSON and read back."""
     data = Inputs(spark, folder)
-    tile_bounds = [f"{end}_{tile}" for end in ("min", "max") for tile in TILE_KEY]
-    attributes = data.new_catalog(*data.grids).attributes()
-    return attributes.select(*_LEVEL, "epsg", "valid_cells", *tile_bounds, *Extent._fields, "min_elevation", "max_elevation")
+    output = Folder.at(spark, data.new_folder("attributes"))
+    for name, grids in data.grids.items():
+        levels = attributes.describe(name, grids, data.blocks(name), data.path(f"{name}_blocks"))
+        attributes.write_attributes(levels, output, f"{name}.json")
+    return attributes.read_attributes(spark, [output.uri]).select(
+        *_LEVEL, "epsg", "valid_cells", *attributes.TILE_BOUNDS, *Extent._fields, "min_elevation", "max_elevation"
+    )
 
 
 def catalog_relocate(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +57,8 @@ def catalog_relocate(spark: SparkSession, folder: str) -> DataFrame:
     copy = data.new_catalog(*data.grids).copy_to(data.new_folder("published"))
     ground = [cells.valid_cells(copy.blocks(name)).withColumn("layer_name", F.lit(name)) for name in copy.names()]
     found = reduce(DataFrame.unionByName, ground).groupBy(*_LEVEL).agg(*cells.elevation_summary())
-    described = copy.attributes().select(*_LEVEL, "epsg", "tile_size", "data_path").join(found, _LEVEL, "left")
-    return described.fillna(0, ["valid_cells"]).select(*_LEVEL, "epsg", "tile_size", "valid_cells", "mean_elevation", "data_path")
+    described = copy.attributes().drop("valid_cells").join(found, _LEVEL, "left").fillna(0, ["valid_cells"])
+    return described.select(*_LEVEL, "epsg", "tile_size", "valid_cells", "mean_elevation", "data_path")
 
 
 def tile_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +106,8 @@ def layer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     catalog = data.new_catalog(BASE_LAYER)
     before = catalog.layer(BASE_LAYER).blocks.withColumnRenamed("cells", "old_cells")
     updates.merge_sheets(catalog, BASE_LAYER, data.table("survey_sheets"), data.new_folder("refused"))
-    merged = cells.masked_cells(unstitch(catalog.layer(BASE_LAYER).blocks.join(before, BLOCK_KEY, "left")))
+    after = catalog.layer(BASE_LAYER).blocks
+    merged = cells.masked_cells(unstitch(after.join(before, BLOCK_KEY, "left"), SHEET_SOURCE))
     action = (
         F.when(F.isnull("source"), "kept")
         .when(F.isnull(finite_or_null(F.expr("old_cells[place]"))), "inserted")

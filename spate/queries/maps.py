@@ -12,7 +12,8 @@ from spate.queries.inputs import MAP_ZOOMS, Inputs
 def render_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """The whole flood map of every scenario, drawn ahead of time at every stored zoom."""
     data = Inputs(spark, folder)
-    return exports.render_maps(scenarios.with_legend(data.top_floods), data.zones, data.pyramid(), data.new_folder("maps"))
+    floods = scenarios.with_legend(data.top_floods)
+    return exports.render_maps(floods, data.zones, data.pyramid(), data.new_folder("maps"))
 
 
 def fractions_by_zoom(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,8 @@ def fractions_by_zoom(spark: SparkSession, folder: str) -> DataFrame:
 def flood_depth_raster(spark: SparkSession, folder: str) -> DataFrame:
     """The water depth behind every pixel of every viewed tile."""
     data = Inputs(spark, folder)
-    return views.depth_pixels(data.views, data.zones, data.pyramid()).select("view_id", "pixel_col", "pixel_row", "depth")
+    pixels = views.depth_pixels(data.views, data.zones, data.pyramid())
+    return pixels.select("view_id", "pixel_col", "pixel_row", "depth")
 
 
 def blank_tiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spate.grid import CELL_KEY, TILE_KEY, has_map_zoom
-from spate.operators import points, refuge, usage
-from spate.operators.skew import lookup
+from spate.operators import containment, points, refuge, usage
 from spate.queries.inputs import LEVEL_ID, Inputs
 
 
 def point_to_cell(spark: SparkSession, folder: str) -> DataFrame:
     """Every probe's Mercator position, tile and pixel, and whether it named the right tile."""
     probes = points.located(Inputs(spark, folder).table("point_probes").where(has_map_zoom()))
-    return points.with_map_position(probes).select("probe_id", "x", "y", *TILE_KEY, "pixel_col", "pixel_row", "in_named_tile")
+    placed = points.with_map_position(probes)
+    return placed.select("probe_id", "x", "y", *TILE_KEY, "pixel_col", "pixel_row", "in_named_tile")
 
 
 def point_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +27,9 @@ def points_in_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone that each probe lies in, and the probe's height above that zone's lowest ground."""
     data = Inputs(spark, folder)
     probes = points.located(data.table("point_probes")).selectExpr("probe_id", "zone_id AS shown_zone", "lng", "lat")
-    inside = points.join_zones(points.sample(probes, data.base).drop(*CELL_KEY), data.zones, data.base.grid)
-    return lookup(inside, data.cover.lowest_ground(), ["zone_id"], "left", by=["probe_id"]).selectExpr(
+    zones = data.zones.select("zone_id", "geom").join(data.cover.lowest_ground(), "zone_id", "left")
+    inside = containment.join_shapes(points.sample(probes, data.base).drop(*CELL_KEY), zones, data.base.grid)
+    return inside.selectExpr(
         "probe_id", "zone_id", "zone_id <=> shown_zone AS on_screen", "datum", "elevation - datum AS above_datum"
     )
 
@@ -36,7 +37,8 @@ def points_in_zones(spark: SparkSession, folder: str) -> DataFrame:
 def point_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the probed places would be under water, for every scenario and level."""
     data = Inputs(spark, folder)
-    return points.exposure(points.located(data.table("point_probes")), data.level_floods, data.zones, data.base, LEVEL_ID)
+    probes = points.located(data.table("point_probes"))
+    return containment.exposure(probes, data.level_floods, data.zones, data.base, LEVEL_ID)
 
 
 def nearest_dry_ground(spark: SparkSession, folder: str, reach: int = 20) -> DataFrame:

@@ -79,7 +79,10 @@ def worst_case_depth(spark: SparkSession, folder: str) -> DataFrame:
     catalog = data.new_catalog()
     catalog.write_layer(HAZARD_LAYER, depths.hazard_layer(data.top_floods, data.scenario_cover))
     return cells.valid_cells(catalog.layer(HAZARD_LAYER).blocks).selectExpr(
-        *CELL_KEY, "wet_scenarios[place] AS wet_scenarios", "elevation AS max_depth", "scenario_ids[place] AS scenario_id"
+        *CELL_KEY,
+        "wet_scenarios[place] AS wet_scenarios",
+        "elevation AS max_depth",
+        "scenario_ids[place] AS scenario_id",
     )
 
 

@@ -13,113 +13,28 @@ A layer takes one writer at a time.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StructType
+from pyspark.sql.types import StructType
 
-from spate.functions.zorder import z_key
-from spate.grid import BLOCK, Grid
-from spate.layer import BlockBounds, Layer
-from spate.operators.cells import valid_cells
-from spate.operators.columns import aggregates
+from spate.grid import BLOCK_KEY, Grid
+from spate.layer import Layer
 from spate.runtime import unique_name
+from spate.sources.attributes import Level, Region, describe, read_attributes, square_key, write_attributes
 from spate.sources.dataset import Dataset
 from spate.sources.files import Folder, copy_files, list_files
 
-# A region, the unit that a merge rewrites, is 512 x 512 blocks: about 1 GB of 32-bit cells. It is
-# written as runs of 64 x 64 blocks, each a stretch of the Z-curve, in row groups small enough to skip.
-REGION_BITS = 9
+# Regions are written in runs of 64 x 64 blocks, each a stretch of the Z-curve, and in row groups
+# small enough for a reader of one area to skip most of a file.
 _RUN_BITS = 6
 _ROW_GROUP_BYTES = 8 * 2**20
 
 _LAYER_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
-ATTRIBUTES = (
-    "layer_name string, zoom int, epsg int, origin_x double, origin_y double, cell_w double,"
-    " cell_h double, tile_size int, cell_type string, data_path string, valid_cells bigint,"
-    " min_tile_col int, min_tile_row int, max_tile_col int, max_tile_row int, xmin double, ymin double,"
-    " xmax double, ymax double, min_elevation double, max_elevation double"
-)
-
-
-@dataclass(frozen=True)
-class Region:
-    """One stored region: its folder, and the bounds and range of its valid cells."""
-
-    key: int
-    path: str
-    blocks: int
-    valid_cells: int
-    min_col: int
-    min_row: int
-    max_col: int
-    max_row: int
-    min_elevation: float
-    max_elevation: float
-
-
-@dataclass(frozen=True)
-class Level:
-    """One zoom of a stored layer. ``schema`` is that of its blocks."""
-
-    layer_name: str
-    zoom: int
-    grid: Grid
-    schema: StructType
-    regions: tuple[Region, ...]
-
-    @property
-    def cell_bounds(self) -> tuple[int, int, int, int]:
-        """The first column and row and the last column and row with a valid cell; there must be one."""
-        return (
-            min(region.min_col for region in self.regions),
-            min(region.min_row for region in self.regions),
-            max(region.max_col for region in self.regions),
-            max(region.max_row for region in self.regions),
-        )
-
-    def to_json(self) -> str:
-        """The level as one line of an attributes file, with a summary for people and other tools."""
-        folders = {region.path.rpartition("/")[0] for region in self.regions}
-        record = {
-            "layer_name": self.layer_name,
-            "zoom": self.zoom,
-            **asdict(self.grid),
-            "cell_type": "float32" if self.schema["cells"].dataType.elementType == FloatType() else "float64",
-            "data_path": folders.pop() if len(folders) == 1 else f"layers/{self.layer_name}",
-            "valid_cells": sum(region.valid_cells for region in self.regions),
-            **(self._summary() if self.regions else {}),
-            "schema": self.schema.jsonValue(),
-            "regions": [asdict(region) for region in self.regions],
-        }
-        return json.dumps(record)
-
-    @classmethod
-    def from_json(cls, line: str) -> Level:
-        """The level that :meth:`to_json` wrote."""
-        record = json.loads(line)
-        grid = Grid(**{name: record[name] for name in Grid.__dataclass_fields__})
-        regions = tuple(Region(**region) for region in record["regions"])
-        return cls(record["layer_name"], record["zoom"], grid, StructType.fromJson(record["schema"]), regions)
-
-    def _summary(self) -> dict:
-        left, top, right, bottom = self.cell_bounds
-        tiles = [index // self.grid.tile_size for index in self.cell_bounds]
-        return {
-            **dict(zip(("min_tile_col", "min_tile_row", "max_tile_col", "max_tile_row"), tiles)),
-            "xmin": self.grid.edge_x(left),
-            "ymin": self.grid.edge_y(bottom + 1),
-            "xmax": self.grid.edge_x(right + 1),
-            "ymax": self.grid.edge_y(top),
-            "min_elevation": min(region.min_elevation for region in self.regions),
-            "max_elevation": max(region.max_elevation for region in self.regions),
-        }
-
 
 class Catalog:
     """Reads and writes the catalog in a folder, which need not exist yet."""
@@ -135,17 +50,15 @@ class Catalog:
 
     def levels(self, name: str) -> dict[int, Level]:
         """The published zooms of a layer; none if there is no such layer."""
-        if not self._version(name):
-            return {}
-        lines = self.folder.read(self._attributes_path(name, self._version(name))).decode().splitlines()
+        version = self._version(name)
+        lines = self.folder.read(self._attributes_path(name, version)).decode().splitlines() if version else []
         return {level.zoom: level for level in map(Level.from_json, lines)}
 
     def attributes(self) -> DataFrame:
         """One row per published layer and zoom; ``data_path`` is resolved against this folder."""
         paths = [(self.folder / self._attributes_path(name, self._version(name))).uri for name in self.names()]
-        rows = self.spark.read.schema(ATTRIBUTES).json(paths)
         location = self.folder.uri.removeprefix("file:")
-        return rows.withColumn("data_path", F.concat(F.lit(f"{location}/"), "data_path"))
+        return read_attributes(self.spark, paths).withColumn("data_path", F.concat(F.lit(f"{location}/"), "data_path"))
 
     def level(self, name: str, zoom: int = 0) -> Level:
         """The attributes of one zoom of a layer."""
@@ -157,13 +70,13 @@ class Catalog:
     def layer(self, name: str, zoom: int = 0) -> Layer:
         """One zoom of a layer."""
         level = self.level(name, zoom)
-        bounds = [box._replace(zoom=0) for box in _block_bounds([level])]
+        bounds = [box._replace(zoom=0) for box in level.block_bounds]
         return Layer(level.grid, self._read(level.schema, level.regions), bounds)
 
     def pyramid(self, name: str) -> Layer:
         """All zooms of a layer on the map grid."""
-        blocks = self.blocks(name).select("zoom", "block_col", "block_row", "cells")
-        return Layer.pyramid(blocks, _block_bounds(self.levels(name).values()))
+        blocks = self.blocks(name).select("zoom", *BLOCK_KEY, "cells")
+        return Layer.pyramid(blocks, [box for level in self.levels(name).values() for box in level.block_bounds])
 
     def blocks(self, name: str) -> DataFrame:
         """The blocks of a layer at all its zooms, with a ``zoom`` column."""
@@ -187,24 +100,23 @@ class Catalog:
         Hashing runs of the curve to tasks needs no sampling pass, as a sort by range would.
         """
         path = f"layers/{_checked(name)}/{unique_name()}"
-        schema = blocks.drop("zoom").schema.toNullable()
+        target = (self.folder / path).uri
         (
-            blocks.repartition("zoom", _square_key(_RUN_BITS))
-            .withColumn("region", _square_key(REGION_BITS))
-            .sortWithinPartitions("zoom", "region", _square_key(0))
+            blocks.repartition("zoom", square_key(_RUN_BITS))
+            .withColumn("region", square_key())
+            .sortWithinPartitions("zoom", "region", square_key(0))
             .write.partitionBy("zoom", "region")
             .option("parquet.block.size", _ROW_GROUP_BYTES)
-            .parquet((self.folder / path).uri)
+            .parquet(target)
         )
-        regions = self._describe(path, schema)
-        return [Level(name, zoom, grid, schema, tuple(regions.get(zoom, ()))) for zoom, grid in grids.items()]
+        return describe(name, grids, self.spark.read.schema(blocks.schema).parquet(target), path)
 
     def publish(self, name: str, levels: Iterable[Level], keep_others: bool = True) -> None:
         """Make staged zooms visible, all at once, beside or in place of the layer's other zooms."""
         current = self.levels(name) if keep_others else {}
         current |= {level.zoom: level for level in levels}
-        lines = "".join(f"{current[zoom].to_json()}\n" for zoom in sorted(current))
-        self.folder.publish(self._attributes_path(name, self._version(name) + 1), lines.encode())
+        next_version = self._attributes_path(name, self._version(name) + 1)
+        write_attributes((current[zoom] for zoom in sorted(current)), self.folder, next_version)
 
     def merge(self, name: str, blocks: DataFrame) -> None:
         """Replace or add ``blocks``, which have a ``zoom``, rewriting only the regions they lie in.
@@ -213,7 +125,7 @@ class Catalog:
         """
         levels = self.levels(name)
         touched: dict[int, set[int]] = {}
-        for zoom, region in blocks.select("zoom", _square_key(REGION_BITS)).distinct().collect():
+        for zoom, region in blocks.select("zoom", square_key()).distinct().collect():
             touched.setdefault(zoom, set()).add(region)
         if not touched:
             return
@@ -223,12 +135,16 @@ class Catalog:
         def regions(zoom: int, is_touched: bool) -> tuple[Region, ...]:
             return tuple(region for region in levels[zoom].regions if (region.key in touched[zoom]) == is_touched)
 
-        key = ["zoom", "block_col", "block_row"]
+        key = ["zoom", *BLOCK_KEY]
         stored = self._read_levels(replace(levels[zoom], regions=regions(zoom, True)) for zoom in touched)
         kept = stored.join(blocks.select(*key).hint("merge"), key, "left_anti")
         grids = {zoom: levels[zoom].grid for zoom in touched}
         staged = self.stage(name, grids, blocks.unionByName(kept, allowMissingColumns=True))
-        self.publish(name, [replace(level, regions=level.regions + regions(level.zoom, False)) for level in staged])
+        merged = [
+            replace(level, data_path=f"layers/{name}", regions=level.regions + regions(level.zoom, False))
+            for level in staged
+        ]
+        self.publish(name, merged)
 
     def copy_to(self, folder: str) -> Catalog:
         """Publish the current version of every layer in an empty folder. Tasks copy the files."""
@@ -248,30 +164,6 @@ class Catalog:
         writes = self.folder / f"layers/{_checked(name)}"
         return sorted((writes / entry.base_name).uri for entry in writes.entries() if entry.base_name not in in_use)
 
-    def _describe(self, path: str, schema: StructType) -> dict[int, list[Region]]:
-        """Summarize what was just written, by zoom. One row per region comes back from the cluster."""
-        written = self.spark.read.schema(f"{schema.toDDL()}, zoom int, region bigint").parquet((self.folder / path).uri)
-        per_region = (
-            valid_cells(written)
-            .groupBy("zoom", "region")
-            .agg(
-                *aggregates(
-                    blocks="count(DISTINCT block_col, block_row)",
-                    valid_cells="count(*)",
-                    min_col="min(cell_col)",
-                    min_row="min(cell_row)",
-                    max_col="max(cell_col)",
-                    max_row="max(cell_row)",
-                    min_elevation="min(elevation)",
-                    max_elevation="max(elevation)",
-                )
-            )
-        )
-        regions: dict[int, list[Region]] = {}
-        for zoom, key, *summary in sorted(per_region.collect()):
-            regions.setdefault(zoom, []).append(Region(key, f"{path}/zoom={zoom}/region={key}", *summary))
-        return regions
-
     def _read(self, schema: StructType, regions: Iterable[Region]) -> DataFrame:
         paths = [(self.folder / region.path).uri for region in regions]
         return self.spark.read.schema(schema).parquet(*paths)
@@ -307,15 +199,3 @@ def _checked(name: str) -> str:
     if not _LAYER_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a layer name: use letters, digits, '_', '-' and '.'.")
     return name
-
-
-def _square_key(bits: int):
-    return z_key(f"block_col >> {bits}", f"block_row >> {bits}")
-
-
-def _block_bounds(levels: Iterable[Level]) -> list[BlockBounds]:
-    return [
-        BlockBounds(level.zoom, sum(region.blocks for region in level.regions), *(i // BLOCK for i in level.cell_bounds))
-        for level in levels
-        if level.regions
-    ]

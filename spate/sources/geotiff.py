@@ -111,7 +111,9 @@ def read_delivery(listing: DataFrame, folder: Folder, epsg: int) -> Delivery:
             file,
         )
     )
-    refused = materialize(decoded.where("problem IS NOT NULL").groupBy("file_path").agg(F.min("problem").alias("problem")))
+    refused = materialize(
+        decoded.where("problem IS NOT NULL").groupBy("file_path").agg(F.min("problem").alias("problem"))
+    )
     windows = decoded.where("problem IS NULL").join(refused.select("file_path"), "file_path", "left_anti")
     return Delivery(windows.selectExpr("header.*", "* EXCEPT (problem, header)"), refused)
 

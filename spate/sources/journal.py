@@ -51,7 +51,9 @@ class KeyedTable:
     rows. Every ``snapshot_every`` entries the merged table is written, and reads start from there.
     """
 
-    def __init__(self, journal: Journal, schema: str, keys: list[str], combine: dict[str, str], snapshot_every: int = 32):
+    def __init__(
+        self, journal: Journal, schema: str, keys: list[str], combine: dict[str, str], snapshot_every: int = 32
+    ):
         self.journal = journal
         self._schema = f"{schema}, version bigint"
         self._keys = keys

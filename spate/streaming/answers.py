@@ -1,7 +1,7 @@
 """Streams of questions: flood percentages, point depths, an hourly monitor and a tile cache.
 
 Rows may be days late and may come twice, and none may be lost. So there is no watermark: Spark's
-state store remembers the ids it has seen, eight bytes each, and on a cluster it should be RocksDB.
+state store remembers, on disk, the id of every row it has seen, and nothing else.
 Each function returns its table as it stands when the stream ends.
 """
 
@@ -27,7 +27,9 @@ PROBE_DEPTHS = "probe_id bigint, asked_at timestamp, elevation double, depth dou
 _CACHE_KEY = [*views.ZONE_TILE, *render.PICTURE_NUMBERS]
 
 
-def answer_percentages(spark: SparkSession, landing: Landing, layer: Layer, folder: str, every: str | None = None) -> DataFrame:
+def answer_percentages(
+    spark: SparkSession, landing: Landing, layer: Layer, folder: str, every: str | None = None
+) -> DataFrame:
     """Answer each percentages request in a raw log once, with a row per level; set refused ones aside."""
     journal = Journal(spark, folder)
 
@@ -42,7 +44,9 @@ def answer_percentages(spark: SparkSession, landing: Landing, layer: Layer, fold
     return journal.read("answers", LEVEL_FRACTIONS)
 
 
-def answer_probes(spark: SparkSession, landing: Landing, pyramid: Layer, folder: str, every: str | None = None) -> DataFrame:
+def answer_probes(
+    spark: SparkSession, landing: Landing, pyramid: Layer, folder: str, every: str | None = None
+) -> DataFrame:
     """Answer each usable probe once with its ground and water depth; set the others aside."""
     journal = Journal(spark, folder)
 
@@ -59,7 +63,8 @@ def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that :func:`monitor_probes` keeps, for reading while it runs."""
     return KeyedTable(
         Journal(spark, folder),
-        "zone_id bigint, hour_start timestamp, probes bigint, wet_probes bigint, nodata_probes bigint, max_depth double",
+        "zone_id bigint, hour_start timestamp, probes bigint, wet_probes bigint,"
+        " nodata_probes bigint, max_depth double",
         keys=["zone_id", "hour_start"],
         combine={
             "probes": "sum(probes)",
@@ -70,7 +75,9 @@ def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     )
 
 
-def monitor_probes(spark: SparkSession, landing: Landing, pyramid: Layer, folder: str, every: str | None = None) -> DataFrame:
+def monitor_probes(
+    spark: SparkSession, landing: Landing, pyramid: Layer, folder: str, every: str | None = None
+) -> DataFrame:
     """Count the probes, wet probes and probes on NoData per zone and UTC hour in which they were asked."""
     table = hourly_table(spark, folder)
 
@@ -89,7 +96,8 @@ def monitor_probes(spark: SparkSession, landing: Landing, pyramid: Layer, folder
         )
         table.upsert(hours, entry, number)
 
-    countable = landing.stream(spark, schemas.PROBES).where(points.is_usable_probe()).dropna(subset=["zone_id", "asked_at"])
+    usable = landing.stream(spark, schemas.PROBES).where(points.is_usable_probe())
+    countable = usable.dropna(subset=["zone_id", "asked_at"])
     run_batches(countable.dropDuplicates(["probe_id"]), table.journal, handle, every)
     return table.read()
 

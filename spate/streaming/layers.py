@@ -11,16 +11,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK_KEY, Grid
+from spate.grid import Grid
 from spate.layer import Layer
 from spate.operators.cells import masked_cells
 from spate.operators.columns import aggregates, small_table
 from spate.operators.cover import Cover
 from spate.operators.mosaic import stitched_schema, unstitch
-from spate.operators.rasterize import rasterize
 from spate.operators.resample import resample
-from spate.operators.skew import lookup, spread
+from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
+from spate.operators.tiles import zones_near
 from spate.plans.updates import merge_patches, merge_sheets
 from spate.runtime import materialize
 from spate.sources import schemas
@@ -39,7 +39,9 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _UNWATCHED = r"size = 0 OR file_path RLIKE '(^|/)[._]|[.]_COPYING_$'"
 
 
-def ingest_files(landing: Landing, catalog: Catalog, name: str, grid: Grid, folder: str, every: str | None = None) -> Layer:
+def ingest_files(
+    landing: Landing, catalog: Catalog, name: str, grid: Grid, folder: str, every: str | None = None
+) -> Layer:
     """Keep a layer on ``grid`` current as GeoTIFF files land; the latest file wins, then the first by path.
 
     The layer is created if the catalog lacks it. Files that Spark's file source would pass over
@@ -55,8 +57,9 @@ def ingest_files(landing: Landing, catalog: Catalog, name: str, grid: Grid, fold
         delivery = read_delivery(listing, inbox, grid.epsg)
         delivery.refused.write.parquet((entry / "refused").uri)
         patches = resample(delivery.windows, ["file_path", "modified_micros"], grid)
+        source = F.struct("modified_micros", "file_path")
         latest_first = [F.desc("source.modified_micros"), F.asc("source.file_path")]
-        merge_patches(catalog, name, patches.withColumn("source", F.struct("modified_micros", "file_path")), latest_first)
+        merge_patches(catalog, name, patches.withColumn("source", source), latest_first)
 
     def describe(uri: str) -> Iterator[tuple]:
         yield inbox.describe(uri.partition(f"{inbox.root}/")[2])
@@ -77,7 +80,9 @@ def ingest_files(landing: Landing, catalog: Catalog, name: str, grid: Grid, fold
 
 def refused_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that :func:`ingest_files` has refused so far, with the reason."""
-    watched, unwatched = (Journal(spark, path).read("refused", REFUSED_FILES) for path in (folder, f"{folder}/unwatched"))
+    watched, unwatched = (
+        Journal(spark, path).read("refused", REFUSED_FILES) for path in (folder, f"{folder}/unwatched")
+    )
     return watched.union(unwatched).distinct()
 
 
@@ -92,14 +97,15 @@ def range_table(spark: SparkSession, folder: str) -> KeyedTable:
     )
 
 
-def track_ranges(landing: Landing, zones: DataFrame, catalog: Catalog, name: str, folder: str, every: str | None = None) -> DataFrame:
+def track_ranges(
+    landing: Landing, zones: DataFrame, catalog: Catalog, name: str, folder: str, every: str | None = None
+) -> DataFrame:
     """Merge arriving sheets into a stored layer, and keep the elevation range of each parsed zone current.
 
-    All zones are measured at the first start. After that a batch measures only the zones on the
+    All zones are measured at the first start. After that a batch measures only the zones near the
     blocks it met; they are measured anew, because a replaced height may have been the extreme.
     """
     spark, table = catalog.spark, range_table(catalog.spark, folder)
-    zone_masks = materialize(rasterize(zones, ["zone_id"], catalog.level(name).grid))
 
     def record(ranges: DataFrame) -> None:
         number = len(table.journal.entries())
@@ -108,20 +114,19 @@ def track_ranges(landing: Landing, zones: DataFrame, catalog: Catalog, name: str
 
     def handle(sheets: DataFrame, entry: Folder, number: int) -> None:
         met = merge_sheets(catalog, name, sheets, (entry / "refused").uri)
-        affected = zone_masks.join(met.hint("merge"), BLOCK_KEY, "left_semi").select("zone_id").distinct()
-        record(_ranges(lookup(zone_masks, affected, ["zone_id"], "left_semi", by=BLOCK_KEY), catalog.layer(name)))
+        layer = catalog.layer(name)
+        record(_ranges(Cover.of_zones(zones, layer, zones_near(zones, Layer(layer.grid, met)))))
 
     if not table.journal.entries():
-        measured = zones.select("zone_id").join(_ranges(zone_masks, catalog.layer(name)), "zone_id", "left")
-        record(measured.fillna(0, ["valid_cells", "patched_cells"]))
+        measured = _ranges(Cover.of_zones(zones, catalog.layer(name)))
+        record(zones.select("zone_id").join(measured, "zone_id", "left").fillna(0, ["valid_cells", "patched_cells"]))
     run_batches(landing.stream(spark, schemas.SHEETS), Journal(spark, folder), handle, every)
     return table.read()
 
 
-def _ranges(zone_masks: DataFrame, layer: Layer) -> DataFrame:
-    pieces = Cover(zone_masks, ["zone_id"], layer).narrowed().pieces()
+def _ranges(cover: Cover) -> DataFrame:
     return (
-        masked_cells(unstitch(pieces))
+        masked_cells(unstitch(cover.pieces()))
         .groupBy("zone_id")
         .agg(
             *aggregates(

@@ -11,10 +11,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spate.runtime import materialize
+from spate.runtime import materialize, shuffle_partitions, temporary_settings
 from spate.sources.files import Folder
 from spate.sources.journal import Journal
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_batches(
     stream: DataFrame, journal: Journal, handle: Callable[[DataFrame, Folder, int], None], every: str | None
@@ -24,20 +32,21 @@ def run_batches(
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it ends
     when it has caught up with the files that were there at the start.
     """
+    spark = journal.spark
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # A batch is computed exactly once even if it is skipped, because that advances the stream's state.
         rows = materialize(rows)
         if number not in journal.entries():
             # Streams switch adaptive execution off; the work on a batch needs it to split hot keys.
-            adaptive = "spark.sql.adaptive.enabled"
-            rows.sparkSession.conf.set(adaptive, journal.spark.conf.get(adaptive))
-            try:
+            with temporary_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
                 with journal.entry(number) as entry:
                     handle(rows, entry, number)
-            finally:
-                rows.sparkSession.conf.set(adaptive, "false")
 
+    # State lives on disk, not on the heap, unless the session has chosen a store itself.
+    state = {key: spark.conf.get(key, None) or default for key, default in _STATE_DEFAULTS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", (journal.folder / "checkpoint").uri)
-    writer.foreachBatch(on_batch).trigger(**trigger).start().awaitTermination()
+    with temporary_settings(spark, state | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
+        query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+    query.awaitTermination()

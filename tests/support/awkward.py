@@ -62,7 +62,9 @@ def write_tables(folder: Path, **tables: list[tuple]) -> Path:
     for name, fields in _SCHEMAS.items():
         schema = pa.schema([(column, _TYPES[kind]) for column, kind in map(str.split, fields.split(","))])
         rows = grids if name == "layer_grids" else tables.get(name, [])
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet"
+        )
     return folder
 
 
@@ -237,18 +239,37 @@ def _probes(chance: random.Random) -> list[tuple]:
 def _requests(chance: random.Random, shapes: list[str | None]) -> list[tuple]:
     def body() -> str | None:
         (lowest, highest), (lng, lat) = _range(chance), _point(chance)
-        levels = _rarely(chance, [_level(chance) for _ in range(chance.randrange(4))], [1, None], ["1"], "[1]", [[1]], 2)
-        members = {"minElevation": lowest, "maxElevation": highest, "floodLevel": _level(chance), "lng": lng, "lat": lat}
-        text = json.dumps({name: None if value != value else value for name, value in members.items()} | {"floodLevels": levels})
+        levels = _rarely(
+            chance, [_level(chance) for _ in range(chance.randrange(4))], [1, None], ["1"], "[1]", [[1]], 2
+        )
+        members = {
+            "minElevation": lowest, "maxElevation": highest, "floodLevel": _level(chance), "lng": lng, "lat": lat
+        }
+        text = json.dumps(
+            {name: None if value != value else value for name, value in members.items()} | {"floodLevels": levels}
+        )
         polygon = _rarely(chance, chance.choice(shapes[:9] + shapes[13:40]), '"{}"', "{}", "[]") or "null"
         text = f'{{"multiPolygon": {polygon}, {text[1:]}'.replace("Infinity", "1e999")
-        faults = [text.replace("293.0", '"293"'), text.replace("floodLevel", "FLOODLEVEL"), text + "x", f"[{text}]", "", None]
+        faults = [
+            text.replace("293.0", '"293"'), text.replace("floodLevel", "FLOODLEVEL"), text + "x", f"[{text}]", "", None
+        ]
         return _rarely(chance, text.replace("290.0", "2.9e2"), *faults)
 
     def path() -> str:
         key = "/".join(map(str, _tile_key(chance)))
-        usual = chance.choice(["/elevation", "/flood-percentages/", f"/flood-tiles/{key}.png", f"/flood-value/0{key}?x"])
-        return _rarely(chance, usual, "/ping", "/ELEVATION", "/elevations", "/flood-tiles", f"/flood-value/1/1/{10**30}", "/flood-tiles/٣/1/1")
+        usual = chance.choice(
+            ["/elevation", "/flood-percentages/", f"/flood-tiles/{key}.png", f"/flood-value/0{key}?x"]
+        )
+        return _rarely(
+            chance,
+            usual,
+            "/ping",
+            "/ELEVATION",
+            "/elevations",
+            "/flood-tiles",
+            f"/flood-value/1/1/{10**30}",
+            "/flood-tiles/٣/1/1",
+        )
 
     return [(n, _time(chance), path(), body()) for n in range(260)]
 
@@ -257,7 +278,9 @@ def _source_grids(chance: random.Random, count: int) -> list[tuple]:
     """System, corner, cell size and samples of overlapping sources; the first two need several windows."""
     sources = []
     for n in range(count):
-        rows, cols = np.indices([(9, 300), (270, 7)][n] if n < 2 else (chance.randrange(1, 30), chance.randrange(1, 30)))
+        rows, cols = np.indices(
+            [(9, 300), (270, 7)][n] if n < 2 else (chance.randrange(1, 30), chance.randrange(1, 30))
+        )
         samples = np.round(_terrain(cols + n, rows) + n / 3, 2)
         samples[(rows * 5 + cols * 3) % 41 == 1] = -9999
         corner = at(*(chance.randrange(-10, 110) + chance.choice([0, 0.27]) for _ in "xy"))
@@ -275,8 +298,31 @@ def _sheets(chance: random.Random) -> list[tuple]:
         mark = chance.choice([-9999.0, None])
         cells = [z if z != -9999 else mark or chance.choice([None, NAN, INF]) for z in samples.ravel().tolist()]
         surveyed = chance.choice([None, START + timedelta(hours=20), _time(chance)])
-        sheets.append((n, surveyed, epsg, *corner, *cell, *samples.shape[::-1], chance.choice([None, "int16", "Float"]), mark, cells))
-    faults = [(2, 26914), (2, None), (3, NAN), (5, 0.0), (6, INF), (6, None), (7, None), (8, -1), (11, None), (11, [1.0] * 1001)]
+        sheets.append(
+            (
+                n,
+                surveyed,
+                epsg,
+                *corner,
+                *cell,
+                *samples.shape[::-1],
+                chance.choice([None, "int16", "Float"]),
+                mark,
+                cells,
+            )
+        )
+    faults = [
+        (2, 26914),
+        (2, None),
+        (3, NAN),
+        (5, 0.0),
+        (6, INF),
+        (6, None),
+        (7, None),
+        (8, -1),
+        (11, None),
+        (11, [1.0] * 1001),
+    ]
     broken = [(100 + n, *sheets[3][1:field], value, *sheets[3][field + 1 :]) for n, (field, value) in enumerate(faults)]
     on_grid = (START, 4269, *at(70, 100), GRID.w, GRID.h, 4, 4, "float32", None)
     diagonal = [300.0 + n * n if n % 5 == 0 else None for n in range(16)]
@@ -291,7 +337,9 @@ def _files(chance: random.Random) -> list[tuple]:
         ("i4", {"compression": 8, "predictor": 2, "order": ">", "tile": 16}),
         ("f4", {"compression": 5}),
     ]
-    names = ["a/{}.tif", "a/deep/er/{}.TIFF", "b c/{} (copy)%20.tif", "_{}.tif", "k=v/é[{}]*", ".hidden/{}.tif", "{}:x.tif"]
+    names = [
+        "a/{}.tif", "a/deep/er/{}.TIFF", "b c/{} (copy)%20.tif", "_{}.tif", "k=v/é[{}]*", ".hidden/{}.tif", "{}:x.tif"
+    ]
     files = {}
     for n, (epsg, corner, cell, samples) in enumerate(_source_grids(chance, 21)):
         kind, options = encodings[n % len(encodings)]

@@ -17,7 +17,8 @@ def assert_rows(actual: list[dict], expected, keys: int, tolerance: float = 0.0)
     assert len(got) == len(actual), "a key is repeated"
     assert len(wanted) == len(expected) > 0
     missing, extra = wanted.keys() - got.keys(), got.keys() - wanted.keys()
-    assert not missing and not extra, f"{len(missing)} missing {list(missing)[:3]}, {len(extra)} extra {list(extra)[:3]}"
+    assert not missing, f"{len(missing)} rows are missing, such as {list(missing)[:3]}"
+    assert not extra, f"{len(extra)} rows are extra, such as {list(extra)[:3]}"
     for key, row in wanted.items():
         assert is_close(got[key], row, tolerance), f"got {str(got[key])[:300]}, expected {str(row)[:300]}"
 

@@ -50,7 +50,9 @@ def lzw_expand(data: bytes) -> bytes:
         out.append(last := word)
 
 
-def make_tiff(samples, epsg, corner, cell, *, order="<", compression=1, predictor=1, tile=None, strip=7, nodata=None, tags=()):
+def make_tiff(
+    samples, epsg, corner, cell, *, order="<", compression=1, predictor=1, tile=None, strip=7, nodata=None, tags=()
+):
     """A GeoTIFF of a 2-D array. ``tags`` adds, replaces or, with None, removes fields."""
     height, width = samples.shape
     size = samples.dtype.itemsize

@@ -38,5 +38,7 @@ def rectangle(left: float, top: float, right: float, bottom: float) -> list:
 
 
 def zones_of(spark, shapes: list[list]):
-    rows = [(n, None, json.dumps({"type": "MultiPolygon", "coordinates": polygons})) for n, polygons in enumerate(shapes)]
+    rows = [
+        (n, None, json.dumps({"type": "MultiPolygon", "coordinates": polygons})) for n, polygons in enumerate(shapes)
+    ]
     return usable_zones(parse_zones(small_table(spark, rows, schemas.ZONES)))

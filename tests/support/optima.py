@@ -28,7 +28,9 @@ def least_logistic_error(levels: np.ndarray, shares: np.ndarray) -> float:
 
 @cache
 def _logistic_curves(levels: tuple) -> tuple[np.ndarray, np.ndarray]:
-    midpoints = np.concatenate([np.linspace(-5, 15, 801), 5 + np.geomspace(10, 1e5, 150), 5 - np.geomspace(10, 1e5, 150)])
+    midpoints = np.concatenate(
+        [np.linspace(-5, 15, 801), 5 + np.geomspace(10, 1e5, 150), 5 - np.geomspace(10, 1e5, 150)]
+    )
     logits = (midpoints[:, None, None] - np.array(levels)) / np.geomspace(0.01, 1e4, 150)[:, None]
     curves = np.exp(-np.logaddexp(0, logits)).reshape(-1, len(levels))
     return curves, (curves**2).sum(axis=1)

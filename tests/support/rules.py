@@ -137,7 +137,9 @@ def cells_inside(geom, grid: PlainGrid, tile=None) -> list[tuple[int, int]]:
     if tile:
         left, right = max(left, tile[0] * grid.tile), min(right, (tile[0] + 1) * grid.tile - 1)
         top, bottom = max(top, tile[1] * grid.tile), min(bottom, (tile[1] + 1) * grid.tile - 1)
-    hits = inside(projected(geom, grid.epsg), *grid.centre(np.arange(left, right + 1), np.arange(top, bottom + 1)[:, None]))
+    hits = inside(
+        projected(geom, grid.epsg), *grid.centre(np.arange(left, right + 1), np.arange(top, bottom + 1)[:, None])
+    )
     return [(left + col, top + row) for row, col in np.argwhere(hits).tolist()]
 
 
@@ -172,15 +174,17 @@ def touch(geom, zoom, x, y) -> str | None:
 
 
 def source_box(source: dict) -> tuple[float, float, float, float]:
-    right, bottom = source["xmin"] + source["n_cols"] * source["cell_w"], source["ymax"] - source["n_rows"] * source["cell_h"]
-    return source["xmin"], bottom, right, source["ymax"]
+    width, height = source["n_cols"] * source["cell_w"], source["n_rows"] * source["cell_h"]
+    return source["xmin"], source["ymax"] - height, source["xmin"] + width, source["ymax"]
 
 
 def bilinear(sample_at, across: float, down: float) -> float | None:
     """``across`` and ``down`` count cells from the top-left corner; ``sample_at`` gives None for NoData."""
     col, row = math.floor(across - 0.5), math.floor(down - 0.5)
     dx, dy = across - 0.5 - col, down - 0.5 - row
-    corners = [(sample_at((col + i, row + j)), (dx if i else 1 - dx) * (dy if j else 1 - dy)) for j in (0, 1) for i in (0, 1)]
+    corners = [
+        (sample_at((col + i, row + j)), (dx if i else 1 - dx) * (dy if j else 1 - dy)) for j in (0, 1) for i in (0, 1)
+    ]
     weight = sum(w for z, w in corners if z is not None)
     return sum(z * w for z, w in corners if z is not None) / weight if weight >= 1e-9 else None
 

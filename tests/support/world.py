@@ -110,7 +110,11 @@ class World:
     def views(self) -> list[dict]:
         views = [row | {"key": (row["zoom"], row["tile_x"], row["tile_y"])} for row in self.distinct("tile_views")]
         views = [row | {"numbers": (row["min_elevation"], row["max_elevation"], row["flood_level"])} for row in views]
-        return [row for row in views if rules.is_tile(*row["key"]) and row["zone_id"] in self.zones and finite(*row["numbers"])]
+        return [
+            row
+            for row in views
+            if rules.is_tile(*row["key"]) and row["zone_id"] in self.zones and finite(*row["numbers"])
+        ]
 
     @cached_property
     def located(self) -> list[dict]:
@@ -118,7 +122,9 @@ class World:
 
     @cached_property
     def probes(self) -> list[dict]:
-        return [row for row in self.located if row["zoom"] in range(31) and finite(row["min_elevation"], row["flood_level"])]
+        return [
+            row for row in self.located if row["zoom"] in range(31) and finite(row["min_elevation"], row["flood_level"])
+        ]
 
     @cached_property
     def requests(self) -> list[dict]:
@@ -134,7 +140,9 @@ class World:
             return has_header and len(row["cells"] or []) == row["n_cols"] * row["n_rows"]
 
         usable = sorted(filter(is_usable, self.distinct("survey_sheets")), key=lambda row: row["sheet_id"])
-        return [row | {"cells": [z if finite(z) and z != row["nodata"] else None for z in row["cells"]]} for row in usable]
+        return [
+            row | {"cells": [z if finite(z) and z != row["nodata"] else None for z in row["cells"]]} for row in usable
+        ]
 
     @cache
     def newest_heights(self, grid: PlainGrid) -> dict:

@@ -11,7 +11,8 @@ from spate.grid import BLOCK_KEY
 from spate.layer import Layer
 from spate.operators.columns import small_table
 from spate.sources import schemas
-from spate.sources.catalog import REGION_BITS, Catalog
+from spate.sources.attributes import REGION_BITS
+from spate.sources.catalog import Catalog
 from tests.support.frames import GRID, layer_of
 
 FAR = 2**REGION_BITS
@@ -32,7 +33,9 @@ def catalog(spark, tmp_path):
 
 
 def test_rewriting_one_zoom_leaves_the_rest_alone(spark, catalog):
-    catalog.write("map", {1: GRID, 2: GRID}, flat_blocks(spark, {(0, 0): 1}, 1).union(flat_blocks(spark, {(0, 0): 2}, 2)))
+    catalog.write(
+        "map", {1: GRID, 2: GRID}, flat_blocks(spark, {(0, 0): 1}, 1).union(flat_blocks(spark, {(0, 0): 2}, 2))
+    )
     catalog.write("base", {0: GRID}, flat_blocks(spark, {(-3, 4): 3}))
     untouched = catalog.level("map", 1), catalog.level("base")
     catalog.write("map", {2: GRID}, flat_blocks(spark, {(5, 5): 9}, 2))

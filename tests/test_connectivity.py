@@ -53,7 +53,11 @@ def test_voids_of_exactly_the_limit_are_filled_however_long_they_are(spark):
     ground = np.random.default_rng(5).normal(100, 5, (64, 448))
     ground[3, 20:420] = ground[7, 20:421] = ground[20:40, 54:74] = np.nan
     ground[20:40, 200:220] = ground[40, 220] = ground[60:, 300] = np.nan
-    filled = rows_of(fill_voids(layer_of(spark, ground).blocks, square_blocks=2).select("cell_col", "cell_row", "fill_round", "elevation"))
+    filled = rows_of(
+        fill_voids(layer_of(spark, ground).blocks, square_blocks=2).select(
+            "cell_col", "cell_row", "fill_round", "elevation"
+        )
+    )
     assert len(filled) == 800
     assert_rows(filled, filled_voids(cells_of(ground)), 2, 1e-12)
 

@@ -30,7 +30,9 @@ def evaluate(spark, *columns):
 
 
 def test_ground_at_the_surface_is_dry_and_the_order_of_arithmetic_is_kept(spark):
-    at_surface, just_wet, below_datum = evaluate(spark, depth(298.0, 293.0, 5.0), depth(293.7, 293.0, 0.7), depth(290.0, 293.0, 0.0))
+    at_surface, just_wet, below_datum = evaluate(
+        spark, depth(298.0, 293.0, 5.0), depth(293.7, 293.0, 0.7), depth(290.0, 293.0, 0.0)
+    )
     assert at_surface is None and below_datum == 3.0
     assert just_wet > 0 and not 293.7 < 293.0 + 0.7
 
@@ -48,7 +50,9 @@ def test_the_water_line_is_the_first_dry_double(spark):
 
 
 def test_the_water_line_survives_overflow(spark):
-    assert evaluate(spark, water_line("1.7e308", "1.7e308"), water_line("(-1.7e308)", "(-1.7e308)")) == (math.inf, -math.inf)
+    assert evaluate(
+        spark, water_line("1.7e308", "1.7e308"), water_line("(-1.7e308)", "(-1.7e308)")
+    ) == (math.inf, -math.inf)
 
 
 def test_legend():
@@ -59,7 +63,9 @@ def test_legend():
 def test_map_grid(spark):
     extent = evaluate(spark, *Grid.map(12).tile_extent(F.lit(956), F.lit(1531)))
     assert extent == pytest.approx((-10684062.066, 5048512.844, -10674278.126, 5058296.784), abs=1e-3)
-    point = small_table(spark, [(-95.93, 41.28, 12, 956, 1531)], "lng double, lat double, zoom int, tile_x int, tile_y int")
+    point = small_table(
+        spark, [(-95.93, 41.28, 12, 956, 1531)], "lng double, lat double, zoom int, tile_x int, tile_y int"
+    )
     placed = with_map_position(point).first()
     assert (placed.pixel_col, placed.pixel_row, placed.in_named_tile) == (135, 119, True)
     sides = (10.0, Grid.map(12).cell_w * (1 - 1e-10), 1e9, 1e-9)

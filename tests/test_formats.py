@@ -78,7 +78,11 @@ def test_no_cut_file_is_readable():
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
-@given(st.sampled_from([1, 5, 8]), st.sampled_from([None, 16]), st.dictionaries(st.integers(1, 340), st.integers(0, 255), max_size=4))
+@given(
+    st.sampled_from([1, 5, 8]),
+    st.sampled_from([None, 16]),
+    st.dictionaries(st.integers(1, 340), st.integers(0, 255), max_size=4),
+)
 def test_damage_raises_nothing_but_tiff_errors(compression, tile, damage):
     content = bytearray(make_tiff(SAMPLES[:9, :9].astype("i2"), *PLACE, compression=compression, tile=tile, nodata=7))
     for position, byte in damage.items():
@@ -96,7 +100,9 @@ def test_written_tiffs_are_read_by_another_reader(epsg):
     np.testing.assert_array_equal(np.array(cells, float), samples.ravel())
 
 
-@pytest.mark.parametrize(("left", "top", "width", "height"), [(0, 0, 256, 256), (255, 255, 1, 1), (9, 0, 3, 2), (7, 100, 5, 9)])
+@pytest.mark.parametrize(
+    ("left", "top", "width", "height"), [(0, 0, 256, 256), (255, 255, 1, 1), (9, 0, 3, 2), (7, 100, 5, 9)]
+)
 def test_png_pixels(left, top, width, height):
     pixels = np.random.default_rng(3).integers(1, 256, (height, width, 4), np.uint8)
     expected = {(left + c, top + r): pixels[r, c].tobytes().hex().upper() for r, c in np.ndindex(height, width)}

@@ -93,7 +93,9 @@ def test_prepared_tiles_are_accepted_by_ingest(spark, command, awkward, tmp_path
     command("prepare-dem", *tables, awkward.folder, tmp_path / "dem")
     assert command("ingest-base", tmp_path / "dem/tiles", tmp_path / "catalog") == 0
     assert json_lines(tmp_path, "catalog/refused/*/*/part-*") == []
-    assert spark.read.parquet(str(tmp_path / "dem/refused_zones")).count() == len(awkward.rows("zones")) - len(awkward.zones)
+    assert spark.read.parquet(
+        str(tmp_path / "dem/refused_zones")
+    ).count() == len(awkward.rows("zones")) - len(awkward.zones)
     assert spark.read.parquet(str(tmp_path / "dem/refused_sheets")).where("problem IS NOT NULL").count() == 10
 
 
@@ -140,7 +142,9 @@ def test_the_service_answers_from_fresh_layers_and_never_twice(spark, command, t
 
     assert sorted(row.request_id for row in answers.collect()) == [0, 1, 2, 3, 4]
     responses = [tuple(line.values()) for line in json_lines(tmp_path, "out/entries/*/responses/*/part-*")]
-    assert sorted(responses) == [(0, {"maxElevation": 302, "minElevation": 293}), (1, [0.5, 0.1]), (3, {"floodValue": None})]
+    assert sorted(responses) == [
+        (0, {"maxElevation": 302, "minElevation": 293}), (1, [0.5, 0.1]), (3, {"floodValue": None})
+    ]
     (picture,) = tmp_path.glob("out/entries/*/responses/tiles/*/2.png")
     assert set(coloured_pixels(picture.read_bytes()).values()) == set(rules.COLOURS[:2])
     assert [line["status"] for line in json_lines(tmp_path, "out/entries/*/refused/part-*")] == ["unknown_route"]

@@ -36,7 +36,9 @@ def test_breaks_between_depths_far_closer_than_the_first_bins(spark):
 
 @pytest.mark.parametrize("depths", [[], [2.5], [1.0, 1.0 + 2**-52, 500.0], [0.1 * n for n in range(1, 8)]])
 def test_few_distinct_depths_each_get_a_class(spark, depths):
-    rows = natural_breaks(small_table(spark, [(depth, 3) for depth in depths * 2], "depth double, weight bigint")).collect()
+    rows = natural_breaks(
+        small_table(spark, [(depth, 3) for depth in depths * 2], "depth double, weight bigint")
+    ).collect()
     assert [(row.upper_break, row.wet_cells) for row in rows] == [(depth, 6) for depth in depths]
 
 
@@ -49,7 +51,9 @@ def test_few_distinct_curves_each_get_a_cluster(spark):
 def test_clusters_do_not_depend_on_partitioning(spark):
     curves = np.sort(np.random.default_rng(2).random((400, 4)), axis=1)
     rows = small_table(spark, list(enumerate(curves.tolist())), "zone_id bigint, curve array<double>")
-    assert sorted(cluster_curves(rows.repartition(7), 4).collect()) == sorted(cluster_curves(rows.coalesce(1), 4).collect())
+    assert sorted(cluster_curves(rows.repartition(7), 4).collect()) == sorted(
+        cluster_curves(rows.coalesce(1), 4).collect()
+    )
 
 
 def test_inpainting_restores_a_sloping_plane(spark):

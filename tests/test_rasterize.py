@@ -8,8 +8,8 @@ from spate.grid import Grid
 from spate.layer import Layer
 from spate.operators.cells import masked_places
 from spate.operators.columns import small_table
+from spate.operators.containment import join_shapes
 from spate.operators.cover import Cover
-from spate.operators.points import join_zones
 from spate.operators.rasterize import rasterize
 from tests.support import rules
 from tests.support.frames import GRID, layer_of, rectangle, ring, zones_of
@@ -30,7 +30,9 @@ def tangles(count):
     def tangle():
         return ring(*[(chance.randint(-80, 80) / 2, chance.randint(-80, 80) / 2) for _ in range(chance.randint(3, 9))])
 
-    return [[[tangle() for _ in range(chance.randint(1, 2))] for _ in range(chance.randint(1, 3))] for _ in range(count)]
+    return [
+        [[tangle() for _ in range(chance.randint(1, 2))] for _ in range(chance.randint(1, 3))] for _ in range(count)
+    ]
 
 
 def closed(shape):
@@ -63,7 +65,9 @@ def test_a_shape_around_the_world_costs_only_its_part_over_the_layer(spark):
 
 def test_points_on_edges_and_corners(spark):
     shapes, points = tangles(12), ring(*[(col / 2, row / 2) for col in range(-81, 82, 3) for row in range(-81, 82)])
-    inside = join_zones(small_table(spark, points, "lng double, lat double"), zones_of(spark, shapes), GRID)
+    shapes.append([[ring((-11000, 900), (11000, -900), (0, 5000))]])
+    zones = zones_of(spark, shapes).select("zone_id", "geom")
+    inside = join_shapes(small_table(spark, points, "lng double, lat double"), zones, GRID)
     expected = [
         (*points[n], zone)
         for zone, shape in enumerate(shapes)

@@ -65,7 +65,9 @@ def test_hazard_layer_of_a_hot_zone(spark, hot_zone):
     hazard = valid_cells(depths.hazard_layer(small_table(spark, floods, FLOODS), cover).blocks)
     found = hazard.selectExpr("cell_col", "cell_row", "wet_scenarios[place]", "-elevation", "scenario_ids[place]")
     by_cell = rules.grouped(
-        (cell, (-depth, n)) for n, _, datum, level in floods for cell, depth in rules.depths(cells, datum, level).items()
+        (cell, (-depth, n)) for n, _, datum, level in floods for cell, depth in rules.depths(
+            cells, datum, level
+        ).items()
     )
     assert_rows(rows_of(found), [(*cell, len(wet), *min(wet)) for cell, wet in by_cell.items()], 2)
 
@@ -81,7 +83,9 @@ def test_a_heap_of_sources_on_one_block(spark):
 def test_heaps_of_copies_and_near_copies(spark):
     chance = random.Random(2)
     boxes = [(2, 2, 12, 12)] * 140 + [
-        tuple(side + chance.randint(-2, 2) for side in chance.choice([(5, 5, 22, 22), (22, 20, 37, 37)])) for _ in range(170)
+        tuple(
+            side + chance.randint(-2, 2) for side in chance.choice([(5, 5, 22, 22), (22, 20, 37, 37)])
+        ) for _ in range(170)
     ]
     cells = [{(c, r) for c in range(left, right) for r in range(top, bottom)} for left, top, right, bottom in boxes]
     shared = {(a, b): len(cells[a] & cells[b]) for a, b in combinations(range(len(boxes)), 2)}
