@@ -1,43 +1,53 @@
-"""Strict access to JSON text through Spark's variant type. Functions take and return SQL expressions.
+"""Strict access to JSON text through Spark's variant type. Everything here returns SQL expressions.
 
-Spark's casts are lenient: they read ``"1.5"`` and ``true`` as numbers. These functions check what
-the text really held, and give null for anything of the wrong kind.
+Spark's casts are lenient: they read ``"1.5"`` and ``true`` as numbers. These check what the text
+really held, and give null for anything of the wrong kind.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 _END = "end of text"
-_NUMBERS_AND_LISTS = r"^[-+.0-9E,\[\]]+$"
+_NUMBERS_AND_LISTS = r"^[-+.0-9E,\[\]]++$"
 
 
 def parse(text: str) -> str:
-    """The JSON value that is the whole of ``text``, or null."""
+    """A document for :class:`Value` to read, or null unless the whole of ``text`` is one JSON value."""
     # Spark stops reading after the first value; the marker is reached only if nothing follows it.
     wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
-    whole = f"if(try_variant_get(pair, '$[1]', 'string') = '{_END}', try_variant_get(pair, '$[0]'), NULL)"
-    return f"transform(array({wrapped}), pair -> {whole})[0]"
+    return f"transform(array({wrapped}), pair -> if(try_variant_get(pair, '$[1]', 'string') = '{_END}', pair, NULL))[0]"
 
 
-def member(value: str, name: str) -> str:
-    """A member of an object, by its case-sensitive name."""
-    return f"try_variant_get({value}, '$.{name}')"
+class Value(NamedTuple):
+    """A place in the parsed ``document`` column; by default, the whole."""
 
+    document: str
+    path: str = "$[0]"
 
-def is_object(value: str) -> str:
-    """Whether a value is an object."""
-    return f"coalesce(startswith(to_json({value}), '{{'), false)"
+    def member(self, name: str) -> Value:
+        """A member of an object, by its case-sensitive name."""
+        return Value(self.document, f"{self.path}.{name}")
 
+    def string(self) -> str:
+        """A string; other kinds come as their JSON text."""
+        return f"try_variant_get({self.document}, '{self.path}', 'string')"
 
-def only_numbers(value: str) -> str:
-    """The compact text of a value that is nothing but finite numbers and lists; otherwise empty or null."""
-    return f"regexp_extract(to_json({value}), r'{_NUMBERS_AND_LISTS}', 0)"
+    def is_object(self) -> str:
+        """Whether there is an object here."""
+        return f"coalesce(startswith({self._text()}, '{{'), false)"
 
+    def only_numbers(self) -> str:
+        """The compact text of a value that is nothing but finite numbers and lists; otherwise empty or null."""
+        return f"regexp_extract({self._text()}, r'{_NUMBERS_AND_LISTS}', 0)"
 
-def number(value: str) -> str:
-    """A finite number."""
-    return f"try_cast({only_numbers(value)} AS double)"
+    def number(self) -> str:
+        """A finite number."""
+        return f"try_cast({self.only_numbers()} AS double)"
 
+    def number_list(self) -> str:
+        """A list, maybe empty, of finite numbers."""
+        return f"from_json({self.only_numbers()}, 'array<double>')"
 
-def number_list(value: str) -> str:
-    """A list, maybe empty, of finite numbers."""
-    return f"from_json({only_numbers(value)}, 'array<double>')"
+    def _text(self) -> str:
+        return f"to_json(try_variant_get({self.document}, '{self.path}'))"

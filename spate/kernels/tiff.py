@@ -50,6 +50,7 @@ class TiffReader:
         (count,) = struct.unpack(self._order + "H", self._bytes(start, 2))
         entries = struct.iter_unpack(self._order + "HHI4s", self._bytes(start + 2, 12 * count + 4)[:-4])
         self._fields = {tag: field for tag, *field in entries}
+        self._check_complete()
         self._read_sample_format()
         self._read_layout()
         self.grid = self._read_grid()
@@ -67,6 +68,12 @@ class TiffReader:
         with np.errstate(over="ignore", invalid="ignore"):
             return np.where(np.isfinite(samples) & (samples != self._nodata), samples.astype(np.float64), np.nan)
 
+    def _check_complete(self) -> None:
+        for field_type, count, inline in self._fields.values():
+            size = count * np.dtype(FIELD_TYPES.get(field_type, "u1")).itemsize
+            if size > 4 and struct.unpack(self._order + "I", inline)[0] + size > self._size:
+                raise TiffError("file is cut short")
+
     def _read_sample_format(self) -> None:
         if self._number(BANDS, 1) != 1:
             raise TiffError("more than one band")

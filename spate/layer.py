@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -26,18 +26,10 @@ class BlockBounds(NamedTuple):
     max_col: int
     max_row: int
 
-    def meet(self, other: BlockBounds) -> BlockBounds | None:
-        """Bounds on the blocks that are in both, or None if there can be none."""
-        both = BlockBounds(
-            self.zoom,
-            min(self.blocks, other.blocks),
-            max(self.min_col, other.min_col),
-            max(self.min_row, other.min_row),
-            min(self.max_col, other.max_col),
-            min(self.max_row, other.max_row),
-        )
-        meets = self.zoom == other.zoom and both.min_col <= both.max_col and both.min_row <= both.max_row
-        return both if meets else None
+
+def few_keys(spark: SparkSession, count: int) -> bool:
+    """Whether this many block keys fit the session's broadcast limit."""
+    return count * _KEY_BYTES <= broadcast_limit(spark)
 
 
 class Layer:
@@ -104,11 +96,10 @@ class Layer:
             return self
         keys = materialize(wanted.select(*self.key).where(self._within(self.bounds)).distinct())
         asked = self._measure(keys)
-        bounds = [both for box in self.bounds for other in asked if (both := box.meet(other))]
-        blocks = self.blocks.where(self._within(bounds))
-        if sum(box.blocks for box in asked) * _KEY_BYTES <= broadcast_limit(blocks.sparkSession):
-            blocks = blocks.join(F.broadcast(keys), self.key, "left_semi")
-        return Layer(self.grid, blocks, bounds)
+        blocks = self.blocks.where(self._within(asked))
+        if few_keys(blocks.sparkSession, sum(box.blocks for box in asked)):
+            return Layer(self.grid, blocks.join(F.broadcast(keys), self.key, "left_semi"), asked)
+        return Layer(self.grid, blocks, self.bounds)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row the block that its key names.

@@ -23,13 +23,15 @@ _CELL_KEY = [
 ]
 
 
+def all_cells(blocks: DataFrame) -> DataFrame:
+    """One row per cell: adds its ``place`` in the block, its key, and its ``elevation``, null for NoData."""
+    cells = blocks.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (place, elevation)")
+    return cells.selectExpr("*", *_CELL_KEY).withColumn("elevation", finite_or_null("elevation"))
+
+
 def valid_cells(blocks: DataFrame) -> DataFrame:
-    """One row per valid cell: adds its ``place`` in the block, ``cell_col``, ``cell_row``, ``elevation``."""
-    return (
-        blocks.selectExpr("*", "posexplode(cells) AS (place, value)")
-        .selectExpr("* EXCEPT (cells, value)", *_CELL_KEY, "double(value) AS elevation")
-        .where(is_finite("elevation"))
-    )
+    """Like :func:`all_cells`, without NoData."""
+    return all_cells(blocks).where("elevation IS NOT NULL")
 
 
 def masked_places(pieces: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY, Extent, Grid
-from spate.operators.columns import aggregates, compute_once, each
+from spate.operators.columns import aggregates, each
 from spate.operators.shapes import crossing_x, edges
 from spate.operators.skew import spread
 
@@ -90,15 +90,8 @@ def unite(shape_masks: DataFrame, keys: list[str]) -> DataFrame:
 
 def _to_masks(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Masks from rows that each give some ``bits`` of one ``line`` of a block."""
-    block = [*keys, *BLOCK_KEY]
-    by_line = (
-        lines.groupBy(*block, "line")
-        .agg(*aggregates(bits="bit_or(bits)"))
-        .groupBy(*block)
-        .agg(*aggregates(lines="map_from_entries(collect_list(struct(line, bits)))"))
-    )
-    mask = F.expr(f"transform(sequence(0, {BLOCK - 1}), line -> coalesce(lines[line], 0))")
-    return compute_once(by_line, {"mask": mask}).drop("lines")
+    entries = ", ".join(f"bit_or(if(line = {line}, bits, 0))" for line in range(BLOCK))
+    return lines.groupBy(*keys, *BLOCK_KEY).agg(*aggregates(mask=f"array({entries})"))
 
 
 def _clamp(value: Column, limits: tuple | None) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions import json
@@ -59,29 +59,15 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
     """
     requests = spread(routed(log, routes).dropDuplicates(["request_id"]))
     parsed = requests.selectExpr("*", f"{json.parse('body_json')} AS body")
-    polygon = json.member("body", MEMBERS["geom"])
-    fields = {
-        name: f"try_cast(regexp_extract(url_path, '{_TILE_PATH}', {n}) AS int)" for n, name in enumerate(MAP_KEY, 1)
-    }
-    for name in MEMBERS.keys() - {"geom"}:
-        read = json.number_list if name == "flood_levels" else json.number
-        fields[name] = read(json.member("body", MEMBERS[name]))
-    fields["has_polygon"] = f"geom IS NOT NULL OR {json.is_object(polygon)}"
-    lacking = " OR ".join(
-        f"({_needs(name)} AND {'NOT has_polygon' if name == 'geom' else f'{name} IS NULL'})" for name in MEMBERS
-    )
-    has_geometry = F.when(F.expr(_needs("geom")), F.isnotnull("geom")).otherwise(is_usable_point("lng", "lat"))
-    status = (
-        F.when(F.expr(f"route = '{OTHER}'"), "unknown_route")
-        .when(F.expr(_needs("zoom")) & ~has_map_key(), "bad_tile")
-        .when(F.expr(lacking), "bad_body")
-        .when(~has_geometry, "bad_geometry")
-        .otherwise("ok")
-    )
-    typed = compute_once(with_geometry(parsed, polygon), {name: F.expr(fields[name]) for name in sorted(fields)})
-    judged = typed.withColumn("status", status)
+    members = {name: json.Value("body").member(member) for name, member in MEMBERS.items()}
+    polygon, levels = members.pop("geom"), members.pop("flood_levels")
+    fields = {name: member.number() for name, member in members.items()}
+    fields |= {"flood_levels": levels.number_list(), "has_polygon": f"geom IS NOT NULL OR {polygon.is_object()}"}
+    for group, name in enumerate(MAP_KEY, 1):
+        fields[name] = f"try_cast(regexp_extract(url_path, '{_TILE_PATH}', {group}) AS int)"
+    typed = compute_once(with_geometry(parsed, polygon), {name: F.expr(field) for name, field in fields.items()})
     arguments = [f"if(status = 'ok' AND {_needs(name)}, {name}, NULL) AS {name}" for name in (*MAP_KEY, *MEMBERS)]
-    return judged.selectExpr(*requests.columns, "status", *arguments)
+    return typed.withColumn("status", _status()).selectExpr(*requests.columns, "status", *arguments)
 
 
 def accepted(requests: DataFrame, route: str) -> DataFrame:
@@ -95,6 +81,19 @@ def refused(requests: DataFrame) -> DataFrame:
     return requests.where("status != 'ok'").drop(*MAP_KEY, *MEMBERS)
 
 
+def _status() -> Column:
+    is_missing = {name: f"{name} IS NULL" for name in MEMBERS} | {"geom": "NOT has_polygon"}
+    lacks_member = " OR ".join(f"({_needs(name)} AND {missing})" for name, missing in is_missing.items())
+    has_geometry = F.when(F.expr(_needs("geom")), F.isnotnull("geom")).otherwise(is_usable_point("lng", "lat"))
+    return (
+        F.when(F.col("route") == OTHER, "unknown_route")
+        .when(F.expr(_needs("zoom")) & ~has_map_key(), "bad_tile")
+        .when(F.expr(lacks_member), "bad_body")
+        .when(~has_geometry, "bad_geometry")
+        .otherwise("ok")
+    )
+
+
 def _needs(column: str) -> str:
     names = ", ".join(f"'{name}'" for name, route in ROUTES.items() if column in route.columns)
     return f"route IN ({names})"

@@ -11,7 +11,7 @@ from spate.operators.columns import compute_once
 from spate.operators.skew import spread
 
 # No coordinates at all, or an empty list or a position of one number among them.
-_TOO_SHORT = r"^$|\[[^,\[\]]*\]"
+_TOO_SHORT = r"^$|\[[-+.0-9E]*+\]"
 
 _POSITIONS = f"""
     from_json(
@@ -29,7 +29,7 @@ _CLOSED_RINGS = f"""
 """
 
 _PROBLEM = f"""
-    CASE WHEN _geojson IS NULL THEN 'not JSON'
+    CASE WHEN NOT _is_json THEN 'not JSON'
          WHEN NOT coalesce(_kind IN ('MultiPolygon', 'Polygon'), false) THEN 'not a MultiPolygon or Polygon'
          WHEN _closed IS NULL THEN 'coordinates are not positions nested to match the type'
          WHEN greatest(array_max(_points.x), -array_min(_points.x)) > {MAX_LNG}
@@ -39,18 +39,18 @@ _PROBLEM = f"""
 """
 
 
-def with_geometry(rows: DataFrame, geojson: str) -> DataFrame:
-    """Add ``geom`` from SQL for a parsed GeoJSON value, or else a ``problem`` that says what is wrong.
+def with_geometry(rows: DataFrame, geojson: json.Value) -> DataFrame:
+    """Add ``geom`` from a parsed GeoJSON value, or else a ``problem`` that says what is wrong.
 
     A Polygon becomes a geometry of one polygon, open rings are closed and heights are dropped.
     Nothing else is repaired: the even-odd rule gives every winding and crossing a meaning.
     """
     checked = (
-        rows.selectExpr("*", f"{geojson} AS _geojson")
-        .selectExpr(
+        rows.selectExpr(
             "*",
-            "try_variant_get(_geojson, '$.type', 'string') AS _kind",
-            f"{json.only_numbers(json.member('_geojson', 'coordinates'))} AS _numbers",
+            f"{geojson.document} IS NOT NULL AS _is_json",
+            f"{geojson.member('type').string()} AS _kind",
+            f"{geojson.member('coordinates').only_numbers()} AS _numbers",
         )
         .selectExpr("*", f"{_CLOSED_RINGS} AS _closed")
         .selectExpr("*", "flatten(flatten(_closed)) AS _points")
@@ -62,7 +62,8 @@ def with_geometry(rows: DataFrame, geojson: str) -> DataFrame:
 
 def parse_zones(zones: DataFrame) -> DataFrame:
     """Add ``geom`` and ``problem`` to a table of ``zone_id`` and ``geojson`` text."""
-    return with_geometry(spread(zones), json.parse("geojson"))
+    parsed = spread(zones).selectExpr("*", f"{json.parse('geojson')} AS document")
+    return with_geometry(parsed, json.Value("document")).drop("document")
 
 
 def usable_zones(parsed: DataFrame) -> DataFrame:

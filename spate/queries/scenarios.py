@@ -126,6 +126,6 @@ def depth_geotiff_export(spark: SparkSession, folder: str) -> DataFrame:
         "n_cols",
         "n_rows",
         "valid_cells AS wet_cells",
-        "aggregate(cells, 0D, (total, depth) -> total + coalesce(depth, 0D)) / valid_cells AS mean_depth",
+        "try_divide(aggregate(array_compact(cells), 0D, (total, depth) -> total + depth), valid_cells) AS mean_depth",
         "file_bytes",
     )

@@ -12,7 +12,7 @@ from pyspark.sql.types import FloatType, StructType
 from spate.functions.zorder import z_key
 from spate.grid import BLOCK, Grid
 from spate.layer import BlockBounds
-from spate.operators.cells import valid_cells
+from spate.operators.cells import all_cells
 from spate.operators.columns import aggregates
 from spate.sources.files import Folder
 
@@ -31,7 +31,7 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class Region:
-    """One region of a layer: its folder, and the number, bounds and range of its valid cells."""
+    """One region of a layer: its folder and blocks, and the number, bounds and range of its valid cells."""
 
     key: int
     path: str
@@ -120,17 +120,24 @@ def square_key(bits: int = REGION_BITS) -> Column:
 
 def describe(name: str, grids: dict[int, Grid], blocks: DataFrame, path: str) -> list[Level]:
     """Measure blocks that have a ``zoom`` and are partitioned under ``path``; one row per region is collected."""
-    measures = aggregates(
-        blocks="count(DISTINCT block_col, block_row)",
-        valid_cells="count(*)",
-        min_col="min(cell_col)",
-        min_row="min(cell_row)",
-        max_col="max(cell_col)",
-        max_row="max(cell_row)",
-        min_elevation="min(elevation)",
-        max_elevation="max(elevation)",
+    valid = "FILTER (WHERE elevation IS NOT NULL)"
+    per_region = (
+        all_cells(blocks.withColumn("region", square_key()))
+        .groupBy("zoom", "region")
+        .agg(
+            *aggregates(
+                blocks="count_if(place = 0)",
+                valid_cells="count(elevation)",
+                min_col=f"min(cell_col) {valid}",
+                min_row=f"min(cell_row) {valid}",
+                max_col=f"max(cell_col) {valid}",
+                max_row=f"max(cell_row) {valid}",
+                min_elevation="min(elevation)",
+                max_elevation="max(elevation)",
+            )
+        )
+        .where("valid_cells > 0")
     )
-    per_region = valid_cells(blocks.withColumn("region", square_key())).groupBy("zoom", "region").agg(*measures)
     regions: dict[int, list[Region]] = {zoom: [] for zoom in grids}
     for zoom, key, *summary in sorted(per_region.collect()):
         regions[zoom].append(Region(key, f"{path}/zoom={zoom}/region={key}", *summary))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spate.grid import BLOCK_KEY, Grid
-from spate.layer import Layer
+from spate.layer import Layer, few_keys
 from spate.runtime import unique_name
 from spate.sources.attributes import Level, Region, describe, read_attributes, square_key, write_attributes
 from spate.sources.dataset import Dataset
@@ -125,7 +125,8 @@ class Catalog:
         """
         levels = self.levels(name)
         touched: dict[int, set[int]] = {}
-        for zoom, region in blocks.select("zoom", square_key()).distinct().collect():
+        per_region = blocks.groupBy("zoom", square_key()).count().collect()
+        for zoom, region, _ in per_region:
             touched.setdefault(zoom, set()).add(region)
         if not touched:
             return
@@ -137,7 +138,8 @@ class Catalog:
 
         key = ["zoom", *BLOCK_KEY]
         stored = self._read_levels(replace(levels[zoom], regions=regions(zoom, True)) for zoom in touched)
-        kept = stored.join(blocks.select(*key).hint("merge"), key, "left_anti")
+        strategy = "broadcast" if few_keys(self.spark, sum(count for *_, count in per_region)) else "merge"
+        kept = stored.join(blocks.select(*key).hint(strategy), key, "left_anti")
         grids = {zoom: levels[zoom].grid for zoom in touched}
         staged = self.stage(name, grids, blocks.unionByName(kept, allowMissingColumns=True))
         merged = [

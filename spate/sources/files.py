@@ -25,8 +25,6 @@ from spate.runtime import materialize, unique_name
 
 LISTING = "file_path string, size bigint, modified_micros bigint"
 
-_SCHEME = re.compile(r"[a-zA-Z][\w+.-]+:/")
-_LOCAL_PREFIX = re.compile(r"^file:(//)?")
 _HADOOP_S3_PREFIX = re.compile(r"^s3[an]:")
 
 
@@ -40,16 +38,12 @@ class Folder:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
-        """The folder at ``path``; without a scheme, it is on Spark's default file system."""
-        path = os.fspath(path)
-        if not _SCHEME.match(path):
-            default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-            is_local = default.startswith("file:")
-            path = f"file:{os.path.abspath(path)}" if is_local else posixpath.join(default, path.lstrip("/"))
-        uri = path.rstrip("/")
-        if _LOCAL_PREFIX.match(uri):
-            root = _LOCAL_PREFIX.sub("", uri)
-            return cls(f"file:{root}", fs.LocalFileSystem(), root)
+        """The folder at ``path``, resolved exactly as Spark's readers and writers resolve it."""
+        context = spark.sparkContext
+        given = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+        uri = given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString().rstrip("/")
+        if uri.startswith("file:"):
+            return cls(uri, fs.LocalFileSystem(), uri.removeprefix("file:"))
         return cls(uri, *fs.FileSystem.from_uri(_HADOOP_S3_PREFIX.sub("s3:", uri)))
 
     def __truediv__(self, name: str) -> Folder:

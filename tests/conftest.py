@@ -23,6 +23,8 @@ def spark(request):
     builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")
@@ -58,16 +60,3 @@ def data_root() -> Path:
 def awkward(tmp_path_factory) -> World:
     """A small made-up dataset that is full of odd rows."""
     return World(write_awkward_dataset(tmp_path_factory.mktemp("awkward")))
-
-
-@pytest.fixture(scope="session")
-def world(request) -> World:
-    """The dataset on which analyses are compared with brute force."""
-    name = request.config.getoption("--dataset", None)
-    return World(request.getfixturevalue("data_root") / name) if name else request.getfixturevalue("awkward")
-
-
-@pytest.fixture
-def run(spark, world):
-    """Run an analysis on that dataset, for its rows as dictionaries."""
-    return lambda query: query(spark, world.folder).toArrow().to_pylist()

@@ -7,6 +7,7 @@ import pytest
 
 from spate import runtime
 from spate.operators.cover import Cover
+from spate.operators.pyramid import build_pyramid
 from spate.operators.resample import WINDOW_SIDE
 from spate.operators.sheets import sheet_windows
 from spate.queries import layers, probes, scenarios, service, zones
@@ -58,6 +59,14 @@ def test_results_do_not_depend_on_broadcasts_or_partitions(spark, settings, awkw
     assert sorted(query(spark, awkward.folder).collect()) == usual
 
 
+def test_the_pyramid_sink_gets_every_zoom_once_finest_first(spark):
+    calls = []
+    build_pyramid(
+        layer_of(spark, np.ones((64, 64))).blocks, 8, lambda blocks, zoom: calls.append((zoom, blocks.count()))
+    )
+    assert calls == [(8, 4), *[(zoom, 1) for zoom in range(7, 1, -1)], (1, 0), (0, 0)]
+
+
 def test_no_unit_of_resampling_holds_a_whole_large_sheet(spark, awkward):
     sizes = sheet_windows(Inputs(spark, awkward.folder).sheets).selectExpr("width", "size(samples) DIV width").collect()
     assert max(map(max, sizes)) == WINDOW_SIDE + 1
