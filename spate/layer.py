@@ -41,9 +41,9 @@ class Layer:
 
     def __init__(self, grid: Grid, blocks: DataFrame, bounds: list[BlockBounds] | None = None):
         self.grid = grid
-        self.blocks = blocks
         self.is_pyramid = "zoom" in blocks.columns
         self.key = ["zoom", *BLOCK_KEY] if self.is_pyramid else BLOCK_KEY
+        self._blocks = blocks
         self._bounds = bounds
 
     @classmethod
@@ -51,6 +51,15 @@ class Layer:
         """Several zooms of the map grid as one layer."""
         return cls(Grid.map(F.col("zoom")), blocks, bounds)
 
+    @property
+    def blocks(self) -> DataFrame:
+        """All blocks."""
+        return self._blocks
+
+    def blocks_around(self, keys: DataFrame) -> DataFrame:
+        """At least the blocks with these keys. A layer that knows its files leaves out the others."""
+        return self.blocks
+
     @property
     def bounds(self) -> list[BlockBounds]:
         """Where the blocks lie, per zoom. A catalog knows; otherwise the key columns are scanned once."""
@@ -76,10 +85,10 @@ class Layer:
     @property
     def is_small(self) -> bool:
         """Whether the counted blocks, uncompressed, are few enough to broadcast."""
-        bands = [field.dataType for field in self.blocks.schema if isinstance(field.dataType, ArrayType)]
+        bands = [field.dataType for field in self._blocks.schema if isinstance(field.dataType, ArrayType)]
         cell_bytes = sum(4 if band.elementType == FloatType() else 8 for band in bands)
         size = sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes
-        return size <= _COMPRESSION * broadcast_limit(self.blocks.sparkSession)
+        return size <= _COMPRESSION * broadcast_limit(self._blocks.sparkSession)
 
     def at_each_zoom(self, rows: DataFrame) -> DataFrame:
         """A copy of each row for every ``zoom`` that has blocks."""
@@ -96,7 +105,7 @@ class Layer:
             return self
         keys = materialize(wanted.select(*self.key).where(self._within(self.bounds)).distinct())
         asked = self._measure(keys)
-        blocks = self.blocks.where(self._within(asked))
+        blocks = self.blocks_around(keys).where(self._within(asked))
         if few_keys(blocks.sparkSession, sum(box.blocks for box in asked)):
             return Layer(self.grid, blocks.join(F.broadcast(keys), self.key, "left_semi"), asked)
         return Layer(self.grid, blocks, self.bounds)

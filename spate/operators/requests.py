@@ -57,7 +57,8 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
     The status is the first that applies of ``unknown_route``, ``bad_tile``, ``bad_body``,
     ``bad_geometry`` and ``ok``. An argument is null unless the request is ok and its route needs it.
     """
-    requests = spread(routed(log, routes).dropDuplicates(["request_id"]))
+    told_apart = routed(log, routes).selectExpr("*", "if(request_id IS NULL, body_json, NULL) AS unnamed")
+    requests = spread(told_apart.dropDuplicates(["request_id", "unnamed"]).drop("unnamed"))
     parsed = requests.selectExpr("*", f"{json.parse('body_json')} AS body")
     members = {name: json.Value("body").member(member) for name, member in MEMBERS.items()}
     polygon, levels = members.pop("geom"), members.pop("flood_levels")

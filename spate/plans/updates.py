@@ -40,7 +40,8 @@ def merge_sheets(catalog: Catalog, name: str, sheets: DataFrame, refused_folder:
 def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_folder: str, method: str) -> DataFrame:
     """Lay sheets over the finest zoom of a pyramid made by ``method``, and carry the change down to zoom 0.
 
-    Unusable sheets are written to ``refused_folder``. Returns the changed blocks, as described in
+    The newest of these sheets wins, also over what an earlier refresh brought. Unusable sheets are
+    written to ``refused_folder``. Returns the changed blocks, as described in
     :func:`spate.operators.pyramid.refresh_pyramid`.
     """
     unusable_sheets(sheets).write.parquet(refused_folder)

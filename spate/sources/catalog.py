@@ -14,8 +14,9 @@ A layer takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from spate.grid import BLOCK_KEY, Grid
 from spate.layer import Layer, few_keys
 from spate.runtime import unique_name
-from spate.sources.attributes import Level, Region, describe, read_attributes, square_key, write_attributes
+from spate.sources.attributes import Level, describe, read_attributes, square_key, write_attributes
 from spate.sources.dataset import Dataset
 from spate.sources.files import Folder, copy_files, list_files
 
@@ -36,6 +37,30 @@ _ROW_GROUP_BYTES = 8 * 2**20
 _LAYER_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 
+class StoredLayer(Layer):
+    """Some levels of a catalog. Questions about a few places list and open only the regions there."""
+
+    def __init__(self, catalog: Catalog, levels: list[Level], as_pyramid: bool):
+        self._catalog, self._levels, self._as_pyramid = catalog, levels, as_pyramid
+        grid = Grid.map(F.col("zoom")) if as_pyramid else levels[0].grid
+        no_blocks = self._read(replace(level, regions=()) for level in levels)
+        super().__init__(grid, no_blocks, [box for level in levels for box in level.block_bounds])
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """All blocks."""
+        return self._read(self._levels)
+
+    def blocks_around(self, keys: DataFrame) -> DataFrame:
+        """The blocks of the regions in which these keys lie."""
+        wanted = _blocks_per_region(keys if self._as_pyramid else keys.withColumn("zoom", F.lit(self._levels[0].zoom)))
+        return self._read(_split(level, wanted)[0] for level in self._levels)
+
+    def _read(self, levels: Iterable[Level]) -> DataFrame:
+        blocks = self._catalog.read(levels)
+        return blocks.select("zoom", *BLOCK_KEY, "cells") if self._as_pyramid else blocks.drop("zoom")
+
+
 class Catalog:
     """Reads and writes the catalog in a folder, which need not exist yet."""
 
@@ -69,21 +94,25 @@ class Catalog:
 
     def layer(self, name: str, zoom: int = 0) -> Layer:
         """One zoom of a layer."""
-        level = self.level(name, zoom)
-        bounds = [box._replace(zoom=0) for box in level.block_bounds]
-        return Layer(level.grid, self._read(level.schema, level.regions), bounds)
+        return StoredLayer(self, [self.level(name, zoom)], as_pyramid=False)
 
     def pyramid(self, name: str) -> Layer:
         """All zooms of a layer on the map grid."""
-        blocks = self.blocks(name).select("zoom", *BLOCK_KEY, "cells")
-        return Layer.pyramid(blocks, [box for level in self.levels(name).values() for box in level.block_bounds])
+        return StoredLayer(self, self._all_levels(name), as_pyramid=True)
 
     def blocks(self, name: str) -> DataFrame:
         """The blocks of a layer at all its zooms, with a ``zoom`` column."""
-        levels = self.levels(name)
-        if not levels:
-            raise LookupError(f"No layer {name!r} in {self.folder.uri}.")
-        return self._read_levels(levels.values())
+        return self.read(self._all_levels(name))
+
+    def read(self, levels: Iterable[Level]) -> DataFrame:
+        """The blocks of some levels, with a ``zoom`` column, in as few scans as they have schemas."""
+        paths: dict[StructType, list[str]] = {}
+        for level in levels:
+            paths.setdefault(level.schema, []).extend((self.folder / region.path).uri for region in level.regions)
+        # Regions of different writes have no common root, so Spark cannot discover their partitions.
+        zoom = "int(substring_index(substring_index(_metadata.file_path, '/zoom=', -1), '/', 1)) AS zoom"
+        scans = [self.spark.read.schema(schema).parquet(*paths[schema]).selectExpr(zoom, "*") for schema in paths]
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def write(self, name: str, grids: dict[int, Grid], blocks: DataFrame) -> None:
         """Store ``blocks`` as the zooms in ``grids``. The layer's other zooms stay as they are."""
@@ -123,28 +152,19 @@ class Catalog:
 
         ``blocks`` is read more than once, so it should be materialized.
         """
-        levels = self.levels(name)
-        touched: dict[int, set[int]] = {}
-        per_region = blocks.groupBy("zoom", square_key()).count().collect()
-        for zoom, region, _ in per_region:
-            touched.setdefault(zoom, set()).add(region)
-        if not touched:
+        wanted = _blocks_per_region(blocks)
+        if not wanted:
             return
-        if unknown := touched.keys() - levels.keys():
-            raise LookupError(f"No layer {name!r} at zoom {min(unknown)} in {self.folder.uri}.")
-
-        def regions(zoom: int, is_touched: bool) -> tuple[Region, ...]:
-            return tuple(region for region in levels[zoom].regions if (region.key in touched[zoom]) == is_touched)
-
+        zooms = sorted({zoom for zoom, _ in wanted})
+        touched, untouched = zip(*(_split(self.level(name, zoom), wanted) for zoom in zooms))
         key = ["zoom", *BLOCK_KEY]
-        stored = self._read_levels(replace(levels[zoom], regions=regions(zoom, True)) for zoom in touched)
-        strategy = "broadcast" if few_keys(self.spark, sum(count for *_, count in per_region)) else "merge"
-        kept = stored.join(blocks.select(*key).hint(strategy), key, "left_anti")
-        grids = {zoom: levels[zoom].grid for zoom in touched}
+        strategy = "broadcast" if few_keys(self.spark, sum(wanted.values())) else "merge"
+        kept = self.read(touched).join(blocks.select(*key).hint(strategy), key, "left_anti")
+        grids = {level.zoom: level.grid for level in touched}
         staged = self.stage(name, grids, blocks.unionByName(kept, allowMissingColumns=True))
         merged = [
-            replace(level, data_path=f"layers/{name}", regions=level.regions + regions(level.zoom, False))
-            for level in staged
+            replace(new, data_path=f"layers/{name}", regions=new.regions + old.regions)
+            for new, old in zip(staged, untouched)
         ]
         self.publish(name, merged)
 
@@ -166,20 +186,11 @@ class Catalog:
         writes = self.folder / f"layers/{_checked(name)}"
         return sorted((writes / entry.base_name).uri for entry in writes.entries() if entry.base_name not in in_use)
 
-    def _read(self, schema: StructType, regions: Iterable[Region]) -> DataFrame:
-        paths = [(self.folder / region.path).uri for region in regions]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _read_levels(self, levels: Iterable[Level]) -> DataFrame:
-        """Several zooms in as few scans as they have schemas; the zoom comes from the folder's name."""
-        by_schema: dict[StructType, list[Region]] = {}
-        for level in levels:
-            by_schema.setdefault(level.schema, []).extend(level.regions)
-        zoom = "int(substring_index(substring_index(_metadata.file_path, '/zoom=', -1), '/', 1)) AS zoom"
-        blocks, *more = [self._read(schema, regions).selectExpr(zoom, "*") for schema, regions in by_schema.items()]
-        for other in more:
-            blocks = blocks.unionByName(other, allowMissingColumns=True)
-        return blocks
+    def _all_levels(self, name: str) -> list[Level]:
+        levels = list(self.levels(name).values())
+        if not levels:
+            raise LookupError(f"No layer {name!r} in {self.folder.uri}.")
+        return levels
 
     def _version(self, name: str) -> int:
         """The latest version of a layer's attributes, or 0 if it has none."""
@@ -197,6 +208,18 @@ def open_layers(spark: SparkSession, folder: str) -> Catalog | Dataset:
     return dataset if Folder.at(spark, dataset.path("layer_grids")).exists() else Catalog(spark, folder)
 
 
+def _blocks_per_region(keys: DataFrame) -> dict[tuple[int, int], int]:
+    """The number of block keys by zoom and region."""
+    return {(zoom, region): count for zoom, region, count in keys.groupBy("zoom", square_key()).count().collect()}
+
+
+def _split(level: Level, wanted: Container[tuple[int, int]]) -> tuple[Level, Level]:
+    """A level with only the wanted regions, and with only the others."""
+    inside = tuple(region for region in level.regions if (level.zoom, region.key) in wanted)
+    outside = tuple(region for region in level.regions if (level.zoom, region.key) not in wanted)
+    return replace(level, regions=inside), replace(level, regions=outside)
+
+
 def _checked(name: str) -> str:
     if not _LAYER_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a layer name: use letters, digits, '_', '-' and '.'.")

@@ -32,8 +32,18 @@ class Landing(NamedTuple):
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw requests in a folder. A line that is not a log record has a null path, so no route."""
-    return spark.read.schema(schemas.REQUESTS).json(folder)
+    """The raw requests in a folder.
+
+    A line that is damaged or has no id gets neither id nor path, so that it is refused, and keeps
+    its text as its body.
+    """
+    lines = spark.read.schema(f"{schemas.REQUESTS}, damaged string").json(folder, columnNameOfCorruptRecord="damaged")
+    return lines.selectExpr(
+        "if(damaged IS NULL, request_id, NULL) AS request_id",
+        "received_at",
+        "if(damaged IS NULL AND request_id IS NOT NULL, url_path, NULL) AS url_path",
+        "coalesce(damaged, body_json) AS body_json",
+    )
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spate.grid import Grid
+from spate.grid import TILE_KEY, Grid
 from spate.layer import Layer
 from spate.operators.cells import masked_cells
 from spate.operators.columns import aggregates, small_table
@@ -20,7 +20,7 @@ from spate.operators.mosaic import stitched_schema, unstitch
 from spate.operators.resample import resample
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
-from spate.operators.tiles import zones_near
+from spate.operators.tiles import zones_by_tile
 from spate.plans.updates import merge_patches, merge_sheets
 from spate.runtime import materialize
 from spate.sources import schemas
@@ -33,6 +33,7 @@ from spate.streaming.runner import run_batches
 
 REFUSED_FILES = "file_path string, problem string"
 
+_ZONE_TILE = ["zone_id", *TILE_KEY]
 _FILE_SOURCE = "struct<modified_micros: bigint, file_path: string>"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file source passes over empty files, and over paths that look hidden or half copied.
@@ -86,14 +87,15 @@ def refused_files(spark: SparkSession, folder: str) -> DataFrame:
     return watched.union(unwatched).distinct()
 
 
-def range_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that :func:`track_ranges` keeps, for reading while it runs."""
-    values = ("valid_cells", "patched_cells", "min_elevation", "max_elevation")
-    return KeyedTable(
-        Journal(spark, f"{folder}/ranges"),
-        "zone_id bigint, valid_cells bigint, patched_cells bigint, min_elevation double, max_elevation double",
-        keys=["zone_id"],
-        combine={name: f"max_by({name}, version)" for name in values},
+def current_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The range of every zone as :func:`track_ranges` last recorded it; can be read while that runs."""
+    return _tile_ranges(spark, folder).read().groupBy("zone_id").agg(
+        *aggregates(
+            valid_cells="sum(valid_cells)",
+            patched_cells="sum(patched_cells)",
+            min_elevation="min(min_elevation)",
+            max_elevation="max(max_elevation)",
+        )
     )
 
 
@@ -102,10 +104,11 @@ def track_ranges(
 ) -> DataFrame:
     """Merge arriving sheets into a stored layer, and keep the elevation range of each parsed zone current.
 
-    All zones are measured at the first start. After that a batch measures only the zones near the
-    blocks it met; they are measured anew, because a replaced height may have been the extreme.
+    A replaced height may have been the extreme, so ranges cannot just be widened. They are kept per
+    zone and tile: all are measured at the first start, and after that a batch measures anew only
+    the tiles it met, however large the zones on them are.
     """
-    spark, table = catalog.spark, range_table(catalog.spark, folder)
+    spark, table = catalog.spark, _tile_ranges(catalog.spark, folder)
 
     def record(ranges: DataFrame) -> None:
         number = len(table.journal.entries())
@@ -115,19 +118,31 @@ def track_ranges(
     def handle(sheets: DataFrame, entry: Folder, number: int) -> None:
         met = merge_sheets(catalog, name, sheets, (entry / "refused").uri)
         layer = catalog.layer(name)
-        record(_ranges(Cover.of_zones(zones, layer, zones_near(zones, Layer(layer.grid, met)))))
+        own_tile = layer.grid.tile_extent(*map(F.col, TILE_KEY))
+        record(_ranges(Cover.of(zones_by_tile(zones, Layer(layer.grid, met)), _ZONE_TILE, layer, own_tile)))
 
     if not table.journal.entries():
-        measured = _ranges(Cover.of_zones(zones, catalog.layer(name)))
+        measured = _ranges(Cover.of_zones(zones, catalog.layer(name)).with_tiles())
         record(zones.select("zone_id").join(measured, "zone_id", "left").fillna(0, ["valid_cells", "patched_cells"]))
     run_batches(landing.stream(spark, schemas.SHEETS), Journal(spark, folder), handle, every)
-    return table.read()
+    return current_ranges(spark, folder)
+
+
+def _tile_ranges(spark: SparkSession, folder: str) -> KeyedTable:
+    values = ("valid_cells", "patched_cells", "min_elevation", "max_elevation")
+    return KeyedTable(
+        Journal(spark, f"{folder}/ranges"),
+        "zone_id bigint, tile_col int, tile_row int, valid_cells bigint, patched_cells bigint,"
+        " min_elevation double, max_elevation double",
+        keys=_ZONE_TILE,
+        combine={name: f"max_by({name}, version)" for name in values},
+    )
 
 
 def _ranges(cover: Cover) -> DataFrame:
     return (
         masked_cells(unstitch(cover.pieces()))
-        .groupBy("zone_id")
+        .groupBy(*_ZONE_TILE)
         .agg(
             *aggregates(
                 valid_cells="count(*)",

@@ -72,6 +72,13 @@ def test_a_merge_rewrites_only_the_regions_it_touches(spark, catalog):
     assert (summary.valid_cells, summary.min_elevation, summary.max_elevation) == (4096, 2, 8)
 
 
+def test_scattered_questions_open_only_their_own_regions(spark, settings, catalog):
+    catalog.write("base", {0: GRID}, flat_blocks(spark, {(n * FAR, 0): n for n in range(5)}))
+    settings("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    near = catalog.layer("base").near(flat_blocks(spark, {(0, 0): 0, (4 * FAR, 0): 0}))
+    assert heights_of(near) == {(0, 0): 0, (4 * FAR, 0): 4} and len(near.blocks.inputFiles()) == 2
+
+
 def test_a_copy_reads_nothing_from_the_original(spark, catalog, tmp_path):
     for height in (1, 2):
         catalog.write("base", {0: GRID, 1: GRID}, flat_blocks(spark, {(0, 0): height, (FAR, 0): 5}))

@@ -9,7 +9,7 @@ import pytest
 from spate import cli
 from spate.operators.cells import valid_cells
 from spate.plans import exports, ingest
-from spate.plans.service import Settings, serve
+from spate.plans.service import Settings, serve, sort_requests
 from spate.queries.inputs import Inputs
 from spate.sources.catalog import Catalog
 from spate.sources.replay import unpack_files
@@ -150,6 +150,13 @@ def test_the_service_answers_from_fresh_layers_and_never_twice(spark, command, t
     assert [line["status"] for line in json_lines(tmp_path, "out/entries/*/refused/part-*")] == ["unknown_route"]
 
 
+def test_damaged_log_lines_are_set_aside_with_their_text(spark, tmp_path):
+    damaged = ['{"request_id": 1, "url_path": "/elevation", "body_js', "not JSON"]
+    (tmp_path / "log.json").write_text("\n".join([*damaged, '{"url_path": "/elevation", "body_json": "no id"}']))
+    sort_requests(spark, str(tmp_path / "log.json"), str(tmp_path / "out"))
+    assert {line["body_json"] for line in json_lines(tmp_path, "out/refused/part-*")} == {*damaged, "no id"}
+
+
 def test_a_study_never_overwrites_its_output(spark, command, awkward, tmp_path):
     arguments = "study", f"{awkward.folder}/zones.parquet", awkward.folder, tmp_path, "--levels", 2.5
     command(*arguments)
