@@ -14,6 +14,7 @@ from spate.operators.pyramid import MEAN, NEAREST
 from spate.operators.requests import ALL_ROUTES
 from spate.operators.rising import STUDY_LEVELS
 from spate.plans import exports, ingest, service, updates
+from spate.plans.repair import repair_layer
 from spate.plans.study import admit_zones, run_study
 from spate.runtime import start_session, unique_name
 from spate.sources import schemas
@@ -62,6 +63,12 @@ def refresh_pyramid(
     updates.refresh_pyramid(Catalog(spark, catalog), map_layer, _table(spark, sheets, schemas.SHEETS), output, method)
 
 
+def repair(spark: SparkSession, catalog: str, new_layer: str, *, base_layer: str, inpaint: bool) -> None:
+    """Store a copy of the measuring layer with its gaps filled."""
+    stored = Catalog(spark, catalog)
+    repair_layer(stored.layer(base_layer), stored, new_layer, inpaint)
+
+
 def publish(spark: SparkSession, catalog: str, output: str) -> None:
     """Copy the current version of a catalog to another folder."""
     Catalog(spark, catalog).copy_to(output)
@@ -137,6 +144,7 @@ JOBS: tuple[Callable[..., int | None], ...] = (
     prepare_dem,
     merge_sheets,
     refresh_pyramid,
+    repair,
     publish,
     attributes,
     serve,
@@ -177,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         "base_layer": {"default": defaults.base_layer, "help": "name of the measuring layer (%(default)s)"},
         "map_layer": {"default": defaults.map_layer, "help": "name of the map pyramid (%(default)s)"},
         "method": {"default": NEAREST, "choices": (NEAREST, MEAN), "help": "how coarser zooms are made (%(default)s)"},
+        "new_layer": {"help": "name of the layer to write"},
+        "inpaint": {"action": "store_true", "help": "fill large gaps too, with a learned model"},
         "resume": {"action": "store_true", "help": "keep the zooms that an interrupted run finished"},
         "routes": {"default": ALL_ROUTES, "choices": ALL_ROUTES, "nargs": "+", "help": "routes to deal with (all)"},
         "levels": {"default": STUDY_LEVELS, "type": float, "nargs": "+", "help": "metres of water %(default)s"},

@@ -6,16 +6,18 @@ before the next shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions.numeric import finite_or_null, is_finite
-from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY, TILE_KEY
+from spate.grid import BLOCK, BLOCK_BITS, BLOCK_CELLS, BLOCK_KEY, TILE_KEY
 from spate.layer import Layer
 from spate.operators.columns import aggregates
 from spate.operators.rasterize import rasterize, unite
+from spate.operators.tasks import map_rows
 
 _CELL_KEY = [
     f"block_col * {BLOCK} + (place & {BLOCK - 1}) AS cell_col",
@@ -37,7 +39,7 @@ def valid_cells(blocks: DataFrame) -> DataFrame:
 def masked_places(pieces: DataFrame) -> DataFrame:
     """One row per cell of each row's ``mask``, valid or not: adds ``place``, ``cell_col``, ``cell_row``."""
     return (
-        pieces.selectExpr("*", "posexplode(mask) AS (line, bits)")
+        pieces.selectExpr("*", "posexplode_outer(mask) AS (line, bits)")
         .where("bits != 0")
         .selectExpr("*", f"explode(sequence(0, {BLOCK - 1})) AS bit")
         .where("(bits >> bit) & 1 = 1")
@@ -62,6 +64,20 @@ def with_block_key(cells: DataFrame) -> DataFrame:
     )
 
 
+def to_blocks(cells: DataFrame) -> DataFrame:
+    """Pack rows of cell key and ``elevation`` into blocks; the cells not given are NoData."""
+
+    def scatter(places: np.ndarray, elevations: np.ndarray) -> Iterator[tuple]:
+        block = np.full(BLOCK_CELLS, np.nan)
+        block[places] = elevations
+        yield (block,)
+
+    given = F.collect_list(F.struct("place", "elevation")).alias("given")
+    gathered = with_block_key(cells).groupBy(*BLOCK_KEY).agg(given)
+    lists = gathered.select(*BLOCK_KEY, "given.place", "given.elevation")
+    return map_rows(lists, scatter, ["place", "elevation"], "cells array<double>", BLOCK_KEY)
+
+
 def joined_squares(parts: str, side: int | str, across: int | str) -> str:
     """SQL for one square array made of ``across`` x ``across`` smaller ones of ``side`` x ``side``.
 

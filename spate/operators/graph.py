@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spate.kernels.graph import Edges, drain, smallest_connected
 from spate.operators.tasks import map_rows
-from spate.runtime import materialize
+from spate.runtime import materialize, work_folder, write_table
 
 # The most edges that one task is given to solve.
 TASK_EDGES = 1_000_000
@@ -58,33 +58,39 @@ def _contract(
     """Merge nodes until no group has more than ``task_edges`` edges; returns those and each pass's merges."""
     edges, merges = materialize(edges), []
     while not edges.groupBy(*by).count().where(F.col("count") > task_edges).isEmpty():
-
-        def has_heads(node: str) -> Column:
-            return (F.xxhash64(F.lit(len(merges)), node) < 0) | F.col(node).eqNullSafe(fixed)
-
-        ends = edges.selectExpr(
-            *by, "weight", "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))"
-        )
-        lightest = F.min(F.struct("weight", (~has_heads("target")).alias("is_refused"), "target"))
-        merged = materialize(
-            ends.where(~has_heads("node"))
-            .groupBy(*by, "node")
-            .agg(lightest.alias("edge"))
-            .where("NOT edge.is_refused")
-            .select(*by, "node", "edge.target", "edge.weight")
-        )
-        for end in "ab":
-            moved = merged.select(*by, F.col("node").alias(end), "target").hint("merge")
-            edges = edges.join(moved, [*by, end], "left").withColumn(end, F.coalesce("target", end)).drop("target")
-        edges = materialize(
-            edges.where("a != b")
-            .groupBy(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.min("weight").alias("weight"))
-        )
-        merges.append(merged)
+        merges.append(materialize(_choose_merges(edges, by, len(merges), fixed)))
+        # A table, not a checkpoint: that would keep the joins' size estimate, which is cubed every pass.
+        edges = write_table(_after_merges(edges, merges[-1], by), work_folder(edges.sparkSession, "edges"))
     return edges, merges
 
 
+def _choose_merges(edges: DataFrame, by: list[str], toss: int, fixed: int | None) -> DataFrame:
+    """Each ``node`` that merges in one pass, with its ``target`` and the ``weight`` between them."""
+
+    def has_heads(node: str) -> Column:
+        return (F.xxhash64(F.lit(toss), node) < 0) | F.col(node).eqNullSafe(fixed)
+
+    both_ways = "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))"
+    lightest = F.min(F.struct("weight", (~has_heads("target")).alias("is_refused"), "target"))
+    return (
+        edges.selectExpr(*by, "weight", both_ways)
+        .where(~has_heads("node"))
+        .groupBy(*by, "node")
+        .agg(lightest.alias("edge"))
+        .where("NOT edge.is_refused")
+        .select(*by, "node", "edge.target", "edge.weight")
+    )
+
+
+def _after_merges(edges: DataFrame, merged: DataFrame, by: list[str]) -> DataFrame:
+    """The lightest edge between each two of the nodes that are left."""
+    for end in "ab":
+        moved = merged.select(*by, F.col("node").alias(end), "target").hint("merge")
+        edges = edges.join(moved, [*by, end], "left").withColumn(end, F.coalesce("target", end)).drop("target")
+    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where("a != b").groupBy(*by, *pair).agg(F.min("weight").alias("weight"))
+
+
 def _solve(edges: DataFrame, by: list[str], kernel: Callable, value_type: str) -> DataFrame:
     """Run ``kernel`` on the edges of each group, whose number is checked, for a ``value`` per ``node``."""
     groups = edges.groupBy(*by).agg(F.collect_list(F.struct("a", "b", "weight")).alias("edges"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from spate.functions import json
 from spate.functions.projection import MAX_LAT, MAX_LNG, project
 from spate.operators.columns import compute_once
-from spate.operators.skew import spread
+from spate.operators.skew import many_to_many, spread
+
+_COPIES_PER_PACK = 256
 
 # No coordinates at all, or an empty list or a position of one number among them.
 _TOO_SHORT = r"^$|\[[-+.0-9E]*+\]"
@@ -76,6 +78,13 @@ def unusable_zones(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select("zone_id", "geojson", "problem")
 
 
+def with_zone_geometry(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add its zone's ``geom`` to each of some distinct rows, of which one zone may have very many."""
+    geometries = zones.select("zone_id", "geom")
+    joined = many_to_many(rows, geometries, ["zone_id"], _COPIES_PER_PACK, left_by=rows.columns, right_by=["zone_id"])
+    return joined.select(*rows.columns, "geom")
+
+
 def edges(shapes: DataFrame, keys: list[str], epsg: int) -> DataFrame:
     """One row per ring edge of each ``geom``, in the system ``epsg``.
 

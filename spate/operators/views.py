@@ -19,6 +19,7 @@ from spate.operators.cuts import Cuts
 from spate.operators.points import pixel_key
 from spate.operators.rasterize import rasterize
 from spate.operators.scenarios import on_zones
+from spate.operators.shapes import with_zone_geometry
 from spate.operators.sheets import sheet_patches
 from spate.operators.skew import lookup, many_to_many
 from spate.operators.tiles import touches_own_tile
@@ -42,7 +43,7 @@ def usable_views(views: DataFrame, zones: DataFrame) -> DataFrame:
 
 def viewed_shapes(views: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone and tile that was viewed, with the zone's ``geom``."""
-    return lookup(views.select(*ZONE_TILE).distinct(), zones.select("zone_id", "geom"), ["zone_id"], by=MAP_KEY)
+    return with_zone_geometry(views.select(*ZONE_TILE).distinct(), zones)
 
 
 def viewed_cover(views: DataFrame, zones: DataFrame, pyramid: Layer) -> Cover:

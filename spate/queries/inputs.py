@@ -64,10 +64,10 @@ class Inputs(Dataset):
         """The usable survey sheets."""
         return sheets.usable_sheets(self.table("survey_sheets"))
 
-    @property
+    @cached_property
     def views(self) -> DataFrame:
         """The usable tile views."""
-        return views.usable_views(self.table("tile_views"), self.zones)
+        return materialize(views.usable_views(self.table("tile_views"), self.zones))
 
     def new_folder(self, label: str) -> str:
         """An unused folder in the cluster's shared space."""

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spate.grid import CELL_KEY
 from spate.models import inpainting
 from spate.operators.hollows import find_hollows
+from spate.operators.rising import study
 from spate.operators.voids import fill_voids
+from spate.plans.repair import repair_layer
 from spate.queries.inputs import Inputs
 
 
@@ -21,6 +23,12 @@ def void_fill(spark: SparkSession, folder: str) -> DataFrame:
     return fill_voids(Inputs(spark, folder).table("base_blocks")).select(*CELL_KEY, "fill_round", "elevation")
 
 
+def repaired_flood_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The flood study of every zone, on a stored copy of the measuring layer with its small gaps filled."""
+    data = Inputs(spark, folder)
+    return study(data.zones, repair_layer(data.base, data.new_catalog(), "repaired"))
+
+
 def learned_void_inpainting(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of lost blocks and large gaps, filled by a model learned from the valid ground."""
     blocks = Inputs(spark, folder).table("base_blocks")

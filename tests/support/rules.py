@@ -252,6 +252,14 @@ def share(cells: dict, datum: float, level: float) -> float:
     return len(depths(cells, datum, level)) / len(cells) if cells else 0.0
 
 
+def study(ground: dict[int, dict]) -> list[tuple]:
+    def row(zone, cells, level):
+        count, lowest, highest, _ = summary(cells.values())
+        return zone, level, lowest, highest, count, len(depths(cells, lowest, level)), share(cells, lowest, level)
+
+    return [row(zone, cells, level) for zone, cells in ground.items() for level in (1, 5, 10)]
+
+
 def breaks(lowest: float, highest: float) -> list[float]:
     return [i * ((highest - lowest) / 7) for i in range(1, 8)] + [500.0]
 

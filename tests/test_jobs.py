@@ -16,6 +16,7 @@ from spate.sources.replay import unpack_files
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.formats import coloured_pixels, make_tiff
+from tests.support.world import block_cells
 
 
 @pytest.fixture
@@ -118,6 +119,14 @@ def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, command, awkward, tmp_p
     assert_rows(stored_cells(catalog, "map"), pyramid_rows(patched, 13), 3, 1e-9)
 
 
+def test_a_repaired_layer_regains_its_lost_block_and_keeps_valid_cells(spark, command, awkward):
+    catalog = Inputs(spark, awkward.folder).new_catalog("base")
+    command("repair", catalog.folder.uri, "whole", "--inpaint")
+    repaired = {(row["cell_col"], row["cell_row"]): row["elevation"] for row in stored_cells(catalog, "whole")}
+    assert awkward.base.items() < repaired.items()
+    assert set(block_cells({"block_col": 15, "block_row": 16})) < repaired.keys() - awkward.base.keys()
+
+
 def test_the_service_answers_from_fresh_layers_and_never_twice(spark, command, tmp_path, monkeypatch):
     for name in ("files", "log"):
         (tmp_path / name).mkdir()
@@ -165,6 +174,18 @@ def test_a_study_never_overwrites_its_output(spark, command, awkward, tmp_path):
         command(*arguments)
 
 
+def test_the_other_commands_run_on_a_published_catalog(spark, command, awkward, tmp_path, capsys):
+    catalog, nothing, zones = tmp_path / "published", tmp_path / "nothing", f"{awkward.folder}/zones.parquet"
+    nothing.mkdir()
+    command("publish", Inputs(spark, awkward.folder).new_catalog("base", "map").folder.uri, catalog)
+    command("attributes", catalog)
+    assert capsys.readouterr().out.count(f"{catalog}/layers/") == 5
+    for job in ("files", "percentages", "values", "hours"):
+        assert command(f"stream-{job}", nothing, catalog, tmp_path / job) == 0
+    for job in ("sheets", "tiles"):
+        assert command(f"stream-{job}", nothing, zones, catalog, tmp_path / job) == 0
+
+
 def test_any_analysis_can_be_written_out(spark, command, awkward, tmp_path):
     command("analyse", "layer_scan", awkward.folder, tmp_path / "cells")
     assert spark.read.parquet(str(tmp_path / "cells")).count() == len(awkward.map(12))

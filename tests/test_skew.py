@@ -38,6 +38,18 @@ def test_packs_are_bounded_and_small_keys_stay_whole(spark):
     assert len([row for row in sizes if row.key >= 0]) == 1000
 
 
+def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "64")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        settings(f"spark.sql.adaptive.{size}", "10kb")
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    found = skew.lookup(rows, rows.groupBy("key").count(), ["key"], "left", by=["id"]).selectExpr("max(id + count)")
+    assert found.collect() == [(299_998,)]
+    found.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_many_to_many_gives_every_match_once_and_shares_out_a_hot_key(spark):
     left = spark.range(600).selectExpr("if(id < 300, 0, id % 50) AS key", "id AS a")
     right = spark.range(500).selectExpr("if(id < 200, 0, id % 70) AS key", "id AS b")
