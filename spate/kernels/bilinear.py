@@ -29,25 +29,16 @@ def interpolate(samples: np.ndarray, cols: np.ndarray, rows: np.ndarray) -> np.n
     Neighbours that are NaN or beyond the border are dropped and the other weights rescaled. A result
     never leaves the range of its neighbours, so flat ground stays exactly flat.
     """
-    padded = np.pad(samples, 1, constant_values=np.nan)
-    shape = (len(rows), len(cols))
-    total, weights = np.zeros(shape), np.zeros(shape)
-    lowest, highest = np.full(shape, np.nan), np.full(shape, np.nan)
-    for row_index, row_weight in _neighbours(rows):
-        lines = padded[row_index]
-        for col_index, col_weight in _neighbours(cols):
-            values = lines[:, col_index]
-            is_valid = ~np.isnan(values)
-            weight = np.outer(row_weight, col_weight)
-            np.add(total, weight * values, out=total, where=is_valid)
-            np.add(weights, weight, out=weights, where=is_valid)
-            lowest, highest = np.fmin(lowest, values), np.fmax(highest, values)
-    heights = np.divide(total, weights, out=np.full(shape, np.nan), where=weights >= MIN_WEIGHT)
-    return np.clip(heights, lowest, highest)
-
-
-def _neighbours(positions: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    before = np.floor(positions)
-    share = positions - before
-    index = before.astype(np.int64) + 1
-    return [(index, 1 - share), (index + 1, share)]
+    padded = np.full(np.add(samples.shape, 2), np.nan)
+    padded[1:-1, 1:-1] = samples
+    is_valid = ~np.isnan(padded)
+    total, weights, lowest, highest = np.where(is_valid, padded, 0), is_valid, padded, padded
+    for axis, positions in ((1, cols), (0, rows[:, None])):
+        before = np.floor(positions)
+        share, first = positions - before, before.astype(np.intp).ravel() + 1
+        total, weights = (
+            part.take(first, axis) * (1 - share) + part.take(first + 1, axis) * share for part in (total, weights)
+        )
+        lowest = np.fmin(lowest.take(first, axis), lowest.take(first + 1, axis))
+        highest = np.fmax(highest.take(first, axis), highest.take(first + 1, axis))
+    return np.clip(total / np.where(weights >= MIN_WEIGHT, weights, np.nan), lowest, highest)

@@ -85,10 +85,20 @@ def _from_arrow(values: pa.Array) -> Sequence:
 
 
 def _to_arrow(results: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = [pa.array(values, field.type, from_pandas=True) for values, field in zip(zip(*results), schema)]
+    columns = [_column(values, field.type) for values, field in zip(zip(*results), schema)]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
+def _column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if not all(isinstance(value, np.ndarray) and value.dtype.kind == "f" for value in values):
+        return pa.array(values, kind, from_pandas=True)
+    # Cells are the bulk of all results, and Arrow's own conversion would test them for NaN one by one.
+    flat = np.concatenate(values, dtype=kind.value_type.to_pandas_dtype())
+    buffers = [pa.py_buffer(np.packbits(~np.isnan(flat), bitorder="little")), pa.py_buffer(flat)]
+    offsets = pa.array(np.cumsum([0, *map(len, values)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(kind.value_type, len(flat), buffers), kind)
+
+
 def _size(value: object) -> int:
     if isinstance(value, np.ndarray):
         return value.nbytes
