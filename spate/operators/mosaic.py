@@ -21,11 +21,17 @@ from spate.runtime import materialize
 
 _PATCHES_PER_PACK = 32
 _SMALLEST_GAP = 1e-6
+_DATED_SOURCE = "struct<micros: bigint, sheet_id: bigint, file_path: string>"
 
 
-def stitched_schema(source_type: str) -> str:
-    """The schema of stitched blocks whose sources are of a given SQL type."""
-    return f"block_col bigint, block_row bigint, cells array<double>, sources {_sources_type(source_type)}"
+def dated_source(micros: str, sheet_id: str = "NULL", file_path: str = "NULL") -> Column:
+    """The ``source`` that stored layers remember: a sheet or a file, and its time. Takes SQL expressions."""
+    return F.expr(f"cast(struct({micros}, {sheet_id}, {file_path}) AS {_DATED_SOURCE})")
+
+
+def newest_first() -> list[Column]:
+    """The priority of dated sources: latest first and undated last, then the larger id or the first path."""
+    return [F.desc_nulls_last("source.micros"), F.desc("source.sheet_id"), F.asc("source.file_path")]
 
 
 def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
@@ -37,7 +43,8 @@ def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
     same result. That also lets each task stitch its own patches before the shuffle, after which a
     block has at most 1,024 patches from each task, however many sources lie on it.
     """
-    schema = stitched_schema(patches.schema["source"].dataType.simpleString())
+    sources = _sources_type(patches.schema["source"].dataType.simpleString())
+    schema = f"block_col bigint, block_row bigint, cells array<double>, sources {sources}"
 
     def flatten(rows: DataFrame) -> DataFrame:
         ordered = rows.sortWithinPartitions(*BLOCK_KEY, F.isnull("source"), *priority)
@@ -46,13 +53,13 @@ def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
     return flatten(spread(unstitch(flatten(patches)), *BLOCK_KEY))
 
 
-def unstitch(blocks: DataFrame, source_type: str = "void") -> DataFrame:
+def unstitch(blocks: DataFrame) -> DataFrame:
     """The patches that blocks consist of, within their ``mask`` if they have one.
 
-    A block that was never stitched is one patch with a null ``source`` of ``source_type``.
+    A block that was never stitched is one patch with a null :func:`dated_source`.
     """
     if "sources" not in blocks.columns:
-        blocks = blocks.withColumn("sources", F.lit(None).cast(_sources_type(source_type)))
+        blocks = blocks.withColumn("sources", F.lit(None).cast(_sources_type(_DATED_SOURCE)))
     patches = blocks.selectExpr("* EXCEPT (sources)", "inline_outer(sources) AS (source, won)")
     patches = patches.withColumn("won", F.coalesce("won", masks.full()))
     mask = masks.intersection("won", "mask") if "mask" in blocks.columns else F.col("won")

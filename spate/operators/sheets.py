@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from spate.functions.projection import GEOGRAPHIC, MERCATOR
 from spate.grid import Grid
+from spate.operators.mosaic import dated_source
 from spate.operators.resample import HEADER_COLUMNS, WINDOW_SIDE, resample
 
-SHEET_SOURCE = "struct<surveyed_micros: bigint, sheet_id: bigint>"
-
 _PROBLEM = f"""
     CASE WHEN (epsg IN ({GEOGRAPHIC}, {MERCATOR})) IS NOT TRUE THEN 'unsupported coordinate system'
          WHEN (abs(xmin) < double('inf') AND abs(ymax) < double('inf')) IS NOT TRUE THEN 'no finite corner'
@@ -64,14 +63,9 @@ def sheet_windows(sheets: DataFrame, side: int = WINDOW_SIDE, overlap: int = 1)
 
 
 def sheet_patches(sheets: DataFrame, grid: Grid) -> DataFrame:
-    """Usable sheets resampled onto ``grid``; ``source`` holds a patch's survey time and ``sheet_id``."""
+    """Usable sheets resampled onto ``grid``, with each patch's sheet as its ``source``."""
     patches = resample(sheet_windows(sheets), ["sheet_id", "surveyed_at"], grid)
-    return patches.selectExpr("*", "struct(unix_micros(surveyed_at) AS surveyed_micros, sheet_id) AS source")
-
-
-def newest_first() -> list[Column]:
-    """Stitching priority for sheets: latest survey first, undated last, then the larger id."""
-    return [F.desc_nulls_last("source.surveyed_micros"), F.desc("source.sheet_id")]
+    return patches.withColumn("source", dated_source("unix_micros(surveyed_at)", sheet_id="sheet_id"))
 
 
 def _without_nodata(samples: str) -> Column:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spate.grid import BLOCK_KEY
 from spate.operators import pyramid
-from spate.operators.mosaic import stitch, unstitch
-from spate.operators.sheets import newest_first, sheet_patches, unusable_sheets, usable_sheets
+from spate.operators.mosaic import newest_first, stitch, unstitch
+from spate.operators.sheets import sheet_patches, unusable_sheets, usable_sheets
 from spate.runtime import materialize
 from spate.sources.catalog import Catalog
 
 
-def merge_patches(catalog: Catalog, name: str, patches: DataFrame, priority: list[Column], zoom: int = 0) -> DataFrame:
-    """Stitch patches into a stored layer; returns the keys of the blocks they lie on.
+def merge_patches(catalog: Catalog, name: str, patches: DataFrame, zoom: int = 0) -> DataFrame:
+    """Stitch patches of dated sources into a stored layer; returns the keys of the blocks they lie on.
 
     The layer remembers which source gave each cell, so a source that arrives late replaces only
     what ranks below it, and merging the same patches again changes nothing.
@@ -22,7 +22,8 @@ def merge_patches(catalog: Catalog, name: str, patches: DataFrame, priority: lis
     patches = materialize(patches.select(*BLOCK_KEY, "source", "mask", "cells"))
     keys = patches.select(*BLOCK_KEY).distinct()
     stored = catalog.layer(name, zoom).near(keys).attach(keys)
-    merged = materialize(stitch(patches.unionByName(unstitch(stored)), priority).withColumn("zoom", F.lit(zoom)))
+    stitched = stitch(patches.unionByName(unstitch(stored)), newest_first())
+    merged = materialize(stitched.withColumn("zoom", F.lit(zoom)))
     catalog.merge(name, merged)
     return merged.select(*BLOCK_KEY)
 
@@ -34,7 +35,7 @@ def merge_sheets(catalog: Catalog, name: str, sheets: DataFrame, refused_folder:
     """
     unusable_sheets(sheets).write.parquet(refused_folder)
     patches = sheet_patches(usable_sheets(sheets), catalog.level(name).grid)
-    return merge_patches(catalog, name, patches, newest_first())
+    return merge_patches(catalog, name, patches)
 
 
 def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_folder: str, method: str) -> DataFrame:

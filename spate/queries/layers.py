@@ -12,7 +12,6 @@ from spate.grid import BLOCK_KEY, CELL_KEY, MAP_KEY, TILE_KEY, Extent, Grid, has
 from spate.layer import Layer
 from spate.operators import cells, pyramid, resample, tiles
 from spate.operators.mosaic import unstitch
-from spate.operators.sheets import SHEET_SOURCE
 from spate.plans import updates
 from spate.plans.ingest import extend_pyramid
 from spate.queries.inputs import FINEST_ZOOM, Inputs
@@ -107,7 +106,7 @@ def layer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     before = catalog.layer(BASE_LAYER).blocks.withColumnRenamed("cells", "old_cells")
     updates.merge_sheets(catalog, BASE_LAYER, data.table("survey_sheets"), data.new_folder("refused"))
     after = catalog.layer(BASE_LAYER).blocks
-    merged = cells.masked_cells(unstitch(after.join(before, BLOCK_KEY, "left"), SHEET_SOURCE))
+    merged = cells.masked_cells(unstitch(after.join(before, BLOCK_KEY, "left")))
     action = (
         F.when(F.isnull("source"), "kept")
         .when(F.isnull(finite_or_null(F.expr("old_cells[place]"))), "inserted")

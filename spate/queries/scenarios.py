@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spate.grid import CELL_KEY, TILE_KEY
 from spate.models import breaks
 from spate.operators import bodies, cells, depths, inundation, scenarios, sheets, tiles, zonal
-from spate.operators.mosaic import stitch
+from spate.operators.mosaic import newest_first, stitch
 from spate.operators.skew import lookup
 from spate.plans import exports
 from spate.queries.inputs import LEVEL_ID, Inputs
@@ -57,7 +57,7 @@ def datum_audit(spark: SparkSession, folder: str) -> DataFrame:
 def resurvey_flood_change(spark: SparkSession, folder: str) -> DataFrame:
     """How the survey sheets change the flooded ground of each scenario and level that they touch."""
     data = Inputs(spark, folder)
-    patch = materialize(stitch(sheets.sheet_patches(data.sheets, data.base.grid), sheets.newest_first()))
+    patch = materialize(stitch(sheets.sheet_patches(data.sheets, data.base.grid), newest_first()))
     return inundation.flood_changes(data.level_floods, data.zones, data.base, patch, LEVEL_ID)
 
 

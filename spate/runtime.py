@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="spate-")
     if context.getCheckpointDir() is None:
@@ -63,8 +63,14 @@ def write_table(frame: DataFrame, folder: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks the session asks for after a shuffle, or else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The number of tasks the session asks for after a shuffle.
+
+    If it does not say, that is one per core, and on a cluster no fewer than Spark's default.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if asked := spark.conf.get(setting, None):
+        return int(asked)
+    return max(context.defaultParallelism, 1 if _is_local(spark) else int(spark.conf.get(setting)))
 
 
 @contextmanager
@@ -88,3 +94,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
     return int(number) * _BYTE_UNITS[unit]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

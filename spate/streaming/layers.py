@@ -16,7 +16,7 @@ from spate.layer import Layer
 from spate.operators.cells import masked_cells
 from spate.operators.columns import aggregates, small_table
 from spate.operators.cover import Cover
-from spate.operators.mosaic import stitched_schema, unstitch
+from spate.operators.mosaic import dated_source, unstitch
 from spate.operators.resample import resample
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
@@ -34,7 +34,6 @@ from spate.streaming.runner import run_batches
 REFUSED_FILES = "file_path string, problem string"
 
 _ZONE_TILE = ["zone_id", *TILE_KEY]
-_FILE_SOURCE = "struct<modified_micros: bigint, file_path: string>"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file source passes over empty files, and over paths that look hidden or half copied.
 _UNWATCHED = r"size = 0 OR file_path RLIKE '(^|/)[._]|[.]_COPYING_$'"
@@ -50,7 +49,7 @@ def ingest_files(
     """
     spark, inbox = catalog.spark, Folder.at(catalog.spark, landing.folder)
     if not catalog.levels(name):
-        catalog.write_layer(name, Layer(grid, small_table(spark, [], stitched_schema(_FILE_SOURCE))))
+        catalog.write_layer(name, Layer(grid, small_table(spark, [], schemas.BLOCKS)))
     if catalog.level(name).grid != grid:
         raise ValueError(f"Layer {name!r} is on another grid.")
 
@@ -58,9 +57,8 @@ def ingest_files(
         delivery = read_delivery(listing, inbox, grid.epsg)
         delivery.refused.write.parquet((entry / "refused").uri)
         patches = resample(delivery.windows, ["file_path", "modified_micros"], grid)
-        source = F.struct("modified_micros", "file_path")
-        latest_first = [F.desc("source.modified_micros"), F.asc("source.file_path")]
-        merge_patches(catalog, name, patches.withColumn("source", source), latest_first)
+        source = dated_source("modified_micros", file_path="file_path")
+        merge_patches(catalog, name, patches.withColumn("source", source))
 
     def describe(uri: str) -> Iterator[tuple]:
         yield inbox.describe(uri.partition(f"{inbox.root}/")[2])

@@ -21,7 +21,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(request):
     builder = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

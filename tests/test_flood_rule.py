@@ -50,9 +50,8 @@ def test_the_water_line_is_the_first_dry_double(spark):
 
 
 def test_the_water_line_survives_overflow(spark):
-    assert evaluate(
-        spark, water_line("1.7e308", "1.7e308"), water_line("(-1.7e308)", "(-1.7e308)")
-    ) == (math.inf, -math.inf)
+    lines = evaluate(spark, water_line("1.7e308", "1.7e308"), water_line("(-1.7e308)", "(-1.7e308)"))
+    assert lines == (math.inf, -math.inf)
 
 
 def test_legend():

@@ -4,13 +4,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from spate import runtime
+from spate.operators import tasks
 from spate.operators.cover import Cover
 from spate.operators.pyramid import build_pyramid
 from spate.operators.resample import WINDOW_SIDE
 from spate.operators.sheets import sheet_windows
-from spate.queries import layers, probes, scenarios, service, zones
+from spate.queries import ingest, layers, probes, scenarios, service, zones
 from spate.queries.inputs import Inputs
 from spate.sources.catalog import Catalog
 from tests.support.frames import layer_of, rectangle, zones_of
@@ -59,6 +61,21 @@ def test_results_do_not_depend_on_broadcasts_or_partitions(spark, settings, awkw
     assert sorted(query(spark, awkward.folder).collect()) == usual
 
 
+@pytest.mark.parametrize("query", [ingest.ingest_base, scenarios.depth_geotiff_export, service.flood_tiles])
+def test_tasks_that_die_after_writing_files_can_be_retried(spark, monkeypatch, awkward, query):
+    usual, convert = sorted(query(spark, awkward.folder).collect()), tasks._to_arrow
+    retries = spark.sparkContext.accumulator(0)
+
+    def fail_first_attempt(results, schema):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        retries.add(1)
+        return convert(results, schema)
+
+    monkeypatch.setattr(tasks, "_to_arrow", fail_first_attempt)
+    assert sorted(query(spark, awkward.folder).collect()) == usual and retries.value > 0
+
+
 def test_the_pyramid_sink_gets_every_zoom_once_finest_first(spark):
     calls = []
     build_pyramid(

@@ -94,11 +94,9 @@ def test_a_heap_of_sources_on_one_block(spark):
 
 def test_heaps_of_copies_and_near_copies(spark):
     chance = random.Random(2)
-    boxes = [(2, 2, 12, 12)] * 140 + [
-        tuple(
-            side + chance.randint(-2, 2) for side in chance.choice([(5, 5, 22, 22), (22, 20, 37, 37)])
-        ) for _ in range(170)
-    ]
+    redrawn = [(5, 5, 22, 22), (22, 20, 37, 37)]
+    near_copies = [tuple(side + chance.randint(-2, 2) for side in chance.choice(redrawn)) for _ in range(170)]
+    boxes = [(2, 2, 12, 12)] * 140 + near_copies
     cells = [{(c, r) for c in range(left, right) for r in range(top, bottom)} for left, top, right, bottom in boxes]
     shared = {(a, b): len(cells[a] & cells[b]) for a, b in combinations(range(len(boxes)), 2)}
     groups = {zone: {zone} for zone in range(len(boxes))}
