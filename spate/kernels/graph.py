@@ -24,7 +24,7 @@ def smallest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     parent = np.arange(nodes)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        parent = _to_roots(parent)
+        parent = to_roots(parent)
         apart = parent[a] != parent[b]
         a, b = parent[a[apart]], parent[b[apart]]
     return parent
@@ -78,14 +78,15 @@ def drain(edges: Edges, is_fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, E
         parent, climb = nodes.copy(), np.full(len(nodes), -np.inf)
         parent[movers], climb[movers] = way_out.a + way_out.b - movers, way_out.weight
         # Two nodes that chose the same edge point at each other; the smaller becomes the root.
-        parent = _to_roots(np.where((parent[parent] == nodes) & (nodes < parent), nodes, parent))
+        parent = to_roots(np.where((parent[parent] == nodes) & (nodes < parent), nodes, parent))
         passes, owner = np.maximum(passes, climb[owner]), parent[owner]
         edges = Edges(parent[edges.a], parent[edges.b], edges.weight)
     pairs = np.minimum(edges.a, edges.b) * len(nodes) + np.maximum(edges.a, edges.b)
     return owner, passes, edges.take(np.unique(pairs, return_index=True)[1])
 
 
-def _to_roots(parent: np.ndarray) -> np.ndarray:
+def to_roots(parent: np.ndarray) -> np.ndarray:
+    """The root of each node of a forest, in which a root is its own ``parent``."""
     while True:
         grandparent = parent[parent]
         if np.array_equal(grandparent, parent):

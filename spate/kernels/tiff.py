@@ -16,6 +16,7 @@ import numpy as np
 
 from spate.functions.projection import GEOGRAPHIC
 from spate.grid import Grid
+from spate.kernels import lzw
 
 # Tag numbers of TIFF 6.0 and GeoTIFF 1.1, and the customary tag for the NoData value.
 WIDTH, HEIGHT, BITS, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
@@ -28,7 +29,6 @@ FIELD_TYPES = {1: "u1", 2: "S1", 3: "u2", 4: "u4", 6: "i1", 8: "i2", 9: "i4", 11
 SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 PLAIN, LZW, DEFLATE, OLD_DEFLATE = 1, 5, 8, 32946
 
-_LZW_CLEAR, _LZW_END = 256, 257
 # Neither Deflate nor LZW reaches this ratio, so a header that implies it is damaged.
 _BEST_COMPRESSION = 3000
 _WRITTEN_STRIP_HEIGHT = 64
@@ -130,11 +130,11 @@ class TiffReader:
         data = self._bytes(int(self._offsets[index]), int(self._sizes[index]))
         try:
             if self._compression != PLAIN:
-                data = _expand_lzw(data, needed) if self._compression == LZW else zlib.decompress(data)
+                data = lzw.expand(data, needed) if self._compression == LZW else zlib.decompress(data)
         except zlib.error as error:
             raise TiffError("damaged Deflate data") from error
         if len(data) < needed:
-            raise TiffError("strip or tile is too short")
+            raise TiffError("strip or tile is damaged or too short")
         raw = np.frombuffer(data, np.uint8, needed).reshape(height, -1)
         if self._predictor == 2:
             sums = np.cumsum(raw.view(f"{self._order}u{item}"), axis=1, dtype=f"u{item}")
@@ -170,33 +170,6 @@ class TiffReader:
         return self._stream.read(size)
 
 
-def _expand_lzw(data: bytes, needed: int) -> bytearray:
-    fresh = [bytes([byte]) for byte in range(256)] + [b"", b""]
-    words, previous, expanded = fresh.copy(), b"", bytearray()
-    pending = pending_bits = 0
-    code_bits = 9
-    for byte in data:
-        pending, pending_bits = pending << 8 | byte, pending_bits + 8
-        if pending_bits < code_bits:
-            continue
-        pending_bits -= code_bits
-        code, pending = divmod(pending, 1 << pending_bits)
-        if code == _LZW_END or len(expanded) >= needed:
-            break
-        if code == _LZW_CLEAR:
-            words, previous, code_bits = fresh.copy(), b"", 9
-            continue
-        if code >= len(words) + bool(previous):
-            raise TiffError("damaged LZW data")
-        word = words[code] if code < len(words) else previous + previous[:1]
-        if previous:
-            words.append(previous + word[:1])
-            code_bits = min((len(words) + 1).bit_length(), 12)
-        expanded += word
-        previous = word
-    return expanded
-
-
 def encode(samples: np.ndarray, grid: Grid, col: int, row: int) -> bytes:
     """A Deflate GeoTIFF of float ``samples`` whose first is cell ``col``, ``row`` of ``grid``. NaN is NoData."""
     samples = samples.astype(samples.dtype.newbyteorder("<"), copy=False)

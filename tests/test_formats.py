@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spate.grid import Grid
-from spate.kernels import tiff
+from spate.kernels import lzw, tiff
 from spate.kernels.png import PngWriter
-from tests.support.formats import coloured_pixels, make_tiff, read_tiff
+from tests.support.formats import coloured_pixels, lzw_compress, make_tiff, read_tiff
 
 PLACE = (4269, (-96.0, 41.5), (0.25, 0.5))
 SAMPLES = np.random.default_rng(0).integers(0, 120, (21, 19))
@@ -46,6 +46,25 @@ def test_lzw_example_of_the_tiff_specification():
     assert decode(content)[1].tolist() == [[7, 7, 7, 8, 8, 7, 7, 6, 6]]
 
 
+@pytest.mark.parametrize("symbols", [1, 2, 16, 256])
+@pytest.mark.parametrize("size", [1, 2, 255, 4000, 60_000])
+def test_lzw_round_trip(symbols, size):
+    plain = np.random.default_rng(size).integers(0, symbols, size, np.uint8).tobytes()
+    packed = lzw_compress(plain)
+    assert lzw.expand(packed, size) == plain
+    assert plain.startswith(lzw.expand(packed[: len(packed) // 2], size))
+
+
+def test_lzw_without_resets_and_with_an_undefined_code():
+    def packed(codes):
+        bits = "".join(format(code, f"0{min((258 + n).bit_length(), 12)}b") for n, code in enumerate(codes))
+        return int(bits + "0" * (-len(bits) % 8), 2).to_bytes((len(bits) + 7) // 8)
+
+    literals = [n % 251 for n in range(10_000)]
+    assert lzw.expand(packed([*literals, 258, 257]), 10_002) == bytes([*literals, 0, 1])
+    assert lzw.expand(packed([7, 258, 300, 8, 257]), 10) == bytes([7, 7, 7])
+
+
 def test_a_tie_point_away_from_the_corner():
     content = make_tiff(SAMPLES.astype("u1"), *PLACE, tags={33922: (12, [4, 2, 0, -95.0, 40.5, 0])})
     assert decode(content)[0].grid == Grid(4269, -96.0, 41.5, 0.25, 0.5)
