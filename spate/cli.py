@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spate import queries
+from spate.functions.projection import GEOGRAPHIC, MERCATOR
+from spate.operators import differences
 from spate.operators.pyramid import MEAN, NEAREST
 from spate.operators.requests import ALL_ROUTES
 from spate.operators.rising import STUDY_LEVELS
@@ -39,6 +41,11 @@ def ingest_zoomed(spark: SparkSession, files: str, catalog: str, *, map_layer: s
     return 0 if result.zooms or was_resumed else _NOTHING_ACCEPTED
 
 
+def review(spark: SparkSession, files: str, output: str, *, epsg: int) -> None:
+    """Report how much of each GeoTIFF file an ingest would use, without storing a layer."""
+    ingest.review_delivery(spark, files, epsg).write.parquet(output)
+
+
 def warp(spark: SparkSession, catalog: str, zoom: int, *, base_layer: str, map_layer: str, method: str) -> None:
     """Make the map pyramid from the measuring layer."""
     stored = Catalog(spark, catalog)
@@ -69,6 +76,24 @@ def repair(spark: SparkSession, catalog: str, new_layer: str, *, base_layer: str
     repair_layer(stored.layer(base_layer), stored, new_layer, inpaint)
 
 
+def changes(spark: SparkSession, catalog: str, version: int, output: str, *, base_layer: str, tolerance: float) -> None:
+    """Report the tiles of the measuring layer that have changed since an earlier version."""
+    old, new = Catalog(spark, catalog).rewritten_since(base_layer, version)
+    differences.changed_tiles(old, new, tolerance).write.parquet(output)
+
+
+def restore(spark: SparkSession, catalog: str, layer: str, version: int) -> None:
+    """Make an earlier version of a layer the current one again."""
+    Catalog(spark, catalog).restore(layer, version)
+
+
+def audit_pyramid(
+    spark: SparkSession, catalog: str, output: str, *, map_layer: str, method: str, tolerance: float
+) -> None:
+    """Report how far each tile of the map pyramid is from what its next finer zoom gives."""
+    differences.audit_pyramid(open_layers(spark, catalog).pyramid(map_layer), method, tolerance).write.parquet(output)
+
+
 def publish(spark: SparkSession, catalog: str, output: str) -> None:
     """Copy the current version of a catalog to another folder."""
     Catalog(spark, catalog).copy_to(output)
@@ -111,40 +136,75 @@ def stream_sheets(
     )
 
 
+def stream_requests(
+    spark: SparkSession,
+    requests: str,
+    output: str,
+    *,
+    catalog: str,
+    base_layer: str,
+    map_layer: str,
+    routes: list[str],
+    every: str,
+    repeats_within: str,
+) -> None:
+    """Answer requests of all kinds as they land."""
+    landing = Landing(requests, "json", repeats_within=repeats_within)
+    answers.serve_requests(spark, landing, service.Settings(catalog, base_layer, map_layer), output, routes, every)
+
+
 def stream_percentages(
-    spark: SparkSession, requests: str, catalog: str, output: str, *, base_layer: str, every: str
+    spark: SparkSession, requests: str, catalog: str, output: str, *, base_layer: str, every: str, repeats_within: str
 ) -> None:
     """Answer percentages requests as they land."""
-    layer = open_layers(spark, catalog).layer(base_layer)
-    answers.answer_percentages(spark, Landing(requests, "json"), layer, output, every)
+    landing = Landing(requests, "json", repeats_within=repeats_within)
+    answers.answer_percentages(spark, landing, open_layers(spark, catalog).layer(base_layer), output, every)
 
 
-def stream_values(spark: SparkSession, probes: str, catalog: str, output: str, *, map_layer: str, every: str) -> None:
+def stream_values(
+    spark: SparkSession, probes: str, catalog: str, output: str, *, map_layer: str, every: str, repeats_within: str
+) -> None:
     """Answer probes with their water depth as they land."""
-    answers.answer_probes(spark, Landing(probes), open_layers(spark, catalog).pyramid(map_layer), output, every)
+    landing = Landing(probes, repeats_within=repeats_within)
+    answers.answer_probes(spark, landing, open_layers(spark, catalog).pyramid(map_layer), output, every)
 
 
-def stream_hours(spark: SparkSession, probes: str, catalog: str, output: str, *, map_layer: str, every: str) -> None:
+def stream_hours(
+    spark: SparkSession, probes: str, catalog: str, output: str, *, map_layer: str, every: str, repeats_within: str
+) -> None:
     """Count wet probes per zone and hour as they land."""
-    answers.monitor_probes(spark, Landing(probes), open_layers(spark, catalog).pyramid(map_layer), output, every)
+    landing = Landing(probes, repeats_within=repeats_within)
+    answers.monitor_probes(spark, landing, open_layers(spark, catalog).pyramid(map_layer), output, every)
 
 
 def stream_tiles(
-    spark: SparkSession, views: str, zones: str, catalog: str, output: str, *, map_layer: str, every: str
+    spark: SparkSession,
+    views: str,
+    zones: str,
+    catalog: str,
+    output: str,
+    *,
+    map_layer: str,
+    every: str,
+    repeats_within: str,
 ) -> None:
     """Keep a cache of the pictures that views ask for."""
-    pyramid = open_layers(spark, catalog).pyramid(map_layer)
-    answers.cache_tiles(spark, Landing(views), _zones(spark, zones, output), pyramid, output, every)
+    landing, pyramid = Landing(views, repeats_within=repeats_within), open_layers(spark, catalog).pyramid(map_layer)
+    answers.cache_tiles(spark, landing, _zones(spark, zones, output), pyramid, output, every)
 
 
 JOBS: tuple[Callable[..., int | None], ...] = (
     ingest_base,
     ingest_zoomed,
+    review,
     warp,
     prepare_dem,
     merge_sheets,
     refresh_pyramid,
     repair,
+    changes,
+    restore,
+    audit_pyramid,
     publish,
     attributes,
     serve,
@@ -152,6 +212,7 @@ JOBS: tuple[Callable[..., int | None], ...] = (
     analyse,
     stream_files,
     stream_sheets,
+    stream_requests,
     stream_percentages,
     stream_values,
     stream_hours,
@@ -185,12 +246,17 @@ def _parser() -> argparse.ArgumentParser:
         "base_layer": {"default": defaults.base_layer, "help": "name of the measuring layer (%(default)s)"},
         "map_layer": {"default": defaults.map_layer, "help": "name of the map pyramid (%(default)s)"},
         "method": {"default": NEAREST, "choices": (NEAREST, MEAN), "help": "how coarser zooms are made (%(default)s)"},
+        "epsg": {"default": GEOGRAPHIC, "choices": (GEOGRAPHIC, MERCATOR), "type": int, "help": "system of the files"},
+        "version": {"type": int, "help": "number of a version in the layer's folder of attributes"},
+        "tolerance": {"default": 0.0, "type": float, "help": "metres by which equal ground may differ (%(default)s)"},
+        "layer": {"help": "name of the layer"},
         "new_layer": {"help": "name of the layer to write"},
         "inpaint": {"action": "store_true", "help": "fill large gaps too, with a learned model"},
         "resume": {"action": "store_true", "help": "keep the zooms that an interrupted run finished"},
         "routes": {"default": ALL_ROUTES, "choices": ALL_ROUTES, "nargs": "+", "help": "routes to deal with (all)"},
         "levels": {"default": STUDY_LEVELS, "type": float, "nargs": "+", "help": "metres of water %(default)s"},
         "every": {"help": "keep running with a batch every such interval, like '1 minute' (stop when caught up)"},
+        "repeats_within": {"help": "forget an id this long after reading it, like '7 days' (never)"},
     }
     parser = argparse.ArgumentParser(prog="spate", description="Elevation rasters and flood analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")

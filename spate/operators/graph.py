@@ -8,7 +8,7 @@ few joins and removes a steady share of the nodes, however long the paths in the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ TASK_EDGES = 1_000_000
 
 
 def with_component(
-    nodes: DataFrame, node: str, edges: DataFrame, by: list[str], task_edges: int = TASK_EDGES
+    nodes: DataFrame, node: str, edges: DataFrame, by: Sequence[str], task_edges: int = TASK_EDGES
 ) -> DataFrame:
     """Add ``component``, which is equal for the nodes that ``edges`` connect within a group ``by``."""
 
@@ -37,23 +37,23 @@ def with_component(
     return nodes.join(roots.hint("merge"), [*by, node], "left").withColumn("component", F.coalesce("component", node))
 
 
-def lowest_passes(edges: DataFrame, sink: int, task_edges: int = TASK_EDGES) -> DataFrame:
+def lowest_passes(edges: DataFrame, sink: int, task_edges: int = TASK_EDGES, by: Sequence[str] = ()) -> DataFrame:
     """Per ``node``: the smallest ``height``, over all paths to ``sink``, of the path's largest ``weight``.
 
-    Every node must have a path to the sink.
+    Each group ``by`` is a graph of its own, in which every node must have a path to the sink.
     """
 
     def solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
         ids, ends = np.unique(np.stack([a, b]), return_inverse=True)
         yield ids, drain(Edges(*ends.reshape(2, -1), weight), ids == sink)[1]
 
-    rest, merges = _contract(edges, [], task_edges, sink)
-    heights = _expand(_solve(rest, [], solve, "double"), merges, [], F.greatest("value", "weight"))
+    rest, merges = _contract(edges, by, task_edges, sink)
+    heights = _expand(_solve(rest, by, solve, "double"), merges, by, F.greatest("value", "weight"))
     return heights.withColumnRenamed("value", "height")
 
 
 def _contract(
-    edges: DataFrame, by: list[str], task_edges: int, fixed: int | None = None
+    edges: DataFrame, by: Sequence[str], task_edges: int, fixed: int | None = None
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Merge nodes until no group has more than ``task_edges`` edges; returns those and each pass's merges."""
     edges, merges = materialize(edges), []
@@ -64,7 +64,7 @@ def _contract(
     return edges, merges
 
 
-def _choose_merges(edges: DataFrame, by: list[str], toss: int, fixed: int | None) -> DataFrame:
+def _choose_merges(edges: DataFrame, by: Sequence[str], toss: int, fixed: int | None) -> DataFrame:
     """Each ``node`` that merges in one pass, with its ``target`` and the ``weight`` between them."""
 
     def has_heads(node: str) -> Column:
@@ -82,7 +82,7 @@ def _choose_merges(edges: DataFrame, by: list[str], toss: int, fixed: int | None
     )
 
 
-def _after_merges(edges: DataFrame, merged: DataFrame, by: list[str]) -> DataFrame:
+def _after_merges(edges: DataFrame, merged: DataFrame, by: Sequence[str]) -> DataFrame:
     """The lightest edge between each two of the nodes that are left."""
     for end in "ab":
         moved = merged.select(*by, F.col("node").alias(end), "target").hint("merge")
@@ -91,7 +91,7 @@ def _after_merges(edges: DataFrame, merged: DataFrame, by: list[str]) -> DataFra
     return edges.where("a != b").groupBy(*by, *pair).agg(F.min("weight").alias("weight"))
 
 
-def _solve(edges: DataFrame, by: list[str], kernel: Callable, value_type: str) -> DataFrame:
+def _solve(edges: DataFrame, by: Sequence[str], kernel: Callable, value_type: str) -> DataFrame:
     """Run ``kernel`` on the edges of each group, whose number is checked, for a ``value`` per ``node``."""
     groups = edges.groupBy(*by).agg(F.collect_list(F.struct("a", "b", "weight")).alias("edges"))
     lists = groups.select(*by, "edges.a", "edges.b", "edges.weight")
@@ -99,7 +99,7 @@ def _solve(edges: DataFrame, by: list[str], kernel: Callable, value_type: str) -
     return solved.selectExpr(*by, "inline(arrays_zip(node, value))")
 
 
-def _expand(values: DataFrame, merges: list[DataFrame], by: list[str], inherit: Column) -> DataFrame:
+def _expand(values: DataFrame, merges: list[DataFrame], by: Sequence[str], inherit: Column) -> DataFrame:
     """Undo the merges, last first; a merged node gets ``inherit`` of its target's ``value``."""
     for merged in reversed(merges):
         targets = values.withColumnRenamed("node", "target").hint("merge")

@@ -72,6 +72,19 @@ def cell_provenance(patches: DataFrame, source: str) -> DataFrame:
     return masked_cells(patches).groupBy(*CELL_KEY).agg(*aggregates(**first))
 
 
+def contributions(patches: DataFrame, priority: list[Column]) -> DataFrame:
+    """Per ``source``: the ``offered_cells`` at which it has a height, and the ``used_cells`` it wins when stitched.
+
+    Only masks are counted, so cells never become rows.
+    """
+    patches = materialize(patches)
+    offered = patches.selectExpr("source", "explode(mask) AS bits", "false AS is_won")
+    won = unstitch(stitch(patches, priority)).selectExpr("source", "explode(mask) AS bits", "true AS is_won")
+    cells = masks.line_count("bits")
+    counts = aggregates(offered_cells=f"sum(if(is_won, 0, {cells}))", used_cells=f"sum(if(is_won, {cells}, 0))")
+    return offered.union(won).groupBy("source").agg(*counts)
+
+
 def seams(patches: DataFrame, source: str) -> DataFrame:
     """Per pair of sources that share cells: their number, each source's mean there, and the largest gap.
 

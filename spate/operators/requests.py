@@ -41,6 +41,7 @@ MEMBERS = {
 }
 OTHER = "other"
 ALL_ROUTES = (*ROUTES, OTHER)
+REQUEST_KEY = ["request_id", "unnamed"]
 
 _TILE_PATH = "^/[a-z-]+/([0-9]+)/([0-9]+)/([0-9]+)"
 
@@ -51,14 +52,18 @@ def routed(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataFrame:
     return log.withColumn("route", F.expr(f"CASE {cases} ELSE '{OTHER}' END")).where(F.col("route").isin(*routes))
 
 
+def told_apart(log: DataFrame) -> DataFrame:
+    """Complete the :data:`REQUEST_KEY` of a raw log: lines without an id are known by a digest of their text."""
+    return log.withColumn("unnamed", F.expr("if(request_id IS NULL, sha2(body_json, 256), NULL)"))
+
+
 def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataFrame:
     """Each request to ``routes`` once, with its ``route``, ``status`` and typed arguments.
 
     The status is the first that applies of ``unknown_route``, ``bad_tile``, ``bad_body``,
     ``bad_geometry`` and ``ok``. An argument is null unless the request is ok and its route needs it.
     """
-    told_apart = routed(log, routes).selectExpr("*", "if(request_id IS NULL, body_json, NULL) AS unnamed")
-    requests = spread(told_apart.dropDuplicates(["request_id", "unnamed"]).drop("unnamed"))
+    requests = spread(told_apart(routed(log, routes)).dropDuplicates(REQUEST_KEY).drop("unnamed"))
     parsed = requests.selectExpr("*", f"{json.parse('body_json')} AS body")
     members = {name: json.Value("body").member(member) for name, member in MEMBERS.items()}
     polygon, levels = members.pop("geom"), members.pop("flood_levels")

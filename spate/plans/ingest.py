@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.functions.projection import GEOGRAPHIC, MERCATOR
@@ -18,13 +18,13 @@ from spate.operators import pyramid
 from spate.operators.cells import tile_summaries
 from spate.operators.columns import aggregates, small_table
 from spate.operators.layout import layouts
-from spate.operators.mosaic import stitch
+from spate.operators.mosaic import contributions, stitch
 from spate.operators.resample import resample, warp
-from spate.runtime import unique_name
+from spate.runtime import materialize, unique_name
 from spate.sources.catalog import Catalog
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder, list_files
-from spate.sources.geotiff import read_delivery
+from spate.sources.geotiff import Delivery, read_delivery
 
 _log = logging.getLogger(__name__)
 
@@ -32,6 +32,14 @@ _ZOOM_SUMMARY = (
     "zoom int, tiles bigint, valid_cells bigint, min_elevation double, max_elevation double,"
     " mean_elevation double"
 )
+_VERDICT = """
+    CASE WHEN problem IS NOT NULL THEN 'refused'
+         WHEN offered_cells = 0 THEN 'no_data'
+         WHEN used_cells = 0 THEN 'hidden'
+         WHEN used_cells < offered_cells THEN 'partly_used'
+         ELSE 'used'
+    END AS verdict
+"""
 
 
 class IngestResult(NamedTuple):
@@ -67,6 +75,29 @@ def ingest_zoomed(
     return IngestResult(_replace_pyramid(catalog, name, layer, zoom, method), refused)
 
 
+def review_delivery(spark: SparkSession, input_folder: str, epsg: int) -> DataFrame:
+    """What an ingest in the system ``epsg`` would make of each file in a folder, without storing anything.
+
+    A file has a height at its ``offered_cells``, and the layer would take its ``used_cells`` from it.
+    Its ``verdict`` is ``used``, ``partly_used``, ``hidden`` under files that come before it,
+    ``no_data``, or ``refused`` for a ``problem``.
+    """
+    folder = Folder.at(spark, input_folder)
+    listing = materialize(list_files(spark, folder))
+    delivery = read_delivery(listing, folder, epsg)
+    _, grid = layouts(delivery.windows).get(epsg, (0, None))
+    if grid is None:
+        counts = small_table(spark, [], "source string, offered_cells bigint, used_cells bigint")
+    else:
+        counts = contributions(_file_patches(delivery, grid), [F.asc("source")])
+    return (
+        listing.join(delivery.refused, "file_path", "left")
+        .join(counts.withColumnRenamed("source", "file_path").hint("merge"), "file_path", "left")
+        .fillna(0, ["offered_cells", "used_cells"])
+        .selectExpr("file_path", _VERDICT, "offered_cells", "used_cells", "problem")
+    )
+
+
 def warp_to_pyramid(
     base: Layer, catalog: Catalog, zoom: int, name: str = MAP_LAYER, method: str = pyramid.NEAREST
 ) -> list[int]:
@@ -123,5 +154,8 @@ def _stitch_folder(input_folder: str, epsg: int, catalog: Catalog, name: str) ->
     if grid is None:
         _log.warning("No file in %s is a readable GeoTIFF in EPSG:%d", folder.uri, epsg)
         return None, zoom, refused
-    patches = resample(delivery.windows.withColumnRenamed("file_path", "source"), ["source"], grid)
-    return Layer(grid, stitch(patches, [F.asc("source")]).drop("sources")), zoom, refused
+    return Layer(grid, stitch(_file_patches(delivery, grid), [F.asc("source")]).drop("sources")), zoom, refused
+
+
+def _file_patches(delivery: Delivery, grid: Grid) -> DataFrame:
+    return resample(delivery.windows.withColumnRenamed("file_path", "source"), ["source"], grid)

@@ -107,16 +107,21 @@ def serve(
     log = read_requests(spark, requests_folder)
     if journal.entries():
         log = log.join(journal.read("answers", ANSWERS).select("request_id"), "request_id", "left_anti")
-    requests = materialize(decode_requests(log, routes))
-    handled = [route for route in routes if route in _HANDLERS]
     with journal.entry() as entry:
-        table = write_table(_answer(requests, settings, handled), (entry / "answers").uri)
-        write_json_lines(refused(requests), (entry / "refused").uri)
-        for route in handled:
-            _write_responses(table, route, entry / f"responses/{route}")
+        respond(log, entry, settings, routes)
     return journal.read("answers", ANSWERS)
 
 
+def respond(log: DataFrame, entry: Folder, settings: Settings, routes: Sequence[str] = ALL_ROUTES) -> None:
+    """Answer some raw requests from the latest version of the layers, into an open journal entry."""
+    requests = materialize(decode_requests(log, routes))
+    handled = [route for route in routes if route in _HANDLERS]
+    table = write_table(_answer(requests, settings, handled), (entry / "answers").uri)
+    write_json_lines(refused(requests), (entry / "refused").uri)
+    for route in handled:
+        _write_responses(table, route, entry / f"responses/{route}")
+
+
 def sort_requests(spark: SparkSession, requests_folder: str, output_folder: str) -> DataFrame:
     """Write a log's requests, typed, to ``typed/route=<route>`` and the others to ``refused``; returns all."""
     requests = materialize(decode_requests(read_requests(spark, requests_folder)))

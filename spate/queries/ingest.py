@@ -30,6 +30,11 @@ def geotiff_scan(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("file_path", geotiff.ingest_status(wanted_epsg).alias("status"), *content)
 
 
+def delivery_review(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each EPSG:4269 file an ingest would use, which shows the files that add nothing."""
+    return ingest.review_delivery(spark, Inputs(spark, folder).unpacked_files(NATIVE_FILES)[0], GEOGRAPHIC)
+
+
 def ingest_base(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of a measuring layer ingested from the EPSG:4269 files."""
     ingested = cells.georeferenced_cells(_ingested_base(Inputs(spark, folder)))

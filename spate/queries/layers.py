@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spate.functions.numeric import finite_or_null
 from spate.grid import BLOCK_KEY, CELL_KEY, MAP_KEY, TILE_KEY, Extent, Grid, has_map_key
 from spate.layer import Layer
-from spate.operators import cells, pyramid, resample, tiles
+from spate.operators import cells, differences, pyramid, resample, tiles
 from spate.operators.mosaic import unstitch
 from spate.plans import updates
 from spate.plans.ingest import extend_pyramid
@@ -21,6 +21,8 @@ from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder
 
 METRES_PER_FOOT = 0.3048
+# Heights that differ by no more than this many metres count as the same ground.
+HEIGHT_TOLERANCE = 0.001
 
 _LEVEL = ["layer_name", "zoom"]
 
@@ -115,6 +117,20 @@ def layer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*CELL_KEY, "elevation", "source.sheet_id", action.alias("action"))
 
 
+def layer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The measuring tiles that differ between the versions before and after the survey sheets are merged in."""
+    data = Inputs(spark, folder)
+    catalog = data.new_catalog(BASE_LAYER)
+    before = catalog.version(BASE_LAYER)
+    updates.merge_sheets(catalog, BASE_LAYER, data.table("survey_sheets"), data.new_folder("refused"))
+    return differences.changed_tiles(*catalog.rewritten_since(BASE_LAYER, before), HEIGHT_TOLERANCE)
+
+
+def pyramid_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map tile, how the mean of the next finer zoom differs from what is stored."""
+    return differences.audit_pyramid(Inputs(spark, folder).pyramid(), pyramid.MEAN, HEIGHT_TOLERANCE)
+
+
 def pyramid_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The cells, at every zoom of a pyramid of means, that the survey sheets change."""
     data = Inputs(spark, folder)

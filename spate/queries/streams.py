@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spate.grid import CELL_KEY
 from spate.operators.cells import masked_cells
 from spate.operators.mosaic import unstitch
+from spate.plans.service import Settings
 from spate.queries.ingest import NATIVE_FILES
 from spate.queries.inputs import Inputs
 from spate.sources.dataset import BASE_LAYER
@@ -35,6 +36,14 @@ def stream_elevation_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return layers.track_ranges(landing, data.zones, data.new_catalog(BASE_LAYER), BASE_LAYER, data.new_folder("stream"))
 
 
+def stream_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The response to every request of the mixed log, in its route's format, made as the log arrives."""
+    data = Inputs(spark, folder)
+    landing = land_rows(data.table("api_requests"), data.new_folder("landing"), "json")
+    served = answers.serve_requests(spark, landing, Settings(catalog=folder), data.new_folder("stream"))
+    return served.select("request_id", "route", "status", "numbers", "response")
+
+
 def stream_flood_percentages(spark: SparkSession, folder: str) -> DataFrame:
     """The flooded share for every level of every percentages request, answered as the log arrives."""
     data = Inputs(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spate.models.clusters import cluster_curves
 from spate.models.curves import fit_logistic
 from spate.operators import bodies, rising, zonal
+from spate.operators.overtopping import sheltered_cells
 from spate.plans.study import run_study
 from spate.queries.inputs import Inputs
 
@@ -42,6 +43,11 @@ def connected_flood_fractions(spark: SparkSession, folder: str) -> DataFrame:
     return bodies.connected_flooding(Inputs(spark, folder).cover, rising.STUDY_LEVELS)
 
 
+def overtopping_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ground of every zone that levees and ridges shelter, and the level at which water gets over them."""
+    return sheltered_cells(Inputs(spark, folder).cover)
+
+
 def zone_flood_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The zones in five groups by how they flood, from flat basins to steep ground."""
     curves = rising.flood_curves(Inputs(spark, folder).cover, WHOLE_METRES)

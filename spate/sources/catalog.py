@@ -8,7 +8,7 @@
 Data always goes to a new folder, and becomes visible only when a new version of the attributes
 names it. So readers never see unfinished work, a failed job harms nothing, and nothing is ever
 deleted or overwritten. Paths in the attributes are relative, so a catalog can be moved or copied.
-A layer takes one writer at a time.
+Earlier versions stay readable, and can be compared and restored. A layer takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -71,23 +71,32 @@ class Catalog:
     def names(self) -> list[str]:
         """The names of the published layers."""
         listed = (entry.base_name for entry in (self.folder / "attributes").entries())
-        return sorted(name for name in listed if self._version(name))
+        return sorted(name for name in listed if self.version(name))
 
-    def levels(self, name: str) -> dict[int, Level]:
-        """The published zooms of a layer; none if there is no such layer."""
-        version = self._version(name)
+    def version(self, name: str) -> int:
+        """The latest version of a layer, counted from 1; 0 if there is no such layer."""
+        entries = (self.folder / f"attributes/{_checked(name)}").entries()
+        return max((int(entry.base_name[:-5]) for entry in entries if entry.extension == "json"), default=0)
+
+    def levels(self, name: str, version: int | None = None) -> dict[int, Level]:
+        """The zooms of a layer in a ``version``, by default the latest; none if there is no such layer."""
+        latest = self.version(name)
+        if version is None:
+            version = latest
+        elif not 1 <= version <= latest:
+            raise LookupError(f"No version {version} of layer {name!r} in {self.folder.uri}.")
         lines = self.folder.read(self._attributes_path(name, version)).decode().splitlines() if version else []
         return {level.zoom: level for level in map(Level.from_json, lines)}
 
     def attributes(self) -> DataFrame:
         """One row per published layer and zoom; ``data_path`` is resolved against this folder."""
-        paths = [(self.folder / self._attributes_path(name, self._version(name))).uri for name in self.names()]
+        paths = [(self.folder / self._attributes_path(name, self.version(name))).uri for name in self.names()]
         location = self.folder.uri.removeprefix("file:")
         return read_attributes(self.spark, paths).withColumn("data_path", F.concat(F.lit(f"{location}/"), "data_path"))
 
-    def level(self, name: str, zoom: int = 0) -> Level:
+    def level(self, name: str, zoom: int = 0, version: int | None = None) -> Level:
         """The attributes of one zoom of a layer."""
-        level = self.levels(name).get(zoom)
+        level = self.levels(name, version).get(zoom)
         if level is None:
             raise LookupError(f"No layer {name!r} at zoom {zoom} in {self.folder.uri}.")
         return level
@@ -144,7 +153,7 @@ class Catalog:
         """Make staged zooms visible, all at once, beside or in place of the layer's other zooms."""
         current = self.levels(name) if keep_others else {}
         current |= {level.zoom: level for level in levels}
-        next_version = self._attributes_path(name, self._version(name) + 1)
+        next_version = self._attributes_path(name, self.version(name) + 1)
         write_attributes((current[zoom] for zoom in sorted(current)), self.folder, next_version)
 
     def merge(self, name: str, blocks: DataFrame) -> None:
@@ -168,6 +177,24 @@ class Catalog:
         ]
         self.publish(name, merged)
 
+    def rewritten_since(self, name: str, version: int, zoom: int = 0) -> tuple[Layer, Layer]:
+        """A layer as it was in ``version`` and as it is now, without the regions that both have in common.
+
+        The attributes tell which those are, so comparing the two reads only what merges have touched.
+        """
+        old, new = self.level(name, zoom, version), self.level(name, zoom)
+        if old.grid != new.grid:
+            raise ValueError(f"Layer {name!r} has moved to another grid since version {version}.")
+        common = {(zoom, region.key) for region in set(old.regions) & set(new.regions)}
+        return tuple(StoredLayer(self, [_split(level, common)[1]], as_pyramid=False) for level in (old, new))
+
+    def restore(self, name: str, version: int) -> None:
+        """Publish an earlier version of a layer as its latest, to take back a bad delivery. No data is copied."""
+        levels = self.levels(name, version).values()
+        if not _writes_of(levels) <= set(self._writes(name)):
+            raise FileNotFoundError(f"The data of version {version} of layer {name!r} has been cleared.")
+        self.publish(name, levels, keep_others=False)
+
     def copy_to(self, folder: str) -> Catalog:
         """Publish the current version of every layer in an empty folder. Tasks copy the files."""
         copy = Catalog(self.spark, folder)
@@ -181,10 +208,13 @@ class Catalog:
         return copy
 
     def unused_folders(self, name: str) -> list[str]:
-        """Writes that the layer no longer uses. They can be removed once no job reads or writes it."""
-        in_use = {region.path.split("/")[2] for level in self.levels(name).values() for region in level.regions}
+        """Writes that the latest version does not use. Remove them only while no job uses the layer."""
+        in_use = _writes_of(self.levels(name).values())
+        return sorted(folder.uri for write, folder in self._writes(name).items() if write not in in_use)
+
+    def _writes(self, name: str) -> dict[str, Folder]:
         writes = self.folder / f"layers/{_checked(name)}"
-        return sorted((writes / entry.base_name).uri for entry in writes.entries() if entry.base_name not in in_use)
+        return {entry.base_name: writes / entry.base_name for entry in writes.entries()}
 
     def _all_levels(self, name: str) -> list[Level]:
         levels = list(self.levels(name).values())
@@ -192,11 +222,6 @@ class Catalog:
             raise LookupError(f"No layer {name!r} in {self.folder.uri}.")
         return levels
 
-    def _version(self, name: str) -> int:
-        """The latest version of a layer's attributes, or 0 if it has none."""
-        entries = (self.folder / f"attributes/{_checked(name)}").entries()
-        return max((int(entry.base_name[:-5]) for entry in entries if entry.extension == "json"), default=0)
-
     @staticmethod
     def _attributes_path(name: str, version: int) -> str:
         return f"attributes/{name}/{version:08d}.json"
@@ -213,6 +238,11 @@ def _blocks_per_region(keys: DataFrame) -> dict[tuple[int, int], int]:
     return {(zoom, region): count for zoom, region, count in keys.groupBy("zoom", square_key()).count().collect()}
 
 
+def _writes_of(levels: Iterable[Level]) -> set[str]:
+    """The names of the writes that hold the regions of some levels."""
+    return {region.path.split("/")[2] for level in levels for region in level.regions}
+
+
 def _split(level: Level, wanted: Container[tuple[int, int]]) -> tuple[Level, Level]:
     """A level with only the wanted regions, and with only the others."""
     inside = tuple(region for region in level.regions if (level.zoom, region.key) in wanted)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spate.sources import schemas
 
@@ -12,24 +13,42 @@ from spate.sources import schemas
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # By default a stream ignores files that are dated a week before the newest it has seen.
 _ANY_AGE = "36500d"
+_LOG_LINES = f"{schemas.REQUESTS}, damaged string"
 
 
 class Landing(NamedTuple):
-    """A folder in which files of one ``format`` arrive, and the most that a stream takes per batch."""
+    """A folder in which files of one ``format`` arrive, and the most that a stream takes per batch.
+
+    ``repeats_within``, such as ``"7 days"``, is the sender's promise that a row is never delivered
+    again later than that after it was first read. Without it, a stream remembers every id for good.
+    """
 
     folder: str
     format: str = "parquet"
     files_per_batch: int = 1000
+    repeats_within: str | None = None
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, **options: str) -> DataFrame:
         """The rows of the files that arrive anywhere under the folder."""
         return (
             spark.readStream.format(self.format)
             .schema(schema)
-            .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+            .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
             .load(self.folder)
         )
 
+    def requests(self, spark: SparkSession) -> DataFrame:
+        """The raw requests that arrive, as :func:`read_requests` gives them."""
+        return _raw_requests(self.stream(spark, _LOG_LINES, columnNameOfCorruptRecord="damaged"))
+
+    def without_repeats(self, rows: DataFrame, *key: str) -> DataFrame:
+        """The first row of a stream for each ``key``. However late a row comes, it is never dropped."""
+        if self.repeats_within is None:
+            return rows.dropDuplicates(list(key))
+        # The watermark is on the time of reading, not on a time in the row, so it only ever expires state.
+        timed = rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", self.repeats_within)
+        return timed.dropDuplicatesWithinWatermark(list(key)).drop("read_at")
+
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The raw requests in a folder.
@@ -37,15 +56,18 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     A line that is damaged or has no id gets neither id nor path, so that it is refused, and keeps
     its text as its body.
     """
-    lines = spark.read.schema(f"{schemas.REQUESTS}, damaged string").json(folder, columnNameOfCorruptRecord="damaged")
+    return _raw_requests(spark.read.schema(_LOG_LINES).json(folder, columnNameOfCorruptRecord="damaged"))
+
+
+def write_json_lines(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder, with their times to the microsecond."""
+    rows.write.json(folder, timestampFormat=_TIMESTAMP_FORMAT)
+
+
+def _raw_requests(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
         "if(damaged IS NULL, request_id, NULL) AS request_id",
         "received_at",
         "if(damaged IS NULL AND request_id IS NOT NULL, url_path, NULL) AS url_path",
         "coalesce(damaged, body_json) AS body_json",
     )
-
-
-def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder, with their times to the microsecond."""
-    rows.write.json(folder, timestampFormat=_TIMESTAMP_FORMAT)

@@ -1,12 +1,14 @@
-"""Streams of questions: flood percentages, point depths, an hourly monitor and a tile cache.
+"""Streams of questions: the whole service, flood percentages, point depths, an hourly monitor and a tile cache.
 
-Rows may be days late and may come twice, and none may be lost. So there is no watermark: Spark's
-state store remembers, on disk, the id of every row it has seen, and nothing else.
+Rows may be days late and may come twice, and none may be lost. So no row is judged by its own time:
+Spark's state store remembers, on disk, the ids it has seen, for as long as the landing says they may repeat.
 Each function returns its table as it stands when the stream ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from spate.layer import Layer
 from spate.operators import answers, points, render, requests, views
 from spate.operators.columns import aggregates
 from spate.operators.scenarios import on_zones
+from spate.plans import service
 from spate.runtime import materialize
 from spate.sources import schemas
 from spate.sources.files import Folder
@@ -27,6 +30,28 @@ PROBE_DEPTHS = "probe_id bigint, asked_at timestamp, elevation double, depth dou
 _CACHE_KEY = [*views.ZONE_TILE, *render.PICTURE_NUMBERS]
 
 
+def serve_requests(
+    spark: SparkSession,
+    landing: Landing,
+    settings: service.Settings,
+    folder: str,
+    routes: Sequence[str] = requests.ALL_ROUTES,
+    every: str | None = None,
+) -> DataFrame:
+    """Answer each request to ``routes`` once as it lands, with the outputs of :mod:`spate.plans.service`.
+
+    Every batch opens the layers anew, so ground that is merged in meanwhile is served without a restart.
+    """
+    journal = Journal(spark, folder)
+
+    def handle(log: DataFrame, entry: Folder, number: int) -> None:
+        service.respond(log, entry, settings, routes)
+
+    asked = requests.told_apart(requests.routed(landing.requests(spark), routes))
+    run_batches(landing.without_repeats(asked, *requests.REQUEST_KEY), journal, handle, every)
+    return journal.read("answers", service.ANSWERS)
+
+
 def answer_percentages(
     spark: SparkSession, landing: Landing, layer: Layer, folder: str, every: str | None = None
 ) -> DataFrame:
@@ -39,8 +64,8 @@ def answer_percentages(
         fractions = answers.level_fractions(requests.accepted(decoded, "percentages"), layer)
         fractions.write.parquet((entry / "answers").uri)
 
-    asked = requests.routed(landing.stream(spark, schemas.REQUESTS), ["percentages"])
-    run_batches(asked.dropDuplicates(["request_id"]), journal, handle, every)
+    asked = requests.routed(landing.requests(spark), ["percentages"])
+    run_batches(landing.without_repeats(asked, "request_id"), journal, handle, every)
     return journal.read("answers", LEVEL_FRACTIONS)
 
 
@@ -55,7 +80,7 @@ def answer_probes(
         depths = points.with_depth(points.sample(probes.where(points.is_usable_probe()), pyramid))
         depths.select("probe_id", "asked_at", "elevation", "depth").write.parquet((entry / "answers").uri)
 
-    run_batches(landing.stream(spark, schemas.PROBES).dropDuplicates(["probe_id"]), journal, handle, every)
+    run_batches(landing.without_repeats(landing.stream(spark, schemas.PROBES), "probe_id"), journal, handle, every)
     return journal.read("answers", PROBE_DEPTHS)
 
 
@@ -98,7 +123,7 @@ def monitor_probes(
 
     usable = landing.stream(spark, schemas.PROBES).where(points.is_usable_probe())
     countable = usable.dropna(subset=["zone_id", "asked_at"])
-    run_batches(countable.dropDuplicates(["probe_id"]), table.journal, handle, every)
+    run_batches(landing.without_repeats(countable, "probe_id"), table.journal, handle, every)
     return table.read()
 
 
@@ -141,5 +166,5 @@ def cache_tiles(
         cache.upsert(changes.drop("is_cached", "class_pixels"), entry, number)
 
     complete = views.complete_views(landing.stream(spark, schemas.VIEWS))
-    run_batches(complete.dropDuplicates(["view_id"]), cache.journal, handle, every)
+    run_batches(landing.without_repeats(complete, "view_id"), cache.journal, handle, every)
     return cache.read()

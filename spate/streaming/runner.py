@@ -33,7 +33,10 @@ def run_batches(
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it ends
     when it has caught up with the files that were there at the start.
     """
-    spark = journal.spark
+    spark, checkpoint = journal.spark, journal.folder / "checkpoint"
+    if journal.entries() and not checkpoint.exists():
+        # Batches would be numbered from 0 again, and be skipped as if they had been done.
+        raise FileExistsError(f"{journal.folder.uri} holds results but no checkpoint of a stream.")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # A batch is computed exactly once even if it is skipped, because that advances the stream's state.
@@ -47,7 +50,7 @@ def run_batches(
     # State lives on disk, not on the heap, unless the session has chosen a store itself.
     state = {key: spark.conf.get(key, None) or default for key, default in _STATE_DEFAULTS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", (journal.folder / "checkpoint").uri)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.uri)
     with temporary_settings(spark, state | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
         query = writer.foreachBatch(on_batch).trigger(**trigger).start()
     query.awaitTermination()

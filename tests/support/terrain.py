@@ -1,4 +1,4 @@
-"""Hollows and voids, worked out on the whole layer at once."""
+"""Hollows, voids and sheltered ground, worked out on the whole layer at once."""
 
 from __future__ import annotations
 
@@ -32,3 +32,18 @@ def filled_voids(ground: dict, max_cells: int = 400) -> list[tuple]:
         known, waiting, fill_round = known | reached, waiting - reached.keys(), fill_round + 1
         filled += [(*cell, fill_round, z) for cell, z in reached.items()]
     return filled
+
+
+def sheltered(ground: dict) -> list[tuple]:
+    """Priority flood outwards from the lowest cells."""
+    datum = min(ground.values(), default=None)
+    crest = {cell: z for cell, z in ground.items() if z == datum}
+    frontier = sorted((z, cell) for cell, z in crest.items())
+    while frontier:
+        height, (col, row) = heapq.heappop(frontier)
+        for cell in ((col + dc, row + dr) for dc, dr in rules.SIDES):
+            if cell in ground and cell not in crest:
+                crest[cell] = max(height, ground[cell])
+                heapq.heappush(frontier, (crest[cell], cell))
+    behind = {cell: z for cell, z in ground.items() if crest.get(cell) != z}
+    return [(*cell, z - datum, crest[cell] - datum if cell in crest else None) for cell, z in behind.items()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spate.grid import BLOCK_KEY
 from spate.layer import Layer
 from spate.operators.columns import small_table
+from spate.operators.differences import changed_tiles
 from spate.sources import schemas
 from spate.sources.attributes import REGION_BITS
 from spate.sources.catalog import Catalog
@@ -72,6 +73,35 @@ def test_a_merge_rewrites_only_the_regions_it_touches(spark, catalog):
     assert (summary.valid_cells, summary.min_elevation, summary.max_elevation) == (4096, 2, 8)
 
 
+def test_versions_are_compared_without_reading_common_regions(spark, catalog):
+    catalog.write("base", {0: GRID}, flat_blocks(spark, {(0, 0): 1, (2, 0): 2, (FAR, 0): 3}))
+    catalog.merge("base", flat_blocks(spark, {(0, 0): 0.5, (0, FAR): 8}))
+    old, new = catalog.rewritten_since("base", 1)
+    assert (FAR, 0) not in heights_of(old) | heights_of(new)
+    assert sorted(changed_tiles(old, new).collect()) == [
+        (0, 0, 1024, 0, 0, 0, 1024, -0.5, 0.5),
+        (0, FAR // 2, 0, 1024, 0, 0, 0, None, None),
+    ]
+    assert changed_tiles(*catalog.rewritten_since("base", 2)).isEmpty()
+
+
+def test_a_bad_merge_can_be_taken_back(spark, catalog):
+    catalog.write("base", {0: GRID}, flat_blocks(spark, {(0, 0): 1}))
+    catalog.merge("base", flat_blocks(spark, {(0, 0): 7, (1, 0): 8}))
+    catalog.restore("base", 1)
+    assert heights_of(catalog.layer("base")) == {(0, 0): 1} and catalog.version("base") == 3
+    with pytest.raises(LookupError, match="No version 9"):
+        catalog.restore("base", 9)
+
+
+def test_a_version_without_its_data_is_not_restored(spark, catalog, tmp_path):
+    catalog.write("base", {0: GRID}, flat_blocks(spark, {(0, 0): 1}))
+    without_data = Catalog(spark, str(tmp_path / "attributes only"))
+    without_data.publish("base", catalog.levels("base").values())
+    with pytest.raises(FileNotFoundError, match="cleared"):
+        without_data.restore("base", 1)
+
+
 def test_scattered_questions_open_only_their_own_regions(spark, settings, catalog):
     catalog.write("base", {0: GRID}, flat_blocks(spark, {(n * FAR, 0): n for n in range(5)}))
     settings("spark.sql.autoBroadcastJoinThreshold", "1kb")

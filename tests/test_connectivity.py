@@ -13,11 +13,13 @@ from spate.operators.columns import small_table
 from spate.operators.cover import Cover
 from spate.operators.graph import with_component
 from spate.operators.hollows import find_hollows
+from spate.operators.overtopping import sheltered_cells
 from spate.operators.voids import fill_voids
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import FLOODS, GRID, cells_of, layer_of, rectangle, zones_of
-from tests.support.terrain import filled_voids, hollows
+from tests.support.terrain import filled_voids, hollows, sheltered
+from tests.support.world import pick
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -74,3 +76,26 @@ def test_a_maze_of_water_over_nine_tiles(spark):
     grid = rules.PlainGrid(4269, 0.0, 0.0, GRID.cell_w, GRID.cell_h)
     assert sorted(rules.cells_inside(rules.geometry(json.loads(outline.geojson)), grid)) == sorted(wet)
     assert outline.n_polygons == len(expected)
+
+
+def test_a_levee_is_overtopped_at_its_lowest_point_in_another_tile(spark):
+    ground = np.tile([10.0, 16.0, 11.0, np.nan, 12.0], (200, 1))
+    ground[190, 1] = 14.0
+    cover = Cover.of_zones(zones_of(spark, [[[rectangle(0, 0, 5, 200)]]]), layer_of(spark, ground))
+    expected = [(0, col, row, *levels) for row in range(200) for col, levels in ((2, (1, 4)), (4, (2, None)))]
+    assert_rows(rows_of(sheltered_cells(cover)), expected, 3)
+
+
+def test_sheltered_ground_when_the_gates_do_not_fit_one_task(spark):
+    chance = np.random.default_rng(7)
+    ground = np.where(chance.random((200, 200)) < 0.3, np.nan, chance.integers(0, 9000, (200, 200)) / 8)
+    cells = {(col - 64, row - 64): z for (col, row), z in cells_of(ground).items()}
+    boxes = [(-64, -64, 136, 136), (-10, -20, 70, 30), (3, 3, 9, 9), (500, 500, 510, 510)]
+    zones = zones_of(spark, [[[rectangle(*box)]] for box in boxes])
+    expected = [
+        (zone, *row)
+        for zone, (left, top, right, bottom) in enumerate(boxes)
+        for row in sheltered(pick(cells, ((c, r) for c in range(left, right) for r in range(top, bottom))))
+    ]
+    found = sheltered_cells(Cover.of_zones(zones, layer_of(spark, ground, -2, -2)), task_edges=1500)
+    assert_rows(rows_of(found), expected, 3)

@@ -184,6 +184,13 @@ def test_the_other_commands_run_on_a_published_catalog(spark, command, awkward,
         assert command(f"stream-{job}", nothing, catalog, tmp_path / job) == 0
     for job in ("sheets", "tiles"):
         assert command(f"stream-{job}", nothing, zones, catalog, tmp_path / job) == 0
+    assert command("stream-requests", nothing, tmp_path / "requests", "--catalog", catalog) == 0
+    command("restore", catalog, "base", 1)
+    command("changes", catalog, 1, tmp_path / "changes")
+    command("review", nothing, tmp_path / "review")
+    command("audit-pyramid", catalog, tmp_path / "audit")
+    reports = [spark.read.parquet(str(tmp_path / name)) for name in ("changes", "review", "audit")]
+    assert [report.isEmpty() for report in reports] == [True, True, False]
 
 
 def test_any_analysis_can_be_written_out(spark, command, awkward, tmp_path):
