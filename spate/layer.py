@@ -63,9 +63,7 @@ class Layer:
     @property
     def bounds(self) -> list[BlockBounds]:
         """Where the blocks lie, per zoom. A catalog knows; otherwise the key columns are scanned once."""
-        if self._bounds is None:
-            self._bounds = self._measure(self.blocks)
-        return self._bounds
+        return self.measured()._bounds
 
     @property
     def zooms(self) -> list[int]:
@@ -90,6 +88,12 @@ class Layer:
         size = sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes
         return size <= _COMPRESSION * broadcast_limit(self._blocks.sparkSession)
 
+    def measured(self) -> Layer:
+        """This layer, with its :attr:`bounds` found now and not when they are first needed."""
+        if self._bounds is None:
+            self._bounds = self._measure(self.blocks)
+        return self
+
     def at_each_zoom(self, rows: DataFrame) -> DataFrame:
         """A copy of each row for every ``zoom`` that has blocks."""
         return rows.withColumn("zoom", F.explode(F.lit(self.zooms).cast("array<int>")))

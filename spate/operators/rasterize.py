@@ -90,8 +90,18 @@ def unite(shape_masks: DataFrame, keys: list[str]) -> DataFrame:
 
 def _to_masks(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Masks from rows that each give some ``bits`` of one ``line`` of a block."""
-    entries = ", ".join(f"bit_or(if(line = {line}, bits, 0))" for line in range(BLOCK))
-    return lines.groupBy(*keys, *BLOCK_KEY).agg(*aggregates(mask=f"array({entries})"))
+    # Every row updates every aggregate, so two lines share one 64-bit word.
+    words = range(BLOCK // 2)
+    packed = f"shiftleft(bits & {2**BLOCK - 1}, (line & 1) * {BLOCK}) AS bits"
+    united = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in words)
+    halves = [half for word in words for half in (f"shiftleft(words[{word}], {BLOCK})", f"words[{word}]")]
+    entries = ", ".join(f"int(shiftright({half}, {BLOCK}))" for half in halves)
+    return (
+        lines.selectExpr(*keys, *BLOCK_KEY, "line >> 1 AS word", packed)
+        .groupBy(*keys, *BLOCK_KEY)
+        .agg(*aggregates(words=f"array({united})"))
+        .selectExpr(*keys, *BLOCK_KEY, f"array({entries}) AS mask")
+    )
 
 
 def _clamp(value: Column, limits: tuple | None) -> Column:

@@ -2,7 +2,7 @@
 
 Each run adds one entry to a journal in the output folder::
 
-    entries/<run>/answers/                      Parquet: every request with its status and typed answer
+    entries/<run>/answers/<route or refused>/   Parquet: every request with its status and typed answer
     entries/<run>/refused/                      JSON lines: refused requests with their status
     entries/<run>/responses/<route>/            JSON lines of request_id and response
     entries/<run>/responses/tiles/<xx>/<id>.png
@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from pyspark.sql.types import StructType
 
 from spate.layer import Layer
 from spate.operators import answers
-from spate.operators.requests import ALL_ROUTES, accepted, decode_requests, refused
-from spate.runtime import materialize, write_table
+from spate.operators.requests import ALL_ROUTES, REQUEST_KEY, accepted, decode_requests, refused, told_apart
+from spate.runtime import materialize, side_by_side, write_table
 from spate.sources.catalog import open_layers
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder, write_files
@@ -106,21 +107,35 @@ def serve(
     journal = Journal(spark, output_folder)
     log = read_requests(spark, requests_folder)
     if journal.entries():
-        log = log.join(journal.read("answers", ANSWERS).select("request_id"), "request_id", "left_anti")
+        log, done = told_apart(log), journal.read("answers", "request_id bigint, unnamed string")
+        log = log.join(done, [log[name].eqNullSafe(done[name]) for name in REQUEST_KEY], "left_anti")
     with journal.entry() as entry:
         respond(log, entry, settings, routes)
     return journal.read("answers", ANSWERS)
 
 
 def respond(log: DataFrame, entry: Folder, settings: Settings, routes: Sequence[str] = ALL_ROUTES) -> None:
-    """Answer some raw requests from the latest version of the layers, into an open journal entry."""
-    requests = materialize(decode_requests(log, routes))
-    handled = [route for route in routes if route in _HANDLERS]
-    table = write_table(_answer(requests, settings, handled), (entry / "answers").uri)
-    write_json_lines(refused(requests), (entry / "refused").uri)
-    for route in handled:
+    """Answer some raw requests from the latest version of the layers, into an open journal entry.
+
+    Each route is a job of its own, so a slow one does not hold up the others.
+    """
+    spark, handled = log.sparkSession, [route for route in routes if route in _HANDLERS]
+    requests, layers = side_by_side(
+        spark, lambda: materialize(decode_requests(log, routes)), lambda: _layers(spark, settings, handled)
+    )
+
+    def answer(route: str) -> None:
+        answered = _answered(accepted(requests, route), route, layers[route])
+        table = write_table(answered.to(StructType.fromDDL(ANSWERS)), (entry / f"answers/{route}").uri)
         _write_responses(table, route, entry / f"responses/{route}")
 
+    def set_aside() -> None:
+        statuses = told_apart(refused(requests)).select(*REQUEST_KEY, "route", "status")
+        statuses.write.parquet((entry / "answers/refused").uri)
+        write_json_lines(refused(requests), (entry / "refused").uri)
+
+    side_by_side(spark, set_aside, *(partial(answer, route) for route in layers))
+
 
 def sort_requests(spark: SparkSession, requests_folder: str, output_folder: str) -> DataFrame:
     """Write a log's requests, typed, to ``typed/route=<route>`` and the others to ``refused``; returns all."""
@@ -131,27 +146,24 @@ def sort_requests(spark: SparkSession, requests_folder: str, output_folder: str)
     return requests
 
 
-def _answer(requests: DataFrame, settings: Settings, routes: list[str]) -> DataFrame:
-    layers = open_layers(requests.sparkSession, settings.catalog)
-    uses_map = {_HANDLERS[route].uses_map for route in routes}
-    pyramid = layers.pyramid(settings.map_layer) if True in uses_map else None
-    base = layers.layer(settings.base_layer) if False in uses_map else None
-    table = refused(requests).select("request_id", "route", "status")
-    for route in routes:
-        handler = _HANDLERS[route]
-        answered = handler.answer(accepted(requests, route), pyramid if handler.uses_map else base).selectExpr(
-            "*",
-            f"'{route}' AS route",
-            "'ok' AS status",
-            f"{handler.numbers} AS numbers",
-            f"{handler.response} AS response",
-        )
-        table = table.unionByName(answered, allowMissingColumns=True)
-    return table.to(StructType.fromDDL(ANSWERS))
+def _layers(spark: SparkSession, settings: Settings, routes: list[str]) -> dict[str, Layer]:
+    """The layer that each route reads. One that no route reads need not exist."""
+    source = open_layers(spark, settings.catalog)
+    opened = {
+        uses_map: (source.pyramid(settings.map_layer) if uses_map else source.layer(settings.base_layer)).measured()
+        for uses_map in {_HANDLERS[route].uses_map for route in routes}
+    }
+    return {route: opened[_HANDLERS[route].uses_map] for route in routes}
+
+
+def _answered(requests: DataFrame, route: str, layer: Layer) -> DataFrame:
+    handler = _HANDLERS[route]
+    return handler.answer(requests, layer).selectExpr(
+        "*", f"'{route}' AS route", "'ok' AS status", f"{handler.numbers} AS numbers", f"{handler.response} AS response"
+    )
 
 
-def _write_responses(table: DataFrame, route: str, folder: Folder) -> None:
-    answered = table.where((F.col("route") == route) & (F.col("status") == "ok"))
+def _write_responses(answered: DataFrame, route: str, folder: Folder) -> None:
     if route == "tiles":
         path = "format_string('%02x/%d.png', request_id & 255, request_id) AS file_path"
         write_files(answered.selectExpr(path, "response AS file_bytes"), folder)

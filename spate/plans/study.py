@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from spate.operators import rising
 from spate.operators.shapes import parse_zones, unusable_zones, usable_zones
-from spate.runtime import materialize, write_table
+from spate.runtime import materialize, side_by_side, write_table
 from spate.sources.catalog import open_layers
 from spate.sources.dataset import BASE_LAYER
 
@@ -28,6 +28,7 @@ def run_study(
     levels: Sequence[float] = rising.STUDY_LEVELS,
 ) -> DataFrame:
     """Write the study of a table of zones to ``results``, and unusable zones to ``refused``; returns the results."""
-    layer = open_layers(zones.sparkSession, catalog_folder).layer(layer_name)
-    admitted = admit_zones(zones, f"{output_folder}/refused")
+    spark = zones.sparkSession
+    layer = open_layers(spark, catalog_folder).layer(layer_name)
+    admitted, layer = side_by_side(spark, lambda: admit_zones(zones, f"{output_folder}/refused"), layer.measured)
     return write_table(rising.study(admitted, layer, levels), f"{output_folder}/results")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spate.layer import Layer
 from spate.operators import scenarios, shapes, sheets, views
 from spate.operators.cover import Cover
-from spate.runtime import materialize, work_folder
+from spate.runtime import materialize, side_by_side, work_folder
 from spate.sources.catalog import Catalog
 from spate.sources.dataset import Dataset
 from spate.sources.logs import write_json_lines
@@ -76,8 +76,8 @@ class Inputs(Dataset):
     def new_catalog(self, *layer_names: str) -> Catalog:
         """A catalog in a new folder, into which the named layers are written with all their zooms."""
         catalog = Catalog(self.spark, self.new_folder("catalog"))
-        for name in layer_names:
-            catalog.write(name, self.grids[name], self.blocks(name))
+        writes = [partial(catalog.write, name, self.grids[name], self.blocks(name)) for name in layer_names]
+        side_by_side(self.spark, *writes)
         return catalog
 
     def unpacked_files(self, under: str = "") -> tuple[str, int]:

@@ -38,9 +38,9 @@ class Journal:
         self.folder.write(f"commits/{name}", b"")
 
     def read(self, part: str, schema: str, since: int = 0) -> DataFrame:
-        """One Parquet part of all finished entries from number ``since`` on."""
+        """One Parquet part, with its subfolders, of all finished entries from number ``since`` on."""
         paths = [(entry / part).uri for number, entry in self.entries().items() if number >= since]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable:

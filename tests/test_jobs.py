@@ -166,6 +166,14 @@ def test_damaged_log_lines_are_set_aside_with_their_text(spark, tmp_path):
     assert {line["body_json"] for line in json_lines(tmp_path, "out/refused/part-*")} == {*damaged, "no id"}
 
 
+def test_a_rerun_sets_no_damaged_line_aside_twice(spark, awkward, tmp_path):
+    (tmp_path / "log").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "log" / f"{name}.json").write_text(f"{name} line that is not JSON")
+        answers = serve(spark, str(tmp_path / "log"), str(tmp_path / "out"), Settings(awkward.folder), ["other"])
+    assert answers.count() == len(json_lines(tmp_path, "out/entries/*/refused/part-*")) == 2
+
+
 def test_a_study_never_overwrites_its_output(spark, command, awkward, tmp_path):
     arguments = "study", f"{awkward.folder}/zones.parquet", awkward.folder, tmp_path, "--levels", 2.5
     command(*arguments)

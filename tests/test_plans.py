@@ -93,3 +93,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_actions_side_by_side_share_the_job_group_and_all_end_before_an_error(spark):
+    context, counted = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", "study")
+    try:
+        assert runtime.side_by_side(spark, lambda: context.getLocalProperty("spark.jobGroup.id"), int) == ["study", 0]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        runtime.side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
+    assert counted == [5]
