@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.kernels.graph import Edges, drain, smallest_connected
+from spate.operators.skew import balanced_join
 from spate.operators.tasks import map_rows
 from spate.runtime import materialize, work_folder, write_table
 
@@ -22,6 +23,28 @@ from spate.runtime import materialize, work_folder, write_table
 TASK_EDGES = 1_000_000
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that ``edges`` connect to a smaller one, with the smallest of those as its ``root``.
+
+    In every pass a node takes its smallest neighbour as parent and moves on to that one's parent,
+    while its other edges move to the parents of both their ends. Paths halve with each pass, and
+    the edges never grow in number (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019).
+    """
+    while True:
+        pairs = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+        # A table, not a checkpoint: that would keep the joins' size estimate, which is cubed every pass.
+        pairs = write_table(pairs, work_folder(edges.sparkSession, "edges"))
+        ends = pairs.selectExpr("stack(2, node, root, root, NULL) AS (node, smaller)")
+        nodes = ends.groupBy("node").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
+        forks = materialize(nodes.where("parent IS NOT NULL AND degree > 1").drop("degree"))
+        if not forks.count():
+            return pairs
+        moved = balanced_join(pairs, forks.toDF("root", "grandparent"), ["root"], "left", by=["node"])
+        edges = moved.join(forks.hint("merge"), "node", "left").selectExpr(
+            "if(parent < root, parent, node) AS a", "coalesce(grandparent, root) AS b"
+        )
+
+
 def with_component(
     nodes: DataFrame, node: str, edges: DataFrame, by: Sequence[str], task_edges: int = TASK_EDGES
 ) -> DataFrame:

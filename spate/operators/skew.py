@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.runtime import shuffle_partitions
@@ -35,6 +35,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     return salted.join(copies.hint("merge") if how == "inner" else copies, [*keys, "salt"], how).drop("salt")
 
 
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, by: list[str]
+) -> DataFrame:
+    """Join ``rows``, where a key may hold any share of them, to a ``table`` with few rows per key.
+
+    A key with more rows than fall to one task gets a salt for each task's worth. Its rows are dealt
+    to the salts by their columns ``by``, and only its rows of ``table`` are copied. Fewer keys than
+    tasks can be that hot, which bounds their broadcast. ``rows`` is read again to count them.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys]).alias("key_hash")
+    counts = rows.groupBy(key_hash).count()
+    salts = F.ceil(F.try_divide(F.col("count") * tasks, counts.agg(F.sum("count")).scalar()))
+    hot = F.broadcast(counts.select("key_hash", salts.alias("salts")).where("salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", key_hash).join(hot, "key_hash", "left").fillna(1, ["salts"])
+        return counted.select(*side.columns, salt.alias("salt"))
+
+    copies = salted(table, F.expr("explode(sequence(0L, salts - 1))"))
+    dealt = salted(rows, F.pmod(F.xxhash64(*by), "salts"))
+    return dealt.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
 def assign_packs(rows: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:
     """Add ``pack``, which splits the rows of each key into groups of about ``size`` at most.
 
