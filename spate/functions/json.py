@@ -6,17 +6,33 @@ really held, and give null for anything of the wrong kind.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-_END = "end of text"
+# The names of the members that will be read, each with those of its own; a plain value has none.
+Shape = Mapping[str, "Shape | None"]
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBERS_AND_LISTS = r"^[-+.0-9E,\[\]]++$"
 
 
-def parse(text: str) -> str:
-    """A document for :class:`Value` to read, or null unless the whole of ``text`` is one JSON value."""
-    # Spark stops reading after the first value; the marker is reached only if nothing follows it.
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
-    return f"transform(array({wrapped}), pair -> if(try_variant_get(pair, '$[1]', 'string') = '{_END}', pair, NULL))[0]"
+def parse(text: str, shape: Shape) -> str:
+    """A document for :class:`Value` to read, or null unless the whole of ``text`` is one JSON value.
+
+    Spark stops reading after the first value, so a marker is put behind it. That is a digest of the
+    text, which the text cannot supply itself. Spark's variants also refuse an object that repeats a
+    name. Such a text is first cut down to the members in ``shape``, of which the first one counts.
+    """
+    has_marker = "try_variant_get(pair, '$[1]', 'string') = marker"
+    rebuilt = f"""concat('[', {_rebuilt(shape, "$[*]")}, ',"', marker, '"]')"""
+    skipped = f"""from_json(concat('{{"text":', marked, ',"marker":"', marker, '"}}'), 'marker string', {_STRICT})"""
+    wanted = f"if({skipped}.marker = marker, {rebuilt}, NULL)"
+    return _let(
+        f"if({has_marker}, pair, NULL)",
+        marker=f"sha2({text}, 256)",
+        marked=f"""concat('[', {text}, ',"', marker, '"]')""",
+        pair=f"coalesce(try_parse_json(marked), try_parse_json({wanted}))",
+    )
 
 
 class Value(NamedTuple):
@@ -37,9 +53,15 @@ class Value(NamedTuple):
         """Whether there is an object here."""
         return f"coalesce(startswith({self._text()}, '{{'), false)"
 
-    def only_numbers(self) -> str:
-        """The compact text of a value that is nothing but finite numbers and lists; otherwise empty or null."""
-        return f"regexp_extract({self._text()}, r'{_NUMBERS_AND_LISTS}', 0)"
+    def only_numbers(self, finite: bool = True) -> str:
+        """The compact text of a value that is nothing but lists and numbers, ``finite`` or any; else empty or null."""
+        text = self._text()
+        if not finite:
+            # A number too large for a double is written like the string "Infinity"; only its type tells them apart.
+            kind = f"schema_of_variant(try_variant_get({self.document}, '{self.path}'))"
+            unquoted = """regexp_replace(text, '"-?Infinity"', '1E999')"""
+            text = _let(f"if(contains(text, 'Infinity') AND contains({kind}, '<DOUBLE>'), {unquoted}, text)", text=text)
+        return f"regexp_extract({text}, r'{_NUMBERS_AND_LISTS}', 0)"
 
     def number(self) -> str:
         """A finite number."""
@@ -51,3 +73,20 @@ class Value(NamedTuple):
 
     def _text(self) -> str:
         return f"to_json(try_variant_get({self.document}, '{self.path}'))"
+
+
+def _rebuilt(shape: Shape | None, path: str) -> str:
+    """The text at ``path`` of ``marked`` with only the members in ``shape``. A wildcard keeps strings quoted."""
+    found = f"get_json_object(marked, '{path}')"
+    if shape is None:
+        return f"if(contains({found}, '{{') IS FALSE, {found}, 'null')"
+    members = ", ',', ".join(f"""'"{name}":', {_rebuilt(inner, f"{path}.{name}")}""" for name, inner in shape.items())
+    whole = f"concat('{{', {members}, '}}')"
+    return whole if path == "$[*]" else f"if(startswith({found}, '{{'), {whole}, 'null')"
+
+
+def _let(result: str, **values: str) -> str:
+    """``result`` with some named ``values``, each computed once and free to use those before it."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

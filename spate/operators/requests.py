@@ -12,7 +12,7 @@ from spate.functions import json
 from spate.functions.projection import is_usable_point
 from spate.grid import MAP_KEY, has_map_key
 from spate.operators.columns import compute_once
-from spate.operators.shapes import with_geometry
+from spate.operators.shapes import GEOJSON_MEMBERS, with_geometry
 from spate.operators.skew import spread
 
 
@@ -43,6 +43,7 @@ OTHER = "other"
 ALL_ROUTES = (*ROUTES, OTHER)
 REQUEST_KEY = ["request_id", "unnamed"]
 
+_BODY = dict.fromkeys(MEMBERS.values()) | {MEMBERS["geom"]: GEOJSON_MEMBERS}
 _TILE_PATH = "^/[a-z-]+/([0-9]+)/([0-9]+)/([0-9]+)"
 
 
@@ -64,7 +65,7 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
     ``bad_geometry`` and ``ok``. An argument is null unless the request is ok and its route needs it.
     """
     requests = spread(told_apart(routed(log, routes)).dropDuplicates(REQUEST_KEY).drop("unnamed"))
-    parsed = requests.selectExpr("*", f"{json.parse('body_json')} AS body")
+    parsed = requests.selectExpr("*", f"{json.parse('body_json', _BODY)} AS body")
     members = {name: json.Value("body").member(member) for name, member in MEMBERS.items()}
     polygon, levels = members.pop("geom"), members.pop("flood_levels")
     fields = {name: member.number() for name, member in members.items()}

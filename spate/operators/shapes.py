@@ -10,6 +10,8 @@ from spate.functions.projection import MAX_LAT, MAX_LNG, project
 from spate.operators.columns import compute_once
 from spate.operators.skew import many_to_many, spread
 
+GEOJSON_MEMBERS = {"type": None, "coordinates": None}
+
 _COPIES_PER_PACK = 256
 
 # No coordinates at all, or an empty list or a position of one number among them.
@@ -52,7 +54,7 @@ def with_geometry(rows: DataFrame, geojson: json.Value) -> DataFrame:
             "*",
             f"{geojson.document} IS NOT NULL AS _is_json",
             f"{geojson.member('type').string()} AS _kind",
-            f"{geojson.member('coordinates').only_numbers()} AS _numbers",
+            f"{geojson.member('coordinates').only_numbers(finite=False)} AS _numbers",
         )
         .selectExpr("*", f"{_CLOSED_RINGS} AS _closed")
         .selectExpr("*", "flatten(flatten(_closed)) AS _points")
@@ -64,7 +66,7 @@ def with_geometry(rows: DataFrame, geojson: json.Value) -> DataFrame:
 
 def parse_zones(zones: DataFrame) -> DataFrame:
     """Add ``geom`` and ``problem`` to a table of ``zone_id`` and ``geojson`` text."""
-    parsed = spread(zones).selectExpr("*", f"{json.parse('geojson')} AS document")
+    parsed = spread(zones).selectExpr("*", f"{json.parse('geojson', GEOJSON_MEMBERS)} AS document")
     return with_geometry(parsed, json.Value("document")).drop("document")
 
 

@@ -3,6 +3,7 @@
 import copy
 import json
 import random
+from itertools import product
 
 from spate.operators.columns import small_table
 from spate.operators.requests import decode_requests
@@ -45,8 +46,28 @@ def mangled(chance: random.Random) -> str:
 
 def test_mangled_bodies(spark):
     chance = random.Random(0)
-    log = [(n, None, chance.choice(PATHS), mangled(chance)) for n in range(20_000)]
+    assert_decoded(spark, [(n, None, chance.choice(PATHS), mangled(chance)) for n in range(20_000)])
 
+
+def test_repeated_names_in_extra_members_do_not_matter(spark):
+    chance = random.Random(1)
+    repeats = ['{"note": 1, "note": 2, ', '{"properties": {"type": [], "type": {"lat": 1, "lat": 1}}, ']
+    bodies = [mangled(chance).replace("{", chance.choice(repeats), chance.randint(1, 2)) for _ in range(5000)]
+    assert_decoded(spark, [(n, None, chance.choice(PATHS), body) for n, body in enumerate(bodies)])
+
+
+def test_text_after_the_body_and_endless_numbers(spark):
+    body = json.dumps(BODY | {"multiPolygon": {"type": "Polygon", "coordinates": [RING]}})
+    bodies = [f'{body},"end of text"] junk', f"{body}]", f"[{body}]", f"{body},{body}"]
+    bodies += [
+        body.replace(old, new)
+        for old in ("300", "-95.125", "0.5]", "314")
+        for new in ("1e999", "-1e999]", '"Infinity"')
+    ]
+    assert_decoded(spark, [(n, None, *request) for n, request in enumerate(product(PATHS, bodies))])
+
+
+def assert_decoded(spark, log):
     def expected(request_id, _, path, text):
         request = rules.decode_request(path, text)
         return request_id, *map(request.get, ("status", "geom", "floodLevels", "floodLevel", "minElevation", "lng"))
