@@ -1,8 +1,8 @@
 """Grouping zones by the shape of their flood curves, with k-means.
 
-A single random start often ends in a poor grouping, and depends on how the rows are partitioned.
-So the cluster first reduces all curves to a bounded set of weighted lattice cells, on which many
-starts are cheap. Lloyd's steps over all curves then refine the best of them.
+A single random start often ends in a poor grouping, so many are run side by side: each step of
+k-means++ and each of Lloyd's steps is one aggregate over all curves and all starts. Only centres
+leave the cluster. Draws are hashes of the zone ids, so the result does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from spate.operators.columns import number_array
 from spate.runtime import materialize
 
-# Lattices to choose from, in steps per unit, and the most cells the chosen one may have. Curves of
-# ten levels rise from 0 to 1, so on the coarsest lattice they can occupy at most 8,008 cells.
-_LATTICES = (6, 12, 24, 48, 2**8, 2**12, 2**20, 2**52)
-_MAX_CELLS = 10_000
 _STARTS = 16
-_LOCAL_STEPS = 100
+_NEAREST = "int(array_position(distances, array_min(distances))) - 1 AS nearest"
+# The starts are compared once a step lowers the squared error of none by more than this share.
+_SETTLED = 0.02
 
 
 def cluster_curves(curves: DataFrame, length: int, clusters: int = 5, slack: float = 0.02) -> DataFrame:
@@ -29,21 +27,21 @@ def cluster_curves(curves: DataFrame, length: int, clusters: int = 5, slack: flo
     their smallest zone, and there are fewer only if there are fewer distinct curves.
     """
     curves = materialize(curves)
-    points, weights = _lattice_cells(curves, length)
-    if not len(points):
+    starts = _draw_starts(curves, length, clusters)
+    if not starts.size:
         return curves.selectExpr("*", "0 AS cluster_id", "curve AS centre")
-    centres = _best_local_centres(points, weights, min(clusters, len(points)))
+    centres = _best_start(curves, starts)
     while True:
-        assigned = _with_distances(curves, centres).selectExpr(
-            "*", "int(array_position(distances, array_min(distances))) - 1 AS nearest"
-        )
+        assigned = _with_distances(curves, centres[None]).selectExpr("*", _NEAREST)
         found = sorted(assigned.groupBy("nearest").agg(F.min("zone_id"), _mean_curve(length)).collect())
         means = np.array([mean for _, _, mean in found])
         if len(means) < len(centres):
             farthest = assigned.agg(F.max(F.struct(F.array_min("distances"), "curve"))).first()[0]
             centres = np.vstack([centres[[nearest for nearest, _, _ in found]], farthest.curve])
             continue
-        regret = _with_distances(assigned, means).agg(F.expr("max(distances[nearest] - array_min(distances))"))
+        regret = _with_distances(assigned.select("curve", "nearest"), means[None]).agg(
+            F.expr("max(distances[nearest] - array_min(distances))")
+        )
         if regret.first()[0] <= slack:
             break
         centres = means
@@ -55,13 +53,37 @@ def cluster_curves(curves: DataFrame, length: int, clusters: int = 5, slack: flo
     )
 
 
-def _lattice_cells(curves: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean curve and the number of curves of each occupied cell of the finest lattice that fits."""
-    cells = [F.expr(f"transform(curve, share -> bigint(rint(share * {steps})))") for steps in _LATTICES]
-    occupied = curves.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(cell))) for cell in cells]).first()
-    finest = max((index for index, count in enumerate(occupied) if count <= _MAX_CELLS), default=0)
-    rows = sorted(curves.groupBy(cells[finest]).agg(_mean_curve(length), F.count("*")).collect())
-    return np.array([mean for _, mean, _ in rows]), np.array([count for _, _, count in rows], float)
+def _draw_starts(curves: DataFrame, length: int, clusters: int) -> np.ndarray:
+    """The centres of each start, by k-means++: a curve is drawn in proportion to its squared distance."""
+    starts = np.empty((_STARTS, 0, length))
+    for step in range(clusters):
+        uniform = f"(shiftrightunsigned(xxhash64(zone_id, start, {step}), 11) + 1) / {2**53}"
+        drawn = (
+            _with_distances(curves, starts)
+            .selectExpr("*", "coalesce(pow(array_min(distances), 2), 1) AS pull")
+            .where("pull > 0")
+            .groupBy("start")
+            .agg(F.expr(f"min(struct(-ln({uniform}) / pull, curve)).curve"))
+            .collect()
+        )
+        if not drawn:
+            break
+        starts = np.concatenate([starts, [[centre] for _, centre in sorted(drawn)]], axis=1)
+    return starts
+
+
+def _best_start(curves: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """The centres of the start that Lloyd's steps bring to the smallest squared error."""
+    squared_error = F.expr("double(sum(cast(pow(array_min(distances), 2) AS decimal(28, 18))))")
+    errors = np.full(len(starts), np.inf)
+    while True:
+        members = _with_distances(curves, starts).groupBy("start", F.expr(_NEAREST))
+        earlier, errors, starts = errors, np.zeros(len(starts)), starts.copy()
+        for start, nearest, mean, error in sorted(members.agg(_mean_curve(starts.shape[2]), squared_error).collect()):
+            starts[start, nearest] = mean
+            errors[start] += error
+        if (errors >= (1 - _SETTLED) * earlier).all():
+            return starts[errors.argmin()]
 
 
 def _mean_curve(length: int) -> Column:
@@ -70,29 +92,8 @@ def _mean_curve(length: int) -> Column:
     return F.expr(f"array({', '.join(means)})")
 
 
-def _with_distances(curves: DataFrame, centres: np.ndarray) -> DataFrame:
-    squares = " + ".join(f"pow(curve[{level}] - centre[{level}], 2)" for level in range(centres.shape[1]))
-    distances = F.expr(f"transform(centres, centre -> sqrt({squares}))")
-    return curves.withColumn("centres", number_array(centres)).withColumn("distances", distances)
-
-
-def _best_local_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs, with a fixed seed."""
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.einsum("ij,ij->i", points - centre, points - centre) for centre in centres], axis=1)
-
-    def run() -> tuple[float, np.ndarray]:
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < clusters and (pull := weights * squared_distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(_LOCAL_STEPS):
-            members = (squared_distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            previous, centres = centres, np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(previous, centres):
-                break
-        return float(weights @ squared_distances(centres).min(axis=1)), centres
-
-    return min((run() for _ in range(_STARTS)), key=lambda result: result[0])[1]
+def _with_distances(curves: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Each curve once per ``start``, with its ``distances`` to that start's centres."""
+    squares = " + ".join(f"pow(curve[{level}] - centre[{level}], 2)" for level in range(starts.shape[2]))
+    per_start = curves.select("*", F.posexplode(number_array(starts)).alias("start", "centres"))
+    return per_start.withColumn("distances", F.expr(f"transform(centres, centre -> sqrt({squares}))"))
