@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spate.operators.columns import aggregates
-from spate.runtime import unique_name
+from spate.runtime import materialize, shuffle_partitions, unique_name
 from spate.sources.files import Folder
 
+_PARTS_PER_TASK = 2
+
 
 class Journal:
     """Numbered entries, each a folder of named parts that appears whole or not at all.
@@ -22,59 +26,102 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder.at(spark, folder)
+        self._written: tuple[int, Folder] | None = None
 
     def entries(self) -> dict[int, Folder]:
         """The finished entries by number, oldest first."""
         names = sorted(entry.base_name for entry in (self.folder / "commits").entries())
         return {int(name.partition("-")[0]): self.folder / f"entries/{name}" for name in names}
 
+    def last(self) -> tuple[int, Folder | None]:
+        """The number and folder of the last finished entry. There is one writer, so that need not list them again."""
+        return self._written or max(self.entries().items(), default=(-1, None))
+
+    def next_number(self) -> int:
+        """The number that follows the last finished entry."""
+        return self.last()[0] + 1
+
     @contextmanager
     def entry(self, number: int | None = None) -> Iterator[Folder]:
         """A folder to write entry ``number`` to, by default the next; it counts if the block ends well."""
-        if number is None:
-            number = max(self.entries(), default=-1) + 1
+        number = self.next_number() if number is None else number
         name = f"{number:08d}-{unique_name()}"
         yield self.folder / f"entries/{name}"
         self.folder.write(f"commits/{name}", b"")
+        self._written = number, self.folder / f"entries/{name}"
 
-    def read(self, part: str, schema: str, since: int = 0) -> DataFrame:
-        """One Parquet part, with its subfolders, of all finished entries from number ``since`` on."""
-        paths = [(entry / part).uri for number, entry in self.entries().items() if number >= since]
+    def read(self, part: str, schema: str) -> DataFrame:
+        """One Parquet part, with its subfolders, of all finished entries."""
+        paths = [(entry / part).uri for entry in self.entries().values()]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable:
-    """A table of one row per key, kept in a journal as the changes of each batch.
+    """A table of one row per key, kept in a journal as the changes of each batch, in parts by key.
 
     ``combine`` gives, for every other column, the SQL aggregate that merges a key's changes; it may
-    use ``version``, the number of the entry they came in. An update thus costs as much as its own
-    rows. Every ``snapshot_every`` entries the merged table is written, and reads start from there.
+    use ``version``, the number of the entry they came in. An update adds a *run* to the parts that
+    its keys fall in, and neither reads nor writes the others. When a part has ``fan_in`` runs of one
+    generation they become one of the next, so a row is rewritten a logarithmic number of times.
+    The number of ``parts`` is fixed by the first update, by default in proportion to the cluster.
     """
 
     def __init__(
-        self, journal: Journal, schema: str, keys: list[str], combine: dict[str, str], snapshot_every: int = 32
+        self,
+        journal: Journal,
+        schema: str,
+        keys: list[str],
+        combine: dict[str, str],
+        parts: int | None = None,
+        fan_in: int = 8,
     ):
         self.journal = journal
         self._schema = f"{schema}, version bigint"
         self._keys = keys
         self._combine = combine
-        self._snapshot_every = snapshot_every
+        self._parts = parts or _PARTS_PER_TASK * shuffle_partitions(journal.spark)
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         """The table as of the last finished entry."""
         return self._merged(self.changes())
 
-    def changes(self) -> DataFrame:
-        """The unmerged rows, in which every key of the table occurs at least once."""
-        snapshots = [number for number in self.journal.entries() if number % self._snapshot_every == 0]
-        return self.journal.read("rows", self._schema, since=max(snapshots, default=0))
+    def changes(self, near: DataFrame | None = None) -> DataFrame:
+        """The unmerged rows of all parts, or of those in which the keys of ``near`` fall."""
+        runs = self._runs()
+        parts = range(len(runs)) if near is None else self._parts_of(near, len(runs))
+        return self._scan([path for part in parts for path, _ in runs[part]])
 
     def upsert(self, rows: DataFrame, entry: Folder, number: int) -> None:
         """Write ``rows`` into the open journal entry ``number``."""
-        version = f"{number}L AS version"
-        if number and number % self._snapshot_every == 0:
-            rows = self._merged(self.changes().unionByName(rows.selectExpr("*", version)))
-        rows.selectExpr("*", version).write.parquet((entry / "rows").uri)
+        version, runs, absorbed = f"{number}L AS version", self._runs(), []
+        rows = materialize(rows.selectExpr("*", version))
+        for part in self._parts_of(rows, len(runs)):
+            generation = 0
+            while sum(age == generation for _, age in runs[part]) == self._fan_in - 1:
+                absorbed += [path for path, age in runs[part] if age == generation]
+                generation += 1
+            path = f"{entry.uri.removeprefix(f'{self.journal.folder.uri}/')}/rows/part={part}"
+            runs[part] = [*(run for run in runs[part] if run[1] >= generation), (path, generation)]
+        merged = self._merged(rows.unionByName(self._scan(absorbed))).selectExpr("*", version)
+        placed = merged.withColumn("part", self._part(len(runs))).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet((entry / "rows").uri)
+        entry.write("runs.json", json.dumps(runs).encode())
+
+    def _runs(self) -> list[list[tuple[str, int]]]:
+        """For each part, the folder and the generation of its runs."""
+        _, entry = self.journal.last()
+        return [[] for _ in range(self._parts)] if entry is None else json.loads(entry.read("runs.json"))
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(parts))
+
+    def _parts_of(self, rows: DataFrame, parts: int) -> list[int]:
+        return [part for (part,) in rows.select(self._part(parts)).distinct().collect()]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        folders = [(self.journal.folder / path).uri for path in paths]
+        return self.journal.spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self._keys).agg(*aggregates(**self._combine))

@@ -148,16 +148,19 @@ def cache_tiles(
 ) -> DataFrame:
     """Keep each distinct picture that views of the parsed ``zones`` ask for, and how often they do.
 
-    A picture is drawn and written only in the batch that first asks for it.
+    A picture is drawn and written only in the batch that first asks for it. A batch reads only the
+    parts of the cache that its own keys fall in.
     """
     cache = tile_cache(spark, folder)
 
     def handle(batch: DataFrame, entry: Folder, number: int) -> None:
-        asked = on_zones(batch, zones, "view_id").groupBy(*_CACHE_KEY).agg(
-            *aggregates(view_count="count(*)", last_asked_at="max(asked_at)")
+        asked = materialize(
+            on_zones(batch, zones, "view_id")
+            .groupBy(*_CACHE_KEY)
+            .agg(*aggregates(view_count="count(*)", last_asked_at="max(asked_at)"))
         )
-        cached = cache.changes().where("coloured_pixels IS NOT NULL").selectExpr(*_CACHE_KEY, "true AS is_cached")
-        asked = materialize(asked.join(cached, _CACHE_KEY, "left"))
+        cached = cache.changes(near=asked).where("coloured_pixels IS NOT NULL")
+        asked = materialize(asked.join(cached.selectExpr(*_CACHE_KEY, "true AS is_cached"), _CACHE_KEY, "left"))
         missing = asked.where("is_cached IS NULL")
         drawn = render.with_pictures(missing, views.viewed_cover(missing, zones, pyramid)).withColumn(
             "coloured_pixels", F.expr("aggregate(class_pixels, 0L, (coloured, pixels) -> coloured + pixels)")

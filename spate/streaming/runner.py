@@ -41,7 +41,7 @@ def run_batches(
     def on_batch(rows: DataFrame, number: int) -> None:
         # A batch is computed exactly once even if it is skipped, because that advances the stream's state.
         rows = materialize(rows)
-        if number not in journal.entries():
+        if number >= journal.next_number():
             # Streams switch adaptive execution off; the work on a batch needs it to split hot keys.
             with temporary_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
                 with journal.entry(number) as entry:
