@@ -30,3 +30,27 @@ def has_cells(mask: str) -> Column:
 def intersection(left: str, right: str) -> Column:
     """The cells that are in both masks."""
     return F.expr(f"zip_with({left}, {right}, (a, b) -> a & b)")
+
+
+def without(mask: str, other: str) -> Column:
+    """The cells of a mask that are not in ``other``, which may be null."""
+    return F.expr(f"transform({mask}, (bits, line) -> bits & ~coalesce({other}[line], 0))")
+
+
+def only(place: str) -> Column:
+    """The mask of the one cell at a ``place`` in the block."""
+    return F.expr(
+        f"transform(sequence(0, {BLOCK - 1}), line -> if(line = {place} DIV {BLOCK}, shiftleft(1, {place}), 0))"
+    )
+
+
+def count(mask: str) -> Column:
+    """The number of cells in a mask."""
+    return F.expr(f"aggregate({mask}, 0L, (cells, bits) -> cells + {line_count('bits')})")
+
+
+def where(condition: str, cells: str = "cells") -> Column:
+    """The mask of the valid cells of a block for whose elevation ``z`` a condition holds."""
+    flags = f"transform({cells}, (z, place) -> if(abs(z) < double('inf') AND {condition}, shiftleft(1, place), 0))"
+    line = f"aggregate(slice(flags, line * {BLOCK} + 1, {BLOCK}), 0, (bits, bit) -> bits | bit)"
+    return F.expr(f"transform(array({flags}), flags -> transform(sequence(0, {BLOCK - 1}), line -> {line}))[0]")

@@ -1,14 +1,18 @@
-"""Shorelines as directed cell sides, and the rings they form.
+"""Shorelines as chains of cell sides, and the rings they form.
 
-A side runs from one cell corner to the next with the water on its left. Corners are numbered like
-the cell to their south-east, so a side is a pair of cell ids.
+A shore runs with the water on its left. Corners are numbered like the cell to their south-east, and
+a *chain* is the list of the corners at which a stretch of shore starts, turns and stops.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 from spate.kernels.blocks import Raster, cell_id, cell_position
+from spate.kernels.ragged import bounds_of, ranges, run_heads
 
 # The south, east, north and west side of a cell: the neighbour beyond it, where it starts and
 # where it stops, each as (column, row) relative to the cell.
@@ -20,10 +24,22 @@ _SIDES = (
 )
 
 
+class Chains(NamedTuple):
+    """The ``corners`` of some chains, one chain after another, and how many each has."""
+
+    corners: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, which: np.ndarray) -> Chains:
+        """The chains at some indexes."""
+        return Chains(self.corners[ranges(bounds_of(self.sizes)[which], self.sizes[which])], self.sizes[which])
+
+
 def open_sides(labels: Raster, count: int, tile_size: int, with_inner: bool) -> tuple[list[tuple], list[tuple]]:
-    """The sides of labelled cells that have no labelled cell beyond them, as starts and stops per label.
+    """Per label, the sides of its cells that have no labelled cell beyond them.
 
-    Returns those on a tile border, and the inner ones, which are left out unless ``with_inner``.
+    Returns the starts and stops of those on a tile border, and the inner ones joined into chains,
+    which are left out unless ``with_inner``.
     """
     height, width = labels.values.shape
     edges = labels.col, labels.col + width, labels.row, labels.row + height
@@ -37,35 +53,83 @@ def open_sides(labels: Raster, count: int, tile_size: int, with_inner: bool) ->
         rows, cols = np.nonzero(is_labelled & ~padded[1 + dr : 1 + dr + height, 1 + dc : 1 + dc + width])
         owners, cols, rows = labels.values[rows, cols], cols + labels.col, rows + labels.row
         is_inner = (cols + start[0] if dc else rows + start[1]) % tile_size != 0
-        corners = (cell_id(cols + corner[0], rows + corner[1]) for corner in (start, stop))
-        found.append((owners + count * is_inner, *corners))
-    groups, starts, stops = (np.concatenate(parts) for parts in zip(*found))
-    order = np.argsort(groups)
-    bounds = np.searchsorted(groups[order], np.arange(2 * count + 1)).tolist()
-    sides = [(starts[order[first:stop]], stops[order[first:stop]]) for first, stop in zip(bounds, bounds[1:])]
-    return sides[:count], sides[count:] if with_inner else none
+        found.append((is_inner, owners, *(cell_id(cols + corner[0], rows + corner[1]) for corner in (start, stop))))
+    is_inner, owners, starts, stops = map(np.concatenate, zip(*found))
+    border = np.flatnonzero(~is_inner)[np.argsort(owners[~is_inner])]
+    border = [
+        (starts[own], stops[own]) for own in np.split(border, np.searchsorted(owners[border], np.arange(1, count)))
+    ]
+    if not with_inner or not is_inner.any():
+        return border, none
+    inner = np.flatnonzero(is_inner)[np.argsort(starts[is_inner])]
+    return border, _chains_within_tile(owners[inner], starts[inner], stops[inner], count, tile_size)
+
 
+def trace_rings(chains: Chains) -> list[np.ndarray]:
+    """The closed rings, as corner ids, that the chains of one body of water form. The shell comes first."""
+    if len(chains.sizes) == 1:
+        return [chains.corners]
+    firsts = bounds_of(chains.sizes)[:-1]
+    chains = chains.take(np.lexsort((chains.corners[firsts + 1], chains.corners[firsts])))
+    rings, _ = _join(chains, _onward(chains)[0])
+    return sorted(np.split(rings.corners, np.cumsum(rings.sizes)[:-1]), key=np.min)
 
-def trace_rings(starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
-    """The closed rings, as corner ids, formed by the shore of one body of water. The shell comes first.
 
-    Where the body touches itself at a corner the ring turns right, around the dry cell, so that no
-    ring touches itself. Points along straight runs are left out.
+def _chains_within_tile(
+    owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, count: int, tile_size: int
+) -> list[tuple]:
+    """Join sides, sorted by start, as far as the tile decides how the shore goes on.
+
+    It does not on its border, nor where two labels meet at a corner: they may be one body elsewhere.
     """
-    order = np.argsort(starts)
-    starts, stops = starts[order], stops[order]
-    east, south = (stop - start for start, stop in zip(cell_position(starts), cell_position(stops)))
-    first, last = np.searchsorted(starts, stops, "left"), np.searchsorted(starts, stops, "right") - 1
-    turns_right = (east[last] == -south) & (south[last] == east)
-    following = np.where(turns_right, last, first)
-    ends_in_turn = east[following] != east
-    unvisited, rings = following.tolist(), []
-    for opening in range(len(starts)):
-        side, ring = opening, []
-        while unvisited[side] is not None:
-            ring.append(side)
-            unvisited[side], side = None, unvisited[side]
-        if ring:
-            corners = stops[ring][ends_in_turn[ring]]
-            rings.append(np.append(corners, corners[0]))
-    return rings
+    sides = Chains(np.column_stack([starts, stops]).ravel(), np.full(len(starts), 2))
+    following, alternative = _onward(sides)
+    cols, rows = cell_position(stops)
+    is_decided = (cols % tile_size != 0) & (rows % tile_size != 0) & (owners[following] == owners[alternative])
+    chains, first_sides = _join(sides, np.where(is_decided, following, -1))
+    order = np.argsort(owners[first_sides])
+    corners, sizes = chains.take(order)
+    bounds, cuts = bounds_of(sizes), np.searchsorted(owners[first_sides[order]], np.arange(count + 1))
+    return [(corners[bounds[first] : bounds[stop]], sizes[first:stop]) for first, stop in pairwise(cuts)]
+
+
+def _onward(chains: Chains) -> tuple[np.ndarray, np.ndarray]:
+    """For chains sorted by start: the one that follows each, and the other that starts there, if there are two.
+
+    Where water touches itself at a corner the shore turns right, around the dry cell, so that no ring touches itself.
+    """
+    bounds, (cols, rows) = bounds_of(chains.sizes), cell_position(chains.corners)
+    heading = np.sign(np.diff(cols)) + 1j * np.sign(np.diff(rows))
+    starts, stops = chains.corners[bounds[:-1]], chains.corners[bounds[1:] - 1]
+    last = np.searchsorted(starts, stops, "right") - 1
+    first = np.minimum(np.searchsorted(starts, stops, "left"), last)
+    turns_right = heading[bounds[:-1][last]] == heading[bounds[1:] - 2] * 1j
+    return np.where(turns_right, last, first), np.where(turns_right, first, last)
+
+
+def _join(chains: Chains, following: np.ndarray) -> tuple[Chains, np.ndarray]:
+    """Append to each chain the ``following`` one, if that is not -1; also returns the first part of each result."""
+    order, is_head = _walk(following)
+    sizes = chains.sizes[order] - ~is_head
+    corners = chains.corners[ranges(bounds_of(chains.sizes)[order] + ~is_head, sizes)]
+    bounds = bounds_of(sizes)[np.append(is_head, True)]
+    is_level = np.diff(cell_position(corners)[1]) == 0
+    is_kept = np.r_[True, is_level[1:] != is_level[:-1], True]
+    is_kept[bounds[:-1]] = is_kept[bounds[1:] - 1] = True
+    return Chains(corners[is_kept], np.diff(bounds_of(is_kept)[bounds])), order[is_head]
+
+
+def _walk(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of paths and cycles in walking order, and which of them begin one. Steps double in length."""
+    items, doublings = np.arange(len(following)), range(len(following).bit_length())
+    ahead = step = np.where(following < 0, items, following)
+    smallest = items
+    for _ in doublings:
+        smallest, ahead = np.minimum(smallest, smallest[ahead]), ahead[ahead]
+    closes_cycle = (following[ahead] >= 0) & (step == smallest)
+    ahead = np.where(closes_cycle, items, step)
+    remaining = (ahead != items).astype(int)
+    for _ in doublings:
+        remaining, ahead = remaining + remaining[ahead], ahead[ahead]
+    order = np.lexsort((-remaining, ahead))
+    return order, run_heads(ahead[order])

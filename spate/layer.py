@@ -6,14 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, AtomicType, FloatType
 
-from spate.grid import BLOCK, BLOCK_CELLS, BLOCK_KEY, Extent, Grid
+from spate.grid import BLOCK, BLOCK_CELLS, BLOCK_KEY, TILE_KEY, Extent, Grid
+from spate.operators.skew import lookup, spread
 from spate.runtime import broadcast_limit, materialize
 
 _KEY_BYTES = 32
-# Spark applies its broadcast limit to compressed files; an exact, uncompressed size may be this much larger.
-_COMPRESSION = 6
 
 
 class BlockBounds(NamedTuple):
@@ -80,14 +79,6 @@ class Layer:
             ys += [grid.edge_y(box.min_row * BLOCK), grid.edge_y((box.max_row + 1) * BLOCK)]
         return Extent(min(xs), min(ys), max(xs), max(ys)) if xs else Extent(0.0, 0.0, 0.0, 0.0)
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the counted blocks, uncompressed, are few enough to broadcast."""
-        bands = [field.dataType for field in self._blocks.schema if isinstance(field.dataType, ArrayType)]
-        cell_bytes = sum(4 if band.elementType == FloatType() else 8 for band in bands)
-        size = sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes
-        return size <= _COMPRESSION * broadcast_limit(self._blocks.sparkSession)
-
     def measured(self) -> Layer:
         """This layer, with its :attr:`bounds` found now and not when they are first needed."""
         if self._bounds is None:
@@ -102,27 +93,54 @@ class Layer:
         """This layer without the blocks, or most of them, whose key is not in ``wanted``.
 
         The keys' bounding box becomes a filter that Parquet applies to whole row groups. If the keys
-        are few enough to broadcast they are matched exactly too, so a few questions to a very large
-        layer shuffle only the blocks they need. A small layer is not worth the extra pass.
+        fit a broadcast they are matched exactly too, so a few questions to a very large layer shuffle
+        only the blocks they need.
         """
-        if self.is_small or not self.bounds:
-            return self
-        keys = materialize(wanted.select(*self.key).where(self._within(self.bounds)).distinct())
-        asked = self._measure(keys)
-        blocks = self.blocks_around(keys).where(self._within(asked))
-        if few_keys(blocks.sparkSession, sum(box.blocks for box in asked)):
-            return Layer(self.grid, blocks.join(F.broadcast(keys), self.key, "left_semi"), asked)
-        return Layer(self.grid, blocks, self.bounds)
-
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each row the block that its key names.
-
-        Only a layer of checked size is broadcast. Otherwise this is a sort-merge join, whose hot
-        blocks adaptive execution splits. ``rows`` is never broadcast: it is usually exploded from a
-        small table, which Spark's size estimates do not account for.
+        return self._in_squares(wanted.select(*self.key), 1)
+
+    def in_tiles(self, wanted: DataFrame) -> Layer:
+        """Like :meth:`near`, for all blocks of the tiles that ``wanted`` names by ``tile_col`` and ``tile_row``."""
+        tiles = [F.col(tile).cast("bigint").alias(block) for tile, block in zip(TILE_KEY, BLOCK_KEY)]
+        return self._in_squares(wanted.select(*self.key[:-2], *tiles), self.grid.tile_size // BLOCK)
+
+    def attach(self, rows: DataFrame, how: str = "inner", unit: list[str] | None = None) -> DataFrame:
+        """Give each row the block that its key names. Rows of the same ``unit`` end up in one task.
+
+        The layer is broadcast if its counted blocks, uncompressed, fit the session's limit. Otherwise
+        this is a sort-merge join in which a hot block is salted. ``rows`` is never broadcast: it is
+        usually exploded from a small table, which Spark's size estimates do not account for.
         """
-        blocks = F.broadcast(self.blocks) if self.is_small else self.blocks.hint("merge")
-        return rows.join(blocks, self.key, how)
+
+        def in_units(frame: DataFrame) -> DataFrame:
+            return spread(frame, *unit) if unit else frame
+
+        bands = [field.dataType for field in self._blocks.schema if isinstance(field.dataType, ArrayType)]
+        cell_bytes = sum(4 if band.elementType == FloatType() else 8 for band in bands)
+        if sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes <= broadcast_limit(rows.sparkSession):
+            return in_units(rows).join(F.broadcast(self.blocks), self.key, how)
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        return in_units(lookup(rows, self.blocks.hint("merge"), self.key, how, by=plain))
+
+    def _in_squares(self, squares: DataFrame, side: int) -> Layer:
+        """The part of this layer in some ``squares``, whose keys count in steps of ``side`` blocks."""
+        coarse = [BlockBounds(box.zoom, box.blocks, *(index // side for index in box[2:])) for box in self.bounds]
+        squares = squares.where(self._within(coarse)).distinct()
+        corners = materialize(squares.withColumns({name: F.col(name) * side for name in BLOCK_KEY}))
+        found = self._measure(corners)
+        stored = {box.zoom if self.is_pyramid else 0: box.blocks for box in self.bounds}
+        asked = [
+            box._replace(blocks=stored[box.zoom], max_col=box.max_col + side - 1, max_row=box.max_row + side - 1)
+            for box in found
+        ]
+        blocks = self.blocks_around(corners).where(self._within(asked))
+        if not few_keys(blocks.sparkSession, sum(box.blocks for box in found)):
+            return Layer(self.grid, blocks, asked)
+        corner = F.struct(
+            *self.key[:-2], *[(F.col(name) - F.pmod(name, F.lit(side))).alias(name) for name in BLOCK_KEY]
+        )
+        listed = F.broadcast(corners.select(corner.alias("corner")))
+        exact = [box._replace(blocks=min(box.blocks, wanted.blocks * side**2)) for box, wanted in zip(asked, found)]
+        return Layer(self.grid, blocks.join(listed, corner == F.col("corner"), "left_semi"), exact)
 
     def _measure(self, keys: DataFrame) -> list[BlockBounds]:
         zoom = F.col("zoom") if self.is_pyramid else F.lit(0).alias("zoom")

@@ -10,6 +10,7 @@ from spate.functions.projection import reproject
 from spate.grid import BLOCK, BLOCK_BITS, Grid
 from spate.layer import Layer
 from spate.operators.columns import aggregates, compute_once, each
+from spate.operators.resample import fits
 from spate.operators.sheets import sheet_windows
 from spate.operators.skew import lookup, spread
 from spate.runtime import materialize
@@ -68,7 +69,7 @@ def fit_sheet_bias(sheets: DataFrame, layer: Layer) -> DataFrame:
 
 def _windows_on_blocks(sheets: DataFrame, layer: Layer) -> DataFrame:
     """Small windows of the sheets, each with every block of the layer that its samples may fall in."""
-    windows = spread(sheet_windows(sheets, side=BLOCK, overlap=0).drop("surveyed_at"), *_WINDOW)
+    windows = spread(sheet_windows(sheets.where(fits(layer.grid)), side=BLOCK, overlap=0).drop("surveyed_at"), *_WINDOW)
     corners = {
         **_holding_cell(layer.grid, "window_col", "window_row", "first"),
         **_holding_cell(layer.grid, "window_col + width - 1", "window_row + size(samples) DIV width - 1", "last"),

@@ -1,8 +1,10 @@
 """Natural breaks: depth classes that minimize the variance within classes.
 
 The cluster reduces the depths to a histogram of bounded size, on which the best classes are found
-exactly. If the bins are too coarse to prove those classes close to the best possible ones, the bins
-that matter are split and the depths are counted again.
+exactly. If the bins are too coarse to prove those classes close to the best possible ones, the depths
+are counted again in bins that narrow towards the class means (Har-Peled and Mazumdar, "On coresets
+for k-means and k-median clustering", 2004). Their number grows only with the logarithm of the number
+of depths. Such a pass either proves its classes or has lowered the squared error tenfold, so passes are few.
 """
 
 from __future__ import annotations
@@ -16,37 +18,48 @@ from spate.functions.legend import LAST_BREAK, RAMP_STEPS
 from spate.operators.columns import aggregates, number_array, small_table
 from spate.operators.cover import Cover
 from spate.operators.cuts import with_slot
-from spate.operators.depths import wet_cells
+from spate.operators.depths import wet_cells_of
+from spate.runtime import materialize
 
-_BINS_PER_PASS = 1024
+_FIRST_BINS = 1024
+# A bin's width as a share of its distance from the nearest class mean.
+_FINENESS = 0.02
 _ALLOWED_EXCESS = 1.1
 _CLASSES = "depth_class int, upper_break double, wet_cells bigint, mean_depth double"
 
 
 def pooled_depths(floods: DataFrame, cover: Cover) -> DataFrame:
-    """The depths, up to the legend's last break, of all floods; equal floods become one ``weight``."""
+    """The depths, up to the legend's last break, of all floods; equal floods become one ``weight``.
+
+    Floods meet the layer once. What is kept of that are blocks, which each pass turns into cells anew.
+    """
     distinct = floods.groupBy(*cover.keys, "min_elevation", "flood_level").agg(*aggregates(weight="count(*)"))
-    return wet_cells(distinct, cover.stored()).where(f"depth <= {LAST_BREAK}").select("depth", "weight")
+    return (
+        wet_cells_of(materialize(cover.pieces_for(distinct))).where(f"depth <= {LAST_BREAK}").select("depth", "weight")
+    )
 
 
 def natural_breaks(depths: DataFrame, classes: int = RAMP_STEPS) -> DataFrame:
     """Classes for rows of ``depth`` and ``weight``, with at most 1.1 times the least possible squared error."""
-    edges = LAST_BREAK * np.linspace(0, 1, _BINS_PER_PASS) ** 2
+    edges = LAST_BREAK * np.linspace(0, 1, _FIRST_BINS) ** 2
     while True:
         bins = _histogram(depths, edges)
         if not len(bins):
             return small_table(depths.sparkSession, [], _CLASSES)
         counts, means, lows, highs = bins.T
-        firsts, between = best_partition(means, counts, min(classes, len(bins)))
+        means = np.clip(means, lows, highs)
+        firsts = best_partition(means, counts, min(classes, len(bins)))
+        sizes = np.add.reduceat(counts, firsts)
+        centres = np.add.reduceat(counts * means, firsts) / sizes
+        between = counts @ (means - np.repeat(centres, np.diff([*firsts, len(bins)]))) ** 2
         # No set of values with this mean and these extremes has a larger squared error (Bhatia-Davis).
-        within = counts * np.maximum((highs - means) * (means - lows), 0)
-        least_possible = max(math.sqrt(between) - math.sqrt(within.sum()), 0) ** 2
-        is_proven = len(bins) >= classes and between + within.sum() <= _ALLOWED_EXCESS * least_possible
+        within = counts @ np.maximum((highs - means) * (means - lows), 0)
+        least_possible = max(math.sqrt(between) - math.sqrt(within), 0) ** 2
+        is_proven = len(bins) >= classes and between + within <= _ALLOWED_EXCESS * least_possible
         if is_proven or (lows == highs).all():
             break
-        edges = _finer_edges(lows, highs, counts)
-    sizes = np.add.reduceat(counts, firsts)
-    rows = zip(np.maximum.reduceat(highs, firsts), sizes, np.add.reduceat(counts * means, firsts) / sizes)
+        edges = _edges_around(centres, between + within, counts.sum())
+    rows = zip(np.maximum.reduceat(highs, firsts), sizes, centres)
     return small_table(
         depths.sparkSession,
         [(number, float(top), int(size), float(mean)) for number, (top, size, mean) in enumerate(rows, 1)],
@@ -54,8 +67,8 @@ def natural_breaks(depths: DataFrame, classes: int = RAMP_STEPS) -> DataFrame:
     )
 
 
-def best_partition(values: np.ndarray, weights: np.ndarray, classes: int) -> tuple[list[int], float]:
-    """Fisher's exact grouping of sorted values: where each class starts, and the squared error."""
+def best_partition(values: np.ndarray, weights: np.ndarray, classes: int) -> list[int]:
+    """Fisher's exact grouping of sorted values: where each class starts."""
     centred = values - np.average(values, weights=weights)
     weight, total, squares = (np.append(0, np.cumsum(weights * centred**power)) for power in range(3))
     best = np.full((classes + 1, len(values) + 1), np.inf)
@@ -68,7 +81,7 @@ def best_partition(values: np.ndarray, weights: np.ndarray, classes: int) -> tup
     firsts = [len(values)]
     for remaining in range(classes, 0, -1):
         firsts.insert(0, int(starts[remaining, firsts[0]]))
-    return firsts[:-1], max(float(best[-1, -1]), 0.0)
+    return firsts[:-1]
 
 
 def _histogram(depths: DataFrame, edges: np.ndarray) -> np.ndarray:
@@ -80,10 +93,11 @@ def _histogram(depths: DataFrame, edges: np.ndarray) -> np.ndarray:
     return np.array([row[1:] for row in sorted(bins.collect())], float)
 
 
-def _finer_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Keep the occupied bins, and share out new edges by how much error each bin may hide."""
-    need = np.cbrt(counts) * np.cbrt(highs - lows) ** 2
-    shares = need / need.sum() * _BINS_PER_PASS
-    neediest = np.argsort(-need)[:_BINS_PER_PASS]
-    added = [np.linspace(lows[i], highs[i], math.ceil(shares[i]) + 2) for i in neediest]
-    return np.unique(np.concatenate([lows, *added]))
+def _edges_around(centres: np.ndarray, error: float, count: float) -> np.ndarray:
+    """Even edges up to the typical distance from each centre, and widening ones out to the greatest possible."""
+    typical, greatest = (max(math.sqrt(share), np.spacing(centres.min())) for share in (error / count, error))
+    widening = np.geomspace(typical, greatest, math.ceil(math.log(greatest / typical) / _FINENESS) + 1)
+    distances = np.append(np.arange(0, 1, _FINENESS) * typical, widening)
+    edges = centres[:, None] + np.append(-distances, distances)
+    is_nearest = np.abs(edges[..., None] - centres).argmin(axis=2) == np.arange(len(centres))[:, None]
+    return np.unique(np.r_[edges[is_nearest], (centres[1:] + centres[:-1]) / 2, np.nextafter(centres, np.inf)])

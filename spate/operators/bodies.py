@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spate.kernels.blocks import Raster, cell_id, cell_position, cell_position_sql
 from spate.kernels.graph import label
-from spate.kernels.shore import open_sides, trace_rings
+from spate.kernels.shore import Chains, open_sides, trace_rings
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.flood_tiles import map_flood_tiles
@@ -24,10 +24,10 @@ from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
 from spate.runtime import materialize
 
-_SIDES = "struct<start: array<bigint>, stop: array<bigint>>"
 _FRAGMENT = (
     "fragment bigint, wet_cells bigint, max_depth double, total_depth double, lowest double,"
-    f" border {_SIDES}, shore {_SIDES}"
+    " border struct<start: array<bigint>, stop: array<bigint>>,"
+    " shore struct<corners: array<bigint>, sizes: array<bigint>>"
 )
 
 
@@ -50,7 +50,7 @@ def water_bodies(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
 
 def connected_flooding(cover: Cover, levels: Sequence[float]) -> DataFrame:
     """Per zone and level above its lowest ground: the wet cells, and those connected to that ground."""
-    cover, ids = cover.stored(), ["zone_id", "flood_level"]
+    ids = ["zone_id", "flood_level"]
     zones = cover.cells().groupBy("zone_id").agg(*aggregates(min_elevation="min(elevation)", valid_cells="count(*)"))
     floods = materialize(zones).withColumn("flood_level", F.explode(F.lit([float(level) for level in levels])))
     return (
@@ -66,27 +66,28 @@ def connected_flooding(cover: Cover, levels: Sequence[float]) -> DataFrame:
 def outlines(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
     """Per flood with a wet cell: its water as a GeoJSON MultiPolygon with one polygon per body.
 
-    Only shorelines leave a tile, and each body is traced by itself, so no group is larger than the
-    outline that it becomes.
+    Each tile joins its shore into chains of turning points. Only those leave it, and each body's are
+    put end to end by themselves, so no group is larger than the outline that it becomes.
     """
     grid = cover.layer.grid
 
-    def trace(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
-        corners = map(cell_position, trace_rings(starts, stops))
-        yield len(starts), [np.column_stack([grid.edge_x(cols), grid.edge_y(rows)]).tolist() for cols, rows in corners]
+    def trace(corners: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        rings = [cell_position(ring) for ring in trace_rings(Chains(corners, sizes))]
+        sides = sum(int(np.abs(np.diff(ring)).sum()) for ring in rings)
+        yield sides, [np.column_stack([grid.edge_x(cols), grid.edge_y(rows)]).tolist() for cols, rows in rings]
 
     fragments = _fragments(floods, cover, with_shore=True)
-    inner = fragments.select(*ids, "fragment", "wet_cells", "shore.start", "shore.stop")
+    inner = fragments.select(*ids, "fragment", "wet_cells", "shore.corners", "shore.sizes")
     unmatched = _border_contacts(fragments, ids).where("a = b")
-    sides = inner.union(unmatched.selectExpr(*ids, "a", "0L", "array(start)", "array(stop)"))
+    chains = inner.union(unmatched.selectExpr(*ids, "a", "0L", "array(start, stop)", "array(2L)"))
     bodies = (
-        spread(with_component(sides, "fragment", _links(fragments, ids), ids), *ids, "component")
+        spread(with_component(chains, "fragment", _links(fragments, ids), ids), *ids, "component")
         .groupBy(*ids, "component")
-        .agg(*aggregates(wet_cells="sum(wet_cells)", sides="collect_list(struct(start, stop))"))
-        .selectExpr("*", "flatten(sides.start) AS starts", "flatten(sides.stop) AS stops")
+        .agg(*aggregates(wet_cells="sum(wet_cells)", chains="collect_list(struct(corners, sizes))"))
+        .selectExpr("*", "flatten(chains.corners) AS corners", "flatten(chains.sizes) AS sizes")
     )
     outputs = "shore_sides bigint, rings array<array<array<double>>>"
-    polygons = map_rows(bodies, trace, ["starts", "stops"], outputs, [*ids, "component", "wet_cells"])
+    polygons = map_rows(bodies, trace, ["corners", "sizes"], outputs, [*ids, "component", "wet_cells"])
     coordinates = "sort_array(collect_list(struct(component, rings))).rings"
     return polygons.groupBy(*ids).agg(
         *aggregates(

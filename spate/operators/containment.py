@@ -70,7 +70,7 @@ def exposure(probes: DataFrame, floods: DataFrame, zones: DataFrame, layer: Laye
     heights = join_shapes(grounded.drop(*CELL_KEY), shapes, layer.grid).groupBy(*SHAPE_KEY, "elevation").count()
     keyed = lookup(floods, zones.withColumns(shape_key()).select("zone_id", *SHAPE_KEY), ["zone_id"], "left", by=ids)
     cuts = Cuts(keyed.withColumn("cut", water_line()), SHAPE_KEY, by=ids)
-    return cuts.tally(lookup(heights, cuts.lists, SHAPE_KEY, by=["elevation"]), points="count").select(
+    return cuts.tally(cuts.with_lists(heights, by=["elevation"]), points="count").select(
         *ids,
         F.col("points_total").alias("points"),
         F.col("points_below").alias("wet_points"),

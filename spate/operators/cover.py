@@ -11,12 +11,14 @@ from spate.grid import BLOCK_KEY, Extent
 from spate.layer import Layer
 from spate.operators.cells import masked_cells
 from spate.operators.rasterize import rasterize
-from spate.operators.skew import lookup, pack_rows, spread
+from spate.operators.skew import pack_rows, with_each_pack
 from spate.runtime import materialize
 
 # How many questions about one shape visit a block together, as one unit of work.
 QUESTIONS_PER_PACK = 32
 
+_MASKS_PER_UNIT = 256
+
 
 @dataclass(frozen=True)
 class Cover:
@@ -29,16 +31,12 @@ class Cover:
     masks: DataFrame
     keys: list[str]
     layer: Layer
-    is_stored: bool = False
 
     @classmethod
     def of(cls, shapes: DataFrame, keys: list[str], layer: Layer, within: Extent | None = None) -> Cover:
         """Rasterize the ``geom`` of each distinct ``keys``, inside ``within`` or else the layer's extent."""
-        cover = cls(rasterize(shapes, keys, layer.grid, within or layer.extent), keys, layer)
-        if layer.is_small:
-            return cover
-        stored = cover.stored()
-        return replace(stored, layer=layer.near(stored.masks))
+        masks = materialize(rasterize(shapes, keys, layer.grid, within or layer.extent))
+        return cls(masks, keys, layer.near(masks))
 
     @classmethod
     def of_zones(cls, zones: DataFrame, layer: Layer, asked_by: DataFrame | None = None) -> Cover:
@@ -54,10 +52,6 @@ class Cover:
         """The cover of each shape within the one map tile that its ``keys`` include."""
         return cls.of(shapes, keys, pyramid, pyramid.grid.tile_extent(F.col("tile_x"), F.col("tile_y")))
 
-    def stored(self) -> Cover:
-        """The same cover with its masks computed once, for plans that pass over the cells twice."""
-        return self if self.is_stored else replace(self, masks=materialize(self.masks), is_stored=True)
-
     def with_tiles(self) -> Cover:
         """The same cover, with ``tile_col`` and ``tile_row`` on every mask."""
         return replace(self, masks=self.masks.withColumns(self.layer.grid.block_tiles()))
@@ -65,27 +59,21 @@ class Cover:
     def pieces(self, per_shape: DataFrame | None = None, unit: list[str] | None = None) -> DataFrame:
         """One row per shape and stored block, with ``mask`` and ``cells``.
 
-        With ``per_shape``, there is one for each of that table's rows for the shape, with its
-        columns. If those are packs, the join heaps all packs of a hot shape on its few blocks, so
-        the result is shared out again by ``unit``: by default a shape, a pack and a block.
+        With ``per_shape``, which has a row or any number of packs per shape, there is one for each
+        of those, with its columns. Rows of the same ``unit`` end up in one task, ready for grouping.
         """
         if per_shape is None:
-            return self.layer.attach(self.masks)
-        wanted = lookup(self.masks, per_shape, self.keys, by=BLOCK_KEY)
-        unit = unit or [name for name in (*self.keys, "pack", *BLOCK_KEY) if name in wanted.columns]
-        if self.layer.is_small:
-            return self.layer.attach(spread(wanted, *unit))
-        pieces = self.layer.attach(wanted)
-        return spread(pieces, *unit) if "pack" in unit else pieces
+            return self.layer.attach(self.masks, unit=unit)
+        packs = per_shape if "pack" in per_shape.columns else materialize(per_shape).withColumn("pack", F.lit(0))
+        return self.layer.attach(with_each_pack(self.masks, packs, self.keys, _MASKS_PER_UNIT, by=BLOCK_KEY), unit=unit)
 
     def cells(self, per_shape: DataFrame | None = None) -> DataFrame:
         """One row per shape and valid cell inside it, with ``cell_col``, ``cell_row`` and ``elevation``."""
         return masked_cells(self.pieces(per_shape))
 
-    def cells_for_each(self, questions: DataFrame) -> DataFrame:
-        """Every question with every valid cell of its shape; a shape may have any number of questions."""
-        pieces = self.pieces(pack_rows(questions, self.keys, QUESTIONS_PER_PACK))
-        return masked_cells(pieces.selectExpr("* EXCEPT (members)", "inline(members)"))
+    def pieces_for(self, questions: DataFrame) -> DataFrame:
+        """The :meth:`pieces` with the questions about their shape, of which there may be any number, as ``members``."""
+        return self.pieces(pack_rows(questions, self.keys, QUESTIONS_PER_PACK))
 
     def lowest_ground(self) -> DataFrame:
         """The smallest elevation of each shape that has a valid cell, as ``datum``."""
@@ -93,5 +81,9 @@ class Cover:
 
     def cells_with_datum(self) -> DataFrame:
         """Like :meth:`cells`, with the shape's lowest ground as ``datum``."""
-        stored = self.stored()
-        return stored.cells(stored.lowest_ground())
+        return self.cells(self.lowest_ground())
+
+
+def cells_of_members(pieces: DataFrame) -> DataFrame:
+    """Every question of :meth:`Cover.pieces_for` with every valid cell of its shape."""
+    return masked_cells(pieces.selectExpr("* EXCEPT (members)", "inline(members)"))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.operators.columns import aggregates, compute_once
-from spate.operators.skew import assign_packs
+from spate.operators.skew import assign_packs, with_each_pack
 from spate.runtime import materialize
 
 # Questions go to lists by hash, about 1,024 to a list; the search can address twice as many.
 _SEARCH_STEPS = 11
 CUTS_PER_LIST = 2 ** (_SEARCH_STEPS - 1)
+_SAMPLES_PER_UNIT = 2**14
 
 
 class Cuts:
@@ -35,6 +36,10 @@ class Cuts:
         searchable = f"if(size(cuts) < {2**_SEARCH_STEPS}, cuts, raise_error('Questions are not told apart.'))"
         self.lists = lists.withColumn("cuts", F.expr(searchable))
 
+    def with_lists(self, samples: DataFrame, *, by: list[str]) -> DataFrame:
+        """Every sample with each list of its group; ``by`` tells the samples of a group apart."""
+        return with_each_pack(materialize(samples), self.lists, self._group[:-1], _SAMPLES_PER_UNIT, by=by)
+
     def tally(self, samples: DataFrame, value: str = "elevation", **weights: str) -> DataFrame:
         """Every question, with what its group's samples add up to on each side of its cut.
 

@@ -16,7 +16,7 @@ from spate.grid import BLOCK_CELLS, BLOCK_KEY
 from spate.kernels.blocks import unpack_mask
 from spate.layer import Layer
 from spate.operators.columns import aggregates
-from spate.operators.cover import Cover
+from spate.operators.cover import Cover, cells_of_members
 from spate.operators.skew import pack_rows, spread
 from spate.operators.tasks import map_partitions
 
@@ -28,7 +28,12 @@ _HAZARD = (
 
 def wet_cells(floods: DataFrame, cover: Cover) -> DataFrame:
     """One row per flood and wet cell of its shape, with the ``depth`` there."""
-    cells = cover.cells_for_each(floods).where(is_wet("elevation", "min_elevation", "flood_level"))
+    return wet_cells_of(cover.pieces_for(floods))
+
+
+def wet_cells_of(pieces: DataFrame) -> DataFrame:
+    """:func:`wet_cells` for floods that have already met the layer."""
+    cells = cells_of_members(pieces).where(is_wet("elevation", "min_elevation", "flood_level"))
     return cells.withColumn("depth", depth("elevation", "min_elevation", "flood_level"))
 
 
@@ -50,7 +55,7 @@ def flooding_levels(scenarios: DataFrame, cover: Cover) -> DataFrame:
         .selectExpr("scenario_id", *cover.keys, "min_elevation", bands)
     )
     return (
-        cover.cells_for_each(questions)
+        cells_of_members(cover.pieces_for(questions))
         .selectExpr("scenario_id", "cell_col", "cell_row", "elevation - min_elevation AS height", "inline(bands)")
         .where("level_below <= height AND height < first_level")
         .select("scenario_id", "cell_col", "cell_row", "level_idxs", "first_level")

@@ -1,131 +1,145 @@
 """Connectivity in graphs of any size, given as DataFrames of undirected edges ``a``-``b``.
 
 Raster operators first solve each tile by itself, so the graphs here hold only what crosses tile
-borders. While such a graph is too large for one task it is contracted: every node tosses a coin,
-and a node with tails merges across its lightest edge if the node there has heads. Each pass is a
-few joins and removes a steady share of the nodes, however long the paths in the graph are.
+borders. They are contracted pass by pass until nothing is left to merge. Each pass deals the edges
+out in ranges of node ids, which keeps neighbours together. Tasks merge what they can within a bounded
+stretch of their range, and joins merge across stretches. Each group ``by`` is a graph of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spate.kernels.graph import Edges, drain, smallest_connected
-from spate.operators.skew import balanced_join
-from spate.operators.tasks import map_rows
+from spate.kernels.ragged import run_heads
+from spate.operators.skew import lookup
 from spate.runtime import materialize, work_folder, write_table
 
-# The most edges that one task is given to solve.
-TASK_EDGES = 1_000_000
+_STRETCH_EDGES = 1_000_000
 
+# Takes a number of nodes and the edges among them; gives each node's target, and the weight on the way there.
+_Merger = Callable[[int, Edges], tuple[np.ndarray, np.ndarray]]
 
-def component_roots(edges: DataFrame) -> DataFrame:
+
+def component_roots(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` that ``edges`` connect to a smaller one, with the smallest of those as its ``root``.
 
-    In every pass a node takes its smallest neighbour as parent and moves on to that one's parent,
+    Across stretches, a node takes its smallest neighbour as parent and moves on to that one's parent,
     while its other edges move to the parents of both their ends. Paths halve with each pass, and
     the edges never grow in number (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019).
     """
+
+    def merge(nodes: int, stretch: Edges) -> tuple[np.ndarray, np.ndarray]:
+        return smallest_connected(nodes, stretch.a, stretch.b), np.zeros(nodes)
+
+    edges = materialize(edges.where("a != b"))
     while True:
-        pairs = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-        # A table, not a checkpoint: that would keep the joins' size estimate, which is cubed every pass.
-        pairs = write_table(pairs, work_folder(edges.sparkSession, "edges"))
-        ends = pairs.selectExpr("stack(2, node, root, root, NULL) AS (node, smaller)")
-        nodes = ends.groupBy("node").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
-        forks = materialize(nodes.where("parent IS NOT NULL AND degree > 1").drop("degree"))
+        downwards = edges.selectExpr(*by, "greatest(a, b) AS node", "least(a, b) AS target", "0D AS weight")
+        merged = _merge_stretches(downwards, by, ["node", "target"], merge)
+        pairs = _stored(merged.selectExpr(*by, "node", "target AS root").distinct())
+        ends = pairs.selectExpr(*by, "stack(2, node, root, root, NULL) AS (node, smaller)")
+        nodes = ends.groupBy(*by, "node").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
+        forks = nodes.where("parent IS NOT NULL AND degree > 1").drop("degree")
         if not forks.count():
             return pairs
-        moved = balanced_join(pairs, forks.toDF("root", "grandparent"), ["root"], "left", by=["node"])
-        edges = moved.join(forks.hint("merge"), "node", "left").selectExpr(
-            "if(parent < root, parent, node) AS a", "coalesce(grandparent, root) AS b"
+        moved = lookup(pairs, forks.toDF(*by, "root", "grandparent"), [*by, "root"], "left", by=["node"])
+        edges = moved.join(forks.hint("merge"), [*by, "node"], "left").selectExpr(
+            *by, "if(parent < root, parent, node) AS a", "coalesce(grandparent, root) AS b"
         )
 
 
-def with_component(
-    nodes: DataFrame, node: str, edges: DataFrame, by: Sequence[str], task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Add ``component``, which is equal for the nodes that ``edges`` connect within a group ``by``."""
-
-    def solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
-        ids, ends = np.unique(np.stack([a, b]), return_inverse=True)
-        yield ids, ids[smallest_connected(len(ids), *ends.reshape(2, -1))]
-
-    rest, merges = _contract(edges.withColumn("weight", F.lit(0.0)), by, task_edges)
-    roots = _expand(_solve(rest, by, solve, "bigint"), merges, by, F.coalesce("value", "target"))
-    roots = roots.withColumnsRenamed({"node": node, "value": "component"})
+def with_component(nodes: DataFrame, node: str, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``component``: the smallest node that ``edges`` connect each ``node`` to, or else itself."""
+    roots = component_roots(edges, by).toDF(*by, node, "component")
     return nodes.join(roots.hint("merge"), [*by, node], "left").withColumn("component", F.coalesce("component", node))
 
 
-def lowest_passes(edges: DataFrame, sink: int, task_edges: int = TASK_EDGES, by: Sequence[str] = ()) -> DataFrame:
+def lowest_passes(edges: DataFrame, sink: int, by: Sequence[str] = ()) -> DataFrame:
     """Per ``node``: the smallest ``height``, over all paths to ``sink``, of the path's largest ``weight``.
 
-    Each group ``by`` is a graph of its own, in which every node must have a path to the sink.
+    The sink must be the smallest node, and every node must have a path to it. A node's way out is
+    never lower than its lightest edge, so in each pass every node merges across that edge (Boruvka).
     """
 
-    def solve(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
-        ids, ends = np.unique(np.stack([a, b]), return_inverse=True)
-        yield ids, drain(Edges(*ends.reshape(2, -1), weight), ids == sink)[1]
-
-    rest, merges = _contract(edges, by, task_edges, sink)
-    heights = _expand(_solve(rest, by, solve, "double"), merges, by, F.greatest("value", "weight"))
-    return heights.withColumnRenamed("value", "height")
-
-
-def _contract(
-    edges: DataFrame, by: Sequence[str], task_edges: int, fixed: int | None = None
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Merge nodes until no group has more than ``task_edges`` edges; returns those and each pass's merges."""
-    edges, merges = materialize(edges), []
-    while not edges.groupBy(*by).count().where(F.col("count") > task_edges).isEmpty():
-        merges.append(materialize(_choose_merges(edges, by, len(merges), fixed)))
-        # A table, not a checkpoint: that would keep the joins' size estimate, which is cubed every pass.
-        edges = write_table(_after_merges(edges, merges[-1], by), work_folder(edges.sparkSession, "edges"))
-    return edges, merges
-
-
-def _choose_merges(edges: DataFrame, by: Sequence[str], toss: int, fixed: int | None) -> DataFrame:
-    """Each ``node`` that merges in one pass, with its ``target`` and the ``weight`` between them."""
-
-    def has_heads(node: str) -> Column:
-        return (F.xxhash64(F.lit(toss), node) < 0) | F.col(node).eqNullSafe(fixed)
-
-    both_ways = "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))"
-    lightest = F.min(F.struct("weight", (~has_heads("target")).alias("is_refused"), "target"))
-    return (
-        edges.selectExpr(*by, "weight", both_ways)
-        .where(~has_heads("node"))
-        .groupBy(*by, "node")
-        .agg(lightest.alias("edge"))
-        .where("NOT edge.is_refused")
-        .select(*by, "node", "edge.target", "edge.weight")
-    )
-
-
-def _after_merges(edges: DataFrame, merged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The lightest edge between each two of the nodes that are left."""
-    for end in "ab":
-        moved = merged.select(*by, F.col("node").alias(end), "target").hint("merge")
-        edges = edges.join(moved, [*by, end], "left").withColumn(end, F.coalesce("target", end)).drop("target")
+    def merge(nodes: int, stretch: Edges) -> tuple[np.ndarray, np.ndarray]:
+        is_elsewhere = np.ones(nodes, bool)
+        is_elsewhere[stretch.a] = False
+        return drain(stretch, is_elsewhere)[:2]
+
+    edges = _stored(edges.where("a != b"))
+    if not edges.count():
+        return edges.selectExpr(*by, "a AS node", "weight AS height")
+    exits = edges.selectExpr(*by, "stack(2, a, b, b, a) AS (node, target)", "weight").where(F.col("node") != sink)
+    merged = _stored(_merge_stretches(exits, by, ["node"], merge))
+    roots = component_roots(merged.selectExpr(*by, "node AS a", "target AS b"), by)
+
+    between = edges
+    for end, other in ("ab", "ba"):
+        between = lookup(between, roots.toDF(*by, end, "root"), [*by, end], "left", by=[other, "weight"], like=edges)
+        between = between.withColumn(end, F.coalesce("root", end)).drop("root")
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where("a != b").groupBy(*by, *pair).agg(F.min("weight").alias("weight"))
+    onwards = lowest_passes(between.groupBy(*by, *pair).agg(F.min("weight").alias("weight")), sink, by)
 
+    rooted = merged.join(roots.hint("merge"), [*by, "node"], "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = lookup(rooted, onwards.toDF(*by, "root", "height"), [*by, "root"], "left", by=["node"], like=roots)
+    return rooted.selectExpr(*by, "node", "greatest(weight, height) AS height")
 
-def _solve(edges: DataFrame, by: Sequence[str], kernel: Callable, value_type: str) -> DataFrame:
-    """Run ``kernel`` on the edges of each group, whose number is checked, for a ``value`` per ``node``."""
-    groups = edges.groupBy(*by).agg(F.collect_list(F.struct("a", "b", "weight")).alias("edges"))
-    lists = groups.select(*by, "edges.a", "edges.b", "edges.weight")
-    solved = map_rows(lists, kernel, ["a", "b", "weight"], f"node array<bigint>, value array<{value_type}>", by)
-    return solved.selectExpr(*by, "inline(arrays_zip(node, value))")
 
+def upstream_totals(forest: DataFrame) -> DataFrame:
+    """Per ``node``: its ``total`` and those of all nodes that reach it by ``onward``, which is null at a root.
 
-def _expand(values: DataFrame, merges: list[DataFrame], by: Sequence[str], inherit: Column) -> DataFrame:
-    """Undo the merges, last first; a merged node gets ``inherit`` of its target's ``value``."""
-    for merged in reversed(merges):
-        targets = values.withColumnRenamed("node", "target").hint("merge")
-        restored = merged.join(targets, [*by, "target"], "left").select(*by, "node", inherit.alias("value"))
-        values = materialize(values.unionByName(restored).hint("rebalance"))
-    return values
+    In each pass nodes hand on their sums and then point twice as far.
+    """
+    forest = _stored(forest)
+    while (moving := forest.where("onward IS NOT NULL")).count():
+        arriving = moving.groupBy(F.col("onward").alias("node")).agg(F.sum("total").alias("total"))
+        further = moving.selectExpr("node AS onward", "onward AS further")
+        jumped = lookup(forest, further, ["onward"], "left", by=["node"]).selectExpr(
+            "node", "total", "further AS onward"
+        )
+        both = jumped.unionByName(arriving, allowMissingColumns=True)
+        forest = _stored(both.groupBy("node").agg(F.sum("total").alias("total"), F.max("onward").alias("onward")))
+    return forest.drop("onward")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A table, not a checkpoint: that would keep the joins' size estimate, which is cubed every pass."""
+    return write_table(rows, work_folder(rows.sparkSession, "graph"))
+
+
+def _merge_stretches(edges: DataFrame, by: Sequence[str], order: list[str], merge: _Merger) -> DataFrame:
+    """Apply ``merge`` to stretches of edges ``node``-``target``; gives such an edge for each node that moves.
+
+    Edges that are equal in ``order`` are in the same stretch.
+    """
+    keys = [*by, *order]
+
+    def merged(stretch: pa.Table) -> Iterator[pa.RecordBatch]:
+        is_head = run_heads(np.zeros(len(stretch)), *(stretch[key].to_numpy() for key in by))
+        ids, ends = np.unique(np.stack([stretch["node"].to_numpy(), stretch["target"].to_numpy()]), return_inverse=True)
+        numbers, ends = np.unique((np.cumsum(is_head) - 1) * len(ids) + ends.reshape(2, -1), return_inverse=True)
+        target, weight = merge(len(numbers), Edges(*ends.reshape(2, -1), stretch["weight"].to_numpy()))
+        group, ids, moves = numbers // len(ids), ids[numbers % len(ids)], target != np.arange(len(numbers))
+        columns = {key: stretch[key].take(np.flatnonzero(is_head)[group[moves]]) for key in by}
+        yield from pa.table(
+            columns | {"node": ids[moves], "target": ids[target[moves]], "weight": weight[moves]}
+        ).to_batches()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            cut = np.flatnonzero(run_heads(*(batch[key].to_numpy(zero_copy_only=False) for key in keys)))[-1]
+            if cut and sum(map(len, pending)) + cut >= _STRETCH_EDGES:
+                yield from merged(pa.Table.from_batches([*pending, batch[:cut]]))
+                pending, batch = [], batch[cut:]
+            pending.append(batch)
+        if pending:
+            yield from merged(pa.Table.from_batches(pending))
+
+    edges = edges.selectExpr(*by, "bigint(node)", "bigint(target)", "double(weight)")
+    return edges.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(run, edges.schema.toNullable())

@@ -2,7 +2,7 @@
 
 Water leaves the layer at any valid cell beside NoData. The plan follows Barnes, "Parallel
 priority-flood depression filling for trillion cell digital elevation models" (2016): each square of
-ground is reduced to a graph of its border cells, that graph is solved as a whole, and each square is
+ground is reduced to a graph of its border cells, that graph is contracted by Spark, and each square is
 then solved again knowing how high water stands on its border.
 """
 
@@ -14,22 +14,31 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK
+from spate.grid import BLOCK, CELL_KEY
 from spate.kernels.blocks import Raster, cell_id, cell_position, cell_position_sql
 from spate.kernels.graph import Edges, drain
+from spate.operators.cells import valid_cells
 from spate.operators.columns import each
-from spate.operators.graph import TASK_EDGES, lowest_passes
+from spate.operators.graph import lowest_passes
 from spate.operators.neighbourhoods import SQUARE_KEY, Squares
 from spate.operators.tasks import map_rows
 
 _OUTSIDE = -(2**62)
 
 
-def find_hollows(blocks: DataFrame, square_blocks: int = 16, task_edges: int = TASK_EDGES) -> DataFrame:
-    """The cells below their ``spill_elevation``, with their ``elevation`` and ``pond_depth``.
+def find_hollows(blocks: DataFrame, square_blocks: int = 16) -> DataFrame:
+    """The cells below their ``spill_elevation``, with their ``elevation`` and ``pond_depth``."""
+    cells = valid_cells(with_surface(blocks, square_blocks)).where("surface[place] > elevation")
+    return cells.selectExpr(
+        *CELL_KEY, "elevation", "surface[place] AS spill_elevation", "surface[place] - elevation AS pond_depth"
+    )
+
+
+def with_surface(blocks: DataFrame, square_blocks: int = 16) -> DataFrame:
+    """The blocks that have a valid cell, with each cell's spill elevation as a second band ``surface``.
 
-    A cell's spill elevation is the smallest, over all paths to an outlet through cells that share
-    sides, of the highest ground on the path.
+    That is the smallest, over all paths to an outlet through cells that share sides, of the highest
+    ground on the path.
     """
     squares = Squares(side=square_blocks, halo=1)
 
@@ -48,23 +57,21 @@ def find_hollows(blocks: DataFrame, square_blocks: int = 16, task_edges: int = T
             border = np.ravel_multi_index((rows - ground.row, cols - ground.col), ground.values.shape)
             edges = Edges(*map(np.append, edges, (border, np.full(len(border), outside), heights)))
         spill = drain(edges, np.arange(outside + 1) == outside)[1][:-1].reshape(ground.values.shape)
-        rows, cols = np.nonzero((spill > ground.values)[:-1, :-1])
-        yield cols + ground.col, rows + ground.row, ground.values[rows, cols], spill[rows, cols]
+        bands = (
+            ground._replace(values=band[:-1, :-1]).blocks()
+            for band in (ground.values, np.maximum(spill, ground.values))
+        )
+        yield from ((*block, surface) for block, (_, _, surface) in zip(*bands))
 
     gathered = squares.gather(blocks)
     border_edges = map_rows(
         gathered, reduce_to_border, gathered.columns, "a array<bigint>, b array<bigint>, weight array<double>"
     )
-    heights = lowest_passes(border_edges.selectExpr("inline(arrays_zip(a, b, weight))"), _OUTSIDE, task_edges)
+    heights = lowest_passes(border_edges.selectExpr("inline(arrays_zip(a, b, weight))"), _OUTSIDE)
     known = gathered.join(_by_square(heights, square_blocks * BLOCK).hint("merge"), SQUARE_KEY, "left")
-    ponds = map_rows(
-        known,
-        fill,
-        known.columns,
-        "cell_col array<bigint>, cell_row array<bigint>, elevation array<double>, spill_elevation array<double>",
+    return map_rows(
+        known, fill, known.columns, "block_col bigint, block_row bigint, cells array<double>, surface array<double>"
     )
-    cells = ponds.select(F.inline(F.arrays_zip(*ponds.columns)))
-    return cells.selectExpr("*", "spill_elevation - elevation AS pond_depth")
 
 
 def _by_square(heights: DataFrame, side: int) -> DataFrame:

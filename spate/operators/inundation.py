@@ -21,7 +21,11 @@ from spate.operators.cells import masked_places
 from spate.operators.columns import aggregates
 from spate.operators.cover import QUESTIONS_PER_PACK, Cover
 from spate.operators.cuts import Cuts
-from spate.operators.skew import lookup, pack_rows
+from spate.operators.skew import lookup, pack_rows, with_each_pack
+from spate.operators.tiles import box_keys, stored_box_keys
+from spate.runtime import materialize
+
+_TILES_PER_UNIT = 1024
 
 
 def fraction(part: str = "wet_cells", whole: str = "valid_cells") -> Column:
@@ -68,11 +72,11 @@ def fraction_lists(questions: DataFrame, cover: Cover, id_column: str) -> DataFr
 
 def tile_flood_counts(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
     """Like :func:`flood_counts`, with a row for each tile in which the shape has a valid cell."""
-    by_tile = replace(cover.stored().with_tiles(), keys=[*cover.keys, *TILE_KEY])
+    by_tile = replace(cover.with_tiles(), keys=[*cover.keys, *TILE_KEY])
     tiles = by_tile.masks.select(*by_tile.keys).distinct()
     packs = pack_rows(floods, cover.keys, QUESTIONS_PER_PACK)
-    tile_floods = lookup(tiles, packs, cover.keys, by=TILE_KEY).select(*by_tile.keys, F.inline("members"))
-    return flood_counts(tile_floods, by_tile, ids).where("valid_cells > 0")
+    tile_floods = with_each_pack(tiles, packs, cover.keys, _TILES_PER_UNIT, by=TILE_KEY)
+    return flood_counts(tile_floods.select(*by_tile.keys, F.inline("members")), by_tile, ids).where("valid_cells > 0")
 
 
 def fractions_by_zoom(floods: DataFrame, zones: DataFrame, base: Layer, pyramid: Layer, zooms: list[int]) -> DataFrame:
@@ -175,8 +179,15 @@ def flood_changes(floods: DataFrame, zones: DataFrame, layer: Layer, patch: Data
 
     Gives the valid and wet cells before and after, and the cells that are ``newly_wet`` and
     ``newly_dry``; cells that were NoData are in neither of those. New heights are rounded to the
-    layer's cell type, as they would be when stored.
+    layer's cell type, as they would be when stored. The patch alone tells which zones are affected,
+    and the layer is read only under those.
     """
+    patched = Layer(layer.grid, patch.select(*layer.key, "cells"))
+    affected = Cover.of_zones(zones, patched, stored_box_keys(zones, patched)).cells().select("zone_id").distinct()
+    zones = materialize(zones.join(affected.hint("merge"), "zone_id", "left_semi"))
+    floods = lookup(floods, zones.select("zone_id"), ["zone_id"], "left_semi", by=ids)
+    layer = layer.in_tiles(box_keys(zones, layer))
+
     cell_type = layer.blocks.schema["cells"].dataType.elementType.simpleString()
     patches = patch.selectExpr(*layer.key, f"cast(cells AS array<{cell_type}>) AS patch")
     both = Layer(layer.grid, layer.blocks.select(*layer.key, "cells").join(patches, layer.key, "full"))

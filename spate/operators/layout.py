@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spate.functions.projection import GEOGRAPHIC
 from spate.grid import BASE_TILE, Grid, top_zoom
 from spate.operators.columns import aggregates, each, small_table
-from spate.operators.resample import source_extent
+from spate.operators.resample import fits, source_extent
 
 _LAYOUT = "epsg int, origin_x double, origin_y double, grid_w double, grid_h double, tile_size int, zoom int"
 
@@ -57,7 +57,7 @@ def assign_tiles(sources: DataFrame, keys: list[str]) -> DataFrame:
     at_most_two = F.broadcast(small_table(sources.sparkSession, chosen, _LAYOUT))
     grid = Grid(*map(F.col, at_most_two.columns[:-1]))
     extent = source_extent()
-    covered = sources.join(at_most_two, "epsg").withColumns(
+    covered = sources.join(at_most_two, "epsg").where(fits(grid)).withColumns(
         {
             "first_col": grid.first_col_from(extent.xmin),
             "last_col": grid.first_col_from(extent.xmax) - 1,

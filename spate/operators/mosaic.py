@@ -13,7 +13,7 @@ from spate.functions import masks
 from spate.functions.numeric import zero_if_below
 from spate.grid import BLOCK_CELLS, BLOCK_KEY, CELL_KEY
 from spate.kernels.blocks import pack_mask, unpack_mask
-from spate.operators.cells import masked_cells, masked_places
+from spate.operators.cells import masked_places, valid_cells
 from spate.operators.columns import aggregates
 from spate.operators.skew import many_to_many, spread
 from spate.operators.tasks import map_partitions
@@ -34,7 +34,7 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("source.micros"), F.desc("source.sheet_id"), F.asc("source.file_path")]
 
 
-def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
+def stitch(patches: DataFrame, priority: list[Column], together: Column | None = None) -> DataFrame:
     """One block per block key, in which each cell comes from the first patch that has it.
 
     Patches have a ``source`` column of any type, and ``priority`` orders them by it; a null source
@@ -42,6 +42,8 @@ def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
     taken apart by :func:`unstitch` and stitched again with later arrivals, in any order, to the
     same result. That also lets each task stitch its own patches before the shuffle, after which a
     block has at most 1,024 patches from each task, however many sources lie on it.
+
+    Blocks that agree in ``together``, a function of their key, end up in the same task.
     """
     sources = _sources_type(patches.schema["source"].dataType.simpleString())
     schema = f"block_col bigint, block_row bigint, cells array<double>, sources {sources}"
@@ -50,7 +52,7 @@ def stitch(patches: DataFrame, priority: list[Column]) -> DataFrame:
         ordered = rows.sortWithinPartitions(*BLOCK_KEY, F.isnull("source"), *priority)
         return map_partitions(ordered.select(*BLOCK_KEY, "source", "mask", "cells"), _flatten, schema)
 
-    return flatten(spread(unstitch(flatten(patches)), *BLOCK_KEY))
+    return flatten(spread(unstitch(flatten(patches)), *(BLOCK_KEY if together is None else [together])))
 
 
 def unstitch(blocks: DataFrame) -> DataFrame:
@@ -67,9 +69,41 @@ def unstitch(blocks: DataFrame) -> DataFrame:
 
 
 def cell_provenance(patches: DataFrame, source: str) -> DataFrame:
-    """Per cell: how many ``sources`` have a height there, the smallest ``source``, and its ``elevation``."""
-    first = {"sources": "count(*)", source: f"min({source})", "elevation": f"min_by(elevation, {source})"}
-    return masked_cells(patches).groupBy(*CELL_KEY).agg(*aggregates(**first))
+    """Per cell: how many ``sources`` have a height there, the smallest ``source``, and its ``elevation``.
+
+    Patches are folded into blocks within each task and once more after the shuffle; only then do cells become rows.
+    """
+    schema = (
+        f"block_col bigint, block_row bigint, sources array<bigint>, {source} array<bigint>, elevation array<double>"
+    )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return map_partitions(rows.sortWithinPartitions(*BLOCK_KEY), _fold_provenance, schema)
+
+    blocks = fold(spread(fold(patches.select(*BLOCK_KEY, F.lit(1), source, "cells")), *BLOCK_KEY))
+    cells = valid_cells(blocks.withColumnRenamed("elevation", "cells"))
+    return cells.selectExpr(*CELL_KEY, *[f"{band}[place] AS {band}" for band in ("sources", source)], "elevation")
+
+
+def first_claims(claims: DataFrame, keys: list[str], priority: list[Column]) -> DataFrame:
+    """Cut each row's ``mask`` down to the cells that no row before it in ``priority`` has under the same ``keys``.
+
+    Rows that keep no cell are dropped, first within each task, so a heap of them on one block costs little.
+    """
+    claims = claims.select(*keys, *claims.drop(*keys, "mask").columns, "mask")
+
+    def keep_first(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, ranked in groupby(rows, key=lambda row: row[: len(keys)]):
+            taken = 0
+            for *row, mask in ranked:
+                if (won := mask & ~taken).any():
+                    taken = taken | mask
+                    yield *row, won
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return map_partitions(rows.sortWithinPartitions(*keys, *priority), keep_first, rows.schema.toNullable())
+
+    return settle(spread(settle(claims), *keys))
 
 
 def contributions(patches: DataFrame, priority: list[Column]) -> DataFrame:
@@ -126,3 +160,18 @@ def _flatten(patches: Iterator[tuple]) -> Iterator[tuple]:
                 sources.append((source, pack_mask(won)))
         if sources:
             yield *block, merged, sources
+
+
+def _fold_provenance(patches: Iterator[tuple]) -> Iterator[tuple]:
+    """Rows of block key, count, source and heights, as one row per block; count and source may be per cell."""
+    for block, same in groupby(patches, key=lambda patch: patch[:2]):
+        counts, firsts, heights = (
+            np.zeros(BLOCK_CELLS, np.int64), np.zeros(BLOCK_CELLS, np.int64), np.full(BLOCK_CELLS, np.nan)
+        )
+        for *_, count, source, cells in same:
+            has_height = ~np.isnan(cells)
+            wins = has_height & ((counts == 0) | (source < firsts))
+            np.copyto(firsts, source, where=wins)
+            np.copyto(heights, cells, where=wins)
+            counts += has_height * count
+        yield *block, counts, firsts, heights

@@ -6,23 +6,19 @@ footprints are compared, so a zone saved a million times is measured against its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.masks import line_count
+from spate.functions import masks
 from spate.grid import BLOCK_KEY
-from spate.kernels.blocks import elevations, pack_mask
 from spate.layer import Layer
-from spate.operators.columns import aggregates
+from spate.operators.columns import aggregates, compute_once
 from spate.operators.cover import Cover
 from spate.operators.graph import with_component
 from spate.operators.rasterize import unite
-from spate.operators.skew import lookup, many_to_many, pack_rows, spread
-from spate.operators.tasks import map_rows
+from spate.operators.skew import RECTANGLE, lookup, many_to_many, pack_rows
 from spate.runtime import materialize
 
 _PER_PACK = 128
@@ -42,13 +38,7 @@ class _Footprints:
 
     @classmethod
     def of(cls, zones: DataFrame, layer: Layer, level: float = 0.0) -> _Footprints:
-        def valid_and_wet(mask: np.ndarray, cells: np.ndarray, datum: float) -> Iterator[tuple]:
-            heights = elevations(cells) - datum
-            valid = mask & pack_mask(~np.isnan(heights))
-            if valid.any():
-                yield valid, mask & pack_mask(heights < level)
-
-        cover = Cover.of_zones(zones, layer).stored()
+        cover = Cover.of_zones(zones, layer)
         hashes = [f"xxhash64({seed}, cell_col, cell_row)" for seed in range(_MIN_HASHES)]
         measures = {
             "size": "count(*)",
@@ -64,10 +54,16 @@ class _Footprints:
         summaries = members.where("zone_id = footprint")
         described = ["footprint", "size", "copies"]
         pieces = cover.pieces(summaries.select("zone_id", "datum", *described))
-        masks = map_rows(
-            pieces, valid_and_wet, ["mask", "cells", "datum"], "mask array<int>, wet array<int>", described + BLOCK_KEY
+        grounded = compute_once(
+            pieces, {"valid": masks.where("true"), "low": masks.where(f"z - datum < {level!r}D")}
+        ).select(
+            *described,
+            *BLOCK_KEY,
+            masks.intersection("mask", "valid").alias("mask"),
+            masks.intersection("mask", "low").alias("wet"),
         )
-        return cls(members.select("zone_id", "footprint"), summaries.drop("zone_id"), materialize(masks))
+        grounded = materialize(grounded.where(masks.has_cells("mask")))
+        return cls(members.select("zone_id", "footprint"), summaries.drop("zone_id"), grounded)
 
 
 def overlaps(zones: DataFrame, layer: Layer, level: float = 5.0) -> DataFrame:
@@ -87,7 +83,7 @@ def overlaps(zones: DataFrame, layer: Layer, level: float = 5.0) -> DataFrame:
             *aggregates(
                 shared_cells="sum(shared)",
                 jaccard="sum(shared) / (first(size_a + size_b) - sum(shared))",
-                shared_wet_cells=f"sum({line_count('wet_a[line] & wet_b[line]')})",
+                shared_wet_cells=f"sum({masks.line_count('wet_a[line] & wet_b[line]')})",
             )
         )
     )
@@ -112,9 +108,9 @@ def redrawn_groups(zones: DataFrame, layer: Layer, percent: int = 80) -> DataFra
     footprints = _Footprints.of(zones, layer)
     sizes = footprints.summaries.select("footprint", "size", "copies")
     close_links = materialize(_links(_star_pairs(footprints.summaries), footprints, percent))
-    clusters = with_component(sizes, "footprint", close_links, []).withColumnRenamed("component", "cluster")
+    clusters = with_component(sizes, "footprint", close_links).withColumnRenamed("component", "cluster")
     other_links = _links(_pairs_across(materialize(clusters), footprints, percent), footprints, percent)
-    grouped = materialize(with_component(sizes, "footprint", close_links.union(other_links), []))
+    grouped = materialize(with_component(sizes, "footprint", close_links.union(other_links)))
     groups = grouped.groupBy("component").agg(*aggregates(group_id="min(footprint)", group_size="sum(copies)"))
     named = lookup(grouped, groups, ["component"], by=["footprint"])
     members = lookup(footprints.members, named, ["footprint"], by=["zone_id"])
@@ -138,7 +134,9 @@ def _pairs_across(clusters: DataFrame, footprints: _Footprints, percent: int) ->
     """All pairs of footprints from different clusters that could be linked."""
     clustered = lookup(footprints.masks, clusters.select("footprint", "cluster"), ["footprint"], by=BLOCK_KEY)
     smallest = clusters.groupBy("cluster").agg(F.min("size").alias("size"))
-    united = lookup(unite(clustered, ["cluster"]), smallest, ["cluster"], "left", by=BLOCK_KEY)
+    united = lookup(
+        unite(clustered, ["cluster"]), smallest, ["cluster"], "left", by=BLOCK_KEY, like=smallest, weight="size"
+    )
     neighbours = _meeting_on_blocks(materialize(united), "cluster").where("cluster_a < cluster_b")
     possible = (
         _shared_lines(neighbours)
@@ -154,7 +152,10 @@ def _pairs_across(clusters: DataFrame, footprints: _Footprints, percent: int) ->
 def _links(pairs: DataFrame, footprints: _Footprints, percent: int) -> DataFrame:
     """Those distinct pairs of footprints that are linked, as edges."""
     a, b = (_suffixed(footprints.masks.drop("wet", "copies"), side, BLOCK_KEY) for side in "ab")
-    blocks = pairs.join(b.hint("merge"), "footprint_b").join(a.hint("merge"), ["footprint_a", *BLOCK_KEY])
+    blocks = many_to_many(
+        materialize(pairs), b, ["footprint_b"], _PER_PACK, left_by=["footprint_a"], right_by=BLOCK_KEY
+    )
+    blocks = lookup(blocks, a, ["footprint_a", *BLOCK_KEY], by=["footprint_b"])
     return (
         _shared_lines(blocks)
         .groupBy("footprint_a", "footprint_b", "size_a", "size_b")
@@ -167,7 +168,7 @@ def _links(pairs: DataFrame, footprints: _Footprints, percent: int) -> DataFrame
 def _shared_lines(pairs: DataFrame) -> DataFrame:
     """One row per ``line`` in which ``mask_a`` and ``mask_b`` have cells in common, with their number ``shared``."""
     lines = pairs.selectExpr("*", "posexplode(mask_a) AS (line, bits)")
-    return lines.selectExpr("*", f"{line_count('bits & mask_b[line]')} AS shared").where("shared > 0")
+    return lines.selectExpr("*", f"{masks.line_count('bits & mask_b[line]')} AS shared").where("shared > 0")
 
 
 def _meeting_on_blocks(shape_masks: DataFrame, owner: str) -> DataFrame:
@@ -181,9 +182,11 @@ def _member_pairs(pairs: DataFrame, members: DataFrame, group: str) -> DataFrame
     packs = pack_rows(members, [group], _PER_PACK)
     unit = [f"{group}_a", f"{group}_b"]
     for side in "ab":
-        pairs = lookup(pairs, _suffixed(packs, side, []), [f"{group}_{side}"], by=unit)
-        unit = [*unit, f"pack_{side}"]
-    pairs = spread(pairs, *unit)
+        own, pack = _suffixed(packs, side, []), f"pack_{side}"
+        pairs = many_to_many(
+            materialize(pairs), own, [f"{group}_{side}"], (_PER_PACK, 1), left_by=unit, right_by=[pack]
+        )
+        pairs, unit = pairs.drop(*RECTANGLE), [*unit, pack]
     for side in "ab":
         names = ", ".join(f"{name}_{side}" for name in members.columns if name != group)
         pairs = pairs.selectExpr(f"* EXCEPT (members_{side})", f"inline(members_{side}) AS ({names})")

@@ -21,7 +21,7 @@ from spate.kernels.blocks import assemble_masked, cell_id, cell_position_sql
 from spate.kernels.graph import Edges, drain
 from spate.operators.columns import aggregates, each
 from spate.operators.cover import Cover
-from spate.operators.graph import TASK_EDGES, lowest_passes
+from spate.operators.graph import lowest_passes
 from spate.operators.tasks import map_rows
 from spate.runtime import materialize
 
@@ -73,7 +73,7 @@ class _TileGraph(NamedTuple):
         return Edges(*map(np.append, self.edges, inlets))
 
 
-def sheltered_cells(cover: Cover, task_edges: int = TASK_EDGES) -> DataFrame:
+def sheltered_cells(cover: Cover) -> DataFrame:
     """The cells of each zone that water reaches later than their own height says.
 
     Water starts from every cell at the zone's lowest elevation and moves through shared sides of
@@ -98,7 +98,6 @@ def sheltered_cells(cover: Cover, task_edges: int = TASK_EDGES) -> DataFrame:
         if (is_sheltered := crests > tile.heights).any():
             yield tuple(values[is_sheltered] for values in (tile.cols, tile.rows, tile.heights, crests))
 
-    cover = cover.stored()
     tiles = materialize(
         cover.with_tiles()
         .pieces(cover.lowest_ground(), _ZONE_TILE)
@@ -107,7 +106,7 @@ def sheltered_cells(cover: Cover, task_edges: int = TASK_EDGES) -> DataFrame:
     )
     reduced = map_rows(tiles, between_gates, ["pieces", "datum"], _EDGES, ["zone_id"])
     edges = reduced.selectExpr("zone_id", "inline(arrays_zip(a, b, weight))")
-    gates = _by_tile(lowest_passes(edges, _SOURCE, task_edges, by=["zone_id"]), tile_size)
+    gates = _by_tile(lowest_passes(edges, _SOURCE, by=["zone_id"]), tile_size)
     fed = tiles.join(gates.hint("merge"), _ZONE_TILE, "left")
     return (
         map_rows(fed, behind_crests, ["pieces", "datum", "node", "height"], _SHELTERED, ["zone_id", "datum"])

@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.numeric import finite_or_null
+from spate.functions.numeric import finite_or_null, is_finite
 from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY
 from spate.layer import Layer
 from spate.operators.cells import joined_squares, overlay
+from spate.operators.columns import compute_once
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
 from spate.runtime import materialize
@@ -56,22 +57,15 @@ def coarsen(blocks: DataFrame, zoom: int, steps: int, method: str, bands: Sequen
     """The blocks of the ``steps`` zooms, five at most, that follow ``zoom``, with a ``zoom`` column."""
     if not 1 <= steps <= min(zoom, BLOCK_BITS):
         raise ValueError(f"Cannot make {steps} zooms from zoom {zoom} in one pass.")
-    keeps_type = _checked(method) == NEAREST
-    types = [blocks.schema[band].dataType.simpleString() if keeps_type else "array<double>" for band in bands]
-
-    def shrink(block_col: int, block_row: int, *arrays: np.ndarray) -> Iterator[tuple]:
-        """The block as one small square, or part, of a block at each coarser zoom."""
-        squares = np.stack(arrays).reshape(-1, BLOCK, BLOCK)
-        for step in range(1, steps + 1):
-            squares = _halve(squares, method)
-            if not np.isfinite(squares[0]).any():
-                return
-            (col, across), (row, down) = divmod(block_col, 2**step), divmod(block_row, 2**step)
-            yield step, col, row, down * 2**step + across, *squares.reshape(len(arrays), -1)
-
-    outputs = ["step int, block_col bigint, block_row bigint, part int", *map(" ".join, zip(bands, types))]
+    shrink = _thinned if _checked(method) == NEAREST else _averaged
+    parts = shrink(blocks, steps, bands).selectExpr(
+        "step",
+        *[f"shiftright({name}, step) AS {name}" for name in BLOCK_KEY],
+        "int(shiftleft(pmod(block_row, shiftleft(1, step)), step) + pmod(block_col, shiftleft(1, step))) AS part",
+        *bands,
+    )
     gathered = (
-        spread(map_rows(blocks, shrink, [*BLOCK_KEY, *bands], ", ".join(outputs)), "step", *BLOCK_KEY)
+        spread(parts, "step", *BLOCK_KEY)
         .groupBy("step", *BLOCK_KEY)
         .agg(*[F.map_from_entries(F.collect_list(F.struct("part", band))).alias(band) for band in bands])
         .selectExpr("*", f"shiftright({BLOCK}, step) AS side", "shiftleft(1, step) AS across")
@@ -120,10 +114,35 @@ def refresh_pyramid(stored: Layer, patch: DataFrame, zoom: int, method: str) ->
     return changes
 
 
-def _halve(squares: np.ndarray, method: str) -> np.ndarray:
-    if method == NEAREST:
-        return np.ascontiguousarray(squares[:, 1::2, 1::2])
+def _thinned(blocks: DataFrame, steps: int, bands: Sequence[str]) -> DataFrame:
+    """Each block as a smaller square per ``step``, of the cells at the south-east corner of each group."""
+    side = f"shiftright({BLOCK}, step)"
+    place = f"(shiftleft(int(n DIV {side}) + 1, step) - 1) * {BLOCK} + shiftleft(n % {side} + 1, step) - 1"
+    each_step = blocks.select(
+        *BLOCK_KEY, F.struct(*bands).alias("fine"), F.expr(f"explode(sequence(1, {steps})) AS step")
+    )
+    squares = {
+        band: F.expr(f"transform(sequence(0, {side} * {side} - 1), n -> fine.{band}[{place}])") for band in bands
+    }
+    return compute_once(each_step, squares).where(F.exists(bands[0], is_finite))
+
+
+def _averaged(blocks: DataFrame, steps: int, bands: Sequence[str]) -> DataFrame:
+    """Like :func:`_thinned`, where each step takes the mean of the valid cells of the step before."""
+
+    def shrink(*arrays: np.ndarray) -> Iterator[tuple]:
+        squares = np.stack(arrays).reshape(-1, BLOCK, BLOCK)
+        for step in range(1, steps + 1):
+            squares = _halve(squares)
+            if np.isfinite(squares[0]).any():
+                yield step, *squares.reshape(len(arrays), -1)
+
+    return map_rows(
+        blocks, shrink, bands, ", ".join(["step int", *(f"{band} array<double>" for band in bands)]), BLOCK_KEY
+    )
+
 
+def _halve(squares: np.ndarray) -> np.ndarray:
     def sum_of_children(values: np.ndarray) -> np.ndarray:
         return values[:, ::2, ::2] + values[:, ::2, 1::2] + values[:, 1::2, ::2] + values[:, 1::2, 1::2]
 

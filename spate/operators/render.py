@@ -14,6 +14,7 @@ from spate.kernels.blocks import Raster
 from spate.kernels.png import PngWriter
 from spate.operators.cover import Cover
 from spate.operators.flood_tiles import map_flood_tiles
+from spate.operators.skew import lookup
 
 # Together with a shape and a tile, these columns decide a picture.
 PICTURE_NUMBERS = ["min_elevation", "max_elevation", "flood_level"]
@@ -37,15 +38,11 @@ def draw(floods: DataFrame, cover: Cover) -> DataFrame:
 
 
 def with_pictures(views: DataFrame, cover: Cover) -> DataFrame:
-    """Add ``png`` and ``class_pixels`` to rows that each ask for one tile, drawing equal pictures once.
-
-    A picture has a row of its own on one side of the final join, so adaptive execution can split
-    the other side when very many views ask for the same one.
-    """
+    """Add ``png`` and ``class_pixels`` to rows that each ask for one tile, drawing equal pictures once."""
     picture = [*cover.keys, *PICTURE_NUMBERS]
     drawn = draw(views.select(*picture).distinct(), cover).select(*picture, "class_pixels", "png")
     blank = {"class_pixels": F.expr(f"array_repeat(0L, {legend.CLASSES})"), "png": blank_picture()}
-    return views.join(drawn.hint("merge"), picture, "left").withColumns(
+    return lookup(views, drawn.hint("merge"), picture, "left", by=views.columns).withColumns(
         {name: F.coalesce(name, value) for name, value in blank.items()}
     )
 

@@ -18,25 +18,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions.projection import GEOGRAPHIC, reproject
-from spate.grid import BLOCK, Extent, Grid
+from spate.grid import BLOCK, BLOCK_BITS, BLOCK_KEY, Extent, Grid
 from spate.kernels import bilinear
 from spate.kernels.blocks import Raster, elevations, pack_mask
 from spate.layer import Layer
-from spate.operators.columns import each
+from spate.operators.columns import compute_once, each
 from spate.operators.neighbourhoods import SQUARE_KEY, Squares
-from spate.operators.skew import spread
+from spate.operators.skew import lookup, spread
 from spate.operators.tasks import map_rows
 
 WINDOW_SIDE = 256
 
-# Columns that describe a whole source, that place a window's samples in it, and that make a patch.
+# Columns that describe a whole source, and those that make a patch.
 HEADER = "epsg int, xmin double, ymax double, cell_w double, cell_h double, n_cols int, n_rows int"
-WINDOW = "window_col int, window_row int, width int, samples array<double>"
 PATCH = "block_col bigint, block_row bigint, mask array<int>, cells array<double>"
 HEADER_COLUMNS = [field.split()[0] for field in HEADER.split(",")]
+TARGET_KEY = ["across", "down"]
 
 _TARGET_BITS = 9
 _NEAR_POLE = 89.9999
+# Tiles are numbered with 32-bit integers.
+_MOST_TILES = 2**31 - 2
 
 
 def source_extent() -> Extent:
@@ -44,32 +46,62 @@ def source_extent() -> Extent:
     return Extent(*map(F.expr, ("xmin", "ymax - n_rows * cell_h", "xmin + n_cols * cell_w", "ymax")))
 
 
-def resample(windows: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
+def fits(grid: Grid) -> Column:
+    """Whether all cells of ``grid`` under a row's source can be numbered; a broken header may place it anywhere."""
+    extent, epsg = source_extent(), F.col("epsg")
+    corners = _in_system(extent.xmin, extent.ymax, epsg, grid), _in_system(extent.xmax, extent.ymin, epsg, grid)
+    offsets = [
+        offset for x, y in corners for offset in ((x - grid.origin_x) / grid.cell_w, (y - grid.origin_y) / grid.cell_h)
+    ]
+    return F.greatest(*map(F.abs, offsets)) < F.lit(float(_MOST_TILES)) * grid.tile_size
+
+
+def resample(windows: DataFrame, keys: list[str], grid: Grid, near: DataFrame | None = None) -> DataFrame:
     """Patches, with the ``keys`` of their source, for the cells at whose centre a source has a height.
 
-    A source has no height outside its rectangle, whose left and top edges are in.
+    Windows have a header, their ``window_col``, ``window_row`` and ``width``, and their ``samples``.
+    With ``near``, the squares of the grid that hold none of those block keys are skipped.
     """
 
-    def kernel(header: tuple, window_col: int, window_row: int, width: int, samples: np.ndarray, target: tuple):
-        source, (n_cols, n_rows) = Grid(*header[:5]), header[5:]
-        cols, rows, xs, ys = _target_centres(grid, target, source.epsg)
-        across, down = (xs - source.origin_x) / source.cell_w - 0.5, (source.origin_y - ys) / source.cell_h - 0.5
-        own_cols = (source.origin_x <= xs) & (xs < source.edge_x(n_cols)) & _in_window(across, window_col)
-        own_rows = (source.edge_y(n_rows) < ys) & (ys <= source.origin_y) & _in_window(down, window_row)
-        if own_cols.any() and own_rows.any():
-            window = elevations(samples).reshape(-1, width)
-            heights = bilinear.interpolate(window, across[own_cols] - window_col, down[own_rows] - window_row)
-            yield from _patches(cols[own_cols], rows[own_rows], heights)
+    def kernel(header: tuple, window_col: int, window_row: int, target: tuple, width: int, samples: np.ndarray):
+        return window_patches(grid, header, Raster(window_col, window_row, samples.reshape(-1, width)), target)
 
+    units = with_targets(windows, grid)
+    if near is not None:
+        squares = [f"{name} >> {_TARGET_BITS - BLOCK_BITS} AS {square}" for name, square in zip(BLOCK_KEY, TARGET_KEY)]
+        units = lookup(units, near.selectExpr(*squares).distinct(), TARGET_KEY, "left_semi", by=keys)
+    inputs = ["header", "window_col", "window_row", "target", "width", "samples"]
+    return map_rows(spread(units, *keys, "target"), kernel, inputs, PATCH, keys)
+
+
+def with_targets(windows: DataFrame, grid: Grid) -> DataFrame:
+    """Each window, with its ``header`` as a struct, once for every ``target`` on the grid that it can reach."""
     reach = Extent(
         F.expr("xmin + window_col * cell_w"),
-        F.expr("ymax - (window_row + size(samples) DIV width) * cell_h"),
-        F.expr("xmin + (window_col + width) * cell_w"),
+        F.expr(f"ymax - least(window_row + {WINDOW_SIDE + 1}, n_rows) * cell_h"),
+        F.expr(f"xmin + least(window_col + {WINDOW_SIDE + 1}, n_cols) * cell_w"),
         F.expr("ymax - window_row * cell_h"),
     )
-    units = _with_targets(windows, reach, F.col("epsg"), grid).withColumn("header", F.struct(*HEADER_COLUMNS))
-    inputs = ["header", "window_col", "window_row", "width", "samples", "target"]
-    return map_rows(spread(units, *keys, "target"), kernel, inputs, PATCH, keys)
+    guarded = Extent(*(F.when(F.col("fits"), side) for side in reach))
+    units = _with_targets(compute_once(windows, {"fits": fits(grid)}), guarded, F.col("epsg"), grid)
+    return units.withColumn("header", F.struct(*HEADER_COLUMNS))
+
+
+def window_patches(grid: Grid, header: tuple, window: Raster, target: tuple) -> Iterator[tuple]:
+    """In a task: the patches that one window of a source gives within one target.
+
+    A source has no height outside its rectangle, whose left and top edges are in.
+    """
+    source, (n_cols, n_rows) = Grid(*header[:5]), header[5:]
+    cols, rows, xs, ys = _target_centres(grid, target, source.epsg)
+    across, down = (xs - source.origin_x) / source.cell_w - 0.5, (source.origin_y - ys) / source.cell_h - 0.5
+    own_cols = (source.origin_x <= xs) & (xs < source.edge_x(n_cols)) & _in_window(across, window.col)
+    own_rows = (source.edge_y(n_rows) < ys) & (ys <= source.origin_y) & _in_window(down, window.row)
+    if own_cols.any() and own_rows.any():
+        heights = bilinear.interpolate(
+            elevations(window.values), across[own_cols] - window.col, down[own_rows] - window.row
+        )
+        yield from _patches(cols[own_cols], rows[own_rows], heights)
 
 
 def warp(layer: Layer, grid: Grid) -> DataFrame:
@@ -101,20 +133,15 @@ def warp(layer: Layer, grid: Grid) -> DataFrame:
 
 def _with_targets(rows: DataFrame, reach: Extent, epsg: Column, grid: Grid) -> DataFrame:
     """One row per ``target``: an inclusive cell range, within one square of ``grid``, that ``reach`` meets."""
-
-    def corner(x: Column, y: Column) -> tuple[Column, Column]:
-        if grid.epsg != GEOGRAPHIC:
-            y = F.when(epsg == GEOGRAPHIC, F.least(F.greatest(y, F.lit(-_NEAR_POLE)), F.lit(_NEAR_POLE))).otherwise(y)
-        x, y = reproject(x, y, epsg, grid.epsg)
-        return grid.col_at(x), grid.row_at(y)
-
-    corners = (*corner(reach.xmin, reach.ymax), *corner(reach.xmax, reach.ymin))
+    points = _in_system(reach.xmin, reach.ymax, epsg, grid), _in_system(reach.xmax, reach.ymin, epsg, grid)
+    corners = [index for x, y in points for index in (grid.col_at(x), grid.row_at(y))]
     return (
         rows.withColumns(dict(zip(("west", "north", "east", "south"), corners)))
         .withColumn("across", each(f"west >> {_TARGET_BITS}", f"east >> {_TARGET_BITS}"))
         .withColumn("down", each(f"north >> {_TARGET_BITS}", f"south >> {_TARGET_BITS}"))
         .selectExpr(
             *rows.columns,
+            *TARGET_KEY,
             f"""struct(
                 greatest(west, across << {_TARGET_BITS}), least(east, ((across + 1) << {_TARGET_BITS}) - 1),
                 greatest(north, down << {_TARGET_BITS}), least(south, ((down + 1) << {_TARGET_BITS}) - 1)
@@ -123,6 +150,15 @@ def _with_targets(rows: DataFrame, reach: Extent, epsg: Column, grid: Grid) -> D
     )
 
 
+def _in_system(x: Column, y: Column, epsg: Column, grid: Grid) -> tuple[Column, Column]:
+    """A point in the grid's system. A grid that varies by row is taken to be in the row's own."""
+    if isinstance(grid.epsg, Column):
+        return x, y
+    if grid.epsg != GEOGRAPHIC:
+        y = F.when(epsg == GEOGRAPHIC, F.least(F.greatest(y, F.lit(-_NEAR_POLE)), F.lit(_NEAR_POLE))).otherwise(y)
+    return reproject(x, y, epsg, grid.epsg)
+
+
 def _target_centres(grid: Grid, target: tuple, epsg: int) -> tuple[np.ndarray, ...]:
     first_col, last_col, first_row, last_row = target
     cols, rows = np.arange(first_col, last_col + 1), np.arange(first_row, last_row + 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spate.functions.projection import GEOGRAPHIC, MERCATOR
 from spate.grid import Grid
 from spate.operators.mosaic import dated_source
-from spate.operators.resample import HEADER_COLUMNS, WINDOW_SIDE, resample
+from spate.operators.resample import HEADER_COLUMNS, WINDOW_SIDE, fits, resample
 
 _PROBLEM = f"""
     CASE WHEN (epsg IN ({GEOGRAPHIC}, {MERCATOR})) IS NOT TRUE THEN 'unsupported coordinate system'
@@ -26,9 +26,12 @@ def usable_sheets(sheets: DataFrame) -> DataFrame:
     return sheets.where(f"({_PROBLEM}) IS NULL").dropDuplicates(["sheet_id"])
 
 
-def unusable_sheets(sheets: DataFrame) -> DataFrame:
-    """Each of the other sheets once, with its ``problem``."""
-    return sheets.withColumn("problem", F.expr(_PROBLEM)).where("problem IS NOT NULL").dropDuplicates(["sheet_id"])
+def unusable_sheets(sheets: DataFrame, grid: Grid | None = None) -> DataFrame:
+    """Each of the other sheets once, with its ``problem``; also those that lie too far off for ``grid``."""
+    problem = F.expr(_PROBLEM)
+    if grid is not None:
+        problem = F.coalesce(problem, F.when(~fits(grid), "too far off the map"))
+    return sheets.withColumn("problem", problem).where("problem IS NOT NULL").dropDuplicates(["sheet_id"])
 
 
 def normalize(sheets: DataFrame) -> DataFrame:
@@ -62,9 +65,9 @@ def sheet_windows(sheets: DataFrame, side: int = WINDOW_SIDE, overlap: int = 1)
     return cut.withColumn("samples", _without_nodata("samples")).drop("nodata")
 
 
-def sheet_patches(sheets: DataFrame, grid: Grid) -> DataFrame:
-    """Usable sheets resampled onto ``grid``, with each patch's sheet as its ``source``."""
-    patches = resample(sheet_windows(sheets), ["sheet_id", "surveyed_at"], grid)
+def sheet_patches(sheets: DataFrame, grid: Grid, near: DataFrame | None = None) -> DataFrame:
+    """Usable sheets resampled onto ``grid``, or only ``near`` some blocks, with each patch's sheet as ``source``."""
+    patches = resample(sheet_windows(sheets), ["sheet_id", "surveyed_at"], grid, near)
     return patches.withColumn("source", dated_source("unix_micros(surveyed_at)", sheet_id="sheet_id"))
 
 

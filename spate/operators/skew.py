@@ -1,18 +1,28 @@
-"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows.
+
+Each first counts the keys, in a pass that reads no other column, and then splits only the hot ones,
+by as much as their counts call for. Rows that are costly to compute should be materialized first.
+"""
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.runtime import shuffle_partitions
+from spate.runtime import materialize, shuffle_partitions
 
 RECTANGLE = ["left_pack", "right_pack"]
 
-_SALTS = 8
+# Up to so many crowded keys are listed in the plan; more are joined.
+_LISTED_KEYS = 1000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Share rows among all tasks, evenly or by ``keys``, ahead of work far larger than the rows.
 
     Adaptive execution sizes tasks by bytes and would put such rows into too few.
@@ -20,54 +30,44 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, by: list[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    *,
+    by: list[str],
+    like: DataFrame | None = None,
+    weight: str = "1",
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
-    The rows of a key are salted by their columns ``by``. The salt also gives both sides a shuffle of
-    their own, without which adaptive execution could not split a partition that is still too large.
+    A key with more rows than fall to one task gets a salt for each task's worth; fewer keys than
+    there are tasks can be that hot. Its rows are dealt to the salts by their columns ``by``, and
+    only its rows of ``table`` are copied. ``like`` is a cheaper frame whose keys, each counting
+    ``weight``, are spread as those of ``rows`` are.
 
     An outer or semi join expects a narrow table, and leaves it to Spark to broadcast one that is
     below its size limit. An inner join always shuffles: Spark could pick either side, and its size
     estimates do not account for exploded rows or long arrays.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(_SALTS)))
-    copies = table.withColumn("salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
+    tasks, key_hash = shuffle_partitions(rows.sparkSession), _key_hash(rows, keys)
+    counts = (rows if like is None else like).select(key_hash, F.expr(f"{weight} AS weight"))
+    counts = counts.rollup("key_hash").agg(F.sum("weight").alias("size"))
+    largest = counts.orderBy(F.desc("size"), F.asc_nulls_first("key_hash")).limit(tasks).collect()
+    salts = _listed(key_hash, {key: math.ceil(size * tasks / largest[0].size) for key, size in largest[1:]})
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*by), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge") if how == "inner" else copies, [*keys, "salt"], how).drop("salt")
 
 
-def balanced_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, by: list[str]
-) -> DataFrame:
-    """Join ``rows``, where a key may hold any share of them, to a ``table`` with few rows per key.
-
-    A key with more rows than fall to one task gets a salt for each task's worth. Its rows are dealt
-    to the salts by their columns ``by``, and only its rows of ``table`` are copied. Fewer keys than
-    tasks can be that hot, which bounds their broadcast. ``rows`` is read again to count them.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys]).alias("key_hash")
-    counts = rows.groupBy(key_hash).count()
-    salts = F.ceil(F.try_divide(F.col("count") * tasks, counts.agg(F.sum("count")).scalar()))
-    hot = F.broadcast(counts.select("key_hash", salts.alias("salts")).where("salts > 1"))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.select("*", key_hash).join(hot, "key_hash", "left").fillna(1, ["salts"])
-        return counted.select(*side.columns, salt.alias("salt"))
-
-    copies = salted(table, F.expr("explode(sequence(0L, salts - 1))"))
-    dealt = salted(rows, F.pmod(F.xxhash64(*by), "salts"))
-    return dealt.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
-
-
 def assign_packs(rows: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:
     """Add ``pack``, which splits the rows of each key into groups of about ``size`` at most.
 
     ``by`` must tell the rows of a key apart. Keys with few rows stay whole, in pack 0.
     """
-    crowded = _pack_counts(rows, keys, size, "packs").where("packs > 1")
-    pack = F.pmod(F.xxhash64(F.lit("pack"), *by), F.coalesce("packs", F.lit(1)))
-    return lookup(rows, crowded, keys, "left", by=by).withColumn("pack", pack).drop("packs")
+    counted = _pack_counter(_key_hash(rows, keys), packs=(rows, size))(rows, by)
+    return counted.withColumn("pack", F.pmod(F.xxhash64(F.lit("pack"), *by), "packs")).drop("packs")
 
 
 def pack_rows(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -77,24 +77,32 @@ def pack_rows(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     return packed.groupBy(*keys, "pack").agg(F.collect_list(F.struct(*members)).alias("members"))
 
 
+def with_each_pack(rows: DataFrame, packs: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:
+    """Every row with every ``pack`` of its key. A unit of work is one pack and about ``size`` rows."""
+    return many_to_many(rows, packs, keys, (size, 1), left_by=by, right_by=["pack"]).drop(*RECTANGLE)
+
+
 def many_to_many(
-    left: DataFrame, right: DataFrame, keys: list[str], size: int, *, left_by: list[str], right_by: list[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    size: int | tuple[int, int],
+    *,
+    left_by: list[str],
+    right_by: list[str],
 ) -> DataFrame:
-    """Inner join for keys that may be hot on both sides. Each side is read twice.
+    """Inner join for keys that may be hot on both sides.
 
-    The matches of a key are cut into rectangles of about ``size`` by ``size`` rows, and the
-    rectangles are shared among all tasks. Grouping by ``keys`` and :data:`RECTANGLE` needs no shuffle.
+    The matches of a key are cut into rectangles of about ``size`` rows a side, and the rectangles
+    are shared among all tasks. Grouping by ``keys`` and :data:`RECTANGLE` needs no shuffle.
     """
-    counts = _pack_counts(left, keys, size, "left_packs").join(
-        _pack_counts(right, keys, size, "right_packs").hint("merge"), keys
-    )
-    crowded = counts.where("left_packs > 1 OR right_packs > 1")
+    left_size, right_size = size if isinstance(size, tuple) else (size, size)
+    count_packs = _pack_counter(_key_hash(left, keys), left_packs=(left, left_size), right_packs=(right, right_size))
     rectangle = [*keys, *RECTANGLE]
 
     def placed(rows: DataFrame, own: str, other: str, by: list[str]) -> DataFrame:
         packed = (
-            lookup(rows, crowded, keys, "left", by=by)
-            .fillna(1, ["left_packs", "right_packs"])
+            count_packs(rows, by)
             .withColumn(f"{own}_pack", F.pmod(F.xxhash64(F.lit("pack"), *by), f"{own}_packs"))
             .withColumn(f"{other}_pack", F.expr(f"explode(sequence(0L, {other}_packs - 1))"))
         )
@@ -104,5 +112,38 @@ def many_to_many(
     return left.join(right.hint("merge"), rectangle)
 
 
-def _pack_counts(rows: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {size}) AS {name}"))
+def _pack_counter(key_hash: Column, **sides: tuple[DataFrame, int]) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """A function that adds to rows, under each side's name, how many packs of its size their key fills there."""
+    tallies = [rows.select(key_hash, F.lit(name).alias("side")) for name, (rows, _) in sides.items()]
+    packs = [
+        F.expr(f"greatest(ceil(count_if(side = '{name}') / {size}), 1) AS {name}") for name, (_, size) in sides.items()
+    ]
+    excess = F.expr(" * ".join(sides)) - 1
+    crowded = reduce(DataFrame.union, tallies).groupBy("key_hash").agg(*packs).where(excess > 0)
+    largest = crowded.orderBy(excess.desc()).limit(_LISTED_KEYS + 1).collect()
+    if len(largest) <= _LISTED_KEYS:
+        counts = {name: _listed(key_hash, {row.key_hash: row[name] for row in largest}) for name in sides}
+        return lambda rows, by: rows.withColumns(counts)
+    crowded = materialize(crowded)
+
+    def joined(rows: DataFrame, by: list[str]) -> DataFrame:
+        return lookup(
+            rows.select("*", key_hash), crowded, ["key_hash"], "left", by=by
+        ).drop("key_hash").fillna(1, list(sides))
+
+    return joined
+
+
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """One number per key, null keys too, whatever types another table gives the key's columns."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*[F.col(key).cast(types[key]) for key in keys]).alias("key_hash")
+
+
+def _listed(key_hash: Column, splits: dict[int, int]) -> Column:
+    """How many ways a key is split: as ``splits`` says, hottest first, and otherwise not at all."""
+    splits = {key: ways for key, ways in splits.items() if ways > 1}
+    keys, ways = (
+        F.from_json(F.lit(json.dumps(values)), "array<bigint>") for values in ([*splits], [1, *splits.values()])
+    )
+    return ways[F.array_position(keys, key_hash).cast("int")]

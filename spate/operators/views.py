@@ -13,9 +13,9 @@ from spate.functions.numeric import is_finite
 from spate.grid import BLOCK_KEY, MAP_KEY, Grid, has_map_key
 from spate.layer import Layer
 from spate.operators import depths, inundation, render
-from spate.operators.cells import masked_places
 from spate.operators.cover import Cover
 from spate.operators.cuts import Cuts
+from spate.operators.mosaic import first_claims
 from spate.operators.points import pixel_key
 from spate.operators.rasterize import rasterize
 from spate.operators.scenarios import on_zones
@@ -62,12 +62,13 @@ def blank_views(views: DataFrame, zones: DataFrame, pyramid: Layer) -> DataFrame
     shapes = materialize(viewed_shapes(views, zones))
     counts = inundation.flood_counts(views, Cover.of_map_tiles(shapes, ZONE_TILE, pyramid), ["view_id"])
     stored_tiles = (
-        pyramid.blocks.where(F.exists("cells", is_finite))
+        pyramid.in_tiles(shapes.selectExpr("zoom", "tile_x AS tile_col", "tile_y AS tile_row"))
+        .blocks.where(F.exists("cells", is_finite))
         .withColumns(pyramid.grid.block_tiles())
         .selectExpr("zoom", "tile_col AS tile_x", "tile_row AS tile_y", "true AS has_data")
         .distinct()
     )
-    tiles = lookup(touches_own_tile(shapes, ZONE_TILE), stored_tiles, MAP_KEY, "left", by=["zone_id"])
+    tiles = lookup(touches_own_tile(shapes, ZONE_TILE), stored_tiles, MAP_KEY, "left", by=["zone_id"], like=shapes)
     # If even the shallowest water is beyond the last break, no wet cell has a class.
     blank = counts.where(F.isnull("min_depth") | (F.col("min_depth") > F.array_max(legend.breaks())))
     reason = """
@@ -78,7 +79,7 @@ def blank_views(views: DataFrame, zones: DataFrame, pyramid: Layer) -> DataFrame
              ELSE 'no_class'
         END AS reason
     """
-    explained = lookup(blank, tiles, ZONE_TILE, by=["view_id"])
+    explained = lookup(blank, tiles, ZONE_TILE, by=["view_id"], like=views)
     return explained.select("view_id", F.expr(reason), render.blank_picture().alias("png"))
 
 
@@ -93,7 +94,7 @@ def stale_views(views: DataFrame, zones: DataFrame, sheets: DataFrame, zooms: Se
     cuts = Cuts(views.selectExpr("view_id", *ZONE_TILE, "unix_micros(asked_at) + 1 AS cut"), ZONE_TILE, by=["view_id"])
     history = _survey_history(viewed_shapes(views, zones), sheets.where("surveyed_at IS NOT NULL"), zooms)
     return (
-        cuts.tally(lookup(history, cuts.lists, ZONE_TILE, by=["time"]), "time", pixels="pixels", sheets="sheets")
+        cuts.tally(cuts.with_lists(history, by=["time"]), "time", pixels="pixels", sheets="sheets")
         .where("pixels_total > pixels_below")
         .selectExpr(
             "view_id",
@@ -105,27 +106,29 @@ def stale_views(views: DataFrame, zones: DataFrame, sheets: DataFrame, zooms: Se
 
 
 def _survey_history(shapes: DataFrame, sheets: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Per zone, tile and ``time``: the ``sheets`` surveyed then, and the ``pixels`` last surveyed then."""
-    grid = Grid.map(F.col("zoom"))
-    shown = rasterize(shapes, ZONE_TILE, grid, grid.tile_extent(F.col("tile_x"), F.col("tile_y")))
+    """Per zone, tile and ``time``: the ``sheets`` surveyed then, and the ``pixels`` last surveyed then.
+
+    Sheets are resampled only where a tile was viewed, and pixels are counted in masks, never as rows.
+    """
+    grid, block = Grid.map(F.col("zoom")), ["zoom", *BLOCK_KEY]
+    shown = materialize(rasterize(shapes, ZONE_TILE, grid, grid.tile_extent(F.col("tile_x"), F.col("tile_y"))))
     surveyed = [
-        sheet_patches(sheets, Grid.map(zoom)).selectExpr(
-            f"{zoom} AS zoom", *BLOCK_KEY, "mask AS surveyed", "sheet_id", "unix_micros(surveyed_at) AS time"
+        sheet_patches(sheets, Grid.map(zoom), near=shown.where(F.col("zoom") == zoom)).selectExpr(
+            f"{zoom} AS zoom", *BLOCK_KEY, "sheet_id", "unix_micros(surveyed_at) AS time", "mask"
         )
         for zoom in zooms
     ]
-    matches = many_to_many(
-        materialize(shown),
-        materialize(reduce(DataFrame.union, surveyed)),
-        ["zoom", *BLOCK_KEY],
-        _MASKS_PER_PACK,
-        left_by=["zone_id"],
-        right_by=["sheet_id"],
-    )
-    affected = materialize(matches.withColumn("mask", masks.intersection("mask", "surveyed")).drop("surveyed"))
-    pixels = masked_places(affected).groupBy(*ZONE_TILE, "cell_col", "cell_row").agg(F.max("time").alias("time"))
-    touching = affected.where(masks.has_cells("mask")).select(*ZONE_TILE, "sheet_id", "time").distinct()
-    events = pixels.selectExpr(*ZONE_TILE, "time", "1 AS pixels", "0 AS sheets").union(
-        touching.selectExpr(*ZONE_TILE, "time", "0 AS pixels", "1 AS sheets")
+    surveyed = materialize(reduce(DataFrame.union, surveyed))
+    latest = materialize(first_claims(surveyed, block, [F.desc("time"), F.desc("sheet_id")]))
+    claims = surveyed.selectExpr("*", "false AS is_latest").unionByName(latest.selectExpr("*", "true AS is_latest"))
+    claims = claims.withColumnRenamed("mask", "claimed")
+    return (
+        many_to_many(shown, claims, block, _MASKS_PER_PACK, left_by=["zone_id"], right_by=["sheet_id"])
+        .withColumn("mask", masks.intersection("mask", "claimed"))
+        .where(masks.has_cells("mask"))
+        .groupBy(*ZONE_TILE, "time")
+        .agg(
+            F.sum(F.when(F.col("is_latest"), masks.count("mask"))).alias("pixels"),
+            F.count_distinct("sheet_id").alias("sheets"),
+        )
     )
-    return events.groupBy(*ZONE_TILE, "time").agg(F.sum("pixels").alias("pixels"), F.sum("sheets").alias("sheets"))

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK, BLOCK_KEY
-from spate.kernels.blocks import Raster, pack_mask, unpack_mask
+from spate.functions import masks
+from spate.grid import BLOCK
+from spate.kernels.blocks import Raster, unpack_mask
 from spate.kernels.graph import label
 from spate.operators.neighbourhoods import Squares
 from spate.operators.tasks import map_rows
@@ -48,17 +49,13 @@ def fill_voids(blocks: DataFrame, max_cells: int = SMALL_VOID, square_blocks: in
             rows, cols = rows[is_own[rows, cols]], cols[is_own[rows, cols]]
             yield fill_round, cols + ground.col, rows + ground.row, ground.values[rows, cols]
 
-    with_masks = map_rows(blocks, _valid_mask, ["cells"], "valid array<int>", [*BLOCK_KEY, "cells"])
+    with_masks = blocks.withColumn("valid", masks.where("true"))
     gathered = far.gather(with_masks, "valid", f"if({far.is_within(near.halo)}, cells, NULL) AS cells")
     outputs = "fill_round int, cell_col array<bigint>, cell_row array<bigint>, elevation array<double>"
     filled = map_rows(gathered, fill, gathered.columns, outputs)
     return filled.select("fill_round", F.inline(F.arrays_zip("cell_col", "cell_row", "elevation")))
 
 
-def _valid_mask(cells: np.ndarray) -> Iterator[tuple]:
-    yield (pack_mask(np.isfinite(cells)),)
-
-
 def _fill_inwards(heights: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Fill the given cells of ``heights`` in place, yielding those that each fill round reaches."""
     down, across = np.array([(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1) if dr or dc]).T

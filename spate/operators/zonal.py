@@ -15,6 +15,7 @@ from spate.operators.cells import elevation_summary
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.rasterize import disjoint_spans
+from spate.operators.skew import lookup
 
 # Exact selection first counts cells in slices of a sixteenth of a metre.
 _SLICE = "floor(elevation * 16)"
@@ -87,7 +88,6 @@ def levels_for_shares(cover: Cover, percents: Sequence[int]) -> DataFrame:
     No zone is sorted. One pass counts cells in thin slices of elevation and finds the slice that
     holds each wanted rank; a second pass orders only the distinct values of those slices.
     """
-    cover = cover.stored()
     whole = Window.partitionBy("zone_id")
     targets = (
         cover.cells()
@@ -135,7 +135,9 @@ def fractions_from_profiles(floods: DataFrame, profiles: DataFrame) -> DataFrame
     """Add to each flood its ``fraction``, right within 0.01, from stored ``profiles`` alone."""
     wet = F.filter("profile", lambda elevation: is_wet(elevation, "min_elevation", "flood_level"))
     share = F.coalesce(F.array_size(wet) / F.array_size("profile"), F.lit(0.0))
-    return floods.join(profiles, "zone_id", "left").select(*floods.columns, share.alias("fraction"))
+    return lookup(floods, profiles, ["zone_id"], "left", by=floods.columns).select(
+        *floods.columns, share.alias("fraction")
+    )
 
 
 def _sketch(cover: Cover, shares: list[float]) -> DataFrame:

@@ -26,7 +26,7 @@ def prepare_dem(sheets: DataFrame, zones: DataFrame, grid: Grid, output_folder:
     Where sheets overlap, the smallest id wins. Unusable sheets and zones are set aside in the
     output folder. Returns the folder of tiles, which is ready for ingest.
     """
-    unusable_sheets(sheets).write.parquet(f"{output_folder}/refused_sheets")
+    unusable_sheets(sheets, grid).write.parquet(f"{output_folder}/refused_sheets")
     admitted = admit_zones(zones, f"{output_folder}/refused_zones")
     patches = sheet_patches(usable_sheets(sheets.where(F.col("epsg") == grid.epsg)), grid)
     stitched = Layer(grid, materialize(stitch(patches, [F.asc("source.sheet_id")]).drop("sources")))

@@ -33,9 +33,9 @@ def merge_sheets(catalog: Catalog, name: str, sheets: DataFrame, refused_folder:
 
     Unusable sheets are written to ``refused_folder``. Returns the keys of the blocks that were met.
     """
-    unusable_sheets(sheets).write.parquet(refused_folder)
-    patches = sheet_patches(usable_sheets(sheets), catalog.level(name).grid)
-    return merge_patches(catalog, name, patches)
+    grid = catalog.level(name).grid
+    unusable_sheets(sheets, grid).write.parquet(refused_folder)
+    return merge_patches(catalog, name, sheet_patches(usable_sheets(sheets), grid))
 
 
 def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_folder: str, method: str) -> DataFrame:
@@ -45,9 +45,9 @@ def refresh_pyramid(catalog: Catalog, name: str, sheets: DataFrame, refused_fold
     written to ``refused_folder``. Returns the changed blocks, as described in
     :func:`spate.operators.pyramid.refresh_pyramid`.
     """
-    unusable_sheets(sheets).write.parquet(refused_folder)
     stored = catalog.pyramid(name)
     top = catalog.level(name, max(catalog.levels(name)))
+    unusable_sheets(sheets, top.grid).write.parquet(refused_folder)
     patch = stitch(sheet_patches(usable_sheets(sheets), top.grid), newest_first())
     changes = pyramid.refresh_pyramid(stored, patch, top.zoom, method)
     catalog.merge(name, changes.select("zoom", *BLOCK_KEY, "cells"))

@@ -26,7 +26,8 @@ def flood_fractions(spark: SparkSession, folder: str) -> DataFrame:
 def flood_fractions_auto(spark: SparkSession, folder: str) -> DataFrame:
     """The flooded shares of every scenario, from the lowest ground in the tiles under its bounding box."""
     data = Inputs(spark, folder)
-    lowest = tiles.box_ranges(tiles.box_tiles(data.zones, data.base)).selectExpr("zone_id", "box_min AS min_elevation")
+    asked = data.zones.join(data.table("scenarios").select("zone_id").distinct(), "zone_id", "left_semi")
+    lowest = tiles.box_ranges(tiles.box_tiles(asked, data.base)).selectExpr("zone_id", "box_min AS min_elevation")
     datums = data.zones.select("zone_id").join(lowest, "zone_id", "left")
     questions = lookup(data.table("scenarios").drop("min_elevation"), datums, ["zone_id"], by=["scenario_id"])
     fractions = inundation.fraction_lists(materialize(questions), data.scenario_cover, "scenario_id")

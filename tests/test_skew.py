@@ -21,6 +21,14 @@ from tests.support.frames import FLOODS, cells_of, layer_of, rectangle, zones_of
 GROUND = np.random.default_rng(0).integers(0, 200, (40, 40)) / 10
 
 
+@pytest.fixture
+def many_tasks(settings):
+    """A session that works like a cluster: many tasks, and nothing small enough to broadcast."""
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "64")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture
 def hot_zone(spark):
     """Many floods on one small zone, with equal, nearly equal and distinct surfaces."""
@@ -38,16 +46,29 @@ def test_packs_are_bounded_and_small_keys_stay_whole(spark):
     assert len([row for row in sizes if row.key >= 0]) == 1000
 
 
-def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark, settings, capsys):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.shuffle.partitions", "64")
-    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
-        settings(f"spark.sql.adaptive.{size}", "10kb")
-    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
-    found = skew.lookup(rows, rows.groupBy("key").count(), ["key"], "left", by=["id"]).selectExpr("max(id + count)")
-    assert found.collect() == [(299_998,)]
-    found.explain()
-    assert "skew=true" in capsys.readouterr().out
+def test_more_crowded_keys_than_a_plan_lists_are_packed_alike(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id % 7 AS key", "id")
+    listed = sorted(skew.assign_packs(rows, ["key"], 100, by=["id"]).collect())
+    monkeypatch.setattr(skew, "_LISTED_KEYS", 3)
+    assert sorted(skew.assign_packs(rows, ["key"], 100, by=["id"]).collect()) == listed
+
+
+def test_a_lookup_splits_keys_by_their_counts_and_leaves_cold_ones_whole(spark, many_tasks):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, if(id % 20 = 1, NULL, id % 1000 + 1)) AS key", "id")
+    table = spark.range(500).selectExpr("int(id) AS key", "id AS value")
+    found = skew.lookup(rows, table, ["key"], "left", by=["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(60_000))
+    assert all(row.value == (row.key if row.key in range(500) else None) for row in found)
+    tasks = {key: len(set(own)) for key, own in rules.grouped((row.key, row.task) for row in found).items()}
+    assert tasks.pop(0) > 12 and 1 < tasks.pop(None) <= 3 and set(tasks.values()) == {1}
+
+
+def test_the_floods_of_one_small_zone_are_shared_among_many_tasks(spark, many_tasks):
+    cover = Cover.of_zones(zones_of(spark, [[[rectangle(2, 2, 9, 9)]]]), layer_of(spark, GROUND))
+    cuts = Cuts(
+        spark.range(40 * CUTS_PER_LIST).selectExpr("0L AS zone_id", "id", "id / 7 AS cut"), ["zone_id"], by=["id"]
+    )
+    assert cover.cells(cuts.lists).select(F.spark_partition_id()).distinct().count() > 16
 
 
 def test_many_to_many_gives_every_match_once_and_shares_out_a_hot_key(spark):
