@@ -37,8 +37,7 @@ def ingest_base(spark: SparkSession, files: str, catalog: str, *, base_layer: st
 def ingest_zoomed(spark: SparkSession, files: str, catalog: str, *, map_layer: str, method: str, resume: bool) -> int:
     """Turn a folder of Web Mercator GeoTIFF files into the map pyramid."""
     result = ingest.ingest_zoomed(files, Catalog(spark, catalog), map_layer, method, resume)
-    was_resumed = result.refused_folder is None
-    return 0 if result.zooms or was_resumed else _NOTHING_ACCEPTED
+    return 0 if result.zooms else _NOTHING_ACCEPTED
 
 
 def review(spark: SparkSession, files: str, output: str, *, epsg: int) -> None:
@@ -121,10 +120,12 @@ def analyse(spark: SparkSession, analysis: str, dataset: str, output: str) -> No
     queries.analyses()[analysis](spark, dataset).write.parquet(output)
 
 
-def stream_files(spark: SparkSession, files: str, catalog: str, output: str, *, base_layer: str, every: str) -> None:
+def stream_files(
+    spark: SparkSession, files: str, catalog: str, output: str, *, base_layer: str, every: str, manifest: str
+) -> None:
     """Merge GeoTIFF files into an existing measuring layer as they land."""
     stored = Catalog(spark, catalog)
-    layers.ingest_files(Landing(files), stored, base_layer, stored.level(base_layer).grid, output, every)
+    layers.ingest_files(Landing(files), stored, base_layer, stored.level(base_layer).grid, output, every, manifest)
 
 
 def stream_sheets(
@@ -252,9 +253,10 @@ def _parser() -> argparse.ArgumentParser:
         "layer": {"help": "name of the layer"},
         "new_layer": {"help": "name of the layer to write"},
         "inpaint": {"action": "store_true", "help": "fill large gaps too, with a learned model"},
-        "resume": {"action": "store_true", "help": "keep the zooms that an interrupted run finished"},
+        "resume": {"action": "store_true", "help": "keep the zooms that a stopped run made of the same files"},
         "routes": {"default": ALL_ROUTES, "choices": ALL_ROUTES, "nargs": "+", "help": "routes to deal with (all)"},
         "levels": {"default": STUDY_LEVELS, "type": float, "nargs": "+", "help": "metres of water %(default)s"},
+        "manifest": {"help": "Parquet of file_path and modified_at, which overrides the times that storage gives"},
         "every": {"help": "keep running with a batch every such interval, like '1 minute' (stop when caught up)"},
         "repeats_within": {"help": "forget an id this long after reading it, like '7 days' (never)"},
     }

@@ -19,16 +19,13 @@ _NARROWEST, _WIDER_FROM = 9, (512, 1024, 2048)
 _TABLE_SIZE = 4096
 
 
-def expand(data: bytes, needed: int) -> bytes:
-    """At least ``needed`` bytes of what ``data`` encodes; fewer if it ends or is damaged before that."""
-    parts, size = [], 0
+def expand(data: bytes) -> Iterator[bytes]:
+    """What ``data`` encodes, piece by piece, up to its end or to the first damage."""
     for codes in _runs(data):
         undefined = np.flatnonzero(codes - _FIRST_ENTRY >= np.arange(len(codes)))
-        parts.append(_expand_run(codes[: undefined[0]] if len(undefined) else codes))
-        size += len(parts[-1])
-        if size >= needed or len(undefined):
-            break
-    return b"".join(parts)
+        yield _expand_run(codes[: undefined[0]] if len(undefined) else codes)
+        if len(undefined):
+            return
 
 
 def _runs(data: bytes) -> Iterator[np.ndarray]:

@@ -1,8 +1,8 @@
 """Reading and writing the GeoTIFF variants that elevation data comes in.
 
 That is single-band, north-up, classic TIFF in either byte order, as strips or tiles of integer or
-float samples, plain or compressed with Deflate or LZW. Reading seeks to the rows it needs, so the
-bands of a large file can be decoded by different tasks.
+float samples, plain or compressed with Deflate or LZW. Reading seeks to the part it needs and
+expands it piece by piece, so tasks can share a large file even if it is a single strip.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import struct
 import zlib
+from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -32,6 +33,7 @@ PLAIN, LZW, DEFLATE, OLD_DEFLATE = 1, 5, 8, 32946
 # Neither Deflate nor LZW reaches this ratio, so a header that implies it is damaged.
 _BEST_COMPRESSION = 3000
 _WRITTEN_STRIP_HEIGHT = 64
+_PIECE_BYTES = 2**20
 
 
 class TiffError(ValueError):
@@ -55,19 +57,21 @@ class TiffReader:
         self._read_layout()
         self.grid = self._read_grid()
 
-    def rows(self, first: int, stop: int) -> np.ndarray:
-        """Rows ``first`` up to ``stop`` as doubles, with NaN for NoData."""
-        samples = np.empty((stop - first, self.n_cols), self.dtype.newbyteorder("="))
-        for top in range(first - first % self.segment_height, stop, self.segment_height):
-            low, high = max(top, first), min(top + self.segment_height, stop)
-            for across, left in enumerate(range(0, self.n_cols, self._segment_width)):
-                index = top // self.segment_height * self._segments_across + across
-                segment = self._segment(index, min(self.segment_height, self.n_rows - top))
-                part = segment[low - top : high - top, : self.n_cols - left]
-                samples[low - first : high - first, left : left + part.shape[1]] = part
+    def rows(self, first: int, stop: int, left: int = 0, right: int | None = None) -> np.ndarray:
+        """Rows ``first`` up to ``stop``, in columns ``left`` up to ``right``, as doubles with NaN for NoData."""
+        right = self.n_cols if right is None else right
+        samples = np.empty((stop - first, right - left), self.dtype.newbyteorder("="))
+        for row, col, raw in self._pieces(first, stop, left, right):
+            part = self._samples(raw)[:, max(left - col, 0) : right - col]
+            samples[row - first :, max(col - left, 0) :][: len(part), : part.shape[1]] = part
         with np.errstate(over="ignore", invalid="ignore"):
             return np.where(np.isfinite(samples) & (samples != self._nodata), samples.astype(np.float64), np.nan)
 
+    def verify(self, first: int, stop: int) -> None:
+        """Raise whatever reading these rows would raise, without keeping any of them."""
+        for _ in self._pieces(first, stop, 0, self.n_cols):
+            pass
+
     def _check_complete(self) -> None:
         for field_type, count, inline in self._fields.values():
             size = count * np.dtype(FIELD_TYPES.get(field_type, "u1")).itemsize
@@ -124,18 +128,40 @@ class TiffReader:
             raise TiffError("not north-up")
         return Grid(epsg, xmin, ymax, cell_w, cell_h)
 
-    def _segment(self, index: int, height: int) -> np.ndarray:
-        width, item = self._segment_width, self.dtype.itemsize
-        needed = height * width * item
-        data = self._bytes(int(self._offsets[index]), int(self._sizes[index]))
-        try:
-            if self._compression != PLAIN:
-                data = lzw.expand(data, needed) if self._compression == LZW else zlib.decompress(data)
-        except zlib.error as error:
-            raise TiffError("damaged Deflate data") from error
-        if len(data) < needed:
+    def _pieces(self, first: int, stop: int, left: int, right: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The expanded bytes of the strips or tiles in a range, a few rows at a time, each after its row and column."""
+        for top in range(first - first % self.segment_height, stop, self.segment_height):
+            bottom = min(top + self.segment_height, self.n_rows)
+            for across in range(left // self._segment_width, math.ceil(right / self._segment_width)):
+                index = top // self.segment_height * self._segments_across + across
+                for row, raw in self._segment(index, max(first - top, 0), min(stop, bottom) - top, stop >= bottom):
+                    yield top + row, across * self._segment_width, raw
+
+    def _segment(self, index: int, first: int, stop: int, is_to_end: bool) -> Iterator[tuple[int, np.ndarray]]:
+        line = self._segment_width * self.dtype.itemsize
+        row, pending = first if self._compression == PLAIN else 0, b""
+        has_checksum = is_to_end and self._compression in (DEFLATE, OLD_DEFLATE)
+        for piece in self._expanded(int(self._offsets[index]) + row * line, int(self._sizes[index]) - row * line):
+            if row < stop:
+                pending += piece
+                count = min(len(pending) // line, stop - row)
+                if count and row + count > first:
+                    raw = np.frombuffer(pending, np.uint8, count * line).reshape(count, line)
+                    yield max(row, first), raw[max(first - row, 0) :]
+                row, pending = row + count, pending[count * line :]
+            if row == stop and not has_checksum:
+                return
+        if row < stop:
             raise TiffError("strip or tile is damaged or too short")
-        raw = np.frombuffer(data, np.uint8, needed).reshape(height, -1)
+
+    def _expanded(self, offset: int, size: int) -> Iterator[bytes]:
+        if self._compression == LZW:
+            return lzw.expand(self._bytes(offset, size))
+        stored = (self._bytes(offset + done, min(size - done, _PIECE_BYTES)) for done in range(0, size, _PIECE_BYTES))
+        return stored if self._compression == PLAIN else _inflate(stored)
+
+    def _samples(self, raw: np.ndarray) -> np.ndarray:
+        height, width, item = len(raw), self._segment_width, self.dtype.itemsize
         if self._predictor == 2:
             sums = np.cumsum(raw.view(f"{self._order}u{item}"), axis=1, dtype=f"u{item}")
             return sums.view(self.dtype.newbyteorder("="))
@@ -203,3 +229,16 @@ def encode(samples: np.ndarray, grid: Grid, col: int, row: int) -> bytes:
             body, data = body + data, struct.pack("<I", 8 + len(body))
         directory += struct.pack("<HHI4s", tag, field_type, len(values), data)
     return b"II*\0" + struct.pack("<I", 8 + len(body)) + body + directory + bytes(4)
+
+
+def _inflate(stored: Iterator[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    try:
+        for data in stored:
+            while data and not inflater.eof:
+                yield inflater.decompress(data, _PIECE_BYTES)
+                data = inflater.unconsumed_tail
+    except zlib.error as error:
+        raise TiffError("damaged Deflate data") from error
+    if not inflater.eof:
+        raise TiffError("damaged Deflate data")

@@ -19,9 +19,10 @@ from spate.operators.cells import tile_summaries
 from spate.operators.columns import aggregates, small_table
 from spate.operators.layout import layouts
 from spate.operators.mosaic import contributions, stitch
-from spate.operators.resample import resample, warp
-from spate.runtime import materialize, unique_name
-from spate.sources.catalog import Catalog
+from spate.operators.resample import warp
+from spate.runtime import side_by_side, unique_name
+from spate.sources.attributes import Level
+from spate.sources.catalog import Catalog, run_key
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder, list_files
 from spate.sources.geotiff import Delivery, read_delivery
@@ -43,7 +44,10 @@ _VERDICT = """
 
 
 class IngestResult(NamedTuple):
-    """The ``zooms`` that a run wrote, none if it accepted no file, and the folder that lists refused files."""
+    """The ``zooms`` that a run published, none if it accepted no file, and the folder that lists refused files.
+
+    That folder is None if the files were read by the earlier run that this one resumed.
+    """
 
     zooms: list[int]
     refused_folder: str | None
@@ -51,11 +55,11 @@ class IngestResult(NamedTuple):
 
 def ingest_base(input_folder: str, catalog: Catalog, name: str = BASE_LAYER) -> IngestResult:
     """Store the EPSG:4269 files of a folder as one layer at zoom 0, on a grid as fine as the finest."""
-    layer, _, refused = _stitch_folder(input_folder, GEOGRAPHIC, catalog, name)
-    if layer is None:
-        return IngestResult([], refused)
-    catalog.write_layer(name, layer)
-    return IngestResult([0], refused)
+    folder = Folder.at(catalog.spark, input_folder)
+    levels, refused = _stage_files(list_files(catalog.spark, folder), folder, GEOGRAPHIC, catalog, name)
+    if levels:
+        catalog.publish(name, levels)
+    return IngestResult([level.zoom for level in levels], refused)
 
 
 def ingest_zoomed(
@@ -63,16 +67,21 @@ def ingest_zoomed(
 ) -> IngestResult:
     """Store the Web Mercator files of a folder at their top zoom and every coarser one down to 0.
 
-    A new top zoom replaces the whole pyramid. With ``resume``, the zooms that an earlier run of the
-    same ingest finished are kept, and the job goes on from the last of them.
+    Each finished zoom is recorded in a draft, and readers keep the old pyramid until the new one is
+    whole. With ``resume``, the job goes on from the draft of an earlier run, provided that was made
+    by the same method from files with the same paths, sizes and times. Otherwise it starts afresh.
     """
-    finished = catalog.levels(name) if resume else {}
-    if finished:
-        return IngestResult(extend_pyramid(catalog, name, min(finished), method), None)
-    layer, zoom, refused = _stitch_folder(input_folder, MERCATOR, catalog, name)
-    if layer is None:
-        return IngestResult([], refused)
-    return IngestResult(_replace_pyramid(catalog, name, layer, zoom, method), refused)
+    folder = Folder.at(catalog.spark, input_folder)
+    listing = list_files(catalog.spark, folder)
+    files, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(F.lit(folder.uri), *listing.columns)))).first()
+    made_from = f"{method}-{files}-{digest}"
+    finished, refused = list(catalog.draft(name, made_from).values()) if resume else [], None
+    if not finished:
+        finished, refused = _stage_files(listing, folder, MERCATOR, catalog, name)
+        if not finished:
+            return IngestResult([], refused)
+        catalog.record(name, made_from, finished)
+    return IngestResult(_finish_pyramid(catalog, name, made_from, finished, method), refused)
 
 
 def review_delivery(spark: SparkSession, input_folder: str, epsg: int) -> DataFrame:
@@ -83,9 +92,9 @@ def review_delivery(spark: SparkSession, input_folder: str, epsg: int) -> DataFr
     ``no_data``, or ``refused`` for a ``problem``.
     """
     folder = Folder.at(spark, input_folder)
-    listing = materialize(list_files(spark, folder))
+    listing = list_files(spark, folder)
     delivery = read_delivery(listing, folder, epsg)
-    _, grid = layouts(delivery.windows).get(epsg, (0, None))
+    _, grid = layouts(delivery.bands).get(epsg, (0, None))
     if grid is None:
         counts = small_table(spark, [], "source string, offered_cells bigint, used_cells bigint")
     else:
@@ -103,18 +112,13 @@ def warp_to_pyramid(
 ) -> list[int]:
     """Make the map pyramid from a measuring layer, where there are no Web Mercator files; returns its zooms."""
     grid = Grid.map(zoom)
-    blocks = stitch(warp(base, grid).withColumn("source", F.lit(0)), priority=[]).drop("sources")
-    return _replace_pyramid(catalog, name, Layer(grid, blocks), zoom, method)
+    top = _stage_patches(warp(base, grid).withColumn("source", F.lit(0)), catalog, name, zoom, grid)
+    return _finish_pyramid(catalog, name, unique_name(), top, method)
 
 
 def extend_pyramid(catalog: Catalog, name: str, zoom: int, method: str) -> list[int]:
-    """Write every zoom coarser than the stored ``zoom``, recording each as finished; returns them."""
-    for start, steps in pyramid.passes(zoom):
-        coarser = pyramid.coarsen(catalog.layer(name, start).blocks, start, steps, method)
-        grids = {level: Grid.map(level) for level in range(start - 1, start - steps - 1, -1)}
-        for level in catalog.stage(name, grids, coarser):
-            catalog.publish(name, [level])
-    return list(range(zoom - 1, -1, -1))
+    """Make a pyramid anew from its stored ``zoom``, which becomes the finest; returns its zooms."""
+    return _finish_pyramid(catalog, name, unique_name(), [catalog.level(name, zoom)], method)
 
 
 def summarize_zooms(catalog: Catalog, name: str = MAP_LAYER) -> DataFrame:
@@ -138,24 +142,39 @@ def summarize_zooms(catalog: Catalog, name: str = MAP_LAYER) -> DataFrame:
     return zooms.join(counted, "zoom", "left").fillna(0, ["tiles", "valid_cells"])
 
 
-def _replace_pyramid(catalog: Catalog, name: str, top: Layer, zoom: int, method: str) -> list[int]:
-    staged = catalog.stage(name, {zoom: top.grid}, top.blocks.withColumn("zoom", F.lit(zoom)))
-    catalog.publish(name, staged, keep_others=False)
-    return [zoom, *extend_pyramid(catalog, name, zoom, method)]
+def _finish_pyramid(catalog: Catalog, name: str, made_from: str, finished: list[Level], method: str) -> list[int]:
+    """Stage and record every zoom coarser than those ``finished``, then publish all at once; returns them."""
+    levels = {level.zoom: level for level in finished}
+    for start, steps in pyramid.passes(min(levels)):
+        coarser = pyramid.coarsen(catalog.read([levels[start]]).drop("zoom"), start, steps, method)
+        grids = {zoom: Grid.map(zoom) for zoom in range(start - 1, start - steps - 1, -1)}
+        for level in catalog.stage(name, grids, coarser):
+            levels[level.zoom] = level
+            catalog.record(name, made_from, levels.values())
+    catalog.publish(name, levels.values(), keep_others=False)
+    return sorted(levels, reverse=True)
 
 
-def _stitch_folder(input_folder: str, epsg: int, catalog: Catalog, name: str) -> tuple[Layer | None, int, str]:
-    folder = Folder.at(catalog.spark, input_folder)
-    delivery = read_delivery(list_files(catalog.spark, folder), folder, epsg)
+def _stage_files(listing: DataFrame, folder: Folder, epsg: int, catalog: Catalog, name: str) -> tuple[list[Level], str]:
+    """Stage the accepted files as one zoom, if there are any; also returns the folder that lists the others."""
+    delivery = read_delivery(listing, folder, epsg)
     refused = (catalog.folder / f"refused/{name}/{unique_name()}").uri
-    delivery.refused.write.json(refused)
+    _, found = side_by_side(
+        catalog.spark, lambda: delivery.refused.write.json(refused), lambda: layouts(delivery.bands)
+    )
     _log.info("Refused files, if any, are listed in %s", refused)
-    zoom, grid = layouts(delivery.windows).get(epsg, (0, None))
-    if grid is None:
+    if not found:
         _log.warning("No file in %s is a readable GeoTIFF in EPSG:%d", folder.uri, epsg)
-        return None, zoom, refused
-    return Layer(grid, stitch(_file_patches(delivery, grid), [F.asc("source")]).drop("sources")), zoom, refused
+        return [], refused
+    zoom, grid = found[epsg]
+    return _stage_patches(_file_patches(delivery, grid), catalog, name, zoom, grid), refused
+
+
+def _stage_patches(patches: DataFrame, catalog: Catalog, name: str, zoom: int, grid: Grid) -> list[Level]:
+    """Stitch patches in the tasks that write them, so that the cells are shuffled once."""
+    blocks = stitch(patches, [F.asc("source")], together=run_key()).drop("sources")
+    return catalog.stage(name, {zoom: grid}, blocks.withColumn("zoom", F.lit(zoom)), in_runs=True)
 
 
 def _file_patches(delivery: Delivery, grid: Grid) -> DataFrame:
-    return resample(delivery.windows.withColumnRenamed("file_path", "source"), ["source"], grid)
+    return delivery.patches(grid).withColumnRenamed("file_path", "source").drop("modified_micros")

@@ -83,12 +83,20 @@ class Inputs(Dataset):
     def unpacked_files(self, under: str = "") -> tuple[str, int]:
         """A new folder with the archived files whose paths start with ``under``, and their number."""
         folder = self.new_folder("files")
-        files = self.table("dem_files").where(F.col("file_path").startswith(under))
-        relative = files.withColumn("file_path", F.substr("file_path", F.lit(len(under) + 1)))
-        return folder, unpack_files(relative, folder)
+        return folder, unpack_files(self._files(under), folder)
+
+    def file_manifest(self, under: str = "") -> str:
+        """A new table with the paths and original times of the :meth:`unpacked_files`."""
+        folder = self.new_folder("manifest")
+        self._files(under).select("file_path", "modified_at").write.parquet(folder)
+        return folder
 
     def request_log(self) -> str:
         """A new folder with the archived requests as JSON lines."""
         folder = self.new_folder("requests")
         write_json_lines(self.table("api_requests"), folder)
         return folder
+
+    def _files(self, under: str) -> DataFrame:
+        files = self.table("dem_files").where(F.col("file_path").startswith(under))
+        return files.withColumn("file_path", F.substr("file_path", F.lit(len(under) + 1)))

@@ -24,7 +24,8 @@ def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     data = Inputs(spark, folder)
     inbox, files = data.unpacked_files(NATIVE_FILES)
     landing = Landing(inbox, files_per_batch=math.ceil(max(files, 1) / REPLAY_BATCHES))
-    layer = layers.ingest_files(landing, data.new_catalog(), BASE_LAYER, data.grid(), data.new_folder("stream"))
+    state, manifest = data.new_folder("stream"), data.file_manifest(NATIVE_FILES)
+    layer = layers.ingest_files(landing, data.new_catalog(), BASE_LAYER, data.grid(), state, manifest=manifest)
     path = F.concat(F.lit(NATIVE_FILES), "source.file_path").alias("file_path")
     return masked_cells(unstitch(layer.blocks)).select(*CELL_KEY, "elevation", path)
 

@@ -3,6 +3,7 @@
 ::
 
     attributes/<layer>/<version>.json                  one line per zoom
+    drafts/<layer>/<number>-<input>.json               the zooms that a running ingest has finished
     layers/<layer>/<write>/zoom=<z>/region=<r>/*.parquet
 
 Data always goes to a new folder, and becomes visible only when a new version of the attributes
@@ -18,7 +19,7 @@ from collections.abc import Container, Iterable
 from dataclasses import replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +38,11 @@ _ROW_GROUP_BYTES = 8 * 2**20
 _LAYER_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 
+def run_key() -> Column:
+    """The run of the Z-curve that a block is written in; each run is written by one task."""
+    return square_key(_RUN_BITS)
+
+
 class StoredLayer(Layer):
     """Some levels of a catalog. Questions about a few places list and open only the regions there."""
 
@@ -85,8 +91,17 @@ class Catalog:
             version = latest
         elif not 1 <= version <= latest:
             raise LookupError(f"No version {version} of layer {name!r} in {self.folder.uri}.")
-        lines = self.folder.read(self._attributes_path(name, version)).decode().splitlines() if version else []
-        return {level.zoom: level for level in map(Level.from_json, lines)}
+        return self._read_levels(self._attributes_path(name, version)) if version else {}
+
+    def draft(self, name: str, made_from: str) -> dict[int, Level]:
+        """The zooms of a layer's latest draft, if that was ``made_from`` this input and its data is still there."""
+        latest = max(self._drafts(name), default="")
+        levels = self._read_levels(f"drafts/{name}/{latest}") if latest.endswith(f"-{made_from}.json") else {}
+        return levels if _writes_of(levels.values()) <= set(self._writes(name)) else {}
+
+    def record(self, name: str, made_from: str, levels: Iterable[Level]) -> None:
+        """Note staged zooms as finished, in a new draft that readers do not see but a restart can go on from."""
+        write_attributes(levels, self.folder, f"drafts/{name}/{len(self._drafts(name)):08d}-{made_from}.json")
 
     def attributes(self) -> DataFrame:
         """One row per published layer and zoom; ``data_path`` is resolved against this folder."""
@@ -131,16 +146,17 @@ class Catalog:
         """Store one zoom of a layer."""
         self.write(name, {zoom: layer.grid}, layer.blocks.withColumn("zoom", F.lit(zoom)))
 
-    def stage(self, name: str, grids: dict[int, Grid], blocks: DataFrame) -> list[Level]:
+    def stage(self, name: str, grids: dict[int, Grid], blocks: DataFrame, in_runs: bool = False) -> list[Level]:
         """Write blocks that have a ``zoom``, in Z-order, where no reader sees them before :meth:`publish`.
 
         Tiles are aligned squares of blocks, so the order of the blocks is that of the tiles too.
-        Hashing runs of the curve to tasks needs no sampling pass, as a sort by range would.
+        Hashing runs of the curve to tasks needs no sampling pass, as a sort by range would. Blocks
+        that are already partitioned by :func:`run_key`, ``in_runs``, are not shuffled at all.
         """
         path = f"layers/{_checked(name)}/{unique_name()}"
         target = (self.folder / path).uri
         (
-            blocks.repartition("zoom", square_key(_RUN_BITS))
+            (blocks if in_runs else blocks.repartition("zoom", run_key()))
             .withColumn("region", square_key())
             .sortWithinPartitions("zoom", "region", square_key(0))
             .write.partitionBy("zoom", "region")
@@ -212,6 +228,13 @@ class Catalog:
         in_use = _writes_of(self.levels(name).values())
         return sorted(folder.uri for write, folder in self._writes(name).items() if write not in in_use)
 
+    def _read_levels(self, path: str) -> dict[int, Level]:
+        return {level.zoom: level for level in map(Level.from_json, self.folder.read(path).decode().splitlines())}
+
+    def _drafts(self, name: str) -> list[str]:
+        entries = (self.folder / f"drafts/{_checked(name)}").entries()
+        return [entry.base_name for entry in entries if entry.extension == "json"]
+
     def _writes(self, name: str) -> dict[str, Folder]:
         writes = self.folder / f"layers/{_checked(name)}"
         return {entry.base_name: writes / entry.base_name for entry in writes.entries()}

@@ -12,6 +12,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -104,26 +105,20 @@ class Folder:
 def list_files(spark: SparkSession, folder: Folder, subfolders: list[str] | None = None) -> DataFrame:
     """Every file under a folder, or under some ``subfolders`` of it, with its relative ``file_path``.
 
-    Each subfolder is listed by a task of its own.
+    The tree is listed level by level, and the folders of each level are shared among all tasks.
     """
     if not folder.exists():
         raise FileNotFoundError(f"{folder.uri} does not exist.")
 
-    def top_level(_: int) -> Iterator[tuple]:
-        return map(folder.listing_row, folder.entries())
-
-    def files_below(path: str, size: int | None, modified: int | None) -> Iterator[tuple]:
-        if size is not None:
-            yield path, size, modified
-        else:
-            entries = (folder / path).entries(recursive=True)
-            yield from (folder.listing_row(entry) for entry in entries if entry.is_file)
-
-    if subfolders is None:
-        top = map_rows(spark.range(1, numPartitions=1), top_level, ["id"], LISTING)
-    else:
-        top = small_table(spark, [(path, None, None) for path in subfolders], LISTING)
-    return spread(map_rows(spread(top, "file_path"), files_below, top.columns, LISTING), "file_path")
+    def entries(path: str) -> Iterator[tuple]:
+        return map(folder.listing_row, (folder / path if path else folder).entries())
+
+    pending = small_table(spark, [(path,) for path in ([""] if subfolders is None else subfolders)], "file_path string")
+    levels = []
+    while not levels or pending.count():
+        levels.append(materialize(map_rows(spread(pending, "file_path"), entries, ["file_path"], LISTING)))
+        pending = levels[-1].where("size IS NULL")
+    return spread(reduce(DataFrame.union, levels).where("size IS NOT NULL"), "file_path")
 
 
 def write_files(files: DataFrame, folder: Folder) -> DataFrame:

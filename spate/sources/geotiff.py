@@ -15,23 +15,60 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK, BLOCK_KEY, TILE_KEY
+from spate.grid import BLOCK, BLOCK_KEY, TILE_KEY, Grid
 from spate.kernels import tiff
-from spate.kernels.blocks import assemble
+from spate.kernels.blocks import Raster, assemble
 from spate.layer import Layer
-from spate.operators.resample import HEADER, WINDOW, WINDOW_SIDE
+from spate.operators.resample import HEADER, PATCH, TARGET_KEY, WINDOW_SIDE, window_patches, with_targets
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
 from spate.runtime import materialize
 from spate.sources.files import Folder
 
+_FILE = ["file_path", "modified_micros"]
+# A task decodes at most so many samples at a time, in bands of at most so many rows.
+_PART_SAMPLES = 2**23
+_BAND_ROWS = 2048
+# One decoded part serves up to 64 x 64 targets; a file much coarser than the grid is shared further.
+_SERVED_BITS = 6
+# No point of the globe is this far from the origin, in degrees or in metres.
+_FARTHEST = 1e9
+
 
 class Delivery(NamedTuple):
-    """Decoded files: the ``windows`` of those accepted, and ``file_path`` and ``problem`` of the others."""
+    """Checked files: headers and ``bands`` of rows of those accepted, and the ``refused`` with their problem."""
 
-    windows: DataFrame
+    folder: Folder
+    bands: DataFrame
     refused: DataFrame
 
+    def patches(self, grid: Grid) -> DataFrame:
+        """The accepted files resampled onto ``grid``. Tasks decode what they resample, so no sample is shuffled."""
+        folder, decoded = self.folder, {}
+
+        def kernel(part: tuple, header: tuple, window_col: int, window_row: int, target: tuple) -> Iterator[tuple]:
+            path, top, stop, left, right = part
+            if part not in decoded:
+                decoded.clear()
+                with folder.open(path) as stream:
+                    decoded[part] = tiff.TiffReader(stream, stream.size()).rows(top, stop, left, right)
+            samples = decoded[part][window_row - top :, window_col - left :][: WINDOW_SIDE + 1, : WINDOW_SIDE + 1]
+            return window_patches(grid, header, Raster(window_col, window_row, samples), target)
+
+        width = f"int({_PART_SAMPLES // WINDOW_SIDE} DIV greatest(stop - top, {WINDOW_SIDE})) * {WINDOW_SIDE}"
+        windows = (
+            self.bands.selectExpr("*", f"{width} AS width")
+            .selectExpr("*", f"explode(sequence(top, stop - 1, {WINDOW_SIDE})) AS window_row")
+            .selectExpr("*", f"explode(sequence(0, n_cols - 1, {WINDOW_SIDE})) AS window_col")
+            .selectExpr("*", "window_col - window_col % width AS west")
+            .withColumn(
+                "part", F.expr("struct(file_path, top, least(stop + 1, n_rows), west, least(west + width + 1, n_cols))")
+            )
+        )
+        served = [F.shiftright(square, _SERVED_BITS) for square in TARGET_KEY]
+        units = spread(with_targets(windows.drop("west"), grid), "part", *served).sortWithinPartitions("part")
+        return map_rows(units, kernel, ["part", "header", "window_col", "window_row", "target"], PATCH, _FILE)
+
 
 def decode_files(listing: DataFrame, folder: Folder, with_bytes: bool = False) -> DataFrame:
     """Add to each listed file its header, ``cell_type``, ``valid_cells`` and all its ``cells``, or a ``problem``.
@@ -64,58 +101,41 @@ def ingest_status(wanted_epsg: Column) -> Column:
 
 
 def read_delivery(listing: DataFrame, folder: Folder, epsg: int) -> Delivery:
-    """Decode the listed files that are in the system ``epsg`` into windows for resampling.
+    """Check the listed files, and accept those that are sound and in the system ``epsg``.
 
-    Headers are read first, and each file is then decoded in bands of rows by as many tasks as it
-    takes. A file with one damaged band is refused as a whole.
+    Headers are read first, and each file is then verified in bands of rows by as many tasks as it
+    takes. A file with one damaged band is refused as a whole. Only the headers are kept.
     """
 
     def plan_bands(path: str) -> Iterator[tuple]:
         try:
             with folder.open(path) as stream:
                 reader = tiff.TiffReader(stream, stream.size())
+            _check_place(reader, epsg)
         except tiff.TiffError as error:
-            yield 0, 0, str(error)
-            return
-        if reader.grid.epsg != epsg:
-            yield 0, 0, f"in EPSG:{reader.grid.epsg}, not EPSG:{epsg}"
-            return
-        height = math.ceil(reader.segment_height / WINDOW_SIDE) * WINDOW_SIDE
-        for top in range(0, reader.n_rows, height):
-            yield top, min(top + height, reader.n_rows), None
-
-    def decode_band(path: str, top: int, stop: int, problem: str | None) -> Iterator[tuple]:
+            yield None, 0, 0, str(error)
+        else:
+            height = min(math.ceil(reader.segment_height / WINDOW_SIDE) * WINDOW_SIDE, _BAND_ROWS)
+            for top in range(0, reader.n_rows, height):
+                yield _header(reader), top, min(top + height, reader.n_rows), None
+
+    def verify_band(path: str, top: int, stop: int, problem: str | None) -> Iterator[tuple]:
         try:
             if problem is None:
                 with folder.open(path) as stream:
-                    reader = tiff.TiffReader(stream, stream.size())
-                    band = reader.rows(top, min(stop + 1, reader.n_rows))
+                    tiff.TiffReader(stream, stream.size()).verify(top, stop)
         except tiff.TiffError as error:
             problem = str(error)
-        if problem is not None:
-            yield problem, None, None, None, None, None
-            return
-        for row in range(top, stop, WINDOW_SIDE):
-            for col in range(0, reader.n_cols, WINDOW_SIDE):
-                samples = band[row - top : row - top + WINDOW_SIDE + 1, col : col + WINDOW_SIDE + 1]
-                yield None, _header(reader), col, row, samples.shape[1], samples.ravel()
-
-    file = ["file_path", "modified_micros"]
-    bands = map_rows(listing, plan_bands, ["file_path"], "top int, stop int, problem string", file)
-    decoded = materialize(
-        map_rows(
-            spread(bands, "file_path", "top"),
-            decode_band,
-            ["file_path", "top", "stop", "problem"],
-            f"problem string, header struct<{HEADER}>, {WINDOW}",
-            file,
-        )
-    )
-    refused = materialize(
-        decoded.where("problem IS NOT NULL").groupBy("file_path").agg(F.min("problem").alias("problem"))
+        yield (problem,)
+
+    planned = map_rows(
+        listing, plan_bands, ["file_path"], f"header struct<{HEADER}>, top int, stop int, problem string", _FILE
     )
-    windows = decoded.where("problem IS NULL").join(refused.select("file_path"), "file_path", "left_anti")
-    return Delivery(windows.selectExpr("header.*", "* EXCEPT (problem, header)"), refused)
+    inputs, band = ["file_path", "top", "stop", "problem"], [*_FILE, "header", "top", "stop"]
+    bands = materialize(map_rows(spread(planned, "file_path", "top"), verify_band, inputs, "problem string", band))
+    refused = bands.where("problem IS NOT NULL").groupBy("file_path").agg(F.min("problem").alias("problem"))
+    accepted = bands.where("problem IS NULL").join(refused.select("file_path"), "file_path", "left_anti")
+    return Delivery(folder, accepted.select(*_FILE, "header.*", "top", "stop"), refused)
 
 
 def tile_files(layer: Layer) -> DataFrame:
@@ -135,6 +155,16 @@ def tile_files(layer: Layer) -> DataFrame:
     return map_rows(tiles, encode, tiles.columns, "file_path string, file_bytes binary")
 
 
+def _check_place(reader: tiff.TiffReader, epsg: int) -> None:
+    grid = reader.grid
+    if grid.epsg != epsg:
+        raise tiff.TiffError(f"in EPSG:{grid.epsg}, not EPSG:{epsg}")
+    if max(
+        map(abs, (grid.origin_x, grid.origin_y, grid.edge_x(reader.n_cols), grid.edge_y(reader.n_rows)))
+    ) > _FARTHEST:
+        raise tiff.TiffError("too far off the map")
+
+
 def _header(reader: tiff.TiffReader) -> tuple:
     grid = reader.grid
     return grid.epsg, grid.origin_x, grid.origin_y, grid.cell_w, grid.cell_h, reader.n_cols, reader.n_rows

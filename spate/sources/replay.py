@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator
 
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from spate.operators.skew import spread
@@ -19,22 +17,19 @@ REPLAY_BATCHES = 3
 
 
 def unpack_files(archive: DataFrame, folder: str) -> int:
-    """Write a table of ``file_path``, ``modified_at`` and ``file_bytes`` as files; returns how many.
+    """Write a table of ``file_path`` and ``file_bytes`` as files; returns how many.
 
-    Files keep their times on a local or mounted file system. Object stores set their own.
+    Storage gives them new times. Where the original ones matter, they travel in a manifest.
     """
     target = Folder.at(archive.sparkSession, folder)
     target.require_empty()
     target.system.create_dir(target.root)
 
-    def unpack(path: str, modified: int, content: bytes) -> Iterator[tuple]:
+    def unpack(path: str, content: bytes) -> Iterator[tuple]:
         target.write(path, content)
-        if isinstance(target.system, fs.LocalFileSystem):
-            os.utime((target / path).root, ns=(modified * 1000, modified * 1000))
         yield (len(content),)
 
-    files = spread(archive.selectExpr("file_path", "unix_micros(modified_at) AS modified", "file_bytes"), "file_path")
-    return map_rows(files, unpack, files.columns, "size bigint").count()
+    return map_rows(spread(archive, "file_path"), unpack, ["file_path", "file_bytes"], "size bigint").count()
 
 
 def land_rows(rows: DataFrame, folder: str, file_format: str = "parquet") -> Landing:

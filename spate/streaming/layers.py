@@ -17,7 +17,6 @@ from spate.operators.cells import masked_cells
 from spate.operators.columns import aggregates, small_table
 from spate.operators.cover import Cover
 from spate.operators.mosaic import dated_source, unstitch
-from spate.operators.resample import resample
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
 from spate.operators.tiles import zones_by_tile
@@ -34,16 +33,27 @@ from spate.streaming.runner import run_batches
 REFUSED_FILES = "file_path string, problem string"
 
 _ZONE_TILE = ["zone_id", *TILE_KEY]
+_MANIFEST = "file_path string, modified_at timestamp"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file source passes over empty files, and over paths that look hidden or half copied.
 _UNWATCHED = r"size = 0 OR file_path RLIKE '(^|/)[._]|[.]_COPYING_$'"
 
 
 def ingest_files(
-    landing: Landing, catalog: Catalog, name: str, grid: Grid, folder: str, every: str | None = None
+    landing: Landing,
+    catalog: Catalog,
+    name: str,
+    grid: Grid,
+    folder: str,
+    every: str | None = None,
+    manifest: str | None = None,
 ) -> Layer:
     """Keep a layer on ``grid`` current as GeoTIFF files land; the latest file wins, then the first by path.
 
+    A file's time is the one that storage gives it, which on most cluster storage is that of its upload.
+    If that will not do, the sender lists ``file_path`` and ``modified_at`` in the Parquet table
+    ``manifest`` before a file lands.
+
     The layer is created if the catalog lacks it. Files that Spark's file source would pass over
     are taken in once at the start of each run. Returns the layer as it stands when the stream ends.
     """
@@ -54,11 +64,17 @@ def ingest_files(
         raise ValueError(f"Layer {name!r} is on another grid.")
 
     def merge(listing: DataFrame, entry: Folder) -> None:
+        if manifest is not None:
+            stated = listing.sparkSession.read.schema(_MANIFEST).parquet(manifest)
+            stated = stated.groupBy("file_path").agg(F.unix_micros(F.max("modified_at")).alias("stated"))
+            listing = listing.join(stated, "file_path", "left")
+            listing = spread(
+                listing.withColumn("modified_micros", F.coalesce("stated", "modified_micros")), "file_path"
+            )
         delivery = read_delivery(listing, inbox, grid.epsg)
         delivery.refused.write.parquet((entry / "refused").uri)
-        patches = resample(delivery.windows, ["file_path", "modified_micros"], grid)
         source = dated_source("modified_micros", file_path="file_path")
-        merge_patches(catalog, name, patches.withColumn("source", source))
+        merge_patches(catalog, name, delivery.patches(grid).withColumn("source", source))
 
     def describe(uri: str) -> Iterator[tuple]:
         yield inbox.describe(uri.partition(f"{inbox.root}/")[2])
@@ -109,7 +125,7 @@ def track_ranges(
     spark, table = catalog.spark, _tile_ranges(catalog.spark, folder)
 
     def record(ranges: DataFrame) -> None:
-        number = len(table.journal.entries())
+        number = table.journal.next_number()
         with table.journal.entry(number) as entry:
             table.upsert(ranges, entry, number)
 

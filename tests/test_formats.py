@@ -1,6 +1,7 @@
 """The TIFF and PNG kernels against independent readers and writers. Damaged files here are made up."""
 
 import io
+import tracemalloc
 from contextlib import suppress
 from itertools import product
 
@@ -23,6 +24,10 @@ def decode(content: bytes):
     return reader, reader.rows(0, reader.n_rows)
 
 
+def expanded(packed: bytes) -> bytes:
+    return b"".join(lzw.expand(packed))
+
+
 @pytest.mark.parametrize("kind", ["u1", "i1", "u2", "i2", "u4", "i4", "i8", "f2", "f4", "f8"])
 def test_every_encoding_gives_the_same_samples(kind):
     expected = np.where(SAMPLES == 7, np.nan, SAMPLES)
@@ -30,10 +35,22 @@ def test_every_encoding_gives_the_same_samples(kind):
         options = {"order": order, "compression": compression, "predictor": predictor, "tile": tile}
         reader, samples = decode(make_tiff(SAMPLES.astype(kind), *PLACE, nodata=7, **options))
         np.testing.assert_array_equal(samples, expected, str(options))
-        np.testing.assert_array_equal(reader.rows(5, 18), expected[5:18], str(options))
+        np.testing.assert_array_equal(reader.rows(5, 18, 3, 17), expected[5:18, 3:17], str(options))
         assert reader.grid == Grid(4269, -96.0, 41.5, 0.25, 0.5)
 
 
+@pytest.mark.parametrize("compression", [1, 8])
+def test_a_part_of_one_large_strip_is_read_in_little_memory(compression):
+    samples = np.arange(3000 * 2000, dtype="f4").reshape(3000, 2000) // 64
+    content = make_tiff(samples, *PLACE, compression=compression, strip=3000)
+    reader = tiff.TiffReader(io.BytesIO(content), len(content))
+    tracemalloc.start()
+    part, (_, peak) = reader.rows(2700, 3000, 100, 300), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(part, samples[2700:, 100:300])
+    assert peak < samples.nbytes / 3
+
+
 def test_lzw_with_long_codes_and_table_resets():
     samples = np.random.default_rng(1).normal(size=(90, 90)).astype("f4")
     np.testing.assert_array_equal(decode(make_tiff(samples, *PLACE, compression=5, strip=90))[1], samples)
@@ -51,8 +68,8 @@ def test_lzw_example_of_the_tiff_specification():
 def test_lzw_round_trip(symbols, size):
     plain = np.random.default_rng(size).integers(0, symbols, size, np.uint8).tobytes()
     packed = lzw_compress(plain)
-    assert lzw.expand(packed, size) == plain
-    assert plain.startswith(lzw.expand(packed[: len(packed) // 2], size))
+    assert expanded(packed) == plain
+    assert plain.startswith(expanded(packed[: len(packed) // 2]))
 
 
 def test_lzw_without_resets_and_with_an_undefined_code():
@@ -61,8 +78,8 @@ def test_lzw_without_resets_and_with_an_undefined_code():
         return int(bits + "0" * (-len(bits) % 8), 2).to_bytes((len(bits) + 7) // 8)
 
     literals = [n % 251 for n in range(10_000)]
-    assert lzw.expand(packed([*literals, 258, 257]), 10_002) == bytes([*literals, 0, 1])
-    assert lzw.expand(packed([7, 258, 300, 8, 257]), 10) == bytes([7, 7, 7])
+    assert expanded(packed([*literals, 258, 257])) == bytes([*literals, 0, 1])
+    assert expanded(packed([7, 258, 300, 8, 257])) == bytes([7, 7, 7])
 
 
 def test_a_tie_point_away_from_the_corner():

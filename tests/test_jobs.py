@@ -8,9 +8,11 @@ import pytest
 
 from spate import cli
 from spate.operators.cells import valid_cells
+from spate.operators.columns import small_table
 from spate.plans import exports, ingest
 from spate.plans.service import Settings, serve, sort_requests
 from spate.queries.inputs import Inputs
+from spate.sources import geotiff, schemas
 from spate.sources.catalog import Catalog
 from spate.sources.replay import unpack_files
 from tests.support import rules
@@ -71,24 +73,88 @@ def test_ingest_lists_refused_files_and_can_be_run_again(spark, command, files,
     assert command("ingest-zoomed", files / "native", tmp_path) == 1 and catalog.names() == ["base", "other"]
 
 
-@pytest.mark.parametrize("finished", [0, 2, 6])
-def test_a_stopped_pyramid_ingest_goes_on_where_it_was(spark, command, awkward, files, tmp_path, finished):
+def stop_ingest(spark, files: Path, folder: Path, finished: int) -> dict:
+    """Run a pyramid ingest until so many zooms are recorded and the next step is due; returns those zooms."""
+    kept = {}
+
     class Stopping(Catalog):
-        def publish(self, name, levels, keep_others=True):
-            if len(self.levels(name)) == finished:
+        def record(self, name, made_from, levels):
+            if len(kept) == finished:
                 raise InterruptedError
-            super().publish(name, levels, keep_others)
+            super().record(name, made_from, levels)
+            kept.update(self.draft(name, made_from))
+
+        def publish(self, name, levels, keep_others=True):
+            raise InterruptedError
 
-    catalog, (top, _, cells) = Catalog(spark, str(tmp_path)), awkward.ingested("mercator")
     with pytest.raises(InterruptedError):
-        ingest.ingest_zoomed(str(files / "mercator"), Stopping(spark, str(tmp_path)))
-    kept = catalog.levels("map")
-    assert sorted(kept) == list(range(top + 1 - finished, top + 1))
+        ingest.ingest_zoomed(str(files), Stopping(spark, str(folder)))
+    return kept
+
+
+@pytest.mark.parametrize("finished", [2, 6, 99])
+def test_a_stopped_pyramid_ingest_goes_on_where_it_was(spark, command, awkward, files, tmp_path, finished):
+    catalog, (top, _, cells) = Catalog(spark, str(tmp_path)), awkward.ingested("mercator")
+    kept = stop_ingest(spark, files / "mercator", tmp_path, finished)
+    assert sorted(kept) == list(range(top + 1))[-finished:] and catalog.levels("map") == {}
     assert command("ingest-zoomed", files / "mercator", tmp_path, "--resume") == 0
     assert sorted(catalog.levels("map")) == list(range(top + 1)) and kept.items() <= catalog.levels("map").items()
     assert_rows(stored_cells(catalog, "map"), pyramid_rows(cells, top), 3, 1e-12)
 
 
+@pytest.mark.parametrize("finished", [0, 2])
+def test_readers_keep_the_old_pyramid_and_a_resume_keeps_nothing_of_other_files(spark, command, tmp_path, finished):
+    def deliver(height):
+        side = rules.map_grid(3).w
+        content = make_tiff(np.full((16, 16), height, "f4"), 3857, (0.0, 0.0), (side, side))
+        (tmp_path / "files/ground.tif").write_bytes(content)
+
+    def heights():
+        return {(row["zoom"], row["elevation"]) for row in stored_cells(Catalog(spark, str(tmp_path / "out")), "map")}
+
+    (tmp_path / "files").mkdir()
+    deliver(128)
+    command("ingest-zoomed", tmp_path / "files", tmp_path / "out")
+    deliver(256)
+    stop_ingest(spark, tmp_path / "files", tmp_path / "out", finished)
+    assert heights() == {(zoom, 128) for zoom in range(4)}
+    deliver(512)
+    command("ingest-zoomed", tmp_path / "files", tmp_path / "out", "--resume")
+    assert heights() == {(zoom, 512) for zoom in range(4)}
+
+
+def test_sources_far_off_the_map_are_set_aside_and_stop_nothing(spark, command, tmp_path):
+    (tmp_path / "files").mkdir()
+    for name, west in (("near.tif", 0.0), ("far.tif", 3.4e38)):
+        (tmp_path / "files" / name).write_bytes(make_tiff(np.ones((1, 2), "f4"), 4269, (west, 0.0), (0.5, 0.5)))
+    assert command("ingest-base", tmp_path / "files", tmp_path / "out") == 0
+    assert [row["problem"] for row in json_lines(tmp_path, "out/refused/base/*/part-*")] == ["too far off the map"]
+
+    places = [(4269, 0.0, 0.0, 0.5), (4269, 3.4e38, 0.0, 0.5), (3857, -1e300, 0.0, 0.5), (4269, 0.0, 0.0, 1e308)]
+    sheets = [(number, None, *place, 0.5, 1, 1, None, None, [7.0]) for number, place in enumerate(places)]
+    small_table(spark, sheets, schemas.SHEETS).write.parquet(str(tmp_path / "sheets"))
+    command("merge-sheets", tmp_path / "sheets", tmp_path / "out", tmp_path / "refused")
+    assert sorted(row["elevation"] for row in stored_cells(Catalog(spark, str(tmp_path / "out")), "base")) == [1, 7]
+    refused = spark.read.parquet(str(tmp_path / "refused")).select("sheet_id", "problem")
+    assert sorted(refused.collect()) == [(number, "too far off the map") for number in (1, 2, 3)]
+
+
+def test_a_file_that_is_decoded_in_parts_has_no_seams(spark, command, tmp_path, monkeypatch):
+    monkeypatch.setattr(geotiff, "_PART_SAMPLES", 256 * 256)
+    monkeypatch.setattr(geotiff, "_BAND_ROWS", 256)
+    (tmp_path / "files/deep/er").mkdir(parents=True)
+    plane = np.add.outer(np.arange(300), 2 * np.arange(300)).astype("f4")
+    (tmp_path / "files/deep/er/large.tif").write_bytes(
+        make_tiff(plane, 4269, (1 / 128, -1 / 128), (1 / 64, 1 / 64), compression=8, strip=300)
+    )
+    (tmp_path / "files/origin.tif").write_bytes(make_tiff(plane[:1, :1], 4269, (0.0, 0.0), (1 / 64, 1 / 64)))
+    command("ingest-base", tmp_path / "files", tmp_path / "out")
+    inner = [
+        row for row in stored_cells(Catalog(spark, str(tmp_path / "out")), "base") if row["cell_col"] * row["cell_row"]
+    ]
+    assert_rows(inner, [(0, col, row, 2 * col + row - 1.5) for col in range(1, 300) for row in range(1, 300)], 3)
+
+
 def test_prepared_tiles_are_accepted_by_ingest(spark, command, awkward, tmp_path):
     tables = [f"{awkward.folder}/{name}.parquet" for name in ("survey_sheets", "zones")]
     command("prepare-dem", *tables, awkward.folder, tmp_path / "dem")
