@@ -1,15 +1,14 @@
 """Filling large gaps with a model of how the layer's own terrain continues across a gap.
 
-From a missing cell, rays run both ways along its row, its column and the two diagonals to the first
-valid ground. A weighted mean of the four straight bridges is the first guess. A linear model then
+Through a missing cell, bridges run along its row, its column and the two diagonals from valid ground
+to valid ground, however far that is. Their weighted mean is the first guess. A linear model then
 corrects it from the slopes at the rims, the noise in them and the grain of the terrain. The model
 is trained on holes cut into valid ground, and its error is measured on holes it never saw.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,20 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.grid import BLOCK, CELL_KEY
+from spate.kernels.blocks import Raster
+from spate.kernels.bridges import FEATURES, SLOPE_RUN, Bridges, describe_cells, find_rims, pair_rims
 from spate.operators.columns import aggregates, number_array
+from spate.operators.gaps import bridges_by_square, find_bridges
 from spate.operators.neighbourhoods import Squares
 from spate.operators.tasks import map_rows
-from spate.operators.voids import fill_voids
+from spate.operators.voids import SMALL_VOID
 from spate.runtime import materialize
 
-# How many cells a ray may cross, over how many a rim's slope is taken, and metres per cell that count as flat.
-_REACH = 88
-_SLOPE_RUN = 4
-_FLAT_SLOPE = 0.02
-_SQUARES = Squares(side=16, halo=math.ceil((_REACH + _SLOPE_RUN) / BLOCK))
-_AXES = ((0, 1), (1, 0), (1, 1), (1, -1))
-_SLOPE_DECAYS = (3.0, 10.0, 30.0)
-_FEATURES = ("along_row", "along_column", "grain", "rim_noise", *(f"slope_{decay:.0f}" for decay in _SLOPE_DECAYS))
+INLET_WIDTH = 4 * BLOCK
+
+_SQUARES = Squares(side=16, halo=1)
+_FILL_SIDE = 256
+_DESCRIBED = [f"{name} array<bigint>" for name in CELL_KEY] + [
+    f"{name} array<double>" for name in ("rim_distance", "first_guess", *FEATURES)
+]
 
 # Practice holes: one per this many cells each way, with sides in this range. Every fourth is held out.
 _HOLE_SPACING = 128
@@ -58,12 +59,12 @@ class TerrainModel:
 
 def learn_terrain(blocks: DataFrame) -> TerrainModel:
     """Train on practice holes all over a layer. Too little ground gives a model that corrects nothing."""
-    examples = materialize(_describe_gaps(blocks, practice=True))
+    examples = materialize(_practice_cells(blocks))
     training, held_out = examples.where("fold > 0"), examples.where("fold = 0")
-    weights = (0.0,) * len(_FEATURES)
+    weights = (0.0,) * len(FEATURES)
     if not training.isEmpty():
         rows = training.select(
-            array_to_vector(F.array(*_FEATURES)).alias("features"), F.expr("truth - first_guess AS label")
+            array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("truth - first_guess AS label")
         )
         regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-2)
         weights = tuple(regression.fit(rows).coefficients.toArray().tolist())
@@ -76,46 +77,51 @@ def learn_terrain(blocks: DataFrame) -> TerrainModel:
     return TerrainModel(weights, {band: error for band, (error, _) in by_band.items()}, *overall)
 
 
-def inpaint(blocks: DataFrame, model: TerrainModel) -> DataFrame:
-    """An ``elevation`` for each cell of a large void that has ground on both sides in its row or column.
+def inpaint(blocks: DataFrame, model: TerrainModel, inlet_width: int = INLET_WIDTH) -> DataFrame:
+    """An ``elevation`` for every cell of every large void that ground encloses, whatever its size.
 
-    Small voids are left to :func:`~spate.operators.voids.fill_voids`, and nothing is extrapolated
-    beyond the layer's edge. ``expected_error`` is the held-out RMSE at that ``rim_distance``.
+    Small voids are left to :func:`~spate.operators.voids.fill_voids`. NoData that is open to the
+    outside is land beyond the layer, except where a row or column has ground on both sides of at
+    most ``inlet_width`` cells: that is how a block lost at the layer's edge looks, and it is filled.
+    ``expected_error`` is the held-out RMSE at that ``rim_distance``, and null where none was measured.
     """
-    bands = range(_REACH.bit_length())
-    errors = np.fmax.accumulate([model.band_errors.get(band, np.nan) for band in bands])
-    gaps = _describe_gaps(blocks, practice=False).join(fill_voids(blocks).hint("merge"), CELL_KEY, "left_anti")
-    return gaps.select(
+
+    def describe(square_col: int, square_row: int, *columns: np.ndarray) -> Iterator[tuple]:
+        square = Raster(square_col * _FILL_SIDE, square_row * _FILL_SIDE, np.ones((_FILL_SIDE, _FILL_SIDE), bool))
+        yield describe_cells(Bridges(*columns[:-1], columns[-1].reshape(-1, 2, 3)), square)
+
+    bridges = find_bridges(blocks).where(f"coalesce(void_cells > {SMALL_VOID}, steps - 1 <= {inlet_width:d})")
+    errors = [model.band_errors.get(band, np.nan) for band in range(max(model.band_errors, default=0) + 1)]
+    return _as_cells(bridges_by_square(bridges, _FILL_SIDE), describe, _DESCRIBED).select(
         *CELL_KEY,
         model.elevation().alias("elevation"),
         F.col("rim_distance").cast("int"),
-        F.nanvl(number_array(errors)[F.expr(_BAND)], F.lit(None)).alias("expected_error"),
+        F.nanvl(F.get(number_array(np.fmax.accumulate(errors)), F.expr(_BAND)), F.lit(None)).alias("expected_error"),
     )
 
 
 def _prediction(weights: tuple[float, ...]) -> Column:
-    return F.expr(" + ".join(["first_guess", *(f"{weight!r}D * {name}" for weight, name in zip(weights, _FEATURES))]))
+    return F.expr(" + ".join(["first_guess", *(f"{weight!r}D * {name}" for weight, name in zip(weights, FEATURES))]))
 
 
-def _describe_gaps(blocks: DataFrame, practice: bool) -> DataFrame:
-    """One row of features per missing cell, or with ``practice``, per cell of a hole cut for training."""
+def _practice_cells(blocks: DataFrame) -> DataFrame:
+    """The features, ``fold`` and ``truth`` of each cell of the holes cut for training."""
 
     def describe(square_col: int, square_row: int, seen: list[tuple]) -> Iterator[tuple]:
         ground = _SQUARES.assemble(square_col, square_row, seen)
         folds = np.full(ground.values.shape, -1)
-        if practice:
-            _cut_holes(folds[_SQUARES.core], ~np.isnan(ground.values[_SQUARES.core]), square_col, square_row)
-        else:
-            folds[_SQUARES.core][np.isnan(ground.values[_SQUARES.core])] = 0
-        rows, cols = np.nonzero(folds >= 0)
-        is_bridged, *features = _features(np.where(folds >= 0, np.nan, ground.values), rows, cols)
-        rows, cols = rows[is_bridged], cols[is_bridged]
-        yield cols + ground.col, rows + ground.row, folds[rows, cols], ground.values[rows, cols], *features
-
-    numbers = ("truth", "rim_distance", "first_guess", *_FEATURES)
-    outputs = [f"{name} array<bigint>" for name in (*CELL_KEY, "fold")] + [f"{name} array<double>" for name in numbers]
-    gathered = _SQUARES.gather(blocks)
-    described = map_rows(gathered, describe, gathered.columns, ", ".join(outputs))
+        _cut_holes(folds[_SQUARES.core], ~np.isnan(ground.values[_SQUARES.core]), square_col, square_row)
+        rims = find_rims(ground._replace(values=np.where(folds >= 0, np.nan, ground.values)), SLOPE_RUN)
+        cols, rows, *features = describe_cells(pair_rims(rims), ground._replace(values=folds >= 0))
+        places = rows - ground.row, cols - ground.col
+        yield cols, rows, *features, folds[places], ground.values[places]
+
+    return _as_cells(_SQUARES.gather(blocks), describe, [*_DESCRIBED, "fold array<bigint>", "truth array<double>"])
+
+
+def _as_cells(squares: DataFrame, kernel: Callable, outputs: list[str]) -> DataFrame:
+    """One row for each entry of the parallel arrays that ``kernel`` makes of each square."""
+    described = map_rows(squares, kernel, squares.columns, ", ".join(outputs))
     return described.select(F.inline(F.arrays_zip(*described.columns)))
 
 
@@ -131,50 +137,3 @@ def _cut_holes(folds: np.ndarray, is_valid: np.ndarray, square_col: int, square_
             hole = tuple(slice(max(at - side // 2, 0), at + side // 2) for at, side in zip(middle, sides))
             fold = (fold + 1) % _FOLDS
             folds[hole][is_valid[hole]] = fold
-
-
-def _features(heights: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Which cells can be bridged, and for those: rim distance, first guess and each feature."""
-    steps = np.array(
-        [[_steps_to_ground(heights, sign * dr, sign * dc)[rows, cols] for sign in (1, -1)] for dr, dc in _AXES]
-    )
-    has_bridge = (steps <= _REACH).all(axis=1)
-    is_bridged = has_bridge[:2].any(axis=0)
-    steps, has_bridge = np.minimum(steps[..., is_bridged], _REACH), has_bridge[:, is_bridged]
-    down, across = (np.multiply.outer(along, (1, -1))[..., None] for along in zip(*_AXES))
-    rim_rows, rim_cols = rows[is_bridged] + down * steps, cols[is_bridged] + across * steps
-
-    def beyond_rim(ahead: int, aside: int = 0) -> np.ndarray:
-        return heights[rim_rows + down * ahead + across * aside, rim_cols + across * ahead - down * aside]
-
-    rim = beyond_rim(0)
-    slope = np.nan_to_num(rim - beyond_rim(_SLOPE_RUN)) / _SLOPE_RUN
-    noise = np.nan_to_num(np.median([rim, beyond_rim(1), beyond_rim(1, 1), beyond_rim(1, -1)], axis=0) - rim)
-    rim = np.nan_to_num(rim)
-    lengths = steps * np.hypot(down, across)
-    nearness = 1 - steps / steps.sum(axis=1, keepdims=True)
-    closeness = has_bridge / lengths.prod(axis=1)
-    steepness = np.abs(rim[:, 0] - rim[:, 1]) / lengths.sum(axis=1) + np.abs(slope).mean(axis=1)
-    evenness = closeness / (_FLAT_SLOPE + steepness) ** 2
-
-    def blend(at_rims: np.ndarray, axis_weights: np.ndarray = closeness) -> np.ndarray:
-        return ((at_rims * nearness).sum(axis=1) * axis_weights).sum(axis=0) / axis_weights.sum(axis=0)
-
-    first_guess = blend(rim)
-    departures = ((rim * nearness).sum(axis=1) - first_guess) * closeness / closeness.sum(axis=0)
-    carried_on = [blend(slope * decay * -np.expm1(-steps / decay) * nearness) for decay in _SLOPE_DECAYS]
-    distance = steps.min(axis=(0, 1)).astype(float)
-    grain = blend(rim, evenness) - first_guess
-    return is_bridged, distance, first_guess, *departures[:2], grain, blend(noise), *carried_on
-
-
-def _steps_to_ground(heights: np.ndarray, down: int, across: int) -> np.ndarray:
-    """For every cell, the steps in one direction to valid ground; more than the reach if there is none."""
-    if down == 0:
-        return _steps_to_ground(heights.T, across, 0).T
-    is_gap = np.isnan(heights)[::-down]
-    steps = np.full((len(is_gap) + 1, is_gap.shape[1] + 2), _REACH, np.int16)
-    ahead = slice(1 + across, 1 + across + is_gap.shape[1])
-    for line, gaps in enumerate(is_gap, 1):
-        steps[line, 1:-1] = (steps[line - 1, ahead] + 1) * gaps
-    return steps[1:, 1:-1][::-down]

@@ -64,6 +64,20 @@ def test_inpainting_restores_a_sloping_plane(spark):
     assert max(abs(row.elevation - (100 + row.cell_col / 4 - row.cell_row / 8)) for row in filled) < 1e-6
 
 
+def test_enclosed_voids_of_any_size_are_filled_but_not_the_land_outside(spark):
+    rows, cols = np.indices((800, 1300))
+    is_void, is_outside = np.zeros((2, *rows.shape), bool)
+    for top, left, side in ((20, 20, 600), (10, 700, 128), (500, 1000, 192)):
+        is_void[top : top + side, left : left + side] = True
+    is_outside[200:400, 900:] = is_outside[150:450, 700:900] = is_outside[700:720, 100:120] = True
+    blocks = layer_of(spark, np.where(is_void | is_outside, np.nan, cols / 4 - rows / 8), -2, -2).blocks
+    untrained = inpainting.TerrainModel((0.0,) * len(inpainting.FEATURES), {}, None, None)
+    filled = inpainting.inpaint(blocks.where("exists(cells, z -> NOT isnan(z) AND z IS NOT NULL)"), untrained).toArrow()
+    cols, rows = (filled[name].to_numpy() + 64 for name in ("cell_col", "cell_row"))
+    np.testing.assert_array_equal(np.sort(rows * 1300 + cols), np.flatnonzero(is_void))
+    np.testing.assert_allclose(filled["elevation"], cols / 4 - rows / 8, atol=1e-9)
+
+
 def test_inpainting_beats_interpolation_on_blocks_it_never_saw(spark, data_root):
     everything = Dataset(spark, str(data_root / "sf0.1")).table("base_blocks")
     is_hidden = "block_col % 6 = 0 AND block_row % 5 = 1"
