@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spate.llm.arrays import Phrases, bounds_of, mix, ranges, run_heads, split_words
+from spate.kernels.ragged import bounds_of, ranges, run_heads
+from spate.llm.arrays import Phrases, mix, split_words
 
 BUCKETS = 256
 REGISTER = np.dtype("<u2")

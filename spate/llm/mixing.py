@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spate.llm.documents import DOCUMENT_KEY, WORD, doc_id, keyed, text, whole_row
 from spate.llm.ordering import numbered, with_total_before
 from spate.operators.columns import small_table
-from spate.operators.skew import balanced_join
+from spate.operators.skew import lookup
 from spate.runtime import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -53,7 +53,7 @@ class Mix:
             "epoch", F.expr(f"explode(sequence(1, {self._max_epochs:d}))")
         )
         shuffled = epochs.withColumn("lot", F.xxhash64(F.lit(self._seed), "epoch", *DOCUMENT_KEY))
-        weighted = balanced_join(shuffled, self._sources.where("weight > 0"), ["queue"], by=["row"])
+        weighted = lookup(shuffled, self._sources.where("weight > 0"), ["queue"], by=["row"])
         queued = with_total_before(weighted, "sent", "size", ["epoch", "lot", "row"], by=["queue"])
         timed = queued.withColumn("finish", F.expr("(sent + size) / weight"))
         mixed = with_total_before(timed, "position", "size", ["finish", "queue"])
@@ -78,7 +78,7 @@ class Mix:
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``size`` in words, ``source_size``, ``target``, the words ``taken`` and ``source``."""
         taken = self.draws().groupBy("row").agg(F.sum("size").alias("taken"))
-        rows = balanced_join(self._sized, self.targets(), ["queue"], by=["row"]).join(
+        rows = lookup(self._sized, self.targets(), ["queue"], by=["row"]).join(
             taken.hint("merge"), "row", "left"
         )
         return rows.fillna(0, ["taken"]).select("doc_id", "size", "source_size", "target", "taken", "queue.source")

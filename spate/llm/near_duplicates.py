@@ -25,12 +25,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.llm.arrays import as_binaries, bounds_of, by_length, ranges
+from spate.kernels.ragged import bounds_of, ranges
+from spate.llm.arrays import as_binaries, by_length
 from spate.llm.documents import DOCUMENT_KEY, doc_id, keyed, text, whole_row
 from spate.llm.hyperminhash import BUCKETS, REGISTER, band_width, estimate_jaccard, least_estimate, shingle_sets, sketch
 from spate.llm.ordering import numbered
 from spate.operators.graph import component_roots
-from spate.operators.skew import balanced_join, spread
+from spate.operators.skew import lookup, spread
 from spate.runtime import materialize
 
 _SKETCH = "id bigint, variant bigint, doc_id bigint, n_shingles bigint, digest binary, registers binary"
@@ -95,8 +96,8 @@ def _groups(documents: DataFrame, rule: Rule) -> DataFrame:
 
     rooted = materialize(_with_root(nodes, roots))
     firsts = rooted.groupBy("root").agg(F.min(own).alias("first"))
-    firsts = balanced_join(rooted.select("digest", "root"), firsts, ["root"], by=["digest"]).drop("root")
-    rows = balanced_join(sketches.drop("registers"), firsts, ["digest"], "left", by=["row"])
+    firsts = lookup(rooted.select("digest", "root"), firsts, ["root"], by=["digest"]).drop("root")
+    rows = lookup(sketches.drop("registers"), firsts.hint("merge"), ["digest"], "left", by=["row"])
     return rows.withColumn("first", F.coalesce("first", own))
 
 
@@ -114,15 +115,15 @@ def _neighbourhoods(registers: DataFrame, rule: Rule) -> DataFrame:
     bands = materialize(registers.select("node", F.array(*keys).alias("keys"))).select(
         "node", F.explode("keys").alias("bucket")
     )
-    sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(balanced_join(bands, sizes, ["bucket"], by=["node"]))
+    sizes = materialize(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = materialize(lookup(bands, sizes, ["bucket"], by=["node"], like=sizes, weight="size"))
     homes = shared.groupBy("node").agg(
         F.max(F.struct("size", "bucket")).alias("home"), F.sum("size").alias("centrality")
     )
     homed = materialize(shared.join(homes.hint("merge"), "node"))
     joined = homed.groupBy("bucket").agg(F.max("home")["bucket"].alias("neighbourhood"))
     return (
-        balanced_join(homed, joined, ["bucket"], by=["node"]).select("neighbourhood", "node", "centrality").distinct()
+        lookup(homed, joined, ["bucket"], by=["node"]).select("neighbourhood", "node", "centrality").distinct()
     )
 
 
@@ -132,7 +133,7 @@ def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
         F.ceil(_cost() / rule.block_shingles).alias("blocks"),
         F.max(F.struct("centrality", "node"))["node"].alias("centre"),
     )
-    members = balanced_join(members, shapes, ["neighbourhood"], by=["node"])
+    members = lookup(members, shapes, ["neighbourhood"], by=["node"])
     members = members.join(texts.hint("merge"), DOCUMENT_KEY).dropDuplicates([*DOCUMENT_KEY, "neighbourhood"])
     members = materialize(members.select("neighbourhood", "node", "n_shingles", "blocks", "centre", "text"))
     blocks = F.expr("explode(if(node = centre, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))))")
@@ -165,10 +166,11 @@ def _stray_tiles(crowded: DataFrame, roots: DataFrame, rule: Rule) -> DataFrame:
         F.ceil((F.sum("cost") - F.max("cost")) / rule.block_shingles).alias("stray_blocks"),
     )
     return (
-        balanced_join(hopeful, shapes.where("stray_blocks > 0"), ["neighbourhood"], by=["node"])
+        lookup(hopeful, shapes.where("stray_blocks > 0"), ["neighbourhood"], by=["node"])
+        .withColumn("lot", F.xxhash64("node"))
         .selectExpr(
             "*",
-            "if(root = main, stray_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), stray_blocks)) AS block",
+            "if(root = main, stray_blocks + pmod(lot, main_blocks), pmod(lot, stray_blocks)) AS block",
             "explode(sequence(0L, stray_blocks + if(root = main, 0, main_blocks) - 1)) AS other",
         )
         .selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")

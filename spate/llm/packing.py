@@ -20,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.llm.arrays import as_binaries, as_bytes, bounds_of, by_length, ranges, run_heads
+from spate.kernels.ragged import bounds_of, ranges, run_heads
+from spate.llm.arrays import as_binaries, as_bytes, by_length
 from spate.llm.documents import doc_id, text
 from spate.llm.ordering import numbered, with_total_before
 from spate.llm.vocabulary import Vocabulary
 from spate.operators.columns import small_table
 from spate.runtime import materialize
 
-_PIECE = "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
+_PIECE = (
+    "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint,"
+    " sequence_id bigint, offset bigint, ids binary"
+)
 # Quanta and deficits are whole multiples of one token divided by this, so all arithmetic is exact.
 _UNIT = 2**16
 

@@ -17,7 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spate.llm.arrays import GOLDEN, mix, run_heads
+from spate.kernels.ragged import run_heads
+from spate.llm.arrays import GOLDEN, mix
 
 _LEVELS = 4
 # A symbol of so many words is rare enough; beyond that, one that serves more windows is the better anchor.

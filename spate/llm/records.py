@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spate.llm.arrays import as_binaries, bounds_of, by_size, run_heads
+from spate.kernels.ragged import bounds_of, run_heads
+from spate.llm.arrays import as_binaries, by_size
 from spate.llm.documents import DOCUMENT_KEY, doc_id, keyed, text
 from spate.llm.ordering import with_total_before
 from spate.llm.vocabulary import Vocabulary

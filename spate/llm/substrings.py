@@ -23,19 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.llm.arrays import (
-    GOLDEN,
-    Phrases,
-    as_binaries,
-    as_bytes,
-    as_lists,
-    bounds_of,
-    by_length,
-    mix,
-    ranges,
-    run_heads,
-    split_words,
-)
+from spate.kernels.ragged import bounds_of, ranges, run_heads
+from spate.llm.arrays import GOLDEN, Phrases, as_binaries, as_bytes, as_lists, by_length, mix, split_words
 from spate.llm.documents import DOCUMENT_KEY, id_from_key, keyed, text, whole_row
 from spate.llm.recompression import choose_anchors
 from spate.runtime import materialize

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spate.llm.arrays import bounds_of
+from spate.kernels.ragged import bounds_of
 from spate.llm.documents import doc_id, text
 from spate.llm.vocabulary import Vocabulary
 
