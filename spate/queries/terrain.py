@@ -1,4 +1,4 @@
-"""The shape of the whole measuring layer: its hollows and its gaps."""
+"""The shape of the whole measuring layer: its hollows, its drainage and its gaps."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spate.grid import CELL_KEY
 from spate.models import inpainting
+from spate.operators import demand, points
+from spate.operators.drainage import heights_above_drainage
 from spate.operators.hollows import find_hollows
 from spate.operators.rising import study
 from spate.operators.voids import fill_voids
@@ -18,6 +20,17 @@ def spill_elevation(spark: SparkSession, folder: str) -> DataFrame:
     return find_hollows(Inputs(spark, folder).table("base_blocks"))
 
 
+def height_above_drainage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much ground drains through each cell, the stream that it drains to, and its height above that."""
+    return heights_above_drainage(Inputs(spark, folder).table("base_blocks"))
+
+
+def survey_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tile, the missing ground that zones and probes ask about, and how much of it the sheets cover."""
+    data = Inputs(spark, folder)
+    return demand.survey_gaps(data.base, data.zones, points.located(data.table("point_probes")), data.sheets)
+
+
 def void_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of small gaps, filled from their rims inwards."""
     return fill_voids(Inputs(spark, folder).table("base_blocks")).select(*CELL_KEY, "fill_round", "elevation")

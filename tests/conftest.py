@@ -14,12 +14,11 @@ from tests.support.world import World
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", help="check the analyses on this folder of TEST_DATA_DIR, not on made-up rows")
-    parser.addoption("--no-broadcast", action="store_true", help="take the plans meant for large layers")
-    parser.addoption("--slow", action="store_true", help="also run every analysis on empty tables")
+    parser.addoption("--broadcast", action="store_true", help="let the analyses broadcast layers, as on small data")
 
 
 @pytest.fixture(scope="session")
-def spark(request):
+def spark():
     builder = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
@@ -30,8 +29,6 @@ def spark(request):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    if request.config.getoption("--no-broadcast", False):
-        builder = builder.config("spark.sql.autoBroadcastJoinThreshold", "-1")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session

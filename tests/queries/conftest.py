@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,10 @@ from tests.support.compare import rows_of
 from tests.support.world import World
 
 _SIDE_BY_SIDE = 4
+_DOCUMENTATION = Path(__file__).resolve().parents[2] / "docs" / "analyses.md"
+
+# The names and types of the columns that the documentation promises for each analysis.
+COLUMNS = dict(re.findall(r"^\| `(\w+)` \|.*\| `(.*)` \|$", _DOCUMENTATION.read_text(encoding="utf-8"), re.MULTILINE))
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +30,14 @@ def world(request) -> World:
 def run_all(spark):
     """Run analyses on a folder; gives a function that returns the rows, or raises the error, of each."""
 
-    def run_all(queries, folder):
+    def run_all(queries, folder, broadcast=True):
         def rows(query):
-            return rows_of(query(spark.newSession(), str(folder)))
+            session = spark.newSession()
+            if not broadcast:
+                session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            result = query(session, str(folder))
+            assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == COLUMNS[query.__name__]
+            return rows_of(result)
 
         with ThreadPoolExecutor(_SIDE_BY_SIDE) as pool:
             outcomes = {query: pool.submit(rows, query) for query in queries}
@@ -37,6 +48,10 @@ def run_all(spark):
 
 @pytest.fixture(scope="module")
 def run(request, run_all, world):
-    """The rows of an analysis on that dataset, for the selected test that is named after it."""
+    """The rows of an analysis on that dataset, for the selected test that is named after it.
+
+    Unless told otherwise, it runs as on a cluster, where no layer is small enough to broadcast.
+    """
     selected = {item.name.removeprefix("test_") for item in request.session.items if item.module is request.module}
-    return run_all([query for name, query in analyses().items() if name in selected], world.folder)
+    queries = [query for name, query in analyses().items() if name in selected]
+    return run_all(queries, world.folder, request.config.getoption("--broadcast"))

@@ -1,8 +1,10 @@
-"""Hollows, voids and sheltered ground, worked out on the whole layer at once."""
+"""Hollows, drainage, voids and sheltered ground, worked out on the whole layer at once."""
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
+from itertools import pairwise
 
 from tests.support import rules
 
@@ -20,11 +22,53 @@ def hollows(ground: dict) -> list[tuple]:
     return [(*cell, z, spill[cell], spill[cell] - z) for cell, z in ground.items() if spill[cell] > z]
 
 
-def filled_voids(ground: dict, max_cells: int = 400) -> list[tuple]:
+def drainage(ground: dict, stream_cells: int = 1000) -> list[tuple]:
+    """Breadth-first search across flats, and then one sweep down and one up the flows."""
+    surface = ground | {(col, row): spill for col, row, _, spill, _ in hollows(ground)}
+
+    def beside(col, row):
+        return [cell for cell in ((col, row - 1), (col - 1, row), (col + 1, row), (col, row + 1)) if cell in ground]
+
+    lowest = {cell: min(beside(*cell), key=surface.get, default=cell) for cell in ground}
+    onward = {cell: low for cell, low in lowest.items() if surface[low] < surface[cell]}
+    steps = {cell: 0 for cell in ground if cell in onward or len(beside(*cell)) < 4}
+    for cell in (queue := list(steps)):
+        level = [other for other in beside(*cell) if surface[other] == surface[cell]]
+        if steps[cell]:
+            onward[cell] = next(other for other in level if steps.get(other) == steps[cell] - 1)
+        for other in (other for other in level if other not in steps):
+            steps[other] = steps[cell] + 1
+            queue.append(other)
+    rising, upstream, channel = sorted(
+        ground, key=lambda cell: (surface[cell], steps[cell])
+    ), Counter(ground.keys()), {}
+    for cell in filter(onward.__contains__, reversed(rising)):
+        upstream[onward[cell]] += upstream[cell]
+    for cell in rising:
+        channel[cell] = channel[onward[cell]] if cell in onward and upstream[cell] < stream_cells else cell
+    return [(*cell, upstream[cell], *channel[cell], z - ground[channel[cell]]) for cell, z in ground.items()]
+
+
+def enclosed_voids(ground: dict) -> list[list]:
     cols, rows = zip(*ground)
     frame = {(c, r) for c in range(min(cols) - 1, max(cols) + 2) for r in range(min(rows) - 1, max(rows) + 2)}
-    voids = rules.connected_sets(frame - ground.keys(), rules.AROUND)
-    waiting = {cell for void in voids if len(void) <= max_cells and min(void)[0] >= min(cols) for cell in void}
+    west = min(cols)
+    return [void for void in rules.connected_sets(frame - ground.keys(), rules.AROUND) if min(void)[0] >= west]
+
+
+def large_gaps(ground: dict, inlet_width: int = 128) -> set:
+    """The cells of enclosed voids of more than 400 cells, and those of narrow inlets."""
+    narrow = set()
+    for turn in (1, -1):
+        for (line, start), (next_line, stop) in pairwise(sorted(cell[::turn] for cell in ground)):
+            if line == next_line and stop - start - 1 <= inlet_width:
+                narrow |= {(line, along)[::turn] for along in range(start + 1, stop)}
+    voids = enclosed_voids(ground)
+    return narrow.union(*voids).difference(*(void for void in voids if len(void) <= 400))
+
+
+def filled_voids(ground: dict, max_cells: int = 400) -> list[tuple]:
+    waiting = {cell for void in enclosed_voids(ground) if len(void) <= max_cells for cell in void}
     known, filled, fill_round = dict(ground), [], 0
     while waiting:
         near = {(c, r): [known[at] for dc, dr in rules.AROUND if (at := (c + dc, r + dr)) in known] for c, r in waiting}

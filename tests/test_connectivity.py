@@ -3,25 +3,39 @@
 import json
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from spate.kernels.graph import label
-from spate.operators import bodies
+from spate.operators import bodies, graph
 from spate.operators.columns import small_table
 from spate.operators.cover import Cover
-from spate.operators.graph import with_component
+from spate.operators.drainage import heights_above_drainage
 from spate.operators.hollows import find_hollows
 from spate.operators.overtopping import sheltered_cells
 from spate.operators.voids import fill_voids
+from spate.runtime import temporary_settings
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import FLOODS, GRID, cells_of, layer_of, rectangle, zones_of
-from tests.support.terrain import filled_voids, hollows, sheltered
+from tests.support.terrain import drainage, filled_voids, hollows, sheltered
 from tests.support.world import pick
 
 
+@pytest.fixture
+def many_stretches(spark, monkeypatch):
+    """Cuts a small graph into as many pieces as a cluster cuts a large one."""
+    monkeypatch.setattr(graph, "_STRETCH_EDGES", 200)
+    fine = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 150,
+    }
+    with temporary_settings(spark, fine):
+        yield
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(arrays(bool, array_shapes(min_dims=2, max_dims=2, max_side=12), fill=st.nothing()), st.booleans())
 def test_labels_are_the_connected_sets_in_reading_order(chosen, corners):
@@ -31,26 +45,36 @@ def test_labels_are_the_connected_sets_in_reading_order(chosen, corners):
     assert found == sorted(map(sorted, expected))
 
 
-def test_contraction_finds_chains_and_hubs_within_their_groups(spark):
+def test_contraction_finds_chains_and_hubs_within_their_groups(spark, many_stretches):
     chain = [(0, n, n + 1) for n in range(150) if n != 70]
     hub = [(1, 5, n) for n in range(10, 151)]
     nodes = small_table(spark, [(group, n) for group in (0, 1) for n in range(151)], "group int, id bigint")
     edges = small_table(spark, chain + hub, "group int, a bigint, b bigint")
-    rows = with_component(nodes, "id", edges, ["group"], task_edges=60).collect()
+    rows = graph.with_component(nodes, "id", edges, ["group"]).collect()
     found = rules.grouped(((row.group, row.component), row.id) for row in rows)
     expected = [range(71), range(71, 151), [5, *range(10, 151)], *([n] for n in range(10) if n != 5)]
     assert sorted(map(sorted, found.values())) == sorted(map(list, expected))
 
 
-def test_hollows_across_squares_with_a_contracted_graph(spark):
+def test_hollows_across_squares_with_a_contracted_graph(spark, many_stretches):
     rows, cols = np.indices((128, 160))
     ground = np.hypot(rows - 64, cols - 80) // 9 + np.random.default_rng(4).integers(0, 5, rows.shape)
     ground[20:23, 30:34] = np.nan
-    found = find_hollows(layer_of(spark, ground, -2, -1).blocks, square_blocks=1, task_edges=800)
+    found = find_hollows(layer_of(spark, ground, -2, -1).blocks, square_blocks=1)
     expected = hollows({(col - 64, row - 32): z for (col, row), z in cells_of(ground).items()})
     assert_rows(rows_of(found), expected, 2)
 
 
+def test_drainage_through_lakes_that_span_many_squares(spark):
+    rows, cols = np.indices((96, 128))
+    ground = np.hypot(rows - 48, cols - 60) // 12 + np.random.default_rng(8).integers(0, 4, rows.shape)
+    ground[10:13, 30:34] = np.nan
+    found = heights_above_drainage(layer_of(spark, ground, -2, -1).blocks, stream_cells=300, square_blocks=1)
+    assert_rows(
+        rows_of(found), drainage({(col - 64, row - 32): z for (col, row), z in cells_of(ground).items()}, 300), 2
+    )
+
+
 def test_voids_of_exactly_the_limit_are_filled_however_long_they_are(spark):
     ground = np.random.default_rng(5).normal(100, 5, (64, 448))
     ground[3, 20:420] = ground[7, 20:421] = ground[20:40, 54:74] = np.nan
@@ -66,7 +90,7 @@ def test_voids_of_exactly_the_limit_are_filled_however_long_they_are(spark):
 
 def test_a_maze_of_water_over_nine_tiles(spark):
     ground = np.random.default_rng(6).random((150, 150))
-    cover = Cover.of_zones(zones_of(spark, [[[rectangle(0, 0, 150, 150)]]]), layer_of(spark, ground)).stored()
+    cover = Cover.of_zones(zones_of(spark, [[[rectangle(0, 0, 150, 150)]]]), layer_of(spark, ground))
     floods = small_table(spark, [(1, 0, 0.0, 0.62)], FLOODS)
     wet = rules.depths(cells_of(ground), 0.0, 0.62)
     expected = [(*min(body, key=lambda cell: cell[::-1]), len(body)) for body in rules.connected_sets(wet)]
@@ -76,6 +100,8 @@ def test_a_maze_of_water_over_nine_tiles(spark):
     grid = rules.PlainGrid(4269, 0.0, 0.0, GRID.cell_w, GRID.cell_h)
     assert sorted(rules.cells_inside(rules.geometry(json.loads(outline.geojson)), grid)) == sorted(wet)
     assert outline.n_polygons == len(expected)
+    rings = [ring for polygon in json.loads(outline.geojson)["coordinates"] for ring in polygon]
+    assert all(ring[0] == ring[-1] and len(set(map(tuple, ring))) == len(ring) - 1 for ring in rings)
 
 
 def test_a_levee_is_overtopped_at_its_lowest_point_in_another_tile(spark):
@@ -86,7 +112,7 @@ def test_a_levee_is_overtopped_at_its_lowest_point_in_another_tile(spark):
     assert_rows(rows_of(sheltered_cells(cover)), expected, 3)
 
 
-def test_sheltered_ground_when_the_gates_do_not_fit_one_task(spark):
+def test_sheltered_ground_when_the_gates_do_not_fit_one_task(spark, many_stretches):
     chance = np.random.default_rng(7)
     ground = np.where(chance.random((200, 200)) < 0.3, np.nan, chance.integers(0, 9000, (200, 200)) / 8)
     cells = {(col - 64, row - 64): z for (col, row), z in cells_of(ground).items()}
@@ -97,5 +123,5 @@ def test_sheltered_ground_when_the_gates_do_not_fit_one_task(spark):
         for zone, (left, top, right, bottom) in enumerate(boxes)
         for row in sheltered(pick(cells, ((c, r) for c in range(left, right) for r in range(top, bottom))))
     ]
-    found = sheltered_cells(Cover.of_zones(zones, layer_of(spark, ground, -2, -2)), task_edges=1500)
+    found = sheltered_cells(Cover.of_zones(zones, layer_of(spark, ground, -2, -2)))
     assert_rows(rows_of(found), expected, 3)

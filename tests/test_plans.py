@@ -1,5 +1,6 @@
 """The physical plans that the library relies on at scale."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +13,7 @@ from spate.operators.cover import Cover
 from spate.operators.pyramid import build_pyramid
 from spate.operators.resample import WINDOW_SIDE
 from spate.operators.sheets import sheet_windows
-from spate.queries import ingest, layers, probes, scenarios, service, zones
+from spate.queries import ingest, layers, maps, probes, scenarios, service, sheets, terrain, zones
 from spate.queries.inputs import Inputs
 from spate.sources.catalog import Catalog
 from tests.support.frames import layer_of, rectangle, zones_of
@@ -53,6 +54,37 @@ def test_a_large_layer_is_pruned_to_the_shapes(spark, settings, tmp_path, plan_o
     assert cells.count() == 300
 
 
+@pytest.fixture
+def all_plans(spark, awkward, monkeypatch, plan_of):
+    """The plans of an analysis and of everything that it checkpoints or writes on the way."""
+
+    def run(query) -> str:
+        plans, frame, writer = [], type(spark.range(0)), type(spark.range(0).write)
+        checkpoint, parquet = frame.checkpoint, writer.parquet
+        monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+        monkeypatch.setattr(writer, "parquet", lambda to, path: plans.append(plan_of(to._df)) or parquet(to, path))
+        return "\n".join([plan_of(query(spark, awkward.folder)), *plans])
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "query", [zones.bbox_filter, scenarios.flood_fractions_auto, maps.blank_tiles, scenarios.resurvey_flood_change]
+)
+def test_elevations_are_read_only_within_a_range_of_blocks(all_plans, query):
+    filters = re.findall(r"(.*)\nReadSchema: .*block_row:bigint,cells:", all_plans(query))
+    assert filters and all("GreaterThanOrEqual(block_col" in pushed for pushed in filters)
+
+
+@pytest.mark.parametrize("query", [sheets.mosaic, maps.stale_tiles, terrain.void_fill, terrain.survey_gaps])
+def test_single_cells_are_not_shuffled(all_plans, query):
+    assert not re.search(r"partitioning\(.*cell_col", all_plans(query))
+
+
+def test_ingest_shuffles_elevations_once(all_plans):
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:cells|samples)#", all_plans(ingest.ingest_base))) == 1
+
+
 @pytest.mark.parametrize("query", [service.flood_tiles, scenarios.flood_fractions, probes.layer_agreement])
 def test_results_do_not_depend_on_broadcasts_or_partitions(spark, settings, awkward, query):
     usual = sorted(query(spark, awkward.folder).collect())
