@@ -36,14 +36,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def chunk_counts(chunks: list[str]) -> pa.Array:
         tokenizer, whole = vocabulary.tokenizer(), proven.value
-        normalizer, splitter, merge = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model.tokenize
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        split, merge = vocabulary.kept("splitter", vocabulary.splitter), tokenizer.model.tokenize
 
         def count(chunk: str) -> int:
-            normal = normalizer.normalize_str(chunk) if normalizer is not None else chunk
-            if splitter is None or any(token in chunk or token in normal for token in added):
+            if (pieces := split(chunk)) is None:
                 return len(tokenizer.encode(chunk, add_special_tokens=False))
-            return sum(1 if piece in whole else len(merge(piece)) for piece, _ in splitter.pre_tokenize_str(normal))
+            return sum(1 if piece in whole else len(merge(piece)) for piece in pieces)
 
         return pa.array([count(chunk) for chunk in chunks], pa.int32())
 

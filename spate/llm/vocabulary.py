@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
@@ -28,6 +29,8 @@ _HARMLESS_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _SPACES, _MARKS = " \t\n\v\f\r", ".,;:!?"
+# Letters that every version of Unicode has, and that no normalizer joins to a neighbour or takes apart.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
 _MAY_BEGIN_CHUNK = np.isin(np.arange(256), list((_SPACES + _MARKS).encode()))
 
 _SLICE_BYTES = 6 * 2**20
@@ -61,6 +64,27 @@ class Vocabulary:
 
         return self.kept("tokenizer", load)
 
+    def splitter(self) -> Callable[[str], list[str] | None]:
+        """A function that gives the pre-tokens of a chunk, or None if it takes the whole tokenizer to encode it.
+
+        A plain word is one pre-token, spelled letter by letter, which spares it the normalizer and the rules.
+        """
+        tokenizer = self.tokenizer()
+        normalizer, rules = tokenizer.normalizer, tokenizer.pre_tokenizer
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+        def by_rules(chunk: str) -> list[str] | None:
+            normal = chunk if normalizer is None else normalizer.normalize_str(chunk)
+            if rules is None or any(token in chunk or token in normal for token in added):
+                return None
+            return [piece for piece, _ in rules.pre_tokenize_str(normal)]
+
+        if not self.cuts_freely or any(map(_PLAIN_WORD.fullmatch, added)):
+            return by_rules
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("я") + 1)))
+        spelling = {ord(letter): by_rules(letter)[0] for letter in letters} | {ord(" "): by_rules(" a")[0][:-1]}
+        return lambda chunk: [chunk.translate(spelling)] if _PLAIN_WORD.fullmatch(chunk) else by_rules(chunk)
+
     def kept(self, name: str, make: Callable[[], Any]) -> Any:
         """What ``make`` returns, made once per Python process and kept from task to task."""
         state = self._worker_state.value
@@ -80,11 +104,16 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and then ``end_id``, as bytes of :attr:`id_type`. No special tokens are added."""
-        tokenizer = self.tokenizer()
+        tokenizer, split = self.tokenizer(), self.kept("splitter", self.splitter)
+        merge = tokenizer.model.tokenize
+
+        def ids_of(chunk: str) -> list[int]:
+            if (pieces := split(chunk)) is None:
+                return tokenizer.encode(chunk, add_special_tokens=False).ids
+            return [token.id for piece in pieces for token in merge(piece)]
 
         def chunk_ids(chunks: list[str]) -> pa.Array:
-            encoded = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return pa.array([chunk.ids for chunk in encoded], pa.list_(pa.from_numpy_dtype(self.id_type)))
+            return pa.array([ids_of(chunk) for chunk in chunks], pa.list_(pa.from_numpy_dtype(self.id_type)))
 
         def ended(ids: pa.ListArray, chunk_bounds: np.ndarray) -> pa.Array:
             bounds = ids.offsets.to_numpy()[chunk_bounds]
