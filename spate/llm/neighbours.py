@@ -2,9 +2,10 @@
 
 One more coordinate turns the largest inner product into the smallest distance. Vectors are then
 projected on a few Gaussian directions, where a squared distance is the true one times a chi-square
-variable. A query walks a kd-tree of the projections from near to far and verifies what it meets on
-the original vectors. It stops when the chi-square test says that a vector nearer than its k-th best
-would have been met by now (Sun et al., "SRS: solving c-approximate nearest neighbor queries", 2014).
+variable. A query walks a kd-tree of the projections from near to far and verifies what it meets,
+leaf by leaf, on the original vectors. It stops when the chi-square test says that a vector nearer than
+its k-th best would have been met by now (Sun et al., "SRS: solving c-approximate nearest neighbor
+queries", 2014). How much that spares depends on the data: most of clustered vectors, little of noise.
 
 Every vector is indexed, in shards of bounded size that are dealt by id, so equal vectors do not pile
 up. Queries visit the shards in blocks of bounded size, and only each shard's best leave a task.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from spate.functions.numeric import is_finite
 from spate.operators.skew import spread
 
 _TILE = ["shard", "block", "dimensions"]
-_LEAF_ROWS = 128
-_STEP_VALUES = 2**21
+_LEAF_ROWS = 64
+_STEP_VALUES = 2**22
 # Squared distances between unit vectors below this are rounding noise, which the test must not judge.
 _NOISE = 1e-6
 
@@ -109,44 +111,55 @@ class ProjectedTree:
         )
         norms = np.linalg.norm(vectors, axis=1)
         self._scale = norms.max()
-        points = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)]) @ self._directions
-        leaves = list(_leaves(points, np.arange(len(points))))
-        self._low, self._high = (np.stack([end(points[rows], axis=0) for rows in leaves]) for end in (np.min, np.max))
-        width = max(map(len, leaves))
-        self._rows = np.stack([np.pad(rows, (0, width - len(rows)), constant_values=-1) for rows in leaves])
-        self._points = points.astype(np.float32)[self._rows]
+        self._points = np.column_stack(
+            [vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)]
+        ) @ self._directions
+        self._leaves = list(_leaves(self._points, np.arange(len(ids))))
 
     def search(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, vector id and score of the best found. All queries step from leaf to leaf together."""
+        """The query id, vector id and score of the best found.
+
+        Queries take their nearest leaf, then the next two, four and so on. Those that reach a leaf at
+        the same step, and have a projection there within their stopping radius, verify it together.
+        """
         norms = np.linalg.norm(queries, axis=1)
-        points = queries / norms[:, None] @ self._directions[:-1]
-        gaps = np.maximum(np.maximum(self._low - points[:, None], points[:, None] - self._high), 0)
-        leaf_distances, points = (gaps**2).sum(axis=2), points.astype(np.float32)
+        points, greatest = queries / norms[:, None] @ self._directions[:-1], norms * self._scale
+        box_distances = np.stack([_box_distances(points, self._points[rows]) for rows in self._leaves])
+        steps = np.log2(box_distances.argsort(axis=0).argsort(axis=0) + 1).astype(int)
         # Complex numbers sort by their real part and then their imaginary one: here by loss, then by row.
-        best = np.full((len(ids), self._k), np.inf, complex)
-        radius, active = np.full(len(ids), np.inf), np.arange(len(ids))
-        for leaves in np.argsort(leaf_distances, axis=1).T:
-            active = active[leaf_distances[active, leaves[active]] <= radius[active]]
-            if not len(active):
-                break
-            rows, offsets = self._rows[leaves[active]], self._points[leaves[active]] - points[active, None]
-            is_near = np.einsum("qrp,qrp->qr", offsets, offsets) <= radius[active, None]
-            query, place = np.nonzero(is_near & (rows >= 0) & (self._ids[rows] != ids[active, None]))
-            row = rows[query, place]
-            loss = -np.einsum("cd,cd->c", queries[active[query]], self._vectors[row])
-            self.verified += len(row)
-
-            enters = loss <= best[active[query], -1].real
-            changed, query = np.unique(query[enters], return_inverse=True)
-            offers, changed = np.full((len(changed), rows.shape[1]), np.inf, complex), active[changed]
-            offers[query, place[enters]] = loss[enters] + 1j * row[enters]
+        best, radius = np.full((len(ids), self._k), np.inf, complex), np.full(len(ids), np.inf)
+        for step, (leaf, rows) in product(range(steps.max() + 1), enumerate(self._leaves)):
+            met = np.flatnonzero((steps[leaf] == step) & (box_distances[leaf] <= radius))
+            met = met[_nearest_distances(points[met], self._points[rows]) <= radius[met]]
+            self.verified += len(met) * len(rows)
+            to_beat = -best[met, -1].real - _NOISE * greatest[met]
+            query, place = np.nonzero(queries[met] @ self._vectors[rows].T >= to_beat[:, None])
+            if not len(query):
+                continue
+            # Scores are summed anew, in one fixed order, so that equal vectors tie to the last bit.
+            query, row = met[query], rows[place]
+            loss = np.where(
+                ids[query] == self._ids[row], np.inf, -np.einsum("cd,cd->c", queries[query], self._vectors[row])
+            )
+            changed, query = np.unique(query, return_inverse=True)
+            offers = np.full((len(changed), len(rows)), np.inf, complex)
+            offers[query, place] = loss + 1j * row
             best[changed] = np.sort(np.hstack([best[changed], offers]), axis=1, kind="stable")[:, : self._k]
-            kth_distance = 2 + 2 * best[changed, -1].real / (norms[changed] * self._scale)
-            radius[changed] = self._stretch * (kth_distance + _NOISE)
+            radius[changed] = self._stretch * (2 + 2 * best[changed, -1].real / greatest[changed] + _NOISE)
         query, place = np.nonzero(best.real < np.inf)
         return ids[query], self._ids[best[query, place].imag.astype(int)], 0.0 - best[query, place].real
 
 
+def _box_distances(points: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to the bounding box of ``members``."""
+    return ((points - points.clip(members.min(axis=0), members.max(axis=0))) ** 2).sum(axis=1)
+
+
+def _nearest_distances(points: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to the nearest of ``members``."""
+    return ((members**2).sum(axis=1)[:, None] - 2 * members @ points.T).min(axis=0) + (points**2).sum(axis=1)
+
+
 def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     """Split ``rows`` at the median of their widest coordinate until they fit a leaf."""
     if len(rows) <= _LEAF_ROWS:
@@ -169,7 +182,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, search: Search) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(block) and len(shard):
         tree, (ids, queries) = ProjectedTree(*_by_id(shard), search), _by_id(block)
-        step = max(_STEP_VALUES // (_LEAF_ROWS * max(queries.shape[1], search.projections)), 1)
+        step = max(_STEP_VALUES // (_LEAF_ROWS * queries.shape[1]), 1)
         found += [tree.search(ids[at : at + step], queries[at : at + step]) for at in range(0, len(ids), step)]
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
