@@ -17,6 +17,7 @@ hashes: 64 bits among the spans of one 64-bit anchor, and 96 bits among windows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ _SPAN = "id bigint, variant bigint, start int, count int, name bigint, words big
 _OPEN, _REPEAT, _CONTESTED = 0, 1, 2
 _CUT = "struct<n_words: bigint, n_removed: bigint, spans: array<struct<start: bigint, stop: bigint>>, text: string>"
 _COMBINE_BYTES = 8 * 2**20
+_STRETCH_WORDS = 2**17
 
 
 def find_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -82,8 +84,8 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
     def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_order(batches):
-            found = [_anchored_spans(batch["text"][part], part.start, window) for part in by_length(batch["text"])]
-            yield _settle_batch(batch, *map(np.concatenate, zip(*found)))
+            found = (_anchored_spans(batch["text"][part], part.start, window) for part in by_length(batch["text"]))
+            yield _settle_batch(batch, *map(np.concatenate, zip(*chain.from_iterable(found))))
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_order(batches):
@@ -129,22 +131,27 @@ def _in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.take(order[run_heads(ids[order], variants[order])])
 
 
-def _anchored_spans(texts: pa.Array, first_row: int, window: int) -> tuple[np.ndarray, ...]:
-    """The runs of windows with one anchor: their row, start and count, the anchor, and a hash of their words."""
+def _anchored_spans(texts: pa.Array, first_row: int, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of windows with one anchor: their row, start and count, the anchor, and a hash of their words.
+
+    An anchor depends on its window alone, so a very long text is recompressed a stretch at a time.
+    """
     words = split_words(texts)
-    hashes = words.hashes()
-    phrases = Phrases(hashes)
-    symbols, chosen = choose_anchors(hashes, window)
-    places = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window + 1, 0))
-    chosen = chosen.take(places)
-    heads = np.flatnonzero(run_heads(chosen) | (chosen < 0))
-    start, count, chosen = places[heads], np.diff(heads, append=len(places)), chosen[heads]
-    content = phrases(start, start + count + window - 1)
-    # A window without a symbol is its own anchor. A symbol is named with its context, which makes it rarer.
-    anchor, symbols = content.copy(), symbols.take(chosen[chosen >= 0])
-    anchor[chosen >= 0] = symbols.name ^ phrases(symbols.low, symbols.high)
-    row = np.searchsorted(words.bounds, start, side="right") - 1
-    return first_row + row, start - words.bounds[row], count, anchor, content
+    all_hashes = words.hashes()
+    all_places = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window + 1, 0))
+    for first in range(0, len(all_hashes) + 1, _STRETCH_WORDS):
+        hashes = all_hashes[first : first + _STRETCH_WORDS + window]
+        places = all_places[slice(*np.searchsorted(all_places, [first, first + _STRETCH_WORDS]))] - first
+        phrases, (symbols, chosen) = Phrases(hashes), choose_anchors(hashes, window)
+        chosen = chosen.take(places)
+        heads = np.flatnonzero(run_heads(chosen) | (chosen < 0))
+        start, count, chosen = places[heads], np.diff(heads, append=len(places)), chosen[heads]
+        content = phrases(start, start + count + window - 1)
+        # A window without a symbol is its own anchor. A symbol is named with its context, which makes it rarer.
+        anchor, symbols = content.copy(), symbols.take(chosen[chosen >= 0])
+        anchor[chosen >= 0] = symbols.name ^ phrases(symbols.low, symbols.high)
+        row = np.searchsorted(words.bounds, first + start, side="right") - 1
+        yield first_row + row, first + start - words.bounds[row], count, anchor, content
 
 
 def _single_windows(batch: pa.RecordBatch, first_row: int, window: int) -> tuple[np.ndarray, ...]:

@@ -1,7 +1,6 @@
 """Toxicity from maximum-scoring segments, so that a short toxic passage is not diluted by a long text.
 
-1. Labelled documents give each token its log-odds of being toxic, smoothed by a Dirichlet prior that
-   expects the same distribution in both classes. Tokens too rare to judge are pooled by their stem.
+1. Labelled documents give each token its log-odds of being toxic, smoothed by a Dirichlet prior.
 2. One linear scan finds every maximal-scoring segment of a text.
 3. In clean text, segments that reach a score ``s`` occur at a rate ``K * exp(-lambda * s)`` per token,
    so the best one follows an extreme-value law (Karlin and Altschul, 1990). That gives each passage a
@@ -15,7 +14,6 @@ The constants of steps 3 and 4 are fitted on documents scanned with lexicons tha
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,20 +23,15 @@ from pyspark.sql import functions as F
 
 from spate.llm.arrays import Phrases, as_lists, by_length, mix
 from spate.llm.documents import DOCUMENT_KEY, doc_id, keyed, text, whole_row
-from spate.llm.segments import SCAN, TOKEN_COST, Lexicon, Tokens
+from spate.llm.lexicon import FOLDS, learn_lexicons
+from spate.llm.segments import SCAN, Lexicon, Tokens
 from spate.runtime import materialize
 
 SIGNIFICANCE = 0.05
 
-_FOLDS = 4
-# The Dirichlet prior, in documents per token, which it divides between the classes by their sizes.
-_PRIOR_COUNT = 2.0
-# A token counts in full once its counts are this many nats likelier than under the prior's expectation.
-_CONVINCING = 8.0
-# Log-odds that differences in language, topic or length explain; a token scores what it has beyond them.
-_INCIDENTAL = 1.0
+_CENSORED_SCORE = 10.0
 _COPY_HASHES = 3
-_COUNT_BYTES = 8 * 2**20
+_CURVE_STEPS = 2000
 # The intercept and slope of the logistic curve where labels say nothing, and how firmly they are held.
 _PRIOR_CURVE, _PRIOR_PRECISION = (-2.0, 2.0), (0.1, 1.0)
 
@@ -110,7 +103,7 @@ def fit_toxicity(
     both kinds no token stands out, and all texts get one score.
     """
     examples = _examples(documents, labels, max_labelled)
-    *unseen, lexicon = _lexicons(examples, max_tokens)
+    *unseen, lexicon = learn_lexicons(examples, max_tokens)
     scans = materialize(examples.select("toxic", _scan(unseen, F.col("fold")).alias("scan")))
     tail = _fit_tail(scans.where("toxic = 0"))
     points = scans.groupBy(F.round(F.log1p(tail.evidence(F.col("scan"))), 2).alias("evidence"), "toxic").count()
@@ -118,7 +111,7 @@ def fit_toxicity(
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """The ``text``, ``toxic`` and ``fold`` of the sampled documents that are not near copies of earlier ones.
+    """The ``text``, ``toxic`` and ``fold`` of the sampled documents, with one of each set of near copies.
 
     A text with thousands of copies would otherwise pass its label on to all its words.
     """
@@ -142,57 +135,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
         .agg(F.min("variant").alias("variant"))
     )
     examples = texts.join(F.broadcast(materialize(originals)), DOCUMENT_KEY)
-    return examples.select("text", "toxic", F.pmod("variant", F.lit(_FOLDS)).cast("int").alias("fold"))
-
-
-def _lexicons(examples: DataFrame, max_tokens: int) -> list[Lexicon]:
-    """For each fold a lexicon from the other folds, and lastly one from all."""
-    cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
-    counts = examples.mapInArrow(_count_tokens, ", ".join(f"{name} bigint" for name in ["token", "stem", *cells]))
-    counts = materialize(counts.groupBy("token", "stem").agg(*[F.sum(cell).alias(cell) for cell in cells]))
-    totals = [total or 0 for total in counts.agg(*map(F.sum, cells)).first()]
-
-    def without(fold: int, values: list, toxic: int) -> Column | int:
-        return sum(values[2 * other + toxic] for other in range(_FOLDS) if other != fold)
-
-    def view(fold: int) -> Column:
-        share = (without(fold, totals, 1) + 1) / (without(fold, totals, 0) + without(fold, totals, 1) + 2)
-        clean, toxic = (without(fold, [F.col(cell) for cell in cells], label) for label in (0, 1))
-        return F.struct(
-            F.lit(fold).alias("fold"), F.lit(share).alias("share"), clean.alias("clean"), toxic.alias("toxic")
-        )
-
-    tokens = counts.select("token", "stem", F.inline(F.array(*map(view, range(_FOLDS + 1)))))
-    undecided = tokens.where(_support() < _CONVINCING).groupBy(F.col("stem").alias("token"), "fold", "share")
-    stems = undecided.agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") > 0).alias("n")
-    )
-    stems = stems.where("n > 1").select("token", "fold", _log_odds().alias("log_odds")).where(
-        F.col("log_odds") > 2 * TOKEN_COST
-    )
-    stems = materialize(stems)
-    tokens = tokens.select("token", "stem", "fold", _log_odds().alias("own")).where(F.col("own") > 2 * TOKEN_COST)
-    tokens = tokens.join(stems.withColumnRenamed("token", "stem").hint("merge"), ["stem", "fold"], "left")
-    entries = materialize(tokens.select("token", "fold", F.greatest("own", "log_odds").alias("log_odds")).union(stems))
-    strongest = entries.orderBy(F.desc("log_odds"), "token", "fold").limit(max_tokens * (_FOLDS + 1)).toArrow()
-    hashes, folds, log_odds = (column.to_numpy() for column in strongest.columns)
-    return [
-        Lexicon(hashes[folds == fold][:max_tokens], log_odds[folds == fold][:max_tokens]) for fold in range(_FOLDS + 1)
-    ]
-
-
-def _support() -> Column:
-    """The log-likelihood ratio of a token's counts ``toxic`` and ``clean`` against the expected ``share``."""
-    return F.expr(
-        "if(toxic > 0, toxic * ln(toxic / ((toxic + clean) * share)), 0)"
-        " + if(clean > 0, clean * ln(clean / ((toxic + clean) * (1 - share))), 0)"
-    )
-
-
-def _log_odds() -> Column:
-    """A token's smoothed log-odds beyond the incidental, weighed by how sure it is that they are not chance."""
-    smoothed = F.expr(f"ln((toxic / share + {_PRIOR_COUNT}D) / (clean / (1 - share) + {_PRIOR_COUNT}D))")
-    return (smoothed - _INCIDENTAL) / (1 + F.exp(_CONVINCING - _support()))
+    return examples.select("text", "toxic", F.pmod("variant", F.lit(FOLDS)).cast("int").alias("fold"))
 
 
 def _scan(lexicons: list[Lexicon], choice: Column) -> Column:
@@ -209,11 +152,16 @@ def _scan(lexicons: list[Lexicon], choice: Column) -> Column:
 
 
 def _fit_tail(clean: DataFrame) -> Tail:
-    """Maximum-likelihood constants, after adding one segment of score 1 so that they are always defined."""
-    scores = F.aggregate("scan.passages.score", F.lit(0.0), lambda total, more: total + more)
-    sums = F.sum("scan.n_tokens"), F.sum(F.size("scan.passages")), F.sum(scores.cast("decimal(28, 6)"))
-    tokens, segments, score = (float(total or 0) + 1 for total in clean.agg(*sums).first())
-    return Tail(segments / tokens, segments / score)
+    """Maximum-likelihood constants, after adding one segment of score 1 so that they are always defined.
+
+    Scores are censored, so that a few mislabelled or endlessly repetitive texts do not flatten the tail.
+    """
+    scores = F.col("scan.passages.score")
+    censored = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.least(score, F.lit(_CENSORED_SCORE)))
+    below = F.filter(scores, lambda score: score < _CENSORED_SCORE)
+    sums = map(F.sum, ["scan.n_tokens", F.size(scores), F.size(below), censored.cast("decimal(28, 6)")])
+    tokens, segments, observed, score = (float(total or 0) + 1 for total in clean.agg(*sums).first())
+    return Tail(segments / tokens, observed / score)
 
 
 def _fit_curve(points: np.ndarray) -> tuple[float, float]:
@@ -222,11 +170,9 @@ def _fit_curve(points: np.ndarray) -> tuple[float, float]:
     The steps use a bound on the curvature, with which they cannot overshoot when the classes are apart.
     """
     evidence, toxic, count = points.T
-    inputs, prior, precision = (
-        np.column_stack([np.ones(len(points)), evidence]), np.array(_PRIOR_CURVE), np.diag(_PRIOR_PRECISION)
-    )
-    curve = prior
-    for _ in range(2000):
+    inputs, precision = np.column_stack([np.ones(len(points)), evidence]), np.diag(_PRIOR_PRECISION)
+    curve = prior = np.array(_PRIOR_CURVE)
+    for _ in range(_CURVE_STEPS):
         margin = np.maximum(np.abs(inputs @ curve), 1e-6)
         curvature = count * np.tanh(margin / 2) / (2 * margin)
         curve = np.linalg.solve(
@@ -235,24 +181,6 @@ def _fit_curve(points: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), max(float(curve[1]), 0.0)
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per distinct token of each slice of examples: how many texts hold it, by fold and label."""
-    for batch in batches:
-        cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        for part in by_length(batch["text"], _COUNT_BYTES):
-            tokens = Tokens.of(batch["text"][part])
-            coded = pa.array(tokens.hashes).dictionary_encode()
-            codes, stems = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
-            stems[codes] = tokens.stems
-            held = np.sort(codes << 32 | tokens.words.owners())
-            held = held[np.diff(held, prepend=-1) > 0]
-            counts = np.bincount(
-                (held >> 32) * 2 * _FOLDS + cells[part][held & 2**32 - 1], minlength=len(stems) * 2 * _FOLDS
-            )
-            columns = {f"cell_{cell}": counts[cell :: 2 * _FOLDS].copy() for cell in range(2 * _FOLDS)}
-            yield pa.record_batch({"token": coded.dictionary, "stem": stems} | columns)
-
-
 def _min_hashes(texts: pa.Array) -> pa.Array:
     """A few independent minimum hashes over each text's runs of five tokens."""
     tokens = Tokens.of(texts)

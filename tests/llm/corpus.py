@@ -34,7 +34,7 @@ CLASHING = [
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pé rä si tö vu".split()
 _TRICKY = [
-    *"It's we'll I'M don't a.b,c! ?! ... 12 345.6 ÉCOLE e\u0301 \u0301 ΟΔΟΣ İ 漢字 🙂".split(" "),
+    *"It's we'll I'M don't a.b,c! ?! ... 12 345.6 ÉCOLE e\u0301 \u0301 ΟΔΟΣ İ Яёж ÞßÿŸ× 漢字 🙂".split(" "),
     *"\x00 \x1c <|endoftext|> <|startoftext|>".split(" "),
     *[" "] * 8,
     *[

@@ -62,6 +62,12 @@ def test_exactly_the_covered_words_go(spark, settings, window, batch_rows):
     assert all(sum(stop - start for start, stop in row.spans) == row.n_removed for row in found)
 
 
+def test_a_very_long_text_that_repeats_itself(spark):
+    half = prose(random.Random(15), 140_000)
+    found = find_repeats(documents(spark, [(1, " ".join([*half, "middle", *half, "end"]), "a")])).first()
+    assert found.spans == [(140_001, 280_001)] and found.text == " ".join([*half, "middle", "end"])
+
+
 def test_documents_keep_their_columns_and_their_layout(spark):
     passage = " ".join(prose(random.Random(2), 25))
     rows = [(1, f" {passage}\n", "a"), (2, f"Über\n\n{passage} the  end", "b"), (3, passage, "a"), (4, None, None)]
