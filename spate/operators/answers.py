@@ -13,6 +13,7 @@ from spate.functions.geometry import SHAPE_KEY, shape_key
 from spate.grid import MAP_KEY
 from spate.layer import Layer
 from spate.operators import inundation, points, render
+from spate.operators.cells import extreme_cells
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.scenarios import each_level
@@ -22,7 +23,7 @@ from spate.operators.skew import lookup
 def elevation_ranges(requests: DataFrame, layer: Layer) -> DataFrame:
     """``min_elevation`` and ``max_elevation`` inside each request's ``geom``; null without valid cells."""
     keyed = requests.withColumns(shape_key())
-    cells = Cover.of(_shapes(keyed, SHAPE_KEY), SHAPE_KEY, layer).cells()
+    cells = extreme_cells(Cover.of(_shapes(keyed, SHAPE_KEY), SHAPE_KEY, layer).pieces())
     ranges = cells.groupBy(*SHAPE_KEY).agg(*aggregates(min_elevation="min(elevation)", max_elevation="max(elevation)"))
     return lookup(keyed.select("request_id", *SHAPE_KEY), ranges, SHAPE_KEY, "left", by=["request_id"]).drop(*SHAPE_KEY)
 

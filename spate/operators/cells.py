@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spate.functions import masks
 from spate.functions.numeric import finite_or_null, is_finite
-from spate.grid import BLOCK, BLOCK_BITS, BLOCK_CELLS, BLOCK_KEY, TILE_KEY
+from spate.grid import BLOCK, BLOCK_BITS, BLOCK_CELLS, BLOCK_KEY, CELL_KEY, TILE_KEY
 from spate.layer import Layer
-from spate.operators.columns import aggregates
+from spate.operators.columns import aggregates, compute_once
 from spate.operators.rasterize import rasterize, unite
 from spate.operators.tasks import map_rows
 
@@ -54,6 +55,20 @@ def masked_cells(pieces: DataFrame) -> DataFrame:
     return cells.where(is_finite("elevation"))
 
 
+def extreme_cells(pieces: DataFrame) -> DataFrame:
+    """Enough of :func:`masked_cells` to hold the lowest and the highest ``elevation`` of each row.
+
+    Of a block that is wholly inside and has no odd value, only those two become rows.
+    """
+    ends = F.when(F.col("mask") == masks.full(), F.array(F.array_min("cells"), F.array_max("cells")))
+    has_ends = is_finite(F.col("ends")[0]) & is_finite(F.col("ends")[1])
+    stand_in = {"mask": F.array(F.lit(0b11)), "cells": F.col("ends")}
+    reduced = compute_once(pieces, {"ends": ends}).withColumns(
+        {name: F.when(has_ends, value).otherwise(F.col(name)) for name, value in stand_in.items()}
+    )
+    return masked_cells(reduced).drop("ends", "place", *CELL_KEY)
+
+
 def with_block_key(cells: DataFrame) -> DataFrame:
     """Add ``block_col``, ``block_row`` and ``place`` to rows that have a cell key."""
     return cells.selectExpr(

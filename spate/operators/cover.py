@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spate.grid import BLOCK_KEY, Extent
 from spate.layer import Layer
-from spate.operators.cells import masked_cells
+from spate.operators.cells import extreme_cells, masked_cells
 from spate.operators.rasterize import rasterize
 from spate.operators.skew import pack_rows, with_each_pack
 from spate.runtime import materialize
@@ -77,7 +77,7 @@ class Cover:
 
     def lowest_ground(self) -> DataFrame:
         """The smallest elevation of each shape that has a valid cell, as ``datum``."""
-        return self.cells().groupBy(*self.keys).agg(F.min("elevation").alias("datum"))
+        return extreme_cells(self.pieces()).groupBy(*self.keys).agg(F.min("elevation").alias("datum"))
 
     def cells_with_datum(self) -> DataFrame:
         """Like :meth:`cells`, with the shape's lowest ground as ``datum``."""

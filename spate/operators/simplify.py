@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spate.operators.tasks import map_rows
+from spate.kernels.ragged import bounds_of, ranges
 
 HALF_CELL_DEGREES = 0.00005
 
@@ -19,36 +21,43 @@ def simplify_rings(zones: DataFrame, tolerance: float = HALF_CELL_DEGREES) -> Da
     ends and at least four points, and no further point could be dropped.
     """
 
-    def simplify(xs: np.ndarray, ys: np.ndarray):
-        kept = thin(xs + 1j * ys, tolerance)
-        yield len(xs), kept.astype(np.int32), xs[kept], ys[kept]
+    @F.arrow_udf("array<int>")
+    def kept_positions(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        points = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
+        positions, counts = thin(points, xs.value_lengths().to_numpy(), tolerance)
+        return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), positions.astype(np.int32))
 
     ring = ["zone_id", "polygon_idx", "ring_idx"]
-    rings = (
+    return (
         zones.selectExpr("zone_id", "posexplode(geom) AS (polygon_idx, rings)")
         .selectExpr("zone_id", "polygon_idx", "posexplode(rings) AS (ring_idx, points)")
-        .select(*ring, "points.x", "points.y")
+        .withColumn("kept_idxs", kept_positions("points.x", "points.y"))
+        .selectExpr(*ring, "size(points) AS points_before", "kept_idxs", "transform(kept_idxs, n -> points[n]) AS ring")
     )
-    outputs = "points_before int, kept_idxs array<int>, x array<double>, y array<double>"
-    thinned = map_rows(rings, simplify, ["x", "y"], outputs, ring)
-    return thinned.selectExpr("* EXCEPT (x, y)", "arrays_zip(x, y) AS ring")
 
 
-def thin(points: np.ndarray, tolerance: float) -> np.ndarray:
-    """The positions to keep of a ring of complex ``points``.
+def thin(points: np.ndarray, sizes: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The positions to keep, and their number, in each of some rings of complex ``points`` with these ``sizes``.
 
-    Each sweep tries every second kept point, so that the trials do not affect one another.
+    Each sweep tries every second kept point of all rings at once, so that the trials do not affect one another.
     """
-    kept, first, idle_sweeps = np.arange(len(points)), 1, 0
-    while idle_sweeps < 2 and len(kept) > _SMALLEST_RING:
-        tried = np.arange(first, len(kept) - 1, 2)
+    rings, positions = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
+    kept, counts, parity, idle_sweeps = np.arange(len(points)), sizes, 1, 0
+    while idle_sweeps < 2:
+        rank, count = ranges(np.zeros_like(counts), counts), np.repeat(counts, counts)
+        tried = np.flatnonzero((rank % 2 == parity) & (rank > 0) & (rank < count - 1))
         before, after = kept[tried - 1], kept[tried + 1]
         starts, stops = np.repeat(points[before], after - before), np.repeat(points[after], after - before)
-        errors = np.maximum.reduceat(_distance(points[before[0] : after[-1]], starts, stops), before - before[0])
-        allowed = min(np.count_nonzero(errors <= tolerance), len(kept) - _SMALLEST_RING)
-        kept = np.delete(kept, tried[np.argsort(errors, kind="stable")[:allowed]])
-        first, idle_sweeps = 3 - first, 0 if allowed else idle_sweeps + 1
-    return kept
+        distances = _distance(points[ranges(before, after - before)], starts, stops)
+        errors = np.maximum.reduceat(distances, bounds_of(after - before)[:-1])
+        # Within each ring the smallest errors go first, for as long as it has points to spare.
+        ring = rings[kept[tried]]
+        order, turn = np.lexsort((errors, ring)), np.arange(len(ring)) - np.searchsorted(ring, ring)
+        dropped = tried[order][(errors[order] <= tolerance) & (turn < counts[ring] - _SMALLEST_RING)]
+        kept = np.delete(kept, dropped)
+        counts = np.bincount(rings[kept], minlength=len(sizes))
+        parity, idle_sweeps = 1 - parity, 0 if len(dropped) else idle_sweeps + 1
+    return positions[kept], counts
 
 
 def _distance(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
