@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from spate.llm.documents import DOCUMENT_KEY, WORD, doc_id, keyed, text, whole_row
 from spate.llm.ordering import numbered, with_total_before
-from spate.operators.columns import small_table
 from spate.operators.skew import lookup
 from spate.runtime import materialize
 
@@ -41,7 +40,7 @@ class Mix:
     ):
         size = F.regexp_count(text(), F.lit(WORD)).cast("bigint").alias("size")
         self._documents = documents
-        self._sized = numbered(keyed(documents, doc_id(), _queue(), size))
+        self._sized = numbered(keyed(documents, doc_id(), _queue(F.col("source")), size))
         sources = materialize(self._sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
         self.budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
         self._sources = materialize(_with_weight(sources, weights))
@@ -89,14 +88,14 @@ class Mix:
         Of rows that agree in id, text and source, one stands for all.
         """
         key = [*DOCUMENT_KEY, "queue"]
-        originals = keyed(self._documents, _queue(), whole_row()).dropDuplicates(key)
+        originals = keyed(self._documents, _queue(F.col("source")), whole_row()).dropDuplicates(key)
         taken = originals.join(self.draws().select(*key, "position").hint("merge"), key)
         return taken.orderBy("position").select("document.*")
 
 
-def _queue() -> Column:
+def _queue(source: Column) -> Column:
     """The source as a key that is never null, and that sorts a null source last."""
-    source = F.col("source").cast("string")
+    source = source.cast("string")
     return F.struct(source.isNull().alias("is_null"), source.alias("source")).alias("queue")
 
 
@@ -105,7 +104,9 @@ def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
     if not values or min(values) < 0:
         raise ValueError("Give at least one weight, and no negative one.")
     if isinstance(weights, Mapping):
-        given = small_table(sources.sparkSession, list(zip(weights, values)), "source string, weight double")
-        return sources.join(F.broadcast(given.select(_queue(), "weight")), "queue", "left").fillna(0.0, ["weight"])
+        queues = [_queue(F.lit(source)) for source in weights]
+        return sources.withColumn(
+            "weight", F.lit([0.0, *values])[F.array_position(F.array(*queues), F.col("queue")).cast("int")]
+        )
     ranked = with_total_before(sources, "rank", F.lit(1), ["queue"])
     return ranked.withColumn("weight", F.lit(values)[(F.col("rank") % len(values)).cast("int")]).drop("rank")

@@ -112,9 +112,8 @@ def _neighbourhoods(registers: DataFrame, rule: Rule) -> DataFrame:
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", band * step + 1, step)) for band in range(BUCKETS // width)
     ]
-    bands = materialize(registers.select("node", F.array(*keys).alias("keys"))).select(
-        "node", F.explode("keys").alias("bucket")
-    )
+    banded = materialize(registers.select("node", F.array(*keys).alias("keys")))
+    bands = banded.select("node", F.explode("keys").alias("bucket"))
     sizes = materialize(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     shared = materialize(lookup(bands, sizes, ["bucket"], by=["node"], like=sizes, weight="size"))
     homes = shared.groupBy("node").agg(
@@ -122,9 +121,7 @@ def _neighbourhoods(registers: DataFrame, rule: Rule) -> DataFrame:
     )
     homed = materialize(shared.join(homes.hint("merge"), "node"))
     joined = homed.groupBy("bucket").agg(F.max("home")["bucket"].alias("neighbourhood"))
-    return (
-        lookup(homed, joined, ["bucket"], by=["node"]).select("neighbourhood", "node", "centrality").distinct()
-    )
+    return lookup(homed, joined, ["bucket"], by=["node"]).select("neighbourhood", "node", "centrality").distinct()
 
 
 def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
@@ -219,7 +216,7 @@ def _merge_roots(
     bands = np.unique(bands.ravel(), return_inverse=True)[1].astype(np.int32).reshape(bands.shape)
     in_first_block = np.count_nonzero(blocks == blocks[0])
 
-    for member in range(in_first_block % len(roots) or 1, len(roots)):
+    for member in range(in_first_block if in_first_block < len(roots) else 1, len(roots)):
         others = np.flatnonzero(roots[: min(member, in_first_block)] != roots[member])
         others = others[(bands[others] == bands[member]).any(axis=1)]
         estimates = estimate_jaccard(registers[member], sizes[member], registers[others], sizes[others])

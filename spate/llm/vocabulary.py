@@ -1,6 +1,6 @@
 """Encoding texts in tasks with a ``tokenizers`` file, each distinct word only once per worker.
 
-Running a tokenizer costs a hundred times more than looking a word up. So texts are cut into *chunks*
+Running a tokenizer costs far more than looking a word up. So texts are cut into *chunks*
 at places that no token can span, and every Python worker remembers what it got for recent chunks.
 """
 
@@ -119,9 +119,8 @@ class Vocabulary:
             bounds = ids.offsets.to_numpy()[chunk_bounds]
             return as_binaries(np.insert(ids.flatten().to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-        return pa.chunked_array(
-            [ended(*part) for part in self.map_chunks(texts, chunk_ids)], pa.binary()
-        ).combine_chunks()
+        encoded = [ended(*part) for part in self.map_chunks(texts, chunk_ids)]
+        return pa.chunked_array(encoded, pa.binary()).combine_chunks()
 
 
 class _Memo:
@@ -131,8 +130,6 @@ class _Memo:
     """
 
     def __init__(self, work: Callable[[list[str]], pa.Array]):
-        # Spark gives a task one core; the tokenizer would start a thread for each core of the machine.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._work = work
         self._chunks, self._results = pa.array([], pa.binary()), work([])
 

@@ -5,10 +5,12 @@ import zlib
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from spate.llm.records import frame, payloads, read_records, write_records
 from spate.llm.vocabulary import tokenizer_file
+from spate.sources.files import Folder
 from tests.llm.brute import id_order
 from tests.llm.corpus import WORD_BPE, documents, ids_of, in_any_order, library_ids, odd_rows, tricky_texts
 
@@ -59,6 +61,20 @@ def test_shuffled_reads_follow_their_seed_and_skip_files_of_lost_tasks(spark, da
     assert sorted(first, key=lambda row: row.start) == stored
 
 
+def test_tasks_that_die_after_writing_a_file_can_be_retried(spark, tmp_path, monkeypatch):
+    write = Folder.write
+
+    def write_and_die(folder, name, content):
+        write(folder, name, content)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    monkeypatch.setattr(Folder, "write", write_and_die)
+    index = write_records(documents(spark, ROWS[:50]), str(tmp_path), tokenizer_file(WORD_BPE), end_id=1)
+    assert len(list((tmp_path / "records").iterdir())) > index.select("file").distinct().count()
+    assert [row.doc_id for row in read_records(spark, str(tmp_path)).collect()] == list(range(50))
+
+
 def test_a_shortened_file_fails_the_read_and_a_used_folder_the_write(spark, dataset):
     next((dataset / "records").iterdir()).write_bytes(b"")
     with pytest.raises(PythonException, match="damaged"):
