@@ -16,8 +16,7 @@ hashes: 64 bits among the spans of one 64-bit anchor, and 96 bits among windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +47,7 @@ def find_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     Null and empty texts have no words. Null ids come after all others, and different texts with one
     id are ordered by their hash. Rows equal in id and text are one document, and each gets its result.
     """
-    return _with_cut(documents, keyed(documents, text()), window).select(id_from_key(), "cut.*")
+    return _with_cut(keyed(documents, text()), window).select(id_from_key(), "cut.*")
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -56,41 +55,36 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     ``n_chars``, if there is such a column, follows the text. Documents that lose nothing stay as they are.
     """
-    cut = _with_cut(documents, keyed(documents, whole_row()), window, "document.text")
-    shortened = F.col("document").withField("text", F.col("cut.text"))
+    # The text travels beside the other columns, where only whether it was null stays.
+    others = whole_row().withField("text", F.substring("text", 1, 0)).alias("document")
+    cut = _with_cut(keyed(documents, text(), others), window)
+    result = F.col("document").withField("text", F.concat("document.text", "cut.text"))
     if "n_chars" in documents.columns:
-        shortened = shortened.withField("n_chars", F.length("cut.text").cast(documents.schema["n_chars"].dataType))
-    result = F.when(F.col("cut.n_removed") == 0, F.col("document")).when(
-        F.expr("cut.n_removed < cut.n_words"), shortened
-    )
+        n_chars = F.length("cut.text").cast(documents.schema["n_chars"].dataType)
+        result = result.withField(
+            "n_chars", F.when(F.col("cut.n_removed") > 0, n_chars).otherwise(F.col("document.n_chars"))
+        )
+    stays = F.expr("cut.n_removed < cut.n_words OR cut.n_words = 0")
     # A filter would be pushed below the cut and repeat it.
-    return cut.select(F.inline(F.array_compact(F.array(result))))
+    return cut.select(F.inline(F.when(stays, F.array(result))))
 
 
-def _with_cut(documents: DataFrame, rows: DataFrame, window: int, content: str = "text") -> DataFrame:
-    """Add the struct ``cut`` to keyed ``rows`` of the documents, whose texts are in ``content``."""
+def _with_cut(texts: DataFrame, window: int) -> DataFrame:
+    """Add the struct ``cut`` to keyed texts."""
 
     @F.arrow_udf(_CUT)
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(texts[part], repeats[part], window) for part in by_length(texts)])
+    def cut(contents: pa.Array, repeats: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(contents[part], repeats[part], window) for part in by_length(contents)])
 
-    repeats = _repeated_windows(keyed(documents, text()), window)
-    marked = rows.join(repeats.hint("merge"), DOCUMENT_KEY, "left")
-    return marked.withColumn("cut", cut(F.coalesce(F.col(content).cast("string"), F.lit("")), "repeats"))
+    marked = texts.join(_repeated_windows(texts, window).hint("merge"), DOCUMENT_KEY, "left")
+    return marked.withColumn("cut", cut("text", "repeats"))
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Per document that has any: ``repeats``, the ranges of its windows that start earlier too."""
-
-    def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_order(batches):
-            found = (_anchored_spans(batch["text"][part], part.start, window) for part in by_length(batch["text"]))
-            yield _settle_batch(batch, *map(np.concatenate, zip(*chain.from_iterable(found))))
+    """Per document that has any: ``repeats``, the ranges of its windows that start earlier too.
 
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_order(batches):
-            found = [_single_windows(batch[part], part.start, window) for part in by_length(batch["text"])]
-            yield _settle_batch(batch, *map(np.concatenate, zip(*found)))
+    Contested texts are fetched with all their columns, so that this shares its shuffle with the cut.
+    """
 
     def gathered(condition: Column) -> Column:
         return F.collect_list(F.when(condition, F.struct("start", "count")))
@@ -102,7 +96,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         F.min("words").over(same_anchor) != F.max("words").over(same_anchor)
     )
     judged = materialize(
-        texts.mapInArrow(spans, _SPAN)
+        _settled(texts.select(*DOCUMENT_KEY, "text"), _anchored_spans, window)
         .repartition("name")
         .withColumn("is_repeat", is_repeat)
         .withColumn("matters", F.col("is_repeat") | is_contested)
@@ -112,8 +106,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     )
     contested = judged.where("size(contested) > 0").drop("repeats")
     verified = (
-        texts.join(contested.hint("merge"), DOCUMENT_KEY)
-        .mapInArrow(windows, _SPAN)
+        _settled(texts.join(contested.hint("merge"), DOCUMENT_KEY), _single_windows, window)
         .withColumn("is_repeat", is_repeat)
         .where("is_repeat")
         .select(*DOCUMENT_KEY, F.array(F.struct("start", "count")).alias("repeats"))
@@ -122,21 +115,31 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     return both.groupBy(*DOCUMENT_KEY).agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
 
 
-def _in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of bounded size, each with its distinct documents from earliest to latest."""
-    for batch in batches:
-        ids, variants = (batch[name].to_numpy() for name in DOCUMENT_KEY)
-        for part in by_length(batch["text"], _COMBINE_BYTES):
-            order = part.start + np.lexsort((variants[part], ids[part]))
-            yield batch.take(order[run_heads(ids[order], variants[order])])
+def _settled(texts: DataFrame, find: Callable[[pa.RecordBatch, int], Iterator[tuple]], window: int) -> DataFrame:
+    """The spans that ``find`` makes of distinct texts, each judged against the others of its batch.
+
+    Sorting puts a batch's documents from earliest to latest, and gives a retried task the same batches.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (large[part] for large in batches for part in by_length(large["text"], _COMBINE_BYTES)):
+            batch = batch.filter(run_heads(*(batch[name].to_numpy() for name in DOCUMENT_KEY)))
+            found = [
+                (part.start + row, *rest)
+                for part in by_length(batch["text"])
+                for row, *rest in find(batch[part], window)
+            ]
+            yield _settle_batch(batch, *map(np.concatenate, zip(*found)))
 
+    return texts.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(run, _SPAN)
 
-def _anchored_spans(texts: pa.Array, first_row: int, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+
+def _anchored_spans(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The runs of windows with one anchor: their row, start and count, the anchor, and a hash of their words.
 
     An anchor depends on its window alone, so a very long text is recompressed a stretch at a time.
     """
-    words = split_words(texts)
+    words = split_words(batch["text"])
     all_hashes = words.hashes()
     all_places = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window + 1, 0))
     for first in range(0, len(all_hashes) + 1, _STRETCH_WORDS):
@@ -151,17 +154,17 @@ def _anchored_spans(texts: pa.Array, first_row: int, window: int) -> Iterator[tu
         anchor, symbols = content.copy(), symbols.take(chosen[chosen >= 0])
         anchor[chosen >= 0] = symbols.name ^ phrases(symbols.low, symbols.high)
         row = np.searchsorted(words.bounds, first + start, side="right") - 1
-        yield first_row + row, first + start - words.bounds[row], count, anchor, content
+        yield row, first + start - words.bounds[row], count, anchor, content
 
 
-def _single_windows(batch: pa.RecordBatch, first_row: int, window: int) -> tuple[np.ndarray, ...]:
+def _single_windows(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The contested windows, each as a span of its own that is named by its words."""
     words = split_words(batch["text"])
     row, start, count = _window_ranges(batch["contested"])
     row, start = np.repeat(row, count), ranges(start, count)
     place, hashes = words.bounds[row] + start, words.hashes()
     name, check = Phrases(hashes)(place, place + window), Phrases(mix(hashes))(place, place + window) >> 32
-    return first_row + row, start, np.ones_like(start), name, check
+    yield row, start, np.ones_like(start), name, check
 
 
 def _settle_batch(
@@ -170,7 +173,7 @@ def _settle_batch(
     """Judge spans, given from earliest to latest, against the others of their batch.
 
     One span keeps each name and takes the batch's verdict to the other batches. The rest are settled,
-    and get names of their own so that they scatter.
+    and get names of their own so that they scatter. Repeats that follow one another become one row.
     """
     order = np.lexsort((words, name))
     opens_name, opens_words = run_heads(name[order]), run_heads(name[order], words[order])
@@ -182,8 +185,12 @@ def _settle_batch(
     settled = order[~opens_name]
     name[settled] = mix(mix((ids ^ variants)[settled].astype(np.uint64)) + start[settled].astype(np.uint64) * GOLDEN)
     words[settled] = 0
-    columns = {"id": ids, "variant": variants, "start": start.astype(np.int32), "count": count.astype(np.int32)}
-    return pa.record_batch(columns | {"name": name.view(np.int64), "words": words.view(np.int64), "verdict": verdict})
+    is_repeat = verdict == _REPEAT
+    heads = np.flatnonzero(run_heads(row, start - bounds_of(count)[:-1], is_repeat) | ~is_repeat)
+    place = {"id": ids[heads], "variant": variants[heads], "start": start[heads].astype(np.int32)}
+    place["count"] = np.add.reduceat(count, heads, dtype=np.int32)
+    hashes = {"name": name[heads].view(np.int64), "words": words[heads].view(np.int64)}
+    return pa.record_batch(place | hashes | {"verdict": verdict[heads]})
 
 
 def _window_ranges(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
