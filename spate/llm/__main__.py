@@ -17,6 +17,7 @@ REPORTS = (
     queries.token_counts,
     queries.token_records,
     queries.shard_placement,
+    queries.document_anchors,
     queries.nearest_embeddings,
 )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spate.llm.documents import DOCUMENT_KEY, WORD, doc_id, keyed, text, whole_row
 from spate.llm.ordering import numbered, with_total_before
+from spate.operators.columns import each
 from spate.operators.skew import lookup
 from spate.runtime import materialize
 
@@ -48,9 +49,7 @@ class Mix:
 
     def draws(self) -> DataFrame:
         """One row for each time a document is taken, with the ``position`` of its first word in the mix."""
-        epochs = self._sized.where("size > 0").withColumn(
-            "epoch", F.expr(f"explode(sequence(1, {self._max_epochs:d}))")
-        )
+        epochs = self._sized.where("size > 0").withColumn("epoch", each("1", f"{self._max_epochs:d}"))
         shuffled = epochs.withColumn("lot", F.xxhash64(F.lit(self._seed), "epoch", *DOCUMENT_KEY))
         weighted = lookup(shuffled, self._sources.where("weight > 0"), ["queue"], by=["row"])
         queued = with_total_before(weighted, "sent", "size", ["epoch", "lot", "row"], by=["queue"])
@@ -69,17 +68,14 @@ class Mix:
         wanted = with_total_before(wanted, "full", "most", ["runs_out", "queue"])
         wanted = with_total_before(wanted, "full_weight", "weight", ["runs_out", "queue"])
         open_weight = F.greatest(sources.agg(F.sum("weight")).scalar() - F.col("full_weight"), "weight")
-        level = wanted.select(
-            ((self.budget - F.col("full")) / open_weight).alias("level")
-        ).agg(F.max("level")).first()[0]
+        levels = wanted.select(((self.budget - F.col("full")) / open_weight).alias("level"))
+        level = levels.agg(F.max("level")).first()[0]
         return sources.withColumn("target", F.least("most", F.col("weight") * (level or 0.0))).drop("most")
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``size`` in words, ``source_size``, ``target``, the words ``taken`` and ``source``."""
         taken = self.draws().groupBy("row").agg(F.sum("size").alias("taken"))
-        rows = lookup(self._sized, self.targets(), ["queue"], by=["row"]).join(
-            taken.hint("merge"), "row", "left"
-        )
+        rows = lookup(self._sized, self.targets(), ["queue"], by=["row"]).join(taken.hint("merge"), "row", "left")
         return rows.fillna(0, ["taken"]).select("doc_id", "size", "source_size", "target", "taken", "queue.source")
 
     def documents(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spate.llm.fingerprints import fingerprint
 from spate.llm.mixing import Mix
 from spate.llm.near_duplicates import Rule, find_near_duplicates
 from spate.llm.neighbours import Search, nearest
@@ -66,6 +67,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(embeddings.where("vec_id % 20 = 0"), embeddings, Search(k=20))
 
 
+def document_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """The closed syncmers of each document, by which it can be compared and aligned with others."""
+    return fingerprint(table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is too long for a short context."""
     counts = count_tokens(table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
