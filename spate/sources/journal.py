@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spate.operators.columns import aggregates
 from spate.runtime import materialize, shuffle_partitions, unique_name
@@ -76,7 +77,7 @@ class KeyedTable:
         fan_in: int = 8,
     ):
         self.journal = journal
-        self._schema = f"{schema}, version bigint"
+        self._schema = StructType.fromDDL(f"{schema}, version bigint")
         self._keys = keys
         self._combine = combine
         self._parts = parts or _PARTS_PER_TASK * shuffle_partitions(journal.spark)
@@ -114,7 +115,8 @@ class KeyedTable:
         return [[] for _ in range(self._parts)] if entry is None else json.loads(entry.read("runs.json"))
 
     def _part(self, parts: int) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(parts))
+        keys = [F.col(key).cast(self._schema[key].dataType) for key in self._keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(parts))
 
     def _parts_of(self, rows: DataFrame, parts: int) -> list[int]:
         return [part for (part,) in rows.select(self._part(parts)).distinct().collect()]
