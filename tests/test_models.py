@@ -9,10 +9,12 @@ from spate.models.clusters import cluster_curves
 from spate.models.curves import least_squares
 from spate.operators.columns import small_table
 from spate.sources.dataset import Dataset
-from tests.support.frames import layer_of
+from tests.support.frames import cells_of, layer_of
 from tests.support.optima import least_class_error, least_logistic_error
+from tests.support.terrain import large_gaps
 
 LEVELS = np.arange(1, 21) / 2
+UNTRAINED = inpainting.TerrainModel((0.0,) * len(inpainting.FEATURES), {}, None, None)
 
 
 def test_logistic_fits_of_steps_terraces_and_flat_lines():
@@ -71,13 +73,20 @@ def test_enclosed_voids_of_any_size_are_filled_but_not_the_land_outside(spark):
         is_void[top : top + side, left : left + side] = True
     is_outside[200:400, 900:] = is_outside[150:450, 700:900] = is_outside[700:720, 100:120] = True
     blocks = layer_of(spark, np.where(is_void | is_outside, np.nan, cols / 4 - rows / 8), -2, -2).blocks
-    untrained = inpainting.TerrainModel((0.0,) * len(inpainting.FEATURES), {}, None, None)
-    filled = inpainting.inpaint(blocks.where("exists(cells, z -> NOT isnan(z) AND z IS NOT NULL)"), untrained).toArrow()
+    filled = inpainting.inpaint(blocks.where("exists(cells, z -> NOT isnan(z) AND z IS NOT NULL)"), UNTRAINED).toArrow()
     cols, rows = (filled[name].to_numpy() + 64 for name in ("cell_col", "cell_row"))
     np.testing.assert_array_equal(np.sort(rows * 1300 + cols), np.flatnonzero(is_void))
     np.testing.assert_allclose(filled["elevation"], cols / 4 - rows / 8, atol=1e-9)
 
 
+def test_ragged_voids_and_inlets_across_squares_are_told_apart(spark):
+    coarse = np.random.default_rng(3).random((40, 40)) < 0.38
+    ground = np.where(np.kron(coarse, np.ones((7, 7))), np.nan, 1.0)
+    filled = inpainting.inpaint(layer_of(spark, ground, -4, -7).blocks, UNTRAINED, inlet_width=7).collect()
+    expected = large_gaps({(col - 128, row - 224): z for (col, row), z in cells_of(ground).items()}, inlet_width=7)
+    assert sorted(row[:2] for row in filled) == sorted(expected)
+
+
 def test_inpainting_beats_interpolation_on_blocks_it_never_saw(spark, data_root):
     everything = Dataset(spark, str(data_root / "sf0.1")).table("base_blocks")
     is_hidden = "block_col % 6 = 0 AND block_row % 5 = 1"
@@ -95,6 +104,5 @@ def test_inpainting_beats_interpolation_on_blocks_it_never_saw(spark, data_root)
         return np.sqrt(np.mean([(filled[cell] - z) ** 2 for cell, z in truth.items() if cell in filled]))
 
     learned = inpainting.learn_terrain(blocks)
-    untrained = inpainting.TerrainModel(tuple(0.0 for _ in learned.weights), {}, None, None)
     assert learned.error < learned.first_guess_error
-    assert error(learned) < 0.85 * error(untrained)
+    assert error(learned) < 0.85 * error(UNTRAINED)
