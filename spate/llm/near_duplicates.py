@@ -7,7 +7,7 @@
    are not connected yet: first by their collision-corrected estimate, then exactly. It returns a link
    per member, never pairs. All blocks get their neighbourhood's most central member, which ties a
    large group of copies together in linear time.
-4. Members of a large neighbourhood that stay outside its main group are *strays*. Those with too many
+4. Members of a large neighbourhood that are not tied to its centre are *strays*. Those with too many
    shingles of their own provably have no partner. The others meet every block, so no link is lost.
 """
 
@@ -86,12 +86,13 @@ def _groups(documents: DataFrame, rule: Rule) -> DataFrame:
     texts = keyed(documents, doc_id(), text())
     sketches = numbered(texts.mapInArrow(lambda batches: _sketch_texts(batches, rule), _SKETCH))
     own = F.struct(*DOCUMENT_KEY, "doc_id")
-    earliest = F.min(F.struct(*DOCUMENT_KEY, "doc_id", "n_shingles", F.col("row").alias("node")))
-    nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(earliest.alias("earliest"))
-    nodes = materialize(nodes.select("digest", "earliest.*"))
+    earliest = F.min(F.struct(*DOCUMENT_KEY, "doc_id", "n_shingles", F.col("row").alias("node"), "buckets"))
+    banded = sketches.where("n_shingles > 0").withColumn("buckets", _band_keys(rule))
+    nodes = materialize(banded.groupBy("digest").agg(earliest.alias("earliest")).select("digest", "earliest.*"))
 
-    registers = sketches.selectExpr("row AS node", "registers").join(nodes.hint("merge"), "node", "left_semi")
-    members = _neighbourhoods(registers, rule).join(nodes.drop("digest", "doc_id").hint("merge"), "node")
+    bands = nodes.select("node", F.explode("buckets").alias("bucket"))
+    nodes = nodes.drop("buckets")
+    members = _neighbourhoods(bands).join(nodes.drop("digest", "doc_id").hint("merge"), "node")
     roots = _connect(materialize(members), texts.drop("doc_id"), rule)
 
     rooted = materialize(_with_root(nodes, roots))
@@ -101,19 +102,19 @@ def _groups(documents: DataFrame, rule: Rule) -> DataFrame:
     return rows.withColumn("first", F.coalesce("first", own))
 
 
-def _neighbourhoods(registers: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs of ``neighbourhood`` and ``node``, such that nodes with a common band have a common neighbourhood.
+def _band_keys(rule: Rule) -> Column:
+    """The bucket of each band of a sketch's registers."""
+    step = rule.band_width * REGISTER.itemsize
+    bands = [F.substring("registers", band * step + 1, step) for band in range(BUCKETS // rule.band_width)]
+    return F.array(*[F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)])
+
+
+def _neighbourhoods(bands: DataFrame) -> DataFrame:
+    """Pairs of ``neighbourhood`` and ``node``, such that nodes with a common bucket have a common neighbourhood.
 
     A node's home is its largest bucket, and a bucket joins the largest home of its members. The sizes
     of a node's buckets add up to its ``centrality``.
     """
-    width = rule.band_width
-    step = width * REGISTER.itemsize
-    keys = [
-        F.xxhash64(F.lit(band), F.substring("registers", band * step + 1, step)) for band in range(BUCKETS // width)
-    ]
-    banded = materialize(registers.select("node", F.array(*keys).alias("keys")))
-    bands = banded.select("node", F.explode("keys").alias("bucket"))
     sizes = materialize(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     shared = materialize(lookup(bands, sizes, ["bucket"], by=["node"], like=sizes, weight="size"))
     homes = shared.groupBy("node").agg(
@@ -127,63 +128,68 @@ def _neighbourhoods(registers: DataFrame, rule: Rule) -> DataFrame:
 def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     """The ``root`` of each ``node`` that confirmed links connect to a smaller one."""
     shapes = members.groupBy("neighbourhood").agg(
-        F.ceil(_cost() / rule.block_shingles).alias("blocks"),
+        _blocks_for(F.lit(True), rule).alias("blocks"),
         F.max(F.struct("centrality", "node"))["node"].alias("centre"),
     )
     members = lookup(members, shapes, ["neighbourhood"], by=["node"])
     members = members.join(texts.hint("merge"), DOCUMENT_KEY).dropDuplicates([*DOCUMENT_KEY, "neighbourhood"])
     members = materialize(members.select("neighbourhood", "node", "n_shingles", "blocks", "centre", "text"))
     blocks = F.expr("explode(if(node = centre, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))))")
-    tiles = members.withColumn("block", blocks).selectExpr(
-        "*", "block AS first_block", "block AS second_block", "node AS root"
-    )
-    roots = component_roots(_links(tiles, rule))
+    tiles = members.withColumn("block", blocks).withColumns({name: F.col("block") for name in _TILE[1:]})
+    links = materialize(_links(tiles.withColumn("root", F.col("node")), rule))
 
     crowded = members.where("blocks > 1")
-    if crowded.isEmpty():
-        return roots
-    return component_roots(roots.toDF("a", "b").union(_links(_stray_tiles(crowded, roots, rule), rule)))
+    if not crowded.isEmpty():
+        hopeful = _with_root(_without_loners(crowded, rule), links.toDF("neighbourhood", "node", "root"))
+        links = links.union(_links(_stray_tiles(materialize(hopeful), rule), rule))
+    return component_roots(links.select("a", "b"))
 
 
-def _stray_tiles(crowded: DataFrame, roots: DataFrame, rule: Rule) -> DataFrame:
-    """Tiles in which every block of a neighbourhood's strays meets each of its blocks."""
-    distinct = crowded.select("node", "text").dropDuplicates(["node"])
+def _without_loners(members: DataFrame, rule: Rule) -> DataFrame:
+    """The members that share enough of their shingles with any others to have a partner among them."""
+    distinct = members.select("node", "text").dropDuplicates(["node"])
     holders = distinct.mapInArrow(
         lambda batches: _shingle_holders(batches, rule), "shingle bigint, node bigint, holders bigint"
     )
     holders = holders.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
     unshared = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
     could_link = F.expr("n_shingles - coalesce(unshared, 0) + 1") > rule.threshold * F.col("n_shingles")
-    hopeful = materialize(_with_root(crowded, roots).join(unshared.hint("merge"), "node", "left").where(could_link))
+    return members.join(unshared.hint("merge"), "node", "left").where(could_link).drop("unshared")
+
 
-    groups = hopeful.groupBy("neighbourhood", "root").agg(_cost().alias("cost"))
-    shapes = groups.groupBy("neighbourhood").agg(
-        F.max(F.struct("cost", "root"))["root"].alias("main"),
-        F.ceil(F.max("cost") / rule.block_shingles).alias("main_blocks"),
-        F.ceil((F.sum("cost") - F.max("cost")) / rule.block_shingles).alias("stray_blocks"),
+def _stray_tiles(members: DataFrame, rule: Rule) -> DataFrame:
+    """Tiles in which every block of a neighbourhood's strays meets each of its blocks."""
+    is_stray = F.col("root") != F.col("centre")
+    shapes = members.groupBy("neighbourhood").agg(
+        _blocks_for(is_stray, rule).alias("stray_blocks"), _blocks_for(~is_stray, rule).alias("main_blocks")
     )
     return (
-        lookup(hopeful, shapes.where("stray_blocks > 0"), ["neighbourhood"], by=["node"])
+        lookup(members, shapes.where("stray_blocks > 0"), ["neighbourhood"], by=["node"])
         .withColumn("lot", F.xxhash64("node"))
         .selectExpr(
             "*",
-            "if(root = main, stray_blocks + pmod(lot, main_blocks), pmod(lot, stray_blocks)) AS block",
-            "explode(sequence(0L, stray_blocks + if(root = main, 0, main_blocks) - 1)) AS other",
+            "if(root = centre, stray_blocks + pmod(lot, main_blocks), pmod(lot, stray_blocks)) AS block",
+            "explode(sequence(0L, stray_blocks + if(root = centre, 0, main_blocks) - 1)) AS other",
         )
         .selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
     )
 
 
-def _cost() -> Column:
-    return F.sum(F.col("n_shingles") + _MEMBER_COST)
+def _blocks_for(chosen: Column, rule: Rule) -> Column:
+    """How many blocks the ``chosen`` members of a group fill."""
+    return F.ceil(F.sum(F.when(chosen, F.col("n_shingles") + _MEMBER_COST).otherwise(0)) / rule.block_shingles)
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.join(roots.hint("merge"), roots.drop("root").columns, "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def _links(tiles: DataFrame, rule: Rule) -> DataFrame:
-    """Edges ``a``-``b`` between the roots that each tile, which is one block or two, finds connected."""
+    """Per ``neighbourhood``: edges from a root ``a`` to the root ``b`` that a tile, of one block or two, ties it to.
+
+    Within one block, that is the centre for all who are connected to it.
+    """
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -193,22 +199,25 @@ def _links(tiles: DataFrame, rule: Rule) -> DataFrame:
                 yield from zip(zip(*tile), blocks, roots, sketch(shingles, bounds), np.split(shingles, bounds[1:-1]))
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tile in groupby(members(batches), itemgetter(0)):
+        for (neighbourhood, *_), tile in groupby(members(batches), itemgetter(0)):
             _, blocks, roots, registers, sets = zip(*tile)
             before = np.array(roots)
             after = _merge_roots(before, np.array(blocks), np.stack(registers), sets, rule)
             if (moved := before != after).any():
-                yield pa.record_batch({"a": before[moved], "b": after[moved]})
+                edges = {"neighbourhood": np.full_like(before, neighbourhood), "a": before, "b": after}
+                yield pa.record_batch(edges).filter(moved)
 
-    in_order = spread(tiles.select(*_TILE, "block", "root", "text"), *_TILE).sortWithinPartitions(*_TILE, "block")
-    return in_order.mapInArrow(link, "a bigint, b bigint")
+    tiles = spread(tiles.selectExpr(*_TILE, "block", "root", "root = centre AS leads", "text"), *_TILE)
+    in_order = tiles.sortWithinPartitions(*_TILE, "block", F.desc("leads"), "root")
+    return in_order.mapInArrow(link, "neighbourhood bigint, a bigint, b bigint")
 
 
 def _merge_roots(
     roots: np.ndarray, blocks: np.ndarray, registers: np.ndarray, sets: tuple[np.ndarray, ...], rule: Rule
 ) -> np.ndarray:
-    """The smallest root that each member of a tile is connected to. Of two blocks, only pairs across are tried."""
-    roots, sizes = roots.copy(), np.array([len(own) for own in sets])
+    """For each member of a tile, the root of the first it is connected to. Of two blocks, pairs across count."""
+    _, firsts, same_root = np.unique(roots, return_index=True, return_inverse=True)
+    leader, sizes = firsts[same_root], np.array([len(own) for own in sets])
     distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
     bounds, is_held = bounds_of(sizes), np.zeros(len(distinct), bool)
     width, ratio = rule.band_width, rule.ratio
@@ -217,7 +226,7 @@ def _merge_roots(
     in_first_block = np.count_nonzero(blocks == blocks[0])
 
     for member in range(in_first_block if in_first_block < len(roots) else 1, len(roots)):
-        others = np.flatnonzero(roots[: min(member, in_first_block)] != roots[member])
+        others = np.flatnonzero(leader[: min(member, in_first_block)] != leader[member])
         others = others[(bands[others] == bands[member]).any(axis=1)]
         estimates = estimate_jaccard(registers[member], sizes[member], registers[others], sizes[others])
         others = others[np.argsort(-estimates)[: np.count_nonzero(estimates >= least_estimate(rule.threshold))]]
@@ -225,16 +234,16 @@ def _merge_roots(
         is_held[own] = True
         # The likeliest partner is tried alone: a link to it makes trying the rest of its group needless.
         for tried in (others[:1], others[1:]):
-            tried = tried[roots[tried] != roots[member]]
+            tried = tried[leader[tried] != leader[member]]
             if len(tried):
                 hits = is_held[shingles[ranges(bounds[tried], sizes[tried])]]
                 shared = np.add.reduceat(hits, bounds_of(sizes[tried])[:-1], dtype=np.int64)
                 is_linked = ratio.denominator * shared >= ratio.numerator * (sizes[member] + sizes[tried] - shared)
                 if is_linked.any():
-                    joined = roots[np.append(tried[is_linked], member)]
-                    roots[np.isin(roots, joined)] = joined.min()
+                    joined = leader[np.append(tried[is_linked], member)]
+                    leader[np.isin(leader, joined)] = joined.min()
         is_held[own] = False
-    return roots
+    return roots[leader]
 
 
 def _sketch_texts(batches: Iterable[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
