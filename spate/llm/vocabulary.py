@@ -101,6 +101,8 @@ class Vocabulary:
             data, offsets = as_bytes(texts[part])
             cuts = _safe_cuts(data, offsets) if self.cuts_freely else np.unique(offsets)
             yield memo(as_binaries(data, cuts)), np.searchsorted(cuts, offsets)
+        # The worker lives on to run other jobs, and Arrow would keep its freed memory from them.
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and then ``end_id``, as bytes of :attr:`id_type`. No special tokens are added."""
