@@ -6,7 +6,8 @@
    so the best one follows an extreme-value law (Karlin and Altschul, 1990). That gives each passage a
    p-value that allows for the length of its text.
 4. A document's *evidence* is the sum of ``-ln p`` over its significant passages, and a logistic curve
-   turns that into a probability.
+   turns that into a probability. The curve allows for wrong labels, which would otherwise flatten it
+   until a single chance word rejects a clean text.
 
 The constants of steps 3 and 4 are fitted on documents scanned with lexicons that never saw them.
 """
@@ -34,6 +35,8 @@ _COPY_HASHES = 3
 _CURVE_STEPS = 2000
 # The intercept and slope of the logistic curve where labels say nothing, and how firmly they are held.
 _PRIOR_CURVE, _PRIOR_PRECISION = (-2.0, 2.0), (0.1, 1.0)
+# The share of wrong labels expected beforehand, and how many labels that expectation is worth.
+_PRIOR_NOISE, _PRIOR_LABELS = 0.01, 100
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,16 @@ class Tail:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores texts, and nothing but texts: equal texts get equal scores."""
+    """Scores texts, and nothing but texts: equal texts get equal scores.
+
+    ``label_noise`` is the share of labels that the curve cannot explain. No score is nearer than that to 0 or 1.
+    """
 
     lexicon: Lexicon
     tail: Tail
     intercept: float
     slope: float
+    label_noise: float
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row, whatever its id: ``doc_id``, the probability ``score`` and the significant ``passages``.
@@ -89,7 +96,8 @@ class ToxicityModel:
         return scanned.where(self._probability(F.col("scan")) < threshold).select("document.*")
 
     def _probability(self, scan: Column) -> Column:
-        return 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p(self.tail.evidence(scan))))
+        toxic = 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p(self.tail.evidence(scan))))
+        return self.label_noise + (1 - 2 * self.label_noise) * toxic
 
 
 def fit_toxicity(
@@ -164,21 +172,26 @@ def _fit_tail(clean: DataFrame) -> Tail:
     return Tail(segments / tokens, observed / score)
 
 
-def _fit_curve(points: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a logistic regression on rows of evidence, label and count.
+def _fit_curve(points: np.ndarray) -> tuple[float, float, float]:
+    """Intercept, slope and share of flipped labels of a logistic regression on rows of evidence, label and count.
 
-    The steps use a bound on the curvature, with which they cannot overshoot when the classes are apart.
+    Each step works out how likely the texts are truly toxic, given their labels, and fits the curve to
+    that. It uses a bound on the curvature, with which it cannot overshoot when the classes are apart.
     """
-    evidence, toxic, count = points.T
+    evidence, label, count = points.T
     inputs, precision = np.column_stack([np.ones(len(points)), evidence]), np.diag(_PRIOR_PRECISION)
-    curve = prior = np.array(_PRIOR_CURVE)
+    prior = np.array(_PRIOR_CURVE)
+    curve, noise = prior, _PRIOR_NOISE
     for _ in range(_CURVE_STEPS):
-        margin = np.maximum(np.abs(inputs @ curve), 1e-6)
+        log_odds = inputs @ curve
+        toxic = (1 + np.tanh((log_odds + (2 * label - 1) * math.log(1 / noise - 1)) / 2)) / 2
+        noise = (count @ np.abs(label - toxic) + _PRIOR_NOISE * _PRIOR_LABELS) / (count.sum() + _PRIOR_LABELS)
+        margin = np.maximum(np.abs(log_odds), 1e-6)
         curvature = count * np.tanh(margin / 2) / (2 * margin)
         curve = np.linalg.solve(
             inputs.T * curvature @ inputs + precision, inputs.T @ (count * (toxic - 0.5)) + precision @ prior
         )
-    return float(curve[0]), max(float(curve[1]), 0.0)
+    return float(curve[0]), max(float(curve[1]), 0.0), min(float(noise), 0.5)
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:

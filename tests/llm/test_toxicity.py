@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from spate.llm.segments import maximal_segments
-from spate.llm.toxicity import fit_toxicity
+from spate.llm.toxicity import _fit_curve, fit_toxicity
 from tests.llm import brute
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
@@ -58,6 +59,29 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert scores[200] < 0.3
 
 
+def test_wrong_labels_do_not_flatten_the_curve():
+    classes = [(0, np.linspace(0, 2, 20), 450), (1, np.linspace(2.4, 5, 20), 50)]
+    points = [
+        (evidence, label, count * (0.96 if label == truth else 0.04))
+        for truth, levels, count in classes
+        for evidence in levels
+        for label in (0, 1)
+    ]
+    intercept, slope, noise = _fit_curve(np.array(points))
+    assert noise == pytest.approx(0.04, abs=0.01)
+    assert 2 < -intercept / slope < 2.4
+
+
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    rng = random.Random(14)
+    rows = [(number, _text(rng, number % 5 == 0), "a") for number in range(1500)]
+    labels = [(number, int((number % 5 == 0) != (number % 23 == 0))) for number in range(1150)]
+    noisy = fit_toxicity(documents(spark, rows), _labels(spark, labels))
+    scores = noisy.score(documents(spark, rows[1150:])).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.3} == set(range(1150, 1500, 5))
+    assert min(row.score for row in scores) == pytest.approx(1 / 23, abs=0.01)
+
+
 def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
     own = prose(random.Random(13), 20_000)
     own[5000:5003] = own[15_000:15_003] = ["“ZORX”,", "qwyx!", "wryx"]
