@@ -11,7 +11,7 @@ from spate.grid import BLOCK_KEY, Extent
 from spate.layer import Layer
 from spate.operators.cells import extreme_cells, masked_cells
 from spate.operators.rasterize import rasterize
-from spate.operators.skew import pack_rows, with_each_pack
+from spate.operators.skew import with_each_pack, with_packs_of
 from spate.runtime import materialize
 
 # How many questions about one shape visit a block together, as one unit of work.
@@ -71,9 +71,10 @@ class Cover:
         """One row per shape and valid cell inside it, with ``cell_col``, ``cell_row`` and ``elevation``."""
         return masked_cells(self.pieces(per_shape))
 
-    def pieces_for(self, questions: DataFrame) -> DataFrame:
+    def pieces_for(self, questions: DataFrame, unit: list[str] | None = None) -> DataFrame:
         """The :meth:`pieces` with the questions about their shape, of which there may be any number, as ``members``."""
-        return self.pieces(pack_rows(questions, self.keys, QUESTIONS_PER_PACK))
+        asked = with_packs_of(self.masks, questions, self.keys, (_MASKS_PER_UNIT, QUESTIONS_PER_PACK), by=BLOCK_KEY)
+        return self.layer.attach(asked, unit=unit)
 
     def lowest_ground(self) -> DataFrame:
         """The smallest elevation of each shape that has a valid cell, as ``datum``."""

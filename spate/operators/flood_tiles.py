@@ -12,8 +12,7 @@ from spate.grid import TILE_KEY
 from spate.kernels import tiff
 from spate.kernels.blocks import Raster, assemble_masked
 from spate.operators.columns import aggregates
-from spate.operators.cover import QUESTIONS_PER_PACK, Cover
-from spate.operators.skew import pack_rows
+from spate.operators.cover import Cover
 from spate.operators.tasks import map_rows
 
 
@@ -41,7 +40,7 @@ def map_flood_tiles(
                     yield *member, *result
 
     unit = [*cover.keys, "pack", *TILE_KEY]
-    pieces = cover.with_tiles().pieces(pack_rows(floods, cover.keys, QUESTIONS_PER_PACK), unit)
+    pieces = cover.with_tiles().pieces_for(floods, unit)
     tiles = pieces.groupBy(*unit).agg(
         *aggregates(pieces="collect_list(struct(block_col, block_row, mask, cells))", members="first(members)")
     )

@@ -21,7 +21,7 @@ from spate.operators.cells import masked_places
 from spate.operators.columns import aggregates
 from spate.operators.cover import QUESTIONS_PER_PACK, Cover
 from spate.operators.cuts import Cuts
-from spate.operators.skew import lookup, pack_rows, with_each_pack
+from spate.operators.skew import lookup, with_packs_of
 from spate.operators.tiles import box_keys, stored_box_keys
 from spate.runtime import materialize
 
@@ -74,8 +74,7 @@ def tile_flood_counts(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFr
     """Like :func:`flood_counts`, with a row for each tile in which the shape has a valid cell."""
     by_tile = replace(cover.with_tiles(), keys=[*cover.keys, *TILE_KEY])
     tiles = by_tile.masks.select(*by_tile.keys).distinct()
-    packs = pack_rows(floods, cover.keys, QUESTIONS_PER_PACK)
-    tile_floods = with_each_pack(tiles, packs, cover.keys, _TILES_PER_UNIT, by=TILE_KEY)
+    tile_floods = with_packs_of(tiles, floods, cover.keys, (_TILES_PER_UNIT, QUESTIONS_PER_PACK), by=TILE_KEY)
     return flood_counts(tile_floods.select(*by_tile.keys, F.inline("members")), by_tile, ids).where("valid_cells > 0")
 
 

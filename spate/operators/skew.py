@@ -82,6 +82,20 @@ def with_each_pack(rows: DataFrame, packs: DataFrame, keys: list[str], size: int
     return many_to_many(rows, packs, keys, (size, 1), left_by=by, right_by=["pack"]).drop(*RECTANGLE)
 
 
+def with_packs_of(
+    rows: DataFrame, others: DataFrame, keys: list[str], sizes: tuple[int, int], *, by: list[str]
+) -> DataFrame:
+    """Every row with all the distinct ``others`` of its key, one ``pack`` of ``members`` at a time.
+
+    ``sizes`` are the rows in a unit of work and the members in a pack. Packs are gathered in the
+    tasks that join them, so both sides are counted together and shuffled once.
+    """
+    members, rectangle = [name for name in others.columns if name not in keys], [*keys, *RECTANGLE]
+    rows, others = _in_rectangles(rows, others, keys, sizes, by, members)
+    packs = others.groupBy(*rectangle).agg(F.collect_list(F.struct(*members)).alias("members"))
+    return rows.join(packs.hint("merge"), rectangle).drop("left_pack").withColumnRenamed("right_pack", "pack")
+
+
 def many_to_many(
     left: DataFrame,
     right: DataFrame,
@@ -96,9 +110,16 @@ def many_to_many(
     The matches of a key are cut into rectangles of about ``size`` rows a side, and the rectangles
     are shared among all tasks. Grouping by ``keys`` and :data:`RECTANGLE` needs no shuffle.
     """
-    left_size, right_size = size if isinstance(size, tuple) else (size, size)
-    count_packs = _pack_counter(_key_hash(left, keys), left_packs=(left, left_size), right_packs=(right, right_size))
-    rectangle = [*keys, *RECTANGLE]
+    sizes = size if isinstance(size, tuple) else (size, size)
+    left, right = _in_rectangles(left, right, keys, sizes, left_by, right_by)
+    return left.join(right.hint("merge"), [*keys, *RECTANGLE])
+
+
+def _in_rectangles(
+    left: DataFrame, right: DataFrame, keys: list[str], sizes: tuple[int, int], left_by: list[str], right_by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a copy of each row for every rectangle that it belongs to, partitioned alike."""
+    count_packs = _pack_counter(_key_hash(left, keys), left_packs=(left, sizes[0]), right_packs=(right, sizes[1]))
 
     def placed(rows: DataFrame, own: str, other: str, by: list[str]) -> DataFrame:
         packed = (
@@ -106,10 +127,9 @@ def many_to_many(
             .withColumn(f"{own}_pack", F.pmod(F.xxhash64(F.lit("pack"), *by), f"{own}_packs"))
             .withColumn(f"{other}_pack", F.expr(f"explode(sequence(0L, {other}_packs - 1))"))
         )
-        return spread(packed.drop("left_packs", "right_packs"), *rectangle)
+        return spread(packed.drop("left_packs", "right_packs"), *keys, *RECTANGLE)
 
-    left, right = placed(left, "left", "right", left_by), placed(right, "right", "left", right_by)
-    return left.join(right.hint("merge"), rectangle)
+    return placed(left, "left", "right", left_by), placed(right, "right", "left", right_by)
 
 
 def _pack_counter(key_hash: Column, **sides: tuple[DataFrame, int]) -> Callable[[DataFrame, list[str]], DataFrame]:
