@@ -23,6 +23,7 @@ from spate.runtime import materialize
 
 _PER_PACK = 128
 _MIN_HASHES = 4
+_GROUND = ["size", *BLOCK_KEY, "mask"]
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,14 @@ def redrawn_groups(zones: DataFrame, layer: Layer, percent: int = 80) -> DataFra
     result is exact, yet a heap of near copies is not compared pair by pair. Footprints with a
     common MinHash are first tested against one of their number, which gathers them into clusters.
     Members of two clusters are then compared only if the clusters as wholes overlap enough to
-    allow a link.
+    allow a link, and each of the two overlaps the other's whole cluster as much.
     """
     footprints = _Footprints.of(zones, layer)
     sizes = footprints.summaries.select("footprint", "size", "copies")
-    close_links = materialize(_links(_star_pairs(footprints.summaries), footprints, percent))
+    ground = footprints.masks.select("footprint", *_GROUND)
+    close_links = materialize(_links(_star_pairs(footprints.summaries), ground, ground, percent))
     clusters = with_component(sizes, "footprint", close_links).withColumnRenamed("component", "cluster")
-    other_links = _links(_pairs_across(materialize(clusters), footprints, percent), footprints, percent)
+    other_links = _links(_pairs_across(materialize(clusters), ground, percent), ground, ground, percent)
     grouped = materialize(with_component(sizes, "footprint", close_links.union(other_links)))
     groups = grouped.groupBy("component").agg(*aggregates(group_id="min(footprint)", group_size="sum(copies)"))
     named = lookup(grouped, groups, ["component"], by=["footprint"])
@@ -130,32 +132,47 @@ def _star_pairs(summaries: DataFrame) -> DataFrame:
     return pairs.select("footprint_a", "footprint_b").distinct()
 
 
-def _pairs_across(clusters: DataFrame, footprints: _Footprints, percent: int) -> DataFrame:
-    """All pairs of footprints from different clusters that could be linked."""
-    clustered = lookup(footprints.masks, clusters.select("footprint", "cluster"), ["footprint"], by=BLOCK_KEY)
-    smallest = clusters.groupBy("cluster").agg(F.min("size").alias("size"))
-    united = lookup(
-        unite(clustered, ["cluster"]), smallest, ["cluster"], "left", by=BLOCK_KEY, like=smallest, weight="size"
-    )
-    neighbours = _meeting_on_blocks(materialize(united), "cluster").where("cluster_a < cluster_b")
-    possible = (
-        _shared_lines(neighbours)
-        .groupBy("cluster_a", "cluster_b")
-        .agg(*aggregates(most_shared="sum(shared)", least_either="greatest(first(size_a), first(size_b))"))
-        .where(f"100 * most_shared >= {percent} * least_either")
+def _pairs_across(clusters: DataFrame, ground: DataFrame, percent: int) -> DataFrame:
+    """All pairs of footprints from different clusters that could be linked.
+
+    A cluster's *hull* has the cells of all its members and the size of the smallest. What is linked
+    with a member is then linked with the hull too. So hulls are tried against hulls, members against
+    the hulls that pass, and only the members that pass against each other.
+    """
+    members = clusters.select("footprint", "cluster", "size")
+    clustered = lookup(ground, members.drop("size"), ["footprint"], by=BLOCK_KEY)
+    smallest = members.groupBy("cluster").agg(F.min("size").alias("size"))
+    united = unite(clustered, ["cluster"])
+    hulls = materialize(lookup(united, smallest, ["cluster"], "left", by=BLOCK_KEY, like=smallest, weight="size"))
+    hulls = hulls.selectExpr("cluster AS footprint", *_GROUND)
+
+    neighbours = _linked(_meeting_on_blocks(hulls, "footprint").where("footprint_a < footprint_b"), percent)
+    neighbours = materialize(neighbours.selectExpr("stack(2, a, b, b, a) AS (cluster, other)"))
+    facing = many_to_many(members, neighbours, ["cluster"], _PER_PACK, left_by=["footprint"], right_by=["other"])
+    facing = facing.selectExpr("footprint AS footprint_a", "other AS footprint_b")
+    hopeful = materialize(_links(facing, ground, hulls, percent).toDF("footprint", "other"))
+    hopeful = lookup(hopeful, members, ["footprint"], by=["other"]).withColumn(
+        "clusters", F.sort_array(F.array("cluster", "other"))
     )
-    pairs = _member_pairs(possible, clusters.select("cluster", "footprint", "size"), "cluster")
+
+    a = _suffixed(hopeful.where("cluster < other"), "a", ["clusters"])
+    b = _suffixed(hopeful.where("cluster > other"), "b", ["clusters"])
+    pairs = many_to_many(a, b, ["clusters"], _PER_PACK, left_by=["footprint_a"], right_by=["footprint_b"])
     alike = pairs.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
     return alike.select("footprint_a", "footprint_b")
 
 
-def _links(pairs: DataFrame, footprints: _Footprints, percent: int) -> DataFrame:
-    """Those distinct pairs of footprints that are linked, as edges."""
-    a, b = (_suffixed(footprints.masks.drop("wet", "copies"), side, BLOCK_KEY) for side in "ab")
+def _links(pairs: DataFrame, ground_a: DataFrame, ground_b: DataFrame, percent: int) -> DataFrame:
+    """Those distinct pairs of footprints that are linked, as edges, given the masks and sizes of each side."""
+    a, b = _suffixed(ground_a, "a", BLOCK_KEY), _suffixed(ground_b, "b", BLOCK_KEY)
     blocks = many_to_many(
         materialize(pairs), b, ["footprint_b"], _PER_PACK, left_by=["footprint_a"], right_by=BLOCK_KEY
     )
-    blocks = lookup(blocks, a, ["footprint_a", *BLOCK_KEY], by=["footprint_b"])
+    return _linked(lookup(blocks, a, ["footprint_a", *BLOCK_KEY], by=["footprint_b"]), percent)
+
+
+def _linked(blocks: DataFrame, percent: int) -> DataFrame:
+    """The edges between footprints that share enough cells, from their masks side by side on each block."""
     return (
         _shared_lines(blocks)
         .groupBy("footprint_a", "footprint_b", "size_a", "size_b")

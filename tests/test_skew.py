@@ -80,6 +80,20 @@ def test_many_to_many_gives_every_match_once_and_shares_out_a_hot_key(spark):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
+def test_rows_meet_all_others_of_their_key_once_in_bounded_packs(spark, capsys):
+    rows = spark.range(300).selectExpr("if(id < 100, 0, id % 50) AS key", "id AS a")
+    others = spark.range(900).selectExpr("if(id < 600, 0, id % 70) AS key", "id AS b")
+    packed = skew.with_packs_of(rows, others, ["key"], (10, 30), by=["a"])
+    packed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    found = packed.collect()
+    expected = sorted(map(tuple, rows.join(others, "key").select("a", "b").collect()))
+    assert sorted((row.a, member.b) for row in found for member in row.members) == expected
+    assert max(len(row.members) for row in found) < 60
+    packs = {(row.key, row.pack, frozenset(row.members)) for row in found}
+    assert len(packs) == len({pack[:2] for pack in packs})
+
+
 def test_questions_that_are_not_told_apart_fail_loudly(spark):
     questions = spark.range(3 * CUTS_PER_LIST).selectExpr("0 AS key", "id AS cut")
     with pytest.raises(Exception, match="not told apart"):
@@ -127,3 +141,23 @@ def test_heaps_of_copies_and_near_copies(spark):
     assert_rows(rows_of(overlap.redrawn_groups(zones, layer)), [(z, min(g), len(g)) for z, g in groups.items()], 1)
     pairs = overlap.overlaps(zones, layer).select("zone_a", "zone_b", "shared_cells")
     assert_rows(rows_of(pairs), [(*pair, count) for pair, count in shared.items() if count], 2)
+
+
+def test_two_heaps_joined_by_one_link_are_not_compared_member_by_member(spark, monkeypatch):
+    heaps = [(left, top, left + 20, top + 30 + more) for left in (2, 8) for top in range(3) for more in range(5)]
+    # Only the last two zones, one leaning out of each heap, share 80 % across the heaps.
+    boxes = [*heaps, (4, 1, 24, 33), (6, 1, 26, 33)]
+    zones = zones_of(spark, [[[rectangle(*box)]] for box in boxes])
+    stars = [(0, zone) for zone in [*range(1, 15), 30]] + [(15, zone) for zone in [*range(16, 30), 31]]
+    stars = small_table(spark, [*stars, (7, 30), (22, 31)], "footprint_a bigint, footprint_b bigint")
+    compared, pairs_across = [], overlap._pairs_across
+
+    def recording(*arguments):
+        compared.append(pairs_across(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(overlap, "_star_pairs", lambda _: stars)
+    monkeypatch.setattr(overlap, "_pairs_across", recording)
+    groups = overlap.redrawn_groups(zones, layer_of(spark, GROUND))
+    assert_rows(rows_of(groups), [(zone, 0, len(boxes)) for zone in range(len(boxes))], 1)
+    assert compared[0].count() < 16 * 16 / 4
