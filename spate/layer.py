@@ -96,19 +96,28 @@ class Layer:
         fit a broadcast they are matched exactly too, so a few questions to a very large layer shuffle
         only the blocks they need.
         """
-        return self._in_squares(wanted.select(*self.key), 1)
+        return self._in_squares(materialize(wanted.select(*self.key).distinct()), 1)
 
     def in_tiles(self, wanted: DataFrame) -> Layer:
         """Like :meth:`near`, for all blocks of the tiles that ``wanted`` names by ``tile_col`` and ``tile_row``."""
         tiles = [F.col(tile).cast("bigint").alias(block) for tile, block in zip(TILE_KEY, BLOCK_KEY)]
-        return self._in_squares(wanted.select(*self.key[:-2], *tiles), self.grid.tile_size // BLOCK)
+        squares = materialize(wanted.select(*self.key[:-2], *tiles).distinct())
+        return self._in_squares(squares, self.grid.tile_size // BLOCK)
 
-    def attach(self, rows: DataFrame, how: str = "inner", unit: list[str] | None = None) -> DataFrame:
+    def fetch(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`attach` the blocks :meth:`near` ``rows``. One pass over them both prunes and finds hot blocks."""
+        demand = materialize(rows.groupBy(*self.key).count())
+        return self._in_squares(demand.select(*self.key), 1).attach(rows, how, demand=demand)
+
+    def attach(
+        self, rows: DataFrame, how: str = "inner", unit: list[str] | None = None, demand: DataFrame | None = None
+    ) -> DataFrame:
         """Give each row the block that its key names. Rows of the same ``unit`` end up in one task.
 
         The layer is broadcast if its counted blocks, uncompressed, fit the session's limit. Otherwise
         this is a sort-merge join in which a hot block is salted. ``rows`` is never broadcast: it is
         usually exploded from a small table, which Spark's size estimates do not account for.
+        ``demand`` is the ``count`` of rows per key, if that is known already.
         """
 
         def in_units(frame: DataFrame) -> DataFrame:
@@ -119,13 +128,13 @@ class Layer:
         if sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes <= broadcast_limit(rows.sparkSession):
             return in_units(rows).join(F.broadcast(self.blocks), self.key, how)
         plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        return in_units(lookup(rows, self.blocks.hint("merge"), self.key, how, by=plain))
+        weight = "1" if demand is None else "count"
+        return in_units(lookup(rows, self.blocks.hint("merge"), self.key, how, by=plain, like=demand, weight=weight))
 
     def _in_squares(self, squares: DataFrame, side: int) -> Layer:
-        """The part of this layer in some ``squares``, whose keys count in steps of ``side`` blocks."""
+        """The part of this layer in distinct, stored ``squares``, whose keys count in steps of ``side`` blocks."""
         coarse = [BlockBounds(box.zoom, box.blocks, *(index // side for index in box[2:])) for box in self.bounds]
-        squares = squares.where(self._within(coarse)).distinct()
-        corners = materialize(squares.withColumns({name: F.col(name) * side for name in BLOCK_KEY}))
+        corners = squares.where(self._within(coarse)).withColumns({name: F.col(name) * side for name in BLOCK_KEY})
         found = self._measure(corners)
         stored = {box.zoom if self.is_pyramid else 0: box.blocks for box in self.bounds}
         asked = [

@@ -79,7 +79,7 @@ def _windows_on_blocks(sheets: DataFrame, layer: Layer) -> DataFrame:
         wanted = wanted.withColumn(
             f"block_{axis}", each(f"first_{axis} >> {BLOCK_BITS}", f"last_{axis} >> {BLOCK_BITS}")
         )
-    return layer.near(wanted).attach(wanted.drop(*corners))
+    return layer.fetch(wanted.drop(*corners))
 
 
 def _differences(pieces: DataFrame, grid: Grid) -> DataFrame:

@@ -60,7 +60,7 @@ def sample(points: DataFrame, layer: Layer, name: str = "elevation") -> DataFram
     cells = with_cell(points, layer.grid)
     placed = with_block_key(cells)
     value = finite_or_null(F.expr("cells[place]"))
-    return layer.near(placed).attach(placed, "left").select(*cells.columns, value.alias(name))
+    return layer.fetch(placed, "left").select(*cells.columns, value.alias(name))
 
 
 def with_depth(sampled: DataFrame) -> DataFrame:

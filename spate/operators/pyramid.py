@@ -99,7 +99,7 @@ def refresh_pyramid(stored: Layer, patch: DataFrame, zoom: int, method: str) ->
 
     def over_stored(patches: DataFrame) -> DataFrame:
         patches = materialize(patches.withColumnRenamed("cells", "patch"))
-        merged = stored.near(patches).attach(patches, "left").select(
+        merged = stored.fetch(patches, "left").select(
             *_ZOOMED_KEY,
             overlay("patch", "cells").alias("cells"),
             F.col("cells").cast("array<double>").alias("old_cells"),

@@ -21,7 +21,7 @@ def merge_patches(catalog: Catalog, name: str, patches: DataFrame, zoom: int = 0
     """
     patches = materialize(patches.select(*BLOCK_KEY, "source", "mask", "cells"))
     keys = patches.select(*BLOCK_KEY).distinct()
-    stored = catalog.layer(name, zoom).near(keys).attach(keys)
+    stored = catalog.layer(name, zoom).fetch(keys)
     stitched = stitch(patches.unionByName(unstitch(stored)), newest_first())
     merged = materialize(stitched.withColumn("zoom", F.lit(zoom)))
     catalog.merge(name, merged)

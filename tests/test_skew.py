@@ -63,6 +63,22 @@ def test_a_lookup_splits_keys_by_their_counts_and_leaves_cold_ones_whole(spark,
     assert tasks.pop(0) > 12 and 1 < tasks.pop(None) <= 3 and set(tasks.values()) == {1}
 
 
+def test_fetching_reads_the_rows_twice_and_splits_a_hot_block(spark, many_tasks):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(3000, numPartitions=2).selectExpr("id", "if(id < 2000, 0, id) AS block_col", "0L AS block_row")
+    fetched = layer_of(spark, GROUND).fetch(rows.mapInArrow(counted, rows.schema), "left")
+    found = fetched.selectExpr("id", "cells IS NOT NULL AS is_stored", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(number, number < 2000) for number in range(3000)]
+    assert reads.value == 2 * 3000
+    assert len({row.task for row in found if row.is_stored}) > 16
+
+
 def test_the_floods_of_one_small_zone_are_shared_among_many_tasks(spark, many_tasks):
     cover = Cover.of_zones(zones_of(spark, [[[rectangle(2, 2, 9, 9)]]]), layer_of(spark, GROUND))
     cuts = Cuts(
