@@ -7,8 +7,9 @@
    are not connected yet: first by their collision-corrected estimate, then exactly. It returns a link
    per member, never pairs. All blocks get their neighbourhood's most central member, which ties a
    large group of copies together in linear time.
-4. Members of a large neighbourhood that are not tied to its centre are *strays*. Those with too many
-   shingles of their own provably have no partner. The others meet every block, so no link is lost.
+4. Members of a large neighbourhood that are not tied to its centre are *strays*. The shingles that a
+   stray shares with anyone at all limit how large a partner it can have: its *reach*. It meets every
+   member within reach, so no link is lost, but not the bulk of a group that it narrowly misses.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.kernels.ragged import bounds_of, ranges
@@ -128,7 +129,7 @@ def _neighbourhoods(bands: DataFrame) -> DataFrame:
 def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     """The ``root`` of each ``node`` that confirmed links connect to a smaller one."""
     shapes = members.groupBy("neighbourhood").agg(
-        _blocks_for(F.lit(True), rule).alias("blocks"),
+        F.ceil(F.sum(F.col("n_shingles") + _MEMBER_COST) / rule.block_shingles).alias("blocks"),
         F.max(F.struct("centrality", "node"))["node"].alias("centre"),
     )
     members = lookup(members, shapes, ["neighbourhood"], by=["node"])
@@ -140,46 +141,61 @@ def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
 
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        hopeful = _with_root(_without_loners(crowded, rule), links.toDF("neighbourhood", "node", "root"))
+        hopeful = _with_root(_with_reach(crowded, rule), links.toDF("neighbourhood", "node", "root"))
         links = links.union(_links(_stray_tiles(materialize(hopeful), rule), rule))
     return component_roots(links.select("a", "b"))
 
 
-def _without_loners(members: DataFrame, rule: Rule) -> DataFrame:
-    """The members that share enough of their shingles with any others to have a partner among them."""
+def _with_reach(members: DataFrame, rule: Rule) -> DataFrame:
+    """The members that could have a partner among the others, with the largest size of one as their ``reach``.
+
+    Sets of sizes ``n`` and ``m`` with ``i`` shingles in common are linked if ``m <= i + i / threshold - n``,
+    and ``i`` is at most what a member shares with all the others together.
+    """
     distinct = members.select("node", "text").dropDuplicates(["node"])
     holders = distinct.mapInArrow(
         lambda batches: _shingle_holders(batches, rule), "shingle bigint, node bigint, holders bigint"
     )
     holders = holders.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
     unshared = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
-    could_link = F.expr("n_shingles - coalesce(unshared, 0) + 1") > rule.threshold * F.col("n_shingles")
-    return members.join(unshared.hint("merge"), "node", "left").where(could_link).drop("unshared")
+    shared, (least, whole) = "(n_shingles - coalesce(unshared, 0))", rule.ratio.as_integer_ratio()
+    return (
+        members.join(unshared.hint("merge"), "node", "left")
+        .where(f"{whole} * {shared} >= {least} * n_shingles")
+        .selectExpr("* EXCEPT (unshared)", f"{least + whole} * {shared} DIV {least} - n_shingles AS reach")
+    )
 
 
 def _stray_tiles(members: DataFrame, rule: Rule) -> DataFrame:
-    """Tiles in which every block of a neighbourhood's strays meets each of its blocks."""
-    is_stray = F.col("root") != F.col("centre")
-    shapes = members.groupBy("neighbourhood").agg(
-        _blocks_for(is_stray, rule).alias("stray_blocks"), _blocks_for(~is_stray, rule).alias("main_blocks")
+    """Tiles in which each stray meets all members of its neighbourhood that are within its reach.
+
+    Members line up by rising size, and strays a second time by falling reach. Everyone then has to
+    meet only the front of the other line. Both lines are cut into blocks, and ties are dealt by hash.
+    """
+    step, cost = ["neighbourhood", "level"], F.col("n_shingles") + _MEMBER_COST
+    lines = members.selectExpr("*", "explode(if(root = centre, array(false), array(false, true))) AS seeks")
+    lines = lines.withColumn("level", F.expr("if(seeks, reach, n_shingles)"))
+    steps = lines.groupBy(*step).agg(
+        F.sum(F.when(F.col("seeks"), cost).otherwise(0)).alias("seeking"),
+        F.sum(F.when(F.col("seeks"), 0).otherwise(cost)).alias("offered"),
     )
+    along = Window.partitionBy("neighbourhood")
+    fronts = {
+        "seeking_front": F.sum("seeking").over(along.orderBy(F.desc("level"))),
+        "offered_front": F.sum("offered").over(along.orderBy("level")),
+    }
+    steps = steps.withColumns(fronts).where("seeking_front > 0 AND offered_front > 0")
+    place = "if(seeks, seeking_front, offered_front) - 1 - pmod(xxhash64(node, seeks), if(seeks, seeking, offered))"
+    last_met = "if(seeks, offered_front, seeking_front) - 1"
     return (
-        lookup(members, shapes.where("stray_blocks > 0"), ["neighbourhood"], by=["node"])
-        .withColumn("lot", F.xxhash64("node"))
-        .selectExpr(
-            "*",
-            "if(root = centre, stray_blocks + pmod(lot, main_blocks), pmod(lot, stray_blocks)) AS block",
-            "explode(sequence(0L, stray_blocks + if(root = centre, 0, main_blocks) - 1)) AS other",
-        )
-        .selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
+        lookup(lines, steps, step, by=["node"])
+        .withColumn("own", F.expr(f"({place}) DIV {rule.block_shingles}"))
+        .withColumn("other", F.expr(f"explode(sequence(0L, ({last_met}) DIV {rule.block_shingles}))"))
+        .selectExpr("*", "if(seeks, other, own) AS first_block", "if(seeks, own, other) AS second_block")
+        .withColumn("block", F.col("seeks").cast("bigint"))
     )
 
 
-def _blocks_for(chosen: Column, rule: Rule) -> Column:
-    """How many blocks the ``chosen`` members of a group fill."""
-    return F.ceil(F.sum(F.when(chosen, F.col("n_shingles") + _MEMBER_COST).otherwise(0)) / rule.block_shingles)
-
-
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = nodes.join(roots.hint("merge"), roots.drop("root").columns, "left")
     return rooted.withColumn("root", F.coalesce("root", "node"))

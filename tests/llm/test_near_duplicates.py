@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from spate.llm import hyperminhash
+from spate.llm import hyperminhash, near_duplicates
 from spate.llm.near_duplicates import Rule, drop_near_duplicates, find_near_duplicates
 from tests.llm import brute
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
@@ -58,6 +58,29 @@ def test_groups_are_the_components_of_all_links(spark, percent, block_shingles):
     assert in_any_order(found.collect()) == in_any_order(brute.near_duplicate_groups(rows, percent))
 
 
+def test_near_misses_of_a_large_group_meet_only_members_within_reach(spark, monkeypatch):
+    # Made-up words. Texts with three edits narrowly miss the group; the last joins it only through the short one.
+    template = [f"word{place}" for place in range(104)]
+
+    def edited(number, *places):
+        return [f"edit{number}x{place}" if place in places else word for place, word in enumerate(template)]
+
+    texts = [template, *(edited(number, 103) for number in range(300))]
+    texts += [edited(number, 20, 50, 80) for number in range(300, 600)]
+    texts += [template[:88], template[:88] + [f"tail{place}" for place in range(16)]]
+    rows = [(number, " ".join(text), "a") for number, text in enumerate(texts)]
+    tiled, links = [], near_duplicates._links
+
+    def counting(tiles, rule):
+        tiled.append(tiles.count())
+        return links(tiles, rule)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    found = find_near_duplicates(documents(spark, rows), Rule(0.8, block_shingles=6_000))
+    assert in_any_order(found.collect()) == in_any_order(brute.near_duplicate_groups(rows, 80))
+    assert max(tiled) < 2 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(4), 100))
     kept = [(1, text, "a"), (4, None, "a"), (5, "", None), (None, "quite another text", "b")]
