@@ -39,26 +39,32 @@ def lookup(
     by: list[str],
     like: DataFrame | None = None,
     weight: str = "1",
+    salts: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
     A key with more rows than fall to one task gets a salt for each task's worth; fewer keys than
     there are tasks can be that hot. Its rows are dealt to the salts by their columns ``by``, and
     only its rows of ``table`` are copied. ``like`` is a cheaper frame whose keys, each counting
-    ``weight``, are spread as those of ``rows`` are.
+    ``weight``, are spread as those of ``rows`` are. ``salts`` from :func:`count_salts` spare the count.
 
     An outer or semi join expects a narrow table, and leaves it to Spark to broadcast one that is
     below its size limit. An inner join always shuffles: Spark could pick either side, and its size
     estimates do not account for exploded rows or long arrays.
     """
+    salts = count_salts(rows, keys, like, weight) if salts is None else salts
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*by), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge") if how == "inner" else copies, [*keys, "salt"], how).drop("salt")
+
+
+def count_salts(rows: DataFrame, keys: list[str], like: DataFrame | None = None, weight: str = "1") -> Column:
+    """How many salts :func:`lookup` gives a row's key. One count serves all joins whose keys are spread alike."""
     tasks, key_hash = shuffle_partitions(rows.sparkSession), _key_hash(rows, keys)
     counts = (rows if like is None else like).select(key_hash, F.expr(f"{weight} AS weight"))
     counts = counts.rollup("key_hash").agg(F.sum("weight").alias("size"))
     largest = counts.orderBy(F.desc("size"), F.asc_nulls_first("key_hash")).limit(tasks).collect()
-    salts = _listed(key_hash, {key: math.ceil(size * tasks / largest[0].size) for key, size in largest[1:]})
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*by), salts))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge") if how == "inner" else copies, [*keys, "salt"], how).drop("salt")
+    return _listed(key_hash, {key: math.ceil(size * tasks / largest[0].size) for key, size in largest[1:]})
 
 
 def assign_packs(rows: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:
