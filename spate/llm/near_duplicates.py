@@ -32,7 +32,7 @@ from spate.llm.documents import DOCUMENT_KEY, doc_id, keyed, text, whole_row
 from spate.llm.hyperminhash import BUCKETS, REGISTER, band_width, estimate_jaccard, least_estimate, shingle_sets, sketch
 from spate.llm.ordering import numbered
 from spate.operators.graph import component_roots
-from spate.operators.skew import lookup, spread
+from spate.operators.skew import count_salts, lookup, spread
 from spate.runtime import materialize
 
 _SKETCH = "id bigint, variant bigint, doc_id bigint, n_shingles bigint, digest binary, registers binary"
@@ -117,13 +117,15 @@ def _neighbourhoods(bands: DataFrame) -> DataFrame:
     of a node's buckets add up to its ``centrality``.
     """
     sizes = materialize(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = materialize(lookup(bands, sizes, ["bucket"], by=["node"], like=sizes, weight="size"))
+    salts = count_salts(sizes, ["bucket"], weight="size")
+    shared = materialize(lookup(bands, sizes, ["bucket"], by=["node"], salts=salts))
     homes = shared.groupBy("node").agg(
         F.max(F.struct("size", "bucket")).alias("home"), F.sum("size").alias("centrality")
     )
     homed = materialize(shared.join(homes.hint("merge"), "node"))
     joined = homed.groupBy("bucket").agg(F.max("home")["bucket"].alias("neighbourhood"))
-    return lookup(homed, joined, ["bucket"], by=["node"]).select("neighbourhood", "node", "centrality").distinct()
+    placed = lookup(homed, joined, ["bucket"], by=["node"], salts=salts)
+    return placed.select("neighbourhood", "node", "centrality").distinct()
 
 
 def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
@@ -132,7 +134,8 @@ def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
         F.ceil(F.sum(F.col("n_shingles") + _MEMBER_COST) / rule.block_shingles).alias("blocks"),
         F.max(F.struct("centrality", "node"))["node"].alias("centre"),
     )
-    members = lookup(members, shapes, ["neighbourhood"], by=["node"])
+    salts = count_salts(members, ["neighbourhood"])
+    members = lookup(members, shapes, ["neighbourhood"], by=["node"], salts=salts)
     members = members.join(texts.hint("merge"), DOCUMENT_KEY).dropDuplicates([*DOCUMENT_KEY, "neighbourhood"])
     members = materialize(members.select("neighbourhood", "node", "n_shingles", "blocks", "centre", "text"))
     blocks = F.expr("explode(if(node = centre, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))))")
@@ -142,7 +145,7 @@ def _connect(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         hopeful = _with_root(_with_reach(crowded, rule), links.toDF("neighbourhood", "node", "root"))
-        links = links.union(_links(_stray_tiles(materialize(hopeful), rule), rule))
+        links = links.union(_links(_stray_tiles(materialize(hopeful), salts, rule), rule))
     return component_roots(links.select("a", "b"))
 
 
@@ -166,7 +169,7 @@ def _with_reach(members: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, rule: Rule) -> DataFrame:
+def _stray_tiles(members: DataFrame, salts: Column, rule: Rule) -> DataFrame:
     """Tiles in which each stray meets all members of its neighbourhood that are within its reach.
 
     Members line up by rising size, and strays a second time by falling reach. Everyone then has to
@@ -188,7 +191,7 @@ def _stray_tiles(members: DataFrame, rule: Rule) -> DataFrame:
     place = "if(seeks, seeking_front, offered_front) - 1 - pmod(xxhash64(node, seeks), if(seeks, seeking, offered))"
     last_met = "if(seeks, offered_front, seeking_front) - 1"
     return (
-        lookup(lines, steps, step, by=["node"])
+        lookup(lines, steps, step, by=["node"], salts=salts)
         .withColumn("own", F.expr(f"({place}) DIV {rule.block_shingles}"))
         .withColumn("other", F.expr(f"explode(sequence(0L, ({last_met}) DIV {rule.block_shingles}))"))
         .selectExpr("*", "if(seeks, other, own) AS first_block", "if(seeks, own, other) AS second_block")
