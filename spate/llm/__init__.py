@@ -11,6 +11,9 @@
 ``sharding``        places documents on a weighted tree of regions, racks and shards
 ``fingerprints``    anchors texts with closed syncmers, to compare and align them
 ``neighbours``      searches embeddings through stable projections in kd-trees
+``infilling``       moves the middle of texts to their end, cut by one repeated-capture match
+``conversations``   repairs the order of roles by weighted CYK parsing
+``encoding``        encodes texts, each shared content-defined chunk once, and decodes ids
 ==================  ==========================================================================
 
 Operators take a DataFrame of *documents* with ``doc_id``, ``text`` and, where it matters, ``source``.

@@ -19,6 +19,9 @@ REPORTS = (
     queries.shard_placement,
     queries.document_anchors,
     queries.nearest_embeddings,
+    queries.infilled_documents,
+    queries.repaired_turns,
+    queries.encoded_documents,
 )
 
 
@@ -29,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for report in REPORTS:
         command = commands.add_parser(report.__name__.replace("_", "-"), help=report.__doc__.replace("%", "%%"))
         command.set_defaults(report=report)
-        command.add_argument("corpus", help="folder with documents.parquet, labels.parquet and embeddings.parquet")
+        command.add_argument("corpus", help="folder with documents.parquet, or the other tables that the report reads")
         command.add_argument("output", help="new folder to write to")
     values = parser.parse_args(arguments)
     values.report(start_session(f"spate {values.report.__name__}"), values.corpus).write.parquet(values.output)

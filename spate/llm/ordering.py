@@ -16,12 +16,18 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 
 def with_total_before(
-    rows: DataFrame, name: str, amount: Column | str, order: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    amount: Column | str,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same group ``by`` that come earlier in ``order``.
 
     Rows are cut into ranges of equal size, so a large group spans many. Only one subtotal per range
-    and group is summed across ranges. ``order`` must tell the rows of a group apart.
+    and group is summed across ranges. ``order`` must tell the rows of a group apart. ``total`` names
+    one more column, with the sum over the whole group.
     """
     ranges = rows.repartitionByRange(*by, *order)
     ranges = materialize(ranges.withColumn("stretch", F.struct(F.spark_partition_id().alias("range"), *by)))
@@ -32,7 +38,9 @@ def with_total_before(
         return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     subtotals = ranges.groupBy("stretch").agg(F.sum(amount).alias("subtotal"))
-    carried = subtotals.select("stretch", before("subtotal", across).alias("carried"))
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {total: F.sum("subtotal").over(whole)} if total else {}
+    carried = subtotals.withColumns({"carried": before("subtotal", across), **totals}).drop("subtotal")
     return ranges.join(carried.hint("merge"), "stretch").select(
-        *rows.columns, (F.col("carried") + before(amount, within)).alias(name)
+        *rows.columns, (F.col("carried") + before(amount, within)).alias(name), *totals
     )

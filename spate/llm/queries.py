@@ -1,8 +1,9 @@
 """Each operator with its production settings, as a function of ``(spark, folder)``.
 
-``folder`` holds the Parquet tables ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic)
-and ``embeddings`` (vec_id, embedding). Tokenizer files are taken from ``$TOKENIZER_DIR``. Where an
-operator's output is bulky, the result has digests of it, by which two runs can be compared.
+``folder`` holds the Parquet tables ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Tokenizer files
+are taken from ``$TOKENIZER_DIR``. Where an operator's output is bulky, the result has digests of it,
+by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -10,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spate.llm.conversations import repair_conversations
+from spate.llm.encoding import encode_documents
 from spate.llm.fingerprints import fingerprint
+from spate.llm.infilling import fill_in_middle, restored_text
 from spate.llm.mixing import Mix
 from spate.llm.near_duplicates import Rule, find_near_duplicates
 from spate.llm.neighbours import Search, nearest
@@ -109,3 +113,27 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share 85 % of their five-word shingles, and the one that each keeps."""
     return find_near_duplicates(table(spark, folder, "documents"), Rule(threshold=0.85))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of its new text and of that text put back."""
+    moved = fill_in_middle(table(spark, folder, "documents"))
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return moved.withColumns(digests).drop("text")
+
+
+def repaired_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every conversation after the cheapest edits that make its roles take turns."""
+    return repair_conversations(table(spark, folder, "conversations")).turns
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    encoded = encode_documents(table(spark, folder, "documents"), tokenizer_file(TRAINING_TOKENIZER), decoded=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+        "reused_bytes",
+    )

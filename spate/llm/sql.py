@@ -1,4 +1,4 @@
-"""What the two deduplication queries return, stated plainly in DuckDB SQL over a view ``documents``."""
+"""What some of the queries return, stated plainly in DuckDB SQL over a view ``documents``."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -56,3 +56,34 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
     FROM sizes JOIN reached USING (doc_id)
     GROUP BY doc_id, n_shingles
 """
+
+INFILLED_DOCUMENTS_SQL = r"""
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS content,
+               regexp_extract_all(content, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+               len(units) AS n,
+               [('0x' || sha256('42:' || doc_id)[8 * k + 1 : 8 * k + 8])::BIGINT FOR k IN range(4)] AS draws
+        FROM documents
+    ),
+    parts AS (
+        SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS opening,
+               greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS closing,
+               coalesce(array_to_string(units[1 : opening], ''), '') AS prefix,
+               coalesce(array_to_string(units[opening + 1 : closing], ''), '') AS middle,
+               coalesce(array_to_string(units[closing + 1 : n], ''), '') AS suffix,
+               CASE WHEN n = 0 OR regexp_matches(content, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+                    WHEN draws[4] % 100 < 80 THEN 'spm'
+                    ELSE 'psm'
+               END AS form
+        FROM drawn
+    )
+    SELECT doc_id, n, form,
+           if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+           if(form = 'plain', NULL, length(middle)) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                            ELSE content
+                  END) AS output_sha256,
+           sha256(content) AS restored_sha256
+    FROM parts
+"""

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 
@@ -75,3 +78,67 @@ def maximal_segments(scores: list[float], offset: int = 0) -> list[tuple]:
         return []
     left, right = maximal_segments(scores[:start], offset), maximal_segments(scores[stop:], offset + stop)
     return [*left, (offset + start, offset + stop, best), *right]
+
+
+def row_faults(rows: list[tuple]) -> list[str | None]:
+    """The first fault of each of a conversation's rows of turn, role and text."""
+    seen, faults = set(), []
+    for _, role, text in rows:
+        if not words(text):
+            faults.append("blank")
+        elif (role, text) in seen:
+            faults.append("duplicate")
+        else:
+            faults.append(None if words(text)[-1][-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    return faults
+
+
+def cheapest_edits(roles: list[str], faults: list[str | None]) -> tuple[int, str]:
+    """Row by row, the least cost and audit that leave each initial last."""
+    may_follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+    best = {"": (0, "")}
+
+    def offer(states, last, cost, audit):
+        states[last] = min(states.get(last, (math.inf, "")), (cost, audit))
+
+    def insert():
+        for _ in range(3):
+            for last, (cost, audit) in list(best.items()):
+                offer(best, may_follow[last][-1], cost + 3, audit + "I")
+
+    for role, fault in zip(roles, faults):
+        insert()
+        after, extra = {}, 3 * (fault == "truncated")
+        for last, (cost, audit) in best.items():
+            offer(after, last, cost + 4, audit + "D")
+            if fault not in ("blank", "duplicate"):
+                offer(after, may_follow[last][-1], cost + 3 + extra, audit + "R")
+                if role and role[0] in may_follow[last]:
+                    offer(after, role[0], cost + extra, audit + "K")
+        best = after
+    insert()
+    return min(best[""], best["a"])
+
+
+def conversation_repair(rows: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """The counts, cost and audit of rows of turn, role and text, and the repaired roles and texts."""
+    rows = [(turn, role or "", text or "") for turn, role, text in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    turns, faults = {row[0] for row in rows} - {None}, row_faults(rows)
+    cost, audit = cheapest_edits([row[1] for row in rows], faults)
+    repaired, left = [], iter(rows)
+    for edit in audit:
+        _, role, text = (None, None, "") if edit == "I" else next(left)
+        if edit in "IR":
+            role = "assistant" if repaired and repaired[-1][0][0] == "u" else "user"
+        if edit != "D":
+            repaired.append((role, text))
+    assert re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in repaired))
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(one[1][:1] + other[1][:1] not in ("su", "ua", "au") for one, other in pairwise(rows))
+    return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), repaired
+
+
+def transcript_digest(repaired: list[tuple]) -> str:
+    return sha256("\n".join(f"{role}:{text}" for role, text in repaired).encode()).hexdigest()

@@ -29,6 +29,11 @@ CLASHING = [
     "lot",
     "repeats",
     "position",
+    "form",
+    "cuts",
+    "ids",
+    "packed",
+    "message",
     "a.b",
 ]
 
@@ -107,6 +112,10 @@ def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
     return [text.ids for text in encoded]
 
 
+def library_texts(name: str, ids: list[list[int]]) -> list[str]:
+    return Tokenizer.from_file(tokenizer_file(name)).decode_batch(ids, skip_special_tokens=False)
+
+
 def ids_of(content: bytes) -> list[int]:
     return np.frombuffer(content, "<u4").tolist()
 
