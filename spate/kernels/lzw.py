@@ -7,7 +7,7 @@ so every byte is a literal or a copy of an earlier byte, and no table has to be
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -15,24 +15,27 @@ from spate.kernels.graph import to_roots
 
 # The two control codes of TIFF 6.0, the first table entry, and the table sizes at which codes gain a bit.
 _CLEAR, _END, _FIRST_ENTRY = 256, 257, 258
-_NARROWEST, _WIDER_FROM = 9, (512, 1024, 2048)
+_NARROWEST, _WIDEST, _WIDER_FROM = 9, 12, (512, 1024, 2048)
 _TABLE_SIZE = 4096
 
 
-def expand(data: bytes) -> Iterator[bytes]:
-    """What ``data`` encodes, piece by piece, up to its end or to the first damage."""
-    for codes in _runs(data):
+def expand(stored: Iterable[bytes]) -> Iterator[bytes]:
+    """What some consecutive ``stored`` bytes encode, piece by piece, up to their end or to the first damage."""
+    for codes in _runs(iter(stored)):
         undefined = np.flatnonzero(codes - _FIRST_ENTRY >= np.arange(len(codes)))
         yield _expand_run(codes[: undefined[0]] if len(undefined) else codes)
         if len(undefined):
             return
 
 
-def _runs(data: bytes) -> Iterator[np.ndarray]:
-    """The codes between each two control codes."""
-    word_at_byte = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
+def _runs(stored: Iterator[bytes]) -> Iterator[np.ndarray]:
+    """The codes between each two control codes. No more is read ahead than the next run could take."""
+    data, word_at_byte = b"", np.empty(0, ">u4")
     position, most_codes = 0, _TABLE_SIZE
     while True:
+        while 8 * len(data) - position < most_codes * _WIDEST and (more := next(stored, b"")):
+            data, position = data[position // 8 :] + more, position % 8
+            word_at_byte = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
         bits_left = 8 * len(data) - position
         entries = _FIRST_ENTRY + np.arange(min(most_codes, bits_left // _NARROWEST))
         widths = _NARROWEST + np.searchsorted(_WIDER_FROM, entries, side="right")

@@ -2,7 +2,8 @@
 
 That is single-band, north-up, classic TIFF in either byte order, as strips or tiles of integer or
 float samples, plain or compressed with Deflate or LZW. Reading seeks to the part it needs and
-expands it piece by piece, so tasks can share a large file even if it is a single strip.
+expands it piece by piece. A compressed strip cannot be entered in the middle, so a reader keeps its
+decoder open between calls: reading a file from top to bottom expands each byte once.
 """
 
 from __future__ import annotations
@@ -40,11 +41,39 @@ class TiffError(ValueError):
     """The file is damaged, or not a kind of TIFF that can be read."""
 
 
+class _Decoder:
+    """A strip or tile that is being expanded into lines of ``line`` bytes, and the ``row`` it has come to."""
+
+    def __init__(self, pieces: Iterator[bytes], line: int, row: int):
+        self._pieces, self._line, self._pending = pieces, line, b""
+        self.row = row
+
+    def rows(self, first: int, stop: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Go on to row ``stop``, and hand on the rows from ``first``, a few at a time, each after its number."""
+        while self.row < stop:
+            count = min(len(self._pending) // self._line, stop - self.row)
+            if count == 0:
+                if (piece := next(self._pieces, None)) is None:
+                    raise TiffError("strip or tile is damaged or too short")
+                self._pending = bytes(self._pending) + piece
+                continue
+            row, raw = self.row, np.frombuffer(self._pending, np.uint8, count * self._line).reshape(count, self._line)
+            self.row, self._pending = row + count, memoryview(self._pending)[count * self._line :]
+            if self.row > first:
+                yield max(row, first), raw[max(first - row, 0) :]
+
+    def finish(self) -> None:
+        """Expand what is left, which makes Deflate verify its checksum."""
+        for _ in self._pieces:
+            pass
+
+
 class TiffReader:
     """The header of an open file, and access to its rows. Raises :class:`TiffError` for bad content."""
 
     def __init__(self, stream: BinaryIO, size: int):
         self._stream, self._size = stream, size
+        self._decoders: dict[int, _Decoder] = {}
         self._order = {b"II*\0": "<", b"MM\0*": ">"}.get(self._bytes(0, min(size, 4)))
         if self._order is None:
             raise TiffError("not a classic TIFF file" if size else "empty file")
@@ -67,6 +96,13 @@ class TiffReader:
         with np.errstate(over="ignore", invalid="ignore"):
             return np.where(np.isfinite(samples) & (samples != self._nodata), samples.astype(np.float64), np.nan)
 
+    def bands(self, first: int, stop: int, height: int, left: int, right: int) -> Iterator[tuple[int, np.ndarray]]:
+        """:meth:`rows` in bands of ``height``, each after its top row and with the row below it, if there is one."""
+        band = self.rows(first, first + 1, left, right)
+        for top in range(first, stop, height):
+            band = np.vstack([band[-1:], self.rows(top + 1, min(top + height + 1, self.n_rows), left, right)])
+            yield top, band
+
     def verify(self, first: int, stop: int) -> None:
         """Raise whatever reading these rows would raise, without keeping any of them."""
         for _ in self._pieces(first, stop, 0, self.n_cols):
@@ -88,6 +124,7 @@ class TiffReader:
         self._compression, self._predictor = self._number(COMPRESSION, PLAIN), self._number(PREDICTOR, 1)
         if self._compression not in (PLAIN, LZW, DEFLATE, OLD_DEFLATE) or self._predictor not in (1, 2, 3):
             raise TiffError("unsupported compression")
+        self.is_compressed = self._compression != PLAIN
         try:
             self._nodata = float(self._values(NODATA).tobytes().strip(b"\0 ") or "nan")
         except ValueError as error:
@@ -130,7 +167,7 @@ class TiffReader:
 
     def _pieces(self, first: int, stop: int, left: int, right: int) -> Iterator[tuple[int, int, np.ndarray]]:
         """The expanded bytes of the strips or tiles in a range, a few rows at a time, each after its row and column."""
-        for top in range(first - first % self.segment_height, stop, self.segment_height):
+        for top in range(first - first % self.segment_height, stop, self.segment_height) if first < stop else ():
             bottom = min(top + self.segment_height, self.n_rows)
             for across in range(left // self._segment_width, math.ceil(right / self._segment_width)):
                 index = top // self.segment_height * self._segments_across + across
@@ -138,27 +175,22 @@ class TiffReader:
                     yield top + row, across * self._segment_width, raw
 
     def _segment(self, index: int, first: int, stop: int, is_to_end: bool) -> Iterator[tuple[int, np.ndarray]]:
-        line = self._segment_width * self.dtype.itemsize
-        row, pending = first if self._compression == PLAIN else 0, b""
-        has_checksum = is_to_end and self._compression in (DEFLATE, OLD_DEFLATE)
-        for piece in self._expanded(int(self._offsets[index]) + row * line, int(self._sizes[index]) - row * line):
-            if row < stop:
-                pending += piece
-                count = min(len(pending) // line, stop - row)
-                if count and row + count > first:
-                    raw = np.frombuffer(pending, np.uint8, count * line).reshape(count, line)
-                    yield max(row, first), raw[max(first - row, 0) :]
-                row, pending = row + count, pending[count * line :]
-            if row == stop and not has_checksum:
-                return
-        if row < stop:
-            raise TiffError("strip or tile is damaged or too short")
+        decoder = self._decoders.pop(index, None)
+        if decoder is None or decoder.row > first or not self.is_compressed:
+            line, row = self._segment_width * self.dtype.itemsize, 0 if self.is_compressed else first
+            pieces = self._expanded(int(self._offsets[index]) + row * line, int(self._sizes[index]) - row * line)
+            decoder = _Decoder(pieces, line, row)
+        yield from decoder.rows(first, stop)
+        if not is_to_end:
+            self._decoders[index] = decoder
+        elif self._compression in (DEFLATE, OLD_DEFLATE):
+            decoder.finish()
 
     def _expanded(self, offset: int, size: int) -> Iterator[bytes]:
-        if self._compression == LZW:
-            return lzw.expand(self._bytes(offset, size))
         stored = (self._bytes(offset + done, min(size - done, _PIECE_BYTES)) for done in range(0, size, _PIECE_BYTES))
-        return stored if self._compression == PLAIN else _inflate(stored)
+        if self._compression == LZW:
+            return lzw.expand(stored)
+        return _inflate(stored) if self.is_compressed else stored
 
     def _samples(self, raw: np.ndarray) -> np.ndarray:
         height, width, item = len(raw), self._segment_width, self.dtype.itemsize

@@ -9,6 +9,8 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +23,16 @@ from spate.kernels.blocks import Raster, assemble
 from spate.layer import Layer
 from spate.operators.resample import HEADER, PATCH, TARGET_KEY, WINDOW_SIDE, window_patches, with_targets
 from spate.operators.skew import spread
-from spate.operators.tasks import map_rows
-from spate.runtime import materialize
+from spate.operators.tasks import map_partitions, map_rows
+from spate.runtime import materialize, shuffle_partitions
 from spate.sources.files import Folder
 
 _FILE = ["file_path", "modified_micros"]
-# A task decodes at most so many samples at a time, in bands of at most so many rows.
-_PART_SAMPLES = 2**23
+# A decoder reads at most so many columns and, where it can start anywhere, so many rows.
+_PART_COLS = 2**15
 _BAND_ROWS = 2048
-# One decoded part serves up to 64 x 64 targets; a file much coarser than the grid is shared further.
-_SERVED_BITS = 6
+# A file much coarser than the grid gets a further decoder for each so many cells that one sample gives.
+_CELLS_PER_DECODED_SAMPLE = 16
 # No point of the globe is this far from the origin, in degrees or in metres.
 _FARTHEST = 1e9
 
@@ -43,31 +45,36 @@ class Delivery(NamedTuple):
     refused: DataFrame
 
     def patches(self, grid: Grid) -> DataFrame:
-        """The accepted files resampled onto ``grid``. Tasks decode what they resample, so no sample is shuffled."""
-        folder, decoded = self.folder, {}
+        """The accepted files resampled onto ``grid``. Tasks decode what they resample, so no sample is shuffled.
 
-        def kernel(part: tuple, header: tuple, window_col: int, window_row: int, target: tuple) -> Iterator[tuple]:
-            path, top, stop, left, right = part
-            if part not in decoded:
-                decoded.clear()
+        One decoder goes down each band and hands on a row of windows at a time, so the work is linear
+        in the band's height and the memory does not depend on it.
+        """
+        folder, tasks = self.folder, shuffle_partitions(self.bands.sparkSession)
+
+        def resample(units: Iterator[tuple]) -> Iterator[tuple]:
+            for (path, top, stop, left, right), own in groupby(units, itemgetter(0)):
                 with folder.open(path) as stream:
-                    decoded[part] = tiff.TiffReader(stream, stream.size()).rows(top, stop, left, right)
-            samples = decoded[part][window_row - top :, window_col - left :][: WINDOW_SIDE + 1, : WINDOW_SIDE + 1]
-            return window_patches(grid, header, Raster(window_col, window_row, samples), target)
+                    rows = tiff.TiffReader(stream, stream.size()).bands(top, stop, WINDOW_SIDE, left, right)
+                    for window_row, same_row in groupby(own, itemgetter(1)):
+                        samples = next(found for row, found in rows if row == window_row)
+                        for _, _, window_col, header, target, modified in same_row:
+                            window = samples[:, window_col - left :][:, : WINDOW_SIDE + 1]
+                            for patch in window_patches(grid, header, Raster(window_col, window_row, window), target):
+                                yield path, modified, *patch
 
-        width = f"int({_PART_SAMPLES // WINDOW_SIDE} DIV greatest(stop - top, {WINDOW_SIDE})) * {WINDOW_SIDE}"
         windows = (
-            self.bands.selectExpr("*", f"{width} AS width")
-            .selectExpr("*", f"explode(sequence(top, stop - 1, {WINDOW_SIDE})) AS window_row")
+            self.bands.selectExpr("*", f"explode(sequence(top, stop - 1, {WINDOW_SIDE})) AS window_row")
             .selectExpr("*", f"explode(sequence(0, n_cols - 1, {WINDOW_SIDE})) AS window_col")
-            .selectExpr("*", "window_col - window_col % width AS west")
-            .withColumn(
-                "part", F.expr("struct(file_path, top, least(stop + 1, n_rows), west, least(west + width + 1, n_cols))")
-            )
+            .selectExpr("*", f"window_col - window_col % {_PART_COLS} AS left")
+            .selectExpr("*", f"struct(file_path, top, stop, left, least(left + {_PART_COLS + 1}L, n_cols)) AS part")
         )
-        served = [F.shiftright(square, _SERVED_BITS) for square in TARGET_KEY]
-        units = spread(with_targets(windows.drop("west"), grid), "part", *served).sortWithinPartitions("part")
-        return map_rows(units, kernel, ["part", "header", "window_col", "window_row", "target"], PATCH, _FILE)
+        cells_per_sample = F.col("cell_w") / grid.cell_w * F.col("cell_h") / grid.cell_h
+        decoders = F.floor(F.least(cells_per_sample / _CELLS_PER_DECODED_SAMPLE, F.lit(tasks - 1))) + 1
+        units = spread(with_targets(windows, grid), "part", F.pmod(F.xxhash64(*TARGET_KEY), decoders))
+        inputs = ["part", "window_row", "window_col", "header", "target", "modified_micros"]
+        in_order = units.sortWithinPartitions("part", "window_row").select(*inputs)
+        return map_partitions(in_order, resample, f"file_path string, modified_micros bigint, {PATCH}")
 
 
 def decode_files(listing: DataFrame, folder: Folder, with_bytes: bool = False) -> DataFrame:
@@ -104,7 +111,8 @@ def read_delivery(listing: DataFrame, folder: Folder, epsg: int) -> Delivery:
     """Check the listed files, and accept those that are sound and in the system ``epsg``.
 
     Headers are read first, and each file is then verified in bands of rows by as many tasks as it
-    takes. A file with one damaged band is refused as a whole. Only the headers are kept.
+    takes; a band is no lower than a compressed strip, which can be read only from its start. A file
+    with one damaged band is refused as a whole. Only the headers are kept.
     """
 
     def plan_bands(path: str) -> Iterator[tuple]:
@@ -115,7 +123,8 @@ def read_delivery(listing: DataFrame, folder: Folder, epsg: int) -> Delivery:
         except tiff.TiffError as error:
             yield None, 0, 0, str(error)
         else:
-            height = min(math.ceil(reader.segment_height / WINDOW_SIDE) * WINDOW_SIDE, _BAND_ROWS)
+            height = math.ceil(reader.segment_height / WINDOW_SIDE) * WINDOW_SIDE
+            height = height if reader.is_compressed else min(height, _BAND_ROWS)
             for top in range(0, reader.n_rows, height):
                 yield _header(reader), top, min(top + height, reader.n_rows), None
 

@@ -25,7 +25,7 @@ def decode(content: bytes):
 
 
 def expanded(packed: bytes) -> bytes:
-    return b"".join(lzw.expand(packed))
+    return b"".join(lzw.expand(packed[start : start + 1000] for start in range(0, len(packed), 1000)))
 
 
 @pytest.mark.parametrize("kind", ["u1", "i1", "u2", "i2", "u4", "i4", "i8", "f2", "f4", "f8"])
@@ -51,6 +51,23 @@ def test_a_part_of_one_large_strip_is_read_in_little_memory(compression):
     assert peak < samples.nbytes / 3
 
 
+@pytest.mark.parametrize("layout", [{"compression": 8}, {"compression": 5}, {"compression": 8, "tile": 512}], ids=str)
+def test_bands_expand_each_stored_byte_once(monkeypatch, layout):
+    class Counted(io.BytesIO):
+        def read(self, size):
+            sizes.append(size)
+            return super().read(size)
+
+    monkeypatch.setattr(tiff, "_PIECE_BYTES", 500)
+    samples, sizes = np.random.default_rng(4).integers(0, 99, (1025, 20)).astype("i2"), []
+    content = make_tiff(samples, *PLACE, strip=len(samples), **layout)
+    bands = dict(tiff.TiffReader(Counted(content), len(content)).bands(0, len(samples), 64, 2, 19))
+    assert list(bands) == list(range(0, len(samples), 64))
+    for top, band in bands.items():
+        np.testing.assert_array_equal(band, samples[top : top + 65, 2:19])
+    assert sum(sizes) < 1.05 * len(content) and max(sizes) <= 500
+
+
 def test_lzw_with_long_codes_and_table_resets():
     samples = np.random.default_rng(1).normal(size=(90, 90)).astype("f4")
     np.testing.assert_array_equal(decode(make_tiff(samples, *PLACE, compression=5, strip=90))[1], samples)

@@ -1,12 +1,15 @@
 """Batch jobs from end to end, through the command line. Files and requests are made up for the tests."""
 
+import io
 import json
+import os
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from spate import cli
+from spate.grid import Grid
 from spate.operators.cells import valid_cells
 from spate.operators.columns import small_table
 from spate.plans import exports, ingest
@@ -14,6 +17,7 @@ from spate.plans.service import Settings, serve, sort_requests
 from spate.queries.inputs import Inputs
 from spate.sources import geotiff, schemas
 from spate.sources.catalog import Catalog
+from spate.sources.files import Folder, list_files
 from spate.sources.replay import unpack_files
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
@@ -139,13 +143,14 @@ def test_sources_far_off_the_map_are_set_aside_and_stop_nothing(spark, command,
     assert sorted(refused.collect()) == [(number, "too far off the map") for number in (1, 2, 3)]
 
 
-def test_a_file_that_is_decoded_in_parts_has_no_seams(spark, command, tmp_path, monkeypatch):
-    monkeypatch.setattr(geotiff, "_PART_SAMPLES", 256 * 256)
+@pytest.mark.parametrize("compression", [1, 8])
+def test_a_file_that_is_decoded_in_parts_has_no_seams(spark, command, tmp_path, monkeypatch, compression):
+    monkeypatch.setattr(geotiff, "_PART_COLS", 256)
     monkeypatch.setattr(geotiff, "_BAND_ROWS", 256)
     (tmp_path / "files/deep/er").mkdir(parents=True)
     plane = np.add.outer(np.arange(300), 2 * np.arange(300)).astype("f4")
     (tmp_path / "files/deep/er/large.tif").write_bytes(
-        make_tiff(plane, 4269, (1 / 128, -1 / 128), (1 / 64, 1 / 64), compression=8, strip=300)
+        make_tiff(plane, 4269, (1 / 128, -1 / 128), (1 / 64, 1 / 64), compression=compression, strip=300)
     )
     (tmp_path / "files/origin.tif").write_bytes(make_tiff(plane[:1, :1], 4269, (0.0, 0.0), (1 / 64, 1 / 64)))
     command("ingest-base", tmp_path / "files", tmp_path / "out")
@@ -155,6 +160,32 @@ def test_a_file_that_is_decoded_in_parts_has_no_seams(spark, command, tmp_path,
     assert_rows(inner, [(0, col, row, 2 * col + row - 1.5) for col in range(1, 300) for row in range(1, 300)], 3)
 
 
+def test_a_tall_single_strip_is_read_once_to_verify_it_and_once_to_resample_it(spark, tmp_path):
+    bytes_read = spark.sparkContext.accumulator(0)
+
+    class Counted(io.FileIO):
+        def size(self):
+            return os.path.getsize(self.name)
+
+        def read(self, size):
+            bytes_read.add(size)
+            return io.FileIO.read(self, size)
+
+    class Watched(Folder):
+        def open(self, name):
+            return Counted(f"{self.root}/{name}")
+
+    samples = np.random.default_rng(0).integers(0, 999, (40_000, 8)).astype("i2")
+    content = make_tiff(samples, 4269, (0.0, 0.0), (2**-10, 2**-10), compression=8, strip=len(samples))
+    (tmp_path / "tall.tif").write_bytes(content)
+    folder = Watched.at(spark, str(tmp_path))
+    delivery = geotiff.read_delivery(list_files(spark, folder), folder, 4269)
+    patches = delivery.patches(Grid.floating(0.0, 0.0, 2**-10, 2**-10))
+    found = valid_cells(patches).selectExpr("count(*)", "sum(elevation * cell_row)").first()
+    assert found == (samples.size, (samples * np.arange(len(samples))[:, None]).sum())
+    assert bytes_read.value < 2.1 * len(content)
+
+
 def test_prepared_tiles_are_accepted_by_ingest(spark, command, awkward, tmp_path):
     tables = [f"{awkward.folder}/{name}.parquet" for name in ("survey_sheets", "zones")]
     command("prepare-dem", *tables, awkward.folder, tmp_path / "dem")
