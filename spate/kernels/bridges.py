@@ -77,14 +77,14 @@ def pair_rims(rims: Rims) -> Bridges:
 
 
 def describe_cells(bridges: Bridges, wanted: Raster) -> tuple[np.ndarray, ...]:
-    """The ``wanted`` cells that a bridge crosses in their row or column.
+    """The ``wanted`` cells that bridges cross along all axes but one at most.
 
     Returns their columns and rows, the distance to the nearest rim, a first guess, and each of :data:`FEATURES`.
     """
     bridge, step, rows, cols = _crossings(bridges, wanted)
     crossing = np.full((len(DOWN), *wanted.values.shape), -1)
     crossing[bridges.axis[bridge], rows, cols] = np.arange(len(bridge))
-    rows, cols = np.nonzero(wanted.values & (crossing[:2] >= 0).any(axis=0))
+    rows, cols = np.nonzero(wanted.values & ((crossing < 0).sum(axis=0) <= 1))
     crossing = crossing[:, rows, cols]
     # From here on, arrays are indexed by axis, by end of the bridge if that matters, and by cell.
     has_bridge, bridge, step = crossing >= 0, bridge[crossing], step[crossing]

@@ -17,18 +17,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK, CELL_KEY
+from spate.grid import CELL_KEY
 from spate.kernels.blocks import Raster
 from spate.kernels.bridges import FEATURES, SLOPE_RUN, Bridges, describe_cells, find_rims, pair_rims
 from spate.operators.columns import aggregates, number_array
-from spate.operators.gaps import bridges_by_square, find_bridges
+from spate.operators.gaps import bridges_by_square, find_bridges, within_one_body
 from spate.operators.neighbourhoods import Squares
 from spate.operators.tasks import map_rows
 from spate.operators.voids import SMALL_VOID
 from spate.runtime import materialize
 
-INLET_WIDTH = 4 * BLOCK
-
 _SQUARES = Squares(side=16, halo=1)
 _FILL_SIDE = 256
 _DESCRIBED = [f"{name} array<bigint>" for name in CELL_KEY] + [
@@ -77,12 +75,12 @@ def learn_terrain(blocks: DataFrame) -> TerrainModel:
     return TerrainModel(weights, {band: error for band, (error, _) in by_band.items()}, *overall)
 
 
-def inpaint(blocks: DataFrame, model: TerrainModel, inlet_width: int = INLET_WIDTH) -> DataFrame:
-    """An ``elevation`` for every cell of every large void that ground encloses, whatever its size.
+def inpaint(blocks: DataFrame, model: TerrainModel) -> DataFrame:
+    """An ``elevation`` for every cell of lost ground, which is told from the land outside by its shape alone.
 
-    Small voids are left to :func:`~spate.operators.voids.fill_voids`. NoData that is open to the
-    outside is land beyond the layer, except where a row or column has ground on both sides of at
-    most ``inlet_width`` cells: that is how a block lost at the layer's edge looks, and it is filled.
+    A void that ground encloses is lost; small ones are left to :func:`~spate.operators.voids.fill_voids`.
+    So is a cell of NoData that is open to the outside, if one body of ground lies on both sides of it
+    along three of its four axes, however far away. A crack thus does not keep a void from being filled.
     ``expected_error`` is the held-out RMSE at that ``rim_distance``, and null where none was measured.
     """
 
@@ -90,7 +88,9 @@ def inpaint(blocks: DataFrame, model: TerrainModel, inlet_width: int = INLET_WID
         square = Raster(square_col * _FILL_SIDE, square_row * _FILL_SIDE, np.ones((_FILL_SIDE, _FILL_SIDE), bool))
         yield describe_cells(Bridges(*columns[:-1], columns[-1].reshape(-1, 2, 3)), square)
 
-    bridges = find_bridges(blocks).where(f"coalesce(void_cells > {SMALL_VOID}, steps - 1 <= {inlet_width:d})")
+    found = find_bridges(blocks)
+    over_inlets = within_one_body(found.where("void_cells IS NULL"), blocks)
+    bridges = found.where(f"void_cells > {SMALL_VOID}").unionByName(over_inlets)
     errors = [model.band_errors.get(band, np.nan) for band in range(max(model.band_errors, default=0) + 1)]
     return _as_cells(bridges_by_square(bridges, _FILL_SIDE), describe, _DESCRIBED).select(
         *CELL_KEY,

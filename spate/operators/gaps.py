@@ -14,12 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK
+from spate.functions.numeric import is_finite
+from spate.grid import BLOCK, BLOCK_BITS
 from spate.kernels.blocks import cell_id
 from spate.kernels.bridges import ACROSS, DOWN, find_rims
 from spate.kernels.graph import label
 from spate.operators.columns import each
-from spate.operators.graph import with_component
+from spate.operators.graph import component_roots, with_component
 from spate.operators.neighbourhoods import SQUARE_KEY, Squares
 from spate.operators.skew import lookup, spread
 from spate.operators.tasks import map_rows
@@ -60,6 +61,25 @@ def find_bridges(blocks: DataFrame) -> DataFrame:
     return bridges.join(pieces.hint("merge"), "piece").select(*BRIDGE, "void_cells")
 
 
+def within_one_body(bridges: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The bridges whose two rims are joined by a chain of touching blocks that all have ground.
+
+    The others span the land between separate surveys. Blocks that touch share a corner, so bodies
+    are found in the graph of corners, where a block is known by its north-west one.
+    """
+    col, row = F.col("block_col"), F.col("block_row")
+    others = F.explode(F.array(cell_id(col + 1, row), cell_id(col, row + 1), cell_id(col + 1, row + 1)))
+    with_ground = blocks.where(F.exists("cells", is_finite))
+    roots = component_roots(with_ground.select(cell_id(col, row).alias("a"), others.alias("b")))
+    placed = _with_direction(bridges)
+    for end, steps in (("near", F.lit(0)), ("far", F.col("steps"))):
+        rim = F.col("col") + F.col("across") * steps, F.col("row") + F.col("down") * steps
+        placed = placed.withColumn("node", cell_id(*(F.shiftright(index, BLOCK_BITS) for index in rim)))
+        placed = placed.join(roots.hint("merge"), "node", "left")
+        placed = placed.withColumn(end, F.coalesce("root", "node")).drop("root")
+    return placed.where("near = far").select(*bridges.columns)
+
+
 def bridges_by_square(bridges: DataFrame, side: int) -> DataFrame:
     """For each square of ``side`` cells that bridges cross, the columns of those bridges as flat lists."""
     crossing = (

@@ -56,15 +56,19 @@ def enclosed_voids(ground: dict) -> list[list]:
     return [void for void in rules.connected_sets(frame - ground.keys(), rules.AROUND) if min(void)[0] >= west]
 
 
-def large_gaps(ground: dict, inlet_width: int = 128) -> set:
-    """The cells of enclosed voids of more than 400 cells, and those of narrow inlets."""
-    narrow = set()
-    for turn in (1, -1):
-        for (line, start), (next_line, stop) in pairwise(sorted(cell[::turn] for cell in ground)):
-            if line == next_line and stop - start - 1 <= inlet_width:
-                narrow |= {(line, along)[::turn] for along in range(start + 1, stop)}
-    voids = enclosed_voids(ground)
-    return narrow.union(*voids).difference(*(void for void in voids if len(void) <= 400))
+def large_gaps(ground: dict) -> set:
+    """The cells of enclosed voids of more than 400 cells, and open ones that one body surrounds on three axes."""
+    bodies = rules.connected_sets({(col // 32, row // 32) for col, row in ground}, rules.AROUND)
+    body = {block: number for number, blocks in enumerate(bodies) for block in blocks}
+    axes = Counter()
+    for across, down in ((1, 0), (0, 1), (1, 1), (1, -1)):
+        for line in rules.grouped((down * col - across * row, (col, row)) for col, row in sorted(ground)).values():
+            for (col, row), (far_col, far_row) in pairwise(line):
+                if body[col // 32, row // 32] == body[far_col // 32, far_row // 32]:
+                    steps = range(1, max(far_col - col, far_row - row))
+                    axes.update((col + across * step, row + down * step) for step in steps)
+    surrounded, voids = {cell for cell, count in axes.items() if count >= 3}, enclosed_voids(ground)
+    return surrounded.union(*voids).difference(*(void for void in voids if len(void) <= 400))
 
 
 def filled_voids(ground: dict, max_cells: int = 400) -> list[tuple]:

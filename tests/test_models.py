@@ -66,12 +66,13 @@ def test_inpainting_restores_a_sloping_plane(spark):
     assert max(abs(row.elevation - (100 + row.cell_col / 4 - row.cell_row / 8)) for row in filled) < 1e-6
 
 
-def test_enclosed_voids_of_any_size_are_filled_but_not_the_land_outside(spark):
+def test_voids_of_any_size_are_filled_despite_cracks_but_not_the_land_outside(spark):
     rows, cols = np.indices((800, 1300))
     is_void, is_outside = np.zeros((2, *rows.shape), bool)
     for top, left, side in ((20, 20, 600), (10, 700, 128), (500, 1000, 192)):
         is_void[top : top + side, left : left + side] = True
-    is_outside[200:400, 900:] = is_outside[150:450, 700:900] = is_outside[700:720, 100:120] = True
+    is_outside[:300, 1000:] = is_outside[:, 860:940] = is_outside[700:720, 100:120] = True
+    is_void[600, 1192:1299] = is_void[620:799, 300] = is_outside[600, 1299] = is_outside[799, 300] = True
     blocks = layer_of(spark, np.where(is_void | is_outside, np.nan, cols / 4 - rows / 8), -2, -2).blocks
     filled = inpainting.inpaint(blocks.where("exists(cells, z -> NOT isnan(z) AND z IS NOT NULL)"), UNTRAINED).toArrow()
     cols, rows = (filled[name].to_numpy() + 64 for name in ("cell_col", "cell_row"))
@@ -82,8 +83,8 @@ def test_enclosed_voids_of_any_size_are_filled_but_not_the_land_outside(spark):
 def test_ragged_voids_and_inlets_across_squares_are_told_apart(spark):
     coarse = np.random.default_rng(3).random((40, 40)) < 0.38
     ground = np.where(np.kron(coarse, np.ones((7, 7))), np.nan, 1.0)
-    filled = inpainting.inpaint(layer_of(spark, ground, -4, -7).blocks, UNTRAINED, inlet_width=7).collect()
-    expected = large_gaps({(col - 128, row - 224): z for (col, row), z in cells_of(ground).items()}, inlet_width=7)
+    filled = inpainting.inpaint(layer_of(spark, ground, -4, -7).blocks, UNTRAINED).collect()
+    expected = large_gaps({(col - 128, row - 224): z for (col, row), z in cells_of(ground).items()})
     assert sorted(row[:2] for row in filled) == sorted(expected)
 
 
