@@ -15,12 +15,16 @@ from spate.operators.columns import aggregates, each
 from spate.operators.shapes import crossing_x, edges
 from spate.operators.skew import spread
 
+# Every row updates every aggregate, so two lines of a mask share one 64-bit word while it is built.
+_WORDS = range(BLOCK // 2)
+# The word in which neither line is full, the first, the second, and both.
+_FULL_LINES = f"array(0L, {2**BLOCK - 1}L, {-(2**BLOCK)}L, -1L)"
 
-def spans(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None = None) -> DataFrame:
-    """Runs of cells inside each polygon: ``keys``, ``block_row``, ``cell_row``, ``first_col``, ``last_col``.
 
-    Runs of overlapping polygons of one shape overlap too. ``within`` leaves out cells beyond a
-    rectangle, so that a shape costs no more than its part over the data.
+def crossings(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None = None) -> DataFrame:
+    """One row per edge and ``cell_row`` that it crosses, with the ``first_col`` at or east of it, partitioned by band.
+
+    ``within`` leaves out the rows beyond a rectangle and moves crossings beside it onto its border.
     """
     x_range = within and (within.xmin, within.xmax)
     y_range = within and (within.ymin, within.ymax)
@@ -37,7 +41,7 @@ def spans(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None
             each(f"first_row >> {BLOCK_BITS}", f"if(first_row <= last_row, last_row >> {BLOCK_BITS}, NULL)"),
         )
     )
-    crossings = (
+    return (
         spread(bands, *keys, "block_row")
         .withColumn(
             "cell_row",
@@ -46,10 +50,19 @@ def spans(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None
         .withColumn("y", grid.centre_y(F.col("cell_row")))
         .withColumn("first_col", grid.first_col_from(_clamp(F.expr(crossing_x("y")), x_range)))
     )
+
+
+def spans(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None = None) -> DataFrame:
+    """Runs of cells inside each polygon: ``keys``, ``block_row``, ``cell_row``, ``first_col``, ``last_col``.
+
+    Runs of overlapping polygons of one shape overlap too. ``within`` leaves out cells beyond a
+    rectangle, so that a shape costs no more than its part over the data.
+    """
     # Every polygon crosses every row an even number of times, so the odd crossings open the runs.
     in_order = Window.partitionBy(*keys, "block_row").orderBy("polygon", "cell_row", "first_col")
     return (
-        crossings.withColumns({"nth": F.row_number().over(in_order), "stop": F.lead("first_col").over(in_order)})
+        crossings(shapes, keys, grid, within)
+        .withColumns({"nth": F.row_number().over(in_order), "stop": F.lead("first_col").over(in_order)})
         .where("nth & 1 = 1 AND first_col < stop")
         .selectExpr(*keys, "block_row", "cell_row", "first_col", "stop - 1 AS last_col")
     )
@@ -64,20 +77,36 @@ def disjoint_spans(shapes: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
 
 
 def rasterize(shapes: DataFrame, keys: list[str], grid: Grid, within: Extent | None = None) -> DataFrame:
-    """One row of ``keys``, ``block_col``, ``block_row`` and ``mask`` per shape and block it has cells in."""
-    lines = (
-        spans(shapes, keys, grid, within)
-        .withColumn("block_col", each(f"first_col >> {BLOCK_BITS}", f"last_col >> {BLOCK_BITS}"))
-        .selectExpr(
-            *keys,
-            "block_col",
-            "block_row",
-            f"int(cell_row & {BLOCK - 1}) AS line",
-            f"shiftleft(-1, int(greatest(first_col - block_col * {BLOCK}, 0)))"
-            f" & shiftrightunsigned(-1, int(greatest((block_col + 1) * {BLOCK} - 1 - last_col, 0))) AS bits",
-        )
+    """One row of ``keys``, ``block_col``, ``block_row`` and ``mask`` per shape and block it has cells in.
+
+    By the even-odd rule, a crossing flips all cells east of it. Only blocks with a crossing are built
+    line by line. Between two of them each line is inside throughout or not at all, which one running
+    number per band tells. So the work on lines follows the outline, and an interior block costs one row.
+    """
+    flips = crossings(shapes, keys, grid, within).selectExpr(
+        *keys,
+        "polygon",
+        f"first_col >> {BLOCK_BITS} AS block_col",
+        "block_row",
+        f"int(cell_row & {BLOCK - 1}) AS line",
+        f"shiftleft(-1, int(first_col & {BLOCK - 1})) AS bits",
     )
-    return _to_masks(lines, keys)
+    crossed = _in_words(flips, [*keys, "polygon"])
+    # A polygon flips each line an even number of times, so the next one starts with no line inside.
+    eastwards = Window.partitionBy(*keys, "block_row").orderBy("polygon", "block_col")
+    inside = F.bit_xor("flipped").over(eastwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = crossed.withColumns({"inside": inside, "next_col": F.lead("block_col").over(eastwards)})
+    blocks = runs.withColumn("col", each("block_col", "if(inside = 0, block_col, next_col - 1)")).selectExpr(
+        *keys,
+        "col AS block_col",
+        "block_row",
+        "if(col = block_col, words, NULL) AS words",
+        "if(col = block_col, inside ^ flipped, inside) AS entering",
+    )
+    entered = [f"{_FULL_LINES}[shiftright(entering, {2 * word}) & 3]" for word in _WORDS]
+    words = [f"bit_or(coalesce(words[{word}], 0L) ^ {entered[word]})" for word in _WORDS]
+    united = blocks.groupBy(*keys, *BLOCK_KEY).agg(*aggregates(words=f"array({', '.join(words)})"))
+    return _as_masks(united.where(f"words != array_repeat(0L, {len(_WORDS)})"), keys)
 
 
 def unite(shape_masks: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,25 +114,27 @@ def unite(shape_masks: DataFrame, keys: list[str]) -> DataFrame:
 
     Masks are combined within each task before the shuffle, so heaps of them on a block cost little.
     """
-    return _to_masks(shape_masks.selectExpr("*", "posexplode(mask) AS (line, bits)").where("bits != 0"), keys)
+    lines = ", ".join(f"bit_or(mask[{line}])" for line in range(BLOCK))
+    return shape_masks.groupBy(*keys, *BLOCK_KEY).agg(*aggregates(mask=f"array({lines})"))
 
 
-def _to_masks(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Masks from rows that each give some ``bits`` of one ``line`` of a block."""
-    # Every row updates every aggregate, so two lines share one 64-bit word.
-    words = range(BLOCK // 2)
+def _in_words(flips: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and block: the ``words`` that its flips make of an empty block, and the lines left ``flipped``."""
     packed = f"shiftleft(bits & {2**BLOCK - 1}, (line & 1) * {BLOCK}) AS bits"
-    united = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in words)
-    halves = [half for word in words for half in (f"shiftleft(words[{word}], {BLOCK})", f"words[{word}]")]
-    entries = ", ".join(f"int(shiftright({half}, {BLOCK}))" for half in halves)
+    words = ", ".join(f"bit_xor(if(shiftright(line, 1) = {word}, bits, 0L))" for word in _WORDS)
     return (
-        lines.selectExpr(*keys, *BLOCK_KEY, "line >> 1 AS word", packed)
+        flips.selectExpr(*keys, *BLOCK_KEY, "line", packed)
         .groupBy(*keys, *BLOCK_KEY)
-        .agg(*aggregates(words=f"array({united})"))
-        .selectExpr(*keys, *BLOCK_KEY, f"array({entries}) AS mask")
+        .agg(*aggregates(words=f"array({words})", flipped="bit_xor(shiftleft(1, line))"))
     )
 
 
+def _as_masks(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    halves = [half for word in _WORDS for half in (f"shiftleft(words[{word}], {BLOCK})", f"words[{word}]")]
+    entries = ", ".join(f"int(shiftright({half}, {BLOCK}))" for half in halves)
+    return blocks.selectExpr(*keys, *BLOCK_KEY, f"array({entries}) AS mask")
+
+
 def _clamp(value: Column, limits: tuple | None) -> Column:
     if limits is None:
         return value

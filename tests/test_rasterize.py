@@ -12,6 +12,7 @@ from spate.operators.containment import join_shapes
 from spate.operators.cover import Cover
 from spate.operators.rasterize import rasterize
 from tests.support import rules
+from tests.support.executed import executed
 from tests.support.frames import GRID, layer_of, rectangle, ring, zones_of
 
 PLAIN = rules.PlainGrid(4269, 0.0, 0.0, GRID.cell_w, GRID.cell_h)
@@ -63,6 +64,22 @@ def test_a_shape_around_the_world_costs_only_its_part_over_the_layer(spark):
     assert Cover.of_zones(world, fine).cells().count() == 1600
 
 
+def test_large_overlapping_polygons_with_holes(spark):
+    shell, hole = ring((-150, -90), (260, -70.5), (200, 140), (-120.5, 100)), rectangle(-40, -40, 64, 33)
+    stacked = [[rectangle(-64, -64, 96, 5)], [rectangle(-200, 5, 200, 32)]]
+    shapes = [[[shell, hole], [rectangle(0, 0, 300, 64)]], stacked]
+    assert cells_by_zone(spark, shapes) == [sorted(rules.cells_inside(closed(shape), PLAIN)) for shape in shapes]
+
+
+def test_lines_grow_with_the_outline_and_an_interior_block_costs_one_row(spark):
+    side, blocks = 4000, 126**2
+    masks = rasterize(zones_of(spark, [[[rectangle(5, 5, 5 + side, 5 + side)]]]), ["zone_id"], GRID)
+    rows, steps = executed(masks.selectExpr("count(*)", "count_if(mask = array_repeat(-1, 32))"))
+    assert rows == [(blocks, 124**2)]
+    assert max(step.rows for step in steps) == blocks
+    assert sum(step.rows for step in steps if step.name == "Generate") < blocks + 2.2 * side
+
+
 def test_points_on_edges_and_corners(spark):
     shapes, points = tangles(12), ring(*[(col / 2, row / 2) for col in range(-81, 82, 3) for row in range(-81, 82)])
     shapes.append([[ring((-11000, 900), (11000, -900), (0, 5000))]])
