@@ -20,6 +20,7 @@ from spate.plans.repair import repair_layer
 from spate.plans.study import admit_zones, run_study
 from spate.runtime import start_session, unique_name
 from spate.sources import schemas
+from spate.sources.buckets import write_buckets
 from spate.sources.catalog import Catalog, open_layers
 from spate.sources.logs import Landing
 from spate.streaming import answers, layers
@@ -98,6 +99,13 @@ def publish(spark: SparkSession, catalog: str, output: str) -> None:
     Catalog(spark, catalog).copy_to(output)
 
 
+def bucket(spark: SparkSession, catalog: str, output: str, *, base_layer: str, map_layer: str) -> None:
+    """Store bucketed copies of both layers, which lookups do not shuffle; a dataset's own folder is the place."""
+    source = open_layers(spark, catalog)
+    write_buckets(source.layer(base_layer), f"{output}/{base_layer}_buckets")
+    write_buckets(source.pyramid(map_layer), f"{output}/{map_layer}_buckets")
+
+
 def attributes(spark: SparkSession, catalog: str) -> None:
     """List the layers and zooms of a catalog."""
     Catalog(spark, catalog).attributes().orderBy("layer_name", "zoom").show(_MOST_LEVELS_SHOWN, truncate=False)
@@ -207,6 +215,7 @@ JOBS: tuple[Callable[..., int | None], ...] = (
     restore,
     audit_pyramid,
     publish,
+    bucket,
     attributes,
     serve,
     study,

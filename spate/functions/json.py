@@ -1,38 +1,32 @@
-"""Strict access to JSON text through Spark's variant type. Everything here returns SQL expressions.
+"""Strict access to JSON text through Spark's variant type.
 
-Spark's casts are lenient: they read ``"1.5"`` and ``true`` as numbers. These check what the text
-really held, and give null for anything of the wrong kind.
+Spark's casts are lenient: they read ``"1.5"`` and ``true`` as numbers. The expressions here check
+what the text really held, and give null for anything of the wrong kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-# The names of the members that will be read, each with those of its own; a plain value has none.
-Shape = Mapping[str, "Shape | None"]
+from pyspark.sql import DataFrame
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBERS_AND_LISTS = r"^[-+.0-9E,\[\]]++$"
 
 
-def parse(text: str, shape: Shape) -> str:
-    """A document for :class:`Value` to read, or null unless the whole of ``text`` is one JSON value.
+def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: a document for :class:`Value` to read, or null unless the whole of ``text`` is one JSON value.
 
     Spark stops reading after the first value, so a marker is put behind it. That is a digest of the
-    text, which the text cannot supply itself. Spark's variants also refuse an object that repeats a
-    name. Such a text is first cut down to the members in ``shape``, of which the first one counts.
+    text, which the text cannot supply itself. Of members that share a name, the last one counts. Spark
+    refuses those unless the session allows them, so this allows them for the rest of the session.
     """
-    has_marker = "try_variant_get(pair, '$[1]', 'string') = marker"
-    rebuilt = f"""concat('[', {_rebuilt(shape, "$[*]")}, ',"', marker, '"]')"""
-    skipped = f"""from_json(concat('{{"text":', marked, ',"marker":"', marker, '"}}'), 'marker string', {_STRICT})"""
-    wanted = f"if({skipped}.marker = marker, {rebuilt}, NULL)"
-    return _let(
-        f"if({has_marker}, pair, NULL)",
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    document = _let(
+        "if(try_variant_get(pair, '$[1]', 'string') = marker, pair, NULL)",
         marker=f"sha2({text}, 256)",
-        marked=f"""concat('[', {text}, ',"', marker, '"]')""",
-        pair=f"coalesce(try_parse_json(marked), try_parse_json({wanted}))",
+        pair=f"""try_parse_json(concat('[', {text}, ',"', marker, '"]'))""",
     )
+    return rows.selectExpr("*", f"{document} AS {name}")
 
 
 class Value(NamedTuple):
@@ -75,16 +69,6 @@ class Value(NamedTuple):
         return f"to_json(try_variant_get({self.document}, '{self.path}'))"
 
 
-def _rebuilt(shape: Shape | None, path: str) -> str:
-    """The text at ``path`` of ``marked`` with only the members in ``shape``. A wildcard keeps strings quoted."""
-    found = f"get_json_object(marked, '{path}')"
-    if shape is None:
-        return f"if(contains({found}, '{{') IS FALSE, {found}, 'null')"
-    members = ", ',', ".join(f"""'"{name}":', {_rebuilt(inner, f"{path}.{name}")}""" for name, inner in shape.items())
-    whole = f"concat('{{', {members}, '}}')"
-    return whole if path == "$[*]" else f"if(startswith({found}, '{{'), {whole}, 'null')"
-
-
 def _let(result: str, **values: str) -> str:
     """``result`` with some named ``values``, each computed once and free to use those before it."""
     for name, value in reversed(values.items()):

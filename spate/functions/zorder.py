@@ -13,6 +13,12 @@ def z_key(col: str, row: str) -> Column:
     return F.expr(f"{_even_bits(col)} | shiftleft({_even_bits(row)}, 1)")
 
 
+def z_number(col: int, row: int) -> int:
+    """The :func:`z_key` of two plain numbers. It rises with each of them, as long as that keeps its sign."""
+    even_col, even_row = (int(f"{index % 2**_BITS:b}", 4) for index in (col, row))
+    return even_col | even_row << 1
+
+
 def _even_bits(index: str) -> str:
     # Binary digits read as base 4 land on every second bit.
     return f"cast(conv(bin(cast({index} AS bigint) & {2**_BITS - 1}), 4, 10) AS bigint)"

@@ -21,6 +21,8 @@ BLOCK_CELLS = BLOCK * BLOCK
 BASE_TILE = 512
 MAP_TILE = 256
 MAX_ZOOM = 30
+# A catalog stores regions of 512 x 512 blocks, about 1 GB of 32-bit cells, so 100 TB of ground has 100,000.
+REGION_BITS = 9
 
 BLOCK_KEY = ["block_col", "block_row"]
 CELL_KEY = ["cell_col", "cell_row"]

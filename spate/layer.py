@@ -4,26 +4,41 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, FloatType
 
-from spate.grid import BLOCK, BLOCK_CELLS, BLOCK_KEY, TILE_KEY, Extent, Grid
-from spate.operators.skew import lookup, spread
-from spate.runtime import broadcast_limit, materialize
+from spate.functions.summary import with_summary
+from spate.grid import BLOCK, BLOCK_CELLS, BLOCK_KEY, MAP_TILE, REGION_BITS, TILE_KEY, Extent, Grid
+from spate.operators import bloom
+from spate.operators.skew import count_salts, lookup, sketch_size, spread
+from spate.pruning import ROW_GROUP_BLOCKS, BlockBounds, scan_filter
+from spate.runtime import Measure, broadcast_limit, measured, observe, shuffle_partitions
+
+# A parcel is a square of blocks as large as a map tile.
+PARCEL = MAP_TILE // BLOCK
+PARCEL_KEY = ["parcel_col", "parcel_row"]
+# What a store may keep beside a block to spare its readers work. All of it follows from the key and the cells.
+DERIVED = ("z_key", "summary", *PARCEL_KEY)
 
 _KEY_BYTES = 32
+_MOST_OBSERVED_SQUARES = 2**10
+_MOST_COLLECTED_SQUARES = 2**16
+# A Bloom filter that cannot hold all wanted keys holds squares of so many keys a side.
+_BLOOM_SIDES = (1, 8, 64)
+
 
+class Demand(NamedTuple):
+    """Where on a layer some keys lie, each of which stands for the aligned square of ``side`` blocks that it opens.
 
-class BlockBounds(NamedTuple):
-    """At most ``blocks`` blocks of one zoom, all within an inclusive range of block numbers."""
+    ``bounds`` count the keys at each zoom, ``squares`` cover them coarsely, and ``distinct`` estimates
+    how many squares they meet, by the side of those.
+    """
 
-    zoom: int
-    blocks: int
-    min_col: int
-    min_row: int
-    max_col: int
-    max_row: int
+    side: int
+    bounds: list[BlockBounds]
+    squares: list[BlockBounds]
+    distinct: dict[int, int]
 
 
 def few_keys(spark: SparkSession, count: int) -> bool:
@@ -31,6 +46,11 @@ def few_keys(spark: SparkSession, count: int) -> bool:
     return count * _KEY_BYTES <= broadcast_limit(spark)
 
 
+def parcel_key() -> dict[str, Column]:
+    """``parcel_col`` and ``parcel_row`` for rows that have a block key."""
+    return {parcel: F.expr(index) for parcel, index in zip(PARCEL_KEY, _square_of(PARCEL))}
+
+
 class Layer:
     """A raster as rows of ``block_col``, ``block_row`` and ``cells``, 1,024 values row by row.
 
@@ -40,9 +60,11 @@ class Layer:
 
     def __init__(self, grid: Grid, blocks: DataFrame, bounds: list[BlockBounds] | None = None):
         self.grid = grid
+        self.spark = blocks.sparkSession
         self.is_pyramid = "zoom" in blocks.columns
         self.key = ["zoom", *BLOCK_KEY] if self.is_pyramid else BLOCK_KEY
-        self._blocks = blocks
+        self.parcel_key = [*self.key[:-2], *PARCEL_KEY]
+        self._rows = blocks
         self._bounds = bounds
 
     @classmethod
@@ -51,13 +73,14 @@ class Layer:
         return cls(Grid.map(F.col("zoom")), blocks, bounds)
 
     @property
-    def blocks(self) -> DataFrame:
-        """All blocks."""
-        return self._blocks
+    def rows(self) -> DataFrame:
+        """All blocks as they are stored, with whichever :data:`DERIVED` columns their store has."""
+        return self._rows
 
-    def blocks_around(self, keys: DataFrame) -> DataFrame:
-        """At least the blocks with these keys. A layer that knows its files leaves out the others."""
-        return self.blocks
+    @property
+    def blocks(self) -> DataFrame:
+        """All blocks, without the derived columns, which would go stale if the cells were changed."""
+        return self.rows.drop(*DERIVED)
 
     @property
     def bounds(self) -> list[BlockBounds]:
@@ -79,89 +102,174 @@ class Layer:
             ys += [grid.edge_y(box.min_row * BLOCK), grid.edge_y((box.max_row + 1) * BLOCK)]
         return Extent(min(xs), min(ys), max(xs), max(ys)) if xs else Extent(0.0, 0.0, 0.0, 0.0)
 
+    @property
+    def size(self) -> int:
+        """At most how many bytes the counted blocks take, uncompressed."""
+        bands = [field.dataType for field in self._rows.schema if isinstance(field.dataType, ArrayType)]
+        cell_bytes = sum(4 if band.elementType == FloatType() else 8 for band in bands)
+        return sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the :attr:`size` is within the session's limit."""
+        return self.size <= broadcast_limit(self.spark)
+
     def measured(self) -> Layer:
         """This layer, with its :attr:`bounds` found now and not when they are first needed."""
         if self._bounds is None:
-            self._bounds = self._measure(self.blocks)
+            box = F.expr("array(count(*), min(block_col), min(block_row), max(block_col), max(block_row))")
+            keys = self.rows.select(*self.key)
+            found = keys.groupBy("zoom").agg(box).collect() if self.is_pyramid else [(0, observe(keys, box))]
+            self._bounds = [BlockBounds(zoom, blocks, *ends) for zoom, (blocks, *ends) in found if blocks]
         return self
 
     def at_each_zoom(self, rows: DataFrame) -> DataFrame:
         """A copy of each row for every ``zoom`` that has blocks."""
         return rows.withColumn("zoom", F.explode(F.lit(self.zooms).cast("array<int>")))
 
-    def near(self, wanted: DataFrame) -> Layer:
-        """This layer without the blocks, or most of them, whose key is not in ``wanted``.
-
-        The keys' bounding box becomes a filter that Parquet applies to whole row groups. If the keys
-        fit a broadcast they are matched exactly too, so a few questions to a very large layer shuffle
-        only the blocks they need.
+    def summaries(self) -> DataFrame:
+        """The key and the ``summary`` of each block. Where summaries are stored, no cell is read."""
+        return (self.rows if "summary" in self._rows.columns else with_summary(self.rows)).select(*self.key, "summary")
+
+    def by_parcel(self) -> DataFrame:
+        """The blocks with their :attr:`parcel_key`, partitioned so that grouping and joining by it need no shuffle."""
+        return spread(self.blocks.withColumns(parcel_key()), *self.parcel_key)
+
+    def demand(self, side: int = 1) -> Measure:
+        """Finds the :class:`Demand` of some keys on this layer while they are written, in bounded state."""
+        most_squares = min(sketch_size(self.spark), _MOST_OBSERVED_SQUARES)
+        sides = [box.side_for(most_squares, side) for box in self.bounds]
+
+        def on_zoom(box: BlockBounds, square_side: int) -> str:
+            corners = box._replace(min_col=box.min_col - side + 1, min_row=box.min_row - side + 1)
+            meets = corners.holds_block() + (f" AND zoom = {box.zoom}" if self.is_pyramid else "")
+            ends = [f"{end}(if({meets}, {name}, NULL))" for end in ("min", "max") for name in BLOCK_KEY]
+            squares = f"collect_set(if({meets}, struct({', '.join(_square_of(square_side))}), NULL))"
+            return f"struct(array(count_if({meets}), {', '.join(ends)}) AS ends, {squares} AS squares)"
+
+        def read(found: Row) -> Demand:
+            demand = Demand(side, [], [], dict(zip((side * factor for factor in _BLOOM_SIDES), found.distinct)))
+            for box, square_side, ((keys, left, top, right, bottom), squares) in zip(self.bounds, sides, found.zooms):
+                if keys:
+                    demand.bounds.append(BlockBounds(box.zoom, keys, left, top, right + side - 1, bottom + side - 1))
+                    demand.squares.extend(demand.bounds[-1].square(col, row, square_side) for col, row in squares)
+            return demand
+
+        zooms = F.expr(f"array({', '.join(map(on_zoom, self.bounds, sides))}) AS zooms")
+        distinct = F.array(*[F.approx_count_distinct(self._square_hash(side * factor)) for factor in _BLOOM_SIDES])
+        return Measure(F.struct(zooms, distinct.alias("distinct")), read)
+
+    def pruned(self, keys: DataFrame, demand: Demand) -> Layer:
+        """This layer without the blocks, or most of them, that none of some stored ``keys`` asks for.
+
+        Ranges of the Z-curve make Parquet skip whole row groups. Unless what is left fits a broadcast,
+        the blocks that are read are then matched to the keys before any is shuffled: exactly if the
+        keys fit a broadcast, and otherwise through a Bloom filter.
         """
-        return self._in_squares(materialize(wanted.select(*self.key).distinct()), 1)
+        squares = self._fine_squares(keys, demand)
+        rows = self._rows_around(squares).where(scan_filter(squares, self.bounds, self._rows.columns))
+        stored = {box.zoom: box.blocks for box in self.bounds}
+        in_range = [
+            box._replace(blocks=min(stored[box.zoom], sum(own.blocks for own in squares if own.zoom == box.zoom)))
+            for box in demand.bounds
+        ]
+        layer = self._part(rows, in_range)
+        if layer.fits_broadcast or not squares:
+            return layer
+        if few_keys(self.spark, sum(box.blocks for box in demand.bounds)):
+            corner = F.struct(*self.key[:-2], *map(F.expr, _square_of(demand.side)))
+            listed = rows.join(F.broadcast(keys.select(corner.alias("corner"))), corner == F.col("corner"), "left_semi")
+            asked = {box.zoom: box.blocks * demand.side**2 for box in demand.bounds}
+            return self._part(listed, [box._replace(blocks=min(box.blocks, asked[box.zoom])) for box in in_range])
+        fitting = (side for side, count in demand.distinct.items() if count <= bloom.capacity(self.spark))
+        side = min(fitting, default=max(demand.distinct))
+        return self._part(bloom.probably_in(rows, self._square_hash(side), keys, demand.distinct[side]), in_range)
+
+    def near(self, wanted: DataFrame) -> Layer:
+        """This layer :meth:`pruned` to the block keys in ``wanted``."""
+        return self.pruned(*measured(wanted.select(*self.key).distinct(), self.demand()))
 
     def in_tiles(self, wanted: DataFrame) -> Layer:
         """Like :meth:`near`, for all blocks of the tiles that ``wanted`` names by ``tile_col`` and ``tile_row``."""
-        tiles = [F.col(tile).cast("bigint").alias(block) for tile, block in zip(TILE_KEY, BLOCK_KEY)]
-        squares = materialize(wanted.select(*self.key[:-2], *tiles).distinct())
-        return self._in_squares(squares, self.grid.tile_size // BLOCK)
+        side = self.grid.tile_size // BLOCK
+        corners = [f"{tile} * {side}L AS {block}" for tile, block in zip(TILE_KEY, BLOCK_KEY)]
+        return self.pruned(*measured(wanted.selectExpr(*self.key[:-2], *corners).distinct(), self.demand(side)))
 
     def fetch(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """:meth:`attach` the blocks :meth:`near` ``rows``. One pass over them both prunes and finds hot blocks."""
-        demand = materialize(rows.groupBy(*self.key).count())
-        return self._in_squares(demand.select(*self.key), 1).attach(rows, how, demand=demand)
+        """:meth:`attach` the blocks :meth:`near` ``rows``. One pass over them both prunes and finds hot blocks.
+
+        A layer that fits a broadcast as it is needs neither, so then there is no such pass.
+        """
+        if self.fits_broadcast:
+            return self.attach(rows, how)
+        tasks = shuffle_partitions(self.spark)
+        has_hot_block = Measure(F.expr(f"max(count) > sum(count) / {tasks}"), bool)
+        counts, demand, is_skewed = measured(rows.groupBy(*self.key).count(), self.demand(), has_hot_block)
+        return self.pruned(counts, demand).attach(rows, how, counts=counts, salts=None if is_skewed else F.lit(1))
 
     def attach(
-        self, rows: DataFrame, how: str = "inner", unit: list[str] | None = None, demand: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        unit: list[str] | None = None,
+        *,
+        counts: DataFrame | None = None,
+        salts: Column | None = None,
+        keep_summary: bool = False,
     ) -> DataFrame:
         """Give each row the block that its key names. Rows of the same ``unit`` end up in one task.
 
-        The layer is broadcast if its counted blocks, uncompressed, fit the session's limit. Otherwise
-        this is a sort-merge join in which a hot block is salted. ``rows`` is never broadcast: it is
-        usually exploded from a small table, which Spark's size estimates do not account for.
-        ``demand`` is the ``count`` of rows per key, if that is known already.
+        The layer is broadcast if it :attr:`fits_broadcast`. Otherwise this is a sort-merge join in which
+        a hot block is salted. ``rows`` is never broadcast: it is usually exploded from a small table,
+        which Spark's size estimates do not account for. The ``salts``, or ``counts`` with the ``count``
+        of rows per key, spare a pass over the rows. ``keep_summary`` brings a stored ``summary`` along.
         """
 
         def in_units(frame: DataFrame) -> DataFrame:
             return spread(frame, *unit) if unit else frame
 
-        bands = [field.dataType for field in self._blocks.schema if isinstance(field.dataType, ArrayType)]
-        cell_bytes = sum(4 if band.elementType == FloatType() else 8 for band in bands)
-        if sum(box.blocks for box in self.bounds) * BLOCK_CELLS * cell_bytes <= broadcast_limit(rows.sparkSession):
-            return in_units(rows).join(F.broadcast(self.blocks), self.key, how)
+        columns = [name for name in self._rows.columns if name not in DERIVED or keep_summary and name == "summary"]
+        if self.fits_broadcast:
+            return in_units(rows).join(F.broadcast(self.rows.select(*columns)), self.key, how)
+        return in_units(self._merge(rows, columns, how, counts, salts))
+
+    def _merge(
+        self, rows: DataFrame, columns: list[str], how: str, counts: DataFrame | None, salts: Column | None
+    ) -> DataFrame:
+        """The join of :meth:`attach` to some ``columns`` of a layer that is too large to broadcast."""
+        if salts is None:
+            salts = count_salts(rows, self.key, counts, "1" if counts is None else "count")
         plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        weight = "1" if demand is None else "count"
-        return in_units(lookup(rows, self.blocks.hint("merge"), self.key, how, by=plain, like=demand, weight=weight))
-
-    def _in_squares(self, squares: DataFrame, side: int) -> Layer:
-        """The part of this layer in distinct, stored ``squares``, whose keys count in steps of ``side`` blocks."""
-        coarse = [BlockBounds(box.zoom, box.blocks, *(index // side for index in box[2:])) for box in self.bounds]
-        corners = squares.where(self._within(coarse)).withColumns({name: F.col(name) * side for name in BLOCK_KEY})
-        found = self._measure(corners)
-        stored = {box.zoom if self.is_pyramid else 0: box.blocks for box in self.bounds}
-        asked = [
-            box._replace(blocks=stored[box.zoom], max_col=box.max_col + side - 1, max_row=box.max_row + side - 1)
-            for box in found
-        ]
-        blocks = self.blocks_around(corners).where(self._within(asked))
-        if not few_keys(blocks.sparkSession, sum(box.blocks for box in found)):
-            return Layer(self.grid, blocks, asked)
-        corner = F.struct(
-            *self.key[:-2], *[(F.col(name) - F.pmod(name, F.lit(side))).alias(name) for name in BLOCK_KEY]
+        return lookup(rows, self.rows.select(*columns).hint("merge"), self.key, how, by=plain, salts=salts)
+
+    def _part(self, rows: DataFrame, bounds: list[BlockBounds]) -> Layer:
+        """A layer of some of this one's :attr:`rows`, which were filtered without being shuffled."""
+        return Layer(self.grid, rows, bounds)
+
+    def _rows_around(self, squares: list[BlockBounds]) -> DataFrame:
+        """At least the :attr:`rows` in these squares. A layer that knows its files leaves out the others."""
+        return self.rows
+
+    def _fine_squares(self, keys: DataFrame, demand: Demand) -> list[BlockBounds]:
+        """The demand's own squares or, if those span many row groups, finer ones from a pass over ``keys``."""
+        stored = {box.zoom: box.blocks for box in self.bounds}
+        if all(min(square.blocks, stored[square.zoom]) <= 4 * ROW_GROUP_BLOCKS for square in demand.squares):
+            return demand.squares
+        finest = demand.side * max(PARCEL // demand.side, 1)
+        coarsest = demand.side * max(2**REGION_BITS // demand.side, 1)
+        boxes = {box.zoom: (box, min(box.side_for(_MOST_COLLECTED_SQUARES, finest), coarsest)) for box in demand.bounds}
+        cases = " ".join(
+            f"WHEN {box.holds_block()} {f'AND zoom = {zoom}' if self.is_pyramid else ''}"
+            f" THEN struct({zoom}, {', '.join(_square_of(side))})"
+            for zoom, (box, side) in boxes.items()
         )
-        listed = F.broadcast(corners.select(corner.alias("corner")))
-        exact = [box._replace(blocks=min(box.blocks, wanted.blocks * side**2)) for box, wanted in zip(asked, found)]
-        return Layer(self.grid, blocks.join(listed, corner == F.col("corner"), "left_semi"), exact)
-
-    def _measure(self, keys: DataFrame) -> list[BlockBounds]:
-        zoom = F.col("zoom") if self.is_pyramid else F.lit(0).alias("zoom")
-        measures = ["count(*)", "min(block_col)", "min(block_row)", "max(block_col)", "max(block_row)"]
-        per_zoom = keys.select(zoom, *BLOCK_KEY).groupBy("zoom").agg(*map(F.expr, measures))
-        return [BlockBounds(*row) for row in per_zoom.collect()]
-
-    def _within(self, bounds: list[BlockBounds]) -> str:
-        boxes = [
-            (f"zoom = {box.zoom} AND " if self.is_pyramid else "")
-            + f"block_col >= {box.min_col} AND block_col <= {box.max_col}"
-            + f" AND block_row >= {box.min_row} AND block_row <= {box.max_row}"
-            for box in bounds
-        ]
-        return " OR ".join(boxes) or "false"
+        met = keys.selectExpr(f"CASE {cases} END AS square").dropna().select("square.*").distinct()
+        return [boxes[zoom][0].square(col, row, boxes[zoom][1]) for zoom, col, row in met.collect()]
+
+    def _square_hash(self, side: int) -> Column:
+        return F.expr(f"xxhash64({'int(zoom), ' * self.is_pyramid}{', '.join(_square_of(side))})")
+
+
+def _square_of(side: int) -> list[str]:
+    """SQL for the column and the row of the aligned square of ``side`` blocks that a row's block is in."""
+    return [f"floor({name} / {side})" for name in BLOCK_KEY]

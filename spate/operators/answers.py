@@ -1,7 +1,8 @@
 """The flood service's four questions, each answered for a whole table of requests at once.
 
-Clients send the same polygon again and again. Requests are therefore keyed by a digest of their
-geometry, and each distinct shape is rasterized and measured once.
+Clients send the same polygon again and again. Decoded requests therefore carry a digest of their
+geometry, and each distinct shape is rasterized and measured once. An answer that many requests share
+is joined to them with salts; ``repeats`` are counts of the key it is joined by, which spare a pass.
 """
 
 from __future__ import annotations
@@ -9,46 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.geometry import SHAPE_KEY, shape_key
+from spate.functions.geometry import SHAPE_KEY
 from spate.grid import MAP_KEY
 from spate.layer import Layer
 from spate.operators import inundation, points, render
-from spate.operators.cells import extreme_cells
-from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
 from spate.operators.scenarios import each_level
-from spate.operators.skew import lookup
+from spate.operators.skew import KeyCounts, lookup
 
+PICTURE_KEY = [*SHAPE_KEY, *MAP_KEY, *render.PICTURE_NUMBERS]
 
-def elevation_ranges(requests: DataFrame, layer: Layer) -> DataFrame:
+
+def elevation_ranges(requests: DataFrame, layer: Layer, repeats: KeyCounts | None = None) -> DataFrame:
     """``min_elevation`` and ``max_elevation`` inside each request's ``geom``; null without valid cells."""
-    keyed = requests.withColumns(shape_key())
-    cells = extreme_cells(Cover.of(_shapes(keyed, SHAPE_KEY), SHAPE_KEY, layer).pieces())
-    ranges = cells.groupBy(*SHAPE_KEY).agg(*aggregates(min_elevation="min(elevation)", max_elevation="max(elevation)"))
-    return lookup(keyed.select("request_id", *SHAPE_KEY), ranges, SHAPE_KEY, "left", by=["request_id"]).drop(*SHAPE_KEY)
+    ranges = Cover.of(_shapes(requests, SHAPE_KEY), SHAPE_KEY, layer).extremes().hint("merge")
+    asked, salts = requests.select("request_id", *SHAPE_KEY), repeats and repeats.salts(layer.spark)
+    return lookup(asked, ranges, SHAPE_KEY, "left", by=["request_id"], salts=salts).drop(*SHAPE_KEY)
 
 
 def flood_percentages(requests: DataFrame, layer: Layer) -> DataFrame:
     """The ``valid_cells`` of each request's ``geom``, and its flooded ``fractions`` in the caller's order."""
-    keyed = requests.withColumns(shape_key())
-    cover = Cover.of(_shapes(keyed, SHAPE_KEY), SHAPE_KEY, layer)
-    return inundation.fraction_lists(keyed, cover, "request_id").drop("min_elevation")
+    cover = Cover.of(_shapes(requests, SHAPE_KEY), SHAPE_KEY, layer)
+    return inundation.fraction_lists(requests, cover, "request_id").drop("min_elevation")
 
 
 def level_fractions(requests: DataFrame, layer: Layer) -> DataFrame:
     """The answers of :func:`flood_percentages` as one row per request and level."""
-    keyed = requests.withColumns(shape_key())
-    cover = Cover.of(_shapes(keyed, SHAPE_KEY), SHAPE_KEY, layer)
-    counts = inundation.flood_counts(each_level(keyed.drop("geom")), cover, ["request_id", "level_idx"])
+    cover = Cover.of(_shapes(requests, SHAPE_KEY), SHAPE_KEY, layer)
+    counts = inundation.flood_counts(each_level(requests.drop("geom")), cover, ["request_id", "level_idx"])
     return counts.select("request_id", "level_idx", "received_at", "flood_level", "fraction")
 
 
-def flood_tiles(requests: DataFrame, pyramid: Layer) -> DataFrame:
+def flood_tiles(requests: DataFrame, pyramid: Layer, repeats: KeyCounts | None = None) -> DataFrame:
     """The ``png`` of the tile that each request names, and its ``class_pixels``."""
     keys = [*SHAPE_KEY, *MAP_KEY]
-    keyed = requests.withColumns(shape_key())
-    cover = Cover.of_map_tiles(_shapes(keyed, keys), keys, pyramid)
-    pictures = render.with_pictures(keyed.drop("geom"), cover)
+    cover = Cover.of_map_tiles(_shapes(requests, keys), keys, pyramid)
+    pictures = render.with_pictures(requests.drop("geom"), cover, repeats and repeats.salts(pyramid.spark))
     return pictures.select("request_id", "class_pixels", "png")
 
 
@@ -62,5 +59,5 @@ def flood_values(requests: DataFrame, pyramid: Layer) -> DataFrame:
     )
 
 
-def _shapes(keyed: DataFrame, keys: list[str]) -> DataFrame:
-    return keyed.select(*keys, "geom").dropDuplicates(keys)
+def _shapes(requests: DataFrame, keys: list[str]) -> DataFrame:
+    return requests.select(*keys, "geom").dropDuplicates(keys)

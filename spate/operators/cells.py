@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spate.functions import masks
 from spate.functions.numeric import finite_or_null, is_finite
+from spate.functions.summary import with_summary
 from spate.grid import BLOCK, BLOCK_BITS, BLOCK_CELLS, BLOCK_KEY, CELL_KEY, TILE_KEY
 from spate.layer import Layer
 from spate.operators.columns import aggregates, compute_once
@@ -55,18 +56,25 @@ def masked_cells(pieces: DataFrame) -> DataFrame:
     return cells.where(is_finite("elevation"))
 
 
-def extreme_cells(pieces: DataFrame) -> DataFrame:
-    """Enough of :func:`masked_cells` to hold the lowest and the highest ``elevation`` of each row.
+def weighted_ground(pieces: DataFrame, is_alike: str) -> DataFrame:
+    """Rows of ``elevation`` and ``weight`` that stand for the :func:`masked_cells`, which the weights add up to.
 
-    Of a block that is wholly inside and has no odd value, only those two become rows.
+    ``is_alike`` is SQL for whether the caller would treat all ground from ``summary.low`` to
+    ``summary.high`` the same way, for instance because all of it is wet. Such a block, if it is wholly
+    inside the mask, is not taken apart: its two extremes carry the weight of all its valid cells.
     """
-    ends = F.when(F.col("mask") == masks.full(), F.array(F.array_min("cells"), F.array_max("cells")))
-    has_ends = is_finite(F.col("ends")[0]) & is_finite(F.col("ends")[1])
-    stand_in = {"mask": F.array(F.lit(0b11)), "cells": F.col("ends")}
-    reduced = compute_once(pieces, {"ends": ends}).withColumns(
-        {name: F.when(has_ends, value).otherwise(F.col(name)) for name, value in stand_in.items()}
+    is_whole = F.col("mask") == masks.full()
+    summarized = pieces if "summary" in pieces.columns else with_summary(pieces, only=is_whole)
+    judged = compute_once(summarized, {"is_summed_up": is_whole & F.expr(f"summary.cells = 0 OR ({is_alike})")})
+    cell_type = pieces.schema["cells"].dataType.simpleString()
+    reduced = judged.selectExpr(
+        "* EXCEPT (mask, cells, summary, is_summed_up)",
+        "if(is_summed_up, array(3), mask) AS mask",
+        f"if(is_summed_up, cast(array(summary.low, summary.high) AS {cell_type}), cells) AS cells",
+        "if(is_summed_up, summary.cells - 1, 1) AS first_weight",
     )
-    return masked_cells(reduced).drop("ends", "place", *CELL_KEY)
+    rest = "* EXCEPT (place, cell_col, cell_row, first_weight)"
+    return masked_cells(reduced).selectExpr(rest, "if(place = 0, first_weight, 1) AS weight")
 
 
 def with_block_key(cells: DataFrame) -> DataFrame:
@@ -148,3 +156,18 @@ def tile_summaries(layer: Layer) -> DataFrame:
     tile = ["zoom", *TILE_KEY] if layer.is_pyramid else TILE_KEY
     cells = valid_cells(layer.blocks.withColumns(layer.grid.block_tiles()))
     return cells.groupBy(*tile).agg(*elevation_summary())
+
+
+def tile_ranges(layer: Layer) -> DataFrame:
+    """:func:`tile_summaries` without the mean, from the summaries of the blocks alone."""
+    return (
+        layer.summaries()
+        .withColumns(layer.grid.block_tiles())
+        .groupBy(*layer.key[:-2], *TILE_KEY)
+        .agg(
+            *aggregates(
+                valid_cells="sum(summary.cells)", min_elevation="min(summary.low)", max_elevation="max(summary.high)"
+            )
+        )
+        .where("valid_cells > 0")
+    )

@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK_KEY, Extent
+from spate.grid import BLOCK, BLOCK_KEY, TILE_KEY, Extent
 from spate.layer import Layer
-from spate.operators.cells import extreme_cells, masked_cells
+from spate.operators.cells import masked_cells, weighted_ground
 from spate.operators.rasterize import rasterize
-from spate.operators.skew import with_each_pack, with_packs_of
-from spate.runtime import materialize
+from spate.operators.skew import KeyCounts, count_keys, with_each_pack, with_packs_of
+from spate.runtime import measured
 
 # How many questions about one shape visit a block together, as one unit of work.
 QUESTIONS_PER_PACK = 32
@@ -25,24 +25,29 @@ class Cover:
     """The ground that some shapes cover: their masks on a layer's grid, and that layer.
 
     Shapes meet the layer in an equi-join on the block key. Whatever a shape's cells need to know
-    about it is joined to its masks, which are small, and never to its cells.
+    about it is joined to its masks, which are small, and never to its cells. All that these joins
+    are planned by is noted while the masks are written: where they lie, and how many there are
+    ``per_shape`` and ``per_block``.
     """
 
     masks: DataFrame
     keys: list[str]
     layer: Layer
+    per_shape: KeyCounts
+    per_block: KeyCounts
 
     @classmethod
     def of(cls, shapes: DataFrame, keys: list[str], layer: Layer, within: Extent | None = None) -> Cover:
         """Rasterize the ``geom`` of each distinct ``keys``, inside ``within`` or else the layer's extent."""
-        masks = materialize(rasterize(shapes, keys, layer.grid, within or layer.extent))
-        return cls(masks, keys, layer.near(masks))
+        masks = rasterize(shapes, keys, layer.grid, within or layer.extent)
+        masks, demand, *counts = measured(masks, layer.demand(), count_keys(masks, keys), count_keys(masks, layer.key))
+        return cls(masks, keys, layer.pruned(masks, demand), *counts)
 
     @classmethod
     def of_zones(cls, zones: DataFrame, layer: Layer, asked_by: DataFrame | None = None) -> Cover:
         """The cover of zones, or of those that ``asked_by`` names; on a pyramid, at every stored zoom."""
         if asked_by is not None:
-            zones = zones.join(asked_by.select("zone_id").distinct(), "zone_id", "left_semi")
+            zones = zones.join(asked_by.select("zone_id").distinct().hint("merge"), "zone_id", "left_semi")
         if not layer.is_pyramid:
             return cls.of(zones, ["zone_id"], layer)
         return cls.of(layer.at_each_zoom(zones), ["zone_id", "zoom"], layer)
@@ -56,29 +61,58 @@ class Cover:
         """The same cover, with ``tile_col`` and ``tile_row`` on every mask."""
         return replace(self, masks=self.masks.withColumns(self.layer.grid.block_tiles()))
 
-    def pieces(self, per_shape: DataFrame | None = None, unit: list[str] | None = None) -> DataFrame:
+    def by_tile(self) -> Cover:
+        """The cover in which the part of a shape within each tile is a shape of its own."""
+        per_shape = KeyCounts.at_most((self.layer.grid.tile_size // BLOCK) ** 2)
+        return replace(self.with_tiles(), keys=[*self.keys, *TILE_KEY], per_shape=per_shape)
+
+    def pieces(
+        self,
+        known: DataFrame | None = None,
+        unit: list[str] | None = None,
+        packs: KeyCounts | None = None,
+        keep_summary: bool = False,
+    ) -> DataFrame:
         """One row per shape and stored block, with ``mask`` and ``cells``.
 
-        With ``per_shape``, which has a row or any number of packs per shape, there is one for each
-        of those, with its columns. Rows of the same ``unit`` end up in one task, ready for grouping.
+        With ``known``, which has either a row per shape or any number with a ``pack`` each, there is
+        one for each of those, with its columns. ``packs`` says how many a shape has, and spares counting
+        them. Rows of the same ``unit`` end up in one task, ready for grouping.
         """
-        if per_shape is None:
-            return self.layer.attach(self.masks, unit=unit)
-        packs = per_shape if "pack" in per_shape.columns else materialize(per_shape).withColumn("pack", F.lit(0))
-        return self.layer.attach(with_each_pack(self.masks, packs, self.keys, _MASKS_PER_UNIT, by=BLOCK_KEY), unit=unit)
-
-    def cells(self, per_shape: DataFrame | None = None) -> DataFrame:
-        """One row per shape and valid cell inside it, with ``cell_col``, ``cell_row`` and ``elevation``."""
-        return masked_cells(self.pieces(per_shape))
+        asked = self.masks
+        if known is None or "pack" not in known.columns:
+            packs = KeyCounts.at_most(1)
+        if known is not None:
+            known = known if "pack" in known.columns else known.withColumn("pack", F.lit(0))
+            counts = self.per_shape, packs
+            asked = with_each_pack(asked, known, self.keys, _MASKS_PER_UNIT, by=BLOCK_KEY, counts=counts)
+        salts = packs and self.per_block.salts(self.layer.spark, copies=packs.most)
+        return self.layer.attach(asked, unit=unit, salts=salts, keep_summary=keep_summary)
 
     def pieces_for(self, questions: DataFrame, unit: list[str] | None = None) -> DataFrame:
         """The :meth:`pieces` with the questions about their shape, of which there may be any number, as ``members``."""
-        asked = with_packs_of(self.masks, questions, self.keys, (_MASKS_PER_UNIT, QUESTIONS_PER_PACK), by=BLOCK_KEY)
-        return self.layer.attach(asked, unit=unit)
+        questions, counts = measured(questions, count_keys(questions, self.keys))
+        sizes = _MASKS_PER_UNIT, QUESTIONS_PER_PACK
+        asked = with_packs_of(self.masks, questions, self.keys, sizes, by=BLOCK_KEY, counts=(self.per_shape, counts))
+        salts = self.per_block.salts(self.layer.spark, copies=counts.in_packs(QUESTIONS_PER_PACK).most)
+        return self.layer.attach(asked, unit=unit, salts=salts)
+
+    def cells(self, known: DataFrame | None = None) -> DataFrame:
+        """One row per shape and valid cell inside it, with ``cell_col``, ``cell_row`` and ``elevation``."""
+        return masked_cells(self.pieces(known))
+
+    def ground(self, is_alike: str, known: DataFrame | None = None, packs: KeyCounts | None = None) -> DataFrame:
+        """Like :meth:`cells`, but with two rows for a whole block that ``is_alike``; see :func:`weighted_ground`."""
+        return weighted_ground(self.pieces(known, packs=packs, keep_summary=True), is_alike)
+
+    def extremes(self) -> DataFrame:
+        """``min_elevation`` and ``max_elevation`` of each shape that has a valid cell. Only its rim is searched."""
+        ends = F.min("elevation").alias("min_elevation"), F.max("elevation").alias("max_elevation")
+        return self.ground("true").groupBy(*self.keys).agg(*ends)
 
     def lowest_ground(self) -> DataFrame:
         """The smallest elevation of each shape that has a valid cell, as ``datum``."""
-        return extreme_cells(self.pieces()).groupBy(*self.keys).agg(F.min("elevation").alias("datum"))
+        return self.extremes().select(*self.keys, F.col("min_elevation").alias("datum"))
 
     def cells_with_datum(self) -> DataFrame:
         """Like :meth:`cells`, with the shape's lowest ground as ``datum``."""

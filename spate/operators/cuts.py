@@ -13,32 +13,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.operators.columns import aggregates, compute_once
-from spate.operators.skew import assign_packs, with_each_pack
-from spate.runtime import materialize
+from spate.operators.skew import assign_packs, count_keys, with_each_pack
+from spate.runtime import measured
 
 # Questions go to lists by hash, about 1,024 to a list; the search can address twice as many.
 _SEARCH_STEPS = 11
 CUTS_PER_LIST = 2 ** (_SEARCH_STEPS - 1)
 _SAMPLES_PER_UNIT = 2**14
 
+# Whether all ground within a block's summary is on the same side of every one of a row's cuts.
+NO_CUT_THROUGH_BLOCK = f"""
+    aggregate(
+        array({", ".join(str(2**step) for step in reversed(range(_SEARCH_STEPS)))}),
+        0,
+        (passed, stride) -> if(get(cuts, passed + stride - 1) <= summary.low, passed + stride, passed),
+        passed -> (get(cuts, passed) <= summary.high) IS NOT TRUE)
+"""
+
 
 class Cuts:
     """Questions that each give a ``cut`` value for the group named by ``keys``.
 
     ``by`` tells the questions of a group apart. Join :attr:`lists` to the samples on ``keys``, as
-    early and at as coarse a grain as possible, and hand the result to :meth:`tally`.
+    early and at as coarse a grain as possible, and hand the result to :meth:`tally`. :attr:`packs`
+    bounds the number of lists that a group has.
     """
 
     def __init__(self, questions: DataFrame, keys: list[str], *, by: list[str]):
         self._group = [*keys, "pack"]
-        self._questions = materialize(assign_packs(questions, keys, CUTS_PER_LIST, by=by))
+        questions, counts = measured(questions, count_keys(questions, keys))
+        self._questions = assign_packs(questions, keys, CUTS_PER_LIST, by=by, counts=counts)
+        self.packs = counts.in_packs(CUTS_PER_LIST)
         lists = self._questions.groupBy(*self._group).agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
         searchable = f"if(size(cuts) < {2**_SEARCH_STEPS}, cuts, raise_error('Questions are not told apart.'))"
         self.lists = lists.withColumn("cuts", F.expr(searchable))
 
     def with_lists(self, samples: DataFrame, *, by: list[str]) -> DataFrame:
         """Every sample with each list of its group; ``by`` tells the samples of a group apart."""
-        return with_each_pack(materialize(samples), self.lists, self._group[:-1], _SAMPLES_PER_UNIT, by=by)
+        keys = self._group[:-1]
+        samples, counts = measured(samples, count_keys(samples, keys))
+        return with_each_pack(samples, self.lists, keys, _SAMPLES_PER_UNIT, by=by, counts=(counts, self.packs))
 
     def tally(self, samples: DataFrame, value: str = "elevation", **weights: str) -> DataFrame:
         """Every question, with what its group's samples add up to on each side of its cut.

@@ -2,13 +2,12 @@
 
 A *flood* is a row with the keys of a shape, a datum ``min_elevation`` and a ``flood_level``. None of
 these operators joins floods to cells: they all reduce a flood to cut elevations and count the cells
-on each side (see :mod:`spate.operators.cuts`).
+on each side (see :mod:`spate.operators.cuts`). A block that is wholly inside its shape, and that no
+cut passes through, is counted from its summary.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from spate.layer import Layer
 from spate.operators.cells import masked_places
 from spate.operators.columns import aggregates
 from spate.operators.cover import QUESTIONS_PER_PACK, Cover
-from spate.operators.cuts import Cuts
+from spate.operators.cuts import NO_CUT_THROUGH_BLOCK, Cuts
 from spate.operators.skew import lookup, with_packs_of
 from spate.operators.tiles import box_keys, stored_box_keys
 from spate.runtime import materialize
@@ -39,7 +38,7 @@ def flood_counts(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
     NoData is in neither count, and cells are not weighted by area.
     """
     cuts = Cuts(floods.withColumn("cut", water_line()), cover.keys, by=ids)
-    return cuts.tally(cover.cells(cuts.lists), cells="1").select(
+    return _tally_cells(cuts, cover).select(
         *floods.columns,
         F.col("cells_total").alias("valid_cells"),
         F.col("cells_below").alias("wet_cells"),
@@ -72,7 +71,7 @@ def fraction_lists(questions: DataFrame, cover: Cover, id_column: str) -> DataFr
 
 def tile_flood_counts(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
     """Like :func:`flood_counts`, with a row for each tile in which the shape has a valid cell."""
-    by_tile = replace(cover.with_tiles(), keys=[*cover.keys, *TILE_KEY])
+    by_tile = cover.by_tile()
     tiles = by_tile.masks.select(*by_tile.keys).distinct()
     tile_floods = with_packs_of(tiles, floods, cover.keys, (_TILES_PER_UNIT, QUESTIONS_PER_PACK), by=TILE_KEY)
     return flood_counts(tile_floods.select(*by_tile.keys, F.inline("members")), by_tile, ids).where("valid_cells > 0")
@@ -109,7 +108,7 @@ def depth_classes(floods: DataFrame, cover: Cover, ids: list[str]) -> DataFrame:
     cuts = Cuts(questions, cover.keys, by=[*ids, "step"])
     shallower = Window.partitionBy(*ids).orderBy("step")
     return (
-        cuts.tally(cover.cells(cuts.lists), cells="1")
+        _tally_cells(cuts, cover)
         .withColumn("highest_in_class", F.lag("highest_below").over(shallower))
         .select(
             *ids,
@@ -137,7 +136,6 @@ def audit_ranges(scenarios: DataFrame, zones: DataFrame, layer: Layer) -> DataFr
         F.posexplode(F.array(finite_or_null("min_elevation"), above_maximum)).alias("side", "cut"),
     )
     cuts = Cuts(claims, ["zone_id"], by=["scenario_id", "side"])
-    cells = Cover.of_zones(zones, layer, scenarios).cells(cuts.lists)
     measured = "cut IS NOT NULL AND cells_total > 0"
     verdict = """
         CASE WHEN has_zone IS NULL THEN 'bad_zone'
@@ -149,7 +147,7 @@ def audit_ranges(scenarios: DataFrame, zones: DataFrame, layer: Layer) -> DataFr
         END AS verdict
     """
     return (
-        cuts.tally(cells, cells="1")
+        _tally_cells(cuts, Cover.of_zones(zones, layer, scenarios))
         .groupBy("scenario_id")
         .agg(
             *aggregates(
@@ -194,7 +192,7 @@ def flood_changes(floods: DataFrame, zones: DataFrame, layer: Layer, patch: Data
     # A patched cell is two samples, its old and its new height. It changes sides for the cuts
     # between them, so it adds 1 at the lower and takes it away again at the higher.
     samples = (
-        masked_places(Cover.of_zones(zones, both, floods).pieces(cuts.lists))
+        masked_places(Cover.of_zones(zones, both, floods).pieces(cuts.lists, packs=cuts.packs))
         .withColumns({"old": finite_or_null(F.expr("cells[place]")), "new": finite_or_null(F.expr("patch[place]"))})
         .selectExpr("*", "explode(array(false, true)) AS is_new")
         .selectExpr("*", "if(is_new, new, old) AS elevation")
@@ -217,3 +215,7 @@ def flood_changes(floods: DataFrame, zones: DataFrame, layer: Layer, patch: Data
         "sunk_below AS newly_wet",
         "risen_below AS newly_dry",
     )
+
+
+def _tally_cells(cuts: Cuts, cover: Cover) -> DataFrame:
+    return cuts.tally(cover.ground(NO_CUT_THROUGH_BLOCK, cuts.lists, cuts.packs), cells="weight")

@@ -37,12 +37,12 @@ def draw(floods: DataFrame, cover: Cover) -> DataFrame:
     return map_flood_tiles(floods, cover, paint, "class_pixels array<bigint>, png binary")
 
 
-def with_pictures(views: DataFrame, cover: Cover) -> DataFrame:
+def with_pictures(views: DataFrame, cover: Cover, salts: Column | None = None) -> DataFrame:
     """Add ``png`` and ``class_pixels`` to rows that each ask for one tile, drawing equal pictures once."""
     picture = [*cover.keys, *PICTURE_NUMBERS]
     drawn = draw(views.select(*picture).distinct(), cover).select(*picture, "class_pixels", "png")
     blank = {"class_pixels": F.expr(f"array_repeat(0L, {legend.CLASSES})"), "png": blank_picture()}
-    return lookup(views, drawn.hint("merge"), picture, "left", by=views.columns).withColumns(
+    return lookup(views, drawn.hint("merge"), picture, "left", by=views.columns, salts=salts).withColumns(
         {name: F.coalesce(name, value) for name, value in blank.items()}
     )
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions import json
+from spate.functions.geometry import SHAPE_KEY, shape_key
 from spate.functions.projection import is_usable_point
 from spate.grid import MAP_KEY, has_map_key
 from spate.operators.columns import compute_once
-from spate.operators.shapes import GEOJSON_MEMBERS, with_geometry
+from spate.operators.shapes import with_geometry
 from spate.operators.skew import spread
 
 
@@ -43,7 +44,6 @@ OTHER = "other"
 ALL_ROUTES = (*ROUTES, OTHER)
 REQUEST_KEY = ["request_id", "unnamed"]
 
-_BODY = dict.fromkeys(MEMBERS.values()) | {MEMBERS["geom"]: GEOJSON_MEMBERS}
 _TILE_PATH = "^/[a-z-]+/([0-9]+)/([0-9]+)/([0-9]+)"
 
 
@@ -63,9 +63,10 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
 
     The status is the first that applies of ``unknown_route``, ``bad_tile``, ``bad_body``,
     ``bad_geometry`` and ``ok``. An argument is null unless the request is ok and its route needs it.
+    A geometry comes with its digest, :data:`SHAPE_KEY`.
     """
     requests = spread(told_apart(routed(log, routes)).dropDuplicates(REQUEST_KEY).drop("unnamed"))
-    parsed = requests.selectExpr("*", f"{json.parse('body_json', _BODY)} AS body")
+    parsed = json.with_document(requests, "body_json", "body")
     members = {name: json.Value("body").member(member) for name, member in MEMBERS.items()}
     polygon, levels = members.pop("geom"), members.pop("flood_levels")
     fields = {name: member.number() for name, member in members.items()}
@@ -74,18 +75,25 @@ def decode_requests(log: DataFrame, routes: Sequence[str] = ALL_ROUTES) -> DataF
         fields[name] = f"try_cast(regexp_extract(url_path, '{_TILE_PATH}', {group}) AS int)"
     typed = compute_once(with_geometry(parsed, polygon), {name: F.expr(field) for name, field in fields.items()})
     arguments = [f"if(status = 'ok' AND {_needs(name)}, {name}, NULL) AS {name}" for name in (*MAP_KEY, *MEMBERS)]
-    return typed.withColumn("status", _status()).selectExpr(*requests.columns, "status", *arguments)
+    decoded = typed.withColumn("status", _status()).selectExpr(*requests.columns, "status", *arguments)
+    return decoded.withColumns(shape_key())
+
+
+def is_accepted(route: str) -> Column:
+    """Whether a decoded request goes to this route and can be answered."""
+    return (F.col("route") == route) & (F.col("status") == "ok")
 
 
 def accepted(requests: DataFrame, route: str) -> DataFrame:
     """The decoded requests of one route that can be answered, with only that route's arguments."""
-    ok = requests.where((F.col("route") == route) & (F.col("status") == "ok"))
-    return ok.select("request_id", "received_at", *ROUTES[route].columns)
+    columns = ROUTES[route].columns
+    digest = SHAPE_KEY if "geom" in columns else []
+    return requests.where(is_accepted(route)).select("request_id", "received_at", *columns, *digest)
 
 
 def refused(requests: DataFrame) -> DataFrame:
     """The decoded requests that cannot be answered, with their status and raw text."""
-    return requests.where("status != 'ok'").drop(*MAP_KEY, *MEMBERS)
+    return requests.where("status != 'ok'").drop(*MAP_KEY, *MEMBERS, *SHAPE_KEY)
 
 
 def _status() -> Column:

@@ -19,15 +19,16 @@ STUDY_LEVELS = (1.0, 5.0, 10.0)
 
 def wet_counts(cover: Cover, levels: Sequence[float]) -> DataFrame:
     """Per zone with a valid cell: its extremes, its ``valid_cells``, and the ``wet`` cells at each level."""
-    wet = ", ".join(f"count_if(elevation - datum < {level}D)" for level in levels)
+    wet = ", ".join(f"sum(if(elevation - datum < {level}D, weight, 0))" for level in levels)
+    no_shore = f"forall({_array(levels)}, level -> (summary.low - datum < level) = (summary.high - datum < level))"
     return (
-        cover.cells_with_datum()
+        cover.ground(no_shore, cover.lowest_ground())
         .groupBy("zone_id")
         .agg(
             *aggregates(
                 min_elevation="min(elevation)",
                 max_elevation="max(elevation)",
-                valid_cells="count(*)",
+                valid_cells="sum(weight)",
                 wet=f"array({wet})",
             )
         )

@@ -10,8 +10,6 @@ from spate.functions.projection import MAX_LAT, MAX_LNG, project
 from spate.operators.columns import compute_once
 from spate.operators.skew import many_to_many, spread
 
-GEOJSON_MEMBERS = {"type": None, "coordinates": None}
-
 _COPIES_PER_PACK = 256
 
 # No coordinates at all, or an empty list or a position of one number among them.
@@ -66,7 +64,7 @@ def with_geometry(rows: DataFrame, geojson: json.Value) -> DataFrame:
 
 def parse_zones(zones: DataFrame) -> DataFrame:
     """Add ``geom`` and ``problem`` to a table of ``zone_id`` and ``geojson`` text."""
-    parsed = spread(zones).selectExpr("*", f"{json.parse('geojson', GEOJSON_MEMBERS)} AS document")
+    parsed = json.with_document(spread(zones), "geojson", "document")
     return with_geometry(parsed, json.Value("document")).drop("document")
 
 

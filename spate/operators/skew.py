@@ -1,7 +1,8 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows.
 
-Each first counts the keys, in a pass that reads no other column, and then splits only the hot ones,
-by as much as their counts call for. Rows that are costly to compute should be materialized first.
+Each splits only the hot keys, by as much as their counts call for. Those counts come at no cost from
+:func:`count_keys`, if the rows are written anyway. Otherwise, or where that sketch is too coarse to
+be sure, keys are counted in a pass that reads no other column.
 """
 
 from __future__ import annotations
@@ -9,17 +10,85 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spate.runtime import materialize, shuffle_partitions
+from spate.runtime import Measure, materialize, shuffle_partitions
 
 RECTANGLE = ["left_pack", "right_pack"]
 
 # Up to so many crowded keys are listed in the plan; more are joined.
 _LISTED_KEYS = 1000
+# Every task sends the driver its sketches. These bound the entries of one, and of those of all tasks together.
+_SKETCH_ENTRIES, _ALL_SKETCH_ENTRIES = (96, 3072), 2**22
+# No task is held up by a key with fewer rows than this, whatever share of all rows they are.
+_HARMLESS_ROWS = 2**14
+
+
+@dataclass(frozen=True)
+class KeyCounts:
+    """Upper bounds on the rows per key, out of a ``total``: one per ``frequent`` key, and one for the ``rest``."""
+
+    key_hash: Column
+    total: int
+    frequent: dict[int, int]
+    rest: int
+
+    @classmethod
+    def at_most(cls, rows: int) -> KeyCounts:
+        """What is known of a table whose keys cannot have more ``rows`` each."""
+        return cls(F.lit(0), 0, {}, rows)
+
+    @property
+    def most(self) -> int:
+        """No key has more rows."""
+        return max([self.rest, *self.frequent.values()])
+
+    def in_packs(self, size: int) -> KeyCounts:
+        """The counts of the packs of ``size`` rows that the keys fill."""
+        frequent = {key: math.ceil(count / size) for key, count in self.frequent.items()}
+        return replace(self, frequent=frequent, rest=math.ceil(self.rest / size))
+
+    def packs(self, size: int) -> Column | None:
+        """How many packs of ``size`` a row's key fills; None if a key that is not listed might fill several."""
+        return _listed(self.key_hash, self.in_packs(size).frequent) if self.rest <= size else None
+
+    def salts(self, spark: SparkSession, copies: int = 1) -> Column | None:
+        """As :func:`count_salts`, for up to so many ``copies`` of each row; None if a hot key might not be listed."""
+        tasks = shuffle_partitions(spark)
+        if self.rest * copies > max(self.total / tasks, _HARMLESS_ROWS):
+            return None
+        shares = {key: min(count * copies / self.total, 1) for key, count in self.frequent.items()}
+        return _listed(self.key_hash, {key: math.ceil(share * tasks) for key, share in shares.items()})
+
+
+Counts = tuple[KeyCounts | None, KeyCounts | None]
+
+
+def sketch_size(spark: SparkSession) -> int:
+    """How many entries a task may keep for a :class:`Measure`."""
+    fewest, most = _SKETCH_ENTRIES
+    return max(min(_ALL_SKETCH_ENTRIES // shuffle_partitions(spark), most), fewest)
+
+
+def count_keys(rows: DataFrame, keys: list[str], where: Column | None = None) -> Measure:
+    """Finds the :class:`KeyCounts` of ``rows``, or of those ``where`` a condition holds, while they are written."""
+    key_hash, entries = _key_hash(rows, keys), sketch_size(rows.sparkSession)
+    counted = key_hash if where is None else F.when(where, key_hash)
+    listed = entries // 8
+
+    def read(found: Row) -> KeyCounts:
+        # The frequent-items sketch errs by less than 3 / entries of all rows, and lists any key with twice that.
+        unseen = math.ceil(6 * found.rows / entries)
+        cut_off = found.top[-1]["count"] if len(found.top) == listed else 0
+        frequent = {key: count for key, count in found.top if key is not None}
+        return KeyCounts(key_hash, found.total, frequent, max(unseen, cut_off))
+
+    top = F.call_function("approx_top_k", counted, F.lit(listed), F.lit(entries))
+    return Measure(F.struct(F.count("*").alias("rows"), F.count(counted).alias("total"), top.alias("top")), read)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -67,12 +136,14 @@ def count_salts(rows: DataFrame, keys: list[str], like: DataFrame | None = None,
     return _listed(key_hash, {key: math.ceil(size * tasks / largest[0].size) for key, size in largest[1:]})
 
 
-def assign_packs(rows: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:
+def assign_packs(
+    rows: DataFrame, keys: list[str], size: int, *, by: list[str], counts: KeyCounts | None = None
+) -> DataFrame:
     """Add ``pack``, which splits the rows of each key into groups of about ``size`` at most.
 
     ``by`` must tell the rows of a key apart. Keys with few rows stay whole, in pack 0.
     """
-    counted = _pack_counter(_key_hash(rows, keys), packs=(rows, size))(rows, by)
+    counted = _pack_counter(_key_hash(rows, keys), packs=(rows, size, counts))(rows, by)
     return counted.withColumn("pack", F.pmod(F.xxhash64(F.lit("pack"), *by), "packs")).drop("packs")
 
 
@@ -83,13 +154,21 @@ def pack_rows(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     return packed.groupBy(*keys, "pack").agg(F.collect_list(F.struct(*members)).alias("members"))
 
 
-def with_each_pack(rows: DataFrame, packs: DataFrame, keys: list[str], size: int, *, by: list[str]) -> DataFrame:
+def with_each_pack(
+    rows: DataFrame, packs: DataFrame, keys: list[str], size: int, *, by: list[str], counts: Counts = (None, None)
+) -> DataFrame:
     """Every row with every ``pack`` of its key. A unit of work is one pack and about ``size`` rows."""
-    return many_to_many(rows, packs, keys, (size, 1), left_by=by, right_by=["pack"]).drop(*RECTANGLE)
+    return many_to_many(rows, packs, keys, (size, 1), left_by=by, right_by=["pack"], counts=counts).drop(*RECTANGLE)
 
 
 def with_packs_of(
-    rows: DataFrame, others: DataFrame, keys: list[str], sizes: tuple[int, int], *, by: list[str]
+    rows: DataFrame,
+    others: DataFrame,
+    keys: list[str],
+    sizes: tuple[int, int],
+    *,
+    by: list[str],
+    counts: Counts = (None, None),
 ) -> DataFrame:
     """Every row with all the distinct ``others`` of its key, one ``pack`` of ``members`` at a time.
 
@@ -97,7 +176,7 @@ def with_packs_of(
     tasks that join them, so both sides are counted together and shuffled once.
     """
     members, rectangle = [name for name in others.columns if name not in keys], [*keys, *RECTANGLE]
-    rows, others = _in_rectangles(rows, others, keys, sizes, by, members)
+    rows, others = _in_rectangles(rows, others, keys, sizes, (by, members), counts)
     packs = others.groupBy(*rectangle).agg(F.collect_list(F.struct(*members)).alias("members"))
     return rows.join(packs.hint("merge"), rectangle).drop("left_pack").withColumnRenamed("right_pack", "pack")
 
@@ -110,6 +189,7 @@ def many_to_many(
     *,
     left_by: list[str],
     right_by: list[str],
+    counts: Counts = (None, None),
 ) -> DataFrame:
     """Inner join for keys that may be hot on both sides.
 
@@ -117,15 +197,21 @@ def many_to_many(
     are shared among all tasks. Grouping by ``keys`` and :data:`RECTANGLE` needs no shuffle.
     """
     sizes = size if isinstance(size, tuple) else (size, size)
-    left, right = _in_rectangles(left, right, keys, sizes, left_by, right_by)
+    left, right = _in_rectangles(left, right, keys, sizes, (left_by, right_by), counts)
     return left.join(right.hint("merge"), [*keys, *RECTANGLE])
 
 
 def _in_rectangles(
-    left: DataFrame, right: DataFrame, keys: list[str], sizes: tuple[int, int], left_by: list[str], right_by: list[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    sizes: tuple[int, int],
+    told_apart_by: tuple[list[str], list[str]],
+    counts: Counts,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a copy of each row for every rectangle that it belongs to, partitioned alike."""
-    count_packs = _pack_counter(_key_hash(left, keys), left_packs=(left, sizes[0]), right_packs=(right, sizes[1]))
+    left_side, right_side = zip((left, right), sizes, counts)
+    count_packs = _pack_counter(_key_hash(left, keys), left_packs=left_side, right_packs=right_side)
 
     def placed(rows: DataFrame, own: str, other: str, by: list[str]) -> DataFrame:
         packed = (
@@ -135,11 +221,18 @@ def _in_rectangles(
         )
         return spread(packed.drop("left_packs", "right_packs"), *keys, *RECTANGLE)
 
-    return placed(left, "left", "right", left_by), placed(right, "right", "left", right_by)
+    return placed(left, "left", "right", told_apart_by[0]), placed(right, "right", "left", told_apart_by[1])
 
 
-def _pack_counter(key_hash: Column, **sides: tuple[DataFrame, int]) -> Callable[[DataFrame, list[str]], DataFrame]:
+def _pack_counter(
+    key_hash: Column, **all_sides: tuple[DataFrame, int, KeyCounts | None]
+) -> Callable[[DataFrame, list[str]], DataFrame]:
     """A function that adds to rows, under each side's name, how many packs of its size their key fills there."""
+    sketched = {name: counts and counts.packs(size) for name, (_, size, counts) in all_sides.items()}
+    known = {name: packs for name, packs in sketched.items() if packs is not None}
+    sides = {name: side[:2] for name, side in all_sides.items() if name not in known}
+    if not sides:
+        return lambda rows, by: rows.withColumns(known)
     tallies = [rows.select(key_hash, F.lit(name).alias("side")) for name, (rows, _) in sides.items()]
     packs = [
         F.expr(f"greatest(ceil(count_if(side = '{name}') / {size}), 1) AS {name}") for name, (_, size) in sides.items()
@@ -149,13 +242,12 @@ def _pack_counter(key_hash: Column, **sides: tuple[DataFrame, int]) -> Callable[
     largest = crowded.orderBy(excess.desc()).limit(_LISTED_KEYS + 1).collect()
     if len(largest) <= _LISTED_KEYS:
         counts = {name: _listed(key_hash, {row.key_hash: row[name] for row in largest}) for name in sides}
-        return lambda rows, by: rows.withColumns(counts)
+        return lambda rows, by: rows.withColumns(known | counts)
     crowded = materialize(crowded)
 
     def joined(rows: DataFrame, by: list[str]) -> DataFrame:
-        return lookup(
-            rows.select("*", key_hash), crowded, ["key_hash"], "left", by=by
-        ).drop("key_hash").fillna(1, list(sides))
+        found = lookup(rows.select("*", key_hash), crowded, ["key_hash"], "left", by=by)
+        return found.drop("key_hash").fillna(1, list(sides)).withColumns(known)
 
     return joined
 
@@ -169,6 +261,8 @@ def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
 def _listed(key_hash: Column, splits: dict[int, int]) -> Column:
     """How many ways a key is split: as ``splits`` says, hottest first, and otherwise not at all."""
     splits = {key: ways for key, ways in splits.items() if ways > 1}
+    if not splits:
+        return F.lit(1).cast("bigint")
     keys, ways = (
         F.from_json(F.lit(json.dumps(values)), "array<bigint>") for values in ([*splits], [1, *splits.values()])
     )

@@ -30,7 +30,8 @@ class ZonalAggregate:
 
     ``results`` are the aggregates per zone. With ``bins``, cells are first grouped by those
     expressions and reduced by ``per_bin``, and ``results`` sees one row per bin. ``empty`` gives
-    results for a zone without cells; those it leaves out are null.
+    results for a zone without cells; those it leaves out are null. For what Spark's own aggregates
+    cannot express, there is :class:`spate.operators.reducers.Reducer`.
     """
 
     results: dict[str, Column]
@@ -49,22 +50,6 @@ def aggregate_zones(zones: DataFrame, layer: Layer, aggregate: ZonalAggregate) -
     return zones.select("zone_id").join(results, "zone_id", "left").withColumns(defaults)
 
 
-def metre_histogram() -> ZonalAggregate:
-    """Cells counted by whole metres of elevation, and the commonest metre, the lowest on ties."""
-    bars = F.sort_array(F.collect_list(F.struct("metre", "cell_count")))
-    nothing = F.array().cast("array<bigint>")
-    return ZonalAggregate(
-        bins={"metre": F.floor("elevation")},
-        per_bin={"cell_count": F.count("*")},
-        results={
-            "metres": bars["metre"],
-            "cell_counts": bars["cell_count"],
-            "commonest_metre": F.expr("min_by(metre, struct(-cell_count, metre))"),
-        },
-        empty={"metres": nothing, "cell_counts": nothing},
-    )
-
-
 def summarize_zones(zones: DataFrame, layer: Layer) -> DataFrame:
     """Per zone: its cells, stored or not; the number, extremes and mean of the valid ones; its lowest cell."""
     cover = Cover.of_zones(zones, layer)

@@ -22,10 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spate.functions.geometry import SHAPE_KEY
 from spate.layer import Layer
 from spate.operators import answers
-from spate.operators.requests import ALL_ROUTES, REQUEST_KEY, accepted, decode_requests, refused, told_apart
-from spate.runtime import materialize, side_by_side, write_table
+from spate.operators.requests import (
+    ALL_ROUTES,
+    REQUEST_KEY,
+    accepted,
+    decode_requests,
+    is_accepted,
+    refused,
+    told_apart,
+)
+from spate.operators.skew import KeyCounts, count_keys
+from spate.runtime import materialize, measured, side_by_side, write_table
 from spate.sources.catalog import open_layers
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder, write_files
@@ -58,12 +68,16 @@ class Settings:
 
 
 class _Handler(NamedTuple):
-    """How a route is answered, on which layer, and SQL for the response and the numbers in it."""
+    """How a route is answered, on which layer, and SQL for the response and the numbers in it.
+
+    If requests that agree in the columns ``shared_by`` share one answer, it is also given the counts of those.
+    """
 
-    answer: Callable[[DataFrame, Layer], DataFrame]
+    answer: Callable[..., DataFrame]
     uses_map: bool
     response: str
     numbers: str
+    shared_by: list[str] | None = None
 
 
 def _json(value: str) -> str:
@@ -76,6 +90,7 @@ _HANDLERS = {
         uses_map=False,
         response=_json("struct(max_elevation AS maxElevation, min_elevation AS minElevation)"),
         numbers="array(max_elevation, min_elevation)",
+        shared_by=SHAPE_KEY,
     ),
     "percentages": _Handler(
         answers.flood_percentages, uses_map=False, response=_json("fractions"), numbers="fractions"
@@ -85,6 +100,7 @@ _HANDLERS = {
         uses_map=True,
         response="png",
         numbers="array(aggregate(class_pixels, 0D, (coloured, pixels) -> coloured + pixels))",
+        shared_by=answers.PICTURE_KEY,
     ),
     "value": _Handler(
         answers.flood_values,
@@ -120,12 +136,12 @@ def respond(log: DataFrame, entry: Folder, settings: Settings, routes: Sequence[
     Each route is a job of its own, so a slow one does not hold up the others.
     """
     spark, handled = log.sparkSession, [route for route in routes if route in _HANDLERS]
-    requests, layers = side_by_side(
-        spark, lambda: materialize(decode_requests(log, routes)), lambda: _layers(spark, settings, handled)
+    (requests, repeats), layers = side_by_side(
+        spark, lambda: _counted(decode_requests(log, routes), handled), lambda: _layers(spark, settings, handled)
     )
 
     def answer(route: str) -> None:
-        answered = _answered(accepted(requests, route), route, layers[route])
+        answered = _answered(accepted(requests, route), route, layers[route], repeats.get(route))
         table = write_table(answered.to(StructType.fromDDL(ANSWERS)), (entry / f"answers/{route}").uri)
         _write_responses(table, route, entry / f"responses/{route}")
 
@@ -146,6 +162,13 @@ def sort_requests(spark: SparkSession, requests_folder: str, output_folder: str)
     return requests
 
 
+def _counted(requests: DataFrame, routes: list[str]) -> tuple[DataFrame, dict[str, KeyCounts]]:
+    """Decoded requests, materialized, and for each route that shares answers how often they are asked for."""
+    keys = {route: _HANDLERS[route].shared_by for route in routes if _HANDLERS[route].shared_by}
+    stored, *counts = measured(requests, *(count_keys(requests, keys[route], is_accepted(route)) for route in keys))
+    return stored, dict(zip(keys, counts))
+
+
 def _layers(spark: SparkSession, settings: Settings, routes: list[str]) -> dict[str, Layer]:
     """The layer that each route reads. One that no route reads need not exist."""
     source = open_layers(spark, settings.catalog)
@@ -156,9 +179,10 @@ def _layers(spark: SparkSession, settings: Settings, routes: list[str]) -> dict[
     return {route: opened[_HANDLERS[route].uses_map] for route in routes}
 
 
-def _answered(requests: DataFrame, route: str, layer: Layer) -> DataFrame:
+def _answered(requests: DataFrame, route: str, layer: Layer, repeats: KeyCounts | None) -> DataFrame:
     handler = _HANDLERS[route]
-    return handler.answer(requests, layer).selectExpr(
+    answered = handler.answer(requests, layer, repeats) if repeats else handler.answer(requests, layer)
+    return answered.selectExpr(
         "*", f"'{route}' AS route", "'ok' AS status", f"{handler.numbers} AS numbers", f"{handler.response} AS response"
     )
 

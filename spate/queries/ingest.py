@@ -10,7 +10,7 @@ from spate.grid import CELL_KEY, TILE_KEY, Grid
 from spate.layer import Layer
 from spate.operators import cells
 from spate.operators.columns import small_table
-from spate.operators.cover import Cover
+from spate.operators.zonal import ZonalAggregate, aggregate_zones
 from spate.plans import exports, ingest
 from spate.queries.inputs import FINEST_ZOOM, Inputs
 from spate.sources import geotiff, schemas
@@ -55,9 +55,9 @@ def ingest_zoomed(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_then_measure(spark: SparkSession, folder: str) -> DataFrame:
     """The ground of every zone, measured on a layer freshly ingested from the EPSG:4269 files."""
     data = Inputs(spark, folder)
-    inside = Cover.of_zones(data.zones, _ingested_base(data)).cells()
-    summaries = inside.groupBy("zone_id").agg(*cells.elevation_summary())
-    return data.zones.select("zone_id").join(summaries, "zone_id", "left").fillna(0, ["valid_cells"])
+    ends = {"min_elevation": F.min("elevation"), "max_elevation": F.max("elevation")}
+    results = {"valid_cells": F.count("*"), **ends, "mean_elevation": F.avg("elevation")}
+    return aggregate_zones(data.zones, _ingested_base(data), ZonalAggregate(results, empty={"valid_cells": F.lit(0)}))
 
 
 def warp_pyramid(spark: SparkSession, folder: str) -> DataFrame:

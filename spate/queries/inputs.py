@@ -11,8 +11,9 @@ from spate.layer import Layer
 from spate.operators import scenarios, shapes, sheets, views
 from spate.operators.cover import Cover
 from spate.runtime import materialize, side_by_side, work_folder
+from spate.sources.buckets import has_buckets, open_buckets, write_buckets
 from spate.sources.catalog import Catalog
-from spate.sources.dataset import Dataset
+from spate.sources.dataset import MAP_LAYER, Dataset
 from spate.sources.logs import write_json_lines
 from spate.sources.replay import unpack_files
 
@@ -69,6 +70,17 @@ class Inputs(Dataset):
         """The usable tile views."""
         return materialize(views.usable_views(self.table("tile_views"), self.zones))
 
+    def for_lookups(self, name: str) -> Layer:
+        """A layer in a form that lookups all over it do not shuffle.
+
+        That is the dataset's bucketed copy, if it has one. A plain table that is too large to broadcast
+        is bucketed into a new folder first, at the cost of one shuffle that a stored copy spares.
+        """
+        if has_buckets(self.spark, stored := f"{self.folder}/{name}_buckets"):
+            return open_buckets(self.spark, stored)
+        layer = self.pyramid() if name == MAP_LAYER else self.layer(name)
+        return layer if layer.fits_broadcast else write_buckets(layer, self.new_folder("buckets"))
+
     def new_folder(self, label: str) -> str:
         """An unused folder in the cluster's shared space."""
         return work_folder(self.spark, label)

@@ -66,7 +66,8 @@ def tile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The whole elevation tile and its rectangle for every tile key that was viewed."""
     data = Inputs(spark, folder)
     keys = data.table("tile_views").where(has_map_key()).select(*MAP_KEY).distinct()
-    return tiles.fetch_tiles(keys, data.pyramid()).select(*MAP_KEY, *Extent._fields, "valid_cells", "cells")
+    fetched = tiles.fetch_tiles(keys, data.for_lookups(MAP_LAYER))
+    return fetched.select(*MAP_KEY, *Extent._fields, "valid_cells", "cells")
 
 
 def map_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spate.functions.geometry import SHAPE_KEY
 from spate.operators.requests import ALL_ROUTES
 from spate.plans.service import Settings, serve, sort_requests
 from spate.queries.inputs import Inputs
@@ -15,7 +16,7 @@ from spate.queries.inputs import Inputs
 def requests_from_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every request with its route, status and typed arguments."""
     data = Inputs(spark, folder)
-    requests = sort_requests(spark, data.request_log(), data.new_folder("sorted"))
+    requests = sort_requests(spark, data.request_log(), data.new_folder("sorted")).drop(*SHAPE_KEY)
     return requests.selectExpr("* EXCEPT (received_at, url_path, body_json, geom)", "array_size(geom) AS n_polygons")
 
 

@@ -10,13 +10,21 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
+class Measure(NamedTuple):
+    """An ``aggregate`` with a small, bounded state, and the function that will ``read`` its value."""
+
+    aggregate: Column
+    read: Callable[[Any], Any]
+
+
 def start_session(app_name: str) -> SparkSession:
     """Start a session for a command-line job; master and sizing come from ``spark-submit``."""
     return (
@@ -63,6 +71,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame, *measures: Measure) -> tuple:
+    """:func:`materialize` a frame; returns it, and then what each measure found on the way, at no job of its own.
+
+    The tasks that write the rows take the measures, so each row counts once however often a task is retried.
+    """
+    if not measures:
+        return (materialize(frame),)
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(frame.observe(observation, *[own.aggregate.alias(name) for name, own in named.items()]))
+    found = observation.get
+    return stored, *(measure.read(found[name]) for name, measure in named.items())
+
+
+def observe(frame: DataFrame, aggregate: Column) -> Any:
+    """The value of an aggregate over ``frame``, from one job without a shuffle."""
+    observation = Observation()
+    frame.observe(observation, aggregate.alias("value")).write.mode("append").format("noop").save()
+    return observation.get["value"]
+
+
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` as Parquet to a new folder, and return it as read from there."""
     frame.write.parquet(folder)

@@ -9,16 +9,14 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import FloatType, StructType
 
+from spate.functions.summary import with_summary
 from spate.functions.zorder import z_key
-from spate.grid import BLOCK, Grid
-from spate.layer import BlockBounds
-from spate.operators.cells import all_cells
+from spate.grid import BLOCK, BLOCK_CELLS, REGION_BITS, Grid
+from spate.layer import DERIVED
 from spate.operators.columns import aggregates
+from spate.pruning import BlockBounds
 from spate.sources.files import Folder
 
-# A region is 512 x 512 blocks, about 1 GB of 32-bit cells, so 100 TB of ground has 100,000 of them.
-REGION_BITS = 9
-
 TILE_BOUNDS = ("min_tile_col", "min_tile_row", "max_tile_col", "max_tile_row")
 
 _SCHEMA = (
@@ -47,7 +45,10 @@ class Region:
 
 @dataclass(frozen=True)
 class Level:
-    """One zoom of a layer. ``schema`` is that of its blocks, all of which lie under ``data_path``."""
+    """One zoom of a layer. ``schema`` is that of its blocks, all of which lie under ``data_path``.
+
+    If it ``is_indexed``, each block is stored with its ``z_key`` and its ``summary``.
+    """
 
     layer_name: str
     zoom: int
@@ -55,6 +56,7 @@ class Level:
     schema: StructType
     data_path: str
     regions: tuple[Region, ...]
+    is_indexed: bool
 
     @property
     def block_bounds(self) -> list[BlockBounds]:
@@ -75,6 +77,7 @@ class Level:
             "valid_cells": sum(region.valid_cells for region in self.regions),
             **(self._summary() if self.regions else {}),
             "schema": self.schema.jsonValue(),
+            "is_indexed": self.is_indexed,
             "regions": [asdict(region) for region in self.regions],
         }
         return json.dumps(record)
@@ -90,6 +93,7 @@ class Level:
             StructType.fromJson(record["schema"]),
             record["data_path"],
             tuple(Region(**region) for region in record["regions"]),
+            record.get("is_indexed", False),
         )
 
     def _cell_bounds(self) -> tuple[int, int, int, int]:
@@ -119,15 +123,28 @@ def square_key(bits: int = REGION_BITS) -> Column:
 
 
 def describe(name: str, grids: dict[int, Grid], blocks: DataFrame, path: str) -> list[Level]:
-    """Measure blocks that have a ``zoom`` and are partitioned under ``path``; one row per region is collected."""
-    valid = "FILTER (WHERE elevation IS NOT NULL)"
+    """Measure blocks that have a ``zoom`` and are partitioned under ``path``; one row per region is collected.
+
+    A block without NoData is measured by its summary, with its extremes standing at two opposite corners.
+    """
+    is_indexed = "summary" in blocks.columns
+    summarized = blocks if is_indexed else with_summary(blocks)
+    is_whole, valid = f"summary.cells = {BLOCK_CELLS}", "FILTER (WHERE elevation IS NOT NULL)"
+    samples = f"if({is_whole}, array(summary.low, summary.high), cells)"
     per_region = (
-        all_cells(blocks.withColumn("region", square_key()))
+        summarized.withColumn("region", square_key())
+        .selectExpr("* EXCEPT (cells)", f"posexplode({samples}) AS (place, z)")
+        .selectExpr(
+            "*",
+            "if(abs(z) < double('inf'), z, NULL) AS elevation",
+            f"block_col * {BLOCK} + if({is_whole}, place * {BLOCK - 1}, place % {BLOCK}) AS cell_col",
+            f"block_row * {BLOCK} + if({is_whole}, place * {BLOCK - 1}, place DIV {BLOCK}) AS cell_row",
+        )
         .groupBy("zoom", "region")
         .agg(
             *aggregates(
                 blocks="count_if(place = 0)",
-                valid_cells="count(elevation)",
+                valid_cells="sum(if(place = 0, summary.cells, 0))",
                 min_col=f"min(cell_col) {valid}",
                 min_row=f"min(cell_row) {valid}",
                 max_col=f"max(cell_col) {valid}",
@@ -139,12 +156,12 @@ def describe(name: str, grids: dict[int, Grid], blocks: DataFrame, path: str) ->
         .where("valid_cells > 0")
     )
     regions: dict[int, list[Region]] = {zoom: [] for zoom in grids}
-    for zoom, key, *summary in sorted(per_region.collect()):
-        regions[zoom].append(Region(key, f"{path}/zoom={zoom}/region={key}", *summary))
-    schema = blocks.drop("zoom", "region").schema.toNullable()
+    for zoom, key, *measures in sorted(per_region.collect()):
+        regions[zoom].append(Region(key, f"{path}/zoom={zoom}/region={key}", *measures))
+    schema = blocks.drop("zoom", "region", *DERIVED).schema.toNullable()
     return [
-        Level(name, zoom, grid, schema, f"{path}/zoom={zoom}" if regions[zoom] else path, tuple(regions[zoom]))
-        for zoom, grid in grids.items()
+        Level(name, zoom, grids[zoom], schema, f"{path}/zoom={zoom}" if own else path, tuple(own), is_indexed)
+        for zoom, own in regions.items()
     ]
 
 

@@ -18,13 +18,17 @@ import re
 from collections.abc import Container, Iterable
 from dataclasses import replace
 from functools import cached_property, reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spate.grid import BLOCK_KEY, Grid
-from spate.layer import Layer, few_keys
+from spate.functions.summary import SUMMARY, with_summary
+from spate.functions.zorder import z_number
+from spate.grid import BLOCK_KEY, REGION_BITS, Grid
+from spate.layer import DERIVED, Layer, few_keys
+from spate.pruning import BlockBounds
 from spate.runtime import unique_name
 from spate.sources.attributes import Level, describe, read_attributes, square_key, write_attributes
 from spate.sources.dataset import Dataset
@@ -53,18 +57,23 @@ class StoredLayer(Layer):
         super().__init__(grid, no_blocks, [box for level in levels for box in level.block_bounds])
 
     @cached_property
-    def blocks(self) -> DataFrame:
-        """All blocks."""
+    def rows(self) -> DataFrame:
+        """All blocks as they are stored."""
         return self._read(self._levels)
 
-    def blocks_around(self, keys: DataFrame) -> DataFrame:
-        """The blocks of the regions in which these keys lie."""
-        wanted = _blocks_per_region(keys if self._as_pyramid else keys.withColumn("zoom", F.lit(self._levels[0].zoom)))
+    def _rows_around(self, squares: list[BlockBounds]) -> DataFrame:
+        sides = [(square.zoom, *(index >> REGION_BITS for index in square[2:])) for square in squares]
+        wanted = {
+            (zoom, z_number(col, row))
+            for zoom, left, top, right, bottom in set(sides)
+            for col, row in product(range(left, right + 1), range(top, bottom + 1))
+        }
         return self._read(_split(level, wanted)[0] for level in self._levels)
 
     def _read(self, levels: Iterable[Level]) -> DataFrame:
-        blocks = self._catalog.read(levels)
-        return blocks.select("zoom", *BLOCK_KEY, "cells") if self._as_pyramid else blocks.drop("zoom")
+        rows = self._catalog.read(levels, with_index=all(level.is_indexed for level in self._levels))
+        other_bands = set(rows.columns) - {"zoom", *BLOCK_KEY, "cells", *DERIVED}
+        return rows.drop(*other_bands) if self._as_pyramid else rows.drop("zoom")
 
 
 class Catalog:
@@ -128,11 +137,13 @@ class Catalog:
         """The blocks of a layer at all its zooms, with a ``zoom`` column."""
         return self.read(self._all_levels(name))
 
-    def read(self, levels: Iterable[Level]) -> DataFrame:
+    def read(self, levels: Iterable[Level], with_index: bool = False) -> DataFrame:
         """The blocks of some levels, with a ``zoom`` column, in as few scans as they have schemas."""
         paths: dict[StructType, list[str]] = {}
+        index = StructType.fromDDL(f"z_key bigint, {SUMMARY}") if with_index else []
         for level in levels:
-            paths.setdefault(level.schema, []).extend((self.folder / region.path).uri for region in level.regions)
+            schema = StructType([*level.schema, *index])
+            paths.setdefault(schema, []).extend((self.folder / region.path).uri for region in level.regions)
         # Regions of different writes have no common root, so Spark cannot discover their partitions.
         zoom = "int(substring_index(substring_index(_metadata.file_path, '/zoom=', -1), '/', 1)) AS zoom"
         scans = [self.spark.read.schema(schema).parquet(*paths[schema]).selectExpr(zoom, "*") for schema in paths]
@@ -155,15 +166,16 @@ class Catalog:
         """
         path = f"layers/{_checked(name)}/{unique_name()}"
         target = (self.folder / path).uri
+        runs = blocks if in_runs else blocks.repartition("zoom", run_key())
+        rows = with_summary(runs.withColumn("z_key", square_key(0)))
         (
-            (blocks if in_runs else blocks.repartition("zoom", run_key()))
-            .withColumn("region", square_key())
-            .sortWithinPartitions("zoom", "region", square_key(0))
+            rows.withColumn("region", square_key())
+            .sortWithinPartitions("zoom", "region", "z_key")
             .write.partitionBy("zoom", "region")
             .option("parquet.block.size", _ROW_GROUP_BYTES)
             .parquet(target)
         )
-        return describe(name, grids, self.spark.read.schema(blocks.schema).parquet(target), path)
+        return describe(name, grids, self.spark.read.schema(rows.schema).parquet(target), path)
 
     def publish(self, name: str, levels: Iterable[Level], keep_others: bool = True) -> None:
         """Make staged zooms visible, all at once, beside or in place of the layer's other zooms."""
@@ -188,7 +200,7 @@ class Catalog:
         grids = {level.zoom: level.grid for level in touched}
         staged = self.stage(name, grids, blocks.unionByName(kept, allowMissingColumns=True))
         merged = [
-            replace(new, data_path=f"layers/{name}", regions=new.regions + old.regions)
+            replace(new, data_path=f"layers/{name}", regions=new.regions + old.regions, is_indexed=old.is_indexed)
             for new, old in zip(staged, untouched)
         ]
         self.publish(name, merged)

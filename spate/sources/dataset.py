@@ -1,16 +1,17 @@
 """A dataset: a folder with one Parquet table for each kind of input.
 
-=================  ====================================================================
-``layer_grids``    the grid of each stored layer and zoom
-``<name>_blocks``  the blocks of the layer ``name``; ``base`` measures and ``map`` draws
-``dem_files``      an archive of GeoTIFF files, under ``native/`` and ``mercator/``
-``survey_sheets``  newer elevation grids as delivered
-``zones``          saved areas of interest, as GeoJSON text
-``scenarios``      saved flood questions about zones
-``tile_views``     map tiles asked for on zones
-``point_probes``   clicks that ask for the water depth at a point
-``api_requests``   raw calls to the flood service
-=================  ====================================================================
+==================  ====================================================================
+``layer_grids``     the grid of each stored layer and zoom
+``<name>_blocks``   the blocks of the layer ``name``; ``base`` measures and ``map`` draws
+``<name>_buckets``  optional: a bucketed copy of that layer, which lookups then use
+``dem_files``       an archive of GeoTIFF files, under ``native/`` and ``mercator/``
+``survey_sheets``   newer elevation grids as delivered
+``zones``           saved areas of interest, as GeoJSON text
+``scenarios``       saved flood questions about zones
+``tile_views``      map tiles asked for on zones
+``point_probes``    clicks that ask for the water depth at a point
+``api_requests``    raw calls to the flood service
+==================  ====================================================================
 
 Columns are listed in :mod:`spate.sources.schemas`. A job needs only the tables it reads.
 """

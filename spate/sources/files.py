@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spate.operators.columns import small_table
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
-from spate.runtime import materialize, unique_name
+from spate.runtime import Measure, materialize, measured, unique_name
 
 LISTING = "file_path string, size bigint, modified_micros bigint"
 
@@ -40,9 +40,8 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         """The folder at ``path``, resolved exactly as Spark's readers and writers resolve it."""
-        context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
-        uri = given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString().rstrip("/")
+        system, given = _in_hadoop(spark, path)
+        uri = system.makeQualified(given).toString().rstrip("/")
         if uri.startswith("file:"):
             return cls(uri, fs.LocalFileSystem(), uri.removeprefix("file:"))
         return cls(uri, *fs.FileSystem.from_uri(_HADOOP_S3_PREFIX.sub("s3:", uri)))
@@ -102,6 +101,12 @@ class Folder:
         return f"{self.root}/{name}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at a path, which may be on storage that only Spark can reach."""
+    system, given = _in_hadoop(spark, path)
+    return system.exists(given)
+
+
 def list_files(spark: SparkSession, folder: Folder, subfolders: list[str] | None = None) -> DataFrame:
     """Every file under a folder, or under some ``subfolders`` of it, with its relative ``file_path``.
 
@@ -114,10 +119,12 @@ def list_files(spark: SparkSession, folder: Folder, subfolders: list[str] | None
         return map(folder.listing_row, (folder / path if path else folder).entries())
 
     pending = small_table(spark, [(path,) for path in ([""] if subfolders is None else subfolders)], "file_path string")
-    levels = []
-    while not levels or pending.count():
-        levels.append(materialize(map_rows(spread(pending, "file_path"), entries, ["file_path"], LISTING)))
-        pending = levels[-1].where("size IS NULL")
+    levels, goes_deeper = [], True
+    while goes_deeper:
+        found = map_rows(spread(pending, "file_path"), entries, ["file_path"], LISTING)
+        level, goes_deeper = measured(found, Measure(F.bool_or(F.isnull("size")), bool))
+        levels.append(level)
+        pending = level.where("size IS NULL")
     return spread(reduce(DataFrame.union, levels).where("size IS NOT NULL"), "file_path")
 
 
@@ -148,3 +155,10 @@ def copy_files(listing: DataFrame, source: Folder, target: Folder) -> int:
 
     copied = map_rows(listing, copy, ["file_path"], "size bigint")
     return copied.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+
+
+def _in_hadoop(spark: SparkSession, path: str) -> tuple:
+    """The file system and the path that Spark would use for ``path``."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    return given.getFileSystem(context._jsc.hadoopConfiguration()), given

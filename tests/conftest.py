@@ -18,7 +18,7 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
@@ -26,6 +26,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.warehouse.dir", tmp_path_factory.mktemp("warehouse"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -77,7 +77,7 @@ def load_json(text):
         raise ValueError(token)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(text, parse_constant=refuse, parse_int=float)
     except (TypeError, ValueError):
         return None
 

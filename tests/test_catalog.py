@@ -7,12 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK_KEY
+from spate.grid import BLOCK_KEY, REGION_BITS
 from spate.layer import Layer
 from spate.operators.columns import small_table
 from spate.operators.differences import changed_tiles
 from spate.sources import schemas
-from spate.sources.attributes import REGION_BITS
 from spate.sources.catalog import Catalog
 from tests.support.frames import GRID, layer_of
 

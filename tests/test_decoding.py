@@ -7,6 +7,7 @@ from itertools import product
 
 from spate.operators.columns import small_table
 from spate.operators.requests import decode_requests
+from spate.operators.shapes import parse_zones
 from spate.sources import schemas
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
@@ -21,6 +22,14 @@ ODD_VALUES = [
 ]
 
 
+ODD_NUMBERS = [
+    *"1e999 -1E+999 1e-999 -0 -0.0 41.0e0 4.1E1 1e22 1e38 0.00000000000000000000000000000000000041".split(),
+    *["9" * digits for digits in (18, 19, 38, 39, 400)],
+    f"41.{'3' * 40}",
+]
+NOT_NUMBERS = ['"Infinity"', '"-Infinity"', '"41"', "Infinity", "NaN", "null", "{}", '{"a":1,"a":2}', "041", "+41"]
+
+
 def containers(value):
     if isinstance(value, dict | list) and value:
         yield value
@@ -44,6 +53,41 @@ def mangled(chance: random.Random) -> str:
     return text
 
 
+def tangled(value, chance: random.Random, rate: float) -> str:
+    """JSON text for a value, in which names are repeated, numbers are extreme, and values come before and after it."""
+
+    def spelled(value) -> str:
+        if isinstance(value, dict):
+            members = list(value.items())
+            while chance.random() < 10 * rate:
+                name = chance.choice([*value, "extra"])
+                repeat = name, chance.choice([value.get(name), {"type": 1}, *ODD_VALUES])
+                members.insert(chance.randint(0, len(members)), repeat)
+            return "{" + ",".join(f'"{name}":{spelled(inner)}' for name, inner in members) + "}"
+        if isinstance(value, list):
+            extra = [chance.choice(ODD_NUMBERS * 3 + NOT_NUMBERS)] * (len(value) == 2 and chance.random() < 5 * rate)
+            return "[" + ",".join([*map(spelled, value), *extra]) + "]"
+        return chance.choice(ODD_NUMBERS + NOT_NUMBERS) if chance.random() < rate else json.dumps(value)
+
+    text, other = spelled(value), chance.choice(["7", '"x"', "[]", spelled(value)])
+    split = text.replace(',"', '},{"', 1)
+    return chance.choice([text] * 20 + [f"{text},{other}", f"{other},{text}", f"{text}{other}", f"[{text}]", split])
+
+
+def test_repeated_names_extra_values_and_huge_numbers_in_bodies(spark):
+    chance, body = random.Random(2), BODY | {"multiPolygon": {"type": "Polygon", "coordinates": [RING]}}
+    bodies = [tangled(body, chance, chance.choice([0.01, 0.05])) for _ in range(10_000)]
+    assert_decoded(spark, [(n, None, chance.choice(PATHS), text) for n, text in enumerate(bodies)])
+
+
+def test_repeated_names_extra_values_and_huge_numbers_in_zones(spark):
+    chance, area = random.Random(3), {"type": "MultiPolygon", "p": {"a": 1}, "coordinates": [[RING, RING[:3]]]}
+    zones = [(n, None, tangled(area, chance, chance.choice([0.01, 0.05]))) for n in range(10_000)]
+    expected = [(n, rules.geometry(rules.load_json(text))) for n, _, text in zones]
+    assert 0.2 < sum(geom is None for _, geom in expected) / len(zones) < 0.8
+    assert_rows(rows_of(parse_zones(small_table(spark, zones, schemas.ZONES)).select("zone_id", "geom")), expected, 1)
+
+
 def test_mangled_bodies(spark):
     chance = random.Random(0)
     assert_decoded(spark, [(n, None, chance.choice(PATHS), mangled(chance)) for n in range(20_000)])

@@ -13,9 +13,10 @@ from spate.operators.cover import Cover
 from spate.operators.pyramid import build_pyramid
 from spate.operators.resample import WINDOW_SIDE
 from spate.operators.sheets import sheet_windows
-from spate.queries import ingest, layers, maps, probes, scenarios, service, sheets, terrain, zones
+from spate.queries import ingest, layers, maps, probes, scenarios, service, sheets, studies, terrain, zones
 from spate.queries.inputs import Inputs
 from spate.sources.catalog import Catalog
+from tests.support.executed import jobs_of
 from tests.support.frames import layer_of, rectangle, zones_of
 
 
@@ -54,6 +55,29 @@ def test_a_large_layer_is_pruned_to_the_shapes(spark, settings, tmp_path, plan_o
     assert cells.count() == 300
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_cover_is_planned_by_the_pass_that_writes_its_masks(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    shapes = runtime.materialize(zones_of(spark, [[[rectangle(70, 100, 100, 110)]]]))
+    layer = layer_of(spark, np.ones((256, 256))).measured()
+    assert jobs_of(spark, lambda: Cover.of_zones(shapes, layer).cells_with_datum()) == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "most_jobs"),
+    [
+        (studies.flood_study, 18),
+        (service.elevation_range, 18),
+        (service.flood_percentages, 26),
+        (service.flood_tiles, 23),
+        (scenarios.flood_fractions, 20),
+        (probes.point_sample, 6),
+    ],
+)
+def test_the_main_questions_take_few_jobs(spark, awkward, query, most_jobs):
+    assert jobs_of(spark, lambda: query(spark, awkward.folder).collect()) <= most_jobs
+
+
 @pytest.fixture
 def all_plans(spark, awkward, monkeypatch, plan_of):
     """The plans of an analysis and of everything that it checkpoints or writes on the way."""

@@ -1,10 +1,12 @@
 """Hot keys are split, and splitting them changes no result."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spate.operators import depths, inundation, overlap, skew
@@ -14,8 +16,10 @@ from spate.operators.cover import Cover
 from spate.operators.cuts import CUTS_PER_LIST, Cuts
 from spate.operators.mosaic import stitch
 from spate.operators.resample import PATCH
+from spate.runtime import measured
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
+from tests.support.executed import jobs_of
 from tests.support.frames import FLOODS, cells_of, layer_of, rectangle, zones_of
 
 GROUND = np.random.default_rng(0).integers(0, 200, (40, 40)) / 10
@@ -53,6 +57,35 @@ def test_more_crowded_keys_than_a_plan_lists_are_packed_alike(spark, monkeypatch
     assert sorted(skew.assign_packs(rows, ["key"], 100, by=["id"]).collect()) == listed
 
 
+@pytest.mark.parametrize("distinct", [50, 40_000])
+def test_counts_taken_while_writing_bound_every_key(spark, distinct):
+    rows = spark.range(90_000).selectExpr(f"if(id % 3 = 0, -1, if(id % 20 = 1, NULL, id % {distinct})) AS key", "id")
+    stored, counts = measured(rows, skew.count_keys(rows, ["key"]))
+    truth = Counter(row.key_hash for row in stored.select(counts.key_hash).collect())
+    assert counts.total == 90_000 and 30_000 <= counts.most < 30_200 and counts.rest < 200
+    assert all(count <= counts.frequent.get(key, counts.rest) for key, count in truth.items())
+
+
+def test_a_sketch_spares_the_count_unless_it_is_too_coarse(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id")
+    stored, counts = measured(rows, skew.count_keys(rows, ["key"]))
+    for size, needs_count in ((100, False), (5, True)):
+        packed = []
+        jobs = jobs_of(spark, lambda: packed.append(skew.assign_packs(stored, ["key"], size, by=["id"], counts=counts)))
+        assert (jobs > 0) == needs_count
+        assert sorted(packed[0].collect()) == sorted(skew.assign_packs(stored, ["key"], size, by=["id"]).collect())
+
+
+def test_rows_of_tasks_that_die_are_measured_once(spark):
+    def die_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(1000, numPartitions=2).mapInArrow(die_after_first_attempt, "id bigint")
+    assert measured(rows, skew.count_keys(rows, ["id"]))[1].total == 1000
+
+
 def test_a_lookup_splits_keys_by_their_counts_and_leaves_cold_ones_whole(spark, many_tasks):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, if(id % 20 = 1, NULL, id % 1000 + 1)) AS key", "id")
     table = spark.range(500).selectExpr("int(id) AS key", "id AS value")
