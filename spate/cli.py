@@ -15,8 +15,9 @@ from spate.operators import differences
 from spate.operators.pyramid import MEAN, NEAREST
 from spate.operators.requests import ALL_ROUTES
 from spate.operators.rising import STUDY_LEVELS
+from spate.operators.spikes import JUMP
 from spate.plans import exports, ingest, service, updates
-from spate.plans.repair import repair_layer
+from spate.plans.repair import clean_layer, repair_layer
 from spate.plans.study import admit_zones, run_study
 from spate.runtime import start_session, unique_name
 from spate.sources import schemas
@@ -76,6 +77,22 @@ def repair(spark: SparkSession, catalog: str, new_layer: str, *, base_layer: str
     repair_layer(stored.layer(base_layer), stored, new_layer, inpaint)
 
 
+def despike(spark: SparkSession, catalog: str, new_layer: str, output: str, *, base_layer: str, jump: float) -> None:
+    """Store a copy of the measuring layer without spikes and pits; the replaced cells go to the output folder."""
+    stored = Catalog(spark, catalog)
+    clean_layer(stored.layer(base_layer), stored, new_layer, output, jump)
+
+
+def contours(spark: SparkSession, catalog: str, output: str, *, base_layer: str) -> None:
+    """Write the one-metre contour lines of the measuring layer as GeoJSON."""
+    exports.export_contours(open_layers(spark, catalog).layer(base_layer), output)
+
+
+def relief(spark: SparkSession, catalog: str, output: str, *, map_layer: str) -> None:
+    """Store a picture of shaded relief for every tile of the map pyramid."""
+    exports.render_relief(open_layers(spark, catalog).pyramid(map_layer), output)
+
+
 def changes(spark: SparkSession, catalog: str, version: int, output: str, *, base_layer: str, tolerance: float) -> None:
     """Report the tiles of the measuring layer that have changed since an earlier version."""
     old, new = Catalog(spark, catalog).rewritten_since(base_layer, version)
@@ -211,6 +228,9 @@ JOBS: tuple[Callable[..., int | None], ...] = (
     merge_sheets,
     refresh_pyramid,
     repair,
+    despike,
+    contours,
+    relief,
     changes,
     restore,
     audit_pyramid,
@@ -259,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
         "epsg": {"default": GEOGRAPHIC, "choices": (GEOGRAPHIC, MERCATOR), "type": int, "help": "system of the files"},
         "version": {"type": int, "help": "number of a version in the layer's folder of attributes"},
         "tolerance": {"default": 0.0, "type": float, "help": "metres by which equal ground may differ (%(default)s)"},
+        "jump": {"default": JUMP, "type": float, "help": "metres by which a spike or pit stands out (%(default)s)"},
         "layer": {"help": "name of the layer"},
         "new_layer": {"help": "name of the layer to write"},
         "inpaint": {"action": "store_true", "help": "fill large gaps too, with a learned model"},

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK
+from spate.grid import BLOCK, BLOCK_CELLS
 from spate.kernels.blocks import Raster, assemble
 from spate.operators.columns import each
 from spate.operators.skew import spread
 
 SQUARE_KEY = ["square_col", "square_row"]
 
+# The places of a block's first and last row and of its first and last column.
+_FRAME = np.flatnonzero(~np.pad(np.ones((BLOCK - 2, BLOCK - 2), bool), 1))
+
 
 @dataclass(frozen=True)
 class Squares:
@@ -52,16 +58,17 @@ class Squares:
             for axis in ("col", "row")
         )
 
-    def gather(self, blocks: DataFrame, *content: str) -> DataFrame:
+    def gather(self, blocks: DataFrame, *content: str, by: Sequence[str] = ()) -> DataFrame:
         """One row per square that has a block of its own, with all the ``blocks`` it sees.
 
-        Each is a struct of its key and the SQL expressions ``content``, by default its cells.
+        Each is a struct of its key and the SQL expressions ``content``, by default its cells. Blocks
+        that differ in the columns ``by``, such as their zoom, never share a square.
         """
         block = f"struct(block_col, block_row, {', '.join(content) or 'cells'}) AS block"
-        seen = self.scatter(blocks).selectExpr(*SQUARE_KEY, block, f"{self.is_within(0)} AS is_own")
+        seen = self.scatter(blocks).selectExpr(*by, *SQUARE_KEY, block, f"{self.is_within(0)} AS is_own")
         return (
-            spread(seen, *SQUARE_KEY)
-            .groupBy(*SQUARE_KEY)
+            spread(seen, *by, *SQUARE_KEY)
+            .groupBy(*by, *SQUARE_KEY)
             .agg(F.collect_list("block").alias("blocks"), F.bool_or("is_own").alias("has_ground"))
             .where("has_ground")
             .drop("has_ground")
@@ -72,3 +79,35 @@ class Squares:
         across = self.side + 2 * self.halo
         left, top = square_col * self.side - self.halo, square_row * self.side - self.halo
         return assemble(blocks, left, top, across, across)
+
+
+@dataclass(frozen=True)
+class Ringed:
+    """Squares of ``side`` blocks with a ring of one cell. Of the blocks around a square, only the frames travel."""
+
+    side: int
+
+    def gather(self, blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`Squares.gather`."""
+        squares = Squares(self.side, halo=1)
+        frame = f"transform(array({', '.join(map(str, _FRAME))}), place -> cells[place])"
+        return squares.gather(blocks, f"if({squares.is_within(0)}, cells, {frame})", by=by)
+
+    def with_ring(self, square_col: int, square_row: int, blocks: list[tuple]) -> Raster:
+        """In a task: a gathered square and its ring as one array."""
+
+        def whole(cells: np.ndarray) -> np.ndarray:
+            block = np.full(BLOCK_CELLS, np.nan)
+            block[_FRAME if len(cells) < BLOCK_CELLS else slice(None)] = cells
+            return block
+
+        seen = [(col, row, whole(cells)) for col, row, cells in blocks]
+        col, row, values = Squares(self.side, halo=1).assemble(square_col, square_row, seen)
+        return Raster(col + BLOCK - 1, row + BLOCK - 1, values[BLOCK - 1 : 1 - BLOCK, BLOCK - 1 : 1 - BLOCK])
+
+    def assemble(self, square_col: int, square_row: int, blocks: list[tuple]) -> tuple[Raster, dict[tuple, np.ndarray]]:
+        """In a task: a gathered square, and its cells' eight neighbours by their steps to the east and the south."""
+        (col, row, values), size = self.with_ring(square_col, square_row, blocks), self.side * BLOCK
+        steps = product((-1, 0, 1), repeat=2)
+        around = {(across, down): values[1 + down :, 1 + across :][:size, :size] for across, down in steps}
+        return Raster(col + 1, row + 1, around.pop((0, 0))), around

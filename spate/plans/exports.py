@@ -10,9 +10,11 @@ from spate.kernels.png import PngWriter
 from spate.layer import Layer
 from spate.operators import bodies, render
 from spate.operators.cells import clip
+from spate.operators.contours import contour_lines
 from spate.operators.cover import Cover
 from spate.operators.flood_tiles import depth_geotiffs
 from spate.operators.mosaic import stitch
+from spate.operators.relief import shade_tiles
 from spate.operators.sheets import sheet_patches, unusable_sheets, usable_sheets
 from spate.plans.study import admit_zones
 from spate.runtime import materialize, write_table
@@ -48,13 +50,12 @@ def export_depths(floods: DataFrame, cover: Cover, output_folder: str) -> DataFr
 def export_outlines(floods: DataFrame, cover: Cover, output_folder: str) -> DataFrame:
     """Write each scenario's flood as one line of GeoJSON, a Feature; returns the outlines."""
     floods = floods.select("scenario_id", *cover.keys, "min_elevation", "flood_level")
-    outlines = materialize(bodies.outlines(floods, cover, ["scenario_id"]))
-    properties = F.to_json(F.struct(*outlines.drop("geojson").columns))
-    feature = F.concat(
-        F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'), "geojson", F.lit("}")
-    )
-    outlines.select(feature).write.text(output_folder)
-    return outlines
+    return _write_features(bodies.outlines(floods, cover, ["scenario_id"]), output_folder)
+
+
+def export_contours(layer: Layer, output_folder: str) -> DataFrame:
+    """Write each contour line of a geographic layer as one line of GeoJSON, a Feature; returns the lines."""
+    return _write_features(contour_lines(layer), output_folder)
 
 
 def render_maps(floods: DataFrame, zones: DataFrame, pyramid: Layer, output_folder: str) -> DataFrame:
@@ -72,6 +73,30 @@ def render_maps(floods: DataFrame, zones: DataFrame, pyramid: Layer, output_fold
 
 def fetch_picture(spark: SparkSession, folder: str, scenario_id: int, zoom: int, tile_x: int, tile_y: int) -> bytes:
     """One PNG stored by :func:`render_maps`, or the blank tile if the scenario has no colour there."""
-    key = f"scenario_id = {scenario_id:d} AND zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}"
-    found = spark.read.parquet(folder).where(key).select("png").first()
+    return _picture(spark.read.parquet(folder).where(f"scenario_id = {scenario_id:d}"), zoom, tile_x, tile_y)
+
+
+def render_relief(pyramid: Layer, output_folder: str) -> DataFrame:
+    """Shade every tile of a pyramid, and store the pictures as :func:`render_maps` does; returns the stored table."""
+    return write_table(materialize(shade_tiles(pyramid)).orderBy(*MAP_KEY), output_folder)
+
+
+def fetch_relief(spark: SparkSession, folder: str, zoom: int, tile_x: int, tile_y: int) -> bytes:
+    """One PNG stored by :func:`render_relief`, or the blank tile if there is no ground there."""
+    return _picture(spark.read.parquet(folder), zoom, tile_x, tile_y)
+
+
+def _picture(pictures: DataFrame, zoom: int, tile_x: int, tile_y: int) -> bytes:
+    found = pictures.where(f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}").select("png").first()
     return bytes(found.png) if found else PngWriter(MAP_TILE).blank()
+
+
+def _write_features(shapes: DataFrame, output_folder: str) -> DataFrame:
+    """Write rows with a ``geojson`` geometry as Features, whose properties are the other columns."""
+    shapes = materialize(shapes)
+    properties = F.to_json(F.struct(*shapes.drop("geojson").columns))
+    feature = F.concat(
+        F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'), "geojson", F.lit("}")
+    )
+    shapes.select(feature).write.text(output_folder)
+    return shapes

@@ -1,12 +1,14 @@
-"""Storing a copy of a layer with its gaps filled, so that they stop dropping out of flood counts."""
+"""Storing a mended copy of a layer: with its gaps filled, or without its spikes and pits."""
 
 from __future__ import annotations
 
 from spate.grid import BLOCK_KEY, CELL_KEY
 from spate.layer import Layer
 from spate.models import inpainting
+from spate.operators import spikes
 from spate.operators.cells import overlay, to_blocks
 from spate.operators.voids import fill_voids
+from spate.runtime import materialize
 from spate.sources.catalog import Catalog
 
 
@@ -23,3 +25,14 @@ def repair_layer(layer: Layer, catalog: Catalog, name: str, inpaint: bool = Fals
     both = layer.blocks.join(patches, BLOCK_KEY, "full")
     catalog.write_layer(name, Layer(layer.grid, both.select(*BLOCK_KEY, overlay("cells", "patch").alias("cells"))))
     return catalog.layer(name)
+
+
+def clean_layer(layer: Layer, catalog: Catalog, name: str, replaced_folder: str, jump: float = spikes.JUMP) -> Layer:
+    """Write ``layer`` as ``name`` without spikes and pits; returns the stored copy, whose blocks count those.
+
+    The cells that were replaced go to ``replaced_folder`` with their old and new elevations.
+    """
+    cleaned = materialize(spikes.despike(layer.blocks, jump))
+    spikes.replaced_cells(cleaned).write.parquet(replaced_folder)
+    catalog.write_layer(name, Layer(layer.grid, cleaned.drop("replaced")))
+    return catalog.layer(name)

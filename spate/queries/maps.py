@@ -45,3 +45,9 @@ def approx_hot_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """The elevation tiles that views and probes read most often."""
     data = Inputs(spark, folder)
     return usage.hot_tiles(data.table("tile_views"), data.table("point_probes"))
+
+
+def relief_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored picture of shaded relief for every map tile, with a summary of its slopes."""
+    data = Inputs(spark, folder)
+    return exports.render_relief(data.pyramid(), data.new_folder("relief"))

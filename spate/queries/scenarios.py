@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spate.grid import CELL_KEY, TILE_KEY
 from spate.models import breaks
-from spate.operators import bodies, cells, depths, inundation, scenarios, sheets, tiles, zonal
+from spate.operators import barriers, bodies, cells, depths, inundation, scenarios, sheets, tiles, zonal
 from spate.operators.mosaic import newest_first, stitch
 from spate.operators.skew import lookup
 from spate.plans import exports
@@ -130,3 +130,9 @@ def depth_geotiff_export(spark: SparkSession, folder: str) -> DataFrame:
         "try_divide(aggregate(array_compact(cells), 0D, (total, depth) -> total + depth), valid_cells) AS mean_depth",
         "file_bytes",
     )
+
+
+def perimeter_barrier(spark: SparkSession, folder: str) -> DataFrame:
+    """How long and how high a barrier along its zone's outline must be, for every scenario and level."""
+    data = Inputs(spark, folder)
+    return barriers.barrier_sizes(data.level_floods, data.zones, data.base, LEVEL_ID)

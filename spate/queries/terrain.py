@@ -1,17 +1,18 @@
-"""The shape of the whole measuring layer: its hollows, its drainage and its gaps."""
+"""The shape of the whole measuring layer: its contours, hollows and drainage, its gaps and its spikes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spate.grid import CELL_KEY
+from spate.grid import BLOCK_KEY, CELL_KEY
 from spate.models import inpainting
 from spate.operators import demand, points
 from spate.operators.drainage import heights_above_drainage
 from spate.operators.hollows import find_hollows
 from spate.operators.rising import study
 from spate.operators.voids import fill_voids
-from spate.plans.repair import repair_layer
+from spate.plans.exports import export_contours
+from spate.plans.repair import clean_layer, repair_layer
 from spate.queries.inputs import Inputs
 
 
@@ -46,3 +47,16 @@ def learned_void_inpainting(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of lost blocks and large gaps, filled by a model learned from the valid ground."""
     blocks = Inputs(spark, folder).table("base_blocks")
     return inpainting.inpaint(blocks, inpainting.learn_terrain(blocks))
+
+
+def despike_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks of a stored copy of the measuring layer in which spikes and pits have their neighbours' median."""
+    data = Inputs(spark, folder)
+    cleaned = clean_layer(data.base, data.new_catalog(), "cleaned", data.new_folder("replaced"))
+    return cleaned.blocks.select(*BLOCK_KEY, "cells", "spikes", "pits")
+
+
+def contour_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines along which the shore would lie at each whole metre of water height, as GeoJSON."""
+    data = Inputs(spark, folder)
+    return export_contours(data.base, data.new_folder("contours"))
