@@ -33,10 +33,10 @@ _INCIDENTAL = 1.0
 _COUNT_BYTES = 8 * 2**20
 
 
-def learn_lexicons(examples: DataFrame, max_tokens: int) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     """From rows of ``text``, ``toxic`` and ``fold``: for each fold a lexicon of the other folds, and then one of all.
 
-    Each has at most ``max_tokens`` entries, the strongest.
+    Each holds every telling token and stem. Those all occur in toxic examples, whose number the caller bounds.
     """
     tokens = _counts_without_each_fold(examples)
     stems = materialize(
@@ -50,10 +50,8 @@ def learn_lexicons(examples: DataFrame, max_tokens: int) -> list[Lexicon]:
     # What little speaks for a rare token itself must not hide what speaks for its stem.
     words = _telling(tokens).join(stems.hint("merge"), ["stem", "fold"], "left")
     entries = words.selectExpr("token", "fold", "greatest(log_odds, pooled) AS log_odds").union(stems)
-    strongest = entries.orderBy(F.desc("log_odds"), "token", "fold").limit(max_tokens * (FOLDS + 1)).toArrow()
-    hashes, folds, log_odds = (column.to_numpy() for column in strongest.columns)
-    chosen = (np.flatnonzero(folds == fold)[:max_tokens] for fold in range(FOLDS + 1))
-    return [Lexicon(hashes[own], log_odds[own]) for own in chosen]
+    hashes, folds, log_odds = (column.to_numpy() for column in entries.toArrow().sort_by("token").columns)
+    return [Lexicon(hashes[folds == fold], log_odds[folds == fold]) for fold in range(FOLDS + 1)]
 
 
 def _counts_without_each_fold(examples: DataFrame) -> DataFrame:

@@ -100,18 +100,16 @@ class ToxicityModel:
         return self.label_noise + (1 - 2 * self.label_noise) * toxic
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_labelled: int = 200_000, max_tokens: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_labelled: int = 200_000) -> ToxicityModel:
     """Learn from ``labels``, which give some ``doc_id`` a ``toxic`` of 0 or 1.
 
-    At most ``max_labelled`` ids are used, picked by hash, and the lexicon keeps the ``max_tokens``
-    strongest entries; these two bound all that is broadcast or collected. Null labels and ids are
+    At most ``max_labelled`` ids are used, picked by hash. That sample bounds all that is broadcast or
+    collected, including the lexicon, which keeps every token that tells. Null labels and ids are
     ignored, and an id with both labels is toxic. Copies and near copies count once. Without labels of
     both kinds no token stands out, and all texts get one score.
     """
     examples = _examples(documents, labels, max_labelled)
-    *unseen, lexicon = learn_lexicons(examples, max_tokens)
+    *unseen, lexicon = learn_lexicons(examples)
     scans = materialize(examples.select("toxic", _scan(unseen, F.col("fold")).alias("scan")))
     tail = _fit_tail(scans.where("toxic = 0"))
     points = scans.groupBy(F.round(F.log1p(tail.evidence(F.col("scan"))), 2).alias("evidence"), "toxic").count()

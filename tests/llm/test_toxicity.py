@@ -1,11 +1,15 @@
 """Segment search against a recursive one, and the model on texts it has not seen."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spate.llm.segments import maximal_segments
+from spate.llm.lexicon import learn_lexicons
+from spate.llm.segments import Tokens, maximal_segments
 from spate.llm.toxicity import _fit_curve, fit_toxicity
 from tests.llm import brute
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
@@ -50,6 +54,51 @@ def test_the_linear_scan_finds_all_maximal_segments():
         assert found == [pytest.approx(segment) for segment in brute.maximal_segments([gain - 1 for gain in gains])]
 
 
+def test_log_odds_equal_those_counted_text_by_text(spark):
+    rng = random.Random(15)
+    # Made-up tokens of one or two letters, so that no stems are pooled, each with its chance in a clean text.
+    chances = {"a": 0.5, "b": 0.9, "c": 0.0, "d": 0.01, "e": 0.05, "f": 0.2, **{f"g{n}": 0.5 for n in range(9)}}
+    texts = [[token for token in chances if rng.random() < (0.5 if n % 3 == 0 else chances[token])] for n in range(900)]
+    examples = [(" ".join(own * 2), int(n % 3 == 0), n % 4) for n, own in enumerate(texts)]
+    hashes = dict(zip(chances, Tokens.of(pa.array(chances)).hashes.tolist()))
+    for fold, lexicon in enumerate(learn_lexicons(spark.createDataFrame(examples, "text string, toxic int, fold int"))):
+        counts = Counter((token, n % 3 == 0) for n, own in enumerate(texts) if n % 4 != fold for token in own)
+        share = (sum(counts[token, True] for token in chances) + 1) / (counts.total() + 2)
+        expected = {}
+        for token in chances:
+            sides = (counts[token, True], share), (counts[token, False], 1 - share)
+            uses = counts[token, True] + counts[token, False]
+            support = sum(count * math.log(count / (uses * prior)) for count, prior in sides if count)
+            toxic, clean = ((count + 2 * prior) / prior for count, prior in sides)
+            expected[hashes[token]] = (math.log(toxic / clean) - 1) / (1 + math.exp(8 - support))
+        telling = {token: log_odds for token, log_odds in expected.items() if log_odds > 0.1}
+        assert dict(zip(lexicon.hashes.tolist(), lexicon.log_odds)) == pytest.approx(telling) and len(telling) == 3
+
+
+def test_a_lexicon_keeps_every_telling_token(spark):
+    many, plain = (" ".join(f"{letter}{number:x}" for number in range(51_000)) for letter in "xy")
+    examples = [(many, 1, number % 4) for number in range(8)] + [(plain, 0, number % 4) for number in range(24)]
+    *_, lexicon = learn_lexicons(spark.createDataFrame(examples, "text string, toxic int, fold int").coalesce(1))
+    assert len(lexicon.hashes) == 51_000
+
+
+def test_passages_and_scores_equal_a_search_of_all_segments(spark, model):
+    rng, log_odds = random.Random(16), dict(zip(model.lexicon.hashes.tolist(), model.lexicon.log_odds.tolist()))
+    texts = [" ".join(rng.sample(prose(rng, 90) + rng.choices(INSULTS, k=number % 4), 90)) for number in range(24)]
+    for found, text in zip(sorted(model.score(documents(spark, list(enumerate(texts)))).collect()), texts):
+        tokens = Tokens.of(pa.array([text]))
+        gains = [log_odds.get(token, log_odds.get(stem, 0)) - 0.05 for token, stem in zip(tokens.hashes, tokens.stems)]
+        passages = [
+            (start, stop, score, -math.expm1(-model.tail.rate * len(gains) * math.exp(-model.tail.decay * score)))
+            for start, stop, score in brute.maximal_segments(gains)
+        ]
+        significant = [passage for passage in passages if passage[3] <= 0.05]
+        counted = [passage[3] for passage in significant] or [min((passage[3] for passage in passages), default=1)]
+        toxic = 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(-sum(map(math.log, counted)))))
+        assert list(map(tuple, found.passages)) == [pytest.approx(passage) for passage in significant]
+        assert found.score == pytest.approx(model.label_noise + (1 - 2 * model.label_noise) * toxic)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     rng = random.Random(12)
     rows = [(number, _text(rng, number % 2), "b") for number in range(200)] + [(200, "innocent " * 5, "a")]
