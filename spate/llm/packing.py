@@ -4,7 +4,8 @@ In every cycle each queue earns its *quantum*, the window times its target propo
 many whole tokens as it has earned and carries the fraction left over, its deficit, into the next
 cycle. So after ``c`` cycles a queue has sent ``floor(c * quantum)`` tokens, and any task can work out
 every deficit at any point of the run. That carries the deficits across windows and partitions
-without anything running in sequence.
+without anything running in sequence. Every source has a queue, however many there are: the turns
+are a table, and a running total over it, in the order of cycle and queue, gives each its place.
 
 What is sent is cut into windows. Each holds every source in its target proportion, to within the
 deficits, and only the last is not full. When a queue runs dry, the others share its place.
@@ -12,12 +13,12 @@ deficits, and only the last is not full. When a queue runs dry, the others share
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.kernels.ragged import bounds_of, ranges, run_heads
@@ -25,7 +26,7 @@ from spate.llm.arrays import as_binaries, as_bytes, by_length
 from spate.llm.documents import doc_id, text
 from spate.llm.ordering import numbered, with_total_before
 from spate.llm.vocabulary import Vocabulary
-from spate.operators.columns import small_table
+from spate.operators.columns import each
 from spate.runtime import materialize
 
 _PIECE = (
@@ -36,46 +37,6 @@ _PIECE = (
 _UNIT = 2**16
 
 
-@dataclass(frozen=True)
-class RoundRobin:
-    """A whole run of deficit round-robin over queues of these ``sizes``, with these ``quanta`` in fixed point."""
-
-    sizes: np.ndarray
-    quanta: np.ndarray
-
-    @classmethod
-    def of(cls, sizes: list[int], weights: list[float], window: int) -> RoundRobin:
-        """The run in which one cycle fills a window in proportion to ``weights``."""
-        shares = np.array(weights, float) / sum(weights)
-        return cls(np.array(sizes, np.int64), np.ceil(shares * window * _UNIT).astype(np.int64))
-
-    def sent(self, queue: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
-        """How many tokens a queue has sent after so many cycles."""
-        cycles = np.minimum(cycles, self.cycle_of(queue, self.sizes[queue] - 1) + 1)
-        return np.minimum(cycles * self.quanta[queue] // _UNIT, self.sizes[queue])
-
-    def cycle_of(self, queue: np.ndarray | int, position: np.ndarray) -> np.ndarray:
-        """The cycle in which a queue sends the token at ``position``."""
-        return ((position + 1) * _UNIT - 1) // self.quanta[queue]
-
-    def turns(self, queue: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Split the stretches ``first:stop`` of queues by the turn in which they are sent.
-
-        Returns each part's stretch, its length, and its place among all tokens sent.
-        """
-        first_cycle = self.cycle_of(queue, first)
-        # A queue that earns less than a token per cycle takes a turn for each token, and skips the other cycles.
-        counts = np.minimum(self.cycle_of(queue, stop - 1) - first_cycle + 1, stop - first)
-        stretch = np.repeat(np.arange(len(queue)), counts)
-        queue = queue[stretch]
-        cycle = np.maximum(ranges(first_cycle, counts), self.cycle_of(queue, ranges(first, counts)))
-        place = np.maximum(self.sent(queue, cycle), first[stretch])
-        length = np.minimum(self.sent(queue, cycle + 1), stop[stretch]) - place
-        for other in range(len(self.sizes)):
-            place += np.where(queue == other, 0, self.sent(other, cycle + (other < queue)))
-        return stretch, length, place
-
-
 def pack(
     documents: DataFrame,
     tokenizer_path: str,
@@ -83,14 +44,13 @@ def pack(
     *,
     window: int = 4096,
     weights: Mapping[str | None, float] | None = None,
-    max_queues: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Cut the ids of every row, followed by ``end_id``, into pieces that fill sequences of ``window`` tokens.
 
     ``weights`` are the sources' target proportions; a source without one weighs as much as the
-    lightest. By default every window mirrors the whole corpus. The ``max_queues`` largest sources get
-    a queue each and all others share one. Queues are shuffled by ``seed``, and every id is packed once.
+    lightest. By default every window mirrors the whole corpus. Queues are shuffled by ``seed``,
+    and every id is packed once.
 
     Returns per piece: ``doc_id``, ``source``, ``doc_tokens``, its ``start`` in the document and its
     ``length``, its ``sequence_id`` and ``offset`` there, and ``ids`` as unsigned little-endian 32-bit
@@ -107,22 +67,20 @@ def pack(
         return vocabulary.encode(texts, end_id)
 
     encoded = numbered(documents.select(doc_id(), F.col("source").cast("string"), encode(text()).alias("ids")))
-    sized = materialize(
-        encoded.selectExpr(
-            "row", "doc_id", "source", f"length(ids) DIV {id_type.itemsize} AS doc_tokens", "crc32(ids) AS crc"
-        )
-    )
-    queued, schedule = _queues(sized, weights, window, max_queues)
-    queued = with_total_before(queued, "repeat", F.lit(1), ["crc", "source", "row"], by=["doc_id"])
-    queued = materialize(queued.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "repeat")))
-    placed = with_total_before(queued, "position", "doc_tokens", ["lot", "row"], by=["queue"])
+    doc_tokens = f"length(ids) DIV {id_type.itemsize} AS doc_tokens"
+    sized = materialize(encoded.selectExpr("row", "doc_id", "source AS queue", doc_tokens, "crc32(ids) AS crc"))
+    queued = with_total_before(sized, "repeat", F.lit(1), ["crc", "queue", "row"], by=["doc_id"])
+    lot = F.xxhash64(F.lit(seed), "doc_id", "repeat").alias("lot")
+    queued = materialize(queued.select("row", "queue", "doc_tokens", lot))
+    queued = with_total_before(queued, "position", "doc_tokens", ["lot", "row"], by=["queue"], total="queue_tokens")
+    sent = schedule(queued.withColumn("quantum", _quantum(sized, weights, window)))
+    turns = sent.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "length"))).alias("turns"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_pieces(batch[part], id_type, schedule, window) for part in by_length(batch["ids"]))
+            yield from (_pieces(batch[part], id_type, window) for part in by_length(batch["ids"]))
 
-    tokens = encoded.select("row", "ids").join(placed.hint("merge"), "row")
-    return tokens.select("doc_id", "source", "doc_tokens", "queue", "position", "ids").mapInArrow(cut, _PIECE)
+    return encoded.join(turns.hint("merge"), "row").selectExpr("*", doc_tokens).mapInArrow(cut, _PIECE)
 
 
 def sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -130,6 +88,8 @@ def sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0) -> Data
 
     Returns ``sequence_id``, ``n_tokens``, the ``doc_ids``, ``starts`` and ``lengths`` of its pieces in
     order, and ``ids``. Those are padded to ``window``, unless their number is a power of two.
+    A null ``doc_id`` stays null in its list, a repeated document has pieces of its own, an empty text
+    is a piece of one id, and a long one spans sequences. No pieces give no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     whole = (
@@ -151,31 +111,49 @@ def sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0) -> Data
     )
 
 
-def _queues(
-    sized: DataFrame, weights: Mapping[str | None, float] | None, window: int, max_queues: int
-) -> tuple[DataFrame, RoundRobin]:
-    """The documents with their ``queue``, and the run over those queues."""
-    totals = sized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    totals = totals.withColumn("everything", sized.agg(F.sum("doc_tokens")).scalar())
-    largest = totals.orderBy(F.desc("tokens"), "source").limit(max_queues).collect()
-    sizes = [row.tokens for row in largest]
-    if largest and largest[0].everything > sum(sizes):
-        sizes.append(largest[0].everything - sum(sizes))
-    targets = sizes
-    if weights:
-        lightest = min(weights.values())
-        targets = [weights.get(row.source, lightest) for row in largest] + [lightest] * (len(sizes) - len(largest))
-    own = small_table(
-        sized.sparkSession, [(row.source, queue) for queue, row in enumerate(largest)], "name string, queue bigint"
+def schedule(queued: DataFrame) -> DataFrame:
+    """The whole run as a table: a row for each document and cycle in which some of it is sent.
+
+    Documents have a unique ``row``, their ``queue`` and its ``quantum`` in units of 2 ** -16 tokens,
+    their ``position`` in the queue and their ``doc_tokens``. Returns that ``row``, the ``length`` of
+    what is sent and its ``place`` among all tokens. Within a cycle, queues send in their own order.
+    """
+
+    def cycle_of(position: str) -> str:
+        return f"((({position} + 1) * {_UNIT} - 1) DIV quantum)"
+
+    # A queue that earns less than a token per cycle takes a turn for each token, and skips the other cycles.
+    last_turn = f"least({cycle_of('position + doc_tokens - 1')} - {cycle_of('position')}, doc_tokens - 1)"
+    turns = (
+        queued.withColumn("turn", each("0", last_turn))
+        .selectExpr("*", f"greatest({cycle_of('position')} + turn, {cycle_of('position + turn')}) AS cycle")
+        .selectExpr("*", f"greatest(cycle * quantum DIV {_UNIT}, position) AS first")
+        .selectExpr("*", f"least((cycle + 1) * quantum DIV {_UNIT}, position + doc_tokens) - first AS length")
+        .select("row", "cycle", "queue", "first", "length")
     )
-    queued = sized.join(F.broadcast(own), F.col("source").eqNullSafe(F.col("name")), "left")
-    return queued.drop("name").fillna(len(largest), ["queue"]), RoundRobin.of(sizes, targets, window)
+    return with_total_before(turns, "place", "length", ["cycle", "queue", "first"]).select("row", "length", "place")
 
 
-def _pieces(batch: pa.RecordBatch, id_type: np.dtype, schedule: RoundRobin, window: int) -> pa.RecordBatch:
+def _quantum(sized: DataFrame, weights: Mapping[str | None, float] | None, window: int) -> Column:
+    """What a row's ``queue``, of ``queue_tokens``, earns per cycle, so that one cycle fills a window."""
+    if weights:
+        lightest = float(min(weights.values()))
+        named = {source: float(weight) for source, weight in weights.items() if source is not None}
+        listed = F.try_element_at(F.from_json(F.lit(json.dumps(named)), "map<string, double>"), F.col("queue"))
+        weight = F.when(F.isnull("queue"), weights.get(None, lightest)).otherwise(F.coalesce(listed, F.lit(lightest)))
+    else:
+        weight = F.col("queue_tokens")
+    queues = sized.groupBy("queue").agg(F.sum("doc_tokens").alias("queue_tokens"))
+    # Decimals add up to the same sum in any order.
+    total = queues.agg(F.sum(weight.cast("decimal(38, 18)"))).first()[0]
+    return F.ceil(weight / float(total or 1) * window * _UNIT)
+
+
+def _pieces(batch: pa.RecordBatch, id_type: np.dtype, window: int) -> pa.RecordBatch:
     """Cut documents wherever another queue comes between two of their tokens, and at the ends of windows."""
-    first, sizes = batch["position"].to_numpy(), batch["doc_tokens"].to_numpy()
-    document, length, place = schedule.turns(batch["queue"].to_numpy(), first, first + sizes)
+    sizes, turns = batch["doc_tokens"].to_numpy(), batch["turns"]
+    document = np.repeat(np.arange(len(batch)), turns.value_lengths().to_numpy())
+    place, length = (column.to_numpy() for column in turns.flatten().flatten())
     unbroken = np.flatnonzero(run_heads(document, place - bounds_of(length)[:-1]))
     document, place, length = document[unbroken], place[unbroken], np.add.reduceat(length, unbroken)
 

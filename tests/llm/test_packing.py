@@ -6,30 +6,31 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from spate.llm.packing import RoundRobin, pack, sequences
+from spate.llm.packing import pack, schedule, sequences
 from spate.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import WORD_BPE, documents, ids_of, in_any_order, library_ids, odd_rows, prose
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(2, 60), st.integers(1, 30)), min_size=1, max_size=5), st.integers(1, 16))
-def test_turns_equal_a_round_robin_with_deficit_counters(queues, window):
-    sizes, weights = map(list, zip(*queues))
-    schedule = RoundRobin.of(sizes, weights, window)
+def test_the_schedule_equals_a_round_robin_with_deficit_counters(spark):
+    rng = random.Random(4)
+    sizes = [rng.randint(2, 60) for _ in range(400)]
+    quanta = [rng.choice([2**16, 2**14, 3 * 2**16, round(2 ** rng.uniform(12, 22))]) for _ in sizes]
     left, deficits, expected = list(sizes), [0.0] * len(sizes), []
     while any(left):
-        for queue, quantum in enumerate(schedule.quanta / 2**16):
+        for queue, quantum in enumerate(np.array(quanta) / 2**16):
             sent = min(int(deficits[queue] + quantum), left[queue])
             deficits[queue] += quantum - sent
+            expected += [2 * queue + (sizes[queue] - left[queue] + step >= sizes[queue] // 2) for step in range(sent)]
             left[queue] -= sent
-            expected += [queue] * sent
 
-    halves = [(queue, *ends) for queue, size in enumerate(sizes) for ends in ((0, size // 2), (size // 2, size))]
-    turns = zip(*schedule.turns(*np.array(halves).T))
-    found = [(place + step, halves[stretch][0]) for stretch, length, place in turns for step in range(length)]
+    halves = [
+        (2 * queue + half, queue, quantum, *ends)
+        for queue, (size, quantum) in enumerate(zip(sizes, quanta))
+        for half, ends in enumerate([(0, size // 2), (size // 2, size - size // 2)])
+    ]
+    turns = schedule(spark.createDataFrame(halves, "row int, queue int, quantum long, position long, doc_tokens long"))
+    found = [(place + step, row) for row, length, place in turns.collect() for step in range(length)]
     assert sorted(found) == list(enumerate(expected))
 
 
@@ -40,7 +41,7 @@ def _rows():
 
 def test_every_id_is_packed_once_into_full_windows(spark):
     rows = _rows() + odd_rows()
-    pieces = pack(documents(spark, rows), tokenizer_file(WORD_BPE), 2, window=500, max_queues=3)
+    pieces = pack(documents(spark, rows), tokenizer_file(WORD_BPE), 2, window=500)
     found = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     assert [500 * piece.sequence_id + piece.offset for piece in found] == [
         0,
@@ -80,6 +81,14 @@ def test_every_window_holds_the_target_mixture_however_the_input_is_split(spark,
         assert max(map(abs, [*misses, *accumulate(misses)])) < 3
 
 
+def test_each_of_many_sources_gets_its_share(spark):
+    weights = {f"source {number}": 1 + number % 3 for number in range(299)} | {None: 600}
+    rows = [(number, "word " * (1300 if source is None else 30), source) for number, source in enumerate(weights)]
+    pieces = pack(documents(spark, rows), tokenizer_file(WORD_BPE), 2, window=1197 * 2, weights=weights)
+    held = pieces.where("sequence_id = 0").groupBy("source").sum("length")
+    assert dict(held.collect()) == {source: 2 * weight for source, weight in weights.items()}
+
+
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     pieces = pack(documents(spark, [(1, "the cat sat", "a")]), tokenizer_file(WORD_BPE), 2)
     assert len(ids_of(sequences(pieces).first().ids)) == 4
