@@ -3,8 +3,9 @@
 Every source is a queue of its documents, shuffled anew for each epoch. A document's *virtual finish
 time* is the number of words its queue has sent by its end, divided by the source's weight. Sorting
 all queues by that time interleaves them in proportion to their weights, at every point of the mix,
-and the mix ends where the budget does. A source that has used up its epochs simply stops arriving,
-which shares its excess among the others by weight.
+and the mix ends at the virtual time at which the budget does. The document that each source has in
+service at that time is cut there, so even a source with a few long documents meets its target. A
+source that has used up its epochs simply stops arriving, which shares its excess by weight.
 
 Only sizes are sorted and summed, in ranges that split a large source like any other.
 """
@@ -12,6 +13,7 @@ Only sizes are sorted and summed, in ranges that split a large source like any o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,17 @@ from spate.runtime import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+# Keeps a target that is a whole number from being rounded down to the next.
+_SLACK = 1e-6
+
 
 class Mix:
     """A mix of ``documents`` that takes ``share`` times all their words, and none more than ``max_epochs`` times.
 
     ``weights`` either maps sources to weights, and leaves out the others, or is a pattern that repeats
-    over the sources in order of code points, null last. Documents are taken whole, so a source can
-    miss its target by about one document. The same ``seed`` gives the same mix on any cluster.
+    over the sources in order of code points, null last. Each source gives the whole words of its
+    target, for which one of its documents may be cut short. The same ``seed`` gives the same mix on any cluster.
 
     A document without words is never taken. Null is a source like any other, and rows with null or
     repeated ids each count by themselves.
@@ -48,20 +54,23 @@ class Mix:
         self._max_epochs, self._seed = max_epochs, seed
 
     def draws(self) -> DataFrame:
-        """One row for each time a document is taken, with the ``position`` of its first word in the mix."""
+        """One row for each time a document is taken, with the ``words`` taken and their ``position`` in the mix."""
         epochs = self._sized.where("size > 0").withColumn("epoch", each("1", f"{self._max_epochs:d}"))
         shuffled = epochs.withColumn("lot", F.xxhash64(F.lit(self._seed), "epoch", *DOCUMENT_KEY))
-        weighted = lookup(shuffled, self._sources.where("weight > 0"), ["queue"], by=["row"])
+        weighted = lookup(shuffled, self.targets.where("weight > 0").drop("source_size"), ["queue"], by=["row"])
         queued = with_total_before(weighted, "sent", "size", ["epoch", "lot", "row"], by=["queue"])
-        timed = queued.withColumn("finish", F.expr("(sent + size) / weight"))
-        mixed = with_total_before(timed, "position", "size", ["finish", "queue"])
-        return mixed.where(F.expr("position + size") <= self.budget)
+        served = queued.withColumn("words", F.least("size", F.floor(F.col("target") + _SLACK) - F.col("sent")))
+        timed = served.where("words > 0").withColumn("finish", F.expr("(sent + words) / weight"))
+        mixed = with_total_before(timed, "position", "words", ["finish", "queue"])
+        return mixed.where(F.col("position") < self.budget)
 
+    @cached_property
     def targets(self) -> DataFrame:
         """Per source: its ``source_size``, its ``weight`` and the ``target`` number of words.
 
-        Targets are weights times one level, but stop at a source's epochs. Supposing that the sources
-        which run out first are full gives a lower bound on that level, and the right guess the highest.
+        Targets are weights times the virtual time at which the budget ends, but stop at a source's epochs.
+        Supposing that the sources which run out first are full gives a lower bound on that time, and the
+        right guess the highest.
         """
         sources = self._sources.withColumn("most", F.col("source_size") * float(self._max_epochs))
         wanted = sources.where("weight > 0").withColumn("runs_out", F.expr("most / weight"))
@@ -74,19 +83,26 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``size`` in words, ``source_size``, ``target``, the words ``taken`` and ``source``."""
-        taken = self.draws().groupBy("row").agg(F.sum("size").alias("taken"))
-        rows = lookup(self._sized, self.targets(), ["queue"], by=["row"]).join(taken.hint("merge"), "row", "left")
+        taken = self.draws().groupBy("row").agg(F.sum("words").alias("taken"))
+        rows = lookup(self._sized, self.targets, ["queue"], by=["row"]).join(taken.hint("merge"), "row", "left")
         return rows.fillna(0, ["taken"]).select("doc_id", "size", "source_size", "target", "taken", "queue.source")
 
     def documents(self) -> DataFrame:
         """The mixed corpus in order: the input's columns, with a row for each time a document is taken.
 
-        Of rows that agree in id, text and source, one stands for all.
+        Of rows that agree in id, text and source, one stands for all. A document that is cut short
+        keeps its first words, and ``n_chars``, if there is such a column, follows its text.
         """
         key = [*DOCUMENT_KEY, "queue"]
         originals = keyed(self._documents, _queue(F.col("source")), whole_row()).dropDuplicates(key)
-        taken = originals.join(self.draws().select(*key, "position").hint("merge"), key)
-        return taken.orderBy("position").select("document.*")
+        taken = originals.join(self.draws().select(*key, "position", "size", "words").hint("merge"), key)
+        words = F.col("words").cast("int")
+        opening = F.array_join(F.slice(F.split("document.text", _WORD_END, words + 1), 1, words), "")
+        cut = F.col("document").withField("text", opening)
+        if "n_chars" in self._documents.columns:
+            cut = cut.withField("n_chars", F.length(opening).cast(self._documents.schema["n_chars"].dataType))
+        document = F.when(words < F.col("size"), cut).otherwise(F.col("document"))
+        return taken.orderBy("position").select(document.alias("document")).select("document.*")
 
 
 def _queue(source: Column) -> Column:

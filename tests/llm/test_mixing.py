@@ -1,10 +1,12 @@
-"""Mixing, against targets that are shared out step by step."""
+"""Mixing, against targets that are shared out, and a fair queue that is run, step by step."""
 
+import heapq
 import random
 from collections import Counter
 from itertools import accumulate
 
 import pytest
+import xxhash
 
 from spate.llm.mixing import Mix
 from tests.llm import brute
@@ -14,8 +16,8 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, prose, words
 def _rows():
     rng = random.Random(6)
     sources = rng.choices(["B", "a", "b", "é", "\uffff", "🙂", None], (1, 30, 10, 2, 10, 10, 8), k=600)
-    odd = [row for row in odd_rows() if len(row[1] or "") < 5000]
-    return [(number, " ".join(prose(rng, rng.randint(1, 30))), source) for number, source in enumerate(sources)] + odd
+    plain = [(number, " ".join(prose(rng, rng.randint(1, 30))), source) for number, source in enumerate(sources)]
+    return plain + odd_rows()
 
 
 def test_sources_come_near_their_capped_targets_in_every_run(spark):
@@ -33,21 +35,56 @@ def test_sources_come_near_their_capped_targets_in_every_run(spark):
     assert targets["B"] == 3 * sizes["B"]
     for row in found:
         assert row.target == pytest.approx(targets[row.source])
-        assert row.taken in [times * row.size for times in range(4)]
+        assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    assert all(abs(taken[source] - target) <= 60 for source, target in targets.items())
-    assert 0 <= sizes.total() - taken.total() < 60
+    assert all(-1e-6 < target - taken[source] < 1 for source, target in targets.items())
+    assert set(Counter(row.source for row in found if row.size and row.taken % row.size).values()) == {1}
 
 
-def test_every_prefix_of_the_mix_is_fair(spark):
-    given = documents(spark, _rows())
-    mix = Mix(given, {"a": 3, None: 1}, share=0.5)
+def _lot(epoch, doc_id, text):
+    """Spark hashes several values by seeding each with the hash so far, from 42, and compares with sign."""
+    digest = 42
+    for value, size in ((0, 4), (epoch, 4), (doc_id, 8), (xxhash.xxh64_intdigest(text.encode(), 42), 8)):
+        digest = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), digest)
+    return digest ^ 2**63
+
+
+def test_the_mix_equals_a_fair_queue_that_serves_word_by_word(spark):
+    rows, weights = [*_rows()[:600], (600, "long " * 3000, "é")], {"B": 5, "a": 3, "b": 7, "é": 2}
+    queues = {source: [] for source in weights}
+    for epoch in (1, 2, 3):
+        for doc_id, text, source in sorted(rows, key=lambda row: _lot(epoch, *row[:2])):
+            queues.get(source, []).extend([(doc_id, epoch)] * len(words(text)))
+    budget = sum(len(words(row[1])) for row in rows)
+    served, finished = Counter(), {}
+    arrivals = ([(n / weights[source], source, draw) for n, draw in enumerate(queues[source], 1)] for source in queues)
+    for time, source, draw in heapq.merge(*arrivals):
+        if sum(min(time * weights[other], len(queue)) for other, queue in queues.items()) > budget + 1e-9:
+            break
+        served[draw] += 1
+        finished[draw] = time, source
+
+    found = Mix(documents(spark, rows), weights).draws().orderBy("position").collect()
+    assert [(row.doc_id, row.epoch, row.words) for row in found] == [
+        (*draw, served[draw]) for draw in sorted(finished, key=finished.get)
+    ]
+
+
+def test_every_prefix_of_the_mix_is_fair_and_a_long_text_is_cut(spark):
+    given, texts = documents(spark, _rows()), {row[1] for row in _rows()}
+    mix = Mix(given, {"a": 3, "🙂": 2, None: 1}, share=0.1, max_epochs=6)
     mixed = mix.documents()
     assert mixed.dtypes == given.dtypes
-    found = [(row.source, len(words(row.text))) for row in mixed.collect()]
-    assert {source for source, _ in found} == {"a", None}
-    assert 0 <= mix.budget - sum(size for _, size in found) < 60
-    assert max(map(abs, accumulate(size / 3 if source == "a" else -size for source, size in found))) <= 30
+    rows = mixed.collect()
+    found = [(row.source, len(words(row.text))) for row in rows]
+    assert {source for source, _ in found} == {"a", "🙂", None}
+    assert 0 <= mix.budget - sum(size for _, size in found) < 3
+    lead = accumulate(size / 2 if source else -size for source, size in found if source != "a")
+    assert max(map(abs, lead)) <= 30
+    cut = [row for row in rows if row.text not in texts]
+    assert 2**62 in [row.doc_id for row in cut] and len({row.source for row in cut}) == len(cut)
+    assert all(any(text.startswith(f"{row.text} ") for text in texts if text) for row in cut)
+    assert all(row.n_chars == len(row.text) for row in rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])

@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import WORD_BPE, documents, ids_of, library_ids, odd_rows, prose
+from tests.llm import brute
+from tests.llm.corpus import WORD_BPE, documents, ids_of, library_ids, odd_rows, prose, words
 
 
 def _write_corpus(spark, folder, rows, labels):
@@ -20,7 +23,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     toxic = [(number, " ".join([*prose(rng, 100), "zorx"]), "a") for number in range(200, 240)]
     copies = [(300, clean[0][1], "b"), (301, f"{clean[1][1]} more", "b")]
     quoting = [(number, f"own{number} {' '.join(prose(rng, 80))} last{number} {passage}", "c") for number in (400, 401)]
-    odd = [row for row in odd_rows() if len(row[1] or "") < 5000]
+    odd = odd_rows()
     _write_corpus(
         spark, tmp_path, clean + toxic + copies + quoting + odd, [(row[0], int(row in toxic)) for row in clean + toxic]
     )
@@ -36,13 +39,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     def rows(name):
         return Counter(row[:3] for row in results[name])
 
+    def source_sizes(name):
+        sizes = Counter()
+        for row in results[name]:
+            sizes[row.source] += len(words(row.text))
+        return dict(sizes)
+
     assert rows("toxicity") == Counter(clean + copies + quoting + odd)
     assert rows("toxicity") - rows("near_dedup") == Counter([*copies, odd[4], odd[6]])
     assert rows("near_dedup") - rows("substring_dedup") == Counter([quoting[1]])
     assert rows("substring_dedup") - rows("near_dedup") == Counter([(401, quoting[1][1].removesuffix(passage), "c")])
-    assert set(rows("mixing")) < set(rows("substring_dedup"))
-    by_source = Counter(row.source for row in results["mixing"])
-    assert by_source["a"] > 2 * by_source["b"] > 3 * by_source["c"]
+    ((doc_id, opening, _),) = set(rows("mixing")) - set(rows("substring_dedup"))
+    assert doc_id == 2**62 and odd[10][1].startswith(f"{opening} ")
+    assert source_sizes("mixing") == pytest.approx(brute.mix_targets(source_sizes("substring_dedup"), (5, 2, 1), 3))
     packed = Counter(token for sequence in results["packing"] for token in ids_of(sequence.ids)[: sequence.n_tokens])
     encoded = library_ids(WORD_BPE, [row.text for row in results["mixing"]])
     assert packed == Counter(token for ids in encoded for token in [*ids, 2])
