@@ -5,6 +5,9 @@ the one with the smallest hash is its first or its last (Edgar, "Syncmers are mo
 minimizers", 2021). That depends on the k-mer alone, so a passage has the same *anchors* wherever it
 stands, and an edit disturbs only those it touches. About ``2 / (k - s + 1)`` of all k-mers are
 chosen, and never ``k - s`` in a row are passed over: texts that share ``2k - s - 1`` words share an anchor.
+
+In a run of more than 32 characters without white space, each character counts as a word. That gives
+anchors to scripts that are written without spaces, and to encoded data.
 """
 
 from __future__ import annotations
@@ -14,12 +17,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.llm.documents import WORD, doc_id, text
+from spate.llm.documents import doc_id, text
+from spate.llm.successors import with_next
 
 K_MER, S_MER = 8, 2
 
+_VISIBLE = r"[^\x20\x09-\x0D]"
+WORD_OR_CHARACTER = f"(?<!{_VISIBLE}){_VISIBLE}{{1,32}}+(?!{_VISIBLE})|{_VISIBLE}"
+
 
-def anchors(content: Column, k: int = K_MER, s: int = S_MER, unit: str = WORD) -> Column:
+def anchors(content: Column, k: int = K_MER, s: int = S_MER, unit: str = WORD_OR_CHARACTER) -> Column:
     """The closed syncmers of a text, in order, each with its ``position`` in words and a 32-bit ``hash``.
 
     ``unit`` is the pattern of a word; ``(?s).`` gives k-mers of characters. A text too short to have
@@ -57,7 +64,7 @@ def anchors(content: Column, k: int = K_MER, s: int = S_MER, unit: str = WORD) -
 def as_text(found: Column) -> Column:
     """Anchors as one string of ``position:HASH`` entries."""
     return F.array_join(
-        F.transform(found, lambda anchor: F.concat_ws(":", anchor["position"], _hex(anchor["hash"]))), " "
+        F.transform(found, lambda anchor: F.concat_ws(":", anchor["position"], F.hex(_unsigned(anchor)))), " "
     )
 
 
@@ -67,6 +74,44 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(shared), F.size(either)), F.lit(1.0))
 
 
+def unmoved(left: Column, right: Column) -> Column:
+    """The rising positions at which two texts have the same anchor."""
+
+    def packed(found: Column) -> Column:
+        return F.transform(found, lambda anchor: F.shiftleft(anchor["position"].cast("bigint"), 32) + _unsigned(anchor))
+
+    return F.transform(F.array_intersect(packed(left), packed(right)), lambda both: F.shiftright(both, 32))
+
+
+def with_next_anchors(documents: DataFrame) -> DataFrame:
+    """Per row: ``doc_id``, ``text`` and ``anchors``, and those of the next document as in :func:`with_next`."""
+    return with_next(documents, anchors=anchors(F.col("text")))
+
+
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """Compare each row of :func:`with_next_anchors` with its ``edited_text``, and with the next document.
+
+    Gives ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` as text,
+    and the :func:`likeness` ``near_edited`` and ``near_next``. ``unmoved_anchors`` are at the same
+    position in both versions, and the last of them is at the word ``last_unmoved``, which locates an
+    edit of the end; that is null if there is none. A null edited text counts as empty.
+    """
+    edited_text = F.coalesce("edited_text", F.lit(""))
+    own, edited = F.col("anchors"), F.col("edited")
+    compared = versions.withColumn("edited", anchors(edited_text)).withColumn("unmoved", unmoved(own, edited))
+    return compared.select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2(edited_text, 256).alias("edited_sha256"),
+        as_text(own).alias("fingerprint"),
+        as_text(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, F.col("next_anchors")).alias("near_next"),
+        F.size("unmoved").cast("bigint").alias("unmoved_anchors"),
+        F.array_max("unmoved").alias("last_unmoved"),
+    )
+
+
 def fingerprint(documents: DataFrame, k: int = K_MER, s: int = S_MER) -> DataFrame:
     """Per row, whatever its id: ``doc_id`` and ``anchors``. Nothing is shuffled."""
     return documents.select(doc_id(), anchors(text(), k, s).alias("anchors"))
@@ -105,5 +150,5 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _hex(number: Column) -> Column:
-    return F.hex(number.cast("bigint").bitwiseAND(2**32 - 1))
+def _unsigned(anchor: Column) -> Column:
+    return anchor["hash"].cast("bigint").bitwiseAND(2**32 - 1)
