@@ -1,9 +1,12 @@
 """The hash tree: balance, what moves when it changes, and slots."""
 
+import json
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from spate.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
 from tests.llm.corpus import documents, in_any_order, odd_rows
@@ -24,6 +27,28 @@ def _moves(spark, before, after) -> Counter:
     return Counter({(old, new): count for old, new, count in counts.collect()})
 
 
+def _descend(key: int | None) -> int:
+    """Spark hashes several values by seeding each with the hash so far, from 42, and passes over a null."""
+    leaves = {(shard.region, shard.rack, number): shard.weight for number, shard in enumerate(TREE) if shard.weight}
+
+    def straw(path: tuple) -> float:
+        draw = xxhash.xxh64_intdigest(json.dumps(path).encode(), 42)
+        draw = draw if key is None else xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), draw)
+        below = sum(weight for leaf, weight in leaves.items() if leaf[: len(path)] == path)
+        return math.log(((draw >> 11) + 1) / 2**53) / below
+
+    path = ()
+    for depth in range(3):
+        path = max({leaf[: depth + 1] for leaf in leaves if leaf[:depth] == path}, key=straw)
+    return path[-1]
+
+
+def test_shards_equal_a_descent_of_the_tree_key_by_key(spark):
+    keys = [None, -(2**63), 2**62, *range(-50, 2000)]
+    found = spark.createDataFrame([(key,) for key in keys], "key bigint").select("key", shard_of("key", TREE))
+    assert dict(found.collect()) == {key: _descend(key) for key in keys}
+
+
 def test_shards_fill_by_weight_and_only_the_changed_region_gains(spark):
     heavier = [*TREE[:2], Shard("east", "2", 3), *TREE[3:]]
     moves = _moves(spark, TREE, heavier)
