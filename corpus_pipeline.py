@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py CORPUS OUTPUT
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the tables
-``documents`` and ``labels``. All but the last return documents with the columns they were given.
+``documents`` and ``labels``. All but the last return documents with the columns they were given,
+whatever their names. Texts are processed whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -22,27 +23,46 @@ from spate.runtime import start_session, work_folder, write_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model of the corpus's labels rejects."""
+    """Drop the documents that the model of the corpus's labels rejects.
+
+    A null or empty text scores like a clean one. Rows with null or repeated ids are each judged by their text.
+    """
     return queries.toxicity_model(spark, sf_dir).reject(docs, queries.TOXIC_SCORE)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    That is the one with the smallest id, where null comes last; of repeated rows one stays. Null and
+    empty texts are like nothing else, and all stay.
+    """
     return drop_near_duplicates(docs, Rule(threshold=0.8, shingle_words=5))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier place already holds, and drop documents of which nothing is left."""
+    """Cut out passages that an earlier place already holds, and drop documents of which nothing is left.
+
+    Earlier means a smaller id, where null comes last. Null and empty texts stay as they are, and rows
+    that agree in id and text count as one document and are cut alike.
+    """
     return remove_repeats(docs, queries.REPEAT_WORDS)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source until it has its target share of the words."""
+    """Repeat or thin out each source until it has its target share of the words.
+
+    One document per source may be cut short for that. Null and empty texts are never taken, null is a
+    source like any other, and rows with null or repeated ids each count by themselves.
+    """
     return Mix(docs, queries.SOURCE_WEIGHTS, max_epochs=queries.MAX_EPOCHS).documents()
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill training sequences, each in the proportions of the mix."""
+    """Fill training sequences, each in the proportions of the mix.
+
+    Every row is packed, whatever its id, and repeats are shuffled apart. A null or empty text is only
+    the end id, and a long one spans sequences.
+    """
     pieces = pack(docs, tokenizer_file(queries.TRAINING_TOKENIZER), queries.PACKED_END_ID, window=queries.WINDOW)
     return sequences(pieces, window=queries.WINDOW)
 
