@@ -87,4 +87,4 @@ def cell_position(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def cell_position_sql(cell: str) -> tuple[str, str]:
     """SQL for the column and row of a cell id."""
-    return f"(({cell} & {2 * _HALF - 1}) - {_HALF})", f"({cell} >> 32)"
+    return f"(({cell} & {2 * _HALF - 1}) - {_HALF})", f"shiftright({cell}, 32)"

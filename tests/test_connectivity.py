@@ -16,7 +16,7 @@ from spate.operators.drainage import heights_above_drainage
 from spate.operators.hollows import find_hollows
 from spate.operators.overtopping import sheltered_cells
 from spate.operators.voids import fill_voids
-from spate.runtime import temporary_settings
+from spate.runtime import temporary_settings, write_table
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import FLOODS, GRID, cells_of, layer_of, rectangle, zones_of
@@ -75,6 +75,23 @@ def test_drainage_through_lakes_that_span_many_squares(spark):
     )
 
 
+@pytest.mark.parametrize("turns", [0, 1])
+def test_a_flat_of_64_squares_is_crossed_in_a_few_rounds(spark, monkeypatch, turns):
+    rounds = []
+
+    def counting(*arguments):
+        rounds.append(write_table(*arguments))
+        return rounds[-1]
+
+    monkeypatch.setattr("spate.operators.drainage.write_table", counting)
+    ground = np.pad(np.ones((10, 64 * 32 - 2)), 1, constant_values=9.0)
+    ground[4, 0], ground[1:8, 700], ground[5:11, 1500] = 0, 9, 9
+    ground = np.rot90(ground, turns)
+    found = heights_above_drainage(layer_of(spark, ground).blocks, square_blocks=1)
+    assert_rows(rows_of(found), drainage(cells_of(ground)), 2)
+    assert len(rounds) <= 6
+
+
 def test_voids_of_exactly_the_limit_are_filled_however_long_they_are(spark):
     ground = np.random.default_rng(5).normal(100, 5, (64, 448))
     ground[3, 20:420] = ground[7, 20:421] = ground[20:40, 54:74] = np.nan
