@@ -10,9 +10,9 @@ from spate.functions.numeric import is_finite
 from spate.operators.skew import lookup
 
 
-def on_zones(rows: DataFrame, zones: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose ``zone_id`` is among ``zones``."""
-    return lookup(rows, zones.select("zone_id"), ["zone_id"], "left_semi", by=[id_column])
+def on_zones(rows: DataFrame, zones: DataFrame, *ids: str) -> DataFrame:
+    """The rows whose ``zone_id`` is among ``zones``; the columns ``ids`` tell them apart."""
+    return lookup(rows, zones.select("zone_id"), ["zone_id"], "left_semi", by=list(ids))
 
 
 def usable_scenarios(scenarios: DataFrame, zones: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from spate.operators import answers, points, render, requests, views
 from spate.operators.columns import aggregates
 from spate.operators.scenarios import on_zones
 from spate.plans import service
-from spate.runtime import materialize
+from spate.runtime import materialize, observe
 from spate.sources import schemas
 from spate.sources.files import Folder
 from spate.sources.journal import Journal, KeyedTable
@@ -148,26 +148,28 @@ def cache_tiles(
 ) -> DataFrame:
     """Keep each distinct picture that views of the parsed ``zones`` ask for, and how often they do.
 
-    A picture is drawn and written only in the batch that first asks for it. A batch reads only the
-    parts of the cache that its own keys fall in.
+    A picture is drawn and written only in the batch that first asks for it. Spark's state store knows
+    which pictures those are, so a batch does not read the cache. After a restart with other zones,
+    each picture is drawn once more.
     """
     cache = tile_cache(spark, folder)
 
     def handle(batch: DataFrame, entry: Folder, number: int) -> None:
-        asked = materialize(
-            on_zones(batch, zones, "view_id")
-            .groupBy(*_CACHE_KEY)
-            .agg(*aggregates(view_count="count(*)", last_asked_at="max(asked_at)"))
-        )
-        cached = cache.changes(near=asked).where("coloured_pixels IS NOT NULL")
-        asked = materialize(asked.join(cached.selectExpr(*_CACHE_KEY, "true AS is_cached"), _CACHE_KEY, "left"))
-        missing = asked.where("is_cached IS NULL")
+        totals = aggregates(view_count="count(view_id)", last_asked_at="max(asked_at)", is_new="count(is_new) > 0")
+        asked = materialize(on_zones(batch.groupBy(*_CACHE_KEY).agg(*totals), zones, *_CACHE_KEY))
+        missing = asked.where("is_new")
         drawn = render.with_pictures(missing, views.viewed_cover(missing, zones, pyramid)).withColumn(
             "coloured_pixels", F.expr("aggregate(class_pixels, 0L, (coloured, pixels) -> coloured + pixels)")
         )
-        changes = drawn.unionByName(asked.where("is_cached"), allowMissingColumns=True)
-        cache.upsert(changes.drop("is_cached", "class_pixels"), entry, number)
+        changes = drawn.unionByName(asked.where("NOT is_new"), allowMissingColumns=True)
+        cache.upsert(changes.drop("is_new", "class_pixels"), entry, number)
 
     complete = views.complete_views(landing.stream(spark, schemas.VIEWS))
-    run_batches(landing.without_repeats(complete, "view_id"), cache.journal, handle, every)
+    zone_set = F.lit(observe(zones, F.bit_xor(F.xxhash64("zone_id")))).cast("bigint").alias("zone_set")
+    # All rows of a batch see the same time, also when the batch is run again. Adding zero turns -0 into 0.
+    pictures = complete.withColumns({name: F.col(name) + 0.0 for name in render.PICTURE_NUMBERS})
+    seen = pictures.withColumn("batch_time", F.current_timestamp()).groupBy(*_CACHE_KEY, zone_set)
+    first_seen = seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("zone_set")
+    both = landing.without_repeats(complete, "view_id").unionByName(first_seen, allowMissingColumns=True)
+    run_batches(both, cache.journal, handle, every)
     return cache.read()

@@ -31,7 +31,8 @@ def run_batches(
     """Call ``handle(rows, entry, number)`` once for each batch, going on from where the last run stopped.
 
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it ends
-    when it has caught up with the files that were there at the start.
+    when it has caught up with the files that were there at the start. Of an aggregate, a batch has
+    the groups that it changed.
     """
     spark, checkpoint = journal.spark, journal.folder / "checkpoint"
     if journal.entries() and not checkpoint.exists():
@@ -50,7 +51,7 @@ def run_batches(
     # State lives on disk, not on the heap, unless the session has chosen a store itself.
     state = {key: spark.conf.get(key, None) or default for key, default in _STATE_DEFAULTS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", checkpoint.uri)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.uri)
     with temporary_settings(spark, state | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
         query = writer.foreachBatch(on_batch).trigger(**trigger).start()
     query.awaitTermination()
