@@ -7,6 +7,7 @@ footprints are compared, so a zone saved a million times is measured against its
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ from spate.operators.cover import Cover
 from spate.operators.graph import with_component
 from spate.operators.rasterize import unite
 from spate.operators.skew import RECTANGLE, lookup, many_to_many, pack_rows
-from spate.runtime import materialize
+from spate.runtime import Measure, materialize, measured
 
 _PER_PACK = 128
 _MIN_HASHES = 4
+# Across two clusters a footprint first meets about so many others, and in each later round so many times more.
+_PARTNERS = 8
 _GROUND = ["size", *BLOCK_KEY, "mask"]
 
 
@@ -104,14 +107,15 @@ def redrawn_groups(zones: DataFrame, layer: Layer, percent: int = 80) -> DataFra
     result is exact, yet a heap of near copies is not compared pair by pair. Footprints with a
     common MinHash are first tested against one of their number, which gathers them into clusters.
     Members of two clusters are then compared only if the clusters as wholes overlap enough to
-    allow a link, and each of the two overlaps the other's whole cluster as much.
+    allow a link, and each of the two overlaps the other's whole cluster as much. That stops as soon
+    as one link joins the two clusters.
     """
     footprints = _Footprints.of(zones, layer)
     sizes = footprints.summaries.select("footprint", "size", "copies")
     ground = footprints.masks.select("footprint", *_GROUND)
     close_links = materialize(_links(_star_pairs(footprints.summaries), ground, ground, percent))
     clusters = with_component(sizes, "footprint", close_links).withColumnRenamed("component", "cluster")
-    other_links = _links(_pairs_across(materialize(clusters), ground, percent), ground, ground, percent)
+    other_links = _links_across(_hopeful_members(materialize(clusters), ground, percent), ground, percent)
     grouped = materialize(with_component(sizes, "footprint", close_links.union(other_links)))
     groups = grouped.groupBy("component").agg(*aggregates(group_id="min(footprint)", group_size="sum(copies)"))
     named = lookup(grouped, groups, ["component"], by=["footprint"])
@@ -132,8 +136,8 @@ def _star_pairs(summaries: DataFrame) -> DataFrame:
     return pairs.select("footprint_a", "footprint_b").distinct()
 
 
-def _pairs_across(clusters: DataFrame, ground: DataFrame, percent: int) -> DataFrame:
-    """All pairs of footprints from different clusters that could be linked.
+def _hopeful_members(clusters: DataFrame, ground: DataFrame, percent: int) -> DataFrame:
+    """Each footprint with every ``other`` cluster that it could have a link into, and that pair of ``clusters``.
 
     A cluster's *hull* has the cells of all its members and the size of the smallest. What is linked
     with a member is then linked with the hull too. So hulls are tried against hulls, members against
@@ -151,15 +155,37 @@ def _pairs_across(clusters: DataFrame, ground: DataFrame, percent: int) -> DataF
     facing = many_to_many(members, neighbours, ["cluster"], _PER_PACK, left_by=["footprint"], right_by=["other"])
     facing = facing.selectExpr("footprint AS footprint_a", "other AS footprint_b")
     hopeful = materialize(_links(facing, ground, hulls, percent).toDF("footprint", "other"))
-    hopeful = lookup(hopeful, members, ["footprint"], by=["other"]).withColumn(
-        "clusters", F.sort_array(F.array("cluster", "other"))
-    )
+    hopeful = lookup(hopeful, members, ["footprint"], by=["other"])
+    return materialize(hopeful.withColumn("clusters", F.sort_array(F.array("cluster", "other"))))
+
 
-    a = _suffixed(hopeful.where("cluster < other"), "a", ["clusters"])
-    b = _suffixed(hopeful.where("cluster > other"), "b", ["clusters"])
-    pairs = many_to_many(a, b, ["clusters"], _PER_PACK, left_by=["footprint_a"], right_by=["footprint_b"])
+def _links_across(hopeful: DataFrame, ground: DataFrame, percent: int) -> DataFrame:
+    """At least one link between every two clusters that have any.
+
+    The members of both are dealt into ``lots`` and compared within each. Clusters that stay apart try
+    again with fewer lots, and last with one, in which all their pairs meet.
+    """
+    fewer = "least(count_if(cluster < other), count_if(cluster > other))"
+    waiting = hopeful.groupBy("clusters").agg(F.expr(f"ceil({fewer} / {_PARTNERS}) AS lots")).where("lots > 0")
+    rounds = []
+    while True:
+        waiting, is_last = measured(waiting, Measure(F.expr("count_if(lots > 1) = 0"), bool))
+        pairs = _pairs_across(lookup(hopeful, waiting, ["clusters"], by=["footprint"]), percent)
+        rounds.append(materialize(_links(pairs.drop("clusters"), ground, ground, percent)))
+        if is_last:
+            return reduce(DataFrame.union, rounds)
+        joined = pairs.toDF("a", "b", "clusters").join(rounds[-1].hint("merge"), ["a", "b"]).select("clusters")
+        apart = waiting.where("lots > 1").join(joined.distinct().hint("merge"), "clusters", "left_anti")
+        waiting = apart.withColumn("lots", F.ceil(F.col("lots") / _PARTNERS))
+
+
+def _pairs_across(hopeful: DataFrame, percent: int) -> DataFrame:
+    """The pairs of footprints of like size, one from each of two ``clusters``, that fall into the same lot."""
+    dealt, lot = hopeful.withColumn("lot", F.pmod(F.xxhash64("footprint"), "lots")), ["clusters", "lot"]
+    a, b = _suffixed(dealt.where("cluster < other"), "a", lot), _suffixed(dealt.where("cluster > other"), "b", lot)
+    pairs = many_to_many(a, b, lot, _PER_PACK, left_by=["footprint_a"], right_by=["footprint_b"])
     alike = pairs.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    return alike.select("footprint_a", "footprint_b")
+    return alike.select("footprint_a", "footprint_b", "clusters")
 
 
 def _links(pairs: DataFrame, ground_a: DataFrame, ground_b: DataFrame, percent: int) -> DataFrame:

@@ -176,7 +176,7 @@ def with_packs_of(
     tasks that join them, so both sides are counted together and shuffled once.
     """
     members, rectangle = [name for name in others.columns if name not in keys], [*keys, *RECTANGLE]
-    rows, others = _in_rectangles(rows, others, keys, sizes, (by, members), counts)
+    rows, others = in_rectangles(rows, others, keys, sizes, (by, members), counts)
     packs = others.groupBy(*rectangle).agg(F.collect_list(F.struct(*members)).alias("members"))
     return rows.join(packs.hint("merge"), rectangle).drop("left_pack").withColumnRenamed("right_pack", "pack")
 
@@ -197,17 +197,17 @@ def many_to_many(
     are shared among all tasks. Grouping by ``keys`` and :data:`RECTANGLE` needs no shuffle.
     """
     sizes = size if isinstance(size, tuple) else (size, size)
-    left, right = _in_rectangles(left, right, keys, sizes, (left_by, right_by), counts)
+    left, right = in_rectangles(left, right, keys, sizes, (left_by, right_by), counts)
     return left.join(right.hint("merge"), [*keys, *RECTANGLE])
 
 
-def _in_rectangles(
+def in_rectangles(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
     sizes: tuple[int, int],
     told_apart_by: tuple[list[str], list[str]],
-    counts: Counts,
+    counts: Counts = (None, None),
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a copy of each row for every rectangle that it belongs to, partitioned alike."""
     left_side, right_side = zip((left, right), sizes, counts)

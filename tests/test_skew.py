@@ -210,3 +210,26 @@ def test_two_heaps_joined_by_one_link_are_not_compared_member_by_member(spark, m
     groups = overlap.redrawn_groups(zones, layer_of(spark, GROUND))
     assert_rows(rows_of(groups), [(zone, 0, len(boxes)) for zone in range(len(boxes))], 1)
     assert compared[0].count() < 16 * 16 / 4
+
+
+def test_large_heaps_are_joined_after_a_linear_number_of_comparisons(spark, monkeypatch):
+    def rows_of_cells(first, stop):
+        return [-1 if first <= line < stop else 0 for line in range(32)]
+
+    # The first two heaps have many links; the last two have one, between their first members.
+    heaps = [[rows_of_cells(0, 20)] * 2000, [rows_of_cells(2, 22), rows_of_cells(9, 29)] * 1000]
+    heaps += [[rows_of_cells(top, top + 20)] + [rows_of_cells(far, far + 20)] * 39 for top, far in ((5, 0), (7, 12))]
+    members = [(10_000 * heap + n, heap, 640, mask) for heap, own in enumerate(heaps) for n, mask in enumerate(own)]
+    table = small_table(spark, members, "footprint bigint, cluster bigint, size bigint, mask array<int>")
+    hopeful = table.selectExpr("* EXCEPT (mask)", "cluster ^ 1 AS other", "array(cluster & 2, cluster | 1) AS clusters")
+    compared, pairs_across = [], overlap._pairs_across
+
+    def recording(*arguments):
+        compared.append(pairs_across(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(overlap, "_pairs_across", recording)
+    ground = table.selectExpr("footprint", "size", "0L AS block_col", "0L AS block_row", "mask")
+    links = overlap._links_across(hopeful, ground, 80).collect()
+    assert {(a // 10_000, b // 10_000) for a, b in links} == {(0, 1), (2, 3)}
+    assert sum(pairs.count() for pairs in compared) < 5 * len(members)
