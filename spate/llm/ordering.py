@@ -6,8 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from spate.runtime import materialize
+from spate.operators.columns import compute_once
+from spate.runtime import Measure, materialize, measured, shuffle_partitions
+
+_SAMPLES_PER_RANGE = 50
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -25,22 +29,57 @@ def with_total_before(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same group ``by`` that come earlier in ``order``.
 
-    Rows are cut into ranges of equal size, so a large group spans many. Only one subtotal per range
-    and group is summed across ranges. ``order`` must tell the rows of a group apart. ``total`` names
-    one more column, with the sum over the whole group.
+    Rows are shuffled once, into ranges of about equal size with a task each, so a large group spans
+    many. Only the first and the last group of a range can go on beyond it; for each of those, one
+    more row carries in the sum of the ranges before. ``order`` must tell the rows of a group apart.
+    ``total`` names one more column, with the sum over the whole group.
     """
-    ranges = rows.repartitionByRange(*by, *order)
-    ranges = materialize(ranges.withColumn("stretch", F.struct(F.spark_partition_id().alias("range"), *by)))
-    across = Window.partitionBy(*[f"stretch.{key}" for key in by]).orderBy("stretch.range")
-    within = Window.partitionBy("stretch").orderBy(*order)
-
-    def before(value: Column | str, window: Window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    subtotals = ranges.groupBy("stretch").agg(F.sum(amount).alias("subtotal"))
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {total: F.sum("subtotal").over(whole)} if total else {}
-    carried = subtotals.withColumns({"carried": before("subtotal", across), **totals}).drop("subtotal")
-    return ranges.join(carried.hint("merge"), "stretch").select(
-        *rows.columns, (F.col("carried") + before(amount, within)).alias(name), *totals
-    )
+    rows, count = measured(rows, Measure(F.count("*"), int))
+    tasks = max(min(shuffle_partitions(rows.sparkSession), count // _SAMPLES_PER_RANGE), 1)
+    key, own_range = F.struct(*by, *order), F.col("_range")
+    ranged = rows.select("*", (F.col(amount) if isinstance(amount, str) else amount).alias("_amount"))
+    both = ranged.selectExpr("*", "0 AS _range", "NULL AS _whole", "NULL AS _is_carry")
+    if tasks > 1:
+        firsts = _range_firsts(rows.select(key.alias("key")), count, tasks)
+        ranged = compute_once(ranged, {"_range": range_of(key, firsts, tasks)})
+        bordering = [F.struct(*[F.get(firsts, own_range + step)[column] for column in by]) for step in (0, 1)]
+        going_on = ranged.where(F.struct(*by).isin(bordering)) if by else ranged
+        across = Window.partitionBy(*by).orderBy("_range")
+        carried = (
+            going_on.groupBy("_range", *by)
+            .agg(F.sum("_amount").alias("_amount"))
+            .withColumns({"_amount": _before(across), "_whole": _overall(across), "_is_carry": F.lit(True)})
+        )
+        both = ranged.unionByName(carried, allowMissingColumns=True)
+
+    within = Window.partitionBy("_range", *by).orderBy(F.isnull("_is_carry"), *order)
+    sums = {name: _before(within)}
+    if total:
+        sums[total] = F.coalesce(F.first("_whole").over(within), _overall(within))
+    summed = both.repartitionById(tasks, own_range).withColumns(sums)
+    return summed.where(F.isnull("_is_carry")).select(*rows.columns, *sums)
+
+
+def range_of(value: Column, firsts: Column, count: int) -> Column:
+    """The index of the last of ``count`` rising ``firsts`` that is not above ``value``, or 0; by binary search."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(firsts, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)
+
+
+def _range_firsts(keys: DataFrame, count: int, ranges: int) -> Column:
+    """A constant array with the first ``key`` of each range, from a sample of bounded size that a hash picks."""
+    sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(count)) < ranges * _SAMPLES_PER_RANGE)
+    evenly = f"transform(sequence(0L, {ranges - 1}), n -> get(sorted, int(n * size(sorted) DIV {ranges})))"
+    (firsts,) = sample.selectExpr("sort_array(collect_list(key)) AS sorted").selectExpr(f"to_json({evenly})").first()
+    return F.from_json(F.lit(firsts), ArrayType(keys.schema["key"].dataType))
+
+
+def _before(window: Window) -> Column:
+    return F.coalesce(F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _overall(window: Window) -> Column:
+    return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

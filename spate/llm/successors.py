@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.llm.documents import DOCUMENT_KEY, id_from_key, keyed, text
+from spate.llm.ordering import range_of
 from spate.operators.skew import spread
 from spate.runtime import shuffle_partitions
 
@@ -45,12 +46,7 @@ def _range_firsts(documents: DataFrame) -> list[int]:
 
 
 def _range_of(value: Column, firsts: list[int]) -> Column:
-    """The index of the last of ``firsts`` that is not above ``value``, by binary search."""
-    listed = _listed(firsts)
-    steps = F.lit([1 << bit for bit in reversed(range(len(firsts).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step) <= value, at + step).otherwise(at)
-    )
+    return range_of(value, _listed(firsts), len(firsts))
 
 
 def _listed(ids: list[int]) -> Column:

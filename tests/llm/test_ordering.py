@@ -1,9 +1,11 @@
 """Running totals across ranges."""
 
+from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spate.llm.ordering import with_total_before
+from tests.support.executed import executed
 
 
 def test_totals_equal_one_window_and_a_large_group_is_split(spark, settings):
@@ -17,3 +19,17 @@ def test_totals_equal_one_window_and_a_large_group_is_split(spark, settings):
     placed = found.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:4] for row in placed) == sorted(expected.collect())
     assert len({row.task for row in placed if row.kind is None}) > 3
+
+
+def test_rows_are_shuffled_once_into_even_ranges(spark, settings):
+    settings("spark.sql.shuffle.partitions", "16")
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id DIV 5) AS key", "binary(string(id)) AS label", "id")
+    summed = with_total_before(rows, "before", "id", ["label"], by=["key"], total="whole")
+    found, steps = executed(summed.selectExpr("*", "spark_partition_id() AS task"))
+    sums = Counter()
+    for row in sorted(found, key=lambda row: row.label):
+        assert row.before == sums[row.key]
+        sums[row.key] += row.id
+    assert len(found) == 30_000 and all(row.whole == sums[row.key] for row in found)
+    assert sum(step.rows for step in steps if step.name == "Exchange") < 1.02 * len(found)
+    assert max(Counter(row.task for row in found).values()) < 1.5 * len(found) / 16
