@@ -7,75 +7,132 @@ leaf by leaf, on the original vectors. It stops when the chi-square test says th
 its k-th best would have been met by now (Sun et al., "SRS: solving c-approximate nearest neighbor
 queries", 2014). How much that spares depends on the data: most of clustered vectors, little of noise.
 
-Every vector is indexed, in shards of bounded size that are dealt by id, so equal vectors do not pile
-up. Queries visit the shards in blocks of bounded size, and only each shard's best leave a task.
+The top of the tree is fitted on a bounded sample, and every vector is placed in one of its *cells*.
+A query searches its nearest cell first, then up to the eighth, the sixty-fourth and so on, and
+travels only to those that are still within its stopping radius.
+The vectors and the queries of a cell meet in shards and blocks of bounded size, so equal vectors do
+not pile up. Each shard builds the rest of the tree, and only its best leave a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from functools import cached_property
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType
 
 from spate.functions.numeric import is_finite
-from spate.operators.skew import spread
+from spate.operators.columns import number_array
+from spate.operators.skew import RECTANGLE, in_rectangles
+from spate.runtime import Measure, materialize, measured
 
-_TILE = ["shard", "block", "dimensions"]
+_CELL = ["cell", "dimensions"]
+_SAMPLES_PER_CELL = 16
+_WIDENING = 8
 _LEAF_ROWS = 64
-_STEP_VALUES = 2**22
+_STEP_ROWS = 1024
 # Squared distances between unit vectors below this are rounding noise, which the test must not judge.
 _NOISE = 1e-6
 
 
 @dataclass(frozen=True)
 class Search:
-    """Find ``k`` neighbours, each true one with a probability of at least ``confidence``; 1 is exact search."""
+    """Find ``k`` neighbours, each true one with a probability of at least ``confidence``; 1 is exact search.
+
+    The top of the tree is fitted on at most ``sample_rows`` vectors, and has at most a cell for every 16 of those.
+    """
 
     k: int = 20
     confidence: float = 0.95
     projections: int = 12
     shard_rows: int = 16_384
     block_rows: int = 4_096
+    sample_rows: int = 65_536
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Projection:
+    """The Gaussian directions of a search among vectors that are no longer than ``scale``."""
+
+    search: Search
+    scale: float
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        """The projections of vectors, which one more coordinate has brought to length 1."""
+        lift = np.sqrt(np.maximum(1 - (np.linalg.norm(vectors, axis=1) / self.scale) ** 2, 0))
+        return np.column_stack([vectors / self.scale, lift]) @ self._directions(vectors.shape[1])
+
+    def of_queries(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The projections of queries at length 1, and the greatest score that each could have."""
+        norms = np.linalg.norm(queries, axis=1)
+        return queries / norms[:, None] @ self._directions(queries.shape[1])[:-1], norms * self.scale
+
+    def radius(self, to_beat: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+        """The squared projected distance within which a vector with a higher score lies, at the search's confidence."""
+        return self._stretch * (2 - 2 * to_beat / greatest + _NOISE)
+
+    @cached_property
+    def _stretch(self) -> float:
+        return chi_square_quantile(self.search.confidence, self.search.projections)
+
+    def _directions(self, dimensions: int) -> np.ndarray:
+        return np.random.default_rng(self.search.seed).standard_normal((dimensions + 1, self.search.projections))
+
+
+@dataclass(frozen=True)
+class _TreeTop:
+    """The numbers of the ``cells`` that hold vectors, and the two ``corners`` of the box of projections in each."""
+
+    projection: Projection
+    cells: np.ndarray
+    corners: np.ndarray
+
+    def route(self, queries: DataFrame, ranks: slice) -> DataFrame:
+        """Each query with every ``cell`` of these ``ranks`` in nearness that is within the radius of ``to_beat``."""
+
+        def visits(vectors: np.ndarray, to_beat: np.ndarray) -> list[np.ndarray]:
+            points, greatest = self.projection.of_queries(vectors)
+            distances = np.stack([_box_distances(points, box) for box in self.corners], axis=1)
+            due = distances.argsort(axis=1, kind="stable")[:, ranks]
+            is_near = np.take_along_axis(distances, due, 1) <= self.projection.radius(to_beat, greatest)[:, None]
+            return [self.cells[cells[near]] for cells, near in zip(due, is_near)]
+
+        cell = F.explode(_per_vector(visits, pa.int64(), "to_beat"))
+        return queries.where(F.lit(len(self.cells) > 0)).withColumn("cell", cell)
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """For each of ``queries``, the ``vectors`` with the largest inner product, other than its own.
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the
     exact ``score`` in double precision; ties go to the smaller id. Rows take no part if their id is
     null, or their vector is null, empty or zero or has a component that is not finite. A query meets
-    only vectors of its own length, and rows that share an id count once.
+    only vectors of its own length, and rows that share an id count once: as a query the smallest
+    vector, and as a neighbour the best that is met.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    counts = {
-        "block": math.ceil(max(queries.count(), 1) / search.block_rows),
-        "shard": math.ceil(max(vectors.count(), 1) / search.shard_rows),
-    }
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        places = {own: f"pmod(xxhash64(vec_id), {counts[own]})", other: f"explode(sequence(0L, {counts[other] - 1}))"}
-        placed = rows.selectExpr(
-            "*", "size(embedding) AS dimensions", *[f"{places[name]} AS {name}" for name in counts]
-        )
-        return spread(placed, *_TILE)
-
-    found = (
-        tiled(queries, "block", "shard")
-        .groupBy(*_TILE)
-        .cogroup(tiled(vectors, "shard", "block").groupBy(*_TILE))
-        .applyInArrow(
-            lambda block, shard: _search_tile(block, shard, search), "query_id bigint, vec_id bigint, score double"
-        )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    top, indexed = _index(_usable(vectors), search)
+    asked = materialize(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    searching, ranks, best = asked.withColumn("to_beat", F.lit(-math.inf)), slice(0, 1), None
+    while True:
+        visits, cells = measured(top.route(searching, ranks), Measure(F.collect_set("cell"), list))
+        if best is not None and not cells:
+            return best
+        found = _search_cells(visits, indexed.where(f"cell IN ({', '.join(map(str, cells)) or 'NULL'})"), top)
+        best = _best(found if best is None else found.union(best.drop("rank")), search.k)
+        if ranks.stop >= len(top.cells):
+            return best
+        best, ranks = materialize(best), slice(ranks.stop, ranks.stop * _WIDENING)
+        last = best.where(F.col("rank") == search.k).selectExpr("query_id AS vec_id", "score AS to_beat")
+        searching = asked.join(last.hint("merge"), "vec_id", "left").fillna(-math.inf, ["to_beat"])
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -102,37 +159,28 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 class ProjectedTree:
     """One shard: its vectors, and the leaves of a kd-tree over their projections."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
         self.verified = 0
-        self._ids, self._vectors, self._k = ids, vectors, search.k
-        self._stretch = chi_square_quantile(search.confidence, search.projections)
-        self._directions = (
-            np.random.default_rng(search.seed).standard_normal((vectors.shape[1] + 1, search.projections))
-        )
-        norms = np.linalg.norm(vectors, axis=1)
-        self._scale = norms.max()
-        self._points = np.column_stack(
-            [vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)]
-        ) @ self._directions
+        self._ids, self._vectors, self._projection, self._k = ids, vectors, projection, projection.search.k
+        self._points = projection.of_vectors(vectors)
         self._leaves = list(_leaves(self._points, np.arange(len(ids))))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, vector id and score of the best found.
+    def search(self, ids: np.ndarray, queries: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query id, vector id and score of the best found, given the k-th best score ``known`` from elsewhere.
 
         Queries take their nearest leaf, then the next two, four and so on. Those that reach a leaf at
         the same step, and have a projection there within their stopping radius, verify it together.
         """
-        norms = np.linalg.norm(queries, axis=1)
-        points, greatest = queries / norms[:, None] @ self._directions[:-1], norms * self._scale
+        (points, greatest), known = self._projection.of_queries(queries), known.copy()
         box_distances = np.stack([_box_distances(points, self._points[rows]) for rows in self._leaves])
         steps = np.log2(box_distances.argsort(axis=0).argsort(axis=0) + 1).astype(int)
         # Complex numbers sort by their real part and then their imaginary one: here by loss, then by row.
-        best, radius = np.full((len(ids), self._k), np.inf, complex), np.full(len(ids), np.inf)
+        best, radius = np.full((len(ids), self._k), np.inf, complex), self._projection.radius(known, greatest)
         for step, (leaf, rows) in product(range(steps.max() + 1), enumerate(self._leaves)):
             met = np.flatnonzero((steps[leaf] == step) & (box_distances[leaf] <= radius))
             met = met[_nearest_distances(points[met], self._points[rows]) <= radius[met]]
             self.verified += len(met) * len(rows)
-            to_beat = -best[met, -1].real - _NOISE * greatest[met]
+            to_beat = known[met] - _NOISE * greatest[met]
             query, place = np.nonzero(queries[met] @ self._vectors[rows].T >= to_beat[:, None])
             if not len(query):
                 continue
@@ -145,7 +193,8 @@ class ProjectedTree:
             offers = np.full((len(changed), len(rows)), np.inf, complex)
             offers[query, place] = loss + 1j * row
             best[changed] = np.sort(np.hstack([best[changed], offers]), axis=1, kind="stable")[:, : self._k]
-            radius[changed] = self._stretch * (2 + 2 * best[changed, -1].real / greatest[changed] + _NOISE)
+            known[changed] = np.maximum(known[changed], -best[changed, -1].real)
+            radius[changed] = self._projection.radius(known[changed], greatest[changed])
         query, place = np.nonzero(best.real < np.inf)
         return ids[query], self._ids[best[query, place].imag.astype(int)], 0.0 - best[query, place].real
 
@@ -178,12 +227,74 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, search: Search) -> pa.Table:
+def _index(vectors: DataFrame, search: Search) -> tuple[_TreeTop, DataFrame]:
+    """The top of the tree, and all vectors with their ``cell`` in it. Node n has the children 2n and 2n + 1."""
+    length = F.expr("sqrt(aggregate(embedding, 0D, (total, value) -> total + double(value) * value))")
+    count, scale = vectors.agg(F.count("*"), F.max(length)).first()
+    projection = Projection(search, scale or 1.0)
+    depth = min((count // search.shard_rows).bit_length(), (search.sample_rows // _SAMPLES_PER_CELL).bit_length() - 1)
+    located = vectors.withColumn("point", _per_vector(projection.of_vectors, pa.float64()))
+
+    lot = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count or 1))
+    sample = located.where(lot < search.sample_rows).orderBy(lot, "vec_id").limit(search.sample_rows).select("point")
+    points = sample.toArrow()["point"].combine_chunks().flatten().to_numpy().reshape(-1, search.projections)
+    members, splits = [points, points], np.zeros((2**depth, 2))
+    for node in range(1, 2**depth):
+        if len(own := members[node]):
+            splits[node] = own.var(axis=0).argmax(), np.median(own[:, own.var(axis=0).argmax()])
+        is_above = own[:, int(splits[node, 0])] > splits[node, 1]
+        members += [own[~is_above], own[is_above]]
+
+    def descend(node: Column, _: Column) -> Column:
+        split = number_array(splits)[node]
+        return 2 * node + (F.col("point")[split[0].cast("int")] > split[1]).cast("int")
+
+    placed = materialize(located.withColumn("cell", F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(1), descend)))
+    corners = [F.array(*[end(F.col("point")[axis]) for axis in range(search.projections)]) for end in (F.min, F.max)]
+    boxes = sorted(placed.groupBy("cell").agg(F.array(*corners)).collect())
+    top = _TreeTop(projection, np.array([cell for cell, _ in boxes]), np.array([box for _, box in boxes]))
+    return top, placed.selectExpr("vec_id", "embedding", "bigint(cell)")
+
+
+def _per_vector(function: Callable, item: pa.DataType, *others: str) -> Column:
+    """A list per row from a function of a matrix of ``embedding`` rows, all of one length, and of other columns."""
+
+    @F.arrow_udf(ArrayType(from_arrow_type(item)))
+    def per_vector(vectors: pa.Array, *columns: pa.Array) -> pa.Array:
+        results, lengths = {}, vectors.value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            for rows in map(list, batched(np.flatnonzero(lengths == length).tolist(), _STEP_ROWS)):
+                matrix = vectors.take(rows).flatten().to_numpy().astype(float).reshape(len(rows), length)
+                results.update(zip(rows, function(matrix, *(column.take(rows).to_numpy() for column in columns))))
+        return pa.array([results[row] for row in range(len(vectors))], pa.list_(item))
+
+    return per_vector("embedding", *others)
+
+
+def _search_cells(visits: DataFrame, indexed: DataFrame, top: _TreeTop) -> DataFrame:
+    """The best that each shard of a cell has for each query that visits it."""
+    search = top.projection.search
+    sides = (rows.withColumn("dimensions", F.size("embedding")) for rows in (visits, indexed))
+    blocks, shards = in_rectangles(*sides, _CELL, (search.block_rows, search.shard_rows), (["vec_id"], ["vec_id"]))
+    tiles = blocks.groupBy(*_CELL, *RECTANGLE).cogroup(shards.groupBy(*_CELL, *RECTANGLE))
+    return tiles.applyInArrow(
+        lambda block, shard: _search_tile(block, shard, top.projection), "query_id bigint, vec_id bigint, score double"
+    )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_tile(block: pa.Table, shard: pa.Table, projection: Projection) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(block) and len(shard):
-        tree, (ids, queries) = ProjectedTree(*_by_id(shard), search), _by_id(block)
-        step = max(_STEP_VALUES // (_LEAF_ROWS * queries.shape[1]), 1)
-        found += [tree.search(ids[at : at + step], queries[at : at + step]) for at in range(0, len(ids), step)]
+        block = block.sort_by("vec_id")
+        tree, asked = ProjectedTree(*_by_id(shard), projection), (*_by_id(block), block["to_beat"].to_numpy())
+        steps = (slice(at, at + _STEP_ROWS) for at in range(0, len(block), _STEP_ROWS))
+        found += [tree.search(*(column[step] for column in asked)) for step in steps]
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
