@@ -141,8 +141,7 @@ class Layer:
         sides = [box.side_for(most_squares, side) for box in self.bounds]
 
         def on_zoom(box: BlockBounds, square_side: int) -> str:
-            corners = box._replace(min_col=box.min_col - side + 1, min_row=box.min_row - side + 1)
-            meets = corners.holds_block() + (f" AND zoom = {box.zoom}" if self.is_pyramid else "")
+            meets = self._holds(box._replace(min_col=box.min_col - side + 1, min_row=box.min_row - side + 1))
             ends = [f"{end}(if({meets}, {name}, NULL))" for end in ("min", "max") for name in BLOCK_KEY]
             squares = f"collect_set(if({meets}, struct({', '.join(_square_of(square_side))}), NULL))"
             return f"struct(array(count_if({meets}), {', '.join(ends)}) AS ends, {squares} AS squares)"
@@ -178,7 +177,8 @@ class Layer:
             return layer
         if few_keys(self.spark, sum(box.blocks for box in demand.bounds)):
             corner = F.struct(*self.key[:-2], *map(F.expr, _square_of(demand.side)))
-            listed = rows.join(F.broadcast(keys.select(corner.alias("corner"))), corner == F.col("corner"), "left_semi")
+            counted = keys.where(" OR ".join(map(self._holds, demand.bounds))).select(corner.alias("corner"))
+            listed = rows.join(F.broadcast(counted), corner == F.col("corner"), "left_semi")
             asked = {box.zoom: box.blocks * demand.side**2 for box in demand.bounds}
             return self._part(listed, [box._replace(blocks=min(box.blocks, asked[box.zoom])) for box in in_range])
         fitting = (side for side, count in demand.distinct.items() if count <= bloom.capacity(self.spark))
@@ -259,13 +259,16 @@ class Layer:
         coarsest = demand.side * max(2**REGION_BITS // demand.side, 1)
         boxes = {box.zoom: (box, min(box.side_for(_MOST_COLLECTED_SQUARES, finest), coarsest)) for box in demand.bounds}
         cases = " ".join(
-            f"WHEN {box.holds_block()} {f'AND zoom = {zoom}' if self.is_pyramid else ''}"
-            f" THEN struct({zoom}, {', '.join(_square_of(side))})"
+            f"WHEN {self._holds(box)} THEN struct({zoom}, {', '.join(_square_of(side))})"
             for zoom, (box, side) in boxes.items()
         )
         met = keys.selectExpr(f"CASE {cases} END AS square").dropna().select("square.*").distinct()
         return [boxes[zoom][0].square(col, row, boxes[zoom][1]) for zoom, col, row in met.collect()]
 
+    def _holds(self, box: BlockBounds) -> str:
+        """SQL for whether a row's key is within some bounds."""
+        return box.holds_block() + (f" AND zoom = {box.zoom}" if self.is_pyramid else "")
+
     def _square_hash(self, side: int) -> Column:
         return F.expr(f"xxhash64({'int(zoom), ' * self.is_pyramid}{', '.join(_square_of(side))})")
 

@@ -6,6 +6,8 @@
     drafts/<layer>/<number>-<input>.json               the zooms that a running ingest has finished
     layers/<layer>/<write>/zoom=<z>/region=<r>/*.parquet
 
+Beside its cells, a block is stored with its ``z_key``, by which readers skip row groups, and its ``summary``.
+
 Data always goes to a new folder, and becomes visible only when a new version of the attributes
 names it. So readers never see unfinished work, a failed job harms nothing, and nothing is ever
 deleted or overwritten. Paths in the attributes are relative, so a catalog can be moved or copied.
@@ -15,10 +17,10 @@ Earlier versions stay readable, and can be compared and restored. A layer takes
 from __future__ import annotations
 
 import re
+from bisect import bisect, bisect_left
 from collections.abc import Container, Iterable
 from dataclasses import replace
 from functools import cached_property, reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +64,13 @@ class StoredLayer(Layer):
         return self._read(self._levels)
 
     def _rows_around(self, squares: list[BlockBounds]) -> DataFrame:
-        sides = [(square.zoom, *(index >> REGION_BITS for index in square[2:])) for square in squares]
-        wanted = {
-            (zoom, z_number(col, row))
-            for zoom, left, top, right, bottom in set(sides)
-            for col, row in product(range(left, right + 1), range(top, bottom + 1))
-        }
+        def region_of(zoom: int, col: int, row: int) -> tuple[int, int]:
+            return zoom, z_number(col >> REGION_BITS, row >> REGION_BITS)
+
+        # On the Z-curve, all regions of a square lie between those of its first and its last corner.
+        stored = sorted((level.zoom, region.key) for level in self._levels for region in level.regions)
+        ends = {(region_of(square.zoom, *square[2:4]), region_of(square.zoom, *square[4:])) for square in squares}
+        wanted = {key for first, last in ends for key in stored[bisect_left(stored, first) : bisect(stored, last)]}
         return self._read(_split(level, wanted)[0] for level in self._levels)
 
     def _read(self, levels: Iterable[Level]) -> DataFrame:

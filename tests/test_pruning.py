@@ -78,6 +78,21 @@ def test_wanted_tiles_are_kept_on_both_sides_of_the_origin(spark, settings, tmp_
     assert sorted(found.blocks.select(*BLOCK_KEY).collect()) == expected
 
 
+def test_keys_beyond_the_layer_are_not_broadcast(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    wanted = spark.range(5000).selectExpr("id AS block_col", "id AS block_row")
+    rows, steps = executed(Layer(GRID, numbered_blocks(spark, 20, cells=1)).near(wanted).blocks)
+    assert len(rows) == 20 and [step.rows for step in steps if step.name == "BroadcastExchange"] == [20]
+
+
+def test_a_sparse_layer_as_wide_as_the_world_opens_only_the_regions_asked_for(spark, tmp_path):
+    catalog, far = catalogs.Catalog(spark, str(tmp_path)), 2**27
+    blocks = numbered_blocks(spark, 3, cells=1).withColumns({name: F.col(name) * far for name in BLOCK_KEY})
+    catalog.write_layer("base", Layer(GRID, blocks))
+    near = catalog.layer("base").near(small_table(spark, [(0, 0), (2 * far, far)], KEYS)).blocks
+    assert sorted(row.cells for row in near.collect()) == [[0], [5]] and len(near.inputFiles()) == 2
+
+
 @hypothesis_settings(max_examples=30, deadline=None, database=None)
 @given(st.sets(st.tuples(st.integers(-6, 5), st.integers(-6, 5)), min_size=1), st.sampled_from([1, 2, 3]))
 def test_a_scan_filter_is_bounded_and_loses_no_block(wanted, side):
