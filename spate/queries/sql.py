@@ -229,3 +229,54 @@ SELECT zoom - 1 AS zoom, cell_col // 2 AS cell_col, cell_row // 2 AS cell_row, c
        sum(z) / count(*) AS elevation
 FROM map_layer GROUP BY 1, 2, 3
 """
+
+BOX_TILES_SQL = f"""
+WITH {_ZONES},
+boxes AS (
+    SELECT zone_id,
+           min(floor(floor((p[1] - origin_x) / cell_w) / 512)) AS west,
+           max(floor(floor((p[1] - origin_x) / cell_w) / 512)) AS east,
+           min(floor(floor((origin_y - p[2]) / cell_h) / 512)) AS north,
+           max(floor(floor((origin_y - p[2]) / cell_h) / 512)) AS south
+    FROM corners JOIN usable USING (zone_id), grid GROUP BY zone_id
+),
+tiles AS (
+    SELECT (cell_col // 512)::INTEGER AS tile_col, (cell_row // 512)::INTEGER AS tile_row,
+           count(*) AS valid_cells, min(z) AS min_elevation, max(z) AS max_elevation
+    FROM base GROUP BY ALL
+)
+SELECT zone_id, tiles.*,
+       min(min_elevation) OVER (PARTITION BY zone_id) AS box_min,
+       max(max_elevation) OVER (PARTITION BY zone_id) AS box_max
+FROM boxes JOIN tiles ON tile_col BETWEEN west AND east AND tile_row BETWEEN north AND south
+"""
+
+METRE_HISTOGRAM_SQL = f"""
+WITH {_ZONES},
+bars AS (SELECT zone_id, floor(z)::BIGINT AS metre, count(*) AS cells FROM ground GROUP BY ALL),
+histograms AS (
+    SELECT zone_id, list(metre ORDER BY metre) AS metres, list(cells ORDER BY metre) AS cell_counts,
+           first(metre ORDER BY cells DESC, metre) AS commonest_metre
+    FROM bars GROUP BY zone_id
+)
+SELECT zone_id, coalesce(metres, []) AS metres, coalesce(cell_counts, []) AS cell_counts, commonest_metre
+FROM usable LEFT JOIN histograms USING (zone_id)
+"""
+
+DESPIKED_BLOCKS_SQL = f"""
+WITH {_BASE},
+around AS (
+    SELECT cell_col + n % 3 - 1 AS cell_col, cell_row + n // 3 - 1 AS cell_row,
+           min(z) AS lowest, max(z) AS highest, median(z) AS middle
+    FROM base, (SELECT unnest([0, 1, 2, 3, 5, 6, 7, 8]) AS n) GROUP BY 1, 2 HAVING count(*) >= 3
+),
+judged AS (
+    SELECT *, z - highest > 1.5 AS is_spike, lowest - z > 1.5 AS is_pit
+    FROM base LEFT JOIN around USING (cell_col, cell_row)
+),
+places AS (SELECT block_col, block_row, unnest(range(1024)) AS n FROM base_blocks)
+SELECT block_col, block_row, list(if(is_spike OR is_pit, middle, z) ORDER BY n) AS cells,
+       count(*) FILTER (is_spike) AS spikes, count(*) FILTER (is_pit) AS pits
+FROM places LEFT JOIN judged ON cell_col = block_col * 32 + n % 32 AND cell_row = block_row * 32 + n // 32
+GROUP BY block_col, block_row HAVING count(z) > 0
+"""
