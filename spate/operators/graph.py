@@ -4,6 +4,7 @@ Raster operators first solve each tile by itself, so the graphs here hold only w
 borders. They are contracted pass by pass until nothing is left to merge. Each pass deals the edges
 out in ranges of node ids, which keeps neighbours together. Tasks merge what they can within a bounded
 stretch of their range, and joins merge across stretches. Each group ``by`` is a graph of its own.
+Every pass writes a table to the shared folder; only that of the result stays there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from spate.kernels.graph import Edges, drain, smallest_connected
 from spate.kernels.ragged import run_heads
 from spate.operators.skew import lookup
-from spate.runtime import materialize, work_folder, write_table
+from spate.runtime import WorkTables, materialize
 
 _STRETCH_EDGES = 1_000_000
 
@@ -26,7 +27,7 @@ _STRETCH_EDGES = 1_000_000
 _Merger = Callable[[int, Edges], tuple[np.ndarray, np.ndarray]]
 
 
-def component_roots(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def component_roots(edges: DataFrame, by: Sequence[str] = (), tables: WorkTables | None = None) -> DataFrame:
     """Each ``node`` that ``edges`` connect to a smaller one, with the smallest of those as its ``root``.
 
     Across stretches, a node takes its smallest neighbour as parent and moves on to that one's parent,
@@ -37,11 +38,12 @@ def component_roots(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def merge(nodes: int, stretch: Edges) -> tuple[np.ndarray, np.ndarray]:
         return smallest_connected(nodes, stretch.a, stretch.b), np.zeros(nodes)
 
+    tables = tables or WorkTables.new(edges.sparkSession, "graph")
     edges = materialize(edges.where("a != b"))
     while True:
         downwards = edges.selectExpr(*by, "greatest(a, b) AS node", "least(a, b) AS target", "0D AS weight")
         merged = _merge_stretches(downwards, by, ["node", "target"], merge)
-        pairs = _stored(merged.selectExpr(*by, "node", "target AS root").distinct())
+        pairs = tables.replace(merged.selectExpr(*by, "node", "target AS root").distinct())
         ends = pairs.selectExpr(*by, "stack(2, node, root, root, NULL) AS (node, smaller)")
         nodes = ends.groupBy(*by, "node").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
         forks = nodes.where("parent IS NOT NULL AND degree > 1").drop("degree")
@@ -65,25 +67,31 @@ def lowest_passes(edges: DataFrame, sink: int, by: Sequence[str] = ()) -> DataFr
     The sink must be the smallest node, and every node must have a path to it. A node's way out is
     never lower than its lightest edge, so in each pass every node merges across that edge (Boruvka).
     """
+    tables = WorkTables.new(edges.sparkSession, "graph")
+    return tables.replace(_lowest_passes(edges, sink, by, tables))
+
+
+def _lowest_passes(edges: DataFrame, sink: int, by: Sequence[str], tables: WorkTables) -> DataFrame:
+    """One pass of :func:`lowest_passes`, and then the others on the graph that it leaves."""
 
     def merge(nodes: int, stretch: Edges) -> tuple[np.ndarray, np.ndarray]:
         is_elsewhere = np.ones(nodes, bool)
         is_elsewhere[stretch.a] = False
         return drain(stretch, is_elsewhere)[:2]
 
-    edges = _stored(edges.where("a != b"))
+    edges = tables.add(edges.where("a != b"))
     if not edges.count():
         return edges.selectExpr(*by, "a AS node", "weight AS height")
     exits = edges.selectExpr(*by, "stack(2, a, b, b, a) AS (node, target)", "weight").where(F.col("node") != sink)
-    merged = _stored(_merge_stretches(exits, by, ["node"], merge))
-    roots = component_roots(merged.selectExpr(*by, "node AS a", "target AS b"), by)
+    merged = tables.add(_merge_stretches(exits, by, ["node"], merge))
+    roots = component_roots(merged.selectExpr(*by, "node AS a", "target AS b"), by, tables.nested())
 
     between = edges
     for end, other in ("ab", "ba"):
         between = lookup(between, roots.toDF(*by, end, "root"), [*by, end], "left", by=[other, "weight"], like=edges)
         between = between.withColumn(end, F.coalesce("root", end)).drop("root")
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    onwards = lowest_passes(between.groupBy(*by, *pair).agg(F.min("weight").alias("weight")), sink, by)
+    onwards = _lowest_passes(between.groupBy(*by, *pair).agg(F.min("weight").alias("weight")), sink, by, tables)
 
     rooted = merged.join(roots.hint("merge"), [*by, "node"], "left").withColumn("root", F.coalesce("root", "node"))
     rooted = lookup(rooted, onwards.toDF(*by, "root", "height"), [*by, "root"], "left", by=["node"], like=roots)
@@ -95,7 +103,8 @@ def upstream_totals(forest: DataFrame) -> DataFrame:
 
     In each pass nodes hand on their sums and then point twice as far.
     """
-    forest = _stored(forest)
+    tables = WorkTables.new(forest.sparkSession, "graph")
+    forest = tables.add(forest)
     while (moving := forest.where("onward IS NOT NULL")).count():
         arriving = moving.groupBy(F.col("onward").alias("node")).agg(F.sum("total").alias("total"))
         further = moving.selectExpr("node AS onward", "onward AS further")
@@ -103,15 +112,11 @@ def upstream_totals(forest: DataFrame) -> DataFrame:
             "node", "total", "further AS onward"
         )
         both = jumped.unionByName(arriving, allowMissingColumns=True)
-        forest = _stored(both.groupBy("node").agg(F.sum("total").alias("total"), F.max("onward").alias("onward")))
+        summed = both.groupBy("node").agg(F.sum("total").alias("total"), F.max("onward").alias("onward"))
+        forest = tables.replace(summed)
     return forest.drop("onward")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """A table, not a checkpoint: that would keep the joins' size estimate, which is cubed every pass."""
-    return write_table(rows, work_folder(rows.sparkSession, "graph"))
-
-
 def _merge_stretches(edges: DataFrame, by: Sequence[str], order: list[str], merge: _Merger) -> DataFrame:
     """Apply ``merge`` to stretches of edges ``node``-``target``; gives such an edge for each node that moves.
 

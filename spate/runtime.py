@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import os
 import re
 import shutil
 import tempfile
@@ -25,6 +26,43 @@ class Measure(NamedTuple):
     read: Callable[[Any], Any]
 
 
+class WorkTables:
+    """The tables that an iteration writes to the shared folder, which go as soon as a later one stands for them.
+
+    They are not checkpoints, since those keep the joins' size estimate, which is cubed every pass.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent = spark, parent
+        self._made: list[str] = []
+
+    @classmethod
+    def new(cls, spark: SparkSession, label: str) -> WorkTables:
+        """Tables in a :func:`work_folder` of their own."""
+        return cls(spark, work_folder(spark, label))
+
+    def nested(self) -> WorkTables:
+        """Tables for an inner iteration. What that leaves goes with these."""
+        return WorkTables(self._spark, self._new_folder())
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` beside the earlier tables, and return it as read from there."""
+        return write_table(frame, self._new_folder())
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Like :meth:`add`, and then remove all earlier tables, which nothing may read again."""
+        earlier, self._made = self._made, []
+        table = self.add(frame)
+        for folder in earlier:
+            system, path = in_hadoop(self._spark, folder)
+            system.delete(path, True)
+        return table
+
+    def _new_folder(self) -> str:
+        self._made.append(f"{self._parent}/{unique_name()}")
+        return self._made[-1]
+
+
 def start_session(app_name: str) -> SparkSession:
     """Start a session for a command-line job; master and sizing come from ``spark-submit``."""
     return (
@@ -143,5 +181,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
+def in_hadoop(spark: SparkSession, path: str) -> tuple:
+    """The file system and the path that Spark would use for ``path``."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    return given.getFileSystem(context._jsc.hadoopConfiguration()), given
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -7,7 +7,6 @@ PyArrow's file systems, which cover local and mounted disks, HDFS, S3, GCS and A
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from spate.operators.columns import small_table
 from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
-from spate.runtime import Measure, materialize, measured, unique_name
+from spate.runtime import Measure, in_hadoop, materialize, measured, unique_name
 
 LISTING = "file_path string, size bigint, modified_micros bigint"
 
@@ -40,7 +39,7 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         """The folder at ``path``, resolved exactly as Spark's readers and writers resolve it."""
-        system, given = _in_hadoop(spark, path)
+        system, given = in_hadoop(spark, path)
         uri = system.makeQualified(given).toString().rstrip("/")
         if uri.startswith("file:"):
             return cls(uri, fs.LocalFileSystem(), uri.removeprefix("file:"))
@@ -103,7 +102,7 @@ class Folder:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is at a path, which may be on storage that only Spark can reach."""
-    system, given = _in_hadoop(spark, path)
+    system, given = in_hadoop(spark, path)
     return system.exists(given)
 
 
@@ -121,10 +120,10 @@ def list_files(spark: SparkSession, folder: Folder, subfolders: list[str] | None
     pending = small_table(spark, [(path,) for path in ([""] if subfolders is None else subfolders)], "file_path string")
     levels, goes_deeper = [], True
     while goes_deeper:
-        found = map_rows(spread(pending, "file_path"), entries, ["file_path"], LISTING)
+        found = map_rows(pending, entries, ["file_path"], LISTING)
         level, goes_deeper = measured(found, Measure(F.bool_or(F.isnull("size")), bool))
         levels.append(level)
-        pending = level.where("size IS NULL")
+        pending = spread(level.where("size IS NULL"), "file_path")
     return spread(reduce(DataFrame.union, levels).where("size IS NOT NULL"), "file_path")
 
 
@@ -155,10 +154,3 @@ def copy_files(listing: DataFrame, source: Folder, target: Folder) -> int:
 
     copied = map_rows(listing, copy, ["file_path"], "size bigint")
     return copied.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-
-
-def _in_hadoop(spark: SparkSession, path: str) -> tuple:
-    """The file system and the path that Spark would use for ``path``."""
-    context = spark.sparkContext
-    given = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
-    return given.getFileSystem(context._jsc.hadoopConfiguration()), given
