@@ -64,21 +64,6 @@ class Slopes:
             cells = cells[is_open[cells]]
         return distances
 
-    def ways_out(self, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a cell of the square and a level cell of the ring that may be further from the flat's edge."""
-        cells = np.flatnonzero(self.is_flat & self.square.is_border)
-        beside = cells[:, None] + self.square.steps
-        is_level = self.surface[beside] == self.surface[cells, None]
-        cell, side = np.nonzero(is_level & ~self.square.is_own[beside] & (distances[beside] > distances[cells, None]))
-        return cells[cell], beside[cell, side]
-
-    def ways_through(self) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a cell of the ring and the cell beside it, from which the square is flat straight across."""
-        width = self.square.width
-        cells, is_flat = np.arange(width**2).reshape(width, width), self.is_flat.reshape(width, width)[1:-1, 1:-1]
-        lines = np.vstack([cells[1:-1][is_flat.all(axis=1)], cells.T[1:-1][is_flat.all(axis=0)]])
-        return lines[:, [0, -1]].ravel(), lines[:, [1, -2]].ravel()
-
     def onward(self, distances: np.ndarray) -> np.ndarray:
         """The cell that each drains to, given the final :meth:`distances`."""
         onward, cells = np.arange(len(distances)) + self._descent, np.flatnonzero(self.is_flat & self.square.is_own)

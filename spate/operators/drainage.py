@@ -4,8 +4,7 @@ Hollows are filled to their spill elevation, and every cell then drains to one n
 ground are solved by themselves, and only what happens at their borders goes between them (Barnes,
 "Parallel non-divergent flow accumulation for trillion cell digital elevation models", 2017):
 
-1. Squares tell one another how far their border cells are from the edge of a flat, until none learns more.
-   What enters a row or column that is flat across whole squares passes all of those in the same round.
+1. Squares learn how far the cells around them are from the edge of a flat (:mod:`spate.operators.flats`).
 2. The cells where flows enter a square form a forest, along which the inflows are summed.
 3. Flows that leave a square before they are a stream are followed through that forest to one.
 """
@@ -15,19 +14,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spate.grid import BLOCK
 from spate.kernels.blocks import cell_position_sql
 from spate.kernels.flow import Slopes, Square, accumulate, with_ring
 from spate.kernels.graph import to_roots
+from spate.operators.flats import border_distances
 from spate.operators.graph import upstream_totals, with_component
 from spate.operators.hollows import with_surface
-from spate.operators.neighbourhoods import SQUARE_KEY, Squares
+from spate.operators.neighbourhoods import SQUARE_KEY, Squares, in_square
 from spate.operators.skew import lookup
 from spate.operators.tasks import map_rows
-from spate.runtime import materialize, work_folder, write_table
+from spate.runtime import materialize
 
 STREAM_CELLS = 1000
 
@@ -61,7 +61,7 @@ def heights_above_drainage(blocks: DataFrame, stream_cells: int = STREAM_CELLS,
     exits = borders.where("total > 0")
     entries = exits.groupBy("node").agg(F.sum("total").alias("total"))
     entries = entries.join(borders.where("total = 0").select("node", "onward").hint("merge"), "node", "left")
-    fed = _given(flows, materialize(_in_square(upstream_totals(entries), "node", side)), "node", "total")
+    fed = _given(flows, materialize(in_square(upstream_totals(entries), "node", side)), "node", "total")
 
     followed = materialize(_per_cell(fed, side, follow_entries, "a bigint, b bigint, height double").drop(*SQUARE_KEY))
     followed = materialize(with_component(followed, "a", followed))
@@ -88,12 +88,6 @@ def _flows(blocks: DataFrame, square_blocks: int) -> DataFrame:
         )
         yield with_ring(ground, BLOCK, 1), with_ring(surface, BLOCK, 2)
 
-    def tell_neighbours(square: Square, surface: np.ndarray, *known: np.ndarray) -> tuple:
-        slopes = Slopes(square, surface)
-        distances = slopes.distances(*known)
-        cells, beside = slopes.ways_out(distances)
-        return square.ids(cells), distances[cells], square.ids(beside)
-
     def direct(square_col: int, square_row: int, surface: np.ndarray, *known: np.ndarray) -> Iterator[tuple]:
         slopes = Slopes(Square(square_col, square_row, side), surface)
         yield (slopes.onward(slopes.distances(*known)),)
@@ -102,20 +96,7 @@ def _flows(blocks: DataFrame, square_blocks: int) -> DataFrame:
     laid_out = materialize(
         map_rows(gathered, lay_out, gathered.columns, "heights array<double>, surface array<double>", SQUARE_KEY)
     )
-    surfaces = learning = laid_out.drop("heights")
-    known = surfaces.selectExpr(*SQUARE_KEY, "0L AS node", "0D AS steps").limit(0)
-    straits = materialize(_straits(surfaces, side))
-    while True:
-        told = _per_cell(learning, side, tell_neighbours, "node bigint, offered double, beside bigint")
-        told = _in_square(_carried_through(told.drop(*SQUARE_KEY), straits, side), "beside", side)
-        best = known.unionByName(told, allowMissingColumns=True).groupBy(*SQUARE_KEY, "node")
-        best = best.agg(F.min(F.least("steps", "offered")).alias("steps"), F.min("steps").alias("before"))
-        known = write_table(best, work_folder(blocks.sparkSession, "flats"))
-        news = known.where("NOT steps <=> before").select(*SQUARE_KEY).distinct()
-        if not news.count():
-            break
-        learning = _given(surfaces.join(news, SQUARE_KEY, "left_semi"), known, "node", "steps")
-    informed = _given(laid_out, known, "node", "steps")
+    informed = _given(laid_out, border_distances(laid_out.drop("heights"), side), "node", "steps")
     return materialize(
         map_rows(
             informed,
@@ -127,38 +108,6 @@ def _flows(blocks: DataFrame, square_blocks: int) -> DataFrame:
     )
 
 
-def _straits(surfaces: DataFrame, side: int) -> DataFrame:
-    """The rows and columns that are flat right across a square, once for each direction.
-
-    Each is entered from the cell ``node`` at ``beside``. Those that follow one another share a ``run``,
-    in which they are numbered by ``position``.
-    """
-
-    def find(square: Square, surface: np.ndarray) -> tuple:
-        return tuple(map(square.ids, Slopes(square, surface).ways_through()))
-
-    col, row = cell_position_sql("beside")
-    straits = _per_cell(surfaces, side, find, "node bigint, beside bigint").selectExpr(
-        "node",
-        "beside",
-        f"struct(beside - node AS step, if(abs(beside - node) = 1, {row}, {col}) AS index) AS line",
-        "if(abs(beside - node) = 1, square_col, square_row) * if(beside > node, 1, -1) AS position",
-    )
-    breaks = F.col("position") - F.row_number().over(Window.partitionBy("line").orderBy("position"))
-    return straits.withColumn("run", F.struct("line", breaks.alias("breaks"))).drop("line")
-
-
-def _carried_through(told: DataFrame, straits: DataFrame, side: int) -> DataFrame:
-    """What squares have ``told``, and what follows from that for the last cell of each of the :func:`_straits`."""
-    told = materialize(told)
-    shortest = F.min(F.expr(f"offered - position * {side}")).over(Window.partitionBy("run").orderBy("position"))
-    entered = straits.join(told.hint("merge"), ["node", "beside"], "left").withColumn("shortest", shortest)
-    passed = entered.where("shortest IS NOT NULL").selectExpr(
-        f"node + run.line.step * {side}", f"shortest + (position + 1) * {side}", f"beside + run.line.step * {side}"
-    )
-    return told.union(passed)
-
-
 def _cross_borders(square: Square, heights: np.ndarray, onward: np.ndarray) -> tuple:
     """The cells of the ring with the ``total`` that this square sends them, and where flows from border cells leave."""
     ends, totals = to_roots(onward), accumulate(onward, square.is_own) * ~square.is_own
@@ -177,12 +126,6 @@ def _per_cell(squares: DataFrame, side: int, kernel: Callable[..., tuple], outpu
     return lists.select(*SQUARE_KEY, F.inline(F.arrays_zip(*names)))
 
 
-def _in_square(rows: DataFrame, cell: str, side: int) -> DataFrame:
-    return rows.withColumns(
-        {key: F.expr(f"floor({index} / {side})") for key, index in zip(SQUARE_KEY, cell_position_sql(cell))}
-    )
-
-
 def _given(squares: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """Append to each square some ``columns`` of its ``rows``, which are about its border, as lists."""
     lists = rows.groupBy(*SQUARE_KEY).agg(F.collect_list(F.struct(*columns)).alias("given"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spate.grid import BLOCK, BLOCK_CELLS
-from spate.kernels.blocks import Raster, assemble
+from spate.kernels.blocks import Raster, assemble, cell_position_sql
 from spate.operators.columns import each
 from spate.operators.skew import spread
 
@@ -21,6 +21,13 @@ SQUARE_KEY = ["square_col", "square_row"]
 _FRAME = np.flatnonzero(~np.pad(np.ones((BLOCK - 2, BLOCK - 2), bool), 1))
 
 
+def in_square(rows: DataFrame, cell: str, side: int) -> DataFrame:
+    """Give rows the key of the square of ``side`` cells that holds the cell id ``cell``."""
+    return rows.withColumns(
+        {key: F.expr(f"floor({index} / {side})") for key, index in zip(SQUARE_KEY, cell_position_sql(cell))}
+    )
+
+
 @dataclass(frozen=True)
 class Squares:
     """Squares of ``side`` blocks, each seen with a ``halo`` of blocks around it."""

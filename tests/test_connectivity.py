@@ -1,6 +1,7 @@
 """Bodies of water, hollows and voids that span many tiles, and graphs too large for one task."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,14 +10,14 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from spate.kernels.graph import label
-from spate.operators import bodies, graph
+from spate.operators import bodies, flats, graph
 from spate.operators.columns import small_table
 from spate.operators.cover import Cover
 from spate.operators.drainage import heights_above_drainage
 from spate.operators.hollows import find_hollows
 from spate.operators.overtopping import sheltered_cells
 from spate.operators.voids import fill_voids
-from spate.runtime import temporary_settings, write_table
+from spate.runtime import shared_folder, temporary_settings
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import FLOODS, GRID, cells_of, layer_of, rectangle, zones_of
@@ -36,6 +37,17 @@ def many_stretches(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def new_tables(spark):
+    """A function that counts the tables which graph passes have left in the shared folder since the test began."""
+
+    def tables():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("graph-*/**/_SUCCESS"))
+
+    before = tables()
+    return lambda: len(tables() - before)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(arrays(bool, array_shapes(min_dims=2, max_dims=2, max_side=12), fill=st.nothing()), st.booleans())
 def test_labels_are_the_connected_sets_in_reading_order(chosen, corners):
@@ -45,7 +57,7 @@ def test_labels_are_the_connected_sets_in_reading_order(chosen, corners):
     assert found == sorted(map(sorted, expected))
 
 
-def test_contraction_finds_chains_and_hubs_within_their_groups(spark, many_stretches):
+def test_contraction_finds_chains_and_hubs_within_their_groups(spark, many_stretches, new_tables):
     chain = [(0, n, n + 1) for n in range(150) if n != 70]
     hub = [(1, 5, n) for n in range(10, 151)]
     nodes = small_table(spark, [(group, n) for group in (0, 1) for n in range(151)], "group int, id bigint")
@@ -54,15 +66,17 @@ def test_contraction_finds_chains_and_hubs_within_their_groups(spark, many_stret
     found = rules.grouped(((row.group, row.component), row.id) for row in rows)
     expected = [range(71), range(71, 151), [5, *range(10, 151)], *([n] for n in range(10) if n != 5)]
     assert sorted(map(sorted, found.values())) == sorted(map(list, expected))
+    assert new_tables() == 1
 
 
-def test_hollows_across_squares_with_a_contracted_graph(spark, many_stretches):
+def test_hollows_across_squares_with_a_contracted_graph(spark, many_stretches, new_tables):
     rows, cols = np.indices((128, 160))
     ground = np.hypot(rows - 64, cols - 80) // 9 + np.random.default_rng(4).integers(0, 5, rows.shape)
     ground[20:23, 30:34] = np.nan
     found = find_hollows(layer_of(spark, ground, -2, -1).blocks, square_blocks=1)
     expected = hollows({(col - 64, row - 32): z for (col, row), z in cells_of(ground).items()})
     assert_rows(rows_of(found), expected, 2)
+    assert new_tables() == 1
 
 
 def test_drainage_through_lakes_that_span_many_squares(spark):
@@ -75,21 +89,32 @@ def test_drainage_through_lakes_that_span_many_squares(spark):
     )
 
 
-@pytest.mark.parametrize("turns", [0, 1])
-def test_a_flat_of_64_squares_is_crossed_in_a_few_rounds(spark, monkeypatch, turns):
-    rounds = []
+@pytest.fixture
+def rounds(monkeypatch):
+    """One entry for each round in which flats are searched."""
+    searches, searched = [], flats._searched
+    monkeypatch.setattr(flats, "_searched", lambda *arguments: searches.append(arguments) or searched(*arguments))
+    return searches
 
-    def counting(*arguments):
-        rounds.append(write_table(*arguments))
-        return rounds[-1]
 
-    monkeypatch.setattr("spate.operators.drainage.write_table", counting)
+@pytest.mark.parametrize("turns", [0, 1])
+def test_a_flat_of_64_districts_is_crossed_in_a_few_rounds(spark, monkeypatch, rounds, turns):
+    monkeypatch.setattr(flats, "_DISTRICT_CELLS", 1)
     ground = np.pad(np.ones((10, 64 * 32 - 2)), 1, constant_values=9.0)
     ground[4, 0], ground[1:8, 700], ground[5:11, 1500] = 0, 9, 9
     ground = np.rot90(ground, turns)
     found = heights_above_drainage(layer_of(spark, ground).blocks, square_blocks=1)
     assert_rows(rows_of(found), drainage(cells_of(ground)), 2)
-    assert len(rounds) <= 6
+    assert 1 < len(rounds) <= 6
+
+
+def test_a_river_that_winds_through_64_squares_takes_one_round(spark, rounds):
+    rows, cols = np.indices((32, 64 * 32))
+    ground = np.where(abs(rows - 16 - 11 * np.sin(cols / 4)) < 3, 1.0, 9.0)
+    ground[16, 0], ground[:, -1] = 0, 9
+    found = heights_above_drainage(layer_of(spark, ground).blocks, square_blocks=1)
+    assert_rows(rows_of(found), drainage(cells_of(ground)), 2)
+    assert len(rounds) == 1
 
 
 def test_voids_of_exactly_the_limit_are_filled_however_long_they_are(spark):
