@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions.numeric import finite_or_null, is_finite
@@ -53,8 +53,18 @@ def parent_cells(blocks: DataFrame, method: str) -> DataFrame:
     )
 
 
-def coarsen(blocks: DataFrame, zoom: int, steps: int, method: str, bands: Sequence[str] = ("cells",)) -> DataFrame:
-    """The blocks of the ``steps`` zooms, five at most, that follow ``zoom``, with a ``zoom`` column."""
+def coarsen(
+    blocks: DataFrame,
+    zoom: int,
+    steps: int,
+    method: str,
+    bands: Sequence[str] = ("cells",),
+    together: Column | None = None,
+) -> DataFrame:
+    """The blocks of the ``steps`` zooms, five at most, that follow ``zoom``, with a ``zoom`` column.
+
+    Blocks of a zoom that agree in ``together``, a function of their key, are made by the same task.
+    """
     if not 1 <= steps <= min(zoom, BLOCK_BITS):
         raise ValueError(f"Cannot make {steps} zooms from zoom {zoom} in one pass.")
     shrink = _thinned if _checked(method) == NEAREST else _averaged
@@ -64,9 +74,10 @@ def coarsen(blocks: DataFrame, zoom: int, steps: int, method: str, bands: Sequen
         "int(shiftleft(pmod(block_row, shiftleft(1, step)), step) + pmod(block_col, shiftleft(1, step))) AS part",
         *bands,
     )
+    unit = F.xxhash64(*BLOCK_KEY) if together is None else together
     gathered = (
-        spread(parts, "step", *BLOCK_KEY)
-        .groupBy("step", *BLOCK_KEY)
+        spread(parts.withColumn("unit", unit), "step", "unit")
+        .groupBy("step", "unit", *BLOCK_KEY)
         .agg(*[F.map_from_entries(F.collect_list(F.struct("part", band))).alias(band) for band in bands])
         .selectExpr("*", f"shiftright({BLOCK}, step) AS side", "shiftleft(1, step) AS across")
     )

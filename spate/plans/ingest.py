@@ -20,7 +20,7 @@ from spate.operators.columns import aggregates, small_table
 from spate.operators.layout import layouts
 from spate.operators.mosaic import contributions, stitch
 from spate.operators.resample import warp
-from spate.runtime import side_by_side, unique_name
+from spate.runtime import observe, side_by_side, unique_name
 from spate.sources.attributes import Level
 from spate.sources.catalog import Catalog, run_key
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
@@ -73,7 +73,8 @@ def ingest_zoomed(
     """
     folder = Folder.at(catalog.spark, input_folder)
     listing = list_files(catalog.spark, folder)
-    files, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(F.lit(folder.uri), *listing.columns)))).first()
+    file_hash = F.xxhash64(F.lit(folder.uri), *listing.columns)
+    files, digest = observe(listing, F.struct(F.count("*"), F.hex(F.bit_xor(file_hash))))
     made_from = f"{method}-{files}-{digest}"
     finished, refused = list(catalog.draft(name, made_from).values()) if resume else [], None
     if not finished:
@@ -143,12 +144,15 @@ def summarize_zooms(catalog: Catalog, name: str = MAP_LAYER) -> DataFrame:
 
 
 def _finish_pyramid(catalog: Catalog, name: str, made_from: str, finished: list[Level], method: str) -> list[int]:
-    """Stage and record every zoom coarser than those ``finished``, then publish all at once; returns them."""
+    """Stage and record every zoom coarser than those ``finished``, then publish all at once; returns them.
+
+    Coarser blocks are put together in the tasks that write them, so each pass shuffles their cells once.
+    """
     levels = {level.zoom: level for level in finished}
     for start, steps in pyramid.passes(min(levels)):
-        coarser = pyramid.coarsen(catalog.read([levels[start]]).drop("zoom"), start, steps, method)
+        coarser = pyramid.coarsen(catalog.read([levels[start]]).drop("zoom"), start, steps, method, together=run_key())
         grids = {zoom: Grid.map(zoom) for zoom in range(start - 1, start - steps - 1, -1)}
-        for level in catalog.stage(name, grids, coarser):
+        for level in catalog.stage(name, grids, coarser, in_runs=True):
             levels[level.zoom] = level
             catalog.record(name, made_from, levels.values())
     catalog.publish(name, levels.values(), keep_others=False)

@@ -24,7 +24,7 @@ from spate.layer import Layer
 from spate.operators.resample import HEADER, PATCH, TARGET_KEY, WINDOW_SIDE, window_patches, with_targets
 from spate.operators.skew import spread
 from spate.operators.tasks import map_partitions, map_rows
-from spate.runtime import materialize, shuffle_partitions
+from spate.runtime import Measure, broadcast_limit, measured, shuffle_partitions
 from spate.sources.files import Folder
 
 _FILE = ["file_path", "modified_micros"]
@@ -35,6 +35,8 @@ _BAND_ROWS = 2048
 _CELLS_PER_DECODED_SAMPLE = 16
 # No point of the globe is this far from the origin, in degrees or in metres.
 _FARTHEST = 1e9
+# What a broadcast row takes beside its text.
+_ROW_BYTES = 64
 
 
 class Delivery(NamedTuple):
@@ -141,9 +143,14 @@ def read_delivery(listing: DataFrame, folder: Folder, epsg: int) -> Delivery:
         listing, plan_bands, ["file_path"], f"header struct<{HEADER}>, top int, stop int, problem string", _FILE
     )
     inputs, band = ["file_path", "top", "stop", "problem"], [*_FILE, "header", "top", "stop"]
-    bands = materialize(map_rows(spread(planned, "file_path", "top"), verify_band, inputs, "problem string", band))
-    refused = bands.where("problem IS NOT NULL").groupBy("file_path").agg(F.min("problem").alias("problem"))
-    accepted = bands.where("problem IS NULL").join(refused.select("file_path"), "file_path", "left_anti")
+    verified = map_rows(spread(planned, "file_path", "top"), verify_band, inputs, "problem string", band)
+    path_bytes = F.sum(F.when(F.isnotnull("problem"), F.octet_length("file_path") + _ROW_BYTES))
+    bands, refused_bytes = measured(verified, Measure(F.coalesce(path_bytes, F.lit(0)), int))
+    damaged, accepted = bands.where("problem IS NOT NULL"), bands.where("problem IS NULL")
+    if refused_bytes:
+        strategy = "broadcast" if refused_bytes <= broadcast_limit(listing.sparkSession) else "merge"
+        accepted = accepted.join(damaged.select("file_path").hint(strategy), "file_path", "left_anti")
+    refused = damaged.groupBy("file_path").agg(F.min("problem").alias("problem"))
     return Delivery(folder, accepted.select(*_FILE, "header.*", "top", "stop"), refused)
 
 

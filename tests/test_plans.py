@@ -72,6 +72,7 @@ def test_a_cover_is_planned_by_the_pass_that_writes_its_masks(spark, settings, b
         (service.flood_tiles, 23),
         (scenarios.flood_fractions, 20),
         (probes.point_sample, 6),
+        (ingest.ingest_zoomed, 36),
     ],
 )
 def test_the_main_questions_take_few_jobs(spark, awkward, query, most_jobs):
