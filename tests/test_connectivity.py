@@ -1,7 +1,6 @@
 """Bodies of water, hollows and voids that span many tiles, and graphs too large for one task."""
 
 import json
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
+from spate import runtime
 from spate.kernels.graph import label
 from spate.operators import bodies, flats, graph
 from spate.operators.columns import small_table
@@ -17,7 +17,7 @@ from spate.operators.drainage import heights_above_drainage
 from spate.operators.hollows import find_hollows
 from spate.operators.overtopping import sheltered_cells
 from spate.operators.voids import fill_voids
-from spate.runtime import shared_folder, temporary_settings
+from spate.runtime import temporary_settings, unique_name
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import FLOODS, GRID, cells_of, layer_of, rectangle, zones_of
@@ -38,14 +38,10 @@ def many_stretches(spark, monkeypatch):
 
 
 @pytest.fixture
-def new_tables(spark):
-    """A function that counts the tables which graph passes have left in the shared folder since the test began."""
-
-    def tables():
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("graph-*/**/_SUCCESS"))
-
-    before = tables()
-    return lambda: len(tables() - before)
+def new_tables(tmp_path, monkeypatch):
+    """A function that counts the tables which graph passes have left, in a folder that no other session writes to."""
+    monkeypatch.setattr(runtime, "work_folder", lambda spark, kind: f"{tmp_path}/{kind}-{unique_name()}")
+    return lambda: len(list(tmp_path.glob("graph-*/**/_SUCCESS")))
 
 
 @settings(max_examples=300, deadline=None, database=None)
