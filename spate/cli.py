@@ -23,6 +23,7 @@ from spate.runtime import start_session, unique_name
 from spate.sources import schemas
 from spate.sources.buckets import write_buckets
 from spate.sources.catalog import Catalog, open_layers
+from spate.sources.dataset import Dataset
 from spate.sources.logs import Landing
 from spate.streaming import answers, layers
 
@@ -119,8 +120,9 @@ def publish(spark: SparkSession, catalog: str, output: str) -> None:
 def bucket(spark: SparkSession, catalog: str, output: str, *, base_layer: str, map_layer: str) -> None:
     """Store bucketed copies of both layers, which lookups do not shuffle; a dataset's own folder is the place."""
     source = open_layers(spark, catalog)
-    write_buckets(source.layer(base_layer), f"{output}/{base_layer}_buckets")
-    write_buckets(source.pyramid(map_layer), f"{output}/{map_layer}_buckets")
+    for name, read in (base_layer, source.layer), (map_layer, source.pyramid):
+        stamp = source.stamp(name) if isinstance(source, Dataset) else None
+        write_buckets(read(name), f"{output}/{name}_buckets", stamp=stamp)
 
 
 def attributes(spark: SparkSession, catalog: str) -> None:

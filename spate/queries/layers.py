@@ -16,6 +16,7 @@ from spate.plans import updates
 from spate.plans.ingest import extend_pyramid
 from spate.queries.inputs import FINEST_ZOOM, Inputs
 from spate.sources import attributes, schemas
+from spate.sources.buckets import lookup_layer
 from spate.sources.catalog import Catalog
 from spate.sources.dataset import BASE_LAYER, MAP_LAYER
 from spate.sources.files import Folder
@@ -66,7 +67,7 @@ def tile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The whole elevation tile and its rectangle for every tile key that was viewed."""
     data = Inputs(spark, folder)
     keys = data.table("tile_views").where(has_map_key()).select(*MAP_KEY).distinct()
-    fetched = tiles.fetch_tiles(keys, data.for_lookups(MAP_LAYER))
+    fetched = tiles.fetch_tiles(keys, lookup_layer(data, MAP_LAYER))
     return fetched.select(*MAP_KEY, *Extent._fields, "valid_cells", "cells")
 
 

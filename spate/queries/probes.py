@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spate.grid import CELL_KEY, TILE_KEY, has_map_zoom
 from spate.operators import containment, points, refuge, usage
 from spate.queries.inputs import LEVEL_ID, Inputs
+from spate.sources.buckets import lookup_layer
 from spate.sources.dataset import BASE_LAYER
 
 
@@ -20,7 +21,7 @@ def point_to_cell(spark: SparkSession, folder: str) -> DataFrame:
 def point_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The ground and the water depth under every probe, on the measuring layer."""
     data = Inputs(spark, folder)
-    sampled = points.sample(data.table("point_probes").dropDuplicates(["probe_id"]), data.for_lookups(BASE_LAYER))
+    sampled = points.sample(data.table("point_probes").dropDuplicates(["probe_id"]), lookup_layer(data, BASE_LAYER))
     return points.with_depth(sampled).select("probe_id", *CELL_KEY, "elevation", "depth")
 
 

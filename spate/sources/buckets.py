@@ -7,7 +7,7 @@ written: blocks are dealt to buckets by their parcel, and each later join moves
 ::
 
     blocks/*.parquet     one file per bucket
-    layer.json           the grid, the bounds and the number of buckets; written last
+    layer.json           the grid, the bounds, the number of buckets and the source's stamp; written last
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from spate.functions.summary import with_summary
 from spate.grid import BLOCK_KEY, Grid
 from spate.layer import PARCEL_KEY, Layer, parcel_key
 from spate.pruning import BlockBounds
-from spate.runtime import shuffle_partitions, unique_name
+from spate.runtime import shared_folder, shuffle_partitions, unique_name
+from spate.sources.dataset import MAP_LAYER, Dataset
 from spate.sources.files import Folder, exists
 
 _DESCRIPTION = "layer.json"
@@ -79,10 +80,36 @@ class BucketedLayer(Layer):
         return [row.parcel for row in largest[1:] if row.size > max(largest[0].size / self.buckets, _FEWEST_HOT_ROWS)]
 
 
-def write_buckets(layer: Layer, folder: str, buckets: int | None = None) -> BucketedLayer:
+def lookup_layer(dataset: Dataset, name: str) -> Layer:
+    """A dataset's layer as it is now, in a form that lookups all over it do not shuffle.
+
+    That is the dataset's bucketed copy, unless the table it was made from has changed since. Otherwise a
+    table that is too large to broadcast is bucketed in the shared folder, once for each state of its files.
+    """
+    spark, stored = dataset.spark, f"{dataset.folder}/{name}_buckets"
+    if has_buckets(spark, stored):
+        copied = _description(Folder.at(spark, stored)).get("stamp")
+        if copied is None or dataset.stamp(name) in (copied, None):
+            return open_buckets(spark, stored)
+    read = dataset.pyramid if name == MAP_LAYER else dataset.layer
+    if (layer := read(name)).fits_broadcast:
+        return layer
+
+    # Each attempt has a folder of its own, so runs that were stopped or that start together do not meet.
+    source = f"{dataset.folder} {name} {dataset.stamp(name)}"
+    attempts = Folder.at(spark, shared_folder(spark)) / f"buckets-{_digest(source)}"
+    for attempt in sorted((attempts / entry.base_name).uri for entry in attempts.entries()):
+        if has_buckets(spark, attempt):
+            return open_buckets(spark, attempt)
+    # The files are listed again, so that a copy is never older than its stamp.
+    return write_buckets(read(name), (attempts / unique_name()).uri)
+
+
+def write_buckets(layer: Layer, folder: str, buckets: int | None = None, stamp: str | None = None) -> BucketedLayer:
     """Store a layer, or a whole pyramid, in an empty folder. It is a copy, which later changes do not reach.
 
-    By default there is a bucket for every task, or more if they would hold over 512 MB each.
+    By default there is a bucket for every task, or more if they would hold over 512 MB each. With the
+    :meth:`Dataset.stamp` of the layer's table, :func:`lookup_layer` can tell when the copy is out of date.
     """
     spark, target = layer.spark, Folder.at(layer.spark, folder)
     target.require_empty()
@@ -105,6 +132,7 @@ def write_buckets(layer: Layer, folder: str, buckets: int | None = None) -> Buck
         "buckets": buckets,
         "grid": None if layer.is_pyramid else astuple(layer.grid),
         "bounds": layer.bounds,
+        "stamp": stamp,
     }
     target.publish(_DESCRIPTION, json.dumps(description).encode())
     return BucketedLayer(layer.grid, spark.table(table), layer.bounds, buckets)
@@ -121,9 +149,9 @@ def open_buckets(spark: SparkSession, folder: str) -> BucketedLayer:
     Spark knows buckets only through its table catalog, so the files are declared there as an external table.
     """
     source = Folder.at(spark, folder)
-    description = json.loads(source.read(_DESCRIPTION))
+    description = _description(source)
     key, buckets = ", ".join(description["key"]), description["buckets"]
-    table = f"{description['table']}_{blake2b(source.uri.encode(), digest_size=8).hexdigest()}"
+    table = f"{description['table']}_{_digest(source.uri)}"
     location = (source / "blocks").uri.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({description['schema']}) USING parquet"
@@ -133,6 +161,14 @@ def open_buckets(spark: SparkSession, folder: str) -> BucketedLayer:
     return BucketedLayer(grid, spark.table(table), [BlockBounds(*box) for box in description["bounds"]], buckets)
 
 
+def _description(folder: Folder) -> dict:
+    return json.loads(folder.read(_DESCRIPTION))
+
+
+def _digest(text: str) -> str:
+    return blake2b(text.encode(), digest_size=8).hexdigest()
+
+
 def _parcel_hash(key: list[str]) -> Column:
     """One number per parcel, from a row's block key; rows without one have a number too."""
     return F.xxhash64(*[F.col(name).cast("int") for name in key[:-2]], *parcel_key().values())

@@ -3,7 +3,7 @@
 ==================  ====================================================================
 ``layer_grids``     the grid of each stored layer and zoom
 ``<name>_blocks``   the blocks of the layer ``name``; ``base`` measures and ``map`` draws
-``<name>_buckets``  optional: a bucketed copy of that layer, which lookups then use
+``<name>_buckets``  optional: a bucketed copy of that layer, used while it is current
 ``dem_files``       an archive of GeoTIFF files, under ``native/`` and ``mercator/``
 ``survey_sheets``   newer elevation grids as delivered
 ``zones``           saved areas of interest, as GeoJSON text
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from spate.functions.projection import MERCATOR
 from spate.grid import Grid
 from spate.layer import Layer
+from spate.runtime import observe
 from spate.sources import schemas
+from spate.sources.files import exists
 
 BASE_LAYER = "base"
 MAP_LAYER = "map"
@@ -82,6 +84,18 @@ class Dataset:
         blocks = self.spark.read.schema(schemas.BLOCKS).parquet(self.path(f"{name}_blocks"))
         return blocks.select(F.lit(zoom).alias("zoom"), "*")
 
+    def stamp(self, name: str) -> str | None:
+        """A digest of the names, sizes and times of a layer's files and of the grids'; None if it has no table.
+
+        It changes when a file is added, removed or rewritten, and not when the dataset is moved. No file is opened.
+        """
+        if not exists(self.spark, blocks := self.path(f"{name}_blocks")):
+            return None
+        paths = [blocks, grids] if exists(self.spark, grids := self.path("layer_grids")) else [blocks]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        hashes = files.selectExpr("xxhash64(substring_index(path, '/', -1), length, modificationTime) AS hash")
+        return str(observe(hashes, F.sum(F.col("hash").cast("decimal(20)"))))
+
     def layer(self, name: str = BASE_LAYER, zoom: int = 0) -> Layer:
         """One layer at one zoom."""
         return Layer(self.grid(name, zoom), self.blocks(name).where(f"zoom = {zoom:d}").drop("zoom"))

@@ -3,13 +3,15 @@
 import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from spate import cli
 from spate.operators.cover import Cover
 from spate.queries import layers, probes
-from spate.sources.buckets import open_buckets, write_buckets
+from spate.sources.buckets import lookup_layer, open_buckets, write_buckets
 from spate.sources.dataset import Dataset
+from spate.sources.files import Folder
 from tests.support.executed import executed, jobs_of, moved_blocks
 from tests.support.frames import GRID, layer_of, rectangle, zones_of
 
@@ -29,6 +31,20 @@ def folder(spark, tmp_path_factory):
     return str(shutil.copytree(root / "written", root / "it's moved"))
 
 
+@pytest.fixture
+def tables(awkward, tmp_path):
+    """A dataset that a test may change."""
+    return shutil.copytree(awkward.folder, tmp_path / "tables")
+
+
+def _looked_up(spark, tables):
+    return lookup_layer(Dataset(spark, str(tables)), "base").rows
+
+
+def _keep_blocks(tables, count):
+    pq.write_table(pq.read_table(tables / "base_blocks.parquet")[:count], tables / "base_blocks.parquet")
+
+
 @pytest.mark.parametrize("query", [probes.point_sample, layers.tile_lookup])
 def test_no_exchange_carries_cells_into_a_lookup(spark, awkward, no_broadcasts, query):
     rows, steps = executed(query(spark, awkward.folder).selectExpr("hash(*)"))
@@ -48,6 +64,35 @@ def test_a_dataset_with_bucketed_copies_is_not_bucketed_again(spark, awkward, no
         cli.main(["bucket", dataset, dataset])
 
 
+def test_a_stored_copy_serves_until_its_table_changes(spark, no_broadcasts, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda name: spark)
+    cli.main(["bucket", str(tables), str(tables)])
+    moved = shutil.copytree(tables, tmp_path / "moved")
+    alone = shutil.copytree(tables / "base_buckets", tmp_path / "alone" / "base_buckets").parent
+    for dataset in moved, alone:
+        assert f"{dataset}/base_buckets/" in _looked_up(spark, dataset).inputFiles()[0]
+    _keep_blocks(moved, 3)
+    assert _looked_up(spark, moved).count() == 3
+
+
+def test_a_plain_table_is_bucketed_once_for_each_state_of_its_files(spark, no_broadcasts, tables):
+    first = sorted(_looked_up(spark, tables).inputFiles())
+    assert first and sorted(_looked_up(spark, tables).inputFiles()) == first
+    _keep_blocks(tables, 3)
+    assert _looked_up(spark, tables).count() == 3
+
+
+def test_a_copy_that_was_not_finished_is_passed_over(spark, no_broadcasts, tables, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    _keep_blocks(tables, 3)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "publish", stop)
+        _looked_up(spark, tables)
+    assert _looked_up(spark, tables).count() == 3
+
+
 def test_shapes_meet_a_bucketed_layer_in_place(spark, no_broadcasts, folder):
     layer = open_buckets(spark, folder)
     rows, steps = executed(Cover.of_zones(zones_of(spark, [[[rectangle(-300, 40, 100, 290)]]]), layer).extremes())
