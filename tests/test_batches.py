@@ -7,8 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spate.functions import masks
-from spate.operators.mosaic import stitch
+from spate.operators.mosaic import newest_first, stitch
+from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
+from spate.sources import schemas
+from spate.sources.journal import Journal
+from spate.sources.logs import Landing
+from spate.streaming.runner import run_batches
+from tests.support.frames import GRID
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 MOST_BYTES = 3 * 2**20
@@ -40,6 +46,15 @@ def level_blocks(session, count: int, height: float):
     return session.range(count, numPartitions=1).selectExpr(*columns)
 
 
+def level_sheets(session, count: int, height: float):
+    """A row of sheets that each cover one block."""
+    return session.range(count, numPartitions=1).selectExpr(
+        f"""inline(array(cast(struct(
+            id, NULL, 4269, id / 2, 0, 1 / 16, 1 / 16, 8, 8, 'float32', NULL, array_repeat({height}, 64)
+        ) AS struct<{schemas.SHEETS}>)))"""
+    )
+
+
 def test_patches_are_stitched_a_few_at_a_time(session):
     patches = level_blocks(session, 700, 2.0).union(level_blocks(session, 700, 1.0))
     patches = patches.withColumns({"source": F.expr("cells[0]"), "mask": masks.full()})
@@ -65,3 +80,15 @@ def test_a_lower_batch_limit_is_kept_and_a_larger_row_travels_whole(session):
     sizes = map_rows(level_blocks(session, 3, 1.0), lambda cells: [(len(cells),)], ["cells"], "size int")
     assert sizes.collect() == [(1024,)] * 3
     assert session.conf.get(BATCH_LIMIT) == "1k"
+
+
+def test_streamed_sheets_are_stitched_a_few_at_a_time(session, tmp_path):
+    landing, stitched = Landing(str(tmp_path / "in")), []
+    level_sheets(session, 700, 5.0).write.parquet(landing.folder)
+
+    def handle(sheets, entry, number):
+        blocks = stitch(sheet_patches(sheets, GRID), newest_first())
+        stitched.extend(blocks.selectExpr("block_col", "array_distinct(cells)").collect())
+
+    run_batches(landing.stream(session, schemas.SHEETS), Journal(session, str(tmp_path / "out")), handle, None)
+    assert sorted(stitched) == [(col, [5.0]) for col in range(700)]
