@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spate.functions import masks
-from spate.operators.mosaic import newest_first, stitch
+from spate.operators.mosaic import dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
 from spate.sources import schemas
@@ -92,3 +92,15 @@ def test_streamed_sheets_are_stitched_a_few_at_a_time(session, tmp_path):
 
     run_batches(landing.stream(session, schemas.SHEETS), Journal(session, str(tmp_path / "out")), handle, None)
     assert sorted(stitched) == [(col, [5.0]) for col in range(700)]
+
+
+def test_the_sources_of_a_block_count_towards_its_batch(session):
+    patches = session.range(120 * 32, numPartitions=1).selectExpr(
+        "id DIV 32 AS block_col",
+        "0L AS block_row",
+        "lpad(string(id), 1000, '0') AS file_path",
+        "transform(sequence(0, 31), line -> if(line = id % 32, -1, 0)) AS mask",
+        "array_repeat(1D, 1024) AS cells",
+    )
+    blocks = stitch(patches.withColumn("source", dated_source("0", file_path="file_path")), newest_first())
+    assert blocks.selectExpr("size(sources)").collect() == [(32,)] * 120
