@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spate.functions import masks
+from spate.kernels import tiff
+from spate.operators.cells import valid_cells
 from spate.operators.mosaic import dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
 from spate.sources import schemas
+from spate.sources.files import Folder, list_files
+from spate.sources.geotiff import read_delivery
 from spate.sources.journal import Journal
 from spate.sources.logs import Landing
 from spate.streaming.runner import run_batches
@@ -104,3 +108,10 @@ def test_the_sources_of_a_block_count_towards_its_batch(session):
     )
     blocks = stitch(patches.withColumn("source", dated_source("0", file_path="file_path")), newest_first())
     assert blocks.selectExpr("size(sources)").collect() == [(32,)] * 120
+
+
+def test_a_large_file_is_resampled_a_few_blocks_at_a_time(session, tmp_path):
+    folder = Folder.at(session, str(tmp_path))
+    folder.write("plain.tif", tiff.encode(np.full((1024, 1024), 7, np.float32), GRID, 0, 0))
+    patches = read_delivery(list_files(session, folder), folder, GRID.epsg).patches(GRID)
+    assert valid_cells(patches).where("elevation = 7").count() == 1024 * 1024
