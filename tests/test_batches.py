@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from spate.functions import masks
 from spate.kernels import tiff
+from spate.layer import Layer
 from spate.operators.cells import valid_cells
 from spate.operators.mosaic import dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
+from spate.plans.updates import merge_patches
 from spate.sources import schemas
+from spate.sources.catalog import Catalog
 from spate.sources.files import Folder, list_files
 from spate.sources.geotiff import read_delivery
 from spate.sources.journal import Journal
@@ -115,3 +118,12 @@ def test_a_large_file_is_resampled_a_few_blocks_at_a_time(session, tmp_path):
     folder.write("plain.tif", tiff.encode(np.full((1024, 1024), 7, np.float32), GRID, 0, 0))
     patches = read_delivery(list_files(session, folder), folder, GRID.epsg).patches(GRID)
     assert valid_cells(patches).where("elevation = 7").count() == 1024 * 1024
+
+
+def test_stored_blocks_are_merged_a_few_at_a_time(session, tmp_path):
+    catalog = Catalog(session, str(tmp_path))
+    catalog.write_layer("base", Layer(GRID, level_blocks(session, 500, 1.0)))
+    patches = level_blocks(session, 400, 2.0).withColumns({"source": dated_source("0", "1"), "mask": masks.full()})
+    merge_patches(catalog, "base", patches)
+    merged = catalog.layer("base").blocks.selectExpr("block_col", "array_distinct(cells)")
+    assert sorted(merged.collect()) == [(col, [2.0 if col < 400 else 1.0]) for col in range(500)]
