@@ -10,10 +10,11 @@ from spate.functions import masks
 from spate.kernels import tiff
 from spate.layer import Layer
 from spate.operators.cells import valid_cells
+from spate.operators.differences import changed_tiles
 from spate.operators.mosaic import dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
-from spate.plans.updates import merge_patches
+from spate.plans.updates import merge_patches, merge_sheets
 from spate.sources import schemas
 from spate.sources.catalog import Catalog
 from spate.sources.files import Folder, list_files
@@ -127,3 +128,12 @@ def test_stored_blocks_are_merged_a_few_at_a_time(session, tmp_path):
     merge_patches(catalog, "base", patches)
     merged = catalog.layer("base").blocks.selectExpr("block_col", "array_distinct(cells)")
     assert sorted(merged.collect()) == [(col, [2.0 if col < 400 else 1.0]) for col in range(500)]
+
+
+def test_the_changes_of_a_large_survey_are_made_a_few_blocks_at_a_time(session, tmp_path):
+    catalog = Catalog(session, str(tmp_path / "catalog"))
+    catalog.write_layer("base", Layer(GRID, level_blocks(session, 100, 1.0)))
+    before = catalog.version("base")
+    merge_sheets(catalog, "base", level_sheets(session, 500, 2.0), str(tmp_path / "refused"))
+    changes = changed_tiles(*catalog.rewritten_since("base", before))
+    assert changes.selectExpr("sum(raised_cells)", "sum(added_cells)").first() == (100 * 1024, 400 * 1024)
