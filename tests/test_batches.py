@@ -11,6 +11,7 @@ from spate.kernels import tiff
 from spate.layer import Layer
 from spate.operators.cells import valid_cells
 from spate.operators.differences import changed_tiles
+from spate.operators.hollows import with_surface
 from spate.operators.mosaic import dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
@@ -137,3 +138,8 @@ def test_the_changes_of_a_large_survey_are_made_a_few_blocks_at_a_time(session,
     merge_sheets(catalog, "base", level_sheets(session, 500, 2.0), str(tmp_path / "refused"))
     changes = changed_tiles(*catalog.rewritten_since("base", before))
     assert changes.selectExpr("sum(raised_cells)", "sum(added_cells)").first() == (100 * 1024, 400 * 1024)
+
+
+def test_hollows_are_filled_a_few_squares_at_a_time(session):
+    filled = with_surface(level_blocks(session, 300, 3.0), square_blocks=2)
+    assert filled.selectExpr("array_distinct(surface)").collect() == [([3.0],)] * 300
