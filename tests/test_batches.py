@@ -12,7 +12,7 @@ from spate.layer import Layer
 from spate.operators.cells import valid_cells
 from spate.operators.differences import changed_tiles
 from spate.operators.hollows import with_surface
-from spate.operators.mosaic import dated_source, newest_first, stitch
+from spate.operators.mosaic import cell_provenance, dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
 from spate.operators.tasks import map_rows
 from spate.plans.updates import merge_patches, merge_sheets
@@ -143,3 +143,9 @@ def test_the_changes_of_a_large_survey_are_made_a_few_blocks_at_a_time(session,
 def test_hollows_are_filled_a_few_squares_at_a_time(session):
     filled = with_surface(level_blocks(session, 300, 3.0), square_blocks=2)
     assert filled.selectExpr("array_distinct(surface)").collect() == [([3.0],)] * 300
+
+
+def test_provenance_is_folded_a_few_blocks_at_a_time(session):
+    patches = level_blocks(session, 300, 4.0).withColumn("sheet_id", F.expr("explode(array(9L, 8L, 7L))"))
+    cells = cell_provenance(patches, "sheet_id").groupBy("sources", "sheet_id", "elevation").count()
+    assert cells.collect() == [(3, 7, 4.0, 300 * 1024)]
