@@ -18,8 +18,8 @@ from spate.operators.tasks import map_rows
 from spate.plans.updates import merge_patches, merge_sheets
 from spate.sources import schemas
 from spate.sources.catalog import Catalog
-from spate.sources.files import Folder, list_files
-from spate.sources.geotiff import read_delivery
+from spate.sources.files import Folder, list_files, write_files
+from spate.sources.geotiff import decode_files, read_delivery
 from spate.sources.journal import Journal
 from spate.sources.logs import Landing
 from spate.streaming.runner import run_batches
@@ -149,3 +149,11 @@ def test_provenance_is_folded_a_few_blocks_at_a_time(session):
     patches = level_blocks(session, 300, 4.0).withColumn("sheet_id", F.expr("explode(array(9L, 8L, 7L))"))
     cells = cell_provenance(patches, "sheet_id").groupBy("sources", "sheet_id", "elevation").count()
     assert cells.collect() == [(3, 7, 4.0, 300 * 1024)]
+
+
+def test_files_are_written_and_decoded_a_few_at_a_time(session, tmp_path):
+    content = tiff.encode(np.random.default_rng(0).random((128, 128), np.float32), GRID, 0, 0)
+    files = session.range(100, numPartitions=1).selectExpr("concat(id, '.tif') AS file_path")
+    folder = Folder.at(session, str(tmp_path))
+    decoded = decode_files(write_files(files.withColumn("file_bytes", F.lit(content)), folder), folder, with_bytes=True)
+    assert decoded.select("valid_cells", "file_bytes").collect() == [(128 * 128, content)] * 100
