@@ -1,5 +1,6 @@
 """What a Python worker holds at once does not depend on how many rows its task has."""
 
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -115,6 +116,30 @@ def test_the_sources_of_a_block_count_towards_its_batch(session):
     assert blocks.selectExpr("size(sources)").collect() == [(32,)] * 120
 
 
+def test_a_large_folder_is_listed_a_few_files_at_a_time(session, tmp_path, monkeypatch):
+    def traced(rows, kernel, *columns):
+        def run(path):
+            tracemalloc.start()
+            listed = iter(kernel(path))
+            first, held = next(listed), tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            if held > 50_000:
+                raise ValueError(f"A listing holds {held} bytes.")
+            yield from (first, *listed)
+
+        return map_rows(rows, run, *columns)
+
+    sizes = {f"{number}.tif": number % 3 for number in range(3000)} | {".hidden": 1, "_east/a.tif": 2}
+    folder = Folder.at(session, str(tmp_path))
+    for name, size in sizes.items():
+        folder.write(name, bytes(size))
+    (tmp_path / "link.tif").symlink_to("2.tif")
+    (tmp_path / "dangling.tif").symlink_to("lost.tif")
+    monkeypatch.setattr("spate.sources.files.map_rows", traced)
+    listed = list_files(session, folder).select("file_path", "size").collect()
+    assert sorted(listed) == sorted([*sizes.items(), ("link.tif", 2)])
+
+
 def test_a_large_file_is_resampled_a_few_blocks_at_a_time(session, tmp_path):
     folder = Folder.at(session, str(tmp_path))
     folder.write("plain.tif", tiff.encode(np.full((1024, 1024), 7, np.float32), GRID, 0, 0))
