@@ -11,13 +11,14 @@ ground are solved by themselves, and only what happens at their borders goes bet
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.grid import BLOCK
+from spate.grid import BLOCK, BLOCK_KEY
 from spate.kernels.blocks import cell_position_sql
 from spate.kernels.flow import Slopes, Square, accumulate, with_ring
 from spate.kernels.graph import to_roots
@@ -27,10 +28,13 @@ from spate.operators.hollows import with_surface
 from spate.operators.neighbourhoods import SQUARE_KEY, Squares, in_square
 from spate.operators.skew import lookup
 from spate.operators.tasks import map_rows
-from spate.runtime import materialize
+from spate.runtime import materialize, observe, shuffle_partitions, temporary_settings
 
 STREAM_CELLS = 1000
 
+# A square is one row of several megabytes, and a task keeps up to a hundred rows of a checkpoint on the heap.
+_BLOCKS_PER_TASK = 2**13
+
 
 def heights_above_drainage(blocks: DataFrame, stream_cells: int = STREAM_CELLS, square_blocks: int = 16) -> DataFrame:
     """Per valid cell: its ``upstream_cells``, itself included, and its channel and its height ``above_channel``.
@@ -56,7 +60,8 @@ def heights_above_drainage(blocks: DataFrame, stream_cells: int = STREAM_CELLS,
         cells = np.flatnonzero(square.is_own & ~np.isnan(heights))
         return square.ids(cells), upstream[cells], channel[ends[cells]], heights[cells] - datum[ends[cells]]
 
-    flows = _flows(blocks, square_blocks)
+    with temporary_settings(blocks.sparkSession, {"spark.sql.shuffle.partitions": _tasks(blocks, square_blocks)}):
+        flows = _flows(blocks, square_blocks)
     borders = materialize(_per_cell(flows, side, _cross_borders, "node bigint, onward bigint, total bigint"))
     exits = borders.where("total > 0")
     entries = exits.groupBy("node").agg(F.sum("total").alias("total"))
@@ -78,6 +83,13 @@ def heights_above_drainage(blocks: DataFrame, stream_cells: int = STREAM_CELLS,
     return cells.selectExpr(*position("cell"), "upstream_cells", *position("channel"), "above_channel")
 
 
+def _tasks(blocks: DataFrame, square_blocks: int) -> int:
+    """Enough tasks for each to get a bounded area of squares, and no fewer than the session asks for."""
+    squares = blocks.select(F.xxhash64(*[F.floor(F.col(key) / square_blocks) for key in BLOCK_KEY]).alias("square"))
+    area = observe(squares, F.approx_count_distinct("square")) * square_blocks**2
+    return max(shuffle_partitions(blocks.sparkSession), math.ceil(area / _BLOCKS_PER_TASK))
+
+
 def _flows(blocks: DataFrame, square_blocks: int) -> DataFrame:
     """Per square: the ``heights`` of its cells, and the cell ``onward`` of each."""
     squares, side = Squares(square_blocks, halo=1), square_blocks * BLOCK

@@ -73,12 +73,14 @@ class Squares:
         """
         block = f"struct(block_col, block_row, {', '.join(content) or 'cells'}) AS block"
         seen = self.scatter(blocks).selectExpr(*by, *SQUARE_KEY, block, f"{self.is_within(0)} AS is_own")
+        # Spark groups a collated key by sorting, a square at a time. By hashing, a task keeps 128 on the heap, twice.
+        by_sorting = F.collate(F.col("square_col").cast("string"), "UTF8_LCASE").alias("by_sorting")
         return (
             spread(seen, *by, *SQUARE_KEY)
-            .groupBy(*by, *SQUARE_KEY)
+            .groupBy(*by, *SQUARE_KEY, by_sorting)
             .agg(F.collect_list("block").alias("blocks"), F.bool_or("is_own").alias("has_ground"))
             .where("has_ground")
-            .drop("has_ground")
+            .drop("has_ground", "by_sorting")
         )
 
     def assemble(self, square_col: int, square_row: int, blocks: list[tuple]) -> Raster:
