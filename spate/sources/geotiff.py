@@ -57,11 +57,12 @@ class Delivery(NamedTuple):
         def resample(units: Iterator[tuple]) -> Iterator[tuple]:
             for (path, top, stop, left, right), own in groupby(units, itemgetter(0)):
                 with folder.open(path) as stream:
-                    rows = tiff.TiffReader(stream, stream.size()).bands(top, stop, WINDOW_SIDE, left, right)
+                    reader = tiff.TiffReader(stream, stream.size())
+                    rows = reader.bands(top, stop, WINDOW_SIDE, left, right)
                     for window_row, same_row in groupby(own, itemgetter(1)):
                         samples = next(found for row, found in rows if row == window_row)
                         for _, _, window_col, header, target, modified in same_row:
-                            window = samples[:, window_col - left :][:, : WINDOW_SIDE + 1]
+                            window = reader.heights(samples[:, window_col - left :][:, : WINDOW_SIDE + 1])
                             for patch in window_patches(grid, header, Raster(window_col, window_row, window), target):
                                 yield path, modified, *patch
 

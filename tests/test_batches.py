@@ -11,11 +11,12 @@ from spate.functions import masks
 from spate.kernels import tiff
 from spate.layer import Layer
 from spate.operators.cells import valid_cells
+from spate.operators.columns import small_table
 from spate.operators.differences import changed_tiles
 from spate.operators.hollows import with_surface
 from spate.operators.mosaic import cell_provenance, dated_source, newest_first, stitch
 from spate.operators.sheets import sheet_patches
-from spate.operators.tasks import map_rows
+from spate.operators.tasks import map_partitions, map_rows
 from spate.plans.updates import merge_patches, merge_sheets
 from spate.sources import schemas
 from spate.sources.catalog import Catalog
@@ -23,6 +24,7 @@ from spate.sources.files import Folder, list_files, write_files
 from spate.sources.geotiff import decode_files, read_delivery
 from spate.sources.journal import Journal
 from spate.sources.logs import Landing
+from spate.sources.replay import unpack_files
 from spate.streaming.runner import run_batches
 from tests.support.frames import GRID
 
@@ -147,6 +149,39 @@ def test_a_large_file_is_resampled_a_few_blocks_at_a_time(session, tmp_path):
     assert valid_cells(patches).where("elevation = 7").count() == 1024 * 1024
 
 
+def test_a_wide_file_is_resampled_without_copies_of_its_bands(session, tmp_path, monkeypatch):
+    def traced(rows, kernel, schema):
+        def run(units):
+            tracemalloc.start()
+            for patch in kernel(units):
+                yield patch[0], int(np.count_nonzero(patch[-1] == 7))
+            held = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            yield "held", held
+
+        return map_partitions(rows, run, "name string, amount bigint")
+
+    folder, samples = Folder.at(session, str(tmp_path)), np.full((600, 16384), 7, np.float32)
+    folder.write("wide.tif", tiff.encode(samples, GRID, -8192, 0))
+    monkeypatch.setattr("spate.sources.geotiff.map_partitions", traced)
+    found = read_delivery(list_files(session, folder), folder, GRID.epsg).patches(GRID)
+    totals = dict(found.groupBy("name").sum("amount").collect())
+    assert totals["wide.tif"] == samples.size
+    assert totals["held"] < 3 * samples[:257].nbytes
+
+
+def test_a_large_archived_file_is_unpacked_a_piece_at_a_time(session, tmp_path, monkeypatch):
+    frame, sent = type(session.range(0)), []
+    map_in_arrow = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *step: sent.append(rows) or map_in_arrow(rows, *step))
+    sizes = 0, 1, 2**20 - 1, 2**20, 2**20 + 1, 9 * 2**20 + 5
+    files = {f"deep/{size}.tif": np.random.default_rng(size).bytes(size) for size in sizes}
+    archive = small_table(session, sorted([*files.items()] * 2), "file_path string, file_bytes binary")
+    assert unpack_files(archive, str(tmp_path)) == 2 * len(files)
+    assert all((tmp_path / path).read_bytes() == content for path, content in files.items())
+    assert max(rows.selectExpr("max(length(file_bytes))").first()[0] for rows in sent) <= MOST_BYTES
+
+
 def test_stored_blocks_are_merged_a_few_at_a_time(session, tmp_path):
     catalog = Catalog(session, str(tmp_path))
     catalog.write_layer("base", Layer(GRID, level_blocks(session, 500, 1.0)))

@@ -89,6 +89,17 @@ def test_lzw_round_trip(symbols, size):
     assert plain.startswith(expanded(packed[: len(packed) // 2]))
 
 
+@pytest.mark.parametrize("height", [0, -9999])
+def test_lzw_of_level_ground_is_expanded_in_little_memory(height):
+    plain = np.full(250_000, height, "f4").tobytes()
+    packed = lzw_compress(plain)
+    tracemalloc.start()
+    found, (_, peak) = expanded(packed), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == plain
+    assert peak < 4 * len(plain)
+
+
 def test_lzw_without_resets_and_with_an_undefined_code():
     def packed(codes):
         bits = "".join(format(code, f"0{min((258 + n).bit_length(), 12)}b") for n, code in enumerate(codes))
