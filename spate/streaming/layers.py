@@ -119,8 +119,11 @@ def track_ranges(
     """Merge arriving sheets into a stored layer, and keep the elevation range of each parsed zone current.
 
     A replaced height may have been the extreme, so ranges cannot just be widened. They are kept per
-    zone and tile: all are measured at the first start, and after that a batch measures anew only
-    the tiles it met, however large the zones on them are.
+    zone and tile: all are measured once, and after that a batch measures a zone anew only in the
+    tiles where it met a block under the zone's bounding box, however large the zone is.
+
+    A stream that keeps running may wait long for sheets, so it measures all zones at its first start.
+    One that only catches up does so after its first batch, which would outdate earlier ranges.
     """
     spark, table = catalog.spark, _tile_ranges(catalog.spark, folder)
 
@@ -129,16 +132,30 @@ def track_ranges(
         with table.journal.entry(number) as entry:
             table.upsert(ranges, entry, number)
 
-    def handle(sheets: DataFrame, entry: Folder, number: int) -> None:
-        met = merge_sheets(catalog, name, sheets, (entry / "refused").uri)
+    def is_measured() -> bool:
+        return table.journal.next_number() > 0
+
+    def measure_all() -> None:
+        measured = _ranges(Cover.of_zones(zones, catalog.layer(name)).with_tiles())
+        record(zones.select("zone_id").join(measured, "zone_id", "left").fillna(0, ["valid_cells", "patched_cells"]))
+
+    def measure_near(met: DataFrame) -> None:
         layer = catalog.layer(name)
         own_tile = layer.grid.tile_extent(*map(F.col, TILE_KEY))
         record(_ranges(Cover.of(zones_by_tile(zones, Layer(layer.grid, met)), _ZONE_TILE, layer, own_tile)))
 
-    if not table.journal.entries():
-        measured = _ranges(Cover.of_zones(zones, catalog.layer(name)).with_tiles())
-        record(zones.select("zone_id").join(measured, "zone_id", "left").fillna(0, ["valid_cells", "patched_cells"]))
+    def handle(sheets: DataFrame, entry: Folder, number: int) -> None:
+        met = merge_sheets(catalog, name, sheets, (entry / "refused").uri)
+        if is_measured():
+            measure_near(met)
+        else:
+            measure_all()
+
+    if every and not is_measured():
+        measure_all()
     run_batches(landing.stream(spark, schemas.SHEETS), Journal(spark, folder), handle, every)
+    if not is_measured():
+        measure_all()
     return current_ranges(spark, folder)
 
 
