stale_tiles: shuffle survey samples once for all zooms

Symptom: The query shuffled more than fourteen times as many bytes as its tables hold.
Evidence: At ten times sf0.1, 139 of 173 MB written were survey samples: sheets were freed of repeats five times, and their windows were dealt out as doubles once for each of four zooms.
Fix: Windows are cut once, their targets at all zooms are found from the headers alone, and each window is shuffled once with a bounded pack of targets, in the sample type it came in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1102 -> 724 s, shuffle 1.87 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2329 -> 1679 s, shuffle 11.04 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 0.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 170 -> 169 MB; with hot keys, at 1 GB of input CPU 986 -> 854 s, shuffle 2.44 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -11,7 +11,7 @@ One source may give several patches on a block, but never two heights for one ce
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,9 @@ from spate.kernels.blocks import Raster, elevations, pack_mask
 from spate.layer import Layer
 from spate.operators.columns import compute_once, each
 from spate.operators.neighbourhoods import SQUARE_KEY, Squares
-from spate.operators.skew import lookup, spread
+from spate.operators.skew import KeyCounts, lookup, spread, with_packs_of
 from spate.operators.tasks import map_rows
+from spate.runtime import materialize
 
 WINDOW_SIDE = 256
 
@@ -36,6 +37,7 @@ HEADER_COLUMNS = [field.split()[0] for field in HEADER.split(",")]
 TARGET_KEY = ["across", "down"]
 
 _TARGET_BITS = 9
+_TARGETS_PER_PACK = 16
 _NEAR_POLE = 89.9999
 # Tiles are numbered with 32-bit integers.
 _MOST_TILES = 2**31 - 2
@@ -56,20 +58,22 @@ def fits(grid: Grid) -> Column:
     return F.greatest(*map(F.abs, offsets)) < F.lit(float(_MOST_TILES)) * grid.tile_size
 
 
-def resample(windows: DataFrame, keys: list[str], grid: Grid, near: DataFrame | None = None) -> DataFrame:
+def resample(
+    windows: DataFrame, keys: list[str], grid: Grid | Sequence[int], near: DataFrame | None = None
+) -> DataFrame:
     """Patches, with the ``keys`` of their source, for the cells at whose centre a source has a height.
 
     Windows have a header, their ``window_col``, ``window_row`` and ``width``, and their ``samples``.
     With ``near``, the squares of the grid that hold none of those block keys are skipped.
+    In place of a grid there may be several zooms of the map; ``near`` and the patches then have a ``zoom``.
     """
+    if not isinstance(grid, Grid):
+        return _resample_zooms(windows, keys, grid, near)
 
     def kernel(header: tuple, window_col: int, window_row: int, target: tuple, width: int, samples: np.ndarray):
         return window_patches(grid, header, Raster(window_col, window_row, samples.reshape(-1, width)), target)
 
-    units = with_targets(windows, grid)
-    if near is not None:
-        squares = [f"{name} >> {_TARGET_BITS - BLOCK_BITS} AS {square}" for name, square in zip(BLOCK_KEY, TARGET_KEY)]
-        units = lookup(units, near.selectExpr(*squares).distinct(), TARGET_KEY, "left_semi", by=keys)
+    units = _only_near(with_targets(windows, grid), near, by=keys)
     inputs = ["header", "window_col", "window_row", "target", "width", "samples"]
     return map_rows(spread(units, *keys, "target"), kernel, inputs, PATCH, keys)
 
@@ -131,6 +135,38 @@ def warp(layer: Layer, grid: Grid) -> DataFrame:
     return map_rows(units, kernel, [*SQUARE_KEY, "blocks", "target"], PATCH)
 
 
+def _resample_zooms(windows: DataFrame, keys: list[str], zooms: Sequence[int], near: DataFrame | None) -> DataFrame:
+    """Targets are found from the headers alone, and samples are shuffled once for a whole pack of them."""
+
+    def kernel(header: tuple, window_col: int, window_row: int, targets: list[tuple], width: int, samples: np.ndarray):
+        window = Raster(window_col, window_row, samples.reshape(-1, width))
+        for zoom, target in targets:
+            for patch in window_patches(Grid.map(zoom), header, window, target):
+                yield zoom, *patch
+
+    windows = materialize(windows.withColumn("window_id", F.monotonically_increasing_id()))
+    at_zooms = windows.drop("samples").withColumn("zoom", F.explode(F.lit(list(zooms))))
+    targets = _only_near(with_targets(at_zooms, Grid.map(F.col("zoom"))), near, "zoom", by=["window_id"])
+    units = with_packs_of(
+        windows.withColumn("header", F.struct(*HEADER_COLUMNS)).drop(*HEADER_COLUMNS),
+        materialize(targets.select("window_id", "zoom", "target")),
+        ["window_id"],
+        (1, _TARGETS_PER_PACK),
+        by=["window_id"],
+        counts=(KeyCounts.at_most(1), None),
+    )
+    inputs = ["header", "window_col", "window_row", "members", "width", "samples"]
+    return map_rows(units, kernel, inputs, f"zoom int, {PATCH}", keys)
+
+
+def _only_near(units: DataFrame, near: DataFrame | None, *keys: str, by: list[str]) -> DataFrame:
+    """The units whose square holds a block of ``near`` with the same ``keys``; all of them without ``near``."""
+    if near is None:
+        return units
+    squares = [f"{name} >> {_TARGET_BITS - BLOCK_BITS} AS {square}" for name, square in zip(BLOCK_KEY, TARGET_KEY)]
+    return lookup(units, near.selectExpr(*keys, *squares).distinct(), [*keys, *TARGET_KEY], "left_semi", by=by)
+
+
 def _with_targets(rows: DataFrame, reach: Extent, epsg: Column, grid: Grid) -> DataFrame:
     """One row per ``target``: an inclusive cell range, within one square of ``grid``, that ``reach`` meets."""
     points = _in_system(reach.xmin, reach.ymax, epsg, grid), _in_system(reach.xmax, reach.ymin, epsg, grid)

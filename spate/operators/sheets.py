@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spate.functions.projection import GEOGRAPHIC, MERCATOR
 from spate.grid import Grid
@@ -65,9 +68,14 @@ def sheet_windows(sheets: DataFrame, side: int = WINDOW_SIDE, overlap: int = 1)
     return cut.withColumn("samples", _without_nodata("samples")).drop("nodata")
 
 
-def sheet_patches(sheets: DataFrame, grid: Grid, near: DataFrame | None = None) -> DataFrame:
-    """Usable sheets resampled onto ``grid``, or only ``near`` some blocks, with each patch's sheet as ``source``."""
-    patches = resample(sheet_windows(sheets), ["sheet_id", "surveyed_at"], grid, near)
+def sheet_patches(sheets: DataFrame, grid: Grid | Sequence[int], near: DataFrame | None = None) -> DataFrame:
+    """Usable sheets resampled onto ``grid``, or only ``near`` some blocks, with each patch's sheet as ``source``.
+
+    ``grid`` may be several zooms of the map, as in :func:`resample`. Samples travel in the type they came in.
+    """
+    as_delivered = F.col("samples").cast(ArrayType(sheets.schema["cells"].dataType.elementType))
+    windows = sheet_windows(sheets).withColumn("samples", as_delivered)
+    patches = resample(windows, ["sheet_id", "surveyed_at"], grid, near)
     return patches.withColumn("source", dated_source("unix_micros(surveyed_at)", sheet_id="sheet_id"))
 
 

@@ -112,13 +112,8 @@ def _survey_history(shapes: DataFrame, sheets: DataFrame, zooms: Sequence[int])
     """
     grid, block = Grid.map(F.col("zoom")), ["zoom", *BLOCK_KEY]
     shown = materialize(rasterize(shapes, ZONE_TILE, grid, grid.tile_extent(F.col("tile_x"), F.col("tile_y"))))
-    surveyed = [
-        sheet_patches(sheets, Grid.map(zoom), near=shown.where(F.col("zoom") == zoom)).selectExpr(
-            f"{zoom} AS zoom", *BLOCK_KEY, "sheet_id", "unix_micros(surveyed_at) AS time", "mask"
-        )
-        for zoom in zooms
-    ]
-    surveyed = materialize(reduce(DataFrame.union, surveyed))
+    patches = sheet_patches(sheets, zooms, near=shown)
+    surveyed = materialize(patches.selectExpr(*block, "sheet_id", "unix_micros(surveyed_at) AS time", "mask"))
     latest = materialize(first_claims(surveyed, block, [F.desc("time"), F.desc("sheet_id")]))
     claims = surveyed.selectExpr("*", "false AS is_latest").unionByName(latest.selectExpr("*", "true AS is_latest"))
     claims = claims.withColumnRenamed("mask", "claimed")

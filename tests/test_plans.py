@@ -110,6 +110,10 @@ def test_ingest_shuffles_elevations_once(all_plans):
     assert len(re.findall(r"\) Exchange\nInput .*\b(?:cells|samples)#", all_plans(ingest.ingest_base))) == 1
 
 
+def test_stale_tiles_shuffles_samples_once_for_all_zooms(all_plans):
+    assert len(re.findall(r"\) Exchange\nInput .*\bsamples#", all_plans(maps.stale_tiles))) == 1
+
+
 @pytest.mark.parametrize("query", [service.flood_tiles, scenarios.flood_fractions, probes.layer_agreement])
 def test_results_do_not_depend_on_broadcasts_or_partitions(spark, settings, awkward, query):
     usual = sorted(query(spark, awkward.folder).collect())
