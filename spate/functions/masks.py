stream_tile_cache: shuffle only the cells inside each zone

Symptom: Drawing the missing pictures shuffled many times more bytes than the map layer holds.
Evidence: At ten times sf0.1, the largest shuffle, 62 of 190 MB, regrouped blocks by zone and tile with a whole copy of 1,024 cells for every zone on a block, however little of it the zone covered.
Fix: Each block is cut down to the cells in the zone's mask before that shuffle, and laid out again in the task that draws. Other analyses of a flood's tiles share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1478 -> 1435 s, shuffle 2.09 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2802 -> 2462 s, shuffle 12.27 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1648 -> 1452 s, shuffle 2.00 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -49,6 +49,13 @@ def count(mask: str) -> Column:
     return F.expr(f"aggregate({mask}, 0L, (cells, bits) -> cells + {line_count('bits')})")
 
 
+def cells_in(mask: str, cells: str = "cells") -> Column:
+    """Only those cells of a block that are in a mask, valid or not, in the block's order."""
+    line = f"slice({cells}, line * {BLOCK} + 1, if(bits = 0, 0, {BLOCK}))"
+    chosen = f"flatten(transform({mask}, (bits, line) -> filter({line}, (z, bit) -> (bits >> bit) & 1 = 1)))"
+    return F.when(F.expr(mask) == full(), F.expr(cells)).otherwise(F.expr(chosen))
+
+
 def where(condition: str, cells: str = "cells") -> Column:
     """The mask of the valid cells of a block for whose elevation ``z`` a condition holds."""
     flags = f"transform({cells}, (z, place) -> if(abs(z) < double('inf') AND {condition}, shiftleft(1, place), 0))"

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spate.grid import BLOCK
+from spate.grid import BLOCK, BLOCK_CELLS
 
 _HALF = 2**31
 
@@ -58,6 +58,13 @@ def pack_mask(chosen: np.ndarray) -> np.ndarray:
     return np.packbits(chosen, bitorder="little").view("<i4")
 
 
+def fill_mask(mask: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """The 1,024 cells of a block from only those ``inside`` its mask; the others are NaN."""
+    cells = np.full(BLOCK_CELLS, np.nan)
+    cells[unpack_mask(mask)] = inside
+    return cells
+
+
 def assemble(blocks: Iterable[tuple], left: int, top: int, across: int, down: int) -> Raster:
     """Lay ``(block_col, block_row, cells)`` out in a rectangle given in blocks."""
     raster = Raster(left * BLOCK, top * BLOCK, np.full((down * BLOCK, across * BLOCK), np.nan))

@@ -8,11 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from spate.functions import masks
 from spate.grid import TILE_KEY
 from spate.kernels import tiff
-from spate.kernels.blocks import Raster, assemble_masked
+from spate.kernels.blocks import Raster, assemble_masked, fill_mask
 from spate.operators.columns import aggregates
 from spate.operators.cover import Cover
+from spate.operators.skew import spread
 from spate.operators.tasks import map_rows
 
 
@@ -29,7 +31,7 @@ def map_flood_tiles(
     names = [field.name for field in fields]
 
     def each_flood(pieces: list[tuple], members: list[tuple]) -> Iterator[tuple]:
-        ground = assemble_masked(pieces)
+        ground = assemble_masked([(col, row, mask, fill_mask(mask, inside)) for col, row, mask, inside in pieces])
         for member in members:
             flood = dict(zip(names, member))
             heights = ground.values - flood["min_elevation"]
@@ -40,7 +42,7 @@ def map_flood_tiles(
                     yield *member, *result
 
     unit = [*cover.keys, "pack", *TILE_KEY]
-    pieces = cover.with_tiles().pieces_for(floods, unit)
+    pieces = _pieces_in_units(floods, cover.with_tiles(), unit)
     tiles = pieces.groupBy(*unit).agg(
         *aggregates(pieces="collect_list(struct(block_col, block_row, mask, cells))", members="first(members)")
     )
@@ -56,3 +58,14 @@ def depth_geotiffs(floods: DataFrame, cover: Cover) -> DataFrame:
         yield (tiff.encode(depths.values.astype(np.float32), grid, depths.col, depths.row),)
 
     return map_flood_tiles(floods, cover, encode, "file_bytes binary")
+
+
+def _pieces_in_units(floods: DataFrame, cover: Cover, unit: list[str]) -> DataFrame:
+    """The cover's pieces for ``floods``, partitioned by ``unit``, each with only the ``cells`` in its mask.
+
+    Many small shapes may lie on one block. Cutting it down first spares shuffling a whole copy for each.
+    A broadcast layer is joined after the masks are dealt out, so its cells are not shuffled at all.
+    """
+    if cover.layer.fits_broadcast:
+        return cover.pieces_for(floods, unit).withColumn("cells", masks.cells_in("mask"))
+    return spread(cover.pieces_for(floods).withColumn("cells", masks.cells_in("mask")), *unit)

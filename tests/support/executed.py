@@ -11,6 +11,7 @@ class Step(NamedTuple):
     name: str
     columns: list[str]
     rows: int
+    size: int
 
 
 def executed(frame) -> tuple[list, list[Step]]:
@@ -42,7 +43,8 @@ def _steps(plan) -> Iterator[Step]:
     else:
         metrics = plan.metrics()
         counted = [key for key in ("numOutputRows", "shuffleRecordsWritten") if metrics.contains(key)]
-        yield Step(name, list(plan.schema().fieldNames()), sum(metrics.apply(key).value() for key in counted))
+        size = metrics.apply("dataSize").value() if metrics.contains("dataSize") else 0
+        yield Step(name, list(plan.schema().fieldNames()), sum(metrics.apply(key).value() for key in counted), size)
         children = [plan.children().apply(place) for place in range(plan.children().size())]
     for child in children:
         yield from _steps(child)
