stream_tile_cache: shuffle only the geometries a batch asks for

Symptom: Every batch shuffled the geometry of every zone, however few zones its new pictures were on.
Evidence: At ten times sf0.1, each of three batches shuffled all 18,900 geometries, 29 of 137 MB in all, though fewer than 5,000 were wanted.
Fix: The rows that need a geometry are written once and counted on the way, and a Bloom filter of bounded size drops most other zones before the join's shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1478 -> 1435 s, shuffle 2.09 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2802 -> 2462 s, shuffle 12.27 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1648 -> 1452 s, shuffle 2.00 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from spate.functions import json
 from spate.functions.projection import MAX_LAT, MAX_LNG, project
+from spate.operators import bloom
 from spate.operators.columns import compute_once
-from spate.operators.skew import many_to_many, spread
+from spate.operators.skew import KeyCounts, count_keys, many_to_many, spread
+from spate.runtime import Measure, measured
 
 _COPIES_PER_PACK = 256
 
@@ -79,9 +81,15 @@ def unusable_zones(parsed: DataFrame) -> DataFrame:
 
 
 def with_zone_geometry(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add its zone's ``geom`` to each of some distinct rows, of which one zone may have very many."""
-    geometries = zones.select("zone_id", "geom")
-    joined = many_to_many(rows, geometries, ["zone_id"], _COPIES_PER_PACK, left_by=rows.columns, right_by=["zone_id"])
+    """Add its zone's ``geom`` to each of some distinct rows, of which one zone may have very many.
+
+    A Bloom filter of bounded size keeps most geometries that no row asks for out of the shuffle.
+    """
+    key, key_hash = ["zone_id"], F.xxhash64(F.col("zone_id").cast(rows.schema["zone_id"].dataType))
+    rows, per_zone, distinct = measured(rows, count_keys(rows, key), Measure(F.approx_count_distinct("zone_id"), int))
+    geometries = bloom.probably_in(zones.select("zone_id", "geom"), key_hash, rows, distinct)
+    counts = per_zone, KeyCounts.at_most(1)
+    joined = many_to_many(rows, geometries, key, _COPIES_PER_PACK, left_by=rows.columns, right_by=key, counts=counts)
     return joined.select(*rows.columns, "geom")
 
 
